@@ -5,7 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.analysis.scenarios import MEASURES, YEAR_SCENARIO, annual_totals
+from tillmart.analysis.scenarios import (
+    MEASURES,
+    YEAR_SCENARIO,
+    annual_totals,
+    measures_of,
+    scenario_weeks,
+)
 from tillmart.functions.arithmetic import (
     ADJUSTED_STEPS,
     UNIT_STEPS,
@@ -14,7 +20,7 @@ from tillmart.functions.arithmetic import (
     sum_units,
     units_change,
 )
-from tillmart.functions.sql import derive, literal, summarize
+from tillmart.functions.sql import derive, literal, record, summarize
 from tillmart.labels import ACTUAL
 from tillmart.operators.dimensions import PRODUCT_LABELS
 from tillmart.settings import Period
@@ -42,7 +48,7 @@ def with_prior_year(
     """The rows of this and next year, with ``<column>_prior`` from the same keys a year earlier.
 
     An earlier year has one row per key, its actuals, which all three forecasts share. A window
-    over the keys finds it without a second scan and keeps a partitioning by product.
+    over the keys finds it without a second scan.
     """
     year_before = (
         f"PARTITION BY {', '.join(keys)} ORDER BY year_label "
@@ -71,9 +77,18 @@ def with_changes(compared: DataFrame, measures: Iterable[str]) -> DataFrame:
     return derive(compared, **changes, period_label=_if_compared(f"concat_ws(' ', {periods})"))
 
 
-def compared_weeks(weeks: DataFrame, period: Period) -> DataFrame:
-    """``scenario_weeks`` beside the product's actuals in the same week number a year earlier."""
-    return with_prior_year(weeks, ["product_id", "week_number"], MEASURES, period)
+def compared_weeks(fact: DataFrame, period: Period) -> DataFrame:
+    """``scenario_weeks`` of this and next year, beside the same week's actuals a year earlier.
+
+    This is ``with_prior_year`` for the largest table. It looks back once per fact row, before the
+    scenarios are spread out, and within the fact's own partitioning by product.
+    """
+    actuals = record(year_label="year_label", week_number="week_number", **measures_of("actual"))
+    previous = f"lag({actuals}) OVER (PARTITION BY product_id ORDER BY week_number, year_label)"
+    is_year_before = "previous.year_label = year_label - 1 AND previous.week_number = week_number"
+    priors = {f"{name}_prior": f"if({is_year_before}, previous.{name}, NULL)" for name in MEASURES}
+    compared = derive(derive(fact, previous=previous), **priors)
+    return scenario_weeks(compared.where(f"year_label >= {period.this_year}"), period, keep=priors)
 
 
 def matched_totals(compared: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The weekly fact in long form, with one row per scenario, and its annual totals."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tillmart.functions.arithmetic import ADJUSTED_STEPS, sum_money, sum_units
@@ -18,26 +20,24 @@ MEASURES = {
 YEAR_SCENARIO = ("year_label", "scenario")
 
 
-def scenario_weeks(fact: DataFrame, period: Period) -> DataFrame:
+def measures_of(series: str) -> dict[str, str]:
+    """The fact's column for each of the four measures of one series."""
+    return {measure: f"{series}_{measure.removeprefix('sales_')}" for measure in MEASURES}
+
+
+def scenario_weeks(fact: DataFrame, period: Period, keep: Iterable[str] = ()) -> DataFrame:
     """One row per product, week and scenario: actuals up to this year, three forecasts next."""
 
     def row(label: str, series: str) -> str:
-        return record(
-            scenario=literal(label),
-            units=f"{series}_units",
-            sales_value=f"{series}_value",
-            units_adjusted=f"{series}_units_adjusted",
-            sales_value_adjusted=f"{series}_value_adjusted",
-        )
+        return record(scenario=literal(label), **measures_of(series))
 
     forecasts = ", ".join(row(scenario.label, scenario.series) for scenario in SCENARIOS)
     is_past = one_of("year_label", [period.last_year, period.this_year])
     rows = first_match(
         [(is_past, f"array({row(ACTUAL, 'actual')})"), (next_year(period), f"array({forecasts})")]
     )
-    return fact.selectExpr(
-        "product_id", "year_label", "week_number", "year_week_key", "week_start", f"inline({rows})"
-    )
+    week = ("year_label", "week_number", "year_week_key", "week_start")
+    return fact.selectExpr("product_id", *week, *keep, f"inline({rows})")
 
 
 def labelled_weeks(weeks: DataFrame, product_labels: DataFrame) -> DataFrame:

@@ -1,0 +1,40 @@
+-- The annual totals of products and of suppliers, ranked. Readers filter on subject.
+-- So that no window holds a whole ranking, values are cut into bands a thousandth wide. Rows are
+-- ranked within their band and shifted by the bands above. Rows worth nothing need no order at all.
+WITH totals AS (
+    SELECT 'product' AS subject, product_id AS id, year_label, scenario, n_weeks,
+           CAST(1 AS BIGINT) AS n_products, units, sales_value, units_adjusted, sales_value_adjusted
+    FROM $annual_totals
+    UNION ALL
+    SELECT 'supplier', provider_id, year_label, scenario, NULL, count(*),
+           sum(floor(units * 1e4 + 0.5)) / 1e4, CAST(sum(sales_value) AS DECIMAL(28, 4)), NULL, NULL
+    FROM $annual_totals
+    GROUP BY provider_id, year_label, scenario
+), banded AS (
+    SELECT *, CAST(sign(sales_value) * (1 + floor(1000 * ln(1 + abs(sales_value)))) AS INT) AS band
+    FROM totals
+), bands AS (
+    SELECT subject, year_label, scenario, band,
+           sum(count(*)) OVER downward - count(*) AS n_above,
+           sum(sum(sales_value)) OVER downward - sum(sales_value) AS value_above,
+           CAST(sum(count(*)) OVER whole AS BIGINT) AS n_ranked,
+           nullif(CAST(sum(sum(sales_value)) OVER whole AS DOUBLE), 0) AS total
+    FROM banded
+    GROUP BY subject, year_label, scenario, band
+    WINDOW whole AS (PARTITION BY subject, year_label, scenario),
+           downward AS (PARTITION BY subject, year_label, scenario ORDER BY band DESC)
+), placed AS (
+    SELECT *,
+           rank() OVER (PARTITION BY subject, year_label, scenario, band, if(band = 0, id, NULL)
+                        ORDER BY sales_value DESC) AS rank_in_band,
+           sum(sales_value) OVER (
+               PARTITION BY subject, year_label, scenario, band, if(band = 0, id, NULL)
+               ORDER BY sales_value DESC, id) AS value_in_band
+    FROM banded
+)
+SELECT subject, id, year_label, scenario, n_weeks, n_products,
+       units, sales_value, units_adjusted, sales_value_adjusted, n_ranked,
+       CAST(n_above + rank_in_band AS BIGINT) AS value_rank,
+       sales_value / total AS value_share,
+       (value_above + value_in_band) / total AS cumulative_share
+FROM placed JOIN bands USING (subject, year_label, scenario, band)

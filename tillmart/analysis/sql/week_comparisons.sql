@@ -1,0 +1,44 @@
+-- The weeks of products and of categories against the same week number a year earlier.
+-- Readers filter on subject.
+WITH weeks AS (
+    SELECT 'product' AS subject, product_id AS id, year_label, week_number, scenario, year_week_key,
+           units, sales_value, units_adjusted, sales_value_adjusted
+    FROM $long_fact
+    UNION ALL
+    SELECT 'category', category_id, year_label, week_number, scenario, year_week_key,
+           sum(floor(units * 1e4 + 0.5)) / 1e4, CAST(sum(sales_value) AS DECIMAL(28, 4)),
+           sum(floor(units_adjusted * 6e5 + 0.5)) / 6e5,
+           CAST(sum(sales_value_adjusted) AS DECIMAL(28, 4))
+    FROM $long_fact
+    GROUP BY category_id, year_label, week_number, scenario, year_week_key
+), compared AS (
+    SELECT *, max(year_week_key) OVER earlier AS year_week_key_prior,
+           max(units) OVER earlier AS units_prior,
+           max(sales_value) OVER earlier AS sales_value_prior,
+           max(units_adjusted) OVER earlier AS units_adjusted_prior,
+           max(sales_value_adjusted) OVER earlier AS sales_value_adjusted_prior
+    FROM weeks
+    WINDOW earlier AS (PARTITION BY subject, id, week_number ORDER BY year_label
+                       RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)
+), changed AS (
+    SELECT *, floor((units - units_prior) * 1e4 + 0.5) / 1e4 AS units_change,
+           CAST(sales_value - sales_value_prior AS DECIMAL(28, 4)) AS sales_value_change,
+           floor((units_adjusted - units_adjusted_prior) * 6e5 + 0.5) / 6e5
+               AS units_adjusted_change,
+           CAST(sales_value_adjusted - sales_value_adjusted_prior AS DECIMAL(28, 4))
+               AS sales_value_adjusted_change
+    FROM compared
+    WHERE year_label >= $this_year
+)
+SELECT w.*, c.week_label, c.week_start, c.week_end, c.is_partial_week,
+       c.is_campaign_week, c.campaign_name, c.campaign_group, p.week_label AS week_label_prior,
+       CASE WHEN p.year_label IS NOT NULL
+            THEN concat(p.year_label, ' Real vs ', w.year_label, ' ', scenario) END AS period_label,
+       units_change / nullif(units_prior, 0) AS units_growth,
+       CAST(sales_value_change AS DOUBLE) / nullif(sales_value_prior, 0) AS sales_value_growth,
+       units_adjusted_change / nullif(units_adjusted_prior, 0) AS units_adjusted_growth,
+       CAST(sales_value_adjusted_change AS DOUBLE) / nullif(sales_value_adjusted_prior, 0)
+           AS sales_value_adjusted_growth
+FROM changed AS w
+JOIN $dim_calendario AS c ON c.year_week_key = w.year_week_key
+LEFT JOIN $dim_calendario AS p ON p.year_week_key = w.year_week_key_prior

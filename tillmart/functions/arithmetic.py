@@ -82,18 +82,24 @@ def full_week_value(units: str, price: str, n_days: str) -> str:
     return _rounded(f"{value} * 7 / CAST({n_days} AS DECIMAL(1, 0))", MONEY, price)
 
 
-def price_steps(price: str) -> str:
-    """A price with four decimals as a whole number of ten-thousandths, ready to be summed."""
-    return f"CAST(rint({price} * 1e4) AS BIGINT)"
+def to_steps(number: str) -> str:
+    """A number with four decimals as a whole number of ten-thousandths."""
+    return f"bigint(rint({number} * 1e4))"
 
 
 def mean_price(total_steps: str, n_prices: str) -> str:
-    """The mean of prices summed as ``price_steps``, as money; null without prices."""
-    return f"CAST(try_divide(CAST({total_steps} AS DECIMAL(19, 0)), {n_prices} * 10000) AS {MONEY})"
+    """The mean of prices summed by ``to_steps``, as money; null without prices."""
+    half_away_from_zero = f"if({total_steps} < 0, -1, 1) * ({n_prices} div 2)"
+    return _from_steps(f"({total_steps} + {half_away_from_zero}) div greatest({n_prices}, 1)")
+
+
+def _from_steps(steps: str, data_type: str = MONEY) -> str:
+    # Several times faster than casting a double, which goes through its text.
+    return f"CAST(CAST({steps} AS DECIMAL(19, 0)) * 0.0001 AS {data_type})"
 
 
 def _exact_value(units: str, price: str) -> str:
-    return f"try_cast({units} AS DECIMAL(19, 4)) * {price}"
+    return f"{_from_steps(to_steps(units), 'DECIMAL(19, 4)')} * {price}"
 
 
 def _rounded(value: str, money_type: str, price: str) -> str:

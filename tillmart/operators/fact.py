@@ -9,8 +9,8 @@ from tillmart.functions.arithmetic import (
     full_week_value,
     mean_price,
     or_zero,
-    price_steps,
     sum_units,
+    to_steps,
     value_of,
 )
 from tillmart.functions.sql import derive, summarize, union_all
@@ -41,13 +41,13 @@ def weekly_units(history: DataFrame, forecast: DataFrame) -> DataFrame:
         days.repartition("product_id"),
         ["product_id", f"{week_start('day')} AS week_start"],
         **{f"{series}_units": or_zero(sum_units(f"{series}_units")) for series in SERIES},
-        price_steps=f"sum({price_steps('price')})",
+        price_steps=f"sum({to_steps('price')})",
         n_prices="count(price)",
     )
 
 
 def with_unit_price(weeks: DataFrame, catalog: DataFrame, period: Period) -> DataFrame:
-    """Add each product's one price: this year's mean price, else the catalog's, else 0."""
+    """The weeks of catalog products with their one price: this year's mean, the catalog's, or 0."""
 
     def this_years(column: str) -> str:
         own_year = f"if(year(week_start) = {period.this_year}, {column}, NULL)"

@@ -9,9 +9,9 @@ from tillmart.functions.arithmetic import (
     mean_price,
     money_growth,
     or_zero,
-    price_steps,
     ratio,
     sum_units,
+    to_steps,
     units_change,
     units_growth,
     value_of,
@@ -59,7 +59,7 @@ def sales_metrics(history: DataFrame, period: Period, rules: ProfileRules) -> Da
             f"{latest_weekday('sale_date', rules.week_starts_on)} AS week",
         ],
         units=or_zero(sum_units("units")),
-        price_steps=f"sum({price_steps('price')})",
+        price_steps=f"sum({to_steps('price')})",
         n_prices="count(price)",
     )
     this_year = f"year_label = {period.this_year}"

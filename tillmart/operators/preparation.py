@@ -64,7 +64,7 @@ def in_catalog(frame: DataFrame, catalog: DataFrame) -> DataFrame:
     The catalog's ids are unique, so an inner join does. Unlike a semi-join, Spark leaves it above
     the aggregate that has already reduced ``frame``.
     """
-    return frame.join(catalog.select("product_id"), "product_id")
+    return frame.join(catalog.select("product_id"), "product_id").selectExpr(*frame.columns)
 
 
 def in_history_years(period: Period) -> str:
@@ -128,9 +128,9 @@ def latest_reports(reports: DataFrame, key: Sequence[str]) -> DataFrame:
     return settled.selectExpr(*key, "winner.*", "n_reports")
 
 
-def settle_history(reports: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The winning history report of every catalog product and day."""
-    return in_catalog(latest_reports(reports, HISTORY_KEY), catalog).drop("loaded_at")
+def settle_history(reports: DataFrame) -> DataFrame:
+    """The winning history report of every product and day."""
+    return latest_reports(reports, HISTORY_KEY).drop("loaded_at")
 
 
 def prepared_history(settled: DataFrame) -> DataFrame:
@@ -139,14 +139,14 @@ def prepared_history(settled: DataFrame) -> DataFrame:
     return settled.selectExpr(*HISTORY_KEY, "cluster_id", "units", price, "is_outlier")
 
 
-def prepared_forecasts(reports: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The winning forecast report of every scenario, catalog product and day."""
-    settled = in_catalog(latest_reports(reports, [*FORECAST_KEY, "scenario"]), catalog)
+def prepared_forecasts(reports: DataFrame) -> DataFrame:
+    """The winning forecast report of every scenario, product and day."""
+    settled = latest_reports(reports, [*FORECAST_KEY, "scenario"])
     return settled.select("scenario", *FORECAST_KEY, "cluster_id", "units")
 
 
-def settle_scenarios(reports: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per catalog product and day, with each scenario's winning report side by side.
+def settle_scenarios(reports: DataFrame) -> DataFrame:
+    """One row per product and day, with each scenario's winning report side by side.
 
     For each series S there is a struct ``S``, null if that scenario has no report, and a count
     ``S_reports``. One aggregate both picks the winners and aligns them, so nothing is joined.
@@ -157,7 +157,7 @@ def settle_scenarios(reports: DataFrame, catalog: DataFrame) -> DataFrame:
         own_rows = f"FILTER (WHERE scenario = {literal(scenario.label)})"
         columns[scenario.series] = f"max(struct({contents})) {own_rows}"
         columns[f"{scenario.series}_reports"] = f"count(*) {own_rows}"
-    return in_catalog(summarize(reports, FORECAST_KEY, **columns), catalog)
+    return summarize(reports, FORECAST_KEY, **columns)
 
 
 def combine_scenarios(settled: DataFrame, details: Sequence[str] = ("cluster_id",)) -> DataFrame:

@@ -11,7 +11,11 @@ from functools import cache
 from importlib.resources import files
 from string import Template
 
+from tillmart.analysis.products import CLASSES
+from tillmart.analysis.suppliers import PRIORITIES
 from tillmart.functions.cleaning import MISSING_MARKERS, WHITE_SPACE
+from tillmart.functions.sql import literal
+from tillmart.labels import SCENARIOS
 from tillmart.settings import DEFAULTS, Settings
 
 
@@ -67,7 +71,16 @@ def _parameters(settings: Settings) -> dict[str, object]:
         "this_year": period.this_year,
         "next_year": period.next_year,
         "white_space": " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE),
-        "missing_markers": ", ".join(f"'{marker}'" for marker in MISSING_MARKERS),
+        "missing_markers": ", ".join(map(literal, MISSING_MARKERS)),
+        "class_wording": _numbered_rows(CLASSES.items()),
+        "priority_wording": _numbered_rows(PRIORITIES),
+        "scenario_wording": _numbered_rows((s.label, s.name, s.description) for s in SCENARIOS),
+        "ordinary_weeks_compete": settings.ordinary_weeks_compete,
         **asdict(settings.classes),
         **asdict(settings.risk),
     }
+
+
+def _numbered_rows(rows: Iterable[Iterable[str]]) -> str:
+    numbered = enumerate(rows, start=1)
+    return ", ".join(f"({number}, {', '.join(map(literal, row))})" for number, row in numbered)

@@ -1,7 +1,7 @@
 """The mart as layers of DataFrames over the raw sources."""
 
 from enum import Enum, Flag, auto
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from tillmart.analysis import (
     scenarios,
     suppliers,
 )
+from tillmart.concurrency import shared_property, together
 from tillmart.functions.weeks import in_years
 from tillmart.operators import calendar, dimensions, fact, metrics, preparation
 from tillmart.settings import DEFAULTS, Settings
@@ -55,6 +56,7 @@ class Mart:
         years: Years = Years.ALL,
         keep: Keep = Keep.NOTHING,
     ) -> None:
+        self.spark = sources.spark
         self.sources = sources
         self.settings = settings
         self.period = settings.period
@@ -73,266 +75,291 @@ class Mart:
         """The mart over the source tables in ``folder``."""
         return cls(Sources.in_folder(spark, folder), settings, years, keep)
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.sources.catalog.sparkSession
+    def layers(self, *names: str) -> list[DataFrame]:
+        """The named layers, derived side by side."""
+        return together(self.spark, *(partial(getattr, self, name) for name in names))
+
+    def in_catalog(self, frame: DataFrame) -> DataFrame:
+        """The rows of ``frame`` that belong to a catalog product."""
+        return preparation.in_catalog(frame, self.catalog)
 
     # Prepared sources
 
-    @cached_property
+    @shared_property
     def catalog(self) -> DataFrame:
         """One cleaned row per valid product."""
         return preparation.catalog_universe(self.sources.catalog)
 
-    @cached_property
+    @shared_property
     def history(self) -> DataFrame:
         """The winning sales report per product and day."""
-        reports = preparation.history_reports(self._raw_history, self.period)
-        days = preparation.settle_history(reports, self.catalog).drop("n_reports")
-        return stash(days) if Keep.DAYS in self._keep else days
+        return self.in_catalog(self._history_days)
 
-    @cached_property
-    def daily_sales(self) -> DataFrame:
-        """``history`` for the readers of units and price alone, with less to shuffle."""
-        if Keep.DAYS in self._keep:
-            return self.history
-        reports = preparation.sales_reports(self._raw_history, self.period)
-        return preparation.settle_history(reports, self.catalog)
+    @shared_property
+    def forecast(self) -> DataFrame:
+        """The three scenarios' units side by side per product and day."""
+        return self.in_catalog(self._forecast_days)
 
-    @cached_property
+    @shared_property
     def forecast_reports(self) -> DataFrame:
-        """All cleaned reports of the three scenarios, rivals included."""
+        """All cleaned reports of the three scenarios, rivals and unlisted products included."""
         raw = {
             scenario: self._within_years(table, "forecast_date")
             for scenario, table in self.sources.forecasts.items()
         }
         return preparation.forecast_reports(raw, self.period)
 
-    @cached_property
-    def daily_forecast(self) -> DataFrame:
-        """The three scenarios' units side by side per product and day."""
-        reports = self.forecast_reports.drop("cluster_id")
-        settled = preparation.settle_scenarios(reports, self.catalog)
+    # The next three still hold unlisted products. The layers built on them meet the catalog anyway,
+    # after they have aggregated, which spares a join of the daily rows.
+
+    @shared_property
+    def _history_days(self) -> DataFrame:
+        reports = preparation.history_reports(self._raw_history, self.period)
+        days = preparation.settle_history(reports).drop("n_reports")
+        return stash(days) if Keep.DAYS in self._keep else days
+
+    @shared_property
+    def _sales_days(self) -> DataFrame:
+        if Keep.DAYS in self._keep:
+            return self._history_days
+        return preparation.settle_history(preparation.sales_reports(self._raw_history, self.period))
+
+    @shared_property
+    def _forecast_days(self) -> DataFrame:
+        settled = preparation.settle_scenarios(self.forecast_reports.drop("cluster_id"))
         return preparation.combine_scenarios(settled, details=())
 
     # Product metrics
 
-    @cached_property
+    @shared_property
     def sales_metrics(self) -> DataFrame:
         """Annual totals and weekly volatility per product."""
-        return metrics.sales_metrics(self.daily_sales, self.period, self.settings.profile)
+        rules = self.settings.profile
+        return self.in_catalog(metrics.sales_metrics(self._sales_days, self.period, rules))
 
-    @cached_property
+    @shared_property
+    def annual_metrics(self) -> DataFrame:
+        """``sales_metrics`` with the cluster that the history usually reports."""
+        sales = metrics.sales_metrics(self._history_days, self.period, self.settings.profile)
+        return self.in_catalog(metrics.with_sales_cluster(sales, self._history_days))
+
+    @shared_property
+    def forecast_uplift(self) -> DataFrame:
+        """``sales_metrics`` with the forecast's totals and uplift."""
+        return metrics.with_forecast_uplift(*self.layers("sales_metrics", "_forecast_days"))
+
+    @shared_property
     def described_products(self) -> DataFrame:
-        """``sales_metrics`` with each product's names, final cluster and final price."""
-        return metrics.described_products(self.history, self.catalog, self.settings)
+        """``annual_metrics`` with each product's names, final cluster and final price."""
+        return metrics.described_products(*self.layers("_history_days", "catalog"), self.settings)
 
-    @cached_property
+    @shared_property
     def product_metrics(self) -> DataFrame:
         """The table that portfolio selection runs on."""
-        rules = self.settings.profile
-        return metrics.product_metrics(self.described_products, self.daily_forecast, rules)
+        inputs = self.layers("described_products", "_forecast_days")
+        return metrics.product_metrics(*inputs, self.settings.profile)
 
-    @cached_property
+    @shared_property
     def product_traits(self) -> DataFrame:
         """Final cluster and behaviour profile per product."""
         return metrics.product_traits(self.described_products, self.settings.profile)
 
     # The star
 
-    @cached_property
+    @shared_property
     def priced_weeks(self) -> DataFrame:
         """Units per product and week with the product's price: the fact at its narrowest."""
-        units = fact.weekly_units(self.daily_sales, self.daily_forecast)
-        weeks = fact.with_unit_price(units, self.catalog, self.period)
+        sales, forecast, catalog = self.layers("_sales_days", "_forecast_days", "catalog")
+        weeks = fact.with_unit_price(fact.weekly_units(sales, forecast), catalog, self.period)
         return stash(weeks) if Keep.WEEKS in self._keep else weeks
 
-    @cached_property
+    @shared_property
     def fact(self) -> DataFrame:
         """The weekly fact with its week columns and sixteen measures."""
         return fact.weekly_fact(self.priced_weeks)
 
-    @cached_property
+    @shared_property
     def business_weeks(self) -> DataFrame:
         """Every reported day with its week."""
         reports = preparation.sales_reports(self._raw_history, self.period)
         days = preparation.reported_days(reports, self.forecast_reports, self.catalog)
         return calendar.business_weeks(days)
 
-    @cached_property
+    @shared_property
     def reporting_weeks(self) -> DataFrame:
         """All weeks of the three reported years with their campaigns."""
         return calendar.reporting_weeks(self.spark, self.settings)
 
-    @cached_property
+    @shared_property
     def product_labels(self) -> DataFrame:
         """Name, brand, category and supplier per product."""
         return dimensions.product_labels(self.catalog)
 
-    @cached_property
+    @shared_property
     def surrogate_keys(self) -> DataFrame:
         """The ids of all categories and suppliers."""
         return dimensions.surrogate_keys(self.catalog)
 
-    @cached_property
+    @shared_property
     def category_keys(self) -> DataFrame:
         """Each category with its id."""
         return dimensions.category_keys(self.surrogate_keys)
 
-    @cached_property
+    @shared_property
     def supplier_keys(self) -> DataFrame:
         """Each supplier with its id."""
         return dimensions.supplier_keys(self.surrogate_keys)
 
-    @cached_property
+    @shared_property
     def product_suppliers(self) -> DataFrame:
         """Each product with its supplier's id."""
         keyed = self.product_labels.join(self.supplier_keys, "supplier")
         return keyed.select("product_id", "provider_id")
 
-    @cached_property
+    @shared_property
     def enriched_suppliers(self) -> DataFrame:
         """Suppliers with what the directory knows of them."""
         return dimensions.enrich_suppliers(
             self.supplier_keys, self.sources.supplier_directory, self.settings.home_country
         )
 
-    @cached_property
+    @shared_property
     def dim_supplier(self) -> DataFrame:
         """The supplier dimension."""
         return dimensions.dim_supplier(self.enriched_suppliers, self.settings.supply_terms)
 
-    @cached_property
+    @shared_property
     def dim_category(self) -> DataFrame:
         """The category dimension."""
         attributes = self.sources.category_attributes
         return dimensions.dim_category(dimensions.enrich_categories(self.category_keys, attributes))
 
-    @cached_property
+    @shared_property
     def dim_product(self) -> DataFrame:
         """The product dimension, before it has its price."""
-        return dimensions.dim_product(
-            self.catalog, self.product_traits, self.category_keys, self.supplier_keys
-        )
+        inputs = self.layers("catalog", "product_traits", "category_keys", "supplier_keys")
+        return dimensions.dim_product(*inputs)
 
-    @cached_property
+    @shared_property
     def star(self) -> Star:
         """The five tables of the star for the whole catalog."""
+        *enriched, keyed, weeks = self.layers("dim_category", "dim_supplier", "dim_product", "fact")
         return Star(
-            self.dim_category,
-            self.dim_supplier,
-            fact.priced_products(self.dim_product, fact.fact_prices(self.priced_weeks)),
+            *enriched,
+            fact.priced_products(keyed, fact.fact_prices(self.priced_weeks)),
             calendar.dim_calendar(self.priced_weeks, self.settings.campaigns),
-            fact.final_fact(self.fact, self.dim_product),
+            fact.final_fact(weeks, keyed),
         )
 
     # Analysis
 
-    @cached_property
+    @shared_property
     def scenario_weeks(self) -> DataFrame:
         """One row per product, week and scenario."""
         return scenarios.scenario_weeks(self.fact, self.period)
 
-    @cached_property
+    @shared_property
     def compared_weeks(self) -> DataFrame:
         """``scenario_weeks`` of this and next year, beside the actuals a year earlier."""
-        return comparisons.compared_weeks(self.scenario_weeks, self.period)
+        return comparisons.compared_weeks(self.fact, self.period)
 
-    @cached_property
+    @shared_property
     def annual_totals(self) -> DataFrame:
         """One row per product, year and scenario."""
         return scenarios.annual_totals(self.scenario_weeks)
 
-    @cached_property
+    @shared_property
     def matched_totals(self) -> DataFrame:
         """``annual_totals`` of this and next year, with the earlier year's matching weeks."""
         return comparisons.matched_totals(self.compared_weeks)
 
-    @cached_property
+    @shared_property
     def product_ranks(self) -> DataFrame:
         """``annual_totals`` with ranks and shares."""
         return rankings.rank_by_value(self._stored_totals, "product_id")
 
-    @cached_property
+    @shared_property
     def product_ranking(self) -> DataFrame:
         """The product ranking with names."""
         return rankings.product_ranking(self.product_ranks, self.product_labels)
 
-    @cached_property
+    @shared_property
     def supplier_ranks(self) -> DataFrame:
         """One ranked row per supplier, year and scenario."""
-        return rankings.supplier_ranks(self._stored_totals, self.product_labels, self.dim_supplier)
+        inputs = self.layers("_stored_totals", "product_labels", "dim_supplier")
+        return rankings.supplier_ranks(*inputs)
 
-    @cached_property
+    @shared_property
     def supplier_ranking(self) -> DataFrame:
         """The supplier ranking as it is published."""
         return rankings.supplier_ranking(self.supplier_ranks)
 
-    @cached_property
+    @shared_property
     def forecast_products(self) -> DataFrame:
         """Next year's ranked totals per product and scenario against this year's."""
         return forecasts.forecast_product(self.product_ranks, self.period, self.settings.classes)
 
-    @cached_property
+    @shared_property
     def product_standings(self) -> DataFrame:
         """One row per product with its totals, ranks and class."""
         return products.product_standings(self.product_ranks, self.period, self.settings.classes)
 
-    @cached_property
+    @shared_property
     def product_classification(self) -> DataFrame:
         """The products sold this year with their strategic class."""
         return products.product_classification(self.product_standings)
 
-    @cached_property
+    @shared_property
     def product_attributes(self) -> DataFrame:
         """Each product with its price and the attributes of its category and supplier."""
         return products.product_attributes(self.star.products, self.dim_category, self.dim_supplier)
 
-    @cached_property
+    @shared_property
+    def top_campaigns(self) -> DataFrame:
+        """Each product's best campaign this year."""
+        return products.top_campaign(*self.layers("fact", "reporting_weeks"), self.settings)
+
+    @shared_property
     def product_summary(self) -> DataFrame:
         """The annual record of every product in the fact."""
-        campaigns = products.top_campaign(self.fact, self.reporting_weeks, self.settings)
-        return products.product_summary(self.product_attributes, self.product_standings, campaigns)
+        inputs = self.layers("product_attributes", "product_standings", "top_campaigns")
+        return products.product_summary(*inputs)
 
-    @cached_property
+    @shared_property
     def product_week_yoy(self) -> DataFrame:
         """The weekly product comparison with names, campaigns and changes."""
-        return comparisons.product_week_yoy(
-            self.compared_weeks, self.product_labels, self.reporting_weeks
-        )
+        inputs = self.layers("compared_weeks", "product_labels", "reporting_weeks")
+        return comparisons.product_week_yoy(*inputs)
 
-    @cached_property
+    @shared_property
     def classified_weeks(self) -> DataFrame:
         """``product_week_yoy`` with each product's class."""
-        return details.classified_weeks(self.product_week_yoy, self.product_classification)
+        return details.classified_weeks(*self.layers("product_week_yoy", "product_classification"))
 
-    @cached_property
+    @shared_property
     def supplier_exposure(self) -> DataFrame:
         """Products and value at risk per supplier."""
-        return suppliers.supplier_exposure(
-            self.product_standings, self.product_labels, self.supplier_keys
-        )
+        inputs = self.layers("product_standings", "product_labels", "supplier_keys")
+        return suppliers.supplier_exposure(*inputs)
 
-    @cached_property
+    @shared_property
     def supplier_concentration(self) -> DataFrame:
         """The best product per supplier and its share."""
-        return suppliers.supplier_concentration(
-            self.annual_totals, self.product_labels, self.supplier_keys, self.period
-        )
+        inputs = self.layers("annual_totals", "product_labels", "supplier_keys")
+        return suppliers.supplier_concentration(*inputs, self.period)
 
-    @cached_property
+    @shared_property
     def graded_suppliers(self) -> DataFrame:
         """This year's suppliers with their dependency."""
         return suppliers.with_dependency(self.supplier_ranks, self.period, self.settings.risk)
 
-    @cached_property
+    @shared_property
     def assessed_suppliers(self) -> DataFrame:
         """``graded_suppliers`` with their exposure and review priority."""
-        return suppliers.with_priority(
-            self.graded_suppliers, self.supplier_exposure, self.settings.risk
-        )
+        inputs = self.layers("graded_suppliers", "supplier_exposure")
+        return suppliers.with_priority(*inputs, self.settings.risk)
 
-    @cached_property
+    @shared_property
     def _stored_totals(self) -> DataFrame:
         return checkpoint(self.annual_totals)
 

@@ -1,7 +1,10 @@
 """Stage 9: the star as named tables, and the analytical views over them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.concurrency import together
 from tillmart.errors import ConfigurationError, MissingInputError
 from tillmart.functions.arithmetic import MONEY_TOTAL, sum_money
 from tillmart.functions.sql import literal, union_all
@@ -51,7 +54,7 @@ def publish_star(
 def load_star(star: Star, warehouse: Warehouse, settings: Settings, check: bool = True) -> None:
     """Write all five tables aside, ``check`` their keys, and only then put them in place."""
     tables = star.conformed(settings.campaigns).by_name()
-    staged = [warehouse.stage(name, table) for name, table in tables.items()]
+    staged = together(warehouse.spark, *(partial(warehouse.stage, *t) for t in tables.items()))
     if check:
         require_passed(check_keys(Star(*(table.rows for table in staged))))
     for table in staged:

@@ -3,9 +3,11 @@ and returns its main output as written. Running one again replaces what it wrote
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillmart.concurrency import together
 from tillmart.errors import ValidationError
 from tillmart.functions.sql import literal, record, rows_of
 from tillmart.labels import ACTUAL, SCENARIOS
@@ -42,26 +44,29 @@ def prepare_sources(
     sources.require(schemas.CORE_SOURCES)
     period = settings.period
     valid_ids = checkpoint(preparation.catalog_universe(sources.catalog).select("product_id"))
-    history_reports = preparation.history_reports(sources.history, period)
-    forecast_reports = preparation.forecast_reports(sources.forecasts, period)
-    settled_history = stash(preparation.settle_history(history_reports, valid_ids))
-    settled_forecast = stash(preparation.settle_scenarios(forecast_reports, valid_ids))
+    history = preparation.settle_history(preparation.history_reports(sources.history, period))
+    forecast = preparation.settle_scenarios(preparation.forecast_reports(sources.forecasts, period))
+    history, forecast = together(
+        workspace.spark,
+        *(partial(stash, preparation.in_catalog(days, valid_ids)) for days in (history, forecast)),
+    )
 
-    repeats = checkpoint(repeat_examples(_reports_per_key(settled_history, settled_forecast)))
+    repeats = checkpoint(repeat_examples(_reports_per_key(history, forecast)))
     if finding := describe_repeats(repeats, "The daily input"):
         if strict:
             raise ValidationError(finding)
         log.warning(finding)
 
+    excluded = preparation.excluded_products(sources.history, sources.forecasts, valid_ids, period)
     with workspace.stage("prepare_sources") as out:
-        history = out.write("history", preparation.prepared_history(settled_history), file_format)
-        forecast = out.write("forecast", preparation.combine_scenarios(settled_forecast), file_format)
-        unlisted = preparation.excluded_products(sources.history, sources.forecasts, valid_ids, period)
-        excluded = out.write("excluded_ids", unlisted, "csv")
-        out.write("valid_ids", valid_ids, "csv")
-        out.write("repeated_keys", repeats, "csv")
-        summary = summaries.source_summary(history, forecast, valid_ids, excluded, period)
-        return out.write("summary", summary, "csv")
+        *written, _ = out.write_all(
+            ("history", preparation.prepared_history(history), file_format),
+            ("forecast", preparation.combine_scenarios(forecast), file_format),
+            ("valid_ids", valid_ids, "csv"),
+            ("excluded_ids", excluded, "csv"),
+            ("repeated_keys", repeats, "csv"),
+        )
+        return out.write("summary", summaries.source_summary(*written, period), "csv")
 
 
 def select_portfolio(
@@ -81,10 +86,13 @@ def select_portfolio(
     selection = strategy(measured, settings)
     summary = selection_summary(selection.selected, measured, selection.rules.target_size)
     with workspace.stage("select_portfolio") as out:
-        out.write("product_metrics", measured)
-        out.write("trace", selection.trace, "csv")
-        out.write("summary", summary, "csv")
-        return out.write("portfolio", selection.portfolio, "csv")
+        portfolio, *_ = out.write_all(
+            ("portfolio", selection.portfolio, "csv"),
+            ("trace", selection.trace, "csv"),
+            ("summary", summary, "csv"),
+            ("product_metrics", measured, "parquet"),
+        )
+        return portfolio
 
 
 def weekly_fact(
@@ -101,8 +109,11 @@ def weekly_fact(
     units = fact.weekly_units(_only(history, products), _only(forecast, products))
     with workspace.stage("weekly_fact") as out:
         weeks = out.write("fact", fact.weekly_fact(fact.at_prices(units, prices)))
-        require_unique(weeks, ["product_id", "year_week_key"], "The weekly fact")
-        out.write("summary", summaries.fact_summary(weeks), "csv")
+        together(
+            workspace.spark,
+            lambda: require_unique(weeks, ["product_id", "year_week_key"], "The weekly fact"),
+            lambda: out.write("summary", summaries.fact_summary(weeks), "csv"),
+        )
         return weeks
 
 
@@ -127,14 +138,15 @@ def dim_product(
     require_columns(catalog, attributes, "The catalog")
     listed = _only(catalog, products)
     keys = dimensions.surrogate_keys(listed)
+    categories, suppliers = dimensions.category_keys(keys), dimensions.supplier_keys(keys)
     with workspace.stage("dim_product") as out:
-        categories = out.write("categories", dimensions.category_keys(keys), "csv")
-        suppliers = out.write("suppliers", dimensions.supplier_keys(keys), "csv")
-        keyed = dimensions.dim_product(listed, traits, categories, suppliers)
-        dimension = out.write("products", keyed, "csv")
-        require_unique(dimension, ["product_id"], "The product dimension")
-        summary = summaries.dimension_key_summary(dimension, categories, suppliers)
-        out.write("summary", summary, "csv")
+        dimension, *members = out.write_all(
+            ("products", dimensions.dim_product(listed, traits, categories, suppliers), "csv"),
+            ("categories", categories, "csv"),
+            ("suppliers", suppliers, "csv"),
+        )
+        summary = out.write("summary", summaries.dimension_key_summary(dimension, *members), "csv")
+        _require_none(summary, "n_repeated_products")
         return dimension
 
 
@@ -158,8 +170,10 @@ def dim_category(categories: DataFrame, attributes: DataFrame, workspace: Worksp
     if examples := [row.category for row in placed_last.take(N_EXAMPLES)]:
         log.warning("Categories without a display order are placed last, such as %s", examples)
     with workspace.stage("dim_category") as out:
-        out.write("placed_last", placed_last, "csv")
-        dimension = out.write("categories", dimensions.dim_category(enriched))
+        dimension, _ = out.write_all(
+            ("categories", dimensions.dim_category(enriched), "parquet"),
+            ("placed_last", placed_last, "csv"),
+        )
         out.write("summary", summaries.category_summary(dimension), "csv")
         return dimension
 
@@ -175,23 +189,37 @@ def final_fact(
     own_columns = ["product_id", "year_week_key", "unit_price", *schemas.FACT_MEASURES]
     require_columns(weeks, own_columns, "The weekly fact")
     require_columns(products, dimensions.PRODUCT_COLUMNS, "The product dimension")
-    require_unique(products, ["product_id"], "The product dimension")
-    require_unique(categories, ["category_id"], "The category dimension")
-    require_unique(suppliers, ["provider_id"], "The supplier dimension")
-    prices = checkpoint(fact.fact_prices(weeks))
+    prices, *_ = together(
+        workspace.spark,
+        lambda: checkpoint(fact.fact_prices(weeks)),
+        lambda: require_unique(products, ["product_id"], "The product dimension"),
+        lambda: require_unique(categories, ["category_id"], "The category dimension"),
+        lambda: require_unique(suppliers, ["provider_id"], "The supplier dimension"),
+    )
     require_single_price(prices)
 
     with workspace.stage("final_fact") as out:
-        keyed = out.write("fact", fact.final_fact(weeks, products))
-        priced = out.write("products", fact.priced_products(products, prices))
+        keyed, priced = out.write_all(
+            ("fact", fact.final_fact(weeks, products), "parquet"),
+            ("products", fact.priced_products(products, prices), "parquet"),
+        )
         summary = summaries.model_summary(keyed, priced, categories, suppliers)
-        counts = out.write("summary", summary, "csv").first()
-        faults = ("n_repeated_fact_keys", "n_fact_rows_without_category", "n_fact_rows_without_supplier")
-        if found := [f"{fault}={counts[fault]}" for fault in faults if counts[fault]]:
-            raise ValidationError(f"The final fact has {', '.join(found)}")
+        _require_none(
+            out.write("summary", summary, "csv"),
+            "n_repeated_fact_keys",
+            "n_fact_rows_without_category",
+            "n_fact_rows_without_supplier",
+        )
         return keyed
 
 
+def _require_none(summary: DataFrame, *faults: str) -> None:
+    """Stop if a one-row summary counts any of the ``faults``."""
+    counts = summary.first()
+    if found := [f"{fault}={counts[fault]}" for fault in faults if counts[fault]]:
+        raise ValidationError(f"The stage's output has {', '.join(found)}")
+
+
 def _require_daily_columns(history: DataFrame, forecast: DataFrame, *of_history: str) -> None:
     require_columns(history, [*HISTORY_KEY, "units", "price", *of_history], "The prepared history")
     require_columns(forecast, [*FORECAST_KEY, *fact.FORECAST_UNITS], "The combined forecast")

@@ -43,8 +43,8 @@ def check_foreign_keys(
 def check_scenarios(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per product, the days that the scenarios do not share or on which they are out of order."""
     mart = Mart.read(spark, folder, settings)
-    settled = settle_scenarios(mart.forecast_reports.drop("cluster_id"), mart.catalog)
-    return inputs.check_scenarios(settled, mart.period)
+    settled = settle_scenarios(mart.forecast_reports.drop("cluster_id"))
+    return mart.in_catalog(inputs.check_scenarios(settled, mart.period))
 
 
 def check_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,7 +62,7 @@ def validate_star(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def reconcile_layers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether units and value agree from the daily rows through the fact to both rankings."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    daily = (mart.history, mart.daily_forecast)
+    daily = (mart.history, mart.forecast)
     rankings = (mart.product_ranking, mart.supplier_ranking)
     return star.reconcile_layers(*daily, mart.scenario_weeks, *rankings)
 

@@ -17,9 +17,8 @@ def top_forecast_products(
 ) -> DataFrame:
     """The products with the greatest forecast value in each scenario."""
     mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)
-    return forecasts.top_forecast_products(
-        mart.forecast_products, mart.product_labels, settings.top_k
-    )
+    inputs = mart.layers("forecast_products", "product_labels")
+    return forecasts.top_forecast_products(*inputs, settings.top_k)
 
 
 def scenario_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,9 +31,8 @@ def scenario_summary(spark: SparkSession, folder: str, settings: Settings = DEFA
 def forecast_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures for every choice of scenario and supplier."""
     mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)
-    return forecasts.forecast_kpis(
-        mart.matched_totals, mart.product_suppliers, mart.period, settings.classes
-    )
+    inputs = mart.layers("matched_totals", "product_suppliers")
+    return forecasts.forecast_kpis(*inputs, mart.period, settings.classes)
 
 
 def forecast_trend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,11 +52,6 @@ def forecast_by_dimension(
 def forecast_detail(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next year's product weeks with the product's and the scenario's outlook on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    return details.forecast_detail(
-        mart.product_week_yoy,
-        mart.product_attributes,
-        mart.forecast_products,
-        forecasts.scenario_summary(mart.forecast_products),
-        mart.reporting_weeks,
-        mart.period,
-    )
+    inputs = mart.layers("product_week_yoy", "product_attributes", "forecast_products")
+    totals = forecasts.scenario_summary(mart.forecast_products)
+    return details.forecast_detail(*inputs, totals, mart.reporting_weeks, mart.period)

@@ -13,7 +13,7 @@ def learn_product_clusters(
 ) -> DataFrame:
     """A proposed demand cluster for every product with history this year, beside its known one."""
     mart = Mart.read(spark, folder, settings, keep=Keep.DAYS)
-    return learn_clusters(mart.daily_sales, mart.catalog, mart.period)
+    return learn_clusters(mart.history, mart.catalog, mart.period)
 
 
 def learn_weekly_forecast(
@@ -21,4 +21,4 @@ def learn_weekly_forecast(
 ) -> DataFrame:
     """A learned forecast of this year's weeks 41 to 52, beside the actuals and last year's."""
     mart = Mart.read(spark, folder, settings, keep=Keep.DAYS)
-    return backtest_forecast(mart.daily_sales, mart.period)
+    return backtest_forecast(mart.history, mart.period)

@@ -22,6 +22,7 @@ def normalize_product_ids(
 ) -> DataFrame:
     """Every spelling of a product id in the sources, with the clean id that it stands for."""
     sources = Mart.read(spark, folder, settings).sources
+    sources.require(CORE_SOURCES)
     return preparation.id_spellings(map(sources.read, CORE_SOURCES))
 
 
@@ -38,14 +39,14 @@ def prepare_history(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def prepare_forecasts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest forecast of each scenario for every catalog product and reported day."""
     mart = Mart.read(spark, folder, settings)
-    return preparation.prepared_forecasts(mart.forecast_reports, mart.catalog)
+    return mart.in_catalog(preparation.prepared_forecasts(mart.forecast_reports))
 
 
 def combine_scenarios(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three daily forecasts side by side, on the days of the base scenario."""
     mart = Mart.read(spark, folder, settings)
-    settled = preparation.settle_scenarios(mart.forecast_reports, mart.catalog)
-    return preparation.combine_scenarios(settled)
+    settled = preparation.settle_scenarios(mart.forecast_reports)
+    return mart.in_catalog(preparation.combine_scenarios(settled))
 
 
 def excluded_products(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

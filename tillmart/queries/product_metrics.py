@@ -11,9 +11,7 @@ from tillmart.sources.scratch import checkpoint
 
 def annual_metrics(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's units and value in both years, its growth and its usual cluster."""
-    mart = Mart.read(spark, folder, settings)
-    sales = metrics.sales_metrics(mart.history, mart.period, settings.profile)
-    return metrics.with_sales_cluster(sales, mart.history).selectExpr(*metrics.ANNUAL_COLUMNS)
+    return Mart.read(spark, folder, settings).annual_metrics.selectExpr(*metrics.ANNUAL_COLUMNS)
 
 
 def weekly_volatility(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,9 +22,7 @@ def weekly_volatility(spark: SparkSession, folder: str, settings: Settings = DEF
 
 def forecast_uplift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's forecast units, and the base scenario's uplift over this year."""
-    mart = Mart.read(spark, folder, settings)
-    uplift = metrics.with_forecast_uplift(mart.sales_metrics, mart.daily_forecast)
-    return uplift.selectExpr(*metrics.UPLIFT_COLUMNS)
+    return Mart.read(spark, folder, settings).forecast_uplift.selectExpr(*metrics.UPLIFT_COLUMNS)
 
 
 def behaviour_profile(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,8 +16,7 @@ def product_classification(
 
 def top_campaign(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The campaign in whose weeks each product sold the most value this year."""
-    mart = Mart.read(spark, folder, settings, Years.THIS)
-    return products.top_campaign(mart.fact, mart.reporting_weeks, settings)
+    return Mart.read(spark, folder, settings, Years.THIS).top_campaigns
 
 
 def product_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,10 +28,8 @@ def category_benchmark(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each product's sales this year against its category's mean, maximum and leader."""
-    mart = Mart.read(spark, folder, settings)
-    return products.category_benchmark(
-        mart.fact, mart.product_labels, mart.category_keys, mart.period
-    )
+    inputs = Mart.read(spark, folder, settings).layers("fact", "product_labels", "category_keys")
+    return products.category_benchmark(*inputs, settings.period)
 
 
 def product_card(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,4 +42,4 @@ def product_detail(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     """The weekly comparison with the product's annual record, peers and image on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
     images = mart.sources.product_images
-    return details.product_detail(mart.classified_weeks, mart.product_summary, images)
+    return details.product_detail(*mart.layers("classified_weeks", "product_summary"), images)

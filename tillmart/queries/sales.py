@@ -10,7 +10,7 @@ from tillmart.settings import DEFAULTS, Settings
 def sales_base(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly fact with its product, category, supplier and calendar attributes."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    return details.sales_base(mart.fact, mart.product_attributes, mart.star.calendar)
+    return details.sales_base(*mart.layers("fact", "product_attributes"), mart.star.calendar)
 
 
 def scenario_weeks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,9 +65,8 @@ def product_week_yoy_classified(
 def category_week_yoy(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's weekly actuals and forecasts against the same week a year earlier."""
     mart = Mart.read(spark, folder, settings)
-    return comparisons.category_week_yoy(
-        mart.scenario_weeks, mart.product_labels, mart.dim_category, mart.reporting_weeks, mart.period
-    )
+    inputs = mart.layers("scenario_weeks", "product_labels", "dim_category", "reporting_weeks")
+    return comparisons.category_week_yoy(*inputs, mart.period)
 
 
 def custom_campaign_sales(
@@ -88,7 +87,7 @@ def executive_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def weekly_trend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's weekly curve against last year's, overall and for every supplier."""
     mart = Mart.read(spark, folder, settings, Years.LAST_AND_THIS)
-    return reports.weekly_trend(mart.compared_weeks, mart.product_suppliers, mart.period)
+    return reports.weekly_trend(*mart.layers("compared_weeks", "product_suppliers"), mart.period)
 
 
 def sales_by_dimension(
@@ -102,4 +101,4 @@ def sales_by_dimension(
 def sales_by_class(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's value and products per strategic class, overall and for every supplier."""
     mart = Mart.read(spark, folder, settings)
-    return reports.sales_by_class(mart.product_classification, mart.product_suppliers)
+    return reports.sales_by_class(*mart.layers("product_classification", "product_suppliers"))

@@ -49,7 +49,7 @@ def weekly_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     mart = Mart.read(spark, folder, settings, keep=Keep.DAYS)
     mean_prices = mart.sales_metrics.withColumnRenamed("avg_price_ty", "price_final")
     prices = checkpoint(fact.unit_prices(mean_prices, mart.catalog))
-    return stages.weekly_fact(mart.history, mart.daily_forecast, prices, Workspace.scratch(spark))
+    return stages.weekly_fact(mart.history, mart.forecast, prices, Workspace.scratch(spark))
 
 
 def dim_calendar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

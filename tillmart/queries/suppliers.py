@@ -10,9 +10,8 @@ from tillmart.settings import DEFAULTS, Settings
 def top_suppliers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The suppliers with the greatest value this year."""
     mart = Mart.read(spark, folder, settings, Years.THIS)
-    return reports.top_suppliers(
-        mart.annual_totals, mart.product_labels, mart.supplier_keys, mart.period, settings.top_k
-    )
+    inputs = mart.layers("annual_totals", "product_labels", "supplier_keys")
+    return reports.top_suppliers(*inputs, mart.period, settings.top_k)
 
 
 def supplier_exposure(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,9 +45,8 @@ def approx_lead_time_quartile(
 ) -> DataFrame:
     """An estimate of the lead time from which a supplier counts as slow."""
     mart = Mart.read(spark, folder, settings, Years.THIS)
-    return suppliers.approximate_slow_lead_time(
-        mart.fact, mart.product_labels, mart.dim_supplier, mart.period, settings.risk
-    )
+    inputs = mart.layers("fact", "product_labels", "dim_supplier")
+    return suppliers.approximate_slow_lead_time(*inputs, mart.period, settings.risk)
 
 
 def supplier_card(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,18 +58,14 @@ def supplier_card(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def supplier_products(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every supplier's products in order of value, with class, growth, forecast and rank."""
     mart = Mart.read(spark, folder, settings, keep=Keep.DAYS)
-    return reports.supplier_products(
-        mart.product_standings, mart.product_traits, mart.product_labels, mart.supplier_keys
-    )
+    inputs = mart.layers("product_standings", "product_traits", "product_labels", "supplier_keys")
+    return reports.supplier_products(*inputs)
 
 
 def supplier_detail(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's product weeks with the supplier's risk and the product's record on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    return details.supplier_detail(
-        mart.classified_weeks,
-        mart.product_summary,
-        mart.assessed_suppliers,
-        mart.supplier_concentration,
-        mart.period,
+    inputs = mart.layers(
+        "classified_weeks", "product_summary", "assessed_suppliers", "supplier_concentration"
     )
+    return details.supplier_detail(*inputs, mart.period)

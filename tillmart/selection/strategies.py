@@ -2,11 +2,11 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.concurrency import shared_property, together
 from tillmart.functions.sql import derive, literal, record, rows_of, summarize, union_all
 from tillmart.operators.ordering import first_overall, first_rows, with_standing
 from tillmart.operators.quantiles import thresholds
@@ -32,6 +32,7 @@ class Selection(ABC):
     """A portfolio drawn from ``metrics``, which is read several times and so should be stored."""
 
     def __init__(self, metrics: DataFrame, settings: Settings) -> None:
+        self.spark = metrics.sparkSession
         self.metrics = metrics
         self.settings = settings
 
@@ -50,7 +51,7 @@ class Selection(ABC):
     def criteria(self) -> DataFrame:
         """Each product that got in, with the reasons of the steps that considered it."""
 
-    @cached_property
+    @shared_property
     def selected(self) -> DataFrame:
         """The entries of greatest value, up to the target size, with all their metrics."""
         entries = self.entries.select("product_id", "step_number", "reason")
@@ -67,20 +68,21 @@ class Selection(ABC):
     @property
     def explained(self) -> DataFrame:
         """The selected products with all their metrics and their criteria."""
-        return self.criteria.join(F.broadcast(self.selected), "product_id")
+        criteria, selected = together(self.spark, lambda: self.criteria, lambda: self.selected)
+        return criteria.join(F.broadcast(selected), "product_id")
 
     @property
     def trace(self) -> DataFrame:
         """Why each product was selected, and the metrics behind that."""
         return self.explained.selectExpr(*TRACE_COLUMNS)
 
-    @cached_property
+    @shared_property
     def _shortlists(self) -> list[Step]:
         limits = thresholds(self.metrics, {"value_ty": self.rules.value_pcts})
         value_at = {pct: threshold for (_, pct), threshold in limits.items()}
         return steps.shortlists(self.settings, self.rules, value_at)
 
-    @cached_property
+    @shared_property
     def _with_group_positions(self) -> DataFrame:
         """The metrics with the places of their category and supplier, where those are leading."""
         leading = checkpoint(top_groups(self.metrics, self.rules))
@@ -103,9 +105,10 @@ class BalancedSelection(Selection):
     def rules(self) -> SelectionRules:
         return self.settings.selection
 
-    @cached_property
+    @shared_property
     def entries(self) -> DataFrame:
-        return F.broadcast(admission.admit(self._products, self._steps, self.rules))
+        products, walks = together(self.spark, lambda: self._products, lambda: self._steps)
+        return admission.admit(products, walks, self.rules)
 
     @property
     def criteria(self) -> DataFrame:
@@ -116,8 +119,8 @@ class BalancedSelection(Selection):
     @property
     def pools(self) -> DataFrame:
         """The shortlists in full: every qualifying product with its place in each."""
-        listed = steps.candidates(self._with_group_positions, self._pool_steps)
-        listed = listed.select("step_number", "product_id", "reason", "turn")
+        inputs = together(self.spark, lambda: self._with_group_positions, lambda: self._pool_steps)
+        listed = steps.candidates(*inputs).select("step_number", "product_id", "reason", "turn")
         return with_standing(listed, ["step_number"], ["turn"]).selectExpr(
             "step_number AS pool_number", "product_id", "reason", "position AS pool_position"
         )
@@ -125,8 +128,9 @@ class BalancedSelection(Selection):
     @property
     def pool_admissions(self) -> DataFrame:
         """The products admitted from the shortlists, each with its place in the admitting one."""
-        places = self.pools.selectExpr("pool_number AS step_number", "product_id", "pool_position")
-        return places.join(self.entries, ["step_number", "product_id"]).select(
+        pools, entries = together(self.spark, lambda: self.pools, lambda: self.entries)
+        places = pools.selectExpr("pool_number AS step_number", "product_id", "pool_position")
+        return places.join(F.broadcast(entries), ["step_number", "product_id"]).select(
             "product_id",
             "admission_number",
             "step_number",
@@ -145,7 +149,7 @@ class BalancedSelection(Selection):
     def _steps(self) -> list[Step]:
         return [*self._pool_steps, *steps.completion_steps(self.rules)]
 
-    @cached_property
+    @shared_property
     def _products(self) -> DataFrame:
         quotas = cluster_quotas(self.metrics, self.rules).select("cluster_final", "quota")
         return self._with_group_positions.join(checkpoint(quotas), "cluster_final")
@@ -176,10 +180,10 @@ class ParetoSelection(Selection):
     def criteria(self) -> DataFrame:
         return summarize(self._picks, ["product_id"], criteria=admission.REASON_LIST)
 
-    @cached_property
+    @shared_property
     def _picks(self) -> DataFrame:
         """Every (product, step) pick. A product may be the best of several groups."""
-        picks = checkpoint(union_all([self._shortlist_picks(), self._group_picks()]))
+        picks = checkpoint(union_all(together(self.spark, self._shortlisted, self._group_bests)))
         others = self.metrics.join(picks, "product_id", "left_anti")
         runners_up = first_overall(others, _VALUE_ORDER, self.rules.target_size).withColumn(
             "n_picked", picks.selectExpr("count(DISTINCT product_id)").scalar()
@@ -188,7 +192,7 @@ class ParetoSelection(Selection):
         fill = runners_up.where(f"position <= greatest({self.rules.target_size} - n_picked, 1)")
         return picks.union(fill.selectExpr("product_id", "9", "'Relleno por valor'"))
 
-    def _shortlist_picks(self) -> DataFrame:
+    def _shortlisted(self) -> DataFrame:
         core, growth, forecast, stable, seasonal, _ = self._shortlists
         shortlists = [
             replace(core, reason=f"Core Pareto valor {self.settings.period.this_year}"),
@@ -201,7 +205,7 @@ class ParetoSelection(Selection):
         admitted = admission.admit(unlimited, shortlists, self.rules)
         return admitted.select("product_id", "step_number", "reason")
 
-    def _group_picks(self) -> DataFrame:
+    def _group_bests(self) -> DataFrame:
         groups = [
             (6, "Cobertura categoría", "category"),
             (7, "Cobertura clúster", "cluster_final"),

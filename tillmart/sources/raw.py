@@ -1,10 +1,12 @@
 """The raw inputs of the mart, conformed to their declared schemas."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.errors import MissingColumnsError, MissingInputError
+from tillmart.concurrency import together
+from tillmart.errors import MartError, MissingColumnsError, MissingInputError
 from tillmart.functions.cleaning import is_finite
 from tillmart.functions.sql import derive, first_match
 from tillmart.labels import Scenario
@@ -16,11 +18,12 @@ from tillmart.sources.schemas import Table
 class Sources:
     """The raw tables. Each is opened when it is first needed.
 
-    ``open_table`` takes a source's name and returns its rows, so ``Sources(spark.table)`` reads
-    from a metastore and ``Sources.in_folder`` from files.
+    ``open_table`` takes a source's name and returns its rows, so ``Sources(spark, spark.table)``
+    reads from a metastore and ``Sources.in_folder`` from files.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -35,7 +38,7 @@ class Sources:
                     return read_table(spark, path, file_format)
             raise MissingInputError(f"{name} is not in {folder}")
 
-        return cls(open_table)
+        return cls(spark, open_table)
 
     def read(self, table: Table) -> DataFrame:
         """One source with its declared columns and types."""
@@ -44,14 +47,17 @@ class Sources:
         return self._opened[table.name]
 
     def require(self, tables: Iterable[Table]) -> None:
-        """Stop with one error that names every missing table and every missing column."""
-        problems = []
-        for table in tables:
+        """Open the tables, or stop with one error that names every missing table and column."""
+
+        def problem_with(table: Table) -> MartError | None:
             try:
                 self.read(table)
             except (MissingInputError, MissingColumnsError) as problem:
-                problems.append(problem)
-        if problems:
+                return problem
+            return None
+
+        attempts = [partial(problem_with, t) for t in tables if t.name not in self._opened]
+        if problems := [problem for problem in together(self.spark, *attempts) if problem]:
             raise type(problems[0])("; ".join(map(str, problems)))
 
     @property
@@ -60,6 +66,7 @@ class Sources:
 
     @property
     def forecasts(self) -> dict[Scenario, DataFrame]:
+        self.require(schemas.FORECASTS.values())
         return {scenario: self.read(table) for scenario, table in schemas.FORECASTS.items()}
 
     @property

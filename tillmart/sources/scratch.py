@@ -5,6 +5,7 @@ executor never loses one or repeats the work behind it.
 """
 
 import tempfile
+from threading import Lock
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from tillmart.errors import ConfigurationError
 from tillmart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_choosing_folder = Lock()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -45,10 +47,11 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    current = context.getCheckpointDir()
-    if current and (not configured or urlparse(configured).path.strip("./") in current):
-        return current
-    if not configured and not context.master.startswith("local"):
-        raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillmart-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        current = context.getCheckpointDir()
+        if current and (not configured or urlparse(configured).path.strip("./") in current):
+            return current
+        if not configured and context.master.partition("[")[0] != "local":
+            raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillmart-"))
+        return context.getCheckpointDir()

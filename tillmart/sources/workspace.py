@@ -3,10 +3,12 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillmart.concurrency import together
 from tillmart.errors import MissingInputError
 from tillmart.sources import files
 from tillmart.sources.formats import read_table, write_table
@@ -18,7 +20,8 @@ _MANIFEST = "_manifest.json"
 class StageOutputs:
     """Writes the tables of one running stage."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         self._folder = folder
         self.written: dict[str, dict] = {}
 
@@ -27,7 +30,11 @@ class StageOutputs:
         path = files.join(self._folder, name)
         write_table(frame, path, file_format)
         self.written[name] = {"format": file_format, "schema": frame.schema.jsonValue()}
-        return read_table(frame.sparkSession, path, file_format, frame.schema)
+        return read_table(self._spark, path, file_format, frame.schema)
+
+    def write_all(self, *outputs: tuple[str, DataFrame, str]) -> list[DataFrame]:
+        """``write`` several independent (name, frame, format) outputs side by side."""
+        return together(self._spark, *(partial(self.write, *output) for output in outputs))
 
 
 class Workspace:
@@ -52,7 +59,7 @@ class Workspace:
         """Write a stage's outputs. They become readable if the block ends without an error."""
         manifest = files.join(self.folder, stage, _MANIFEST)
         files.write_marker(self.spark, manifest, "{}")
-        outputs = StageOutputs(files.join(self.folder, stage))
+        outputs = StageOutputs(self.spark, files.join(self.folder, stage))
         yield outputs
         files.write_marker(self.spark, manifest, json.dumps(outputs.written))
 

@@ -43,8 +43,8 @@ class CombinedForecastStream:
         """Rebuild the months that one batch of cleaned reports touches."""
         months = self._log.record(reports, batch, "forecast_date")
         logged = self._log.in_months(months).drop("batch")
-        days = preparation.combine_scenarios(preparation.settle_scenarios(logged, self._catalog))
-        rows = derive(days, month=month_of("forecast_date"))
+        days = preparation.combine_scenarios(preparation.settle_scenarios(logged))
+        rows = derive(preparation.in_catalog(days, self._catalog), month=month_of("forecast_date"))
         self._days.replace_partitions(rows.hint("rebalance", "month"))
 
     def read(self) -> DataFrame:
