@@ -43,7 +43,7 @@ def campaign_sales(
 
     A week counts for every campaign that touches it, and in ``primary_value`` for only one.
     """
-    # A year's weeks fit in the bits of one integer, so distinct weeks are counted without a shuffle.
+    # A year's weeks fit in the bits of one integer, so counting distinct weeks needs no shuffle.
     years = range(period.last_year, period.next_year + 1)
     week_sets = {f"weeks_of_{year}": year for year in years}
     products = summarize(

@@ -129,7 +129,7 @@ def category_week_yoy(
 def with_prior_week(
     compared: DataFrame, reporting_weeks: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    """Add calendar ``columns`` of the week that each row is compared with, as ``<column>_prior``."""
+    """Add calendar ``columns`` of the week each row is compared with, as ``<column>_prior``."""
     earlier = reporting_weeks.selectExpr(
         "year_label + 1 AS year_label", "week_number", *(f"{c} AS {c}_prior" for c in columns)
     )

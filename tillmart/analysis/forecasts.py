@@ -138,7 +138,9 @@ def forecast_trend(compared: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def forecast_by_dimension(totals: DataFrame, product_labels: DataFrame, period: Period) -> DataFrame:
+def forecast_by_dimension(
+    totals: DataFrame, product_labels: DataFrame, period: Period
+) -> DataFrame:
     """Next year's units and value per scenario, by category, by supplier and by product."""
     products = totals.where(next_year(period)).join(product_labels, "product_id")
     members = as_members(category="category", supplier="supplier", product="product_id")

@@ -113,7 +113,9 @@ def with_class(standings: DataFrame, rules: ClassRules) -> DataFrame:
     Any other product is emerging when both grow, and lagging otherwise.
     """
     described = {
-        name: record(product_class=literal(name), class_order=order, class_description=literal(text))
+        name: record(
+            product_class=literal(name), class_order=order, class_description=literal(text)
+        )
         for order, (name, text) in enumerate(CLASSES.items(), start=1)
     }
     growths = [comparable("value_growth_ty"), comparable("value_growth_ny")]

@@ -1,6 +1,6 @@
 """The dashboard's figures on this year's sales, as tables.
 
-Growth is always a ratio of sums. A ``matched`` figure counts last year's week only where the product
+Growth is always a ratio of sums. A ``matched`` figure counts last year's week only if the product
 also has that week this year, so it can be lower than last year's total.
 """
 

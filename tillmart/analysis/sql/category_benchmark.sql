@@ -6,7 +6,8 @@ WITH products AS (
 ), peers AS (
     SELECT category_id, count(*) AS n_category_products,
            CAST(sum(value_ty) AS DOUBLE) / nullif(count(value_ty), 0) AS category_mean_value,
-           sum(floor(units_ty * 1e4 + 0.5)) / 1e4 / nullif(count(units_ty), 0) AS category_mean_units,
+           sum(floor(units_ty * 1e4 + 0.5)) / 1e4 / nullif(count(units_ty), 0)
+               AS category_mean_units,
            max(value_ty) AS category_max_value, max(units_ty) AS category_max_units
     FROM products
     GROUP BY category_id

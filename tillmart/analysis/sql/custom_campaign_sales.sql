@@ -1,7 +1,8 @@
 WITH touched AS (
     SELECT campaign_name, campaign_year, year_week_key,
            row_number() OVER (PARTITION BY year_week_key
-                              ORDER BY min(campaign_priority), campaign_name, campaign_year) AS place
+                              ORDER BY min(campaign_priority), campaign_name, campaign_year)
+               AS place
     FROM $campaign_periods
     JOIN $business_weeks
         ON start_date <= end_date AND start_date <= week_end AND week_start <= end_date

@@ -5,5 +5,6 @@ SELECT scenario, provider_id, sum(sales_value)::DECIMAL(28, 4) AS value_ny,
        value_ny / nullif(units_ny, 0) AS value_per_unit_ny,
        count(DISTINCT product_id) FILTER (high_potential) AS n_high_potential
 FROM $supplier_weeks
-JOIN (SELECT product_id, scenario, high_potential FROM $forecast_product) USING (product_id, scenario)
+JOIN (SELECT product_id, scenario, high_potential FROM $forecast_product)
+    USING (product_id, scenario)
 GROUP BY scenario, provider_id

@@ -6,7 +6,8 @@ WITH products AS (
     GROUP BY provider_id
 ), placed AS (
     SELECT product_id, units, sales_value,
-           row_number() OVER (PARTITION BY provider_id ORDER BY sales_value DESC, product_id) AS place
+           row_number() OVER (
+               PARTITION BY provider_id ORDER BY sales_value DESC, product_id) AS place
     FROM products
 )
 SELECT provider_id, supplier, supplier_value_ty, product_id AS top_product_id,

@@ -14,7 +14,8 @@ WITH totals AS (
     WHERE rank_ty IS NOT NULL
     GROUP BY provider_id
 )
-SELECT *, CAST(leader_at_risk_value AS DOUBLE) / nullif(supplier_value_ty, 0) AS leader_at_risk_share,
+SELECT *,
+       CAST(leader_at_risk_value AS DOUBLE) / nullif(supplier_value_ty, 0) AS leader_at_risk_share,
        CAST(lagging_value AS DOUBLE) / nullif(supplier_value_ty, 0) AS lagging_share,
        CAST(at_risk_value AS DOUBLE) / nullif(supplier_value_ty, 0) AS at_risk_share
 FROM totals

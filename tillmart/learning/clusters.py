@@ -1,4 +1,4 @@
-"""Learning the catalog's demand clusters from how products sell, to propose one where it has none."""
+"""Learning the catalog's demand clusters from how products sell, to propose the missing ones."""
 
 from datetime import date
 from math import tau
@@ -59,7 +59,8 @@ def learn_clusters(
         derive(features.join(current, "product_id").join(known, "product_id"), held_out=held_out)
     )
     training = products.where("known_cluster IS NOT NULL AND NOT held_out")
-    seen = [row[0] for row in training.select("known_cluster").distinct().take(MAX_CLUSTERS + 1)]
+    clusters = training.select("known_cluster").distinct()
+    seen = sorted(row.known_cluster for row in clusters.take(MAX_CLUSTERS + 1))
     if len(seen) > MAX_CLUSTERS:
         raise ValidationError(f"The catalog has more than {MAX_CLUSTERS} demand clusters")
     if len(seen) < 2:
@@ -70,8 +71,8 @@ def learn_clusters(
         stages=[
             VectorAssembler(inputCols=features.columns[1:], outputCol="features"),
             LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4),
-            IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=sorted(seen)),
+            IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=seen),
         ]
     )
-    indexer = StringIndexerModel.from_labels(sorted(seen), "known_cluster", "label")
+    indexer = StringIndexerModel.from_labels(seen, "known_cluster", "label")
     return pipeline.fit(indexer.transform(training)).transform(products).selectExpr(*_COLUMNS)

@@ -58,7 +58,8 @@ def demand_weeks(history: DataFrame, period: Period, last_day: date) -> DataFram
 
 def _seasonal_indices(weeks: DataFrame) -> dict[int, float]:
     """Sales over usual sales per week, weighted so that no best seller speaks for the rest."""
-    sold, usual = (f"sum({x} / (mean_units + 1)) + {_SEASON_PRIOR}" for x in ("units", "mean_units"))
+    sold = f"sum(units / (mean_units + 1)) + {_SEASON_PRIOR}"
+    usual = f"sum(mean_units / (mean_units + 1)) + {_SEASON_PRIOR}"
     on_sale = weeks.where("week <= last_week")
     return dict(summarize(on_sale, ["week"], index=f"round(({sold}) / ({usual}), 4)").collect())
 

@@ -16,7 +16,8 @@ WITH days AS (
     GROUP BY ALL
 ), valued AS (
     SELECT *, (total * 10000)::HUGEINT * (unit_price::DECIMAL(38, 4) * 10000)::HUGEINT * 7 AS steps,
-           total::DOUBLE AS u, round(total * unit_price, 4) AS v, (total * 7)::DOUBLE / n_days AS ua,
+           total::DOUBLE AS u, round(total * unit_price, 4) AS v,
+           (total * 7)::DOUBLE / n_days AS ua,
            (sign(steps) * ((abs(steps) + n_days * 5000) // (n_days * 10000)))::BIGINT * 0.0001 AS va
     FROM weeks
 )

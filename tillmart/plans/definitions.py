@@ -36,7 +36,7 @@ def names() -> set[str]:
 
 
 def with_dependencies(wanted: Iterable[str], given: Collection[str] = ()) -> list[str]:
-    """``wanted`` and the definitions they build on, short of ``given``, each after those it uses."""
+    """``wanted`` and the definitions under them, short of ``given``, each after those it uses."""
     ordered: list[str] = []
 
     def visit(name: str) -> None:

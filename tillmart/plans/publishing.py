@@ -94,7 +94,7 @@ def publish_views(
     if namespace.lower() == warehouse.namespace.lower():
         raise ConfigurationError("The views need a namespace apart from the star's tables")
     if missing := [name for name in PRIMARY_KEYS if not warehouse.has(name)]:
-        raise MissingInputError(f"{warehouse.namespace} lacks {', '.join(missing)}; publish the star")
+        raise MissingInputError(f"{warehouse.namespace} lacks the tables {', '.join(missing)}")
     warehouse.publish(warehouse.stage(PRODUCT_IMAGES.name, images))
     tables = [*PRIMARY_KEYS, PRODUCT_IMAGES.name]
 
@@ -111,7 +111,9 @@ def view_totals(spark: SparkSession, namespace: str = VIEW_NAMESPACE) -> DataFra
     """Each published view's number of rows and control total."""
     return union_all(
         spark.table(f"{namespace}.{view}").selectExpr(
-            f"{literal(view)} AS view_name", "count(*) AS n_rows", f"{sum_money(value)} AS total_value"
+            f"{literal(view)} AS view_name",
+            "count(*) AS n_rows",
+            f"{sum_money(value)} AS total_value",
         )
         for view, value in VIEWS.items()
     )

@@ -19,7 +19,8 @@ WITH delivered AS (
 ), required AS (
     SELECT table_name, unnest(columns) AS column_name
     FROM (SELECT 'daily_history' AS table_name,
-                 ['product_id', 'sale_date', 'cluster_id', 'sales_quantity', 'precio_medio'] AS columns
+                 ['product_id', 'sale_date', 'cluster_id', 'sales_quantity', 'precio_medio']
+                     AS columns
           UNION ALL
           SELECT unnest(['forecast_base', 'forecast_optimistic', 'forecast_pessimistic']),
                  ['product_id', 'forecast_date', 'cluster_id', 'y_pred_estacional']

@@ -1,9 +1,11 @@
+-- Cells are compared as text; adding zero keeps -0.0 from counting apart from 0.0.
 WITH cells AS (
     SELECT 'dim_calendar' AS table_name, *
     FROM (SELECT COLUMNS(*)::TEXT FROM $dim_calendar)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
     UNION ALL SELECT 'dim_product', *
-    FROM (SELECT COLUMNS(*)::TEXT FROM $dim_product)
+    FROM (SELECT COLUMNS(*)::TEXT FROM (SELECT * REPLACE (pack_size + 0 AS pack_size)
+                                        FROM $dim_product))
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
     UNION ALL SELECT 'dim_supplier', *
     FROM (SELECT COLUMNS(*)::TEXT FROM $dim_supplier)

@@ -101,7 +101,10 @@ def reconcile_layers(
     supplier_ranking: DataFrame,
 ) -> DataFrame:
     """Per year and scenario, each layer's own totals and whether they all agree."""
-    forecast_days = (record(scenario=literal(s.label), units=f"{s.series}_units") for s in SCENARIOS)
+    forecast_days = (
+        record(scenario=literal(scenario.label), units=f"{scenario.series}_units")
+        for scenario in SCENARIOS
+    )
     days = history.selectExpr(
         "year(sale_date) AS year_label", f"{literal(ACTUAL)} AS scenario", "units"
     ).union(forecast.selectExpr("year(forecast_date)", rows_of(forecast_days)))

@@ -100,7 +100,7 @@ def dimension_key_summary(
 
 def supplier_summary(suppliers: DataFrame) -> DataFrame:
     """One row on the supplier dimension: how many have each attribute, and their variety."""
-    attributes = [column for column in suppliers.columns if column not in ("provider_id", "supplier")]
+    attributes = suppliers.drop("provider_id", "supplier").columns
     return summarize(
         suppliers,
         [],

@@ -3,3 +3,23 @@
 Each reads only the sources, years and columns that it needs. One that runs a stage or a stream
 writes to a scratch folder of its own; use ``MartRun`` or the command line to keep the outputs.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries: the public functions of this package that start from a session."""
+    modules = (import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
+    }

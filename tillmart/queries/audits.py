@@ -48,7 +48,7 @@ def check_scenarios(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 
 def check_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each product's one price, where it came from, and whether it values the product at nothing."""
+    """Each product's one price, where it came from, and whether it needs review."""
     mart = Mart.read(spark, folder, settings)
     return star.check_prices(mart.priced_weeks, mart.catalog)
 
@@ -104,4 +104,5 @@ def category_summary(spark: SparkSession, folder: str, settings: Settings = DEFA
 def model_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row on the closed star: sizes, repeated keys, null keys and null prices."""
     tables = Mart.read(spark, folder, settings, keep=Keep.BOTH).star
-    return summaries.model_summary(tables.fact, tables.products, tables.categories, tables.suppliers)
+    dimensions = (tables.products, tables.categories, tables.suppliers)
+    return summaries.model_summary(tables.fact, *dimensions)

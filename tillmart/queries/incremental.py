@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.mart import Mart
 from tillmart.settings import DEFAULTS, Settings
-from tillmart.sources.schemas import FORECASTS, HISTORY
 from tillmart.sources.scratch import scratch_folder
 from tillmart.streaming.actuals import WeeklyActuals, loads_between
-from tillmart.streaming.batches import read_stream
+from tillmart.streaming.batches import StreamedTable
 from tillmart.streaming.intake import IntakeAuditStream
 from tillmart.streaming.scenarios import CombinedForecastStream
 from tillmart.streaming.weekly_sales import WeeklySalesStream
@@ -19,37 +18,27 @@ def stream_weekly_sales(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Weekly units per product, from the history read as a stream."""
-    mart = Mart.read(spark, folder, settings)
-    job = WeeklySalesStream(scratch_folder(spark), mart.catalog, mart.period)
-    job.start(read_stream(spark, folder, HISTORY)).awaitTermination()
-    return job.read()
+    return _caught_up(WeeklySalesStream, Mart.read(spark, folder, settings), folder)
 
 
 def stream_combine_scenarios(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The side-by-side daily forecast, from the three scenarios read as streams."""
-    mart = Mart.read(spark, folder, settings)
-    streams = {scenario: read_stream(spark, folder, table) for scenario, table in FORECASTS.items()}
-    job = CombinedForecastStream(scratch_folder(spark), mart.catalog, mart.period)
-    job.start(streams).awaitTermination()
-    return job.read()
+    return _caught_up(CombinedForecastStream, Mart.read(spark, folder, settings), folder)
 
 
 def stream_intake_audit(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What became of the history rows of each load day, from the history read as a stream."""
-    mart = Mart.read(spark, folder, settings)
-    job = IntakeAuditStream(scratch_folder(spark), mart.catalog, mart.period)
-    job.start(read_stream(spark, folder, HISTORY)).awaitTermination()
-    return job.read()
+    return _caught_up(IntakeAuditStream, Mart.read(spark, folder, settings), folder)
 
 
 def upsert_weekly_actuals(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Valued weekly actuals after three loads: before the history's last December, it, and since."""
+    """Valued weekly actuals after three loads: before, in and after the history's last December."""
     mart = Mart.read(spark, folder, settings)
     final_year = mart.period.this_year - mart.period.shift_years
     cut_offs = [date(final_year, 12, 1), date(final_year + 1, 1, 1)]
@@ -57,3 +46,9 @@ def upsert_weekly_actuals(
     for number, load in enumerate(loads_between(mart.sources.history, cut_offs), start=1):
         table.apply_load(load, number)
     return table.read()
+
+
+def _caught_up(kind: type[StreamedTable], mart: Mart, folder: str) -> DataFrame:
+    table = kind(scratch_folder(mart.spark), mart.catalog, mart.period)
+    table.start(folder).awaitTermination()
+    return table.read()

@@ -103,7 +103,8 @@ def run_portfolio_mart(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run all nine stages for the selected portfolio and return the published fact."""
-    run = MartRun(Sources.in_folder(spark, folder), Workspace.scratch(spark), settings, SCRATCH_STAR)
+    sources = Sources.in_folder(spark, folder)
+    run = MartRun(sources, Workspace.scratch(spark), settings, SCRATCH_STAR)
     run.run()
     return run.published_star().fact
 

@@ -1,15 +1,26 @@
 """The Spark session of the command line."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# The library works under any session. These defaults only make it quicker and tidier.
+_DEFAULTS = {
+    "spark.app.name": "tillmart",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most jobs share their first stages, so compiled code is worth keeping and naming alike.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the given Spark ``settings``.
 
-def build_session(app_name: str = "tillmart") -> SparkSession:
-    """A session that takes its master, sizes and checkpoint folder from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    Master, sizes and the checkpoint folder are left to ``spark-submit`` and the cluster.
+    """
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

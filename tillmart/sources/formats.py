@@ -11,6 +11,8 @@ FORMATS = ("parquet", "csv")
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    # Left at its default, this swallows the NUL characters in a text.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

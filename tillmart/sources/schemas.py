@@ -140,6 +140,8 @@ CATEGORY_ATTRIBUTES = Table(
 
 PRODUCT_IMAGES = Table("product_images", _typed("string", "product_id", "image_url", "image_alt"))
 
+PRODUCT_LIST = Table("The product list", {"product_id": "string"})
+
 CAMPAIGN_PERIODS = Table(
     "campaign_periods",
     {

@@ -1,5 +1,6 @@
-"""Reading a source as a stream, and logging the reports of each batch."""
+"""What the streamed tables share: following source files, and logging each batch's reports."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -9,35 +10,54 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.functions.sql import derive, one_of
 from tillmart.functions.weeks import week_start
 from tillmart.operators.preparation import latest_reports
+from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import Table
 from tillmart.sources.stored import PartitionedTable
 
 
-def read_stream(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files of a source in ``folder``, as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream needs a folder or a pattern. This pattern also matches a source that is one file.
-    return reader.parquet(files.join(folder, f"{{{table.name}.parquet}}"))
+class StreamedTable(ABC):
+    """A table in ``folder`` that follows arriving source files, given a static catalog."""
 
+    def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
+        self.spark = catalog.sparkSession
+        self.folder = folder
+        self.catalog = catalog
+        self.period = period
 
-def start_batches(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Apply each batch, resuming from the offsets in ``folder``.
+    def start(
+        self, sources: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Follow the tables in the folder ``sources``, resuming where the last run stopped.
 
-    The query ends when it has caught up, unless it is to look again at an ``interval``.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", files.join(folder, "offsets")).start()
+        The query ends when it has caught up, unless it is to look again at an ``interval``.
+        """
+
+        def open_stream(table: Table) -> DataFrame:
+            reader = self.spark.readStream.schema(table.ddl)
+            if files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            # By default Spark skips a file that is a week older than the newest it has seen.
+            reader = reader.option("maxFileAge", "36500d")
+            # A stream needs a folder or a pattern. This pattern also matches a single file.
+            return reader.parquet(files.join(sources, f"{{{table.name}.parquet}}"))
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.arrivals(open_stream).writeStream.foreachBatch(self.apply_batch)
+        offsets = files.join(self.folder, "offsets")
+        return writer.trigger(**trigger).option("checkpointLocation", offsets).start()
+
+    @abstractmethod
+    def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
+        """The rows that batches are made of, derived row by row from the sources."""
+
+    @abstractmethod
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        """Bring the table up to date with one batch. Applying a batch again changes nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands."""
 
 
 def month_of(day: str) -> str:
@@ -50,9 +70,8 @@ class ReportLog:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
         self._key = key
-        self._table = PartitionedTable(
-            spark, files.join(folder, "reports"), f"{schema}, batch long, month date", ["batch", "month"]
-        )
+        stored = f"{schema}, batch long, month date"
+        self._table = PartitionedTable(spark, files.join(folder, "log"), stored, ["batch", "month"])
 
     def record(self, reports: DataFrame, batch: int, day: str) -> list[date]:
         """Store a batch and return the months that it touches, which the calendar keeps few."""

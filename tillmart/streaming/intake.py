@@ -1,7 +1,8 @@
 """An account of every history row that arrives, per day of loading."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.functions.arithmetic import or_zero
 from tillmart.functions.cleaning import clean_id
@@ -9,8 +10,9 @@ from tillmart.functions.sql import derive, first_match, literal, summarize
 from tillmart.operators.preparation import is_reported_day
 from tillmart.settings import Period
 from tillmart.sources import files
+from tillmart.sources.schemas import HISTORY, Table
 from tillmart.sources.stored import PartitionedTable
-from tillmart.streaming.batches import start_batches
+from tillmart.streaming.batches import StreamedTable
 
 # A row is counted under the first outcome whose test it meets.
 _OUTCOMES = {
@@ -46,29 +48,21 @@ def intake_counts(raw_history: DataFrame, catalog: DataFrame, period: Period) ->
     )
 
 
-class IntakeAuditStream:
-    """Intake counts in ``folder``, stored per batch so that a replayed batch replaces its own."""
+class IntakeAuditStream(StreamedTable):
+    """One row per load date. Counts are stored per batch, so a replayed batch replaces its own."""
 
     def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
-        self._folder = folder
-        self._catalog = catalog
-        self._period = period
+        super().__init__(folder, catalog, period)
         schema = ", ".join(["load_date date", *(f"{name} long" for name in (*_COUNTS, "batch"))])
-        self._counts = PartitionedTable(
-            catalog.sparkSession, files.join(folder, "counts"), schema, ["batch"]
-        )
+        self._counts = PartitionedTable(self.spark, files.join(folder, "counts"), schema, ["batch"])
 
-    def start(self, raw_history: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume, following a stream of raw history rows."""
-        arrivals = raw_history.select("product_id", "sale_date", "loaded_at")
-        return start_batches(arrivals, self.apply_batch, self._folder, interval)
+    def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
+        return open_source(HISTORY).select("product_id", "sale_date", "loaded_at")
 
-    def apply_batch(self, raw_history: DataFrame, batch: int) -> None:
-        """Count one batch of raw rows."""
-        counts = intake_counts(raw_history, self._catalog, self._period)
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        counts = intake_counts(rows, self.catalog, self.period)
         self._counts.replace_partitions(derive(counts, batch=f"bigint({batch})"))
 
     def read(self) -> DataFrame:
-        """The counts of all batches so far: one row per load date."""
         totals = {name: f"sum({name})" for name in _COUNTS}
         return summarize(self._counts.read(), ["load_date"], **totals)

@@ -1,14 +1,16 @@
 """The side-by-side forecast from three separate streams of scenario reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.functions.sql import derive
 from tillmart.operators import preparation
 from tillmart.settings import Period
 from tillmart.sources import files
+from tillmart.sources.schemas import FORECASTS, Table
 from tillmart.sources.stored import PartitionedTable
-from tillmart.streaming.batches import ReportLog, month_of, start_batches
+from tillmart.streaming.batches import ReportLog, StreamedTable, month_of
 
 _REPORT = """
     product_id string, forecast_date date, scenario string,
@@ -20,33 +22,27 @@ _DAY = """
 """
 
 
-class CombinedForecastStream:
-    """A combined forecast table in ``folder``.
+class CombinedForecastStream(StreamedTable):
+    """One row per product and day of the base scenario. A batch rebuilds the months it touches.
 
     A scenario that arrives before the base one waits in the log, and shows once base has its day.
     """
 
     def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
-        spark = catalog.sparkSession
-        self._folder = folder
-        self._catalog = catalog
-        self._period = period
-        self._log = ReportLog(spark, folder, _REPORT, [*preparation.FORECAST_KEY, "scenario"])
-        self._days = PartitionedTable(spark, files.join(folder, "forecast"), _DAY, ["month"])
-
-    def start(self, raw: preparation.Forecasts, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume, following one stream of raw rows per scenario."""
-        reports = preparation.forecast_reports(raw, self._period)
-        return start_batches(reports, self.apply_batch, self._folder, interval)
-
-    def apply_batch(self, reports: DataFrame, batch: int) -> None:
-        """Rebuild the months that one batch of cleaned reports touches."""
-        months = self._log.record(reports, batch, "forecast_date")
+        super().__init__(folder, catalog, period)
+        self._log = ReportLog(self.spark, folder, _REPORT, [*preparation.FORECAST_KEY, "scenario"])
+        self._days = PartitionedTable(self.spark, files.join(folder, "forecast"), _DAY, ["month"])
+
+    def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
+        raw = {scenario: open_source(table) for scenario, table in FORECASTS.items()}
+        return preparation.forecast_reports(raw, self.period)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        months = self._log.record(rows, batch, "forecast_date")
         logged = self._log.in_months(months).drop("batch")
         days = preparation.combine_scenarios(preparation.settle_scenarios(logged))
-        rows = derive(preparation.in_catalog(days, self._catalog), month=month_of("forecast_date"))
+        rows = derive(preparation.in_catalog(days, self.catalog), month=month_of("forecast_date"))
         self._days.replace_partitions(rows.hint("rebalance", "month"))
 
     def read(self) -> DataFrame:
-        """The stored table: one row per product and day of the base scenario."""
         return self._days.read().drop("month")

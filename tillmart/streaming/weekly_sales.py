@@ -1,7 +1,8 @@
 """Weekly units per product from a stream of daily sales reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.functions.arithmetic import full_week_units, or_zero, sum_units
 from tillmart.functions.sql import summarize
@@ -9,35 +10,32 @@ from tillmart.functions.weeks import week_length, week_start, year_week_key
 from tillmart.operators.preparation import HISTORY_KEY, in_catalog, latest_reports, sales_reports
 from tillmart.settings import Period
 from tillmart.sources import files
+from tillmart.sources.schemas import HISTORY, Table
 from tillmart.sources.stored import PartitionedTable
-from tillmart.streaming.batches import ReportLog, month_of, start_batches
+from tillmart.streaming.batches import ReportLog, StreamedTable, month_of
 
-SALES_REPORT = "product_id string, sale_date date, loaded_at timestamp_ntz, units double, price double"
+SALES_REPORT = """
+    product_id string, sale_date date, loaded_at timestamp_ntz, units double, price double
+"""
 _WEEK = """
     product_id string, year_week_key string, week_start date, n_days_reported bigint,
     actual_units double, actual_units_adjusted double, month date
 """
 
 
-class WeeklySalesStream:
-    """A weekly table in ``folder``. Each batch rebuilds only the months it has reports for."""
+class WeeklySalesStream(StreamedTable):
+    """One row per product and business week. A batch rebuilds the months it has reports for."""
 
     def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
-        spark = catalog.sparkSession
-        self._folder = folder
-        self._catalog = catalog
-        self._period = period
-        self._log = ReportLog(spark, folder, SALES_REPORT, HISTORY_KEY)
-        self._weeks = PartitionedTable(spark, files.join(folder, "weeks"), _WEEK, ["month"])
-
-    def start(self, raw_history: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume, following a stream of raw history rows."""
-        reports = sales_reports(raw_history, self._period)
-        return start_batches(reports, self.apply_batch, self._folder, interval)
-
-    def apply_batch(self, reports: DataFrame, batch: int) -> None:
-        """Bring the table up to date with one batch of cleaned reports."""
-        months = self._log.record(reports, batch, "sale_date")
+        super().__init__(folder, catalog, period)
+        self._log = ReportLog(self.spark, folder, SALES_REPORT, HISTORY_KEY)
+        self._weeks = PartitionedTable(self.spark, files.join(folder, "weeks"), _WEEK, ["month"])
+
+    def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
+        return sales_reports(open_source(HISTORY), self.period)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        months = self._log.record(rows, batch, "sale_date")
         weeks = summarize(
             latest_reports(self._log.in_months(months).drop("batch"), HISTORY_KEY),
             ["product_id", f"{week_start('sale_date')} AS week_start"],
@@ -45,7 +43,7 @@ class WeeklySalesStream:
             actual_units=or_zero(sum_units("units")),
         )
         adjusted = full_week_units("actual_units", week_length("week_start"))
-        rows = in_catalog(weeks, self._catalog).selectExpr(
+        rows = in_catalog(weeks, self.catalog).selectExpr(
             "*",
             f"{year_week_key('week_start')} AS year_week_key",
             f"{adjusted} AS actual_units_adjusted",
@@ -54,5 +52,4 @@ class WeeklySalesStream:
         self._weeks.replace_partitions(rows.hint("rebalance", "month"))
 
     def read(self) -> DataFrame:
-        """The stored table: one row per product and business week."""
         return self._weeks.read().drop("month")
