@@ -1,24 +1,12 @@
--- The weeks of products and of categories against the same week number a year earlier.
--- Readers filter on subject.
-WITH weeks AS (
-    SELECT 'product' AS subject, product_id AS id, year_label, week_number, scenario, year_week_key,
-           units, sales_value, units_adjusted, sales_value_adjusted
-    FROM $long_fact
-    UNION ALL
-    SELECT 'category', category_id, year_label, week_number, scenario, year_week_key,
-           sum(floor(units * 1e4 + 0.5)) / 1e4, CAST(sum(sales_value) AS DECIMAL(28, 4)),
-           sum(floor(units_adjusted * 6e5 + 0.5)) / 6e5,
-           CAST(sum(sales_value_adjusted) AS DECIMAL(28, 4))
-    FROM $long_fact
-    GROUP BY category_id, year_label, week_number, scenario, year_week_key
-), compared AS (
+-- The rows of "weeks" for this and next year, against the same week number a year earlier.
+WITH compared AS (
     SELECT *, max(year_week_key) OVER earlier AS year_week_key_prior,
            max(units) OVER earlier AS units_prior,
            max(sales_value) OVER earlier AS sales_value_prior,
            max(units_adjusted) OVER earlier AS units_adjusted_prior,
            max(sales_value_adjusted) OVER earlier AS sales_value_adjusted_prior
     FROM weeks
-    WINDOW earlier AS (PARTITION BY subject, id, week_number ORDER BY year_label
+    WINDOW earlier AS (PARTITION BY id, week_number ORDER BY year_label
                        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)
 ), changed AS (
     SELECT *, floor((units - units_prior) * 1e4 + 0.5) / 1e4 AS units_change,

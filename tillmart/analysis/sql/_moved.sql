@@ -1,19 +1,15 @@
--- The rankings of this and next year against the one row of actuals a year earlier.
+-- The rows of "ranks" for this and next year, against the one row of actuals a year earlier.
 WITH compared AS (
-    SELECT *, max(n_products) OVER earlier AS n_products_prior,
-           max(units) OVER earlier AS units_prior,
+    SELECT *, max(units) OVER earlier AS units_prior,
            max(sales_value) OVER earlier AS sales_value_prior,
-           max(units_adjusted) OVER earlier AS units_adjusted_prior,
-           max(sales_value_adjusted) OVER earlier AS sales_value_adjusted_prior,
            max(value_rank) OVER earlier AS value_rank_prior,
            max(value_share) OVER earlier AS value_share_prior,
            max(cumulative_share) OVER earlier AS cumulative_share_prior
-    FROM $value_ranks
-    WINDOW earlier AS (PARTITION BY subject, id ORDER BY year_label
+    FROM ranks
+    WINDOW earlier AS (PARTITION BY id ORDER BY year_label
                        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)
 )
-SELECT *, n_products - n_products_prior AS n_products_change,
-       round(units - units_prior, 4) AS units_change,
+SELECT *, round(units - units_prior, 4) AS units_change,
        CAST(sales_value - sales_value_prior AS DECIMAL(28, 4)) AS sales_value_change,
        value_rank - value_rank_prior AS value_rank_change,
        value_share - value_share_prior AS value_share_change,

@@ -1,0 +1,25 @@
+-- The rows of "totals", each with its rank and shares within its year and scenario.
+-- So that no window holds a whole ranking, values are cut into bands a thousandth wide. Rows are
+-- ranked within their band and shifted by the bands above. Rows worth nothing need no order at all.
+WITH banded AS (
+    SELECT *, CAST(sign(sales_value) * (1 + floor(1000 * ln(1 + abs(sales_value)))) AS INT) AS band
+    FROM totals
+), bands AS (
+    SELECT year_label, scenario, band,
+           sum(count(*)) OVER downward - count(*) AS n_above,
+           sum(sum(sales_value)) OVER downward - sum(sales_value) AS value_above,
+           CAST(sum(count(*)) OVER whole AS BIGINT) AS n_ranked,
+           nullif(CAST(sum(sum(sales_value)) OVER whole AS DOUBLE), 0) AS total
+    FROM banded
+    GROUP BY year_label, scenario, band
+    WINDOW whole AS (PARTITION BY year_label, scenario),
+           downward AS (PARTITION BY year_label, scenario ORDER BY band DESC)
+)
+SELECT *, CAST(n_above + rank() OVER by_value AS BIGINT) AS value_rank,
+       sales_value / total AS value_share,
+       (value_above + sum(sales_value) OVER by_value_and_id) / total AS cumulative_share
+FROM banded JOIN bands USING (year_label, scenario, band)
+WINDOW by_value AS (PARTITION BY year_label, scenario, band, if(band = 0, id, NULL)
+                    ORDER BY sales_value DESC),
+       by_value_and_id AS (PARTITION BY year_label, scenario, band, if(band = 0, id, NULL)
+                           ORDER BY sales_value DESC, id)

@@ -1,3 +1,14 @@
+WITH weeks AS (
+    SELECT category_id AS id, year_label, week_number, scenario, year_week_key,
+           sum(floor(units * 1e4 + 0.5)) / 1e4 AS units,
+           CAST(sum(sales_value) AS DECIMAL(28, 4)) AS sales_value,
+           sum(floor(units_adjusted * 6e5 + 0.5)) / 6e5 AS units_adjusted,
+           CAST(sum(sales_value_adjusted) AS DECIMAL(28, 4)) AS sales_value_adjusted
+    FROM $long_fact
+    GROUP BY category_id, year_label, week_number, scenario, year_week_key
+), comparison AS (
+    $_compared
+)
 SELECT category_id, category, category_family, category_format, year_label, week_number, scenario,
        year_week_key, week_label, week_start, week_end, is_partial_week, is_campaign_week,
        campaign_name, campaign_group, year_week_key_prior, week_label_prior, period_label,
@@ -6,5 +17,4 @@ SELECT category_id, category, category_family, category_format, year_label, week
        units_adjusted, units_adjusted_prior, units_adjusted_change, units_adjusted_growth,
        sales_value_adjusted, sales_value_adjusted_prior,
        sales_value_adjusted_change, sales_value_adjusted_growth
-FROM $week_comparisons JOIN $dim_categoria ON category_id = id
-WHERE subject = 'category'
+FROM comparison JOIN $dim_categoria ON category_id = id

@@ -1,6 +1,6 @@
 -- One row per product with its totals, ranks, growth and strategic class.
 WITH figures AS (
-    SELECT id AS product_id,
+    SELECT product_id,
            max(if(year_label = $last_year, units, NULL)) AS units_ly,
            max(if(year_label = $last_year, sales_value, NULL)) AS value_ly,
            max(if(year_label = $last_year, units_adjusted, NULL)) AS units_adjusted_ly,
@@ -21,9 +21,8 @@ WITH figures AS (
            max(if(scenario = 'Forecast optimista', sales_value, NULL)) AS optimistic_value_ny,
            max(if(scenario = 'Forecast pesimista', units, NULL)) AS pessimistic_units_ny,
            max(if(scenario = 'Forecast pesimista', sales_value, NULL)) AS pessimistic_value_ny
-    FROM $value_ranks
-    WHERE subject = 'product'
-    GROUP BY id
+    FROM $product_ranks
+    GROUP BY product_id
 ), grown AS (
     SELECT *, CAST(value_ty - value_ly AS DOUBLE) / nullif(value_ly, 0) AS value_growth_ty,
            CAST(base_value_ny - value_ty AS DOUBLE) / nullif(value_ty, 0) AS value_growth_ny

@@ -1,3 +1,8 @@
+WITH weeks AS (
+    SELECT *, product_id AS id FROM $long_fact
+), comparison AS (
+    $_compared
+)
 SELECT product_id, product_name, brand, category, supplier, year_label, week_number, scenario,
        year_week_key, week_label, week_start, week_end, is_partial_week, is_campaign_week,
        campaign_name, campaign_group, year_week_key_prior, week_label_prior, period_label,
@@ -11,5 +16,4 @@ SELECT product_id, product_name, brand, category, supplier, year_label, week_num
        CAST(sales_value_adjusted_prior AS DECIMAL(18, 4)) AS sales_value_adjusted_prior,
        CAST(sales_value_adjusted_change AS DECIMAL(18, 4)) AS sales_value_adjusted_change,
        sales_value_adjusted_growth
-FROM $week_comparisons JOIN $product_attributes ON product_id = id
-WHERE subject = 'product'
+FROM comparison JOIN $product_attributes USING (product_id)

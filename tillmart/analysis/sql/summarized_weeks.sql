@@ -1,5 +1,7 @@
--- The classified weeks with the rest of the product's annual record.
-SELECT w.*, category_id, provider_id, cluster_final, profile, unit_price,
+-- The compared product weeks with the product's class and annual record.
+SELECT w.*, p.product_class, p.class_order, class_description,
+       rank_ty, share_ty, value_growth_ty, base_value_ny, value_growth_ny,
+       category_id, provider_id, cluster_final, profile, unit_price,
        category_family, category_format, country, region_name, supplier_type,
        lead_time_days_sim, min_order_sim,
        units_ly, value_ly, units_adjusted_ly, value_adjusted_ly,
@@ -7,5 +9,7 @@ SELECT w.*, category_id, provider_id, cluster_final, profile, unit_price,
        n_weeks_ty, weekly_units_ty, weekly_value_ty, value_per_unit_ty, units_growth_ty,
        cumulative_share_ty, base_units_ny, optimistic_units_ny, optimistic_value_ny,
        pessimistic_units_ny, pessimistic_value_ny, rank_ny, top_campaign_name, top_campaign_value
-FROM $product_week_yoy_classified AS w
+FROM $product_week_yoy AS w
 LEFT JOIN $product_summary AS p ON p.product_id = w.product_id
+LEFT JOIN (VALUES $class_wording) AS wording(class_order, product_class, class_description)
+    ON wording.class_order = p.class_order

@@ -1,5 +1,4 @@
 SELECT year_label, scenario, provider_id, supplier, country, region_name, supplier_type,
        lead_time_days_sim, min_order_sim,
        n_products, units, sales_value, value_rank, value_share, cumulative_share
-FROM $value_ranks JOIN $dim_proveedor ON provider_id = id
-WHERE subject = 'supplier'
+FROM $supplier_ranks JOIN $dim_proveedor USING (provider_id)

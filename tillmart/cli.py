@@ -107,8 +107,9 @@ def _check_sources(spark: SparkSession, arguments: Arguments, settings: Settings
 
 
 def _ingest_catalog(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
-    """Turn a catalog delivered as CSV into a typed Parquet table."""
-    write_table(read_catalog_csv(spark, arguments.delivery), arguments.table)
+    """Turn a catalog delivered as CSV into the typed source table product_catalog.parquet."""
+    table = files.join(arguments.output, f"{schemas.CATALOG.name}.parquet")
+    write_table(read_catalog_csv(spark, arguments.delivery), table)
 
 
 def _query(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
@@ -178,9 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     command("validate_star", _validate_star, output, namespace, enforce)
     command("check_sources", _check_sources, sources, output, enforce)
 
-    ingest = command("ingest_catalog", _ingest_catalog)
+    ingest = command("ingest_catalog", _ingest_catalog, output)
     ingest.add_argument("delivery", help="CSV file, or folder of them")
-    ingest.add_argument("table", help="Parquet folder to create or replace")
 
     commands.add_parser("list", help="List the results that query can compute.")
     query = command("query", _query, sources, file_format)

@@ -1,10 +1,12 @@
 """The SQL statement of each result, kept as ``sql/<name>.sql`` beside the code that computes it.
 
-In a file, ``$name`` stands for another definition, a source table or a parameter. The definitions
-that build on the star alone are plain SQL that both Spark and DuckDB accept, and are published as
-views. The others are written for DuckDB and serve to check the DataFrame code independently.
+In a file, ``$name`` stands for another definition, a source table or a parameter, and ``$_name``
+for the text of a shared fragment. The dashboard views, and all between them and the star, are plain
+SQL that both Spark and DuckDB accept. The other definitions are written for DuckDB. The tests
+compare every one with the DataFrame code, so a change to a rule must be made in both.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict
 from functools import cache
@@ -32,27 +34,27 @@ def _templates() -> dict[str, Template]:
 
 def names() -> set[str]:
     """The names of all definitions."""
-    return set(_templates())
+    return {name for name in _templates() if not name.startswith("_")}
 
 
-def with_dependencies(wanted: Iterable[str], given: Collection[str] = ()) -> list[str]:
-    """``wanted`` and the definitions under them, short of ``given``, each after those it uses."""
-    ordered: list[str] = []
+def build_order(wanted: Iterable[str], given: Collection[str] = ()) -> list[list[str]]:
+    """``wanted`` and the definitions under them, short of ``given``, in layers from the bottom."""
+    buildable = names().difference(given)
+    heights: dict[str, int] = {}
 
-    def visit(name: str) -> None:
-        if name in _templates() and name not in ordered and name not in given:
-            for used in _templates()[name].get_identifiers():
-                visit(used)
-            ordered.append(name)
+    def height(name: str) -> int:
+        if name not in heights:
+            used = buildable.intersection(_expanded(name).get_identifiers())
+            heights[name] = 1 + max(map(height, used), default=0)
+        return heights[name]
 
-    for name in wanted:
-        visit(name)
-    return ordered
+    top = max(map(height, wanted))
+    return [sorted(name for name in heights if heights[name] == h) for h in range(1, top + 1)]
 
 
 def statement(name: str, settings: Settings, relation: Callable[[str], str] = str) -> str:
     """One definition with its parameters filled in and each relation named by ``relation``."""
-    template, parameters = _templates()[name], _parameters(settings)
+    template, parameters = _expanded(name), _parameters(settings)
     return template.substitute(
         {used: parameters.get(used, relation(used)) for used in template.get_identifiers()}
     )
@@ -60,8 +62,14 @@ def statement(name: str, settings: Settings, relation: Callable[[str], str] = st
 
 def standalone(name: str) -> str:
     """One DuckDB query for ``name`` under the default settings, over the source tables."""
-    steps = (f"{step} AS (\n{statement(step, DEFAULTS)})" for step in with_dependencies([name]))
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    steps = (step for layer in build_order([name]) for step in layer)
+    defined = ",\n".join(f"{step} AS (\n{statement(step, DEFAULTS)})" for step in steps)
+    return f"WITH {defined}\nSELECT * FROM {name}"
+
+
+def _expanded(name: str) -> Template:
+    text = _templates()[name].template
+    return Template(re.sub(r"\$(_\w+)", lambda found: _templates()[found[1]].template, text))
 
 
 def _parameters(settings: Settings) -> dict[str, object]:

@@ -13,6 +13,7 @@ from tillmart.quality.star import check_keys, require_passed
 from tillmart.settings import Settings
 from tillmart.sources import files
 from tillmart.sources.schemas import FACT, PRIMARY_KEYS, PRODUCT_IMAGES, Star
+from tillmart.sources.scratch import checkpoint
 from tillmart.sources.warehouse import Warehouse
 from tillmart.sources.workspace import Workspace
 
@@ -101,19 +102,21 @@ def publish_views(
     def qualified(name: str) -> str:
         return f"{warehouse.namespace if name in tables else namespace}.{name}"
 
-    Warehouse(warehouse.spark, namespace, warehouse.folder).create_namespace()
-    for view in definitions.with_dependencies(VIEWS, given=tables):
+    def create(view: str) -> None:
         query = definitions.statement(view, settings, qualified)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS\n{query}")
 
+    Warehouse(warehouse.spark, namespace, warehouse.folder).create_namespace()
+    for layer in definitions.build_order(VIEWS, given=tables):
+        together(warehouse.spark, *(partial(create, view) for view in layer))
+
 
 def view_totals(spark: SparkSession, namespace: str = VIEW_NAMESPACE) -> DataFrame:
-    """Each published view's number of rows and control total."""
-    return union_all(
-        spark.table(f"{namespace}.{view}").selectExpr(
-            f"{literal(view)} AS view_name",
-            "count(*) AS n_rows",
-            f"{sum_money(value)} AS total_value",
-        )
-        for view, value in VIEWS.items()
-    )
+    """Query every published view for its number of rows and its control total."""
+
+    def totals(view: str) -> DataFrame:
+        figures = f"count(*) AS n_rows, {sum_money(VIEWS[view])} AS total_value"
+        query = f"SELECT {literal(view)} AS view_name, {figures} FROM {namespace}.{view}"
+        return checkpoint(spark.sql(query))
+
+    return union_all(together(spark, *(partial(totals, view) for view in VIEWS)))

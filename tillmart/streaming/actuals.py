@@ -43,8 +43,9 @@ class WeeklyActuals:
     def apply_load(self, raw_history: DataFrame, load: int) -> None:
         """Merge in the raw rows of load number ``load``; after a stop, apply that load again.
 
-        The weeks it touches are summed afresh from the log, so a correction replaces its day's
-        report. Their products are then revalued in all weeks, as the mean price may have moved.
+        The weeks of the months it touches are summed afresh from the log, so a correction replaces
+        its day's report; all other weeks keep their stored totals. Prices then follow from the
+        weekly totals, which revalues both years of a product whose mean price has moved.
         """
         months = self._log.record(sales_reports(raw_history, self._period), load, "sale_date")
         has_table = self._table.current_path() is not None
