@@ -67,6 +67,7 @@ BASE = [
     prediction("SHORT-WEEKS", "2025-12-31", 0.0001),
     prediction("NETS-TO-ZERO", "2025-02-01", 50.0),
     prediction("RETURNS", "2025-05-05", -4.0),
+    prediction("LAST-YEAR", "2025-04-01", 2.0),
     *(prediction(twin, "2025-07-08", 4.6) for twin in _TWINS),
 ]
 OPTIMISTIC = [

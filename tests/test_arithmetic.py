@@ -30,7 +30,7 @@ def test_values_are_rounded_once_from_exact_products(spark):
     ]
     cases += [(Decimal("0.5"), Decimal("0.0001"), 7), (Decimal("-1"), Decimal("0.0001"), 2)]
     value = arithmetic.value_of("units", "price")
-    adjusted = arithmetic.full_week_value("units", "price", "days")
+    adjusted = arithmetic.full_week_value(arithmetic.exact_value("units", "price"), "days")
     results = evaluate(
         spark,
         f"array({value}, {adjusted})",

@@ -7,7 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.tables import evaluate
-from tillmart.functions.cleaning import clean_id, clean_number, clean_text, match_key, parse_number
+from tillmart.functions.cleaning import (
+    clean_code,
+    clean_id,
+    clean_number,
+    clean_text,
+    match_key,
+    parse_number,
+)
 from tillmart.functions.sql import literal
 
 batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -35,6 +42,7 @@ def test_other_ids_lose_only_one_final_point_zero(spark):
 def test_missing_markers_are_null(spark):
     missing = dict.fromkeys([None, "", " \u3000", "nan", "NaN", " None ", "<NA>\n"])
     check(spark, clean_id, missing)
+    check(spark, clean_code, missing | {"\t": None, "\xa0": None, "1": "1", " 1": "1", "ñ": "ñ"})
     check(spark, clean_text, missing | {"NAN": "NAN", "\u2003Café  solo\x85": "Café  solo"})
 
 

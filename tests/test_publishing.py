@@ -40,7 +40,7 @@ def test_a_view_gives_the_same_rows_in_spark_as_in_duckdb(spark, warehouse, awkw
 def test_views_have_the_types_of_their_dataframes(spark, mart, warehouse):
     for view, layer in [
         ("product_week_yoy_classified", mart.classified_weeks),
-        ("product_summary", mart.product_summary),
+        ("product_records", mart.product_records),
         ("supplier_ranking", mart.supplier_ranking),
         ("forecast_product", mart.forecast_products),
     ]:

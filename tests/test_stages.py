@@ -104,7 +104,7 @@ def test_stages_stop_on_missing_columns(spark, built, tmp_path):
     workspace, nothing = Workspace(spark, tmp_path), spark.range(1)
     for run, column in [
         (lambda: stages.select_portfolio(nothing, nothing, nothing, workspace, DEFAULTS), "units"),
-        (lambda: stages.weekly_fact(nothing, nothing, nothing, workspace), "sale_date"),
+        (lambda: stages.weekly_fact(nothing, nothing, nothing, workspace, DEFAULTS), "sale_date"),
         (lambda: stages.dim_calendar(nothing, workspace, DEFAULTS), "week_start"),
         (lambda: stages.dim_product(nothing, nothing, workspace), "profile"),
         (lambda: stages.dim_supplier(nothing, nothing, workspace, DEFAULTS), "provider_id"),
@@ -117,9 +117,9 @@ def test_stages_stop_on_missing_columns(spark, built, tmp_path):
 
 def test_a_repeated_price_row_stops_the_weekly_fact(spark, built, tmp_path):
     daily = built.workspace.read("prepare_sources/history", "prepare_sources/forecast")
-    prices = frame(spark, "product_id string, unit_price decimal(18,4)", [("1", Decimal(1))] * 2)
+    prices = frame(spark, "product_id string, catalog_price decimal(18,4)", [("1", Decimal(1))] * 2)
     with pytest.raises(ValidationError, match="price list"):
-        stages.weekly_fact(*daily, prices, Workspace(spark, tmp_path))
+        stages.weekly_fact(*daily, prices, Workspace(spark, tmp_path), DEFAULTS)
 
 
 def test_a_repeated_product_stops_the_dimensions(spark, built, tmp_path):

@@ -3,11 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import or_zero, sum_money, sum_units
 from tillmart.functions.sql import derive, literal, summarize
 from tillmart.functions.weeks import week_start
+from tillmart.operators.lookups import is_small
 from tillmart.settings import Period
+from tillmart.sources.scratch import checkpoint
 
 _CAMPAIGN = ["campaign_name", "campaign_year"]
 
@@ -46,8 +49,9 @@ def campaign_sales(
     # A year's weeks fit in the bits of one integer, so counting distinct weeks needs no shuffle.
     years = range(period.last_year, period.next_year + 1)
     week_sets = {f"weeks_of_{year}": year for year in years}
+    touched = checkpoint(weeks_of_campaigns(periods, period))
     products = summarize(
-        weeks.join(weeks_of_campaigns(periods, period), "week_start"),
+        weeks.join(F.broadcast(touched) if is_small(touched) else touched, "week_start"),
         ["product_id", *_CAMPAIGN, "scenario"],
         **{
             name: f"bit_or(if(year_label = {year}, shiftleft(1L, week_number), 0))"

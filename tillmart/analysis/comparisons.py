@@ -126,24 +126,24 @@ def category_week_yoy(
     return _week_comparison(described, ["category_id", *CATEGORY_DETAILS], reporting_weeks)
 
 
-def with_prior_week(
-    compared: DataFrame, reporting_weeks: DataFrame, columns: Sequence[str]
+def with_week_details(
+    compared: DataFrame, reporting_weeks: DataFrame, own: Sequence[str], prior: Sequence[str]
 ) -> DataFrame:
-    """Add calendar ``columns`` of the week each row is compared with, as ``<column>_prior``."""
-    earlier = reporting_weeks.selectExpr(
-        "year_label + 1 AS year_label", "week_number", *(f"{c} AS {c}_prior" for c in columns)
+    """Add calendar columns of each row's ``own`` week, and of the ``prior`` one if it has one."""
+    year_before = "OVER (PARTITION BY week_number ORDER BY year_label)"
+    week = ["year_label", "week_number"]
+    details = reporting_weeks.selectExpr(
+        *week, *own, *(f"lag({column}) {year_before} AS {column}_prior" for column in prior)
     )
-    joined = compared.join(F.broadcast(earlier), ["year_label", "week_number"], "left")
-    return derive(joined, **{f"{c}_prior": _if_compared(f"{c}_prior") for c in columns})
+    joined = compared.drop(*own).join(F.broadcast(details), week, "left")
+    return derive(joined, **{f"{c}_prior": _if_compared(f"{c}_prior") for c in prior})
 
 
 def _week_comparison(
     compared: DataFrame, identity: Sequence[str], reporting_weeks: DataFrame
 ) -> DataFrame:
-    week = ["year_label", "week_number"]
-    details = F.broadcast(reporting_weeks.selectExpr(*week, *_WEEK_DETAILS))
-    dated = compared.drop(*_WEEK_DETAILS).join(details, week, "left")
-    dated = with_prior_week(dated, reporting_weeks, ["year_week_key", "week_label"])
+    names = ["year_week_key", "week_label"]
+    dated = with_week_details(compared, reporting_weeks, own=_WEEK_DETAILS, prior=names)
     return with_changes(dated, MEASURES).selectExpr(*identity, *_COMPARISON_COLUMNS)
 
 

@@ -7,12 +7,13 @@ supplier and scenario figures, are repeated on every weekly row: read them with
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.analysis.comparisons import with_prior_week
+from tillmart.analysis.comparisons import with_week_details
 from tillmart.analysis.products import ATTRIBUTE_COLUMNS, with_benchmark
 from tillmart.analysis.scenarios import next_year, this_year
 from tillmart.functions.sql import derive, literal
 from tillmart.functions.weeks import month_short_name
 from tillmart.labels import SCENARIOS
+from tillmart.operators.lookups import look_up
 from tillmart.settings import Period
 from tillmart.sources.schemas import FACT_MEASURES
 from tillmart.sources.scratch import checkpoint
@@ -49,23 +50,24 @@ def classified_weeks(week_yoy: DataFrame, classification: DataFrame) -> DataFram
     return _extended(week_yoy, classification.selectExpr(*_CLASS_COLUMNS), "product_id")
 
 
-def product_detail(classified: DataFrame, summary: DataFrame, images: DataFrame) -> DataFrame:
-    """Classified weeks with the product's annual record, its category's figures and its image."""
-    products = with_benchmark(checkpoint(summary), "category_id")
-    return _extended(classified, _extended(products, images, "product_id"), "product_id")
+def product_detail(week_yoy: DataFrame, records: DataFrame, images: DataFrame) -> DataFrame:
+    """Compared weeks with the product's annual record, its category's figures and its image."""
+    products = with_benchmark(checkpoint(records), "category_id")
+    return _extended(week_yoy, _extended(products, images, "product_id"), "product_id")
 
 
 def supplier_detail(
-    classified: DataFrame,
-    summary: DataFrame,
+    week_yoy: DataFrame,
+    records: DataFrame,
     assessed_suppliers: DataFrame,
     concentration: DataFrame,
     period: Period,
 ) -> DataFrame:
-    """This year's classified weeks with the product's annual record and its supplier's risk."""
+    """This year's compared weeks with the product's annual record and its supplier's risk."""
     figures = assessed_suppliers.selectExpr(*_SUPPLIER_FIGURES)
-    products = _extended(summary, _extended(figures, concentration, "provider_id"), "provider_id")
-    return _extended(classified.where(this_year(period)), products, "product_id")
+    suppliers = checkpoint(_extended(figures, concentration.drop("supplier"), "provider_id"))
+    products = look_up(records, suppliers, "provider_id")
+    return _extended(week_yoy.where(this_year(period)), products, "product_id")
 
 
 def forecast_detail(
@@ -81,8 +83,8 @@ def forecast_detail(
     Each scenario's units and value also have columns of their own, null on the other scenarios'
     rows, so that a chart can draw one line per scenario.
     """
-    weeks = with_prior_week(
-        week_yoy.where(next_year(period)), reporting_weeks, ["week_start", "week_end"]
+    weeks = with_week_details(
+        week_yoy.where(next_year(period)), reporting_weeks, own=[], prior=["week_start", "week_end"]
     ).selectExpr(*week_yoy.columns, "week_start_prior", "week_end_prior")
     weeks = derive(
         weeks,

@@ -17,6 +17,7 @@ from tillmart.functions.arithmetic import (
     units_growth,
 )
 from tillmart.functions.sql import derive, first_match, literal, record, summarize
+from tillmart.operators.lookups import look_up
 from tillmart.settings import ClassRules, Period, Settings
 from tillmart.sources.scratch import checkpoint
 
@@ -38,14 +39,14 @@ _CLASSIFICATION_COLUMNS = """
     product_id value_ly value_ty base_value_ny rank_ty share_ty value_growth_ty value_growth_ny
     product_class class_order class_description
 """.split()
-_SUMMARY_FIGURES = """
+_RECORD_FIGURES = """
     units_ly value_ly units_adjusted_ly value_adjusted_ly
     units_ty value_ty units_adjusted_ty value_adjusted_ty
     n_weeks_ty weekly_units_ty weekly_value_ty value_per_unit_ty units_growth_ty value_growth_ty
     rank_ty share_ty cumulative_share_ty
     base_units_ny base_value_ny optimistic_units_ny optimistic_value_ny
     pessimistic_units_ny pessimistic_value_ny rank_ny value_growth_ny
-    top_campaign_name top_campaign_value product_class class_order
+    top_campaign_name top_campaign_value product_class class_order class_description
 """.split()
 
 
@@ -56,8 +57,8 @@ def product_attributes(
 
     Joining the dimensions to each other first lets the fact be joined once, on the product.
     """
-    described = products.join(categories, "category_id", "left")
-    return described.join(suppliers, "provider_id", "left").selectExpr(*ATTRIBUTE_COLUMNS)
+    described = look_up(products, categories, "category_id")
+    return look_up(described, suppliers, "provider_id").selectExpr(*ATTRIBUTE_COLUMNS)
 
 
 def product_standings(ranks: DataFrame, period: Period, rules: ClassRules) -> DataFrame:
@@ -154,18 +155,16 @@ def top_campaign(fact: DataFrame, reporting_weeks: DataFrame, settings: Settings
     )
 
 
-def product_summary(
+def product_records(
     attributes: DataFrame, standings: DataFrame, top_campaigns: DataFrame
 ) -> DataFrame:
-    """Attributes, standing and best campaign of every product in the fact, which has a price."""
+    """Attributes, standing, best campaign and class of every product in the fact."""
     sold = attributes.where("unit_price IS NOT NULL")
     joined = sold.join(standings, "product_id", "left").join(top_campaigns, "product_id", "left")
-    return joined.selectExpr(*ATTRIBUTE_COLUMNS, *_SUMMARY_FIGURES)
+    return joined.selectExpr(*ATTRIBUTE_COLUMNS, *_RECORD_FIGURES)
 
 
-def category_benchmark(
-    fact: DataFrame, product_labels: DataFrame, categories: DataFrame, period: Period
-) -> DataFrame:
+def category_benchmark(fact: DataFrame, keyed_products: DataFrame, period: Period) -> DataFrame:
     """Every product of the fact against its category's mean, maximum and leader this year."""
     totals = summarize(
         fact,
@@ -173,7 +172,7 @@ def category_benchmark(
         value_ty=sum_money("actual_value", this_year(period)),
         units_ty=sum_units("actual_units", this_year(period)),
     )
-    products = totals.join(product_labels, "product_id").join(categories, "category")
+    products = totals.join(keyed_products, "product_id")
     own = products.select("product_id", "category_id", "product_name", "value_ty", "units_ty")
     return with_benchmark(checkpoint(own), "category_id").drop("product_name")
 
@@ -182,7 +181,7 @@ def with_benchmark(products: DataFrame, category: str) -> DataFrame:
     """Add the figures of each product's category, and its own as a ratio to them.
 
     A category may hold most products, so its figures are aggregated and joined back rather than
-    taken from a window. ``products`` is read twice.
+    taken from a window. ``products`` is read more than once.
     """
     peers = summarize(
         products,
@@ -194,8 +193,8 @@ def with_benchmark(products: DataFrame, category: str) -> DataFrame:
         category_max_units="max(units_ty)",
         leader="min(struct(value_ty IS NULL, -value_ty, product_id, product_name, units_ty))",
     )
-    compared = derive(
-        products.join(peers, category),
+    return derive(
+        look_up(products, peers, category),
         leader_id="leader.product_id",
         leader_name="leader.product_name",
         leader_value="category_max_value",
@@ -206,4 +205,3 @@ def with_benchmark(products: DataFrame, category: str) -> DataFrame:
             for statistic in ("mean", "max")
         },
     ).drop("leader")
-    return compared.selectExpr(*dict.fromkeys([*products.columns, *compared.columns]))

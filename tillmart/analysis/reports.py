@@ -143,14 +143,13 @@ def product_card(matched: DataFrame, product_labels: DataFrame, period: Period)
 
 
 def supplier_products(
-    standings: DataFrame, traits: DataFrame, product_labels: DataFrame, suppliers: DataFrame
+    standings: DataFrame, traits: DataFrame, keyed_products: DataFrame
 ) -> DataFrame:
     """Every supplier's full list of sold products, numbered by falling value."""
     products = (
         standings.where("value_ty IS NOT NULL")
-        .join(product_labels, "product_id")
+        .join(keyed_products, "product_id")
         .join(traits, "product_id", "left")
-        .join(suppliers, "supplier")
     )
     listed = with_known_labels(products, ["profile"]).selectExpr(
         "product_id", "provider_id", *_LISTED_COLUMNS

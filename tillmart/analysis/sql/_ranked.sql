@@ -14,12 +14,13 @@ WITH banded AS (
     GROUP BY year_label, scenario, band
     WINDOW whole AS (PARTITION BY year_label, scenario),
            downward AS (PARTITION BY year_label, scenario ORDER BY band DESC)
+), placed AS (
+    SELECT *, rank() OVER (PARTITION BY year_label, scenario, band, if(band = 0, id, NULL)
+                           ORDER BY sales_value DESC) AS rank_in_band,
+           sum(sales_value) OVER (PARTITION BY year_label, scenario, band, if(band = 0, id, NULL)
+                                  ORDER BY sales_value DESC, id) AS value_in_band
+    FROM banded
 )
-SELECT *, CAST(n_above + rank() OVER by_value AS BIGINT) AS value_rank,
-       sales_value / total AS value_share,
-       (value_above + sum(sales_value) OVER by_value_and_id) / total AS cumulative_share
-FROM banded JOIN bands USING (year_label, scenario, band)
-WINDOW by_value AS (PARTITION BY year_label, scenario, band, if(band = 0, id, NULL)
-                    ORDER BY sales_value DESC),
-       by_value_and_id AS (PARTITION BY year_label, scenario, band, if(band = 0, id, NULL)
-                           ORDER BY sales_value DESC, id)
+SELECT *, CAST(n_above + rank_in_band AS BIGINT) AS value_rank, sales_value / total AS value_share,
+       (value_above + value_in_band) / total AS cumulative_share
+FROM placed JOIN bands USING (year_label, scenario, band)

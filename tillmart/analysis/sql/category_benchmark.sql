@@ -25,5 +25,5 @@ SELECT product_id, category_id, value_ty, units_ty, n_category_products,
        CAST(value_ty AS DOUBLE) / nullif(category_max_value, 0) AS value_to_max,
        units_ty / nullif(category_mean_units, 0) AS units_to_mean,
        units_ty / nullif(category_max_units, 0) AS units_to_max
-FROM products JOIN peers USING (category_id) JOIN leaders USING (category_id)
+FROM peers JOIN leaders USING (category_id) JOIN products USING (category_id)
 WHERE place = 1

@@ -65,9 +65,22 @@ def share_of_count(share: float, count: str) -> str:
     return f"ceil({literal(Decimal(str(share)))} * {count})"
 
 
+def exact_value(units: str, price: str) -> str:
+    """Units times a decimal price, with all eight decimals."""
+    # Going through whole steps is several times faster than casting the double itself.
+    price_per_step = f"CAST({price} * 0.0001 AS DECIMAL(18, 8))"
+    return f"CAST({to_steps(units)} AS DECIMAL(19, 0)) * {price_per_step}"
+
+
+def to_money(amount: str, money_type: str = MONEY) -> str:
+    """An amount, never null, rounded to money. An overflow stops the job even without ANSI mode."""
+    overflow = f"raise_error('A sales value does not fit {money_type}')"
+    return f"coalesce(try_cast({amount} AS {money_type}), {overflow})"
+
+
 def value_of(units: str, price: str, money_type: str = MONEY) -> str:
-    """Units times a decimal price, rounded once to four decimals."""
-    return _rounded(_exact_value(units, price), money_type, price)
+    """Units times a decimal price, rounded once to four decimals; null without a price."""
+    return first_match([(f"{price} IS NOT NULL", to_money(exact_value(units, price), money_type))])
 
 
 def full_week_units(units: str, n_days: str) -> str:
@@ -75,11 +88,10 @@ def full_week_units(units: str, n_days: str) -> str:
     return f"(rint({units} * {UNIT_STEPS}) * 7 / ({n_days} * {UNIT_STEPS}))"
 
 
-def full_week_value(units: str, price: str, n_days: str) -> str:
-    """The value of ``full_week_units``, rounded once to four decimals."""
+def full_week_value(exact: str, n_days: str) -> str:
+    """The ``exact_value`` of a week of ``n_days`` scaled to seven days, and only then rounded."""
     # The narrow types leave Spark the digits to divide without rounding early.
-    value = f"try_cast({_exact_value(units, price)} AS DECIMAL(24, 8))"
-    return _rounded(f"{value} * 7 / CAST({n_days} AS DECIMAL(1, 0))", MONEY, price)
+    return to_money(f"try_cast({exact} AS DECIMAL(24, 8)) * 7 / CAST({n_days} AS DECIMAL(1, 0))")
 
 
 def to_steps(number: str) -> str:
@@ -90,23 +102,8 @@ def to_steps(number: str) -> str:
 def mean_price(total_steps: str, n_prices: str) -> str:
     """The mean of prices summed by ``to_steps``, as money; null without prices."""
     half_away_from_zero = f"if({total_steps} < 0, -1, 1) * ({n_prices} div 2)"
-    return _from_steps(f"({total_steps} + {half_away_from_zero}) div greatest({n_prices}, 1)")
-
-
-def _from_steps(steps: str, data_type: str = MONEY) -> str:
-    # Several times faster than casting a double, which goes through its text.
-    return f"CAST(CAST({steps} AS DECIMAL(19, 0)) * 0.0001 AS {data_type})"
-
-
-def _exact_value(units: str, price: str) -> str:
-    return f"{_from_steps(to_steps(units), 'DECIMAL(19, 4)')} * {price}"
-
-
-def _rounded(value: str, money_type: str, price: str) -> str:
-    """Cast to money. An overflow stops the job even where ANSI mode is off."""
-    overflow = f"raise_error('A sales value does not fit {money_type}')"
-    unless_unpriced = first_match([(f"{price} IS NOT NULL", overflow)])
-    return f"coalesce(try_cast({value} AS {money_type}), {unless_unpriced})"
+    steps = f"({total_steps} + {half_away_from_zero}) div greatest({n_prices}, 1)"
+    return f"CAST(CAST({steps} AS DECIMAL(19, 0)) * 0.0001 AS {MONEY})"
 
 
 def _only(where: str | None) -> str:

@@ -11,11 +11,12 @@ WHITE_SPACE = (
 # Texts that upstream exports write in place of a missing value.
 MISSING_MARKERS = ("", "nan", "NaN", "None", "<NA>")
 
+_PADDED = r"(?U)\A\s*+{}\s*+\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = _PADDED.format(_MANTISSA + "(?:[eE][+-]?[0-9]++)?")
 # An exponent of five digits or more cannot give a whole id and would stall the decimal cast.
-_CASTABLE_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
-_ZERO = r"\A[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?\z"
+_CASTABLE_NUMBER = _PADDED.format(_MANTISSA + "(?:[eE][+-]?0*[0-9]{1,4})?")
+_ZERO = _PADDED.format(r"[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?")
 # Ids such as 12345 and KIT-12345 are clean already; nearly every row takes this way out.
 _PLAIN_ID = r"\A(?:[1-9][0-9]*+|[A-Za-z]++-?[0-9]++)\z"
 
@@ -32,25 +33,29 @@ def clean_text(text: str, fallback: str | None = None) -> str:
     return first_match([(is_present, stripped)], literal(fallback))
 
 
+def clean_code(code: str) -> str:
+    """``clean_text`` with a shortcut for the one-character codes that every daily row carries."""
+    return first_match([(f"octet_length({code}) = 1 AND {code} > ' '", code)], clean_text(code))
+
+
 def clean_id(raw: str) -> str:
     """The one spelling of a product id on which all tables are matched.
 
     A number that is whole and has at most 18 digits becomes plain integer text, so ``007``,
     ``7.0`` and ``0.7e1`` all give ``7``. Other clean text only loses one final ``.0``.
     """
-    text = strip(raw)
-    rounded = f"CAST(try_cast({text} AS DECIMAL(18, 0)) AS STRING)"
+    rounded = f"CAST(try_cast({strip(raw)} AS DECIMAL(18, 0)) AS STRING)"
     # Rounding lost nothing exactly when it kept the significant digits.
-    significant_digits = f"btrim(regexp_replace({text}, '[eE].*|[+.-]', ''), '0')"
+    significant_digits = f"btrim(regexp_replace({raw}, '[eE].*|[^0-9]', ''), '0')"
     is_whole = (
-        f"{_matches(text, _CASTABLE_NUMBER)} AND btrim({rounded}, '-0') = {significant_digits}"
+        f"{_matches(raw, _CASTABLE_NUMBER)} AND btrim({rounded}, '-0') = {significant_digits}"
     )
     without_point_zero = literal(r"\.0\z")
     return first_match(
         [
             (_matches(raw, _PLAIN_ID), raw),
             (is_whole, rounded),
-            (_matches(text, _ZERO), "'0'"),
+            (_matches(raw, _ZERO), "'0'"),
         ],
         f"regexp_replace({clean_text(raw)}, {without_point_zero}, '')",
     )
@@ -87,8 +92,7 @@ def is_finite(number: str) -> str:
 
 def parse_number(text: str) -> str:
     """``text`` as a double if it is a decimal number; a plain cast would also accept ``12D``."""
-    stripped = strip(text)
-    return first_match([(_matches(stripped, _NUMBER), f"try_cast({stripped} AS DOUBLE)")])
+    return first_match([(_matches(text, _NUMBER), f"try_cast({strip(text)} AS DOUBLE)")])
 
 
 def match_key(name: str) -> str:

@@ -1,8 +1,4 @@
-"""The product, category and supplier dimensions.
-
-All three grow with the catalog, so no join here forces a broadcast. Spark broadcasts a side once it
-has measured it as small, and otherwise splits the partitions of a dominant category or supplier.
-"""
+"""The product, category and supplier dimensions. All three grow with the catalog."""
 
 from collections.abc import Sequence
 
@@ -11,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillmart import labels
 from tillmart.functions.cleaning import clean_text, match_key
 from tillmart.functions.sql import derive, first_match, literal, record, rows_of, summarize
+from tillmart.operators.lookups import look_up
 from tillmart.operators.ordering import with_standing
 from tillmart.settings import SupplyTerms
 from tillmart.sources.schemas import CATEGORY_DIMENSION, PRODUCT_DIMENSION, SUPPLIER_DIMENSION
@@ -78,19 +75,17 @@ def supplier_keys(keys: DataFrame) -> DataFrame:
     return suppliers.selectExpr("member_id AS provider_id", "member AS supplier")
 
 
-def dim_product(
-    catalog: DataFrame, traits: DataFrame, categories: DataFrame, suppliers: DataFrame
-) -> DataFrame:
-    """Every catalog product, with keys in place of its category and supplier.
+def keyed_products(catalog: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every catalog product with the surrogate keys of its category and supplier."""
+    with_category = look_up(with_known_labels(catalog), category_keys(keys), "category")
+    return look_up(with_category, supplier_keys(keys), "supplier")
 
-    ``traits`` holds ``cluster_final`` and ``profile`` for the products that have history.
-    """
-    described = with_known_labels(
-        catalog.join(traits.select("product_id", "cluster_final", "profile"), "product_id", "left"),
-        [*PRODUCT_LABELS, "uom", "cluster_final", "profile"],
-    )
-    keyed = described.join(categories, "category", "left").join(suppliers, "supplier", "left")
-    return keyed.selectExpr(*PRODUCT_COLUMNS)
+
+def dim_product(keyed: DataFrame, traits: DataFrame) -> DataFrame:
+    """The product dimension. ``traits`` has cluster and profile for the products with history."""
+    learned = ["cluster_final", "profile"]
+    described = keyed.join(traits.select("product_id", *learned), "product_id", "left")
+    return with_known_labels(described, ["uom", *learned]).selectExpr(*PRODUCT_COLUMNS)
 
 
 def enrich_suppliers(suppliers: DataFrame, directory: DataFrame, home_country: str) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillmart.functions.arithmetic import (
+    exact_value,
     full_week_units,
     full_week_value,
     mean_price,
     or_zero,
     sum_units,
+    to_money,
     to_steps,
-    value_of,
 )
 from tillmart.functions.sql import derive, summarize, union_all
 from tillmart.functions.weeks import week_columns, week_start
@@ -63,36 +64,23 @@ def with_unit_price(weeks: DataFrame, catalog: DataFrame, period: Period) -> Dat
     )
 
 
-def unit_prices(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The prices of ``with_unit_price`` as a table, taken from stored product metrics."""
-    priced = catalog.select("product_id", "catalog_price").join(
-        metrics.select("product_id", "price_final"), "product_id", "left"
-    )
-    return priced.selectExpr("product_id", "coalesce(price_final, catalog_price, 0) AS unit_price")
-
-
-def at_prices(weeks: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``unit_price`` from a table with one row per product; 0 where it has none."""
-    priced = weeks.join(prices.select("product_id", "unit_price"), "product_id", "left")
-    return derive(priced, unit_price=or_zero("unit_price"))
-
-
 def weekly_fact(priced_weeks: DataFrame) -> DataFrame:
     """Value priced weekly units, and scale the short weeks at the ends of a year to seven days.
 
     The adjusted measures are for comparing the shapes of curves; totals use the plain ones.
     """
-    plain, adjusted = {}, {}
+    exact, plain, adjusted = {}, {}, {}
     for series in SERIES:
-        units, value = f"{series}_units", f"{series}_value"
+        units, value, amount = f"{series}_units", f"{series}_value", f"{series}_amount"
         # Half the series of a row are empty and most weeks are full; neither needs decimal work.
-        plain[value] = f"if({units} = 0, 0, {value_of(units, 'unit_price')})"
+        exact[amount] = f"if({units} = 0, 0, {exact_value(units, 'unit_price')})"
+        plain[value] = to_money(amount)
         adjusted[f"{units}_adjusted"] = full_week_units(units, "n_days")
         adjusted[f"{value}_adjusted"] = (
-            f"if(is_partial_week, {full_week_value(units, 'unit_price', 'n_days')}, {value})"
+            f"if(is_partial_week, {full_week_value(amount, 'n_days')}, {value})"
         )
-    valued = derive(priced_weeks, **week_columns("week_start"), **plain)
-    return derive(valued, **adjusted).selectExpr(*WEEKLY_COLUMNS)
+    weeks = derive(priced_weeks, **week_columns("week_start"), **exact)
+    return derive(derive(weeks, **plain), **adjusted).selectExpr(*WEEKLY_COLUMNS)
 
 
 def fact_prices(fact: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -6,16 +6,15 @@ Each slice is numbered on its own and then shifted by the totals of the slices b
 """
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.sql import derive, summarize
 from tillmart.sources.scratch import checkpoint
 
 ROWS_PER_WINDOW_SETTING = "spark.tillmart.rowsPerWindow"
-_ROWS_PER_WINDOW = 200_000
+_ROWS_PER_WINDOW = 100_000
 # Slices are hashed onto tasks, so several per task keep the tasks even.
 _SLICES_PER_TASK = 4
 
@@ -32,10 +31,11 @@ def with_standing(
     ``order`` should end in a unique key, which lets even a huge tie be spread over many tasks.
     ``frame`` is read more than once, so pass something stored or checkpointed.
     """
-    n_slices = _slices_needed(frame)
-    if n_slices <= 1:
+    spark = frame.sparkSession
+    if frame.count() <= int(spark.conf.get(ROWS_PER_WINDOW_SETTING, str(_ROWS_PER_WINDOW))):
         return _window_standing(frame, groups, order, amount)
 
+    n_slices = _SLICES_PER_TASK * task_count(spark)
     ranges = frame.repartitionByRange(n_slices, *map(F.expr, [*groups, *order]))
     sliced = derive(
         ranges, _group=f"struct({', '.join(groups)})", _slice="spark_partition_id()", _lead=order[0]
@@ -60,9 +60,9 @@ def first_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str], k:
     Each task drops all but its own first ``k`` before the shuffle. Spark does that by itself for a
     small ``k``; for a large one the groups are salted and cut once more.
     """
-    conf = frame.sparkSession.conf
-    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = f"pmod(xxhash64({', '.join(order)}), {_task_count(frame)})"
+    spark = frame.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = f"pmod(xxhash64({', '.join(order)}), {task_count(spark)})"
         frame = _window_first_rows(frame, [*groups, salt], order, k)
     return _window_first_rows(frame, groups, order, k)
 
@@ -76,17 +76,12 @@ def first_overall(frame: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     return numbered.selectExpr("_row.*", "_index + 1 AS position")
 
 
-def _task_count(frame: DataFrame) -> int:
-    spark = frame.sparkSession
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a large job."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def _slices_needed(frame: DataFrame) -> int:
-    limit = int(frame.sparkSession.conf.get(ROWS_PER_WINDOW_SETTING, str(_ROWS_PER_WINDOW)))
-    return min(ceil(frame.count() / limit), _SLICES_PER_TASK * _task_count(frame))
-
-
 def _window_first_rows(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], k: int
 ) -> DataFrame:

@@ -12,7 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillmart.functions.arithmetic import MONEY
-from tillmart.functions.cleaning import clean_id, clean_number, clean_text, id_key, parse_number
+from tillmart.functions.cleaning import (
+    clean_code,
+    clean_id,
+    clean_number,
+    clean_text,
+    id_key,
+    parse_number,
+)
 from tillmart.functions.sql import derive, literal, one_of, summarize, union_all
 from tillmart.functions.weeks import in_years
 from tillmart.labels import BASE, SCENARIOS, Scenario
@@ -93,7 +100,7 @@ def history_reports(raw_history: DataFrame, period: Period) -> DataFrame:
         "loaded_at",
         f"{clean_number('sales_quantity')} AS units",
         f"{clean_number('precio_medio')} AS price",
-        f"{clean_text('cluster_id')} AS cluster_id",
+        f"{clean_code('cluster_id')} AS cluster_id",
         "is_outlier",
     )
 
@@ -114,7 +121,7 @@ def forecast_reports(raw_forecasts: Forecasts, period: Period) -> DataFrame:
         "scenario",
         "loaded_at",
         f"{clean_number('y_pred_estacional')} AS units",
-        f"{clean_text('cluster_id')} AS cluster_id",
+        f"{clean_code('cluster_id')} AS cluster_id",
     )
 
 

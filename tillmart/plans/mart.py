@@ -17,6 +17,7 @@ from tillmart.analysis import (
 from tillmart.concurrency import shared_property, together
 from tillmart.functions.weeks import in_years
 from tillmart.operators import calendar, dimensions, fact, metrics, preparation
+from tillmart.operators.lookups import look_up
 from tillmart.settings import DEFAULTS, Settings
 from tillmart.sources.raw import Sources
 from tillmart.sources.schemas import Star
@@ -213,8 +214,13 @@ class Mart:
     @shared_property
     def product_suppliers(self) -> DataFrame:
         """Each product with its supplier's id."""
-        keyed = self.product_labels.join(self.supplier_keys, "supplier")
-        return keyed.select("product_id", "provider_id")
+        named = self.product_labels.select("product_id", "supplier")
+        return look_up(named, self.supplier_keys, "supplier").select("product_id", "provider_id")
+
+    @shared_property
+    def keyed_products(self) -> DataFrame:
+        """The catalog with the ids of each product's category and supplier."""
+        return dimensions.keyed_products(self.catalog, self.surrogate_keys)
 
     @shared_property
     def enriched_suppliers(self) -> DataFrame:
@@ -226,19 +232,20 @@ class Mart:
     @shared_property
     def dim_supplier(self) -> DataFrame:
         """The supplier dimension."""
-        return dimensions.dim_supplier(self.enriched_suppliers, self.settings.supply_terms)
+        terms = self.settings.supply_terms
+        return checkpoint(dimensions.dim_supplier(self.enriched_suppliers, terms))
 
     @shared_property
     def dim_category(self) -> DataFrame:
         """The category dimension."""
         attributes = self.sources.category_attributes
-        return dimensions.dim_category(dimensions.enrich_categories(self.category_keys, attributes))
+        enriched = dimensions.enrich_categories(self.category_keys, attributes)
+        return checkpoint(dimensions.dim_category(enriched))
 
     @shared_property
     def dim_product(self) -> DataFrame:
         """The product dimension, before it has its price."""
-        inputs = self.layers("catalog", "product_traits", "category_keys", "supplier_keys")
-        return dimensions.dim_product(*inputs)
+        return dimensions.dim_product(*self.layers("keyed_products", "product_traits"))
 
     @shared_property
     def star(self) -> Star:
@@ -320,10 +327,10 @@ class Mart:
         return products.top_campaign(*self.layers("fact", "reporting_weeks"), self.settings)
 
     @shared_property
-    def product_summary(self) -> DataFrame:
+    def product_records(self) -> DataFrame:
         """The annual record of every product in the fact."""
         inputs = self.layers("product_attributes", "product_standings", "top_campaigns")
-        return products.product_summary(*inputs)
+        return products.product_records(*inputs)
 
     @shared_property
     def product_week_yoy(self) -> DataFrame:

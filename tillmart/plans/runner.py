@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillmart.errors import ConfigurationError
-from tillmart.operators.fact import unit_prices
-from tillmart.operators.preparation import catalog_universe
 from tillmart.plans import publishing, stages
 from tillmart.selection.strategies import BalancedSelection, Selection
 from tillmart.settings import DEFAULTS, Settings
@@ -28,8 +26,8 @@ STAGES = (
     "final_fact",
     "publish_star",
 )
-_PREPARED = ("prepare_sources/history", "prepare_sources/forecast")
-_METRICS = "select_portfolio/product_metrics"
+_CATALOG = "prepare_sources/catalog"
+_PREPARED = ("prepare_sources/history", "prepare_sources/forecast", _CATALOG)
 
 
 @dataclass(frozen=True)
@@ -70,16 +68,13 @@ class MartRun:
 
     def select_portfolio(self) -> DataFrame:
         """Measure every product and choose the portfolio."""
-        history, forecast = self.workspace.read(*_PREPARED)
-        return stages.select_portfolio(
-            history, forecast, self._catalog(), self.workspace, self.settings, self.strategy
-        )
+        inputs = self.workspace.read(*_PREPARED)
+        return stages.select_portfolio(*inputs, self.workspace, self.settings, self.strategy)
 
     def weekly_fact(self) -> DataFrame:
         """Build the weekly fact of actuals and forecasts."""
-        history, forecast, metrics = self.workspace.read(*_PREPARED, _METRICS)
-        prices = unit_prices(metrics, self._catalog())
-        return stages.weekly_fact(history, forecast, prices, self.workspace, self._products())
+        inputs = self.workspace.read(*_PREPARED)
+        return stages.weekly_fact(*inputs, self.workspace, self.settings, self._products())
 
     def dim_calendar(self) -> DataFrame:
         """Build the weekly calendar with its campaigns."""
@@ -88,8 +83,8 @@ class MartRun:
 
     def dim_product(self) -> DataFrame:
         """Build the product dimension, and number its categories and suppliers."""
-        (metrics,) = self.workspace.read(_METRICS)
-        return stages.dim_product(self._catalog(), metrics, self.workspace, self._products())
+        inputs = self.workspace.read(_CATALOG, "select_portfolio/product_metrics")
+        return stages.dim_product(*inputs, self.workspace, self._products())
 
     def dim_supplier(self) -> DataFrame:
         """Add tax id, location, type and delivery terms to the suppliers."""
@@ -123,9 +118,6 @@ class MartRun:
         )
         return publishing.publish_star(Star(*tables), self.workspace, self.settings, self.namespace)
 
-    def _catalog(self) -> DataFrame:
-        return catalog_universe(self.sources.catalog)
-
     def _products(self) -> DataFrame | None:
         if self.products is not None or self.whole_catalog:
             return self.products

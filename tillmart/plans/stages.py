@@ -43,7 +43,8 @@ def prepare_sources(
     require_format(file_format)
     sources.require(schemas.CORE_SOURCES)
     period = settings.period
-    valid_ids = checkpoint(preparation.catalog_universe(sources.catalog).select("product_id"))
+    catalog = stash(preparation.catalog_universe(sources.catalog))
+    valid_ids = catalog.select("product_id")
     history = preparation.settle_history(preparation.history_reports(sources.history, period))
     forecast = preparation.settle_scenarios(preparation.forecast_reports(sources.forecasts, period))
     history, forecast = together(
@@ -59,14 +60,16 @@ def prepare_sources(
 
     excluded = preparation.excluded_products(sources.history, sources.forecasts, valid_ids, period)
     with workspace.stage("prepare_sources") as out:
-        *written, _ = out.write_all(
+        *summarized, _, _ = out.write_all(
             ("history", preparation.prepared_history(history), file_format),
             ("forecast", preparation.combine_scenarios(forecast), file_format),
             ("valid_ids", valid_ids, "csv"),
             ("excluded_ids", excluded, "csv"),
             ("repeated_keys", repeats, "csv"),
+            # Later stages use this copy, so a restart is safe from a newer catalog delivery.
+            ("catalog", catalog, "parquet"),
         )
-        return out.write("summary", summaries.source_summary(*written, period), "csv")
+        return out.write("summary", summaries.source_summary(*summarized, period), "csv")
 
 
 def select_portfolio(
@@ -100,15 +103,20 @@ def weekly_fact(
     forecast: DataFrame,
     prices: DataFrame,
     workspace: Workspace,
+    settings: Settings,
     products: DataFrame | None = None,
 ) -> DataFrame:
-    """Stage 3: build the weekly fact of the given ``products``, or of all. Returns the fact."""
+    """Stage 3: build the weekly fact of the given ``products``, or of all. Returns the fact.
+
+    ``prices`` holds each product's ``catalog_price``, for those without a mean price this year.
+    """
     _require_daily_columns(history, forecast)
-    require_columns(prices, ["product_id", "unit_price"], "The price list")
+    require_columns(prices, ["product_id", "catalog_price"], "The price list")
     require_unique(prices, ["product_id"], "The price list")
     units = fact.weekly_units(_only(history, products), _only(forecast, products))
+    priced = fact.with_unit_price(units, prices, settings.period)
     with workspace.stage("weekly_fact") as out:
-        weeks = out.write("fact", fact.weekly_fact(fact.at_prices(units, prices)))
+        weeks = out.write("fact", fact.weekly_fact(priced))
         together(
             workspace.spark,
             lambda: require_unique(weeks, ["product_id", "year_week_key"], "The weekly fact"),
@@ -138,12 +146,12 @@ def dim_product(
     require_columns(catalog, attributes, "The catalog")
     listed = _only(catalog, products)
     keys = dimensions.surrogate_keys(listed)
-    categories, suppliers = dimensions.category_keys(keys), dimensions.supplier_keys(keys)
+    keyed = dimensions.keyed_products(listed, keys)
     with workspace.stage("dim_product") as out:
         dimension, *members = out.write_all(
-            ("products", dimensions.dim_product(listed, traits, categories, suppliers), "csv"),
-            ("categories", categories, "csv"),
-            ("suppliers", suppliers, "csv"),
+            ("products", dimensions.dim_product(keyed, traits), "csv"),
+            ("categories", dimensions.category_keys(keys), "csv"),
+            ("suppliers", dimensions.supplier_keys(keys), "csv"),
         )
         summary = out.write("summary", summaries.dimension_key_summary(dimension, *members), "csv")
         _require_none(summary, "n_repeated_products")

@@ -5,7 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillmart.functions.arithmetic import or_zero, sum_money, sum_units
-from tillmart.functions.sql import constant_rows, literal, record, rows_of, summarize, union_all
+from tillmart.functions.sql import (
+    constant_rows,
+    derive,
+    literal,
+    record,
+    rows_of,
+    summarize,
+    union_all,
+)
 from tillmart.settings import Campaign, Period
 from tillmart.sources.schemas import SERIES
 
@@ -36,27 +44,39 @@ def source_summary(
 
 
 def fact_summary(fact: DataFrame) -> DataFrame:
-    """One row on the weekly fact: size, span, control totals and short weeks."""
-    totals = {f"{series}_units": sum_units for series in SERIES}
-    totals |= {"actual_value": sum_money, "base_value": sum_money}
-    weeks = summarize(
+    """One row on the weekly fact: size, span, control totals and short weeks.
+
+    It takes one pass. A year's weeks are counted as bits, and a product in its first year only.
+    """
+    totals = {f"{series}_units": sum_units(f"{series}_units") for series in SERIES}
+    totals |= {value: sum_money(value) for value in ("actual_value", "base_value")}
+    product_years = summarize(
         fact,
-        ["year_week_key", "year_label", "week_start", "week_end", "n_days"],
+        ["product_id", "year_label"],
         n_rows="count(*)",
-        **{column: total(column) for column, total in totals.items()},
-    )
-    overall = summarize(
-        weeks,
-        [],
-        n_weeks="bigint(size(collect_set(year_week_key)))",
+        weeks="bit_or(shiftleft(1L, week_number))",
         first_date="min(week_start)",
         last_date="max(week_end)",
-        **{column: or_zero(total(column)) for column, total in totals.items()},
-        n_partial_rows=or_zero("sum(n_rows) FILTER (WHERE n_days < 7)"),
-        n_cross_year_rows=or_zero("sum(n_rows) FILTER (WHERE year(week_start) != year_label)"),
+        **totals,
+        n_partial_rows="count_if(n_days < 7)",
+        n_cross_year_rows="count_if(year(week_start) != year_label)",
+    )
+    carried = {
+        "first_date": "min(first_date)",
+        "last_date": "max(last_date)",
+        **{column: or_zero(total) for column, total in totals.items()},
+        **{count: or_zero(f"sum({count})") for count in ("n_partial_rows", "n_cross_year_rows")},
+    }
+    years = summarize(
+        derive(product_years, first_year="min(year_label) OVER (PARTITION BY product_id)"),
+        ["year_label"],
+        n_rows="sum(n_rows)",
+        n_products="count_if(year_label = first_year)",
+        n_weeks="bit_count(bit_or(weeks))",
+        **carried,
     )
-    size = fact.selectExpr("count(*) AS n_rows", "count(DISTINCT product_id) AS n_products")
-    return _beside(size, overall)
+    sizes = {size: or_zero(f"sum({size})") for size in ("n_rows", "n_products", "n_weeks")}
+    return summarize(years, [], **sizes, **carried)
 
 
 def calendar_summary(calendar: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame:

@@ -40,8 +40,7 @@ def admit_candidates(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def select_portfolio(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 2 and return the balanced portfolio with each product's entry reason."""
-    mart = Mart.read(spark, folder, settings)
-    inputs = (mart.history, mart.forecast, mart.catalog)
+    inputs = Mart.read(spark, folder, settings).layers("history", "forecast", "catalog")
     return stages.select_portfolio(*inputs, Workspace.scratch(spark), settings)
 
 

@@ -21,14 +21,15 @@ def top_campaign(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 def product_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's attributes, totals for three years, growth, ranks, campaign and class."""
-    return Mart.read(spark, folder, settings, keep=Keep.BOTH).product_summary
+    records = Mart.read(spark, folder, settings, keep=Keep.BOTH).product_records
+    return records.drop("class_description")
 
 
 def category_benchmark(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each product's sales this year against its category's mean, maximum and leader."""
-    inputs = Mart.read(spark, folder, settings).layers("fact", "product_labels", "category_keys")
+    inputs = Mart.read(spark, folder, settings).layers("fact", "keyed_products")
     return products.category_benchmark(*inputs, settings.period)
 
 
@@ -42,4 +43,4 @@ def product_detail(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     """The weekly comparison with the product's annual record, peers and image on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
     images = mart.sources.product_images
-    return details.product_detail(*mart.layers("classified_weeks", "product_summary"), images)
+    return details.product_detail(*mart.layers("product_week_yoy", "product_records"), images)

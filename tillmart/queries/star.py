@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.operators import calendar, fact
+from tillmart.operators import calendar
 from tillmart.plans import publishing, stages
 from tillmart.plans.mart import Keep, Mart
 from tillmart.plans.runner import MartRun
@@ -46,10 +46,8 @@ def enrich_supplier(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def weekly_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 3 for the whole catalog and return the weekly fact."""
-    mart = Mart.read(spark, folder, settings, keep=Keep.DAYS)
-    mean_prices = mart.sales_metrics.withColumnRenamed("avg_price_ty", "price_final")
-    prices = checkpoint(fact.unit_prices(mean_prices, mart.catalog))
-    return stages.weekly_fact(mart.history, mart.forecast, prices, Workspace.scratch(spark))
+    inputs = Mart.read(spark, folder, settings).layers("history", "forecast", "catalog")
+    return stages.weekly_fact(*inputs, Workspace.scratch(spark), settings)
 
 
 def dim_calendar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

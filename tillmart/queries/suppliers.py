@@ -58,7 +58,7 @@ def supplier_card(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def supplier_products(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every supplier's products in order of value, with class, growth, forecast and rank."""
     mart = Mart.read(spark, folder, settings, keep=Keep.DAYS)
-    inputs = mart.layers("product_standings", "product_traits", "product_labels", "supplier_keys")
+    inputs = mart.layers("product_standings", "product_traits", "keyed_products")
     return reports.supplier_products(*inputs)
 
 
@@ -66,6 +66,6 @@ def supplier_detail(spark: SparkSession, folder: str, settings: Settings = DEFAU
     """This year's product weeks with the supplier's risk and the product's record on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
     inputs = mart.layers(
-        "classified_weeks", "product_summary", "assessed_suppliers", "supplier_concentration"
+        "product_week_yoy", "product_records", "assessed_suppliers", "supplier_concentration"
     )
     return details.supplier_detail(*inputs, mart.period)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillmart import labels
 from tillmart.functions.arithmetic import comparable
-from tillmart.functions.sql import first_match, literal, record, rows_of
+from tillmart.functions.sql import derive, literal, record, rows_of
 from tillmart.settings import SelectionRules, Settings
 
 GROWTH = comparable("units_growth_ty")
@@ -52,17 +52,21 @@ def candidates(products: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
     ``turn`` orders all rows: by step, by walk within the step, and by place within the walk.
     """
-
-    def turn(step: Step) -> str:
-        walk = f"{step.covers}_position" if step.covers else "0"
-        place = record(step=step.number, walk=walk, place=sort_key(step.order), id="product_id")
-        return first_match([(step.test, place)])
-
+    orders = dict.fromkeys(sort_key(step.order) for step in steps)
+    places = {order: f"place_{index}" for index, order in enumerate(orders)}
     looks = (
-        record(step_number=step.number, reason=literal(step.reason), turn=turn(step))
+        record(
+            step_number=step.number,
+            reason=literal(step.reason),
+            qualifies=step.test,
+            walk=f"{step.covers}_position" if step.covers else "0",
+            place=places[sort_key(step.order)],
+        )
         for step in steps
     )
-    return products.selectExpr("*", rows_of(looks)).where("turn IS NOT NULL")
+    placed = derive(products, **{name: order for order, name in places.items()})
+    listed = placed.selectExpr(*products.columns, rows_of(looks)).where("qualifies")
+    return derive(listed, turn="struct(step_number, walk, place, product_id)")
 
 
 def shortlists(

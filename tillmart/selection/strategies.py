@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmart.concurrency import shared_property, together
 from tillmart.functions.sql import derive, literal, record, rows_of, summarize, union_all
+from tillmart.operators.lookups import look_up
 from tillmart.operators.ordering import first_overall, first_rows, with_standing
 from tillmart.operators.quantiles import thresholds
 from tillmart.selection import admission, steps
@@ -152,7 +153,8 @@ class BalancedSelection(Selection):
     @shared_property
     def _products(self) -> DataFrame:
         quotas = cluster_quotas(self.metrics, self.rules).select("cluster_final", "quota")
-        return self._with_group_positions.join(checkpoint(quotas), "cluster_final")
+        sides = together(self.spark, lambda: self._with_group_positions, lambda: checkpoint(quotas))
+        return look_up(*sides, "cluster_final")
 
 
 class QuotaOnlySelection(BalancedSelection):
