@@ -6,7 +6,7 @@ from tests.tables import assert_matches_sql
 from tillmart import Keep, Mart, Workspace
 from tillmart.errors import ConfigurationError, MissingInputError, ValidationError
 from tillmart.functions.sql import derive
-from tillmart.plans import publishing
+from tillmart.plans import publishing, views
 from tillmart.quality.star import validate_star
 from tillmart.settings import DEFAULTS
 from tillmart.sources.schemas import Star
@@ -28,11 +28,11 @@ def warehouse(spark, mart, star, tmp_path_factory):
     workspace = Workspace(spark, tmp_path_factory.mktemp("published"))
     warehouse = publishing.star_warehouse(workspace, "test_star")
     publishing.load_star(star, warehouse, DEFAULTS)
-    publishing.publish_views(warehouse, mart.sources.product_images, DEFAULTS, "test_views")
+    views.publish_views(warehouse, mart.sources.product_images, DEFAULTS, "test_views")
     return warehouse
 
 
-@pytest.mark.parametrize("view", publishing.VIEWS)
+@pytest.mark.parametrize("view", views.VIEWS)
 def test_a_view_gives_the_same_rows_in_spark_as_in_duckdb(spark, warehouse, awkward_db, view):
     assert_matches_sql(spark.table(f"test_views.{view}"), awkward_db, view)
 
@@ -63,22 +63,34 @@ def test_a_star_that_fails_its_checks_leaves_the_published_one(star, warehouse):
     broken = star._replace(categories=star.categories.limit(1), fact=star.fact.limit(5))
     with pytest.raises(ValidationError, match="dim_producto category_id"):
         publishing.load_star(broken, warehouse, DEFAULTS)
-    published = publishing.published_star(warehouse)
+    published = warehouse.star()
     assert [table.count() for table in published] == [table.count() for table in star]
 
 
+def test_a_stop_while_publishing_never_exposes_a_table_being_written(
+    spark, star, warehouse, monkeypatch
+):
+    staged = warehouse.stage({"dim_categoria": star.categories})
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(warehouse, "_register", lambda *_: 1 / 0)
+        warehouse.publish(staged)
+    warehouse.stage({"dim_categoria": star.categories.limit(1)})
+    spark.catalog.refreshTable("test_star.dim_categoria")
+    assert spark.table("test_star.dim_categoria").count() == star.categories.count()
+
+
 def test_a_catalog_that_forgot_a_table_finds_it_again(spark, star, warehouse):
     spark.sql("DROP TABLE test_star.dim_categoria")
-    assert warehouse.table("dim_categoria").count() == star.categories.count()
+    assert warehouse.star().categories.count() == star.categories.count()
 
 
 def test_views_need_a_star_and_a_namespace_of_their_own(spark, mart, warehouse, tmp_path):
     images = mart.sources.product_images
     with pytest.raises(ConfigurationError):
-        publishing.publish_views(warehouse, images, DEFAULTS, warehouse.namespace)
+        views.publish_views(warehouse, images, DEFAULTS, warehouse.namespace)
     empty = publishing.star_warehouse(Workspace(spark, tmp_path), "never_published")
     with pytest.raises(MissingInputError, match="fact_ventas"):
-        publishing.publish_views(empty, images, DEFAULTS)
+        views.publish_views(empty, images, DEFAULTS)
 
 
 def test_validation_counts_each_kind_of_damage(star):

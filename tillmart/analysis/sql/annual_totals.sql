@@ -1,8 +1,7 @@
--- Units are summed as whole grid steps, so that the totals do not depend on the order of rows.
-SELECT product_id, category_id, provider_id, year_label, scenario, count(*) AS n_weeks,
-       sum(floor(units * 1e4 + 0.5)) / 1e4 AS units,
-       CAST(sum(sales_value) AS DECIMAL(28, 4)) AS sales_value,
-       sum(floor(units_adjusted * 6e5 + 0.5)) / 6e5 AS units_adjusted,
-       CAST(sum(sales_value_adjusted) AS DECIMAL(28, 4)) AS sales_value_adjusted
-FROM $long_fact
-GROUP BY product_id, category_id, provider_id, year_label, scenario
+SELECT product_id, year_label, scenario, count(*) AS n_weeks,
+       sum(units::DECIMAL(18, 4))::DOUBLE AS units,
+       sum(sales_value)::DECIMAL(28, 4) AS sales_value,
+       sum(units::DECIMAL(28, 4) * (420 // n_days))::DOUBLE / 60 AS units_adjusted,
+       sum(sales_value_adjusted)::DECIMAL(28, 4) AS sales_value_adjusted
+FROM $long_fact JOIN $dim_calendario USING (year_week_key, year_label)
+GROUP BY product_id, year_label, scenario

@@ -5,10 +5,8 @@ WITH figures AS (
            round(leader_at_risk_share, 9) AS leaders, round(at_risk_share, 9) AS at_risk,
            (SELECT CAST(percentile_disc($slow_lead_time_quantile)
                         WITHIN GROUP (ORDER BY lead_time_days_sim) AS INT)
-            FROM $dim_proveedor
-            WHERE provider_id IN (SELECT provider_id FROM $long_fact
-                                  WHERE year_label = $this_year
-                                  GROUP BY provider_id)) AS lead_time_p75
+            FROM $supplier_ranks
+            WHERE year_label = $this_year) AS lead_time_p75
     FROM $supplier_exposure AS e
     JOIN $supplier_dependency AS d ON d.provider_id = e.provider_id
     JOIN $dim_proveedor AS s ON s.provider_id = e.provider_id

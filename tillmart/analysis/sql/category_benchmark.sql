@@ -1,7 +1,7 @@
 WITH products AS (
     SELECT p.product_id, p.category_id, product_name, sales_value AS value_ty, units AS units_ty
     FROM $dim_producto AS p
-    LEFT JOIN $annual_totals AS t ON t.product_id = p.product_id AND year_label = $this_year
+    LEFT JOIN $product_ranks AS t ON t.product_id = p.product_id AND year_label = $this_year
     WHERE unit_price IS NOT NULL
 ), peers AS (
     SELECT category_id, count(*) AS n_category_products,

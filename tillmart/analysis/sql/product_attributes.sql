@@ -1,4 +1,3 @@
--- One row per product. The fact is joined to this once, on its least skewed key.
 SELECT product_id, category_id, provider_id, product_name, brand, cluster_final, profile,
        unit_price, category, category_family, category_format,
        supplier, country, region_name, supplier_type, lead_time_days_sim, min_order_sim

@@ -9,4 +9,4 @@ SELECT provider_id, supplier, n_ranked AS n_suppliers, value_rank AS supplier_ra
        value_share AS supplier_share, cumulative_share AS supplier_cumulative_share,
        CASE dependency_order WHEN 1 THEN 'Alta' WHEN 2 THEN 'Media' ELSE 'Baja' END AS dependency,
        dependency_order
-FROM graded JOIN $dim_proveedor USING (provider_id)
+FROM graded

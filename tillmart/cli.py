@@ -15,6 +15,7 @@ from tillmart.functions.cleaning import clean_id
 from tillmart.plans import publishing
 from tillmart.plans.mart import Mart
 from tillmart.plans.runner import STAGES, MartRun
+from tillmart.plans.views import VIEW_NAMESPACE, publish_views
 from tillmart.quality import inputs
 from tillmart.quality.star import validate_star
 from tillmart.selection.strategies import STRATEGIES
@@ -81,7 +82,7 @@ def _publish_views(spark: SparkSession, arguments: Arguments, settings: Settings
     """Create or replace the dashboard views over the published star."""
     warehouse = publishing.star_warehouse(Workspace(spark, arguments.output), arguments.namespace)
     images = Sources.in_folder(spark, arguments.sources).product_images
-    publishing.publish_views(warehouse, images, settings, arguments.view_namespace)
+    publish_views(warehouse, images, settings, arguments.view_namespace)
     if arguments.show:
         spark.sql(arguments.show).show(truncate=False)
 
@@ -89,7 +90,7 @@ def _publish_views(spark: SparkSession, arguments: Arguments, settings: Settings
 def _validate_star(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Report on the published star's keys, references, prices and periods."""
     warehouse = publishing.star_warehouse(Workspace(spark, arguments.output), arguments.namespace)
-    report = validate_star(publishing.published_star(warehouse), settings.period, arguments.enforce)
+    report = validate_star(warehouse.star(), settings.period, arguments.enforce)
     report.orderBy("table_name", "check_name").show(truncate=False)
 
 
@@ -174,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         single.set_defaults(first=stage, last=stage)
 
     views = command("publish_views", _publish_views, sources, output, namespace)
-    views.add_argument("--view-namespace", default=publishing.VIEW_NAMESPACE)
+    views.add_argument("--view-namespace", default=VIEW_NAMESPACE)
     views.add_argument("--show", metavar="SQL", help="a query over the views to run afterwards")
     command("validate_star", _validate_star, output, namespace, enforce)
     command("check_sources", _check_sources, sources, output, enforce)

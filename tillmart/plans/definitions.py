@@ -1,9 +1,9 @@
 """The SQL statement of each result, kept as ``sql/<name>.sql`` beside the code that computes it.
 
 In a file, ``$name`` stands for another definition, a source table or a parameter, and ``$_name``
-for the text of a shared fragment. The dashboard views, and all between them and the star, are plain
-SQL that both Spark and DuckDB accept. The other definitions are written for DuckDB. The tests
-compare every one with the DataFrame code, so a change to a rule must be made in both.
+for the text of a shared fragment. The dashboard views, and all between them and the published
+tables, are plain SQL that both Spark and DuckDB accept. The other definitions are for DuckDB. The
+tests compare every one with the DataFrame code, so a change to a rule must be made in both.
 """
 
 import re

@@ -1,40 +1,18 @@
-"""Stage 9: the star as named tables, and the analytical views over them."""
+"""Stage 9: the star as named tables."""
 
-from functools import partial
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillmart.concurrency import together
-from tillmart.errors import ConfigurationError, MissingInputError
 from tillmart.functions.arithmetic import MONEY_TOTAL, sum_money
 from tillmart.functions.sql import literal, union_all
-from tillmart.plans import definitions
+from tillmart.plans import views
 from tillmart.quality.star import check_keys, require_passed
 from tillmart.settings import Settings
 from tillmart.sources import files
-from tillmart.sources.schemas import FACT, PRIMARY_KEYS, PRODUCT_IMAGES, Star
-from tillmart.sources.scratch import checkpoint
+from tillmart.sources.schemas import FACT, PRIMARY_KEYS, Star
 from tillmart.sources.warehouse import Warehouse
 from tillmart.sources.workspace import Workspace
 
 STAR_NAMESPACE = "sales_star"
-VIEW_NAMESPACE = "sales_analytics"
-
-# The views that dashboards read, each with the column whose sum is its control total.
-VIEWS = {
-    "sales_base": "actual_value",
-    "product_ranking": "sales_value",
-    "supplier_ranking": "sales_value",
-    "product_rank_movement": "sales_value",
-    "supplier_rank_movement": "sales_value",
-    "product_week_yoy_classified": "sales_value",
-    "category_week_yoy": "sales_value",
-    "product_classification": "value_ty",
-    "product_detail": "sales_value",
-    "supplier_detail": "sales_value",
-    "forecast_detail": "sales_value",
-    "scenario_summary": "total_value_ny",
-}
 
 
 def star_warehouse(workspace: Workspace, namespace: str = STAR_NAMESPACE) -> Warehouse:
@@ -49,22 +27,21 @@ def publish_star(
     warehouse = star_warehouse(workspace, namespace)
     with workspace.stage("publish_star") as out:
         load_star(star, warehouse, settings)
-        return out.write("summary", table_totals(published_star(warehouse)), "csv")
+        return out.write("summary", table_totals(warehouse.star()), "csv")
 
 
 def load_star(star: Star, warehouse: Warehouse, settings: Settings, check: bool = True) -> None:
-    """Write all five tables aside, ``check`` their keys, and only then put them in place."""
-    tables = star.conformed(settings.campaigns).by_name()
-    staged = together(warehouse.spark, *(partial(warehouse.stage, *t) for t in tables.items()))
-    if check:
-        require_passed(check_keys(Star(*(table.rows for table in staged))))
-    for table in staged:
-        warehouse.publish(table)
+    """Write all five tables aside, ``check`` their keys, and only then put them in place.
 
-
-def published_star(warehouse: Warehouse) -> Star:
-    """The star as the catalog has it."""
-    return Star(*map(warehouse.table, PRIMARY_KEYS))
+    Where views have been published, the summary tables under them are replaced in the same go.
+    """
+    staged = warehouse.stage(star.conformed(settings.campaigns).by_name())
+    written = Star(*(draft.rows for draft in staged.values()))
+    if check:
+        require_passed(check_keys(written))
+    if any(map(warehouse.has, views.SUMMARY_TABLES)):
+        staged |= warehouse.stage(views.summary_tables(written, settings.period))
+    warehouse.publish(staged)
 
 
 def table_totals(star: Star) -> DataFrame:
@@ -82,41 +59,3 @@ def table_totals(star: Star) -> DataFrame:
 
     numbered = enumerate(star.by_name().items(), start=1)
     return union_all(totals(load_order, *named) for load_order, named in numbered)
-
-
-def publish_views(
-    warehouse: Warehouse, images: DataFrame, settings: Settings, namespace: str = VIEW_NAMESPACE
-) -> None:
-    """Create or replace the views, and the helper views under them, in their own namespace.
-
-    They are SQL views over the published tables, so they follow the star when it is loaded again.
-    The product images are published beside the star for them to read.
-    """
-    if namespace.lower() == warehouse.namespace.lower():
-        raise ConfigurationError("The views need a namespace apart from the star's tables")
-    if missing := [name for name in PRIMARY_KEYS if not warehouse.has(name)]:
-        raise MissingInputError(f"{warehouse.namespace} lacks the tables {', '.join(missing)}")
-    warehouse.publish(warehouse.stage(PRODUCT_IMAGES.name, images))
-    tables = [*PRIMARY_KEYS, PRODUCT_IMAGES.name]
-
-    def qualified(name: str) -> str:
-        return f"{warehouse.namespace if name in tables else namespace}.{name}"
-
-    def create(view: str) -> None:
-        query = definitions.statement(view, settings, qualified)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS\n{query}")
-
-    Warehouse(warehouse.spark, namespace, warehouse.folder).create_namespace()
-    for layer in definitions.build_order(VIEWS, given=tables):
-        together(warehouse.spark, *(partial(create, view) for view in layer))
-
-
-def view_totals(spark: SparkSession, namespace: str = VIEW_NAMESPACE) -> DataFrame:
-    """Query every published view for its number of rows and its control total."""
-
-    def totals(view: str) -> DataFrame:
-        figures = f"count(*) AS n_rows, {sum_money(VIEWS[view])} AS total_value"
-        query = f"SELECT {literal(view)} AS view_name, {figures} FROM {namespace}.{view}"
-        return checkpoint(spark.sql(query))
-
-    return union_all(together(spark, *(partial(totals, view) for view in VIEWS)))

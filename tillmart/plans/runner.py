@@ -58,7 +58,7 @@ class MartRun:
 
     def published_star(self) -> Star:
         """The star that the last stage has published."""
-        return publishing.published_star(publishing.star_warehouse(self.workspace, self.namespace))
+        return publishing.star_warehouse(self.workspace, self.namespace).star()
 
     def prepare_sources(self) -> DataFrame:
         """Clean, re-date and align the daily history and the three forecasts."""

@@ -7,8 +7,8 @@ from tillmart.operators.preparation import settle_scenarios
 from tillmart.plans import publishing
 from tillmart.plans.mart import Keep, Mart
 from tillmart.quality import inputs, star, summaries
-from tillmart.queries.star import load_scratch_star
 from tillmart.settings import DEFAULTS, Settings
+from tillmart.sources.workspace import Workspace
 
 
 def check_required_columns(
@@ -54,9 +54,11 @@ def check_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 
 def validate_star(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the star, then report on its keys, references, prices and periods."""
-    warehouse = load_scratch_star(Mart.read(spark, folder, settings, keep=Keep.BOTH), check=False)
-    return star.validate_star(publishing.published_star(warehouse), settings.period)
+    """Publish the star unchecked, then report on its keys, references, prices and periods."""
+    tables = Mart.read(spark, folder, settings, keep=Keep.BOTH).star
+    warehouse = publishing.star_warehouse(Workspace.scratch(spark), "scratch_unchecked")
+    publishing.load_star(tables, warehouse, settings, check=False)
+    return star.validate_star(warehouse.star(), settings.period)
 
 
 def reconcile_layers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators import calendar
-from tillmart.plans import publishing, stages
+from tillmart.plans import publishing, stages, views
 from tillmart.plans.mart import Keep, Mart
 from tillmart.plans.runner import MartRun
 from tillmart.settings import DEFAULTS, Settings
 from tillmart.sources.raw import Sources
 from tillmart.sources.scratch import checkpoint
-from tillmart.sources.warehouse import Warehouse
 from tillmart.sources.workspace import Workspace
 
 # One-off results publish under these names, so that they never replace the real star or its views.
 SCRATCH_STAR = "scratch_star"
 SCRATCH_VIEWS = "scratch_analytics"
+SCRATCH_PORTFOLIO = "scratch_portfolio"
 
 
 def business_weeks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,9 +92,10 @@ def publish_star(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 def publish_views(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the star and its twelve views, and return each view's size and control total."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    images = mart.sources.product_images
-    publishing.publish_views(load_scratch_star(mart), images, settings, SCRATCH_VIEWS)
-    return publishing.view_totals(spark, SCRATCH_VIEWS)
+    warehouse = publishing.star_warehouse(Workspace.scratch(spark), SCRATCH_STAR)
+    publishing.load_star(mart.star, warehouse, settings)
+    views.publish_views(warehouse, mart.sources.product_images, settings, SCRATCH_VIEWS)
+    return views.view_totals(spark, SCRATCH_VIEWS)
 
 
 def run_portfolio_mart(
@@ -102,13 +103,6 @@ def run_portfolio_mart(
 ) -> DataFrame:
     """Run all nine stages for the selected portfolio and return the published fact."""
     sources = Sources.in_folder(spark, folder)
-    run = MartRun(sources, Workspace.scratch(spark), settings, SCRATCH_STAR)
+    run = MartRun(sources, Workspace.scratch(spark), settings, SCRATCH_PORTFOLIO)
     run.run()
     return run.published_star().fact
-
-
-def load_scratch_star(mart: Mart, check: bool = True) -> Warehouse:
-    """Publish the mart's star in the scratch namespace."""
-    warehouse = publishing.star_warehouse(Workspace.scratch(mart.spark), SCRATCH_STAR)
-    publishing.load_star(mart.star, warehouse, mart.settings, check)
-    return warehouse

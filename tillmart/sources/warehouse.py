@@ -1,26 +1,18 @@
 """Named tables in the session's catalog that are replaced without ever being partial."""
 
-from typing import NamedTuple
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.concurrency import together
 from tillmart.errors import MissingInputError, ValidationError
 from tillmart.functions.sql import literal
 from tillmart.sources import files
+from tillmart.sources.schemas import PRIMARY_KEYS, Star
 from tillmart.sources.stored import Draft, SnapshotTable
 
 
-class StagedTable(NamedTuple):
-    """Rows that are written and can be checked, but that no reader of the table sees yet."""
-
-    name: str
-    draft: Draft
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.draft.rows
-
-
 class Warehouse:
     """The Parquet tables of one namespace, with their files under ``<folder>/<namespace>``.
 
@@ -37,40 +29,55 @@ class Warehouse:
         location = literal(files.join(self.folder, self.namespace))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {location}")
 
-    def stage(self, name: str, frame: DataFrame) -> StagedTable:
-        """Write the next contents of a table beside its present ones."""
-        return StagedTable(name, self._snapshots(name).draft(frame))
-
-    def publish(self, table: StagedTable) -> None:
-        """Make staged rows the contents of their table."""
-        self._register(table.name, table.draft.path, table.rows)
-        self._snapshots(table.name).commit(table.draft)
+    def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
+        """Write the tables' next contents beside their present ones, where no reader sees them."""
+        for name in filter(self._is_registered, filter(self.has, tables)):
+            # A run that stopped while publishing may have left the entry on the older snapshot,
+            # which is the one about to be overwritten.
+            self._register_current(name)
+        writes = (partial(self._snapshots(name).draft, rows) for name, rows in tables.items())
+        return dict(zip(tables, together(self.spark, *writes), strict=True))
+
+    def publish(self, staged: Mapping[str, Draft]) -> None:
+        """Make staged rows the contents of their tables, in order."""
+        for name, draft in staged.items():
+            if self._is_registered(name) and self._read(name).dtypes != draft.rows.dtypes:
+                raise ValidationError(f"{self._qualified(name)} has other columns; drop it first")
+        for name, draft in staged.items():
+            self._snapshots(name).commit(draft)
+            self._register(name, draft.path, draft.rows)
 
     def has(self, name: str) -> bool:
-        """Whether the table was published. A session without a metastore learns of it here."""
-        if self.spark.catalog.tableExists(self._qualified(name)):
-            return True
+        """Whether the table has been published in this folder."""
+        return self._snapshots(name).current_path() is not None
+
+    def star(self) -> Star:
+        """The star as the catalog has it. A session without a metastore learns of it here."""
+        if missing := [name for name in PRIMARY_KEYS if not self.has(name)]:
+            raise MissingInputError(f"{self.namespace} lacks the tables {', '.join(missing)}")
+        for name in PRIMARY_KEYS:
+            if not self._is_registered(name):
+                self._register_current(name)
+        return Star(*map(self._read, PRIMARY_KEYS))
+
+    def _register_current(self, name: str) -> None:
         snapshots = self._snapshots(name)
-        if path := snapshots.current_path():
-            self._register(name, path, snapshots.read())
-        return path is not None
-
-    def table(self, name: str) -> DataFrame:
-        """A published table."""
-        if not self.has(name):
-            raise MissingInputError(f"{self._qualified(name)} has not been published")
-        return self.spark.table(self._qualified(name))
+        self._register(name, snapshots.current_path(), snapshots.read())
 
     def _register(self, name: str, path: str, rows: DataFrame) -> None:
-        table, catalog = self._qualified(name), self.spark.catalog
-        if catalog.tableExists(table):
-            if self.spark.table(table).dtypes != rows.dtypes:
-                raise ValidationError(f"{table} exists with other columns; drop it first")
+        table = self._qualified(name)
+        if self._is_registered(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(path)}")
-            catalog.refreshTable(table)
+            self.spark.catalog.refreshTable(table)
         else:
             self.create_namespace()
-            catalog.createTable(table, path, "parquet", rows.schema)
+            self.spark.catalog.createTable(table, path, "parquet", rows.schema)
+
+    def _is_registered(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name))
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.table(self._qualified(name))
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"
