@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.tables import listing, sale, write_sources
+from tests.tables import duckdb_over, listing, sale, stated_rows, write_sources
 from tillmart import Keep, Mart
 from tillmart.functions.sql import derive
 from tillmart.learning.clusters import HELD_OUT, learn_clusters
@@ -70,6 +70,14 @@ def test_the_forecast_beats_last_year_and_zero(backtest):
     assert min(row.predicted_units for row in backtest) >= 0
 
 
+def test_the_backtest_scores_against_the_weekly_sales(data_dir, backtest):
+    weeks = stated_rows(duckdb_over(data_dir / "sf0.01"), "stream_weekly_sales")
+    sold = {(row["product_id"], row["year_week_key"]): row["actual_units"] for row in weeks}
+    for product, week, actual, naive, _ in backtest:
+        assert actual == sold.get((product, f"2025_W{week}"), 0)
+        assert naive == sold.get((product, f"2024_W{week}"), 0)
+
+
 def test_rows_after_the_cut_off_change_no_prediction(mart, backtest):
     history = derive(mart.history, units="if(sale_date > '2025-10-05', units * 9 + 1, units)")
     again = backtest_forecast(history.where("sale_date < '2025-12-01'"), mart.period).collect()

@@ -39,6 +39,7 @@ def test_query_matches_when_planned_for_large_tables(
         "check_foreign_keys",
         "check_join_cardinality",
         "check_required_columns",
+        "dimension_summary",
         "executive_kpis",
         "fact_summary",
         "metric_quantiles",

@@ -25,6 +25,18 @@ WEEKLY_COLUMNS = ["product_id", *WEEK_COLUMNS, "unit_price", *FACT_MEASURES]
 FORECAST_UNITS = [f"{scenario.series}_units" for scenario in SCENARIOS]
 
 
+def weekly_totals(days: DataFrame, day: str, units: Sequence[str]) -> DataFrame:
+    """One daily table's ``units`` columns summed per product and business week, unvalued."""
+    totals = summarize(
+        days,
+        ["product_id", f"{week_start(day)} AS week_start"],
+        n_days_reported="count(*)",
+        **{column: or_zero(sum_units(column)) for column in units},
+    )
+    described = derive(totals, **week_columns("week_start"))
+    return described.selectExpr("product_id", *WEEK_COLUMNS, "n_days_reported", *units)
+
+
 def weekly_units(history: DataFrame, forecast: DataFrame) -> DataFrame:
     """The units of every series per product and business week; absent series are 0.
 

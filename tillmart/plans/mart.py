@@ -247,16 +247,22 @@ class Mart:
         """The product dimension, before it has its price."""
         return dimensions.dim_product(*self.layers("keyed_products", "product_traits"))
 
+    @shared_property
+    def priced_products(self) -> DataFrame:
+        """The product dimension with each product's price in the fact."""
+        described, weeks = self.layers("dim_product", "priced_weeks")
+        return fact.priced_products(described, fact.fact_prices(weeks))
+
+    @shared_property
+    def dim_calendar(self) -> DataFrame:
+        """The calendar of the fact's weeks."""
+        return calendar.dim_calendar(self.priced_weeks, self.settings.campaigns)
+
     @shared_property
     def star(self) -> Star:
         """The five tables of the star for the whole catalog."""
-        *enriched, keyed, weeks = self.layers("dim_category", "dim_supplier", "dim_product", "fact")
-        return Star(
-            *enriched,
-            fact.priced_products(keyed, fact.fact_prices(self.priced_weeks)),
-            calendar.dim_calendar(self.priced_weeks, self.settings.campaigns),
-            fact.final_fact(weeks, keyed),
-        )
+        described = self.layers("dim_category", "dim_supplier", "priced_products", "dim_calendar")
+        return Star(*described, fact.final_fact(self.fact, self.keyed_products))
 
     # Analysis
 
@@ -319,7 +325,8 @@ class Mart:
     @shared_property
     def product_attributes(self) -> DataFrame:
         """Each product with its price and the attributes of its category and supplier."""
-        return products.product_attributes(self.star.products, self.dim_category, self.dim_supplier)
+        inputs = self.layers("priced_products", "dim_category", "dim_supplier")
+        return products.product_attributes(*inputs)
 
     @shared_property
     def top_campaigns(self) -> DataFrame:

@@ -3,6 +3,7 @@ FROM (SELECT count(*) AS n_fact_rows,
              count(*) - count(DISTINCT (product_id, year_week_key)) AS n_repeated_fact_keys,
              count(*) - count(category_id) AS n_fact_rows_without_category,
              count(*) - count(provider_id) AS n_fact_rows_without_supplier,
+             count(*) - count(year_week_key) AS n_fact_rows_without_week,
              count(*) - count(unit_price) AS n_fact_rows_without_price
       FROM $fact_ventas)
 POSITIONAL JOIN (SELECT count(*) AS n_products,

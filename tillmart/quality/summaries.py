@@ -160,6 +160,7 @@ def model_summary(
             n_repeated_fact_keys="count(*) - count(DISTINCT product_id, year_week_key)",
             n_fact_rows_without_category=_nulls("category_id"),
             n_fact_rows_without_supplier=_nulls("provider_id"),
+            n_fact_rows_without_week=_nulls("year_week_key"),
             n_fact_rows_without_price=_nulls("unit_price"),
         ),
         dimension_key_summary(products, categories, suppliers),

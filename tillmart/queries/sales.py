@@ -10,7 +10,7 @@ from tillmart.settings import DEFAULTS, Settings
 def sales_base(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly fact with its product, category, supplier and calendar attributes."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    return details.sales_base(*mart.layers("fact", "product_attributes"), mart.star.calendar)
+    return details.sales_base(*mart.layers("fact", "product_attributes", "dim_calendar"))
 
 
 def scenario_weeks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

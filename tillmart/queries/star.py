@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.operators import calendar
+from tillmart.operators import calendar, fact
 from tillmart.plans import publishing, stages, views
 from tillmart.plans.mart import Keep, Mart
 from tillmart.plans.runner import MartRun
@@ -44,6 +44,17 @@ def enrich_supplier(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return Mart.read(spark, folder, settings).enriched_suppliers
 
 
+def weekly_sales(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Actual units per product and business week, from the history alone."""
+    return fact.weekly_totals(Mart.read(spark, folder, settings).history, "sale_date", ["units"])
+
+
+def weekly_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The three scenarios' units per product and business week, from the forecasts alone."""
+    days = Mart.read(spark, folder, settings).forecast
+    return fact.weekly_totals(days, "forecast_date", fact.FORECAST_UNITS)
+
+
 def weekly_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 3 for the whole catalog and return the weekly fact."""
     inputs = Mart.read(spark, folder, settings).layers("history", "forecast", "catalog")
@@ -76,6 +87,11 @@ def dim_category(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     return stages.dim_category(mart.category_keys, attributes, Workspace.scratch(spark))
 
 
+def product_price(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The product dimension with the one price that each product has in the fact."""
+    return Mart.read(spark, folder, settings, keep=Keep.DAYS).priced_products
+
+
 def final_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 8 for the whole catalog and return the fact with its dimension keys."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)

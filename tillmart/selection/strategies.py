@@ -106,15 +106,15 @@ class BalancedSelection(Selection):
     def rules(self) -> SelectionRules:
         return self.settings.selection
 
-    @shared_property
+    @property
     def entries(self) -> DataFrame:
-        products, walks = together(self.spark, lambda: self._products, lambda: self._steps)
-        return admission.admit(products, walks, self.rules)
+        # The rules bound the number of admissions.
+        return F.broadcast(self._admitted)
 
     @property
     def criteria(self) -> DataFrame:
         return admission.criteria(
-            self._products, self.entries, self._steps, self.rules, self._criteria_list_refusals
+            self._products, self._admitted, self._steps, self.rules, self._criteria_list_refusals
         )
 
     @property
@@ -131,7 +131,7 @@ class BalancedSelection(Selection):
         """The products admitted from the shortlists, each with its place in the admitting one."""
         pools, entries = together(self.spark, lambda: self.pools, lambda: self.entries)
         places = pools.selectExpr("pool_number AS step_number", "product_id", "pool_position")
-        return places.join(F.broadcast(entries), ["step_number", "product_id"]).select(
+        return places.join(entries, ["step_number", "product_id"]).select(
             "product_id",
             "admission_number",
             "step_number",
@@ -141,6 +141,11 @@ class BalancedSelection(Selection):
             "category",
         )
 
+    @shared_property
+    def _admitted(self) -> DataFrame:
+        products, walks = together(self.spark, lambda: self._products, lambda: self._steps)
+        return admission.admit(products, walks, self.rules)
+
     @property
     def _pool_steps(self) -> list[Step]:
         core, *others = self._shortlists

@@ -12,6 +12,8 @@ _DEFAULTS = {
     # Most jobs share their first stages, so compiled code is worth keeping and naming alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Daily reports compress so well that a few megabytes are already worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Adaptive execution describes the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

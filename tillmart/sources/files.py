@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None if there is none."""
     file_system, hadoop_path = _resolve(spark, path)

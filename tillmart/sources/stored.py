@@ -1,6 +1,6 @@
 """Parquet tables that are kept up to date and survive a stop in the middle of a write."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +69,20 @@ class PartitionedTable:
         self._schema = schema
         self._partition_by = partition_by
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        if not files.exists(self._spark, self._folder):
-            return self._spark.createDataFrame([], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder)
+    def read(self, **wanted: Collection) -> DataFrame:
+        """The rows of all partitions, or of those with the ``wanted`` values of their columns.
+
+        Only the wanted folders are listed, which a filter on the whole table would not ensure.
+        """
+        levels = (
+            f"{column}={{{','.join(map(str, wanted.get(column, ['*'])))}}}"
+            for column in self._partition_by
+        )
+        folders = files.matching(self._spark, files.join(self._folder, *levels))
+        reader = self._spark.read.schema(self._schema)
+        if folders:
+            reader = reader.option("basePath", self._folder)
+        return reader.parquet(*folders)
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for and leave the others."""

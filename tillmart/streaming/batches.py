@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmart.functions.sql import derive, one_of
+from tillmart.functions.sql import derive
 from tillmart.functions.weeks import week_start
 from tillmart.operators.preparation import latest_reports
 from tillmart.settings import Period
@@ -70,20 +70,17 @@ class ReportLog:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
         self._key = key
-        stored = f"{schema}, batch long, month date"
-        self._table = PartitionedTable(spark, files.join(folder, "log"), stored, ["batch", "month"])
+        stored = f"{schema}, month date, batch long"
+        self._table = PartitionedTable(spark, files.join(folder, "log"), stored, ["month", "batch"])
 
     def record(self, reports: DataFrame, batch: int, day: str) -> list[date]:
         """Store a batch and return the months that it touches, which the calendar keeps few."""
         best = latest_reports(reports, self._key).drop("n_reports")
         placed = derive(best, batch=f"bigint({batch})", month=month_of(day))
         self._table.replace_partitions(placed.hint("rebalance", "month"))
-        return [row.month for row in self.of_batch(batch).select("month").distinct().collect()]
-
-    def of_batch(self, batch: int) -> DataFrame:
-        """The logged reports of one batch."""
-        return self._table.read().where(f"batch = {batch}")
+        months = self._table.read(batch=[batch]).select("month").distinct()
+        return [row.month for row in months.collect()]
 
     def in_months(self, months: Sequence[date]) -> DataFrame:
         """The logged reports of all batches in the given months, with their ``batch``."""
-        return self._table.read().where(one_of("month", months)).drop("month")
+        return self._table.read(month=months).drop("month")

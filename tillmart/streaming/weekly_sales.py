@@ -4,10 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillmart.functions.arithmetic import full_week_units, or_zero, sum_units
-from tillmart.functions.sql import summarize
-from tillmart.functions.weeks import week_length, week_start, year_week_key
-from tillmart.operators.preparation import HISTORY_KEY, in_catalog, latest_reports, sales_reports
+from tillmart.functions.arithmetic import full_week_units
+from tillmart.operators.fact import weekly_totals
+from tillmart.operators.preparation import HISTORY_KEY, in_catalog, sales_reports, settle_history
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import HISTORY, Table
@@ -36,20 +35,17 @@ class WeeklySalesStream(StreamedTable):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         months = self._log.record(rows, batch, "sale_date")
-        weeks = summarize(
-            latest_reports(self._log.in_months(months).drop("batch"), HISTORY_KEY),
-            ["product_id", f"{week_start('sale_date')} AS week_start"],
-            n_days_reported="count(*)",
-            actual_units=or_zero(sum_units("units")),
-        )
-        adjusted = full_week_units("actual_units", week_length("week_start"))
-        rows = in_catalog(weeks, self.catalog).selectExpr(
-            "*",
-            f"{year_week_key('week_start')} AS year_week_key",
-            f"{adjusted} AS actual_units_adjusted",
+        days = settle_history(self._log.in_months(months).drop("batch"))
+        weeks = in_catalog(weekly_totals(days, "sale_date", ["units"]), self.catalog).selectExpr(
+            "product_id",
+            "year_week_key",
+            "week_start",
+            "n_days_reported",
+            "units AS actual_units",
+            f"{full_week_units('units', 'n_days')} AS actual_units_adjusted",
             f"{month_of('week_start')} AS month",
         )
-        self._weeks.replace_partitions(rows.hint("rebalance", "month"))
+        self._weeks.replace_partitions(weeks.hint("rebalance", "month"))
 
     def read(self) -> DataFrame:
         return self._weeks.read().drop("month")
