@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.tables import frame, listing, prediction, sale, stated_rows, write_sources
-from tillmart import Mart
+from tillmart import Mart, Settings
 from tillmart.analysis import products, suppliers
 from tillmart.analysis.rankings import rank_by_value, rank_movement
 from tillmart.errors import ConfigurationError
@@ -143,9 +143,21 @@ def test_other_years_and_options(spark, tmp_path):
     assert tuple(mart.top_campaigns.first()) == ("1", "Agosto", 40)
 
 
-def test_an_unknown_setting_stops():
-    with pytest.raises(ConfigurationError, match="targetsize"):
-        DEFAULTS.updated({"selection": {"targetsize": 10}})
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        ('{"selection": {"targetsize": 10}}', "no setting targetsize"),
+        ('{"selection": {"core_limit": "ten"}}', "wrong type"),
+        ('{"selection": {"target_size": 0}}', "at least 1"),
+        ('{"selection": 5}', "Cannot use"),
+        ('{"campaigns": [{"key": "k", "name": "n", "group": "g", "priority": 1}]}', "no dates"),
+        ("{not json", "Cannot use"),
+    ],
+)
+def test_unusable_settings_stop(tmp_path, text, message):
+    (tmp_path / "settings.json").write_text(text)
+    with pytest.raises(ConfigurationError, match=message):
+        Settings.from_file(tmp_path / "settings.json")
 
 
 def test_estimated_lead_time_quartile(spark, awkward_folder, awkward_db):

@@ -1,6 +1,7 @@
 """The nine stages, run as an operator would run them."""
 
 import json
+import shutil
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -30,6 +31,7 @@ from tillmart.plans import stages
 from tillmart.plans.runner import STAGES
 from tillmart.quality.summaries import fact_summary
 from tillmart.settings import DEFAULTS
+from tillmart.sources.stored import SnapshotTable
 
 SMALL_PORTFOLIO = {"selection": {"target_size": 15}}
 
@@ -179,3 +181,25 @@ def test_a_query_from_the_command_line(spark, awkward_folder, awkward_db, tmp_pa
     assert cli.main(["query", "catalog_universe", *options]) == 0
     written = spark.read.parquet(str(tmp_path / "catalog_universe"))
     assert_matches_sql(written, awkward_db, "catalog_universe")
+
+
+def test_a_product_list_restricts_the_star(spark, built, awkward_folder, tmp_path):
+    for stage in STAGES[:2]:
+        shutil.copytree(f"{built.workspace.folder}/{stage}", tmp_path / stage)
+    (tmp_path / "ids.csv").write_text("Product_ID\n0900001\n900001.0\nRETURNS\nunlisted\n")
+    options = ["--sources", awkward_folder, "--output", str(tmp_path)]
+    options += ["--products", str(tmp_path / "ids.csv")]
+    assert cli.main(["run", "--from", "weekly_fact", "--to", "dim_product", *options]) == 0
+    for table in Workspace(spark, tmp_path).read("weekly_fact/fact", "dim_product/products"):
+        assert {row.product_id for row in table.collect()} == {"900001", "RETURNS"}
+
+
+def test_ingesting_checking_and_loading_from_the_command_line(spark, tmp_path):
+    folder = write_sources(tmp_path / "raw", daily_history=[sale("7", "2024-06-03", 4.0, None)])
+    (tmp_path / "delivery.csv").write_text("Product_ID,precio_medio\n007,2.5\n")
+    options = ["--sources", folder, "--output", str(tmp_path)]
+    assert cli.main(["ingest_catalog", str(tmp_path / "delivery.csv"), "--output", folder]) == 0
+    assert cli.main(["check_sources", "--enforce", *options]) == 0
+    assert cli.main(["apply_load", "1", f"{folder}/daily_history.parquet", *options]) == 0
+    assert cli.main(["apply_load", "2", f"{folder}/no_such_load", *options]) == 1
+    assert SnapshotTable(spark, str(tmp_path / "weeks")).read().first().actual_value == 10

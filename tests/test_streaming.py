@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.tables import assert_matches_sql, frame, listing, sale, write_sources
+from tests.tables import arrow_table, assert_matches_sql, frame, listing, sale, write_sources
 from tillmart import Mart, cli
+from tillmart.errors import MissingColumnsError
 from tillmart.settings import DEFAULTS
 from tillmart.sources.schemas import HISTORY
 from tillmart.sources.stored import SnapshotTable
@@ -83,6 +84,12 @@ def test_other_scenarios_wait_for_base(catalog, awkward_folder, awkward_db, deli
     assert_matches_sql(table.read(), awkward_db, "combine_scenarios")
 
 
+def test_a_stream_stops_on_files_that_lack_a_column(catalog, tmp_path):
+    pq.write_table(arrow_table("product_id string", [("1",)]), tmp_path / "daily_history.parquet")
+    with pytest.raises(MissingColumnsError, match="sale_date"):
+        WeeklySalesStream(str(tmp_path / "table"), catalog, DEFAULTS.period).start(str(tmp_path))
+
+
 def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
     listed = [listing(1, "1", precio_medio=5.0), listing(2, "2")]
     mart = Mart.read(spark, write_sources(tmp_path / "sources", product_catalog=listed))

@@ -1,7 +1,6 @@
 """Build, check and query a weekly retail sales and forecast mart."""
 
 import argparse
-import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -50,8 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillmart").setLevel(logging.INFO)
     try:
-        changes = json.loads(arguments.settings.read_text("utf-8")) if arguments.settings else {}
-        settings = DEFAULTS.updated(changes)
+        settings = Settings.from_file(arguments.settings) if arguments.settings else DEFAULTS
         arguments.run(build_session(), arguments, settings)
     except MartError as stop:
         print(f"tillmart: {stop}", file=sys.stderr)

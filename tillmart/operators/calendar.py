@@ -11,8 +11,12 @@ from tillmart.labels import NO_CAMPAIGN
 from tillmart.settings import Campaign, Settings
 from tillmart.sources.schemas import calendar_dimension
 
-_NO_CAMPAIGN = Campaign("none", NO_CAMPAIGN, NO_CAMPAIGN, priority=999)
-_PRIMARY_COLUMNS = ("campaign_name", "campaign_group", "campaign_priority")
+# The columns that name a week's primary campaign, with their values in a week that has none.
+_ORDINARY_WEEK = {
+    "campaign_name": NO_CAMPAIGN,
+    "campaign_group": NO_CAMPAIGN,
+    "campaign_priority": 999,
+}
 _DAY_COLUMNS = """
     report_date year_week_key year_label week_number observed_number week_key
     week_start week_end week_label n_days is_partial_week
@@ -75,9 +79,9 @@ def with_campaigns(weeks: DataFrame, campaigns: Sequence[Campaign]) -> DataFrame
     primary = {
         column: first_match(
             ((campaign.flag, _identity(campaign)[column]) for campaign in by_priority),
-            _identity(_NO_CAMPAIGN)[column],
+            literal(otherwise),
         )
-        for column in _PRIMARY_COLUMNS
+        for column, otherwise in _ORDINARY_WEEK.items()
     }
     any_campaign = " OR ".join(flags) or "false"
     return derive(derive(weeks, **flags), is_campaign_week=any_campaign, **primary)
@@ -99,7 +103,7 @@ def reporting_weeks(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def _identity(campaign: Campaign) -> dict[str, str]:
     values = (campaign.name, campaign.group, campaign.priority)
-    return dict(zip(_PRIMARY_COLUMNS, map(literal, values), strict=True))
+    return dict(zip(_ORDINARY_WEEK, map(literal, values), strict=True))
 
 
 def _dates(campaign: Campaign) -> list[tuple[str, str]]:

@@ -76,9 +76,9 @@ class Mart:
         """The mart over the source tables in ``folder``."""
         return cls(Sources.in_folder(spark, folder), settings, years, keep)
 
-    def layers(self, *names: str) -> list[DataFrame]:
-        """The named layers, derived side by side."""
-        return together(self.spark, *(partial(getattr, self, name) for name in names))
+    def layers(self, *wanted: shared_property) -> list[DataFrame]:
+        """Several layers, given as in ``Mart.fact``, derived side by side."""
+        return together(self.spark, *(partial(getattr, self, layer.attrname) for layer in wanted))
 
     def in_catalog(self, frame: DataFrame) -> DataFrame:
         """The rows of ``frame`` that belong to a catalog product."""
@@ -147,17 +147,18 @@ class Mart:
     @shared_property
     def forecast_uplift(self) -> DataFrame:
         """``sales_metrics`` with the forecast's totals and uplift."""
-        return metrics.with_forecast_uplift(*self.layers("sales_metrics", "_forecast_days"))
+        return metrics.with_forecast_uplift(*self.layers(Mart.sales_metrics, Mart._forecast_days))
 
     @shared_property
     def described_products(self) -> DataFrame:
         """``annual_metrics`` with each product's names, final cluster and final price."""
-        return metrics.described_products(*self.layers("_history_days", "catalog"), self.settings)
+        inputs = self.layers(Mart._history_days, Mart.catalog)
+        return metrics.described_products(*inputs, self.settings)
 
     @shared_property
     def product_metrics(self) -> DataFrame:
         """The table that portfolio selection runs on."""
-        inputs = self.layers("described_products", "_forecast_days")
+        inputs = self.layers(Mart.described_products, Mart._forecast_days)
         return metrics.product_metrics(*inputs, self.settings.profile)
 
     @shared_property
@@ -170,7 +171,7 @@ class Mart:
     @shared_property
     def priced_weeks(self) -> DataFrame:
         """Units per product and week with the product's price: the fact at its narrowest."""
-        sales, forecast, catalog = self.layers("_sales_days", "_forecast_days", "catalog")
+        sales, forecast, catalog = self.layers(Mart._sales_days, Mart._forecast_days, Mart.catalog)
         weeks = fact.with_unit_price(fact.weekly_units(sales, forecast), catalog, self.period)
         return stash(weeks) if Keep.WEEKS in self._keep else weeks
 
@@ -245,12 +246,12 @@ class Mart:
     @shared_property
     def dim_product(self) -> DataFrame:
         """The product dimension, before it has its price."""
-        return dimensions.dim_product(*self.layers("keyed_products", "product_traits"))
+        return dimensions.dim_product(*self.layers(Mart.keyed_products, Mart.product_traits))
 
     @shared_property
     def priced_products(self) -> DataFrame:
         """The product dimension with each product's price in the fact."""
-        described, weeks = self.layers("dim_product", "priced_weeks")
+        described, weeks = self.layers(Mart.dim_product, Mart.priced_weeks)
         return fact.priced_products(described, fact.fact_prices(weeks))
 
     @shared_property
@@ -261,7 +262,9 @@ class Mart:
     @shared_property
     def star(self) -> Star:
         """The five tables of the star for the whole catalog."""
-        described = self.layers("dim_category", "dim_supplier", "priced_products", "dim_calendar")
+        described = self.layers(
+            Mart.dim_category, Mart.dim_supplier, Mart.priced_products, Mart.dim_calendar
+        )
         return Star(*described, fact.final_fact(self.fact, self.keyed_products))
 
     # Analysis
@@ -299,7 +302,7 @@ class Mart:
     @shared_property
     def supplier_ranks(self) -> DataFrame:
         """One ranked row per supplier, year and scenario."""
-        inputs = self.layers("_stored_totals", "product_labels", "dim_supplier")
+        inputs = self.layers(Mart._stored_totals, Mart.product_labels, Mart.dim_supplier)
         return rankings.supplier_ranks(*inputs)
 
     @shared_property
@@ -325,41 +328,42 @@ class Mart:
     @shared_property
     def product_attributes(self) -> DataFrame:
         """Each product with its price and the attributes of its category and supplier."""
-        inputs = self.layers("priced_products", "dim_category", "dim_supplier")
+        inputs = self.layers(Mart.priced_products, Mart.dim_category, Mart.dim_supplier)
         return products.product_attributes(*inputs)
 
     @shared_property
     def top_campaigns(self) -> DataFrame:
         """Each product's best campaign this year."""
-        return products.top_campaign(*self.layers("fact", "reporting_weeks"), self.settings)
+        return products.top_campaign(*self.layers(Mart.fact, Mart.reporting_weeks), self.settings)
 
     @shared_property
     def product_records(self) -> DataFrame:
         """The annual record of every product in the fact."""
-        inputs = self.layers("product_attributes", "product_standings", "top_campaigns")
+        inputs = self.layers(Mart.product_attributes, Mart.product_standings, Mart.top_campaigns)
         return products.product_records(*inputs)
 
     @shared_property
     def product_week_yoy(self) -> DataFrame:
         """The weekly product comparison with names, campaigns and changes."""
-        inputs = self.layers("compared_weeks", "product_labels", "reporting_weeks")
+        inputs = self.layers(Mart.compared_weeks, Mart.product_labels, Mart.reporting_weeks)
         return comparisons.product_week_yoy(*inputs)
 
     @shared_property
     def classified_weeks(self) -> DataFrame:
         """``product_week_yoy`` with each product's class."""
-        return details.classified_weeks(*self.layers("product_week_yoy", "product_classification"))
+        inputs = self.layers(Mart.product_week_yoy, Mart.product_classification)
+        return details.classified_weeks(*inputs)
 
     @shared_property
     def supplier_exposure(self) -> DataFrame:
         """Products and value at risk per supplier."""
-        inputs = self.layers("product_standings", "product_labels", "supplier_keys")
+        inputs = self.layers(Mart.product_standings, Mart.product_labels, Mart.supplier_keys)
         return suppliers.supplier_exposure(*inputs)
 
     @shared_property
     def supplier_concentration(self) -> DataFrame:
         """The best product per supplier and its share."""
-        inputs = self.layers("annual_totals", "product_labels", "supplier_keys")
+        inputs = self.layers(Mart.annual_totals, Mart.product_labels, Mart.supplier_keys)
         return suppliers.supplier_concentration(*inputs, self.period)
 
     @shared_property
@@ -370,7 +374,7 @@ class Mart:
     @shared_property
     def assessed_suppliers(self) -> DataFrame:
         """``graded_suppliers`` with their exposure and review priority."""
-        inputs = self.layers("graded_suppliers", "supplier_exposure")
+        inputs = self.layers(Mart.graded_suppliers, Mart.supplier_exposure)
         return suppliers.with_priority(*inputs, self.settings.risk)
 
     @shared_property

@@ -1,5 +1,7 @@
-"""The eight stages that build the star. Each checks its inputs, writes its outputs with a summary,
-and returns its main output as written. Running one again replaces what it wrote before.
+"""The eight stages that build the star.
+
+Each checks its inputs, writes its outputs with a summary, and returns its main output as written.
+Running one again replaces what it wrote before.
 """
 
 import logging
@@ -60,7 +62,7 @@ def prepare_sources(
 
     excluded = preparation.excluded_products(sources.history, sources.forecasts, valid_ids, period)
     with workspace.stage("prepare_sources") as out:
-        *summarized, _, _ = out.write_all(
+        out.write_all(
             ("history", preparation.prepared_history(history), file_format),
             ("forecast", preparation.combine_scenarios(forecast), file_format),
             ("valid_ids", valid_ids, "csv"),
@@ -69,7 +71,10 @@ def prepare_sources(
             # Later stages use this copy, so a restart is safe from a newer catalog delivery.
             ("catalog", catalog, "parquet"),
         )
-        return out.write("summary", summaries.source_summary(*summarized, period), "csv")
+        summary = summaries.source_summary(
+            out["history"], out["forecast"], out["valid_ids"], out["excluded_ids"], period
+        )
+        return out.write("summary", summary, "csv")
 
 
 def select_portfolio(
@@ -89,13 +94,13 @@ def select_portfolio(
     selection = strategy(measured, settings)
     summary = selection_summary(selection.selected, measured, selection.rules.target_size)
     with workspace.stage("select_portfolio") as out:
-        portfolio, *_ = out.write_all(
+        out.write_all(
             ("portfolio", selection.portfolio, "csv"),
             ("trace", selection.trace, "csv"),
             ("summary", summary, "csv"),
             ("product_metrics", measured, "parquet"),
         )
-        return portfolio
+        return out["portfolio"]
 
 
 def weekly_fact(
@@ -148,14 +153,16 @@ def dim_product(
     keys = dimensions.surrogate_keys(listed)
     keyed = dimensions.keyed_products(listed, keys)
     with workspace.stage("dim_product") as out:
-        dimension, *members = out.write_all(
+        out.write_all(
             ("products", dimensions.dim_product(keyed, traits), "csv"),
             ("categories", dimensions.category_keys(keys), "csv"),
             ("suppliers", dimensions.supplier_keys(keys), "csv"),
         )
-        summary = out.write("summary", summaries.dimension_key_summary(dimension, *members), "csv")
-        _require_none(summary, "n_repeated_products")
-        return dimension
+        summary = summaries.dimension_key_summary(
+            out["products"], out["categories"], out["suppliers"]
+        )
+        _require_none(out.write("summary", summary, "csv"), "n_repeated_products")
+        return out["products"]
 
 
 def dim_supplier(
@@ -178,12 +185,12 @@ def dim_category(categories: DataFrame, attributes: DataFrame, workspace: Worksp
     if examples := [row.category for row in placed_last.take(N_EXAMPLES)]:
         log.warning("Categories without a display order are placed last, such as %s", examples)
     with workspace.stage("dim_category") as out:
-        dimension, _ = out.write_all(
+        out.write_all(
             ("categories", dimensions.dim_category(enriched), "parquet"),
             ("placed_last", placed_last, "csv"),
         )
-        out.write("summary", summaries.category_summary(dimension), "csv")
-        return dimension
+        out.write("summary", summaries.category_summary(out["categories"]), "csv")
+        return out["categories"]
 
 
 def final_fact(
@@ -207,18 +214,18 @@ def final_fact(
     require_single_price(prices)
 
     with workspace.stage("final_fact") as out:
-        keyed, priced = out.write_all(
+        out.write_all(
             ("fact", fact.final_fact(weeks, products), "parquet"),
             ("products", fact.priced_products(products, prices), "parquet"),
         )
-        summary = summaries.model_summary(keyed, priced, categories, suppliers)
+        summary = summaries.model_summary(out["fact"], out["products"], categories, suppliers)
         _require_none(
             out.write("summary", summary, "csv"),
             "n_repeated_fact_keys",
             "n_fact_rows_without_category",
             "n_fact_rows_without_supplier",
         )
-        return keyed
+        return out["fact"]
 
 
 def _require_none(summary: DataFrame, *faults: str) -> None:

@@ -17,7 +17,7 @@ def top_forecast_products(
 ) -> DataFrame:
     """The products with the greatest forecast value in each scenario."""
     mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)
-    inputs = mart.layers("forecast_products", "product_labels")
+    inputs = mart.layers(Mart.forecast_products, Mart.product_labels)
     return forecasts.top_forecast_products(*inputs, settings.top_k)
 
 
@@ -31,7 +31,7 @@ def scenario_summary(spark: SparkSession, folder: str, settings: Settings = DEFA
 def forecast_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures for every choice of scenario and supplier."""
     mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)
-    inputs = mart.layers("matched_totals", "product_suppliers")
+    inputs = mart.layers(Mart.matched_totals, Mart.product_suppliers)
     return forecasts.forecast_kpis(*inputs, mart.period, settings.classes)
 
 
@@ -52,6 +52,6 @@ def forecast_by_dimension(
 def forecast_detail(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next year's product weeks with the product's and the scenario's outlook on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    inputs = mart.layers("product_week_yoy", "product_attributes", "forecast_products")
+    inputs = mart.layers(Mart.product_week_yoy, Mart.product_attributes, Mart.forecast_products)
     totals = forecasts.scenario_summary(mart.forecast_products)
     return details.forecast_detail(*inputs, totals, mart.reporting_weeks, mart.period)

@@ -29,7 +29,7 @@ def category_benchmark(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each product's sales this year against its category's mean, maximum and leader."""
-    inputs = Mart.read(spark, folder, settings).layers("fact", "keyed_products")
+    inputs = Mart.read(spark, folder, settings).layers(Mart.fact, Mart.keyed_products)
     return products.category_benchmark(*inputs, settings.period)
 
 
@@ -43,4 +43,4 @@ def product_detail(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     """The weekly comparison with the product's annual record, peers and image on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
     images = mart.sources.product_images
-    return details.product_detail(*mart.layers("product_week_yoy", "product_records"), images)
+    return details.product_detail(*mart.layers(Mart.product_week_yoy, Mart.product_records), images)

@@ -10,7 +10,7 @@ from tillmart.settings import DEFAULTS, Settings
 def sales_base(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly fact with its product, category, supplier and calendar attributes."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    return details.sales_base(*mart.layers("fact", "product_attributes", "dim_calendar"))
+    return details.sales_base(*mart.layers(Mart.fact, Mart.product_attributes, Mart.dim_calendar))
 
 
 def scenario_weeks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,7 +65,9 @@ def product_week_yoy_classified(
 def category_week_yoy(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's weekly actuals and forecasts against the same week a year earlier."""
     mart = Mart.read(spark, folder, settings)
-    inputs = mart.layers("scenario_weeks", "product_labels", "dim_category", "reporting_weeks")
+    inputs = mart.layers(
+        Mart.scenario_weeks, Mart.product_labels, Mart.dim_category, Mart.reporting_weeks
+    )
     return comparisons.category_week_yoy(*inputs, mart.period)
 
 
@@ -87,7 +89,8 @@ def executive_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def weekly_trend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's weekly curve against last year's, overall and for every supplier."""
     mart = Mart.read(spark, folder, settings, Years.LAST_AND_THIS)
-    return reports.weekly_trend(*mart.layers("compared_weeks", "product_suppliers"), mart.period)
+    inputs = mart.layers(Mart.compared_weeks, Mart.product_suppliers)
+    return reports.weekly_trend(*inputs, mart.period)
 
 
 def sales_by_dimension(
@@ -101,4 +104,4 @@ def sales_by_dimension(
 def sales_by_class(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's value and products per strategic class, overall and for every supplier."""
     mart = Mart.read(spark, folder, settings)
-    return reports.sales_by_class(*mart.layers("product_classification", "product_suppliers"))
+    return reports.sales_by_class(*mart.layers(Mart.product_classification, Mart.product_suppliers))

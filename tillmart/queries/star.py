@@ -57,13 +57,14 @@ def weekly_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def weekly_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 3 for the whole catalog and return the weekly fact."""
-    inputs = Mart.read(spark, folder, settings).layers("history", "forecast", "catalog")
+    inputs = Mart.read(spark, folder, settings).layers(Mart.history, Mart.forecast, Mart.catalog)
     return stages.weekly_fact(*inputs, Workspace.scratch(spark), settings)
 
 
 def dim_calendar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 4 for the whole catalog and return the calendar dimension."""
-    weeks = Mart.read(spark, folder, settings).fact
+    # The reported days have exactly the fact's weeks, and take far less work than building it.
+    weeks = Mart.read(spark, folder, settings).business_weeks
     return stages.dim_calendar(weeks, Workspace.scratch(spark), settings)
 
 

@@ -10,7 +10,7 @@ from tillmart.settings import DEFAULTS, Settings
 def top_suppliers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The suppliers with the greatest value this year."""
     mart = Mart.read(spark, folder, settings, Years.THIS)
-    inputs = mart.layers("annual_totals", "product_labels", "supplier_keys")
+    inputs = mart.layers(Mart.annual_totals, Mart.product_labels, Mart.supplier_keys)
     return reports.top_suppliers(*inputs, mart.period, settings.top_k)
 
 
@@ -45,7 +45,7 @@ def approx_lead_time_quartile(
 ) -> DataFrame:
     """An estimate of the lead time from which a supplier counts as slow."""
     mart = Mart.read(spark, folder, settings, Years.THIS)
-    inputs = mart.layers("fact", "product_labels", "dim_supplier")
+    inputs = mart.layers(Mart.fact, Mart.product_labels, Mart.dim_supplier)
     return suppliers.approximate_slow_lead_time(*inputs, mart.period, settings.risk)
 
 
@@ -58,7 +58,7 @@ def supplier_card(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def supplier_products(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every supplier's products in order of value, with class, growth, forecast and rank."""
     mart = Mart.read(spark, folder, settings, keep=Keep.DAYS)
-    inputs = mart.layers("product_standings", "product_traits", "keyed_products")
+    inputs = mart.layers(Mart.product_standings, Mart.product_traits, Mart.keyed_products)
     return reports.supplier_products(*inputs)
 
 
@@ -66,6 +66,9 @@ def supplier_detail(spark: SparkSession, folder: str, settings: Settings = DEFAU
     """This year's product weeks with the supplier's risk and the product's record on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
     inputs = mart.layers(
-        "product_week_yoy", "product_records", "assessed_suppliers", "supplier_concentration"
+        Mart.product_week_yoy,
+        Mart.product_records,
+        Mart.assessed_suppliers,
+        Mart.supplier_concentration,
     )
     return details.supplier_detail(*inputs, mart.period)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillmart.sources.scratch import scratch_folder
+
 # The library works under any session. These defaults only make it quicker and tidier.
 _DEFAULTS = {
     "spark.app.name": "tillmart",
@@ -23,6 +25,11 @@ _DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the given Spark ``settings``.
 
-    Master, sizes and the checkpoint folder are left to ``spark-submit`` and the cluster.
+    Master, sizes and the shared folder are left to ``spark-submit`` and the cluster. A new session
+    checkpoints to a folder of its own within the shared one, and removes it when it ends.
     """
-    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    is_new = SparkSession.getActiveSession() is None
+    spark = SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_new:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+    return spark

@@ -1,7 +1,9 @@
 """Years, thresholds and rule tables. Every job takes its business parameters from here."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, is_dataclass, replace
+from pathlib import Path
 from typing import Any
 
 from tillmart import labels
@@ -129,6 +131,10 @@ class Campaign:
     periods: Sequence[Sequence[str]] = ()
     days_after_black_friday: int | None = None
 
+    def __post_init__(self) -> None:
+        if not self.periods and self.days_after_black_friday is None:
+            raise ConfigurationError(f"The campaign {self.name} has no dates")
+
     @property
     def flag(self) -> str:
         return f"is_{self.key}_week"
@@ -197,6 +203,14 @@ class Settings:
         """A copy with nested ``changes`` applied, such as ``{"period": {"this_year": 2026}}``."""
         return _updated(self, changes)
 
+    @classmethod
+    def from_file(cls, path: Path) -> "Settings":
+        """The defaults with the changes that a JSON file holds."""
+        try:
+            return cls().updated(json.loads(path.read_text(encoding="utf-8")))
+        except (OSError, ValueError, TypeError) as problem:
+            raise ConfigurationError(f"Cannot use the settings in {path}: {problem}") from problem
+
 
 DEFAULTS = Settings()
 
@@ -204,13 +218,17 @@ _ROW_TYPES = {"supply_terms": SupplyTerms, "campaigns": Campaign}
 
 
 def _updated(section: Any, changes: Mapping[str, Any]) -> Any:
-    unknown = sorted(set(changes) - {field.name for field in fields(section)})
-    if unknown:
-        raise ConfigurationError(f"{type(section).__name__} has no setting {', '.join(unknown)}")
-    values = dict(changes)
-    for name, change in changes.items():
-        if is_dataclass(getattr(section, name)):
+    declared = {field.name: field.type for field in fields(section)}
+    values = {}
+    for name, change in dict(changes).items():
+        if name not in declared:
+            raise ConfigurationError(f"{type(section).__name__} has no setting {name}")
+        if is_dataclass(declared[name]):
             values[name] = _updated(getattr(section, name), change)
         elif name in _ROW_TYPES:
             values[name] = tuple(_ROW_TYPES[name](**row) for row in change)
+        elif isinstance(change, int | float if declared[name] is float else declared[name]):
+            values[name] = change
+        else:
+            raise ConfigurationError(f"{change!r} has the wrong type for the setting {name}")
     return replace(section, **values)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmart.errors import ConfigurationError
+from tillmart.errors import ConfigurationError, MissingInputError
+from tillmart.sources import files
 
 FORMATS = ("parquet", "csv")
 
@@ -44,6 +45,8 @@ def read_table(
 
     A CSV file whose header disagrees with the others stops the read instead of being misread.
     """
+    if not files.exists(spark, path):
+        raise MissingInputError(f"There is nothing at {path}")
     reader = spark.read.format(require_format(file_format))
     if file_format == "csv":
         reader = reader.options(**_CSV_OPTIONS, enforceSchema=False)

@@ -96,7 +96,5 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     Text is untouched, except that the empty text is null. Only ``Product_ID`` must be there; absent
     optional columns are null. A price that is not a finite number is null.
     """
-    if not files.exists(spark, path):
-        raise MissingInputError(f"There is no catalog at {path}")
     catalog = schemas.CATALOG.conform(read_table(spark, path, "csv"))
     return derive(catalog, precio_medio=first_match([(is_finite("precio_medio"), "precio_medio")]))

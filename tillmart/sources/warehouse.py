@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.concurrency import together
-from tillmart.errors import MissingInputError, ValidationError
+from tillmart.errors import ConfigurationError, MissingInputError, ValidationError
 from tillmart.functions.sql import literal
 from tillmart.sources import files
 from tillmart.sources.schemas import PRIMARY_KEYS, Star
@@ -20,6 +20,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, namespace: str, folder: str) -> None:
+        if not all(part.isidentifier() for part in namespace.split(".")):
+            raise ConfigurationError(f"{namespace!r} is not a valid name for a namespace")
         self.spark = spark
         self.namespace = namespace
         self.folder = files.absolute(spark, folder)

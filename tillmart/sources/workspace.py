@@ -23,18 +23,24 @@ class StageOutputs:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self.written: dict[str, dict] = {}
+        self._read_back: dict[str, DataFrame] = {}
+        self.manifest: dict[str, dict] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """An output of this stage as it was written."""
+        return self._read_back[name]
 
     def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace the output ``name`` and return it as read back."""
         path = files.join(self._folder, name)
         write_table(frame, path, file_format)
-        self.written[name] = {"format": file_format, "schema": frame.schema.jsonValue()}
-        return read_table(self._spark, path, file_format, frame.schema)
+        self.manifest[name] = {"format": file_format, "schema": frame.schema.jsonValue()}
+        self._read_back[name] = read_table(self._spark, path, file_format, frame.schema)
+        return self[name]
 
-    def write_all(self, *outputs: tuple[str, DataFrame, str]) -> list[DataFrame]:
+    def write_all(self, *outputs: tuple[str, DataFrame, str]) -> None:
         """``write`` several independent (name, frame, format) outputs side by side."""
-        return together(self._spark, *(partial(self.write, *output) for output in outputs))
+        together(self._spark, *(partial(self.write, *output) for output in outputs))
 
 
 class Workspace:
@@ -61,7 +67,7 @@ class Workspace:
         files.write_marker(self.spark, manifest, "{}")
         outputs = StageOutputs(self.spark, files.join(self.folder, stage))
         yield outputs
-        files.write_marker(self.spark, manifest, json.dumps(outputs.written))
+        files.write_marker(self.spark, manifest, json.dumps(outputs.manifest))
 
     def read(self, *outputs: str) -> list[DataFrame]:
         """Read outputs named ``<stage>/<output>``, or stop and name all that are missing."""

@@ -3,7 +3,9 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +14,12 @@ from tillmart.functions.weeks import week_start
 from tillmart.operators.preparation import latest_reports
 from tillmart.settings import Period
 from tillmart.sources import files
-from tillmart.sources.schemas import Table
+from tillmart.sources.formats import read_table
+from tillmart.sources.schemas import Table, require_columns
 from tillmart.sources.stored import PartitionedTable
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class StreamedTable(ABC):
     """A table in ``folder`` that follows arriving source files, given a static catalog."""
@@ -32,16 +37,7 @@ class StreamedTable(ABC):
 
         The query ends when it has caught up, unless it is to look again at an ``interval``.
         """
-
-        def open_stream(table: Table) -> DataFrame:
-            reader = self.spark.readStream.schema(table.ddl)
-            if files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", files_per_batch)
-            # By default Spark skips a file that is a week older than the newest it has seen.
-            reader = reader.option("maxFileAge", "36500d")
-            # A stream needs a folder or a pattern. This pattern also matches a single file.
-            return reader.parquet(files.join(sources, f"{{{table.name}.parquet}}"))
-
+        open_stream = partial(_read_stream, self.spark, sources, files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.arrivals(open_stream).writeStream.foreachBatch(self.apply_batch)
         offsets = files.join(self.folder, "offsets")
@@ -60,6 +56,25 @@ class StreamedTable(ABC):
         """The table as it stands."""
 
 
+def _read_stream(
+    spark: SparkSession, sources: str, files_per_batch: int | None, table: Table
+) -> DataFrame:
+    """A source's Parquet files as they arrive, with the declared schema."""
+    name = f"{table.name}.parquet"
+    # Under a declared schema a missing column would only read as null, so look at what is there.
+    try:
+        require_columns(read_table(spark, files.join(sources, name)), table.required, table.name)
+    except AnalysisException as problem:
+        if problem.getCondition() != _NO_FILES_YET:
+            raise
+    # By default Spark skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream needs a folder or a pattern. This pattern also matches a single file.
+    return reader.parquet(files.join(sources, f"{{{name}}}"))
+
+
 def month_of(day: str) -> str:
     """The storage partition of a day: the month in which its business week starts."""
     return f"trunc({week_start(day)}, 'month')"
