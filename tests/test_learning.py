@@ -97,3 +97,9 @@ def test_the_backtest_covers_products_known_by_the_cut_off(spark, tmp_path):
     assert [row[:2] for row in found] == [(p, week) for p in "12" for week in range(41, 53)]
     assert found[0][2:4] == (-1.0, 2.5)
     assert all(row[2:] == (0, 0, 0) for row in found[1:12])
+
+
+def test_freak_weeks_do_not_derail_the_fit(mart):
+    spiked = derive(mart.history, units="if(xxhash64(product_id, sale_date) % 500 = 0, 1e7, units)")
+    predictions = backtest_forecast(spiked, mart.period).select("predicted_units").collect()
+    assert all(0 <= row.predicted_units < 1e10 for row in predictions)

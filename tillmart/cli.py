@@ -86,14 +86,14 @@ def _publish_views(spark: SparkSession, arguments: Arguments, settings: Settings
 
 
 def _validate_star(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
-    """Report on the published star's keys, references, prices and periods."""
+    """Report on the published star's keys, prices and periods."""
     warehouse = publishing.star_warehouse(Workspace(spark, arguments.output), arguments.namespace)
     report = validate_star(warehouse.star(), settings.period, arguments.enforce)
     report.orderBy("table_name", "check_name").show(truncate=False)
 
 
 def _check_sources(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
-    """Write reports on the raw sources' columns, repeated keys, lookups and references."""
+    """Write reports on the raw sources' columns, repeated keys, lookups and foreign keys."""
     mart = Mart.read(spark, arguments.sources, settings)
     reports = {
         "required_columns": inputs.check_required_columns(mart.sources),

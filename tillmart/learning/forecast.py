@@ -8,7 +8,7 @@ silent. It learns the weights by forecasting earlier stretches of the same histo
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tillmart.errors import ConfigurationError
@@ -30,6 +30,9 @@ _SEASON_REACH = 4
 _PEAK_SEASON = 1.25
 # Units of ordinary demand assumed on top of the evidence, which pull a thin ratio toward 1.
 _RATIO_PRIOR = 4
+_FITTING_PASSES = 3
+# In training, a week counts for no more than about this many times what was expected of it.
+_FREAK_FACTOR = 8
 _MAX_CORRECTION = 3
 
 
@@ -90,7 +93,7 @@ def forecast_demand(history: DataFrame, period: Period, cut_off: date, horizon:
     correction = _learn_correction(examples.where(f"origin < {now}"))
     expected = derive(
         examples.where(f"origin = {now}"),
-        expected_units=f"round(exp(baseline + least({correction}, {_MAX_CORRECTION})), 2)",
+        expected_units=f"round(exp(baseline + {correction}), 2)",
     )
     # A Poisson count's median is close to its mean plus a third, rounded down.
     return expected.selectExpr(
@@ -140,24 +143,32 @@ def _examples(weeks: DataFrame, origins: list[int], horizon: int) -> DataFrame:
         peak_response="peak_lift * market",
         silence="least(silent_weeks * usual / 20, 1)",
         baseline="ln(usual) + market",
-        weight="1 / sqrt(usual + 1)",
     )
 
 
 def _learn_correction(training: DataFrame) -> str:
-    """The learned log-correction as an expression; none where there is too little to learn from."""
+    """The learned log-correction as an expression; none where there is too little to learn from.
+
+    Each pass is a reweighted least-squares step of the Poisson fit. MLlib's own Poisson solver
+    diverges on a few freak weeks; here their pull and the size of the correction are both bounded.
+    """
+    correction = "0"
     if training.where("outcome > 0").count() < _MIN_SOLD_EXAMPLES:
-        return "0"
-    regression = GeneralizedLinearRegression(
-        family="poisson",
-        labelCol="outcome",
-        offsetCol="baseline",
-        weightCol="weight",
-        regParam=1e-3,
-        tol=1e-3,
-    )
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    model = regression.fit(assembler.transform(training))
-    weights = zip(_FEATURES, model.coefficients.tolist(), strict=True)
-    terms = (f"{feature} * {literal(round(weight, 4))}" for feature, weight in weights)
-    return " + ".join([literal(round(model.intercept, 4)), *terms])
+        return correction
+    assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
+    regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
+    for _ in range(_FITTING_PASSES):
+        mean = f"exp(baseline + {correction})"
+        outcome = f"least(outcome, {_FREAK_FACTOR} * ({mean} + 1))"
+        model = regression.fit(
+            derive(
+                assembled,
+                label=f"{correction} + {outcome} / {mean} - 1",
+                weight=f"{mean} / sqrt(usual + 1)",
+            )
+        )
+        weights = zip(_FEATURES, model.coefficients.tolist(), strict=True)
+        terms = (f"{feature} * {literal(round(weight, 4))}" for feature, weight in weights)
+        fitted = " + ".join([literal(round(model.intercept, 4)), *terms])
+        correction = f"greatest(least({fitted}, {_MAX_CORRECTION}), -{_MAX_CORRECTION})"
+    return correction

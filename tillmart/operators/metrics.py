@@ -147,14 +147,14 @@ def with_catalog_attributes(metrics: DataFrame, catalog: DataFrame) -> DataFrame
 
 
 def profile_percentiles(rules: ProfileRules) -> Percentiles:
-    """The percentiles against which behaviour is judged."""
+    """The percentiles against which behaviour is measured."""
     return {"cv": {rules.steady_pct, rules.volatile_pct}, "peak_share": {rules.volatile_pct}}
 
 
 def with_profile(metrics: DataFrame, rules: ProfileRules) -> DataFrame:
     """Add ``profile``: seasonal, stable, growing or mixed, the first that applies.
 
-    Volatility is judged against percentiles over all products, so this computes ``metrics`` now.
+    Volatility is compared with percentiles over all products, so this computes ``metrics`` now.
     """
     metrics = checkpoint(metrics)
     limits = thresholds(metrics, profile_percentiles(rules))

@@ -7,7 +7,7 @@ from tillmart.functions.arithmetic import or_zero
 from tillmart.functions.cleaning import clean_id, clean_number, clean_text, is_finite, match_key
 from tillmart.functions.sql import derive, literal, record, rows_of, summarize, union_all
 from tillmart.labels import BASE, OPTIMISTIC, PESSIMISTIC, SCENARIOS
-from tillmart.quality.keys import Reference, key_counts, orphan_counts, require_no_repeats
+from tillmart.quality.keys import ForeignKey, key_counts, orphan_counts, require_no_repeats
 from tillmart.settings import Period
 from tillmart.sources import schemas
 from tillmart.sources.raw import Sources
@@ -117,14 +117,14 @@ def check_foreign_keys(sources: Sources, catalog: DataFrame) -> DataFrame:
         # Counting first means each spelling is cleaned once, not once per row.
         return derive(key_counts(frame, [f"{column} AS key"]), key=key)
 
-    references = [
+    links = [
         *(
-            Reference(t.name, "product", usage(sources.read(t), "product_id", clean_id("key")))
+            ForeignKey(t.name, "product", usage(sources.read(t), "product_id", clean_id("key")))
             for t, _, _ in _DAILY_SOURCES
         ),
-        Reference("product_images", "product", usage(sources.product_images, "product_id")),
-        Reference("category", "category", usage(catalog, "category")),
-        Reference("supplier", "supplier", usage(catalog, "supplier", match_key("key"))),
+        ForeignKey("product_images", "product", usage(sources.product_images, "product_id")),
+        ForeignKey("category", "category", usage(catalog, "category")),
+        ForeignKey("supplier", "supplier", usage(catalog, "supplier", match_key("key"))),
     ]
     directory_key = match_key("provider_name_norm")
     targets = {
@@ -132,7 +132,7 @@ def check_foreign_keys(sources: Sources, catalog: DataFrame) -> DataFrame:
         "category": sources.category_attributes.selectExpr("categoria AS key"),
         "supplier": sources.supplier_directory.selectExpr(f"{directory_key} AS key"),
     }
-    return orphan_counts(references, targets)
+    return orphan_counts(links, targets)
 
 
 def check_scenarios(settled: DataFrame, period: Period) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repeated keys and references that lead nowhere."""
+"""Repeated keys, and foreign keys that lead nowhere."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -46,7 +46,7 @@ def require_unique(frame: DataFrame, keys: Sequence[str], table: str) -> None:
     require_no_repeats(key_counts(frame, keys), table)
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """Rows that point into ``target``, counted per key as (key, n_rows)."""
 
     relation: str
@@ -54,23 +54,23 @@ class Reference(NamedTuple):
     usage: DataFrame
 
 
-def orphan_counts(references: Iterable[Reference], targets: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_counts(links: Iterable[ForeignKey], targets: Mapping[str, DataFrame]) -> DataFrame:
     """Per relation: its rows, those without a key, and the rows and keys that match nothing.
 
     Each target has the one column ``key``. All relations are checked by a single join of counted
     keys, so a key with any number of rows weighs no more than another.
     """
-    references = list(references)
+    links = list(links)
     usage = union_all(
         derive(usage, relation=literal(relation), target=literal(target))
-        for relation, target, usage in references
+        for relation, target, usage in links
     )
     counted = summarize(usage, ["relation", "target", "key"], n_rows="sum(n_rows)")
     known = union_all(
         derive(keys, target=literal(target), found="true") for target, keys in targets.items()
     ).distinct()
     every_relation = constant_rows(
-        usage.sparkSession, ({"relation": reference.relation} for reference in references)
+        usage.sparkSession, ({"relation": link.relation} for link in links)
     )
     is_orphan = "key IS NOT NULL AND found IS NULL"
     return summarize(

@@ -1,4 +1,4 @@
-"""Checks of the built star: keys, references, prices, periods, and totals across layers."""
+"""Checks of the built star: keys, prices, periods, and totals across layers."""
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +8,7 @@ from tillmart.functions.arithmetic import or_zero, sum_money, sum_units
 from tillmart.functions.sql import derive, literal, one_of, record, rows_of, summarize, union_all
 from tillmart.labels import ACTUAL, SCENARIOS
 from tillmart.operators.fact import FORECAST_UNITS, fact_prices
-from tillmart.quality.keys import N_EXAMPLES, Reference, key_counts, orphan_counts
+from tillmart.quality.keys import N_EXAMPLES, ForeignKey, key_counts, orphan_counts
 from tillmart.settings import Period
 from tillmart.sources.schemas import FACT, FOREIGN_KEYS, PRIMARY_KEYS, Star
 from tillmart.sources.scratch import checkpoint
@@ -41,12 +41,12 @@ def check_keys(star: Star) -> DataFrame:
         )
         for name, key in PRIMARY_KEYS.items()
     )
-    references = (
-        Reference(f"{name}.{column}", target, key_counts(tables[name], [f"{column} AS key"]))
+    links = (
+        ForeignKey(f"{name}.{column}", target, key_counts(tables[name], [f"{column} AS key"]))
         for name, column, target in FOREIGN_KEYS
     )
     targets = {name: tables[name].selectExpr(f"{key} AS key") for _, key, name in FOREIGN_KEYS}
-    foreign = orphan_counts(references, targets).selectExpr(
+    foreign = orphan_counts(links, targets).selectExpr(
         "split_part(relation, '.', 1) AS table_name",
         "split_part(relation, '.', 2) AS check_name",
         "n_rows",

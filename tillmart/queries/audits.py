@@ -54,7 +54,7 @@ def check_prices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 
 def validate_star(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the star unchecked, then report on its keys, references, prices and periods."""
+    """Publish the star unchecked, then report on its keys, prices and periods."""
     tables = Mart.read(spark, folder, settings, keep=Keep.BOTH).star
     warehouse = publishing.star_warehouse(Workspace.scratch(spark), "scratch_unchecked")
     publishing.load_star(tables, warehouse, settings, check=False)

@@ -86,5 +86,6 @@ class PartitionedTable:
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for and leave the others."""
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partition_by).parquet(self._folder)
+        # Rebalancing gives well-filled files, and splits a partition that is large.
+        writer = frame.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)

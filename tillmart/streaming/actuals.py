@@ -37,7 +37,7 @@ class WeeklyActuals:
         spark = catalog.sparkSession
         self._catalog = catalog
         self._period = period
-        self._log = ReportLog(spark, folder, SALES_REPORT, HISTORY_KEY)
+        self._log = ReportLog(spark, folder, SALES_REPORT, "sale_date")
         self._table = SnapshotTable(spark, files.join(folder, "weeks"))
 
     def apply_load(self, raw_history: DataFrame, load: int) -> None:
@@ -47,7 +47,7 @@ class WeeklyActuals:
         its day's report; all other weeks keep their stored totals. Prices then follow from the
         weekly totals, which revalues both years of a product whose mean price has moved.
         """
-        months = self._log.record(sales_reports(raw_history, self._period), load, "sale_date")
+        months = self._log.record(sales_reports(raw_history, self._period), load)
         has_table = self._table.current_path() is not None
         if has_table and not months:
             return

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.functions.sql import derive
 from tillmart.functions.weeks import week_start
-from tillmart.operators.preparation import latest_reports
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.formats import read_table
@@ -81,18 +80,17 @@ def month_of(day: str) -> str:
 
 
 class ReportLog:
-    """Each batch's best report per key, stored by batch and by the month of the key's day."""
+    """The cleaned reports of every batch, stored by the month of their ``day`` column."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
-        self._key = key
+    def __init__(self, spark: SparkSession, folder: str, schema: str, day: str) -> None:
+        self._day = day
         stored = f"{schema}, month date, batch long"
         self._table = PartitionedTable(spark, files.join(folder, "log"), stored, ["month", "batch"])
 
-    def record(self, reports: DataFrame, batch: int, day: str) -> list[date]:
+    def record(self, reports: DataFrame, batch: int) -> list[date]:
         """Store a batch and return the months that it touches, which the calendar keeps few."""
-        best = latest_reports(reports, self._key).drop("n_reports")
-        placed = derive(best, batch=f"bigint({batch})", month=month_of(day))
-        self._table.replace_partitions(placed.hint("rebalance", "month"))
+        placed = derive(reports, month=month_of(self._day), batch=f"bigint({batch})")
+        self._table.replace_partitions(placed)
         months = self._table.read(batch=[batch]).select("month").distinct()
         return [row.month for row in months.collect()]
 

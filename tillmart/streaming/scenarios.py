@@ -30,7 +30,7 @@ class CombinedForecastStream(StreamedTable):
 
     def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
         super().__init__(folder, catalog, period)
-        self._log = ReportLog(self.spark, folder, _REPORT, [*preparation.FORECAST_KEY, "scenario"])
+        self._log = ReportLog(self.spark, folder, _REPORT, "forecast_date")
         self._days = PartitionedTable(self.spark, files.join(folder, "forecast"), _DAY, ["month"])
 
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
@@ -38,11 +38,11 @@ class CombinedForecastStream(StreamedTable):
         return preparation.forecast_reports(raw, self.period)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        months = self._log.record(rows, batch, "forecast_date")
+        months = self._log.record(rows, batch)
         logged = self._log.in_months(months).drop("batch")
         days = preparation.combine_scenarios(preparation.settle_scenarios(logged))
-        rows = derive(preparation.in_catalog(days, self.catalog), month=month_of("forecast_date"))
-        self._days.replace_partitions(rows.hint("rebalance", "month"))
+        listed = preparation.in_catalog(days, self.catalog)
+        self._days.replace_partitions(derive(listed, month=month_of("forecast_date")))
 
     def read(self) -> DataFrame:
         return self._days.read().drop("month")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillmart.functions.arithmetic import full_week_units
 from tillmart.operators.fact import weekly_totals
-from tillmart.operators.preparation import HISTORY_KEY, in_catalog, sales_reports, settle_history
+from tillmart.operators.preparation import in_catalog, sales_reports, settle_history
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import HISTORY, Table
@@ -27,14 +27,14 @@ class WeeklySalesStream(StreamedTable):
 
     def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
         super().__init__(folder, catalog, period)
-        self._log = ReportLog(self.spark, folder, SALES_REPORT, HISTORY_KEY)
+        self._log = ReportLog(self.spark, folder, SALES_REPORT, "sale_date")
         self._weeks = PartitionedTable(self.spark, files.join(folder, "weeks"), _WEEK, ["month"])
 
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
         return sales_reports(open_source(HISTORY), self.period)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        months = self._log.record(rows, batch, "sale_date")
+        months = self._log.record(rows, batch)
         days = settle_history(self._log.in_months(months).drop("batch"))
         weeks = in_catalog(weekly_totals(days, "sale_date", ["units"]), self.catalog).selectExpr(
             "product_id",
@@ -45,7 +45,7 @@ class WeeklySalesStream(StreamedTable):
             f"{full_week_units('units', 'n_days')} AS actual_units_adjusted",
             f"{month_of('week_start')} AS month",
         )
-        self._weeks.replace_partitions(weeks.hint("rebalance", "month"))
+        self._weeks.replace_partitions(weeks)
 
     def read(self) -> DataFrame:
         return self._weeks.read().drop("month")
