@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -194,6 +195,17 @@ def test_a_product_list_restricts_the_star(spark, built, awkward_folder, tmp_pat
         assert {row.product_id for row in table.collect()} == {"900001", "RETURNS"}
 
 
+def test_outputs_older_than_their_inputs_are_refused(spark, built, tmp_path):
+    shutil.copytree(built.workspace.folder, tmp_path / "mart")
+    run = replace(built, workspace=Workspace(spark, tmp_path / "mart"), whole_catalog=True)
+    run.run("dim_product", "dim_supplier")
+    with pytest.raises(MissingInputError, match="run dim_category again"):
+        run.final_fact()
+    run.dim_category()
+    with pytest.raises(MissingInputError, match="run final_fact again"):
+        run.publish_star()
+
+
 def test_ingesting_checking_and_loading_from_the_command_line(spark, tmp_path):
     folder = write_sources(tmp_path / "raw", daily_history=[sale("7", "2024-06-03", 4.0, None)])
     (tmp_path / "delivery.csv").write_text("Product_ID,precio_medio\n007,2.5\n")

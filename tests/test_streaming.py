@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.tables import arrow_table, assert_matches_sql, frame, listing, sale, write_sources
 from tillmart import Mart, cli
-from tillmart.errors import MissingColumnsError
+from tillmart.errors import MissingColumnsError, MissingInputError
 from tillmart.settings import DEFAULTS
 from tillmart.sources.schemas import HISTORY
 from tillmart.sources.stored import SnapshotTable
@@ -116,6 +116,8 @@ def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
         stopped.setattr(SnapshotTable, "commit", lambda *_: 1 / 0)
         after(2, *second)
     assert table.read().count() == 3
+    with pytest.raises(MissingInputError, match="Load 2 was interrupted"):
+        after(3)
 
     merged = [
         ("1", "2024_W09", 10, 3, 30, 1),

@@ -2,10 +2,11 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
-from tillmart.errors import ConfigurationError
+from tillmart.errors import ConfigurationError, MissingInputError
 from tillmart.plans import publishing, stages
 from tillmart.selection.strategies import BalancedSelection, Selection
 from tillmart.settings import DEFAULTS, Settings
@@ -15,19 +16,23 @@ from tillmart.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-STAGES = (
-    "prepare_sources",
-    "select_portfolio",
-    "weekly_fact",
-    "dim_calendar",
-    "dim_product",
-    "dim_supplier",
-    "dim_category",
-    "final_fact",
-    "publish_star",
-)
-_CATALOG = "prepare_sources/catalog"
-_PREPARED = ("prepare_sources/history", "prepare_sources/forecast", _CATALOG)
+_PREPARED = ("prepare_sources/history", "prepare_sources/forecast", "prepare_sources/catalog")
+_PORTFOLIO = "select_portfolio/portfolio"
+_ENRICHED = ("dim_category/categories", "dim_supplier/suppliers")
+
+# The stages in order, each with the outputs of earlier ones that it reads.
+_INPUTS = {
+    "prepare_sources": (),
+    "select_portfolio": _PREPARED,
+    "weekly_fact": (*_PREPARED, _PORTFOLIO),
+    "dim_calendar": ("weekly_fact/fact",),
+    "dim_product": ("prepare_sources/catalog", "select_portfolio/product_metrics", _PORTFOLIO),
+    "dim_supplier": ("dim_product/suppliers",),
+    "dim_category": ("dim_product/categories",),
+    "final_fact": ("weekly_fact/fact", "dim_product/products", *_ENRICHED),
+    "publish_star": (*_ENRICHED, "final_fact/products", "dim_calendar/calendar", "final_fact/fact"),
+}
+STAGES = tuple(_INPUTS)
 
 
 @dataclass(frozen=True)
@@ -68,58 +73,67 @@ class MartRun:
 
     def select_portfolio(self) -> DataFrame:
         """Measure every product and choose the portfolio."""
-        inputs = self.workspace.read(*_PREPARED)
-        return stages.select_portfolio(*inputs, self.workspace, self.settings, self.strategy)
+        prepared = self._inputs("select_portfolio")
+        return stages.select_portfolio(*prepared, self.workspace, self.settings, self.strategy)
 
     def weekly_fact(self) -> DataFrame:
         """Build the weekly fact of actuals and forecasts."""
-        inputs = self.workspace.read(*_PREPARED)
-        return stages.weekly_fact(*inputs, self.workspace, self.settings, self._products())
+        *prepared, portfolio = self._inputs("weekly_fact")
+        return stages.weekly_fact(*prepared, self.workspace, self.settings, self._scope(portfolio))
 
     def dim_calendar(self) -> DataFrame:
         """Build the weekly calendar with its campaigns."""
-        (weeks,) = self.workspace.read("weekly_fact/fact")
+        (weeks,) = self._inputs("dim_calendar")
         return stages.dim_calendar(weeks, self.workspace, self.settings)
 
     def dim_product(self) -> DataFrame:
         """Build the product dimension, and number its categories and suppliers."""
-        inputs = self.workspace.read(_CATALOG, "select_portfolio/product_metrics")
-        return stages.dim_product(*inputs, self.workspace, self._products())
+        catalog, metrics, portfolio = self._inputs("dim_product")
+        return stages.dim_product(catalog, metrics, self.workspace, self._scope(portfolio))
 
     def dim_supplier(self) -> DataFrame:
         """Add tax id, location, type and delivery terms to the suppliers."""
-        (suppliers,) = self.workspace.read("dim_product/suppliers")
+        (suppliers,) = self._inputs("dim_supplier")
         directory = self.sources.supplier_directory
         return stages.dim_supplier(suppliers, directory, self.workspace, self.settings)
 
     def dim_category(self) -> DataFrame:
         """Add family, format and display order to the categories."""
-        (categories,) = self.workspace.read("dim_product/categories")
+        (categories,) = self._inputs("dim_category")
         return stages.dim_category(categories, self.sources.category_attributes, self.workspace)
 
     def final_fact(self) -> DataFrame:
         """Give the fact its dimension keys and the products their price."""
-        inputs = self.workspace.read(
-            "weekly_fact/fact",
-            "dim_product/products",
-            "dim_category/categories",
-            "dim_supplier/suppliers",
-        )
-        return stages.final_fact(*inputs, self.workspace)
+        return stages.final_fact(*self._inputs("final_fact"), self.workspace)
 
     def publish_star(self) -> DataFrame:
         """Check the five tables and load them under their names."""
-        tables = self.workspace.read(
-            "dim_category/categories",
-            "dim_supplier/suppliers",
-            "final_fact/products",
-            "dim_calendar/calendar",
-            "final_fact/fact",
-        )
-        return publishing.publish_star(Star(*tables), self.workspace, self.settings, self.namespace)
-
-    def _products(self) -> DataFrame | None:
-        if self.products is not None or self.whole_catalog:
-            return self.products
-        (portfolio,) = self.workspace.read("select_portfolio/portfolio")
-        return portfolio
+        star = Star(*self._inputs("publish_star"))
+        return publishing.publish_star(star, self.workspace, self.settings, self.namespace)
+
+    def _inputs(self, stage: str) -> list[DataFrame]:
+        inputs = self.workspace.read(*_INPUTS[stage])
+        self._require_current(stage)
+        return inputs
+
+    def _require_current(self, stage: str) -> None:
+        """Stop if anything that ``stage`` builds on is older than its own inputs.
+
+        Surrogate keys move between runs, so stale outputs could pass every key check and still
+        give products the wrong supplier.
+        """
+        finished_at = cache(self.workspace.finished_at)
+        unchecked = _sources_of(stage)
+        while unchecked:
+            built = unchecked.pop()
+            for source in _sources_of(built):
+                if not finished_at(source) or finished_at(source) > finished_at(built):
+                    raise MissingInputError(f"{source} has run since {built}; run {built} again")
+                unchecked.add(source)
+
+    def _scope(self, portfolio: DataFrame) -> DataFrame | None:
+        return self.products if self.whole_catalog or self.products is not None else portfolio
+
+
+def _sources_of(stage: str) -> set[str]:
+    return {output.split("/")[0] for output in _INPUTS[stage]}

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ class StageOutputs:
         self._spark = spark
         self._folder = folder
         self._read_back: dict[str, DataFrame] = {}
-        self.manifest: dict[str, dict] = {}
+        self.entries: dict[str, dict] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """An output of this stage as it was written."""
@@ -34,7 +35,7 @@ class StageOutputs:
         """Replace the output ``name`` and return it as read back."""
         path = files.join(self._folder, name)
         write_table(frame, path, file_format)
-        self.manifest[name] = {"format": file_format, "schema": frame.schema.jsonValue()}
+        self.entries[name] = {"format": file_format, "schema": frame.schema.jsonValue()}
         self._read_back[name] = read_table(self._spark, path, file_format, frame.schema)
         return self[name]
 
@@ -67,7 +68,13 @@ class Workspace:
         files.write_marker(self.spark, manifest, "{}")
         outputs = StageOutputs(self.spark, files.join(self.folder, stage))
         yield outputs
-        files.write_marker(self.spark, manifest, json.dumps(outputs.manifest))
+        finished = {"finished_at": datetime.now(UTC).isoformat(), "outputs": outputs.entries}
+        files.write_marker(self.spark, manifest, json.dumps(finished))
+
+    def finished_at(self, stage: str) -> datetime | None:
+        """When the stage's present outputs were completed, or None if it has none."""
+        moment = self._manifest(stage).get("finished_at")
+        return moment and datetime.fromisoformat(moment)
 
     def read(self, *outputs: str) -> list[DataFrame]:
         """Read outputs named ``<stage>/<output>``, or stop and name all that are missing."""
@@ -79,10 +86,13 @@ class Workspace:
             )
         return list(found.values())
 
+    def _manifest(self, stage: str) -> dict:
+        text = files.read_marker(self.spark, files.join(self.folder, stage, _MANIFEST))
+        return json.loads(text or "{}")
+
     def _find(self, output: str) -> DataFrame | None:
         stage, name = output.split("/")
-        manifest = files.read_marker(self.spark, files.join(self.folder, stage, _MANIFEST))
-        entry = json.loads(manifest or "{}").get(name)
+        entry = self._manifest(stage).get("outputs", {}).get(name)
         path = files.join(self.folder, output)
         if entry is None or not files.exists(self.spark, path):
             return None

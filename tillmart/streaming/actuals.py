@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillmart.errors import MissingInputError
 from tillmart.functions.arithmetic import or_zero, sum_units, to_steps, value_of
 from tillmart.functions.sql import derive, one_of, summarize
 from tillmart.functions.weeks import week_start, year_week_key
@@ -34,11 +35,12 @@ class WeeklyActuals:
     """Weekly actuals in ``folder`` that always equal a rebuild from all loads applied so far."""
 
     def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
-        spark = catalog.sparkSession
+        self._spark = catalog.sparkSession
         self._catalog = catalog
         self._period = period
-        self._log = ReportLog(spark, folder, SALES_REPORT, "sale_date")
-        self._table = SnapshotTable(spark, files.join(folder, "weeks"))
+        self._log = ReportLog(self._spark, folder, SALES_REPORT, "sale_date")
+        self._table = SnapshotTable(self._spark, files.join(folder, "weeks"))
+        self._unfinished = files.join(folder, "_unfinished_load")
 
     def apply_load(self, raw_history: DataFrame, load: int) -> None:
         """Merge in the raw rows of load number ``load``; after a stop, apply that load again.
@@ -47,24 +49,29 @@ class WeeklyActuals:
         its day's report; all other weeks keep their stored totals. Prices then follow from the
         weekly totals, which revalues both years of a product whose mean price has moved.
         """
+        unfinished = files.read_marker(self._spark, self._unfinished)
+        if unfinished and unfinished != str(load):
+            raise MissingInputError(f"Load {unfinished} was interrupted; apply it again first")
+        files.write_marker(self._spark, self._unfinished, str(load))
         months = self._log.record(sales_reports(raw_history, self._period), load)
-        has_table = self._table.current_path() is not None
-        if has_table and not months:
-            return
+        if months or not self._table.current_path():
+            self._table.commit(self._table.draft(self._merged(months)))
+        files.write_marker(self._spark, self._unfinished, "")
+
+    def read(self) -> DataFrame:
+        """The stored table. ``last_load`` is the latest load among a week's winning reports."""
+        return self._table.read().selectExpr(*_COLUMNS)
+
+    def _merged(self, months: Sequence[date]) -> DataFrame:
         weeks = self._weekly_totals(self._log.in_months(months))
-        if has_table:
+        if self._table.current_path():
             untouched = self._table.read().where(f"NOT {one_of(month_of('week_start'), months)}")
             weeks = weeks.unionByName(untouched.selectExpr(*_WEEK, *_TOTALS))
-        valued = derive(
+        return derive(
             with_unit_price(weeks, self._catalog, self._period),
             year_week_key=year_week_key("week_start"),
             actual_value=value_of("actual_units", "unit_price"),
         )
-        self._table.commit(self._table.draft(valued))
-
-    def read(self) -> DataFrame:
-        """The stored table. ``last_load`` is the latest load among a week's winning reports."""
-        return self._table.read().selectExpr(*_COLUMNS)
 
     @staticmethod
     def _weekly_totals(logged: DataFrame) -> DataFrame:
