@@ -4,6 +4,7 @@ import pytest
 
 from tests.tables import assert_matches_sql
 from tillmart import Keep, Mart, Workspace
+from tillmart.analysis.details import product_detail
 from tillmart.errors import ConfigurationError, MissingInputError, ValidationError
 from tillmart.functions.sql import derive
 from tillmart.plans import publishing, views
@@ -38,22 +39,36 @@ def test_a_view_gives_the_same_rows_in_spark_as_in_duckdb(spark, warehouse, awkw
 
 
 def test_views_have_the_types_of_their_dataframes(spark, mart, warehouse):
+    images = mart.sources.product_images
+    detail = product_detail(mart.product_week_yoy, mart.product_records, images)
     for view, layer in [
         ("product_week_yoy_classified", mart.classified_weeks),
-        ("product_records", mart.product_records),
+        ("product_detail", detail),
         ("supplier_ranking", mart.supplier_ranking),
         ("forecast_product", mart.forecast_products),
     ]:
         assert spark.table(f"test_views.{view}").dtypes == layer.dtypes
 
 
-def test_views_follow_the_star_when_it_is_published_again(spark, star, warehouse):
+@pytest.mark.parametrize("view", ["sales_base", "product_week_yoy_classified", "product_detail"])
+def test_a_filter_on_one_product_reaches_every_scan_of_the_fact(
+    spark, spark_setting, warehouse, view, capsys
+):
+    with spark_setting("spark.sql.maxMetadataStringLength", 1000):
+        spark.sql(f"SELECT * FROM test_views.{view} WHERE product_id = 'RETURNS'").explain()
+    plan = capsys.readouterr().out.splitlines()
+    scans = [line for line in plan if "FileScan" in line and "fact_ventas" in line]
+    assert scans and all("EqualTo(product_id,RETURNS)" in scan for scan in scans)
+
+
+def test_views_follow_the_star_when_it_is_published_again(spark, star, warehouse, tmp_path):
     def products_in_view():
         return spark.sql("SELECT DISTINCT product_id FROM test_views.product_ranking").count()
 
     before = products_in_view()
     one_product = star._replace(fact=star.fact.where("product_id = 'RETURNS'"))
-    publishing.load_star(one_product, warehouse, DEFAULTS)
+    another_folder = publishing.star_warehouse(Workspace(spark, tmp_path), warehouse.namespace)
+    publishing.load_star(one_product, another_folder, DEFAULTS)
     assert products_in_view() == 1
     publishing.load_star(star, warehouse, DEFAULTS)
     assert products_in_view() == before > 1

@@ -1,8 +1,17 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.tables import assert_matches_sql, duckdb_over, write_sources
+from tests.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_over,
+    rows_of,
+    stated_rows,
+    write_sources,
+)
 from tillmart import queries
 from tillmart.operators.ordering import ROWS_PER_WINDOW_SETTING
 from tillmart.plans import definitions
@@ -11,17 +20,40 @@ QUERIES = queries.by_name()
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, awkward_folder):
+    """The selected queries, run a few at a time: on small tables each leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, awkward_folder)
+        return result, rows_of(result)
+
+    tests = (item for item in request.session.items if "running" in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & definitions.names()))
-def test_query_matches_its_sql(spark, awkward_folder, awkward_db, name, capsys):
-    result = QUERIES[name](spark, awkward_folder)
-    assert_matches_sql(result, awkward_db, name)
+def test_query_matches_its_sql(running, awkward_db, name, capsys):
+    result, rows = running[name].result()
+    assert_same_rows(rows, stated_rows(awkward_db, name))
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
 @pytest.mark.parametrize(
-    "name", ["candidate_pools", "dim_category", "filtered_ranking", "supplier_rank_movement"]
+    "name",
+    [
+        "candidate_pools",
+        "category_benchmark",
+        "dim_category",
+        "filtered_ranking",
+        "stream_intake_audit",
+        "supplier_rank_movement",
+    ],
 )
 def test_query_matches_when_planned_for_large_tables(
     spark, spark_setting, awkward_folder, awkward_db, name

@@ -1,5 +1,7 @@
 WITH weeks AS (
-    SELECT *, product_id AS id FROM $long_fact
+    SELECT product_id AS id, year_label, week_number, scenario, year_week_key,
+           units, sales_value, units_adjusted, sales_value_adjusted
+    FROM $long_fact
 ), comparison AS (
     $_compared
 )
@@ -16,4 +18,4 @@ SELECT product_id, product_name, brand, category, supplier, year_label, week_num
        CAST(sales_value_adjusted_prior AS DECIMAL(18, 4)) AS sales_value_adjusted_prior,
        CAST(sales_value_adjusted_change AS DECIMAL(18, 4)) AS sales_value_adjusted_change,
        sales_value_adjusted_growth
-FROM comparison JOIN $product_attributes USING (product_id)
+FROM comparison JOIN $product_attributes ON product_id = id

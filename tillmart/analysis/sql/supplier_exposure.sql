@@ -10,7 +10,7 @@ WITH totals AS (
            CAST(sum(if(class_order = 2, value_ty, 0)) AS DECIMAL(28, 4)) AS leader_at_risk_value,
            CAST(sum(if(class_order = 4, value_ty, 0)) AS DECIMAL(28, 4)) AS lagging_value,
            CAST(sum(if(class_order IN (2, 4), value_ty, 0)) AS DECIMAL(28, 4)) AS at_risk_value
-    FROM $product_standings JOIN $product_attributes USING (product_id)
+    FROM $product_records
     WHERE rank_ty IS NOT NULL
     GROUP BY provider_id
 )

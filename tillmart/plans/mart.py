@@ -94,12 +94,12 @@ class Mart:
     @shared_property
     def history(self) -> DataFrame:
         """The winning sales report per product and day."""
-        return self.in_catalog(self._history_days)
+        return self.in_catalog(self.history_days)
 
     @shared_property
     def forecast(self) -> DataFrame:
         """The three scenarios' units side by side per product and day."""
-        return self.in_catalog(self._forecast_days)
+        return self.in_catalog(self.forecast_days)
 
     @shared_property
     def forecast_reports(self) -> DataFrame:
@@ -114,19 +114,22 @@ class Mart:
     # after they have aggregated, which spares a join of the daily rows.
 
     @shared_property
-    def _history_days(self) -> DataFrame:
+    def history_days(self) -> DataFrame:
+        """``history`` before it is matched to the catalog."""
         reports = preparation.history_reports(self._raw_history, self.period)
         days = preparation.settle_history(reports).drop("n_reports")
         return stash(days) if Keep.DAYS in self._keep else days
 
     @shared_property
-    def _sales_days(self) -> DataFrame:
+    def sales_days(self) -> DataFrame:
+        """``history_days`` for readers of units and price alone, with less to shuffle."""
         if Keep.DAYS in self._keep:
-            return self._history_days
+            return self.history_days
         return preparation.settle_history(preparation.sales_reports(self._raw_history, self.period))
 
     @shared_property
-    def _forecast_days(self) -> DataFrame:
+    def forecast_days(self) -> DataFrame:
+        """``forecast`` before it is matched to the catalog."""
         settled = preparation.settle_scenarios(self.forecast_reports.drop("cluster_id"))
         return preparation.combine_scenarios(settled, details=())
 
@@ -136,29 +139,29 @@ class Mart:
     def sales_metrics(self) -> DataFrame:
         """Annual totals and weekly volatility per product."""
         rules = self.settings.profile
-        return self.in_catalog(metrics.sales_metrics(self._sales_days, self.period, rules))
+        return self.in_catalog(metrics.sales_metrics(self.sales_days, self.period, rules))
 
     @shared_property
     def annual_metrics(self) -> DataFrame:
         """``sales_metrics`` with the cluster that the history usually reports."""
-        sales = metrics.sales_metrics(self._history_days, self.period, self.settings.profile)
-        return self.in_catalog(metrics.with_sales_cluster(sales, self._history_days))
+        sales = metrics.sales_metrics(self.history_days, self.period, self.settings.profile)
+        return self.in_catalog(metrics.with_sales_cluster(sales, self.history_days))
 
     @shared_property
     def forecast_uplift(self) -> DataFrame:
         """``sales_metrics`` with the forecast's totals and uplift."""
-        return metrics.with_forecast_uplift(*self.layers(Mart.sales_metrics, Mart._forecast_days))
+        return metrics.with_forecast_uplift(*self.layers(Mart.sales_metrics, Mart.forecast_days))
 
     @shared_property
     def described_products(self) -> DataFrame:
         """``annual_metrics`` with each product's names, final cluster and final price."""
-        inputs = self.layers(Mart._history_days, Mart.catalog)
+        inputs = self.layers(Mart.history_days, Mart.catalog)
         return metrics.described_products(*inputs, self.settings)
 
     @shared_property
     def product_metrics(self) -> DataFrame:
         """The table that portfolio selection runs on."""
-        inputs = self.layers(Mart.described_products, Mart._forecast_days)
+        inputs = self.layers(Mart.described_products, Mart.forecast_days)
         return metrics.product_metrics(*inputs, self.settings.profile)
 
     @shared_property
@@ -171,7 +174,7 @@ class Mart:
     @shared_property
     def priced_weeks(self) -> DataFrame:
         """Units per product and week with the product's price: the fact at its narrowest."""
-        sales, forecast, catalog = self.layers(Mart._sales_days, Mart._forecast_days, Mart.catalog)
+        sales, forecast, catalog = self.layers(Mart.sales_days, Mart.forecast_days, Mart.catalog)
         weeks = fact.with_unit_price(fact.weekly_units(sales, forecast), catalog, self.period)
         return stash(weeks) if Keep.WEEKS in self._keep else weeks
 

@@ -40,7 +40,7 @@ def load_star(star: Star, warehouse: Warehouse, settings: Settings, check: bool
     if check:
         require_passed(check_keys(written))
     if any(map(warehouse.has, views.SUMMARY_TABLES)):
-        staged |= warehouse.stage(views.summary_tables(written, settings.period))
+        staged |= warehouse.stage(views.summary_tables(written, settings))
     warehouse.publish(staged)
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.analysis.products import product_attributes
+from tillmart.analysis import products
 from tillmart.analysis.rankings import rank_by_value, supplier_ranks
 from tillmart.analysis.scenarios import annual_totals, scenario_weeks
 from tillmart.concurrency import together
@@ -13,7 +13,7 @@ from tillmart.errors import ConfigurationError
 from tillmart.functions.arithmetic import sum_money
 from tillmart.functions.sql import literal, union_all
 from tillmart.plans import definitions
-from tillmart.settings import Period, Settings
+from tillmart.settings import Settings
 from tillmart.sources.schemas import PRIMARY_KEYS, PRODUCT_IMAGES, Star
 from tillmart.sources.scratch import checkpoint
 from tillmart.sources.warehouse import Warehouse
@@ -36,22 +36,40 @@ VIEWS = {
     "scenario_summary": "total_value_ny",
 }
 
-SUMMARY_TABLES = ("product_attributes", "product_ranks", "supplier_ranks")
+SUMMARY_TABLES = (
+    "product_attributes",
+    "product_ranks",
+    "product_records",
+    "supplier_ranks",
+    "category_benchmark",
+)
 
 
-def summary_tables(star: Star, period: Period) -> dict[str, DataFrame]:
-    """What the views read as stored tables, so that no dashboard query has to rank the catalog.
+def summary_tables(star: Star, settings: Settings) -> dict[str, DataFrame]:
+    """The annual figures that views read as stored tables. They are replaced whenever the star is.
 
-    They depend on the star alone, not on any threshold, and are replaced whenever it is.
+    With them no dashboard query ranks the catalog, and one on a single product reads only its rows.
     """
-    weeks = scenario_weeks(star.fact.join(F.broadcast(star.calendar), "year_week_key"), period)
+    spark, period = star.fact.sparkSession, settings.period
+    weeks = star.calendar.select("year_week_key", "year_label", "week_number", "week_start")
+    fact = star.fact.join(F.broadcast(weeks), "year_week_key")
     totals, attributes = together(
-        weeks.sparkSession,
-        lambda: checkpoint(annual_totals(weeks)),
-        lambda: product_attributes(star.products, star.categories, star.suppliers),
+        spark,
+        lambda: checkpoint(annual_totals(scenario_weeks(fact, period))),
+        lambda: products.product_attributes(star.products, star.categories, star.suppliers),
     )
-    ranks = rank_by_value(totals, "product_id"), supplier_ranks(totals, attributes, star.suppliers)
-    return dict(zip(SUMMARY_TABLES, (attributes, *ranks), strict=True))
+    ranks, suppliers, benchmark = together(
+        spark,
+        lambda: rank_by_value(totals, "product_id"),
+        lambda: supplier_ranks(totals, attributes, star.suppliers),
+        lambda: products.category_benchmark(fact, star.products, period),
+    )
+    campaigns = products.top_campaign(fact, star.calendar, settings)
+    records = products.product_records(
+        attributes, products.product_standings(ranks, period, settings.classes), campaigns
+    )
+    tables = (attributes, ranks, records, suppliers, benchmark)
+    return dict(zip(SUMMARY_TABLES, tables, strict=True))
 
 
 def publish_views(
@@ -64,7 +82,7 @@ def publish_views(
     """
     if namespace.lower() == warehouse.namespace.lower():
         raise ConfigurationError("The views need a namespace apart from the star's tables")
-    companions = {PRODUCT_IMAGES.name: images, **summary_tables(warehouse.star(), settings.period)}
+    companions = {PRODUCT_IMAGES.name: images, **summary_tables(warehouse.star(), settings)}
     warehouse.publish(warehouse.stage(companions))
     tables = [*PRIMARY_KEYS, *companions]
 

@@ -40,7 +40,8 @@ def admit_candidates(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def select_portfolio(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 2 and return the balanced portfolio with each product's entry reason."""
-    inputs = Mart.read(spark, folder, settings).layers(Mart.history, Mart.forecast, Mart.catalog)
+    mart = Mart.read(spark, folder, settings)
+    inputs = mart.layers(Mart.history_days, Mart.forecast_days, Mart.catalog)
     return stages.select_portfolio(*inputs, Workspace.scratch(spark), settings)
 
 

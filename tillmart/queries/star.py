@@ -1,4 +1,7 @@
-"""The weekly star: its calendar, dimensions and fact, and its publication."""
+"""The weekly star: its calendar, dimensions and fact, and its publication.
+
+Each query that publishes has a ``scratch_`` namespace of its own, and never replaces the real star.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +14,6 @@ from tillmart.sources.raw import Sources
 from tillmart.sources.scratch import checkpoint
 from tillmart.sources.workspace import Workspace
 
-# One-off results publish under these names, so that they never replace the real star or its views.
-SCRATCH_STAR = "scratch_star"
-SCRATCH_VIEWS = "scratch_analytics"
-SCRATCH_PORTFOLIO = "scratch_portfolio"
-
 
 def business_weeks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every reported day with the keys, label and length of its business week."""
@@ -57,7 +55,8 @@ def weekly_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def weekly_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 3 for the whole catalog and return the weekly fact."""
-    inputs = Mart.read(spark, folder, settings).layers(Mart.history, Mart.forecast, Mart.catalog)
+    mart = Mart.read(spark, folder, settings)
+    inputs = mart.layers(Mart.sales_days, Mart.forecast_days, Mart.catalog)
     return stages.weekly_fact(*inputs, Workspace.scratch(spark), settings)
 
 
@@ -103,16 +102,17 @@ def final_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 def publish_star(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 9 for the whole catalog and return what each published table holds."""
     star = Mart.read(spark, folder, settings, keep=Keep.BOTH).star
-    return publishing.publish_star(star, Workspace.scratch(spark), settings, SCRATCH_STAR)
+    return publishing.publish_star(star, Workspace.scratch(spark), settings, "scratch_star")
 
 
 def publish_views(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the star and its twelve views, and return each view's size and control total."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    warehouse = publishing.star_warehouse(Workspace.scratch(spark), SCRATCH_STAR)
+    warehouse = publishing.star_warehouse(Workspace.scratch(spark), "scratch_viewed_star")
     publishing.load_star(mart.star, warehouse, settings)
-    views.publish_views(warehouse, mart.sources.product_images, settings, SCRATCH_VIEWS)
-    return views.view_totals(spark, SCRATCH_VIEWS)
+    namespace = "scratch_views"
+    views.publish_views(warehouse, mart.sources.product_images, settings, namespace)
+    return views.view_totals(spark, namespace)
 
 
 def run_portfolio_mart(
@@ -120,6 +120,6 @@ def run_portfolio_mart(
 ) -> DataFrame:
     """Run all nine stages for the selected portfolio and return the published fact."""
     sources = Sources.in_folder(spark, folder)
-    run = MartRun(sources, Workspace.scratch(spark), settings, SCRATCH_PORTFOLIO)
+    run = MartRun(sources, Workspace.scratch(spark), settings, "scratch_portfolio")
     run.run()
     return run.published_star().fact

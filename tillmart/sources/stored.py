@@ -42,8 +42,13 @@ class SnapshotTable:
             return read_table(self._spark, path)
         raise MissingInputError(f"No table has been written to {self._folder}")
 
+    def draft_path(self) -> str:
+        """The folder of the older snapshot, which the next draft overwrites."""
+        _, path = min(self._slots())
+        return path
+
     def draft(self, frame: DataFrame) -> Draft:
-        """Write ``frame`` over the older of the two snapshots."""
+        """Write ``frame`` as the next snapshot."""
         (_, path), (generation, _) = sorted(self._slots())
         write_table(frame, path)
         return Draft(path, generation + 1, read_table(self._spark, path, schema=frame.schema))

@@ -1,5 +1,6 @@
 """Named tables in the session's catalog that are replaced without ever being partial."""
 
+import json
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,7 +15,7 @@ from tillmart.sources.stored import Draft, SnapshotTable
 
 
 class Warehouse:
-    """The Parquet tables of one namespace, with their files under ``<folder>/<namespace>``.
+    """The Parquet tables of one namespace. New contents go under ``<folder>/<namespace>``.
 
     A table is replaced by pointing its catalog entry at a finished snapshot, in a single step.
     """
@@ -33,25 +34,18 @@ class Warehouse:
 
     def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
         """Write the tables' next contents beside their present ones, where no reader sees them."""
-        for name in filter(self._is_registered, filter(self.has, tables)):
-            # A run that stopped while publishing may have left the entry on the older snapshot,
-            # which is the one about to be overwritten.
-            self._register_current(name)
-        writes = (partial(self._snapshots(name).draft, rows) for name, rows in tables.items())
+        writes = (partial(self._draft, name, rows) for name, rows in tables.items())
         return dict(zip(tables, together(self.spark, *writes), strict=True))
 
     def publish(self, staged: Mapping[str, Draft]) -> None:
         """Make staged rows the contents of their tables, in order."""
-        for name, draft in staged.items():
-            if self._is_registered(name) and self._read(name).dtypes != draft.rows.dtypes:
-                raise ValidationError(f"{self._qualified(name)} has other columns; drop it first")
         for name, draft in staged.items():
             self._snapshots(name).commit(draft)
             self._register(name, draft.path, draft.rows)
 
     def has(self, name: str) -> bool:
-        """Whether the table has been published in this folder."""
-        return self._snapshots(name).current_path() is not None
+        """Whether the table has been published, from this folder or another."""
+        return self._is_registered(name) or self._snapshots(name).current_path() is not None
 
     def star(self) -> Star:
         """The star as the catalog has it. A session without a metastore learns of it here."""
@@ -60,7 +54,18 @@ class Warehouse:
         for name in PRIMARY_KEYS:
             if not self._is_registered(name):
                 self._register_current(name)
-        return Star(*map(self._read, PRIMARY_KEYS))
+        return Star(*(self.spark.table(self._qualified(name)) for name in PRIMARY_KEYS))
+
+    def _draft(self, name: str, rows: DataFrame) -> Draft:
+        if self._is_registered(name):
+            table = self._qualified(name)
+            if self.spark.table(table).dtypes != rows.dtypes:
+                raise ValidationError(f"{table} exists with other columns; drop it first")
+            # A run that stopped while publishing may have left the entry on the older snapshot,
+            # which is the one about to be overwritten.
+            if self._location(name) == self._snapshots(name).draft_path():
+                self._register_current(name)
+        return self._snapshots(name).draft(rows)
 
     def _register_current(self, name: str) -> None:
         snapshots = self._snapshots(name)
@@ -78,8 +83,9 @@ class Warehouse:
     def _is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.table(self._qualified(name))
+    def _location(self, name: str) -> str:
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON")
+        return json.loads(description.first()[0])["location"]
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"

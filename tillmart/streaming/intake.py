@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import or_zero
 from tillmart.functions.cleaning import clean_id
 from tillmart.functions.sql import derive, first_match, literal, summarize
+from tillmart.operators.lookups import is_small
 from tillmart.operators.preparation import is_reported_day
 from tillmart.settings import Period
 from tillmart.sources import files
@@ -25,19 +27,22 @@ _COUNTS = ("n_rows", *_OUTCOMES, "n_late")
 
 
 def intake_counts(raw_history: DataFrame, catalog: DataFrame, period: Period) -> DataFrame:
-    """Per load date, the rows by outcome, and the accepted ones that came over a day late.
-
-    Rows are counted per id before the catalog is consulted, so a busy product cannot skew the join.
-    """
-    tallies = summarize(
-        raw_history,
-        ["product_id", "date(loaded_at) AS load_date", f"{is_reported_day(period)} AS in_period"],
-        n="count(*)",
-        late="count_if(datediff(date(loaded_at), sale_date) > 1)",
-    )
-    looked_up = derive(tallies, product_id=clean_id("product_id")).join(
-        catalog.selectExpr("product_id", "true AS listed"), "product_id", "left"
+    """Per load date, the rows by outcome, and the accepted ones that came over a day late."""
+    rows = raw_history.selectExpr(
+        "product_id",
+        "date(loaded_at) AS load_date",
+        f"{is_reported_day(period)} AS in_period",
+        "1 AS n",
+        "if(datediff(date(loaded_at), sale_date) > 1, 1, 0) AS late",
     )
+    listed = catalog.selectExpr("product_id", "true AS listed")
+    if is_small(listed):
+        listed = F.broadcast(listed)
+    else:
+        # Counting per id and load date first keeps a busy product from skewing the join.
+        alike = ["product_id", "load_date", "in_period"]
+        rows = summarize(rows, alike, n="sum(n)", late="sum(late)")
+    looked_up = derive(rows, product_id=clean_id("product_id")).join(listed, "product_id", "left")
     outcome = first_match((test, literal(name)) for name, test in _OUTCOMES.items())
     return summarize(
         derive(looked_up, outcome=outcome),
