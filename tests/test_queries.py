@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,7 +13,7 @@ from tests.tables import (
     stated_rows,
     write_sources,
 )
-from tillmart import queries
+from tillmart import Mart, queries
 from tillmart.operators.ordering import ROWS_PER_WINDOW_SETTING
 from tillmart.plans import definitions
 
@@ -94,3 +95,20 @@ def test_a_query_on_this_year_reads_only_its_dates_and_columns(
     (scan,) = [line for line in plan if "FileScan" in line and "daily_history" in line]
     assert "GreaterThanOrEqual(sale_date,2024-01-01)" in scan
     assert "cluster_id" not in scan
+
+
+def test_large_daily_tables_are_shuffled_twice_on_their_way_to_annual_totals(
+    spark, spark_setting, awkward_folder, capsys
+):
+    with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        Mart.read(spark, awkward_folder).matched_totals.explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert sorted(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)) == [
+        "product_id",  # the settled days
+        "product_id",  # the catalog
+        "product_id, forecast_date",
+        "product_id, sale_date",
+    ]
+    assert plan.count("FileScan") == 5
+    # Only the catalog is filtered on its clean id; no daily row has its id cleaned twice.
+    assert len(re.findall(r"- Filter .*RLIKE", plan)) == 1

@@ -34,6 +34,28 @@ RANK_UP = "Sube posiciones"
 RANK_DOWN = "Baja posiciones"
 RANK_SAME = "Mantiene posición"
 
+# Why a product enters the portfolio, by selection step; then where the Pareto strategy differs.
+ENTRY_REASONS = {
+    1: "Core valor {this_year}",
+    2: "Crecimiento YoY",
+    3: "Oportunidad forecast {next_year}",
+    4: "Producto estable",
+    5: "Producto estacional/irregular",
+    6: "Producto a revisar",
+    7: "Cobertura categoría top",
+    8: "Cobertura proveedor top",
+    9: "Relleno por valor controlado",
+    10: "Relleno por valor ampliado",
+    11: "Relleno final relajado",
+}
+PARETO_ENTRY_REASONS = {
+    1: "Core Pareto valor {this_year}",
+    6: "Cobertura categoría",
+    7: "Cobertura clúster",
+    8: "Cobertura proveedor",
+    9: "Relleno por valor",
+}
+
 # Supplier types.
 NATIONAL_MAKER = "Fabricante nacional"
 NATIONAL_DISTRIBUTOR = "Distribuidor nacional"

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillmart import labels
 from tillmart.functions.arithmetic import comparable
 from tillmart.functions.sql import derive, literal, record, rows_of
-from tillmart.settings import SelectionRules, Settings
+from tillmart.settings import Period, SelectionRules, Settings
 
 GROWTH = comparable("units_growth_ty")
 UPLIFT = comparable("forecast_growth")
@@ -76,49 +78,44 @@ def shortlists(
     low, mid = value_at[rules.low_value_pct], value_at[rules.mid_value_pct]
     stable, high = value_at[rules.stable_value_pct], value_at[rules.high_value_pct]
     cv, peak_share = comparable("cv"), comparable("peak_share")
-    return [
-        Step(1, f"Core valor {settings.period.this_year}", "value_ty > 0", limit=rules.core_limit),
-        Step(
-            2,
-            "Crecimiento YoY",
-            f"units_ly > 0 AND units_ty > 0 AND {GROWTH} > {literal(rules.min_growth)} "
-            f"AND value_ty BETWEEN {mid} AND {high}",
-            [f"-{GROWTH}", "-value_ty"],
-            rules.growth_limit,
-        ),
-        Step(
-            3,
-            f"Oportunidad forecast {settings.period.next_year}",
-            f"units_ty > 0 AND base_units_ny > 0 AND value_ty >= {low} "
-            f"AND {UPLIFT} > {literal(rules.min_forecast_growth)}",
-            [f"-{UPLIFT}", "-base_units_ny", "-value_ty"],
-            rules.forecast_limit,
-        ),
-        Step(
-            4,
-            "Producto estable",
-            f"active_weeks >= {settings.profile.stable_min_weeks} AND value_ty >= {stable} "
-            "AND cv IS NOT NULL",
-            [cv, "-value_ty"],
-            rules.stable_limit,
-        ),
-        Step(
-            5,
-            "Producto estacional/irregular",
-            f"profile = {literal(labels.SEASONAL)} AND value_ty >= {low}",
-            [f"-{peak_share}", f"-{cv}", "-value_ty"],
-            rules.seasonal_limit,
-        ),
-        Step(
-            6,
-            "Producto a revisar",
-            f"units_ty > 0 AND value_ty >= {mid} "
-            f"AND ({GROWTH} <= {literal(rules.review_max_growth)} "
-            f"OR {UPLIFT} <= {literal(rules.review_max_forecast_growth)})",
-            ["-value_ty", GROWTH, UPLIFT],
-            rules.review_limit,
-        ),
-    ]
+    step = partial(_step, settings.period)
+    core = step(1, test="value_ty > 0", limit=rules.core_limit)
+    growing = step(
+        2,
+        test=f"units_ly > 0 AND units_ty > 0 AND {GROWTH} > {literal(rules.min_growth)} "
+        f"AND value_ty BETWEEN {mid} AND {high}",
+        order=[f"-{GROWTH}", "-value_ty"],
+        limit=rules.growth_limit,
+    )
+    promising = step(
+        3,
+        test=f"units_ty > 0 AND base_units_ny > 0 AND value_ty >= {low} "
+        f"AND {UPLIFT} > {literal(rules.min_forecast_growth)}",
+        order=[f"-{UPLIFT}", "-base_units_ny", "-value_ty"],
+        limit=rules.forecast_limit,
+    )
+    steady = step(
+        4,
+        test=f"active_weeks >= {settings.profile.stable_min_weeks} AND value_ty >= {stable} "
+        "AND cv IS NOT NULL",
+        order=[cv, "-value_ty"],
+        limit=rules.stable_limit,
+    )
+    seasonal = step(
+        5,
+        test=f"profile = {literal(labels.SEASONAL)} AND value_ty >= {low}",
+        order=[f"-{peak_share}", f"-{cv}", "-value_ty"],
+        limit=rules.seasonal_limit,
+    )
+    to_review = step(
+        6,
+        test=f"units_ty > 0 AND value_ty >= {mid} "
+        f"AND ({GROWTH} <= {literal(rules.review_max_growth)} "
+        f"OR {UPLIFT} <= {literal(rules.review_max_forecast_growth)})",
+        order=["-value_ty", GROWTH, UPLIFT],
+        limit=rules.review_limit,
+    )
+    return [core, growing, promising, steady, seasonal, to_review]
 
 
 def in_leading_category(rules: SelectionRules) -> str:
@@ -126,23 +123,19 @@ def in_leading_category(rules: SelectionRules) -> str:
     return f"category_position <= {rules.eligible_categories}"
 
 
-def completion_steps(rules: SelectionRules) -> list[Step]:
+def completion_steps(period: Period, rules: SelectionRules) -> list[Step]:
     """Steps 7 to 11: cover the leading groups, then fill by value in three widening passes."""
-    eligible = in_leading_category(rules)
+    step, eligible = partial(_step, period), in_leading_category(rules)
+    leading_supplier = f"supplier_position <= {rules.covered_suppliers}"
     return [
-        Step(
-            7,
-            "Cobertura categoría top",
-            f"category_position <= {rules.covered_categories}",
-            covers="category",
-        ),
-        Step(
-            8,
-            "Cobertura proveedor top",
-            f"supplier_position <= {rules.covered_suppliers} AND {eligible}",
-            covers="supplier",
-        ),
-        Step(9, "Relleno por valor controlado", eligible),
-        Step(10, "Relleno por valor ampliado"),
-        Step(11, "Relleno final relajado", relaxed=True),
+        step(7, test=f"category_position <= {rules.covered_categories}", covers="category"),
+        step(8, test=f"{leading_supplier} AND {eligible}", covers="supplier"),
+        step(9, test=eligible),
+        step(10),
+        step(11, relaxed=True),
     ]
+
+
+def _step(period: Period, number: int, **details: Any) -> Step:
+    years = {"this_year": period.this_year, "next_year": period.next_year}
+    return Step(number, labels.ENTRY_REASONS[number].format(**years), **details)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmart.concurrency import shared_property, together
 from tillmart.functions.sql import derive, literal, record, rows_of, summarize, union_all
+from tillmart.labels import PARETO_ENTRY_REASONS
 from tillmart.operators.lookups import look_up
 from tillmart.operators.ordering import first_overall, first_rows, with_standing
 from tillmart.operators.quantiles import thresholds
@@ -153,7 +154,7 @@ class BalancedSelection(Selection):
 
     @property
     def _steps(self) -> list[Step]:
-        return [*self._pool_steps, *steps.completion_steps(self.rules)]
+        return [*self._pool_steps, *steps.completion_steps(self.settings.period, self.rules)]
 
     @shared_property
     def _products(self) -> DataFrame:
@@ -197,12 +198,13 @@ class ParetoSelection(Selection):
         )
         # The best runner-up competes in the final cut even when the portfolio is already full.
         fill = runners_up.where(f"position <= greatest({self.rules.target_size} - n_picked, 1)")
-        return picks.union(fill.selectExpr("product_id", "9", "'Relleno por valor'"))
+        return picks.union(fill.selectExpr("product_id", "9", literal(PARETO_ENTRY_REASONS[9])))
 
     def _shortlisted(self) -> DataFrame:
         core, growth, forecast, stable, seasonal, _ = self._shortlists
+        this_year = self.settings.period.this_year
         shortlists = [
-            replace(core, reason=f"Core Pareto valor {self.settings.period.this_year}"),
+            replace(core, reason=PARETO_ENTRY_REASONS[1].format(this_year=this_year)),
             growth,
             replace(forecast, order=[f"-{steps.UPLIFT}", "-value_ty"]),
             stable,
@@ -213,14 +215,10 @@ class ParetoSelection(Selection):
         return admitted.select("product_id", "step_number", "reason")
 
     def _group_bests(self) -> DataFrame:
-        groups = [
-            (6, "Cobertura categoría", "category"),
-            (7, "Cobertura clúster", "cluster_final"),
-            (8, "Cobertura proveedor", "if(supplier_position IS NULL, NULL, supplier)"),
-        ]
+        leading_supplier = "if(supplier_position IS NULL, NULL, supplier)"
         memberships = rows_of(
-            record(step_number=number, reason=literal(reason), member=member)
-            for number, reason, member in groups
+            record(step_number=number, reason=literal(PARETO_ENTRY_REASONS[number]), member=member)
+            for number, member in {6: "category", 7: "cluster_final", 8: leading_supplier}.items()
         )
         members = self._with_group_positions.selectExpr("*", memberships)
         best = first_rows(
