@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.tables import arrow_table, frame, listing, prediction, sale, write_sources
-from tillmart import Mart, Sources, Workspace
+from tillmart import Mart, Sources, Workspace, session
 from tillmart.concurrency import shared_property, together
 from tillmart.errors import (
     ConfigurationError,
@@ -145,6 +145,19 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
         scratch.shared_folder(stand_in_session("yarn", None))
 
 
+def test_shuffles_follow_the_sources_unless_set(spark, spark_setting, tmp_path, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(session, "_SOURCE_BYTES_PER_PARTITION", 2)
+    for name in ("daily_history.parquet", "product_catalog.csv", "unrelated.csv"):
+        (tmp_path / name).write_bytes(bytes(1024))
+    with spark_setting(setting, 3):
+        session.size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(setting) == "3"
+        spark.conf.unset(setting)
+        session.size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(setting) == "1024"
+
+
 def test_a_shared_property_is_computed_once(spark):
     class Slow:
         @shared_property

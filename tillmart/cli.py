@@ -18,7 +18,7 @@ from tillmart.plans.views import VIEW_NAMESPACE, publish_views
 from tillmart.quality import inputs
 from tillmart.quality.star import validate_star
 from tillmart.selection.strategies import STRATEGIES
-from tillmart.session import build_session
+from tillmart.session import build_session, size_shuffles
 from tillmart.settings import DEFAULTS, Settings
 from tillmart.sources import files, schemas
 from tillmart.sources.formats import FORMATS, read_table, write_table
@@ -50,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillmart").setLevel(logging.INFO)
     try:
         settings = Settings.from_file(arguments.settings) if arguments.settings else DEFAULTS
-        arguments.run(build_session(), arguments, settings)
+        spark = build_session()
+        if "sources" in arguments:
+            size_shuffles(spark, arguments.sources)
+        arguments.run(spark, arguments, settings)
     except MartError as stop:
         print(f"tillmart: {stop}", file=sys.stderr)
         return 1

@@ -64,8 +64,8 @@ def validate_star(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def reconcile_layers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether units and value agree from the daily rows through the fact to both rankings."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    daily = (mart.history, mart.forecast)
-    rankings = (mart.product_ranking, mart.supplier_ranking)
+    daily = mart.layers(Mart.history, Mart.forecast)
+    rankings = mart.layers(Mart.product_ranking, Mart.supplier_ranking)
     return star.reconcile_layers(*daily, mart.scenario_weeks, *rankings)
 
 
@@ -77,12 +77,15 @@ def fact_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 def dimension_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Filled, distinct, repeated and true values in every column of the four dimensions."""
     mart = Mart.read(spark, folder, settings)
+    weeks, products, suppliers, categories = mart.layers(
+        Mart.business_weeks, Mart.dim_product, Mart.dim_supplier, Mart.dim_category
+    )
     return summaries.column_summary(
         {
-            "dim_calendar": dim_calendar(mart.business_weeks, settings.campaigns),
-            "dim_product": mart.dim_product,
-            "dim_supplier": mart.dim_supplier,
-            "dim_category": mart.dim_category,
+            "dim_calendar": dim_calendar(weeks, settings.campaigns),
+            "dim_product": products,
+            "dim_supplier": suppliers,
+            "dim_category": categories,
         }
     )
 

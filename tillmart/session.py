@@ -1,35 +1,54 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line. The library itself works under any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillmart.sources import files
+from tillmart.sources.schemas import CORE_SOURCES
 from tillmart.sources.scratch import scratch_folder
 
-# The library works under any session. These defaults only make it quicker and tidier.
-_DEFAULTS = {
-    "spark.app.name": "tillmart",
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Most jobs share their first stages, so compiled code is worth keeping and naming alike.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most jobs share their first stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_UNLESS_SET = {
     "spark.sql.codegen.useIdInClassName": "false",
-    # Daily reports compress so well that a few megabytes are already worth splitting.
+    # A daily report takes some 5 bytes as Parquet and 100 in a sort, so input splits are small.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     # Adaptive execution describes the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SOURCE_BYTES_PER_PARTITION = 16 * 1024**2
+# Beyond this, tracking the partitions costs more than letting them spill.
+_MAX_PARTITIONS = 100_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the given Spark ``settings``.
+    """The active session, or a new one with the given Spark ``settings``.
 
-    Master, sizes and the shared folder are left to ``spark-submit`` and the cluster. A new session
+    Master, memory and the shared folder are left to ``spark-submit`` and the cluster. A new session
     checkpoints to a folder of its own within the shared one, and removes it when it ends.
     """
-    is_new = SparkSession.getActiveSession() is None
-    spark = SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
-    if is_new:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+    if spark := SparkSession.getActiveSession():
+        return spark
+    builder = SparkSession.builder.appName("tillmart")
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    spark.sparkContext.setCheckpointDir(scratch_folder(spark))
     return spark
+
+
+def size_shuffles(spark: SparkSession, sources: str) -> None:
+    """Fit the number of shuffle partitions to the size of the sources, unless it has been set."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        names = ",".join(table.name for table in CORE_SOURCES)
+        size = files.total_bytes(spark, files.join(sources, f"{{{names}}}.*"))
+        needed = min(size // _SOURCE_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))

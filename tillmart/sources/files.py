@@ -26,6 +26,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files and folders that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    matches = file_system.globStatus(hadoop_path) or ()
+    return sum(file_system.getContentSummary(found.getPath()).getLength() for found in matches)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None if there is none."""
     file_system, hadoop_path = _resolve(spark, path)
