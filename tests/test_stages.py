@@ -32,7 +32,7 @@ from tillmart.plans import stages
 from tillmart.plans.runner import STAGES
 from tillmart.quality.summaries import fact_summary
 from tillmart.settings import DEFAULTS
-from tillmart.sources.stored import SnapshotTable
+from tillmart.streaming.actuals import WeeklyActuals
 
 SMALL_PORTFOLIO = {"selection": {"target_size": 15}}
 
@@ -214,4 +214,6 @@ def test_ingesting_checking_and_loading_from_the_command_line(spark, tmp_path):
     assert cli.main(["check_sources", "--enforce", *options]) == 0
     assert cli.main(["apply_load", "1", f"{folder}/daily_history.parquet", *options]) == 0
     assert cli.main(["apply_load", "2", f"{folder}/no_such_load", *options]) == 1
-    assert SnapshotTable(spark, str(tmp_path / "weeks")).read().first().actual_value == 10
+    mart = Mart.read(spark, folder)
+    actuals = WeeklyActuals(str(tmp_path / "weekly-actuals"), mart.catalog, mart.period)
+    assert actuals.read().first().actual_value == 10

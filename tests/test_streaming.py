@@ -1,6 +1,7 @@
 """Stored tables end up equal to a rebuild, whatever the batches, their order, and any stops."""
 
 import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from tillmart.errors import MissingColumnsError, MissingInputError
 from tillmart.settings import DEFAULTS
 from tillmart.sources.schemas import HISTORY
 from tillmart.sources.stored import SnapshotTable
-from tillmart.streaming.actuals import WeeklyActuals
+from tillmart.streaming.actuals import WeeklyActuals, loads_between
 from tillmart.streaming.intake import IntakeAuditStream
 from tillmart.streaming.scenarios import CombinedForecastStream
 from tillmart.streaming.weekly_sales import WeeklySalesStream
@@ -29,7 +30,10 @@ def deliver(awkward_folder, tmp_path):
         rows = np.random.default_rng(5).permutation(len(table))[number::3]
         folder = tmp_path / "arriving" / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table.take(rows), folder / f"part-{number}.parquet")
+        # A running stream must never see a half-written file, so it is linked in once complete.
+        complete = tmp_path / f"{name}-{number}.parquet"
+        pq.write_table(table.take(rows), complete)
+        (folder / complete.name).hardlink_to(complete)
         return str(folder.parent)
 
     return part
@@ -70,8 +74,8 @@ def test_other_scenarios_wait_for_base(catalog, awkward_folder, awkward_db, deli
         sources = deliver("forecast_optimistic", number)
     deliver("forecast_pessimistic", 0)
     shutil.copy(Path(awkward_folder, "product_catalog.parquet"), sources)
-    command = ["stream", "scenarios", "--sources", sources, "--output", str(tmp_path / "table")]
-    table = CombinedForecastStream(str(tmp_path / "table"), catalog, DEFAULTS.period)
+    command = ["stream", "scenarios", "--sources", sources, "--output", str(tmp_path)]
+    table = CombinedForecastStream(str(tmp_path / "scenarios"), catalog, DEFAULTS.period)
 
     Path(sources, "forecast_base.parquet").mkdir()
     assert cli.main(command) == 0
@@ -90,6 +94,28 @@ def test_a_stream_stops_on_files_that_lack_a_column(catalog, tmp_path):
         WeeklySalesStream(str(tmp_path / "table"), catalog, DEFAULTS.period).start(str(tmp_path))
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(catalog, awkward_db, deliver, tmp_path):
+    table = IntakeAuditStream(str(tmp_path / "table"), catalog, DEFAULTS.period)
+    query = table.start(deliver("daily_history", 0), interval="1 second")
+    try:
+        query.processAllAvailable()
+        for number in (1, 2):
+            deliver("daily_history", number)
+        # The first wait may end on a look that was taken just before the files arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(), awkward_db, "stream_intake_audit")
+
+
+def test_every_row_falls_in_exactly_one_load(spark):
+    times = [None, datetime(2024, 11, 30, 23, 59), datetime(2024, 12, 1), datetime(2025, 1, 1)]
+    rows = frame(spark, "id int, loaded_at timestamp_ntz", enumerate(times))
+    loads = loads_between(rows, [date(2024, 12, 1), date(2025, 1, 1)])
+    assert [sorted(row.id for row in load.collect()) for load in loads] == [[0, 1], [2], [3]]
+
+
 def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
     listed = [listing(1, "1", precio_medio=5.0), listing(2, "2")]
     mart = Mart.read(spark, write_sources(tmp_path / "sources", product_catalog=listed))

@@ -124,17 +124,19 @@ def _query(spark: SparkSession, arguments: Arguments, settings: Settings) -> Non
 
 
 def _stream(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
-    """Keep a stored table current while source files arrive."""
+    """Keep the table <output>/<table> current while source files arrive."""
     mart = Mart.read(spark, arguments.sources, settings)
-    job = _STREAMS[arguments.table](arguments.output, mart.catalog, mart.period)
+    folder = files.join(arguments.output, arguments.table)
+    job = _STREAMS[arguments.table](folder, mart.catalog, mart.period)
     job.start(arguments.sources, arguments.interval, arguments.files_per_batch).awaitTermination()
 
 
 def _apply_load(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
-    """Merge one load of daily reports into the stored weekly actuals."""
+    """Merge one load of daily reports into the table <output>/weekly-actuals."""
     mart = Mart.read(spark, arguments.sources, settings)
     reports = schemas.HISTORY.conform(read_table(spark, arguments.reports))
-    WeeklyActuals(arguments.output, mart.catalog, mart.period).apply_load(reports, arguments.number)
+    folder = files.join(arguments.output, "weekly-actuals")
+    WeeklyActuals(folder, mart.catalog, mart.period).apply_load(reports, arguments.number)
 
 
 def _parser() -> argparse.ArgumentParser:

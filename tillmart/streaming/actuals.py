@@ -24,11 +24,15 @@ _COLUMNS = "product_id year_week_key actual_units unit_price actual_value last_l
 
 
 def loads_between(raw_history: DataFrame, cut_offs: Sequence[date]) -> list[DataFrame]:
-    """Split raw history by ``loaded_at`` into the loads before, between and from rising days."""
+    """Split raw history by ``loaded_at`` into the loads before, between and from rising days.
+
+    Rows without a load time belong to the first load.
+    """
     starts = [f"TIMESTAMP_NTZ '{day.isoformat()}'" for day in cut_offs]
     since = ["true", *(f"loaded_at >= {start}" for start in starts)]
     before = [*(f"loaded_at < {start}" for start in starts), "true"]
-    return [raw_history.where(f"{low} AND {high}") for low, high in zip(since, before, strict=True)]
+    first, *later = (f"{low} AND {high}" for low, high in zip(since, before, strict=True))
+    return [raw_history.where(test) for test in (f"({first}) OR loaded_at IS NULL", *later)]
 
 
 class WeeklyActuals:
