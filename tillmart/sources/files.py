@@ -47,10 +47,15 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small marker file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
