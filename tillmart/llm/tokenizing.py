@@ -137,14 +137,20 @@ class Encoder:
             self._token_bytes[token["id"]] = len(token["content"].encode())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and how many each text has."""
+        """The ids of all texts, each followed by ``end_id``, and how many each text then has."""
+        chunks = self._split(texts)
+        ids, counts = chunks.ids.take(chunks.order).flatten().to_numpy(), chunks.token_counts()
+        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        return self._split(texts).token_counts()
+
+    def _split(self, texts: pa.Array) -> Chunks:
         if self._cache:
-            chunks = self._cache.split(texts)
-            ids, counts = chunks.ids.take(chunks.order), chunks.token_counts()
-        else:
-            ids = self._encode_each(texts.fill_null(""))
-            counts = ids.value_lengths().to_numpy().astype(np.int64)
-        return np.insert(ids.flatten().to_numpy(), np.cumsum(counts), end_id), counts + 1
+            return self._cache.split(texts)
+        offsets = np.arange(len(texts) + 1)
+        return Chunks(self._encode_each(texts.fill_null("")), offsets[:-1], offsets)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
