@@ -7,13 +7,27 @@ url, html) and ``benchmark`` (item_id, text).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.llm import decontamination, packing, quality, simhash, substrings, token_counts
+from tillmart.errors import ValidationError
+from tillmart.llm import (
+    decontamination,
+    extraction,
+    languages,
+    packing,
+    quality,
+    shards,
+    simhash,
+    substrings,
+    token_counts,
+    warc,
+)
 from tillmart.llm.tokenizing import read_vocabulary
 from tillmart.sources import files
 from tillmart.sources.formats import read_table
+from tillmart.sources.scratch import scratch_folder, stash
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+END_OF_TEXT_ID = 50256
 TOKEN_LIMIT = 2048
 
 
@@ -22,6 +36,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_table(spark, files.join(folder, f"{table}.parquet"))
 
 
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents as binary token shards in training order, read back: a row per slot."""
+    docs, vocabulary = read(spark, folder, "documents"), read_vocabulary(TRAINING_TOKENIZER)
+    sequences = shards.concatenate_documents(docs, vocabulary, END_OF_TEXT_ID)
+    stored = shards.write_shards(sequences, scratch_folder(spark)).read(spark)
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 35-word runs found elsewhere, and a digest of the rest."""
     cut = substrings.find_repeats(read(spark, folder, "documents"))
@@ -38,6 +60,15 @@ def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", distance)
 
 
+def language_mixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and its share, by a model that a quarter of them never met."""
+    docs = read(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    found = languages.identify_languages(docs, languages.learn_languages(docs.where(~held_out)))
+    n_languages = F.size("mixture").alias("n_languages")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_languages)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return packing_layout(read(spark, folder, "documents"))
@@ -57,12 +88,28 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, with weights learned from the pages that mark their article."""
+    pages = read(spark, folder, "pages")
+    texts = extraction.extract_main_text(pages, extraction.learn_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, where, and with how many words edited."""
     docs, benchmark = read(spark, folder, "documents"), read(spark, folder, "benchmark")
     return decontamination.find_leaks(docs, benchmark)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages written as WARC archives and read back; damage to those archives stops the job."""
+    archives = warc.write_archives(read(spark, folder, "pages"), scratch_folder(spark))
+    entries = stash(warc.read_archives(archives).drop("payload"))
+    if gap := warc.quarantine_log(entries).first():
+        raise ValidationError(f"{gap.archive} is damaged at byte {gap.offset}: {gap.gap_reason}")
+    return entries.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))
