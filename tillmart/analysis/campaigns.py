@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.arithmetic import or_zero, sum_money, sum_units
+from tillmart.functions.arithmetic import or_zero, sum_money, sum_product_units, sum_units
 from tillmart.functions.sql import derive, literal, summarize
 from tillmart.functions.weeks import week_start
 from tillmart.operators.lookups import is_small
@@ -57,7 +57,7 @@ def campaign_sales(
             name: f"bit_or(if(year_label = {year}, shiftleft(1L, week_number), 0))"
             for name, year in week_sets.items()
         },
-        units=sum_units("units"),
+        units=sum_product_units("units"),
         sales_value=sum_money("sales_value"),
         primary_value=sum_money("sales_value", "is_primary"),
     )

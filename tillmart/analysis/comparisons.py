@@ -9,6 +9,7 @@ from tillmart.analysis.scenarios import (
     MEASURES,
     YEAR_SCENARIO,
     annual_totals,
+    measure_sums,
     measures_of,
     scenario_weeks,
 )
@@ -17,6 +18,7 @@ from tillmart.functions.arithmetic import (
     UNIT_STEPS,
     ratio,
     sum_money,
+    sum_product_units,
     sum_units,
     units_change,
 )
@@ -95,7 +97,7 @@ def matched_totals(compared: DataFrame) -> DataFrame:
     """Annual totals of ``compared_weeks``, with the prior year's sales in the same weeks only."""
     return annual_totals(
         compared,
-        matched_units=sum_units("units_prior"),
+        matched_units=sum_product_units("units_prior"),
         matched_value=sum_money("sales_value_prior"),
     )
 
@@ -119,7 +121,7 @@ def category_week_yoy(
     totals = summarize(
         weeks.join(product_labels, "product_id"),
         ["category", "week_number", *YEAR_SCENARIO],
-        **MEASURES,
+        **measure_sums(sum_units),
     )
     compared = with_prior_year(totals, ["category", "week_number"], MEASURES, period)
     described = compared.join(categories, "category")

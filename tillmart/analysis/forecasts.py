@@ -9,7 +9,9 @@ from tillmart.functions.arithmetic import (
     comparable,
     money_growth,
     ratio,
+    steps_as_units,
     sum_money,
+    sum_steps,
     sum_units,
     units_growth,
 )
@@ -121,7 +123,7 @@ def forecast_trend(compared: DataFrame, period: Period) -> DataFrame:
     weeks = summarize(
         compared.where(next_year(period)),
         ["scenario", "week_start"],
-        units_ny=sum_units("units"),
+        unit_steps=sum_steps("units"),
         value_ny=sum_money("sales_value"),
         matched_value_ty=sum_money("sales_value_prior"),
     )
@@ -132,7 +134,7 @@ def forecast_trend(compared: DataFrame, period: Period) -> DataFrame:
     return summarize(
         weeks.selectExpr("*", rows_of(grains)),
         ["scenario", "grain", "period_start"],
-        units_ny=sum_units("units_ny"),
+        units_ny=steps_as_units("sum(unit_steps)"),
         value_ny=sum_money("value_ny"),
         matched_value_ty=sum_money("matched_value_ty"),
     )

@@ -13,6 +13,7 @@ from tillmart.functions.arithmetic import (
     ratio,
     share_of_count,
     sum_money,
+    sum_product_units,
     sum_units,
     units_growth,
 )
@@ -170,7 +171,7 @@ def category_benchmark(fact: DataFrame, keyed_products: DataFrame, period: Perio
         fact,
         ["product_id"],
         value_ty=sum_money("actual_value", this_year(period)),
-        units_ty=sum_units("actual_units", this_year(period)),
+        units_ty=sum_product_units("actual_units", this_year(period)),
     )
     products = totals.join(keyed_products, "product_id")
     own = products.select("product_id", "category_id", "product_name", "value_ty", "units_ty")

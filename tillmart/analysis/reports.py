@@ -10,7 +10,15 @@ from tillmart.analysis.products import with_benchmark
 from tillmart.analysis.rankings import rank_by_value
 from tillmart.analysis.scenarios import this_year
 from tillmart.analysis.suppliers import with_provider_id
-from tillmart.functions.arithmetic import money_growth, ratio, sum_money, sum_units, units_growth
+from tillmart.functions.arithmetic import (
+    money_growth,
+    ratio,
+    steps_as_units,
+    sum_money,
+    sum_steps,
+    sum_units,
+    units_growth,
+)
 from tillmart.functions.sql import derive, literal, summarize
 from tillmart.labels import ALL_SUPPLIERS
 from tillmart.operators.dimensions import as_members, with_known_labels
@@ -40,7 +48,7 @@ def executive_kpis(matched: DataFrame, product_labels: DataFrame, period: Period
         matched.where(this_year(period)).join(product_labels, "product_id"),
         ["category"],
         value=sum_money("sales_value"),
-        units=sum_units("units"),
+        unit_steps=sum_steps("units"),
         matched_value=sum_money("matched_value"),
         top_product="min(struct(-sales_value, product_id, product_name, sales_value))",
     )
@@ -48,7 +56,7 @@ def executive_kpis(matched: DataFrame, product_labels: DataFrame, period: Period
         categories,
         [],
         value_ty=sum_money("value"),
-        units_ty=sum_units("units"),
+        units_ty=steps_as_units("sum(unit_steps)"),
         matched_value_ly=sum_money("matched_value"),
         top_category="min(struct(-value, category, value))",
         top_product="min(top_product)",

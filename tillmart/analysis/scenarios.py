@@ -1,22 +1,17 @@
 """The weekly fact in long form, with one row per scenario, and its annual totals."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from tillmart.functions.arithmetic import ADJUSTED_STEPS, sum_money, sum_units
+from tillmart.functions.arithmetic import ADJUSTED_STEPS, sum_money, sum_product_units
 from tillmart.functions.sql import first_match, literal, one_of, record, summarize
 from tillmart.labels import ACTUAL, SCENARIOS
 from tillmart.operators.dimensions import PRODUCT_LABELS
 from tillmart.settings import Period
 
-# The four measures of the long form, and how each is summed.
-MEASURES = {
-    "units": sum_units("units"),
-    "sales_value": sum_money("sales_value"),
-    "units_adjusted": sum_units("units_adjusted", steps=ADJUSTED_STEPS),
-    "sales_value_adjusted": sum_money("sales_value_adjusted"),
-}
+# The four measures of the long form.
+MEASURES = ("units", "sales_value", "units_adjusted", "sales_value_adjusted")
 YEAR_SCENARIO = ("year_label", "scenario")
 
 
@@ -25,6 +20,16 @@ def measures_of(series: str) -> dict[str, str]:
     return {measure: f"{series}_{measure.removeprefix('sales_')}" for measure in MEASURES}
 
 
+def measure_sums(add_units: Callable[..., str]) -> dict[str, str]:
+    """The sum of each measure, with units added within one product or across many."""
+    return {
+        "units": add_units("units"),
+        "sales_value": sum_money("sales_value"),
+        "units_adjusted": add_units("units_adjusted", steps=ADJUSTED_STEPS),
+        "sales_value_adjusted": sum_money("sales_value_adjusted"),
+    }
+
+
 def scenario_weeks(fact: DataFrame, period: Period, keep: Iterable[str] = ()) -> DataFrame:
     """One row per product, week and scenario: actuals up to this year, three forecasts next."""
 
@@ -55,7 +60,8 @@ def labelled_weeks(weeks: DataFrame, product_labels: DataFrame) -> DataFrame:
 
 def annual_totals(weeks: DataFrame, **more: str) -> DataFrame:
     """The measures of ``scenario_weeks`` summed per product, year and scenario."""
-    return summarize(weeks, ["product_id", *YEAR_SCENARIO], n_weeks="count(*)", **MEASURES, **more)
+    sums = measure_sums(sum_product_units)
+    return summarize(weeks, ["product_id", *YEAR_SCENARIO], n_weeks="count(*)", **sums, **more)
 
 
 def this_year(period: Period) -> str:

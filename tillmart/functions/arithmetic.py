@@ -4,8 +4,8 @@ Ranks and thresholds magnify the last bit of a sum, so no total may depend on th
 
 Money is decimal. Units are doubles that lie on a grid: four decimals as delivered, and a sixtieth
 of that once a week of one to seven days is scaled to seven. They are added as whole numbers of grid
-steps, which a double holds exactly. That is as reproducible as a decimal sum at the price of a
-primitive one, and beyond 2^53 steps it loses a last digit rather than overflowing.
+steps. Across products those are summed as decimals, exactly at any total, and become a double last.
+Within one product, where nearly all rows are added, a double holds the steps exactly and is quicker.
 """
 
 from decimal import Decimal
@@ -22,6 +22,23 @@ ADJUSTED_STEPS = "6e5"
 
 def sum_units(units: str, where: str | None = None, steps: str = UNIT_STEPS) -> str:
     """The exact sum of units over the rows that satisfy ``where``; null if there are none."""
+    return steps_as_units(sum_steps(units, where, steps), steps)
+
+
+def sum_steps(units: str, where: str | None = None, steps: str = UNIT_STEPS) -> str:
+    """``sum_units`` as a decimal number of grid steps, for a subtotal that is summed again."""
+    return f"sum(CAST(bigint(rint({units} * {steps})) AS DECIMAL(20, 0))){_only(where)}"
+
+
+def steps_as_units(total: str, steps: str = UNIT_STEPS) -> str:
+    """A decimal number of grid steps as units."""
+    if steps == UNIT_STEPS:
+        return f"double(CAST({total} AS DECIMAL(32, 0)) * 0.0001)"
+    return f"(double({total}) / {steps})"
+
+
+def sum_product_units(units: str, where: str | None = None, steps: str = UNIT_STEPS) -> str:
+    """``sum_units`` over rows of one product, whose total must stay below 2^53 steps to be exact."""
     return f"(sum(rint({units} * {steps})){_only(where)} / {steps})"
 
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillmart.functions.arithmetic import or_zero, sum_units
+from tillmart.functions.arithmetic import or_zero, sum_product_units
 from tillmart.functions.sql import derive, literal, summarize
 from tillmart.settings import Period
 from tillmart.sources.scratch import checkpoint
@@ -34,7 +34,7 @@ def demand_weeks(history: DataFrame, period: Period, last_day: date) -> DataFram
     reported = summarize(
         history.where(f"sale_date <= {literal(last_day)}").repartition("product_id"),
         ["product_id", index],
-        units=f"greatest({or_zero(sum_units('units'))}, 0)",
+        units=f"greatest({or_zero(sum_product_units('units'))}, 0)",
     )
     # Two years bound each product's map to about a hundred entries.
     series = summarize(
@@ -43,7 +43,7 @@ def demand_weeks(history: DataFrame, period: Period, last_day: date) -> DataFram
         sales="map_from_entries(collect_list(struct(week, units)))",
         first_week="min(week)",
         last_week="max(week)",
-        mean_units=f"{sum_units('units')} / (max(week) - min(week) + 1)",
+        mean_units=f"{sum_product_units('units')} / (max(week) - min(week) + 1)",
     )
     n_weeks = week_index(last_day, period) + 1
     weeks = derive(

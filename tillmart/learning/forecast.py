@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tillmart.errors import ConfigurationError
-from tillmart.functions.arithmetic import or_zero, sum_units
+from tillmart.functions.arithmetic import or_zero, sum_product_units
 from tillmart.functions.sql import derive, literal, record, summarize
 from tillmart.functions.weeks import week_number
 from tillmart.learning.demand import WEEKS_PER_YEAR, demand_weeks, week_index
@@ -50,7 +50,8 @@ def backtest_forecast(
     cut_off = new_year + timedelta(days=7 * cut_off_week - 1 - new_year.weekday())
 
     def sold(year: int, ahead: int) -> str:
-        return or_zero(sum_units("units", f"year = {year} AND week = {cut_off_week + ahead}"))
+        that_week = f"year = {year} AND week = {cut_off_week + ahead}"
+        return or_zero(sum_product_units("units", that_week))
 
     outcomes = (
         record(

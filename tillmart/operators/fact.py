@@ -10,7 +10,7 @@ from tillmart.functions.arithmetic import (
     full_week_value,
     mean_price,
     or_zero,
-    sum_units,
+    sum_product_units,
     to_money,
     to_steps,
 )
@@ -31,7 +31,7 @@ def weekly_totals(days: DataFrame, day: str, units: Sequence[str]) -> DataFrame:
         days,
         ["product_id", f"{week_start(day)} AS week_start"],
         n_days_reported="count(*)",
-        **{column: or_zero(sum_units(column)) for column in units},
+        **{column: or_zero(sum_product_units(column)) for column in units},
     )
     described = derive(totals, **week_columns("week_start"))
     return described.selectExpr("product_id", *WEEK_COLUMNS, "n_days_reported", *units)
@@ -53,7 +53,7 @@ def weekly_units(history: DataFrame, forecast: DataFrame) -> DataFrame:
     return summarize(
         days.repartition("product_id"),
         ["product_id", f"{week_start('day')} AS week_start"],
-        **{f"{series}_units": or_zero(sum_units(f"{series}_units")) for series in SERIES},
+        **{f"{series}_units": or_zero(sum_product_units(f"{series}_units")) for series in SERIES},
         price_steps=f"sum({to_steps('price')})",
         n_prices="count(price)",
     )

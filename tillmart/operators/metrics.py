@@ -10,7 +10,7 @@ from tillmart.functions.arithmetic import (
     money_growth,
     or_zero,
     ratio,
-    sum_units,
+    sum_product_units,
     to_steps,
     units_change,
     units_growth,
@@ -58,7 +58,7 @@ def sales_metrics(history: DataFrame, period: Period, rules: ProfileRules) -> Da
             "year(sale_date) AS year_label",
             f"{latest_weekday('sale_date', rules.week_starts_on)} AS week",
         ],
-        units=or_zero(sum_units("units")),
+        units=or_zero(sum_product_units("units")),
         price_steps=f"sum({to_steps('price')})",
         n_prices="count(price)",
     )
@@ -67,8 +67,8 @@ def sales_metrics(history: DataFrame, period: Period, rules: ProfileRules) -> Da
     totals = summarize(
         weeks,
         ["product_id"],
-        units_ly=or_zero(sum_units("units", f"year_label = {period.last_year}")),
-        units_ty=or_zero(sum_units("units", this_year)),
+        units_ly=or_zero(sum_product_units("units", f"year_label = {period.last_year}")),
+        units_ty=or_zero(sum_product_units("units", this_year)),
         avg_price_ty=mean_price(
             f"sum(price_steps) {only_this_year}", f"sum(n_prices) {only_this_year}"
         ),
@@ -120,7 +120,7 @@ def with_forecast_uplift(metrics: DataFrame, forecast: DataFrame) -> DataFrame:
         forecast,
         ["product_id"],
         **{
-            f"{scenario.series}_units_ny": or_zero(sum_units(f"{scenario.series}_units"))
+            f"{scenario.series}_units_ny": or_zero(sum_product_units(f"{scenario.series}_units"))
             for scenario in labels.SCENARIOS
         },
     )

@@ -4,7 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillmart.functions.arithmetic import or_zero, sum_money, sum_units
+from tillmart.functions.arithmetic import (
+    or_zero,
+    steps_as_units,
+    sum_money,
+    sum_product_units,
+    sum_steps,
+)
 from tillmart.functions.sql import (
     constant_rows,
     derive,
@@ -48,8 +54,8 @@ def fact_summary(fact: DataFrame) -> DataFrame:
 
     It takes one pass. A year's weeks are counted as bits, and a product in its first year only.
     """
-    totals = {f"{series}_units": sum_units(f"{series}_units") for series in SERIES}
-    totals |= {value: sum_money(value) for value in ("actual_value", "base_value")}
+    units = [f"{series}_units" for series in SERIES]
+    values = {value: or_zero(sum_money(value)) for value in ("actual_value", "base_value")}
     product_years = summarize(
         fact,
         ["product_id", "year_label"],
@@ -57,14 +63,16 @@ def fact_summary(fact: DataFrame) -> DataFrame:
         weeks="bit_or(shiftleft(1L, week_number))",
         first_date="min(week_start)",
         last_date="max(week_end)",
-        **totals,
+        **{column: sum_product_units(column) for column in units},
+        **values,
         n_partial_rows="count_if(n_days < 7)",
         n_cross_year_rows="count_if(year(week_start) != year_label)",
     )
     carried = {
         "first_date": "min(first_date)",
         "last_date": "max(last_date)",
-        **{column: or_zero(total) for column, total in totals.items()},
+        **{column: sum_steps(column) for column in units},
+        **values,
         **{count: or_zero(f"sum({count})") for count in ("n_partial_rows", "n_cross_year_rows")},
     }
     years = summarize(
@@ -76,6 +84,7 @@ def fact_summary(fact: DataFrame) -> DataFrame:
         **carried,
     )
     sizes = {size: or_zero(f"sum({size})") for size in ("n_rows", "n_products", "n_weeks")}
+    carried |= {column: or_zero(steps_as_units(f"sum({column})")) for column in units}
     return summarize(years, [], **sizes, **carried)
 
 

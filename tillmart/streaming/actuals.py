@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillmart.errors import MissingInputError
-from tillmart.functions.arithmetic import or_zero, sum_units, to_steps, value_of
+from tillmart.functions.arithmetic import or_zero, sum_product_units, to_steps, value_of
 from tillmart.functions.sql import derive, one_of, summarize
 from tillmart.functions.weeks import week_start, year_week_key
 from tillmart.operators.fact import with_unit_price
@@ -84,7 +84,7 @@ class WeeklyActuals:
         return summarize(
             latest_reports(ranked, HISTORY_KEY),
             ["product_id", f"{week_start('sale_date')} AS week_start"],
-            actual_units=or_zero(sum_units("units")),
+            actual_units=or_zero(sum_product_units("units")),
             price_steps=f"sum({to_steps('price')})",
             n_prices="count(price)",
             last_load="int(max(-seniority))",
