@@ -15,17 +15,20 @@ def robust_moments(vectors: np.ndarray, support: float) -> tuple[int, np.ndarray
     This is the reweighted estimate, scaled to be consistent for normal data. The identity is added
     to a covariance wherever it is used, so constant coordinates and tiny blocks need no exception.
     """
-    size = math.ceil(support * len(vectors))
-    subsets = (_concentrate(vectors, start, size) for start in _starting_distances(vectors))
-    _, tightest = min(subsets, key=lambda found: found[0])
     dimensions = vectors.shape[1]
-    center, scatter = _moments(tightest)
+    center, scatter = _moments(tightest_subset(vectors, math.ceil(support * len(vectors))))
     distances = _distances(vectors, center, scatter * _consistency(support, dimensions))
     inliers = vectors[distances <= chi_square_quantile(_REWEIGHTING_LEVEL, dimensions)]
     center, scatter = _moments(inliers)
     return len(inliers), center, scatter * _consistency(_REWEIGHTING_LEVEL, dimensions)
 
 
+def tightest_subset(vectors: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` vectors of least covariance determinant that a few fixed starts lead to."""
+    subsets = (_concentrate(vectors, start, size) for start in _starting_distances(vectors))
+    return min(subsets, key=lambda found: found[0])[1]
+
+
 def regularized(scatter: np.ndarray) -> np.ndarray:
     """One or more covariances with a variance of at least 1 in every direction."""
     return scatter + np.eye(scatter.shape[-1])
