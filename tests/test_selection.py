@@ -124,6 +124,8 @@ def test_pareto_selection(spark, n_clusters):
         ([(100, 9), (2, 50)], [30, 2]),
         ([(100, 0), (100, 0), (100, 0)], [30, 23, 7]),
         ([(100, 8), (100, 3), (100, -1)], [30, 28, 2]),
+        ([(100, 8), (100, -3), (100, -20)], [30, 30, 0]),
+        ([(100, -(10**15)), (9, -7), (100, -(10**16))], [30, 9, 21]),
     ],
 )
 def test_cluster_quotas(spark, clusters, expected):

@@ -12,8 +12,6 @@ from tillmart.settings import SelectionRules
 
 # The least divisor of a share of total value.
 MIN_TOTAL = "0.000000001"
-# Claims are cut off here so that quotas stay integers when the total value is close to nothing.
-_MAX_CLAIM = 2_000_000_000
 
 
 def top_groups(metrics: DataFrame, rules: SelectionRules) -> DataFrame:
@@ -79,8 +77,10 @@ def cluster_quotas(metrics: DataFrame, rules: SelectionRules) -> DataFrame:
         # share and each cluster is on its own, so no window below is larger than the portfolio.
         contest="if(overall.spare > 0, NULL, cluster_final)",
     )
-    whole_part = f"rint({ratio(f'{claim} - remainder', 'overall.value')})"
-    claims = derive(claims, gained=f"bigint(greatest(least({whole_part}, room), -{_MAX_CLAIM}))")
+    # Where the total is next to nothing, a loss-making cluster's claim is far below any bigint.
+    # The places that this frees come back to it below, so its quota is small again.
+    whole_part = f"CAST(({claim} - remainder) / overall.value AS DECIMAL(32, 0))"
+    claims = derive(claims, gained=f"least({whole_part}, room)")
 
     left_over = "overall.spare - sum(gained) OVER (PARTITION BY contest)"
     for appetite, order in (
