@@ -1,6 +1,7 @@
 """The learned models beat plain guesses on data they never saw, and never peek at it."""
 
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
@@ -8,7 +9,7 @@ from tests.tables import duckdb_over, listing, sale, stated_rows, write_sources
 from tillmart import Keep, Mart
 from tillmart.functions.sql import derive
 from tillmart.learning.clusters import HELD_OUT, learn_clusters
-from tillmart.learning.forecast import backtest_forecast
+from tillmart.learning.forecast import backtest_forecast, forecast_demand
 from tillmart.queries.models import learn_product_clusters, learn_weekly_forecast
 
 
@@ -103,3 +104,23 @@ def test_freak_weeks_do_not_derail_the_fit(mart):
     spiked = derive(mart.history, units="if(xxhash64(product_id, sale_date) % 500 = 0, 1e7, units)")
     predictions = backtest_forecast(spiked, mart.period).select("predicted_units").collect()
     assert all(0 <= row.predicted_units < 1e10 for row in predictions)
+
+
+def test_a_single_growing_product_is_enough_to_learn_a_correction(spark, tmp_path):
+    mondays = (date(2023, 1, 2) + timedelta(weeks=week) for week in range(92))
+    history = [sale("1", day.isoformat(), 10.0 + week) for week, day in enumerate(mondays)]
+    folder = write_sources(tmp_path, daily_history=history, product_catalog=[listing(1, "1")])
+    mart = Mart.read(spark, folder)
+    for horizon in (4, 12):
+        weeks = forecast_demand(mart.history, mart.period, date(2025, 10, 5), horizon).collect()
+        assert len(weeks) == horizon
+        assert all(week.expected_units > 1.05 * week.baseline_units for week in weeks)
+
+
+def test_there_may_be_as_many_clusters_as_products(spark, mart):
+    products = spark.range(15_000).selectExpr("string(id) AS product_id", "id")
+    history = derive(products, sale_date="DATE '2025-03-01' + int(id % 200)", units="double(id)")
+    catalog = derive(products, catalog_cluster="concat('own-', product_id)")
+    found = learn_clusters(history, catalog, mart.period).collect()
+    assert len(found) == 15_000
+    assert {row.predicted_cluster for row in found} <= {r[1] for r in found if not r.held_out}

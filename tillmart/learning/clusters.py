@@ -1,23 +1,28 @@
-"""Learning the catalog's demand clusters from how products sell, to propose the missing ones."""
+"""Learning the catalog's demand clusters from how products sell, to propose the missing ones.
+
+Each feature is cut into quantile bands, and every pair and triple of features forms a grid. In each
+grid, the labelled products that share a product's cell vote on its cluster. The model is a table
+of cells with their leading clusters, so the clusters may be as many as the products.
+"""
 
 from datetime import date
+from itertools import combinations
 from math import tau
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tillmart.errors import ValidationError
-from tillmart.functions.sql import derive, literal, summarize
+from tillmart.functions.sql import derive, summarize
 from tillmart.learning.demand import WEEKS_PER_YEAR, demand_weeks
+from tillmart.operators.lookups import look_up
+from tillmart.operators.quantiles import thresholds
 from tillmart.settings import Period
 from tillmart.sources.scratch import checkpoint
 
 # The products kept out of training, so that the model can be scored on them.
 HELD_OUT = "right(product_id, 1) IN ('0', '5')"
-# The model holds a row of weights per cluster in every task.
-MAX_CLUSTERS = 10_000
+_BAND_EDGES = (20, 40, 60, 80)
+# The grid of no features has one cell, which gives every product at least one vote.
+_GRID_SIZES = (0, 2, 3)
 # Units of unremarkable demand assumed on top of the evidence, which pull a thin series toward flat.
 _SHAPE_PRIOR = 30
 _COLUMNS = ("product_id", "known_cluster", "held_out", "predicted_cluster")
@@ -47,7 +52,7 @@ def behaviour_features(history: DataFrame, period: Period) -> DataFrame:
 def learn_clusters(
     history: DataFrame, catalog: DataFrame, period: Period, held_out: str = HELD_OUT
 ) -> DataFrame:
-    """Predict the cluster of every product with history this year by logistic regression.
+    """Predict the cluster of every product with history this year; null if no cluster is known.
 
     It learns from the products that have a catalog cluster and are not ``held_out``, and sees only
     their dates and units. ``history`` is read twice.
@@ -58,21 +63,38 @@ def learn_clusters(
     products = checkpoint(
         derive(features.join(current, "product_id").join(known, "product_id"), held_out=held_out)
     )
-    training = products.where("known_cluster IS NOT NULL AND NOT held_out")
-    clusters = training.select("known_cluster").distinct()
-    seen = sorted(row.known_cluster for row in clusters.take(MAX_CLUSTERS + 1))
-    if len(seen) > MAX_CLUSTERS:
-        raise ValidationError(f"The catalog has more than {MAX_CLUSTERS} demand clusters")
-    if len(seen) < 2:
-        only_answer = f"string({literal(seen[0] if seen else None)})"
-        return derive(products, predicted_cluster=only_answer).selectExpr(*_COLUMNS)
+    placed = _in_cells(products, features.columns[1:])
+    votes = _leading_clusters(placed.where("known_cluster IS NOT NULL AND NOT held_out"))
+    ballots = look_up(placed.select("product_id", "cell"), votes, "cell").dropna()
+    scores = summarize(ballots, ["product_id", "cluster"], score="sum(weight)")
+    winner = "min(struct(-score, cluster)).cluster"
+    best = summarize(scores, ["product_id"], predicted_cluster=winner)
+    return products.join(best, "product_id", "left").selectExpr(*_COLUMNS)
+
+
+def _in_cells(products: DataFrame, features: list[str]) -> DataFrame:
+    """Each product once per grid, with a ``cell`` whose digits are the grid and its bands."""
+    edges = thresholds(products, dict.fromkeys(features, _BAND_EDGES))
+    bands = {
+        feature: " + ".join(f"if({feature} > {edges[feature, pct]}, 1, 0)" for pct in _BAND_EDGES)
+        for feature in features
+    }
+    grids = (grid for size in _GRID_SIZES for grid in combinations(features, size))
+    cells = []
+    for number, grid in enumerate(grids):
+        digits = (f"{feature} * {10**place}" for place, feature in enumerate(grid))
+        cells.append(" + ".join([str(number * 10 ** max(_GRID_SIZES)), *digits]))
+    return derive(derive(products, **bands), cell=f"explode(array({', '.join(cells)}))")
+
 
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=features.columns[1:], outputCol="features"),
-            LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4),
-            IndexToString(inputCol="prediction", outputCol="predicted_cluster", labels=seen),
-        ]
+def _leading_clusters(training: DataFrame) -> DataFrame:
+    """Per cell, its commonest ``cluster`` and a ``weight``: the odds that it is right there."""
+    counts = summarize(training, ["cell", "known_cluster"], n="count(*)")
+    return checkpoint(
+        summarize(
+            counts,
+            ["cell"],
+            cluster="min(struct(-n, known_cluster)).known_cluster",
+            weight="1000 * max(n) div (sum(n) - max(n) + 2)",
+        )
     )
-    indexer = StringIndexerModel.from_labels(seen, "known_cluster", "label")
-    return pipeline.fit(indexer.transform(training)).transform(products).selectExpr(*_COLUMNS)

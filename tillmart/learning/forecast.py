@@ -5,10 +5,10 @@ the market's season, the product's own season and response to peaks, and how lon
 silent. It learns the weights by forecasting earlier stretches of the same history.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tillmart.errors import ConfigurationError
@@ -21,8 +21,6 @@ from tillmart.sources.scratch import checkpoint
 
 # Corrections to the baseline, which is level times market season; all but silence are logarithms.
 _FEATURES = ("level", "market", "momentum", "own_season", "peak_response", "silence")
-_TRAINING_STRETCHES = 3
-_MIN_SOLD_EXAMPLES = 500
 # Half-lives in weeks of the level and of the recent level.
 _LEVEL_HALF_LIFE, _RECENT_HALF_LIFE = 26, 4
 # A product's own season is read from this many weeks on either side of the week a year ago.
@@ -31,13 +29,29 @@ _PEAK_SEASON = 1.25
 # Units of ordinary demand assumed on top of the evidence, which pull a thin ratio toward 1.
 _RATIO_PRIOR = 4
 _FITTING_PASSES = 3
-# In training, a week counts for no more than about this many times what was expected of it.
-_FREAK_FACTOR = 8
-_MAX_CORRECTION = 3
+
+
+@dataclass(frozen=True)
+class FitRules:
+    """How cautiously the correction to the baseline is learned.
+
+    ``prior_evidence`` pulls every weight toward 0 as strongly as that many units sold would, which
+    matters on thin data and fades on much. In training, a week counts for at most ``freak_factor``
+    times one more than was expected of it. No forecast departs from its baseline by more than a
+    factor of ``exp(max_correction)``.
+    """
+
+    prior_evidence: float = 10.0
+    freak_factor: float = 8.0
+    max_correction: float = 3.0
 
 
 def backtest_forecast(
-    history: DataFrame, period: Period, cut_off_week: int = 40, horizon: int = 12
+    history: DataFrame,
+    period: Period,
+    cut_off_week: int = 40,
+    horizon: int = 12,
+    rules: FitRules = FitRules(),
 ) -> DataFrame:
     """Forecast the weeks after business week ``cut_off_week`` of this year from the days before.
 
@@ -67,7 +81,7 @@ def backtest_forecast(
         first_day="min(sale_date)",
         outcomes=f"array({', '.join(outcomes)})",
     ).where(f"first_day <= {literal(cut_off)}")
-    predictions = forecast_demand(history, period, cut_off, horizon)
+    predictions = forecast_demand(history, period, cut_off, horizon, rules)
     return (
         known.selectExpr("product_id", "inline(outcomes)")
         .join(predictions, ["product_id", "weeks_ahead"])
@@ -81,17 +95,19 @@ def backtest_forecast(
     )
 
 
-def forecast_demand(history: DataFrame, period: Period, cut_off: date, horizon: int) -> DataFrame:
+def forecast_demand(
+    history: DataFrame, period: Period, cut_off: date, horizon: int, rules: FitRules = FitRules()
+) -> DataFrame:
     """Each product's demand in the ``horizon`` weeks after the Sunday ``cut_off``.
 
     ``expected_units`` is the mean, for adding up. ``predicted_units`` is the median, which has the
-    least absolute error: for a slow mover it is usually 0.
+    least absolute error: for a slow mover it is usually 0. ``baseline_units`` is the mean before
+    the correction, which is learned from every earlier stretch that has a year behind it.
     """
     now = week_index(cut_off, period)
-    earlier = (now - stretch * horizon for stretch in range(1, _TRAINING_STRETCHES + 1))
-    origins = [now, *(origin for origin in earlier if origin + 1 >= WEEKS_PER_YEAR)]
+    origins = [now, *range(now - horizon, WEEKS_PER_YEAR - 2, -horizon)]
     examples = checkpoint(_examples(demand_weeks(history, period, cut_off), origins, horizon))
-    correction = _learn_correction(examples.where(f"origin < {now}"))
+    correction = _learn_correction(examples.where(f"origin < {now}"), rules)
     expected = derive(
         examples.where(f"origin = {now}"),
         expected_units=f"round(exp(baseline + {correction}), 2)",
@@ -100,6 +116,7 @@ def forecast_demand(history: DataFrame, period: Period, cut_off: date, horizon:
     return expected.selectExpr(
         "product_id",
         "weeks_ahead",
+        "round(exp(baseline), 2) AS baseline_units",
         "expected_units",
         "double(floor(expected_units + 0.3D)) AS predicted_units",
     )
@@ -147,29 +164,25 @@ def _examples(weeks: DataFrame, origins: list[int], horizon: int) -> DataFrame:
     )
 
 
-def _learn_correction(training: DataFrame) -> str:
-    """The learned log-correction as an expression; none where there is too little to learn from.
+def _learn_correction(training: DataFrame, rules: FitRules) -> str:
+    """The learned log-correction as an expression. Without examples every weight stays at 0.
 
-    Each pass is a reweighted least-squares step of the Poisson fit. MLlib's own Poisson solver
-    diverges on a few freak weeks; here their pull and the size of the correction are both bounded.
+    Each pass is a reweighted ridge step of the Poisson fit, from one aggregate over all examples.
+    MLlib's own Poisson solver diverges on a few freak weeks; here their pull is bounded.
     """
-    correction = "0"
-    if training.where("outcome > 0").count() < _MIN_SOLD_EXAMPLES:
-        return correction
-    assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-    regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
+    terms, correction = ("1D", *_FEATURES), "0D"
+    products = (f"sum(weight * {one} * {other})" for one in terms for other in (*terms, "label"))
+    equations = f"array({', '.join(map(or_zero, products))})"
     for _ in range(_FITTING_PASSES):
-        mean = f"exp(baseline + {correction})"
-        outcome = f"least(outcome, {_FREAK_FACTOR} * ({mean} + 1))"
-        model = regression.fit(
-            derive(
-                assembled,
-                label=f"{correction} + {outcome} / {mean} - 1",
-                weight=f"{mean} / sqrt(usual + 1)",
-            )
+        fitted = derive(derive(training, correction=correction), mean="exp(baseline + correction)")
+        outcome = f"least(outcome, {literal(rules.freak_factor)} * (mean + 1))"
+        step = derive(
+            fitted, label=f"correction + {outcome} / mean - 1", weight="mean / sqrt(usual + 1)"
         )
-        weights = zip(_FEATURES, model.coefficients.tolist(), strict=True)
-        terms = (f"{feature} * {literal(round(weight, 4))}" for feature, weight in weights)
-        fitted = " + ".join([literal(round(model.intercept, 4)), *terms])
-        correction = f"greatest(least({fitted}, {_MAX_CORRECTION}), -{_MAX_CORRECTION})"
+        sums = np.reshape(step.selectExpr(equations).first()[0], (len(terms), -1))
+        ridge = rules.prior_evidence * np.eye(len(terms))
+        weights = np.linalg.lstsq(sums[:, :-1] + ridge, sums[:, -1])[0].round(4).tolist()
+        total = " + ".join(f"{term} * {literal(w)}" for term, w in zip(terms, weights, strict=True))
+        limit = literal(rules.max_correction)
+        correction = f"greatest(least({total}, {limit}), -{limit})"
     return correction
