@@ -9,12 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.tables import arrow_table, assert_matches_sql, frame, listing, sale, write_sources
+from tests.tables import (
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    listing,
+    prediction,
+    sale,
+    write_sources,
+)
 from tillmart import Mart, cli
-from tillmart.errors import MissingColumnsError, MissingInputError
+from tillmart.errors import ConfigurationError, MissingColumnsError, MissingInputError
+from tillmart.labels import BASE
+from tillmart.operators.preparation import forecast_reports, sales_reports
 from tillmart.settings import DEFAULTS
-from tillmart.sources.schemas import HISTORY
-from tillmart.sources.stored import SnapshotTable
+from tillmart.sources.schemas import FORECASTS, HISTORY
+from tillmart.sources.stored import PartitionedTable
 from tillmart.streaming.actuals import WeeklyActuals, loads_between
 from tillmart.streaming.intake import IntakeAuditStream
 from tillmart.streaming.scenarios import CombinedForecastStream
@@ -139,7 +149,7 @@ def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
 
     second = [sale("01", "2024-06-03", 3.0, 2.0), sale("1", "2024-12-02", 1.0, 4.0)]
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(SnapshotTable, "commit", lambda *_: 1 / 0)
+        stopped.setattr(PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
         after(2, *second)
     assert table.read().count() == 3
     with pytest.raises(MissingInputError, match="Load 2 was interrupted"):
@@ -155,3 +165,76 @@ def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
     assert after(1, *first) == merged
     assert after(3) == merged
     assert after(4, *second) == merged
+
+
+DAYS = ("2024-02-14", "2024-06-12", "2024-10-16")
+
+
+@pytest.fixture(params=[WeeklySalesStream, CombinedForecastStream, WeeklyActuals])
+def small_table(request, spark, tmp_path):
+    """A table of forty products in four buckets, and a way to send it (product, day, units, load)."""
+    listed = [listing(number, str(number)) for number in range(40)]
+    mart = Mart.read(spark, write_sources(tmp_path / "sources", product_catalog=listed))
+    table = request.param(str(tmp_path / "table"), mart.catalog, mart.period, buckets=4)
+
+    def send(batch, reports):
+        sales = frame(spark, HISTORY.ddl, [sale(*row, loaded=at) for *row, at in reports])
+        if request.param is WeeklyActuals:
+            table.apply_load(sales, batch)
+        elif request.param is WeeklySalesStream:
+            table.apply_batch(sales_reports(sales, mart.period), batch)
+        else:
+            base = frame(spark, FORECASTS[BASE].ddl, [prediction(*row) for row in reports])
+            table.apply_batch(forecast_reports({BASE: base}, mart.period), batch)
+
+    everything = [(str(number), day, 1.0, "2024-11-01") for number in range(40) for day in DAYS]
+    send(1, everything)
+    return table, send, everything
+
+
+def total_units(table):
+    rows = table.read()
+    units = "base_units" if "base_units" in rows.columns else "actual_units"
+    return rows.groupBy().sum(units).first()[0]
+
+
+def stored_files(folder):
+    return set(folder.glob("table/**/bucket=*/*.parquet"))
+
+
+def test_a_late_correction_rewrites_one_partition_and_repeats_add_nothing(small_table, tmp_path):
+    table, send, everything = small_table
+    before = stored_files(tmp_path)
+    send(2, [("7", DAYS[0], 5.0, "2024-12-01")])
+    changed = {file.parent for file in before ^ stored_files(tmp_path)}
+    # One partition of the winning reports, and one of the table itself.
+    assert len(changed) == 2 and len({folder.name for folder in changed}) == 1
+    assert len({file.parent.name for file in before}) == 4
+
+    send(3, everything * 3)
+    winners = (file for file in stored_files(tmp_path) if "winners" in file.parts)
+    assert sum(pq.read_metadata(file).num_rows for file in winners) == len(everything)
+    assert total_units(table) == len(everything) + 4
+
+
+def test_a_stop_with_partitions_half_replaced_loses_nothing(small_table, monkeypatch):
+    table, send, everything = small_table
+    replace_partitions = PartitionedTable.replace_partitions
+
+    def lose_rows_and_stop(self, rows):
+        replace_partitions(self, rows.limit(1))
+        raise RuntimeError("stopped")
+
+    correction = [("7", DAYS[0], 5.0, "2024-12-01")]
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped"):
+        stopped.setattr(PartitionedTable, "replace_partitions", lose_rows_and_stop)
+        send(2, correction)
+    send(2, correction)
+    assert total_units(table) == len(everything) + 4
+
+
+def test_a_table_keeps_its_number_of_buckets(spark, catalog, tmp_path):
+    nothing = frame(spark, HISTORY.ddl, [])
+    WeeklyActuals(str(tmp_path), catalog, DEFAULTS.period, buckets=3).apply_load(nothing, 1)
+    with pytest.raises(ConfigurationError, match="3 buckets"):
+        WeeklyActuals(str(tmp_path), catalog, DEFAULTS.period, buckets=5).apply_load(nothing, 2)

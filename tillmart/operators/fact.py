@@ -25,16 +25,21 @@ WEEKLY_COLUMNS = ["product_id", *WEEK_COLUMNS, "unit_price", *FACT_MEASURES]
 FORECAST_UNITS = [f"{scenario.series}_units" for scenario in SCENARIOS]
 
 
-def weekly_totals(days: DataFrame, day: str, units: Sequence[str]) -> DataFrame:
-    """One daily table's ``units`` columns summed per product and business week, unvalued."""
+def weekly_totals(
+    days: DataFrame, day: str, units: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One daily table's ``units`` columns summed per product and business week, unvalued.
+
+    ``keep`` names columns that are the same throughout a product's week.
+    """
     totals = summarize(
         days,
-        ["product_id", f"{week_start(day)} AS week_start"],
+        ["product_id", f"{week_start(day)} AS week_start", *keep],
         n_days_reported="count(*)",
         **{column: or_zero(sum_product_units(column)) for column in units},
     )
     described = derive(totals, **week_columns("week_start"))
-    return described.selectExpr("product_id", *WEEK_COLUMNS, "n_days_reported", *units)
+    return described.selectExpr("product_id", *WEEK_COLUMNS, "n_days_reported", *units, *keep)
 
 
 def weekly_units(history: DataFrame, forecast: DataFrame) -> DataFrame:

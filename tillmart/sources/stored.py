@@ -1,6 +1,7 @@
 """Parquet tables that are kept up to date and survive a stop in the middle of a write."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,6 @@ class SnapshotTable:
             return read_table(self._spark, path)
         raise MissingInputError(f"No table has been written to {self._folder}")
 
-    def draft_path(self) -> str:
-        """The folder of the older snapshot, which the next draft overwrites."""
-        _, path = min(self._slots())
-        return path
-
     def draft(self, frame: DataFrame) -> Draft:
         """Write ``frame`` as the next snapshot."""
         (_, path), (generation, _) = sorted(self._slots())
@@ -73,17 +69,16 @@ class PartitionedTable:
         self._folder = folder
         self._schema = schema
         self._partition_by = partition_by
+        self._staged = f"{folder}-staged"
+        self._staged_is_due = files.join(self._staged, "_due")
 
-    def read(self, **wanted: Collection) -> DataFrame:
-        """The rows of all partitions, or of those with the ``wanted`` values of their columns.
+    def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
+        """The rows of all partitions, or of the given ones, each as the values of its columns.
 
         Only the wanted folders are listed, which a filter on the whole table would not ensure.
         """
-        levels = (
-            f"{column}={{{','.join(map(str, wanted.get(column, ['*'])))}}}"
-            for column in self._partition_by
-        )
-        folders = files.matching(self._spark, files.join(self._folder, *levels))
+        wanted = [self._folder] if partitions is None else self._patterns(partitions)
+        folders = [folder for pattern in wanted for folder in files.matching(self._spark, pattern)]
         reader = self._spark.read.schema(self._schema)
         if folders:
             reader = reader.option("basePath", self._folder)
@@ -94,3 +89,34 @@ class PartitionedTable:
         # Rebalancing gives well-filled files, and splits a partition that is large.
         writer = frame.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
+
+    def update(
+        self, partitions: Iterable[Sequence], change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace ``partitions`` by what ``change`` makes of their rows, and return the new rows.
+
+        Replacing a folder is not atomic, and these rows cannot be made again once the old ones are
+        gone. So they are staged first, and the next update completes one that a stop cut short.
+        """
+        if files.read_marker(self._spark, self._staged_is_due):
+            self._apply_staged()
+        write_table(change(self.read(partitions)), self._staged)
+        files.write_marker(self._spark, self._staged_is_due, "due")
+        return self._apply_staged()
+
+    def _apply_staged(self) -> DataFrame:
+        staged = self._spark.read.schema(self._schema).parquet(self._staged)
+        self.replace_partitions(staged)
+        files.write_marker(self._spark, self._staged_is_due, "")
+        return staged
+
+    def _patterns(self, partitions: Iterable[Sequence]) -> list[str]:
+        """One glob pattern for each folder that holds some of the partitions."""
+        *outer, inner = self._partition_by
+        siblings = defaultdict(set)
+        for *parent, value in partitions:
+            siblings[tuple(map("{}={}".format, outer, parent))].add(str(value))
+        return [
+            files.join(self._folder, *parent, f"{inner}={{{','.join(values)}}}")
+            for parent, values in siblings.items()
+        ]

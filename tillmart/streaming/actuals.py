@@ -2,24 +2,29 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillmart.errors import MissingInputError
 from tillmart.functions.arithmetic import or_zero, sum_product_units, to_steps, value_of
-from tillmart.functions.sql import derive, one_of, summarize
+from tillmart.functions.sql import derive, summarize
 from tillmart.functions.weeks import week_start, year_week_key
 from tillmart.operators.fact import with_unit_price
-from tillmart.operators.preparation import HISTORY_KEY, latest_reports, sales_reports
+from tillmart.operators.preparation import HISTORY_KEY, sales_reports
 from tillmart.settings import Period
 from tillmart.sources import files
-from tillmart.sources.stored import SnapshotTable
-from tillmart.streaming.batches import ReportLog, month_of
+from tillmart.sources.stored import PartitionedTable
 from tillmart.streaming.weekly_sales import SALES_REPORT
+from tillmart.streaming.winners import Merge, WinningReports
 
 _WEEK = ["product_id", "week_start"]
 # Each week keeps its part of the mean price, so repricing never goes back to the daily reports.
-_TOTALS = ["actual_units", "price_steps", "n_prices", "last_load"]
+_ROW = """
+    product_id string, year_week_key string, actual_units double, unit_price decimal(18,4),
+    actual_value decimal(18,4), last_load int, week_start date, price_steps bigint, n_prices bigint,
+    bucket int
+"""
 _COLUMNS = "product_id year_week_key actual_units unit_price actual_value last_load".split()
 
 
@@ -36,56 +41,61 @@ def loads_between(raw_history: DataFrame, cut_offs: Sequence[date]) -> list[Data
 
 
 class WeeklyActuals:
-    """Weekly actuals in ``folder`` that always equal a rebuild from all loads applied so far."""
+    """Weekly actuals in ``folder`` that always equal a rebuild from all loads applied so far.
 
-    def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
+    They are stored in ``buckets`` of products, and a load rewrites only those of its own products.
+    """
+
+    def __init__(
+        self, folder: str, catalog: DataFrame, period: Period, buckets: int | None = None
+    ) -> None:
         self._spark = catalog.sparkSession
         self._catalog = catalog
         self._period = period
-        self._log = ReportLog(self._spark, folder, SALES_REPORT, "sale_date")
-        self._table = SnapshotTable(self._spark, files.join(folder, "weeks"))
+        report = f"{SALES_REPORT}, seniority bigint"
+        self._days = WinningReports(folder, report, HISTORY_KEY, catalog, buckets)
+        self._weeks = PartitionedTable(self._spark, files.join(folder, "weeks"), _ROW, ["bucket"])
         self._unfinished = files.join(folder, "_unfinished_load")
 
     def apply_load(self, raw_history: DataFrame, load: int) -> None:
         """Merge in the raw rows of load number ``load``; after a stop, apply that load again.
 
-        The weeks of the months it touches are summed afresh from the log, so a correction replaces
-        its day's report; all other weeks keep their stored totals. Prices then follow from the
-        weekly totals, which revalues both years of a product whose mean price has moved.
+        The weeks that it touches are summed afresh from their winning reports, so a correction
+        replaces its day's report. Its products' prices then follow from their weekly totals, which
+        revalues both years of one whose mean price has moved. Other products are not computed.
         """
         unfinished = files.read_marker(self._spark, self._unfinished)
         if unfinished and unfinished != str(load):
             raise MissingInputError(f"Load {unfinished} was interrupted; apply it again first")
         files.write_marker(self._spark, self._unfinished, str(load))
-        months = self._log.record(sales_reports(raw_history, self._period), load)
-        if months or not self._table.current_path():
-            self._table.commit(self._table.draft(self._merged(months)))
+        # Of identical reports the first to arrive wins, so sending rows again changes nothing.
+        reports = derive(sales_reports(raw_history, self._period), seniority=f"bigint({-load})")
+        merge = self._days.merge(reports)
+        buckets = {(partition.bucket,) for partition in merge.partitions}
+        self._weeks.update(buckets, partial(self._merged, merge))
         files.write_marker(self._spark, self._unfinished, "")
 
     def read(self) -> DataFrame:
         """The stored table. ``last_load`` is the latest load among a week's winning reports."""
-        return self._table.read().selectExpr(*_COLUMNS)
+        return self._weeks.read().selectExpr(*_COLUMNS)
 
-    def _merged(self, months: Sequence[date]) -> DataFrame:
-        weeks = self._weekly_totals(self._log.in_months(months))
-        if self._table.current_path():
-            untouched = self._table.read().where(f"NOT {one_of(month_of('week_start'), months)}")
-            weeks = weeks.unionByName(untouched.selectExpr(*_WEEK, *_TOTALS))
-        return derive(
-            with_unit_price(weeks, self._catalog, self._period),
-            year_week_key=year_week_key("week_start"),
-            actual_value=value_of("actual_units", "unit_price"),
-        )
-
-    @staticmethod
-    def _weekly_totals(logged: DataFrame) -> DataFrame:
-        # Of identical reports the first to arrive wins, so sending rows again changes nothing.
-        ranked = derive(logged, seniority="-batch").drop("batch")
-        return summarize(
-            latest_reports(ranked, HISTORY_KEY),
-            ["product_id", f"{week_start('sale_date')} AS week_start"],
+    def _merged(self, merge: Merge, stored: DataFrame) -> DataFrame:
+        start = week_start("sale_date")
+        touched = derive(merge.arrived, week_start=start).select(_WEEK)
+        fresh = summarize(
+            derive(merge.settled, week_start=start).join(touched, _WEEK, "left_semi"),
+            [*_WEEK, "bucket"],
             actual_units=or_zero(sum_product_units("units")),
             price_steps=f"sum({to_steps('price')})",
             n_prices="count(price)",
             last_load="int(max(-seniority))",
         )
+        kept = stored.join(touched, "product_id", "left_semi").join(touched, _WEEK, "left_anti")
+        weeks = fresh.unionByName(kept.select(fresh.columns))
+        repriced = derive(
+            with_unit_price(weeks, self._catalog, self._period),
+            year_week_key=year_week_key("week_start"),
+            actual_value=value_of("actual_units", "unit_price"),
+        )
+        others = stored.join(touched, "product_id", "left_anti")
+        return others.unionByName(repriced.select(stored.columns))

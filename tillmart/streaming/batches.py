@@ -1,21 +1,17 @@
-"""What the streamed tables share: following source files, and logging each batch's reports."""
+"""What the streamed tables share: following source files batch by batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmart.functions.sql import derive
-from tillmart.functions.weeks import week_start
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.formats import read_table
 from tillmart.sources.schemas import Table, require_columns
-from tillmart.sources.stored import PartitionedTable
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
@@ -72,28 +68,3 @@ def _read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream needs a folder or a pattern. This pattern also matches a single file.
     return reader.parquet(files.join(sources, f"{{{name}}}"))
-
-
-def month_of(day: str) -> str:
-    """The storage partition of a day: the month in which its business week starts."""
-    return f"trunc({week_start(day)}, 'month')"
-
-
-class ReportLog:
-    """The cleaned reports of every batch, stored by the month of their ``day`` column."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, day: str) -> None:
-        self._day = day
-        stored = f"{schema}, month date, batch long"
-        self._table = PartitionedTable(spark, files.join(folder, "log"), stored, ["month", "batch"])
-
-    def record(self, reports: DataFrame, batch: int) -> list[date]:
-        """Store a batch and return the months that it touches, which the calendar keeps few."""
-        placed = derive(reports, month=month_of(self._day), batch=f"bigint({batch})")
-        self._table.replace_partitions(placed)
-        months = self._table.read(batch=[batch]).select("month").distinct()
-        return [row.month for row in months.collect()]
-
-    def in_months(self, months: Sequence[date]) -> DataFrame:
-        """The logged reports of all batches in the given months, with their ``batch``."""
-        return self._table.read(month=months).drop("month")

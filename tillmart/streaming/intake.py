@@ -13,7 +13,7 @@ from tillmart.operators.preparation import is_reported_day
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import HISTORY, Table
-from tillmart.sources.stored import PartitionedTable
+from tillmart.sources.stored import SnapshotTable
 from tillmart.streaming.batches import StreamedTable
 
 # A row is counted under the first outcome whose test it meets.
@@ -24,6 +24,7 @@ _OUTCOMES = {
     "n_accepted": "true",
 }
 _COUNTS = ("n_rows", *_OUTCOMES, "n_late")
+_STORED = ", ".join(["load_date date", *(f"{name} long" for name in (*_COUNTS, "batch"))])
 
 
 def intake_counts(raw_history: DataFrame, catalog: DataFrame, period: Period) -> DataFrame:
@@ -54,20 +55,26 @@ def intake_counts(raw_history: DataFrame, catalog: DataFrame, period: Period) ->
 
 
 class IntakeAuditStream(StreamedTable):
-    """One row per load date. Counts are stored per batch, so a replayed batch replaces its own."""
+    """One row per load date. The table notes its latest batch, so a replayed one adds nothing."""
 
     def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
         super().__init__(folder, catalog, period)
-        schema = ", ".join(["load_date date", *(f"{name} long" for name in (*_COUNTS, "batch"))])
-        self._counts = PartitionedTable(self.spark, files.join(folder, "counts"), schema, ["batch"])
+        self._counts = SnapshotTable(self.spark, files.join(folder, "counts"))
 
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
         return open_source(HISTORY).select("product_id", "sale_date", "loaded_at")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        counts = intake_counts(rows, self.catalog, self.period)
-        self._counts.replace_partitions(derive(counts, batch=f"bigint({batch})"))
+        counts = derive(intake_counts(rows, self.catalog, self.period), batch=f"bigint({batch})")
+        stored = self._stored()
+        if stored.where(f"batch >= {batch}").isEmpty():
+            totals = {name: f"sum({name})" for name in _COUNTS} | {"batch": "max(batch)"}
+            both = summarize(stored.unionByName(counts), ["load_date"], **totals)
+            self._counts.commit(self._counts.draft(both))
 
     def read(self) -> DataFrame:
-        totals = {name: f"sum({name})" for name in _COUNTS}
-        return summarize(self._counts.read(), ["load_date"], **totals)
+        return self._stored().drop("batch")
+
+    def _stored(self) -> DataFrame:
+        path = self._counts.current_path()
+        return self.spark.read.schema(_STORED).parquet(*filter(None, [path]))

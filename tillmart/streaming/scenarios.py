@@ -4,45 +4,49 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillmart.functions.sql import derive
 from tillmart.operators import preparation
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import FORECASTS, Table
 from tillmart.sources.stored import PartitionedTable
-from tillmart.streaming.batches import ReportLog, StreamedTable, month_of
+from tillmart.streaming.batches import StreamedTable
+from tillmart.streaming.winners import PARTITION, PARTITION_TYPES, WinningReports
 
 _REPORT = """
     product_id string, forecast_date date, scenario string,
     loaded_at timestamp_ntz, units double, cluster_id string
 """
-_DAY = """
+_DAY = f"""
     product_id string, forecast_date date, cluster_id string,
-    base_units double, optimistic_units double, pessimistic_units double, month date
+    base_units double, optimistic_units double, pessimistic_units double, {PARTITION_TYPES}
 """
 
 
 class CombinedForecastStream(StreamedTable):
-    """One row per product and day of the base scenario. A batch rebuilds the months it touches.
+    """One row per product and day of the base scenario, stored by month and bucket of products.
 
-    A scenario that arrives before the base one waits in the log, and shows once base has its day.
+    A batch rebuilds only the partitions that it has reports for. A scenario that arrives before the
+    base one waits among the winning reports, and shows once base has its day.
     """
 
-    def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
+    def __init__(
+        self, folder: str, catalog: DataFrame, period: Period, buckets: int | None = None
+    ) -> None:
         super().__init__(folder, catalog, period)
-        self._log = ReportLog(self.spark, folder, _REPORT, "forecast_date")
-        self._days = PartitionedTable(self.spark, files.join(folder, "forecast"), _DAY, ["month"])
+        key = [*preparation.FORECAST_KEY, "scenario"]
+        self._reports = WinningReports(folder, _REPORT, key, catalog, buckets)
+        self._days = PartitionedTable(self.spark, files.join(folder, "forecast"), _DAY, PARTITION)
 
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
         raw = {scenario: open_source(table) for scenario, table in FORECASTS.items()}
         return preparation.forecast_reports(raw, self.period)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        months = self._log.record(rows, batch)
-        logged = self._log.in_months(months).drop("batch")
-        days = preparation.combine_scenarios(preparation.settle_scenarios(logged))
-        listed = preparation.in_catalog(days, self.catalog)
-        self._days.replace_partitions(derive(listed, month=month_of("forecast_date")))
+        winners = self._reports.merge(rows).settled
+        days = preparation.combine_scenarios(
+            preparation.settle_scenarios(winners), details=["cluster_id", *PARTITION]
+        )
+        self._days.replace_partitions(preparation.in_catalog(days, self.catalog))
 
     def read(self) -> DataFrame:
-        return self._days.read().drop("month")
+        return self._days.read().drop(*PARTITION)

@@ -6,46 +6,51 @@ from pyspark.sql import DataFrame
 
 from tillmart.functions.arithmetic import full_week_units
 from tillmart.operators.fact import weekly_totals
-from tillmart.operators.preparation import in_catalog, sales_reports, settle_history
+from tillmart.operators.preparation import HISTORY_KEY, in_catalog, sales_reports
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import HISTORY, Table
 from tillmart.sources.stored import PartitionedTable
-from tillmart.streaming.batches import ReportLog, StreamedTable, month_of
+from tillmart.streaming.batches import StreamedTable
+from tillmart.streaming.winners import PARTITION, PARTITION_TYPES, WinningReports
 
 SALES_REPORT = """
     product_id string, sale_date date, loaded_at timestamp_ntz, units double, price double
 """
-_WEEK = """
+_WEEK = f"""
     product_id string, year_week_key string, week_start date, n_days_reported bigint,
-    actual_units double, actual_units_adjusted double, month date
+    actual_units double, actual_units_adjusted double, {PARTITION_TYPES}
 """
 
 
 class WeeklySalesStream(StreamedTable):
-    """One row per product and business week. A batch rebuilds the months it has reports for."""
+    """One row per product and business week, stored by month and by one of ``buckets`` of products.
 
-    def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
+    A batch rebuilds only the partitions that it has reports for.
+    """
+
+    def __init__(
+        self, folder: str, catalog: DataFrame, period: Period, buckets: int | None = None
+    ) -> None:
         super().__init__(folder, catalog, period)
-        self._log = ReportLog(self.spark, folder, SALES_REPORT, "sale_date")
-        self._weeks = PartitionedTable(self.spark, files.join(folder, "weeks"), _WEEK, ["month"])
+        self._days = WinningReports(folder, SALES_REPORT, HISTORY_KEY, catalog, buckets)
+        self._weeks = PartitionedTable(self.spark, files.join(folder, "weeks"), _WEEK, PARTITION)
 
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
         return sales_reports(open_source(HISTORY), self.period)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        months = self._log.record(rows, batch)
-        days = settle_history(self._log.in_months(months).drop("batch"))
-        weeks = in_catalog(weekly_totals(days, "sale_date", ["units"]), self.catalog).selectExpr(
+        totals = weekly_totals(self._days.merge(rows).settled, "sale_date", ["units"], PARTITION)
+        weeks = in_catalog(totals, self.catalog).selectExpr(
             "product_id",
             "year_week_key",
             "week_start",
             "n_days_reported",
             "units AS actual_units",
             f"{full_week_units('units', 'n_days')} AS actual_units_adjusted",
-            f"{month_of('week_start')} AS month",
+            *PARTITION,
         )
         self._weeks.replace_partitions(weeks)
 
     def read(self) -> DataFrame:
-        return self._weeks.read().drop("month")
+        return self._weeks.read().drop(*PARTITION)

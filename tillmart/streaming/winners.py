@@ -1,0 +1,83 @@
+"""The state of the incremental tables: the winning report of every product and day so far."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
+
+from tillmart.errors import ConfigurationError
+from tillmart.functions.sql import derive
+from tillmart.functions.weeks import week_start
+from tillmart.operators.preparation import latest_reports
+from tillmart.sources import files
+from tillmart.sources.formats import read_table, write_table
+from tillmart.sources.stored import PartitionedTable
+
+PARTITION = ["month", "bucket"]
+PARTITION_TYPES = "month date, bucket int"
+_PRODUCTS_PER_BUCKET = 100_000
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
+
+
+class Merge(NamedTuple):
+    """A batch's own winners, the partitions they fall in, and all that those partitions now hold."""
+
+    arrived: DataFrame
+    partitions: list[Row]
+    settled: DataFrame
+
+
+class WinningReports:
+    """One report per ``key``, which starts with the product and the day, by month and bucket.
+
+    Losing and repeated reports are not kept, so the state grows only with the product-days. A batch
+    reads and rewrites only the partitions that it has reports for. Products are hashed into
+    ``buckets``, by default as many as suit the catalog; the first batch fixes their number.
+    """
+
+    def __init__(
+        self, folder: str, schema: str, key: Sequence[str], catalog: DataFrame, buckets: int | None
+    ) -> None:
+        self._spark = catalog.sparkSession
+        self._report = StructType.fromDDL(schema)
+        self._key = key
+        self._catalog = catalog
+        self._wanted_buckets = buckets
+        self._layout = files.join(folder, "_buckets")
+        self._arrivals = files.join(folder, "latest-batch")
+        self._table = PartitionedTable(
+            self._spark, files.join(folder, "winners"), f"{schema}, {PARTITION_TYPES}", PARTITION
+        )
+
+    def merge(self, reports: DataFrame) -> Merge:
+        """Take in a batch. The greatest report wins, so taking one in twice changes nothing."""
+        product, day, *_ = self._key
+        # A week lies whole in the month in which it starts.
+        month = f"trunc({week_start(day)}, 'month')"
+        bucket = f"int(pmod(xxhash64({product}), {self._buckets()}))"
+        placed = derive(_winners(reports.to(self._report), self._key), month=month, bucket=bucket)
+        # Each batch overwrites the last one's copy, so a long stream leaves no scratch behind.
+        write_table(placed, self._arrivals)
+        arrived = read_table(self._spark, self._arrivals, schema=placed.schema)
+        partitions = arrived.select(PARTITION).distinct().collect()
+
+        def with_arrived(stored: DataFrame) -> DataFrame:
+            return _winners(stored.unionByName(arrived), [*self._key, *PARTITION])
+
+        return Merge(arrived, partitions, self._table.update(partitions, with_arrived))
+
+    def _buckets(self) -> int:
+        if stored := files.read_marker(self._spark, self._layout):
+            if self._wanted_buckets not in (None, int(stored)):
+                raise ConfigurationError(f"This table was started with {stored} buckets")
+            return int(stored)
+        buckets = self._wanted_buckets or min(
+            _FEWEST_BUCKETS + self._catalog.count() // _PRODUCTS_PER_BUCKET, _MOST_BUCKETS
+        )
+        files.write_marker(self._spark, self._layout, str(buckets))
+        return buckets
+
+
+def _winners(reports: DataFrame, key: Sequence[str]) -> DataFrame:
+    return latest_reports(reports, key).drop("n_reports")
