@@ -52,6 +52,27 @@ def test_a_catalog_delivery_is_read_by_header_names(spark, tmp_path):
     assert (second.nombre, second.precio_medio, second.is_outlier) == (None, None, None)
 
 
+@pytest.mark.parametrize("padded", ["part1", "part2"])
+def test_the_first_file_of_a_delivery_wins_whatever_the_sizes(spark, tmp_path, padded):
+    (tmp_path / "product_catalog.csv").mkdir()
+    for part in ("part1", "part2"):
+        others = "".join(f"{number},Other\n" for number in range(100, 150) if part == padded)
+        lines = f"Product_ID,Nombre\n{others}7,{part} first\n7,{part} second\n"
+        (tmp_path / "product_catalog.csv" / f"{part}.csv").write_text(lines)
+    mart = Mart.read(spark, str(tmp_path))
+    assert mart.catalog.where("product_id = '7'").first().product_name == "part1 first"
+    assert sorted(row.line_no for row in mart.sources.catalog.collect()) == list(range(1, 55))
+
+
+def test_a_large_daily_csv_is_shared_among_tasks(spark, spark_setting, tmp_path):
+    header = "product_id,date,cluster_id,sales_quantity,precio_medio\n"
+    (tmp_path / "daily_history.csv").write_text(header + "7,2024-01-01,0,1,2\n" * 1000)
+    with spark_setting("spark.sql.files.maxPartitionBytes", 4096):
+        history = Mart.read(spark, str(tmp_path)).sources.history
+        assert history.rdd.getNumPartitions() > 1
+        assert history.where("sales_quantity = 1").count() == 1000
+
+
 def test_prices_survive_a_delivery_unless_they_are_not_finite(spark, tmp_path):
     prices = [0.1 + 0.2, 1e-300, -0.0, nan, inf, -inf, None]
     rows = [(number, "1", price) for number, price in enumerate(prices)]

@@ -14,7 +14,6 @@ _CSV_OPTIONS = {
     "escape": '"',
     # Left at its default, this swallows the NUL characters in a text.
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,16 +39,18 @@ def read_table(
     path: str,
     file_format: str = "parquet",
     schema: StructType | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a file or folder. Without a schema every CSV column is text, named by its header.
 
     A CSV file whose header disagrees with the others stops the read instead of being misread.
+    With ``multi_line`` its values may hold line breaks, but a single task must then read the file.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"There is nothing at {path}")
     reader = spark.read.format(require_format(file_format))
     if file_format == "csv":
-        reader = reader.options(**_CSV_OPTIONS, enforceSchema=False)
+        reader = reader.options(**_CSV_OPTIONS, multiLine=multi_line, enforceSchema=False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(str(path))

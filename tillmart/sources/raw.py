@@ -10,9 +10,11 @@ from tillmart.errors import MartError, MissingColumnsError, MissingInputError
 from tillmart.functions.cleaning import is_finite
 from tillmart.functions.sql import derive, first_match
 from tillmart.labels import Scenario
+from tillmart.operators.ordering import with_standing
 from tillmart.sources import files, schemas
 from tillmart.sources.formats import FORMATS, read_table
 from tillmart.sources.schemas import Table
+from tillmart.sources.scratch import stash
 
 
 class Sources:
@@ -29,13 +31,17 @@ class Sources:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Sources stored in ``folder`` as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
+        """Sources stored in ``folder`` as ``<name>.parquet`` or ``<name>.csv``, file or folder.
+
+        A daily CSV source has one report per line, so that many tasks can share a large file.
+        """
+        daily = [table.name for table in schemas.DAILY_SOURCES]
 
         def open_table(name: str) -> DataFrame:
             for file_format in FORMATS:
                 path = files.join(folder, f"{name}.{file_format}")
                 if files.exists(spark, path):
-                    return read_table(spark, path, file_format)
+                    return read_table(spark, path, file_format, multi_line=name not in daily)
             raise MissingInputError(f"{name} is not in {folder}")
 
         return cls(spark, open_table)
@@ -43,7 +49,8 @@ class Sources:
     def read(self, table: Table) -> DataFrame:
         """One source with its declared columns and types."""
         if table.name not in self._opened:
-            self._opened[table.name] = table.conform(self._open_table(table.name))
+            conform = conform_catalog if table is schemas.CATALOG else table.conform
+            self._opened[table.name] = conform(self._open_table(table.name))
         return self._opened[table.name]
 
     def require(self, tables: Iterable[Table]) -> None:
@@ -96,5 +103,24 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     Text is untouched, except that the empty text is null. Only ``Product_ID`` must be there; absent
     optional columns are null. A price that is not a finite number is null.
     """
-    catalog = schemas.CATALOG.conform(read_table(spark, path, "csv"))
+    catalog = conform_catalog(read_table(spark, path, "csv"))
     return derive(catalog, precio_medio=first_match([(is_finite("precio_medio"), "precio_medio")]))
+
+
+def conform_catalog(delivered: DataFrame) -> DataFrame:
+    """A catalog in its declared schema. Lines without a ``line_no`` are numbered from 1.
+
+    The numbers follow the files' paths and then the place in the file, however Spark packs files
+    into tasks. They are stored, so that every later reader sees the same ones.
+    """
+    catalog = schemas.CATALOG.conform(delivered)
+    if "line_no" in map(str.lower, delivered.columns):
+        return catalog
+    place = {
+        "file": "input_file_name()",
+        "block": "input_file_block_start()",
+        "row": "monotonically_increasing_id()",
+    }
+    placed = stash(derive(catalog, delivery="0", **place))
+    numbered = derive(with_standing(placed, ["delivery"], list(place)), line_no="position")
+    return stash(numbered.select(*catalog.columns))

@@ -107,10 +107,7 @@ _CATALOG_DETAILS = {
 CATALOG = Table(
     "product_catalog",
     {"line_no": "bigint", "product_id": "string", **_CATALOG_DETAILS},
-    optional={
-        "line_no": "monotonically_increasing_id()",
-        **dict.fromkeys(_CATALOG_DETAILS, "NULL"),
-    },
+    optional=dict.fromkeys(["line_no", *_CATALOG_DETAILS], "NULL"),
     aliases={"cluster_catalogo": "cluster"},
 )
 
@@ -151,7 +148,8 @@ CAMPAIGN_PERIODS = Table(
     },
 )
 
-CORE_SOURCES = (HISTORY, *FORECASTS.values(), CATALOG)
+DAILY_SOURCES = (HISTORY, *FORECASTS.values())
+CORE_SOURCES = (*DAILY_SOURCES, CATALOG)
 
 # The fact holds each series as units and as value, as reported and scaled to a full week.
 SERIES = ("actual", *(scenario.series for scenario in SCENARIOS))
