@@ -1,23 +1,38 @@
-"""Named tables in the session's catalog that are replaced without ever being partial."""
+"""Named tables in the session's catalog that are replaced together, and are never partial."""
 
 import json
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillmart.concurrency import together
 from tillmart.errors import ConfigurationError, MissingInputError, ValidationError
 from tillmart.functions.sql import literal
 from tillmart.sources import files
-from tillmart.sources.schemas import PRIMARY_KEYS, Star
-from tillmart.sources.stored import Draft, SnapshotTable
+from tillmart.sources.schemas import FACT, PRIMARY_KEYS, Star
+
+# A query on some weeks opens only their folders, and one on a product skips most row groups there.
+_PARTITION_AND_ORDER = {FACT.name: ("year_week_key", "product_id")}
+_SLOTS = ("a", "b")
+
+
+class Staged(NamedTuple):
+    """A table's next rows, written to the one of its two folders that is not being read."""
+
+    slot: str
+    rows: DataFrame
 
 
 class Warehouse:
     """The Parquet tables of one namespace. New contents go under ``<folder>/<namespace>``.
 
-    A table is replaced by pointing its catalog entry at a finished snapshot, in a single step.
+    One manifest says which folder of each table is current, and writing it commits all staged
+    tables at once. The catalog's entries then follow one by one; after a stop among them, the next
+    ``star`` or ``stage`` completes the switch.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, folder: str) -> None:
@@ -26,69 +41,111 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.folder = files.absolute(spark, folder)
+        self._root = files.join(self.folder, namespace)
 
     def create_namespace(self) -> None:
         """Make the namespace if the catalog lacks it."""
-        location = literal(files.join(self.folder, self.namespace))
+        location = literal(self._root)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {location}")
 
-    def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
+    def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, Staged]:
         """Write the tables' next contents beside their present ones, where no reader sees them."""
-        writes = (partial(self._draft, name, rows) for name, rows in tables.items())
+        _, current = self._manifest(self._root)
+        slots = {
+            name: _SLOTS[name in current and current[name]["slot"] == _SLOTS[0]] for name in tables
+        }
+        targets = {files.join(self._root, name, slot) for name, slot in slots.items()}
+        if targets.intersection(map(self._location, tables)):
+            self._follow_manifest(self._root)
+        writes = (partial(self._write, name, rows, slots[name]) for name, rows in tables.items())
         return dict(zip(tables, together(self.spark, *writes), strict=True))
 
-    def publish(self, staged: Mapping[str, Draft]) -> None:
-        """Make staged rows the contents of their tables, in order."""
-        for name, draft in staged.items():
-            self._snapshots(name).commit(draft)
-            self._register(name, draft.path, draft.rows)
+    def publish(self, staged: Mapping[str, Staged]) -> None:
+        """Make staged rows the contents of their tables, as one generation."""
+        generation, tables = self._manifest(self._root)
+        for name, (slot, rows) in staged.items():
+            tables[name] = {"slot": slot, "schema": rows.schema.jsonValue()}
+        # Two files take turns, so a stop while writing one leaves the earlier generation whole.
+        path = files.join(self._root, f"_manifest_{_SLOTS[generation % 2]}.json")
+        files.write_marker(self.spark, path, json.dumps([generation + 1, tables]))
+        self._follow_manifest(self._root)
 
     def has(self, name: str) -> bool:
         """Whether the table has been published, from this folder or another."""
-        return self._is_registered(name) or self._snapshots(name).current_path() is not None
+        return self._is_registered(name) or name in self._manifest(self._root)[1]
 
     def star(self) -> Star:
-        """The star as the catalog has it. A session without a metastore learns of it here."""
-        if missing := [name for name in PRIMARY_KEYS if not self.has(name)]:
+        """The star's five tables, all of one generation; it stops if any is missing.
+
+        A session without a metastore learns of the tables here.
+        """
+        locations = filter(None, map(self._location, PRIMARY_KEYS))
+        root, *others = {location.rsplit("/", 2)[0] for location in locations} or {self._root}
+        if others:
+            raise ValidationError(f"{self.namespace} mixes tables of two folders; publish it again")
+        self._follow_manifest(root)
+        if missing := [name for name in PRIMARY_KEYS if not self._is_readable(name)]:
             raise MissingInputError(f"{self.namespace} lacks the tables {', '.join(missing)}")
-        for name in PRIMARY_KEYS:
-            if not self._is_registered(name):
-                self._register_current(name)
-        return Star(*(self.spark.table(self._qualified(name)) for name in PRIMARY_KEYS))
-
-    def _draft(self, name: str, rows: DataFrame) -> Draft:
-        if self._is_registered(name):
-            table = self._qualified(name)
-            if self.spark.table(table).dtypes != rows.dtypes:
-                raise ValidationError(f"{table} exists with other columns; drop it first")
-            # A run that stopped while publishing may have left the entry on the older snapshot,
-            # which is the one about to be overwritten.
-            if self._location(name) == self._snapshots(name).draft_path():
-                self._register_current(name)
-        return self._snapshots(name).draft(rows)
-
-    def _register_current(self, name: str) -> None:
-        snapshots = self._snapshots(name)
-        self._register(name, snapshots.current_path(), snapshots.read())
-
-    def _register(self, name: str, path: str, rows: DataFrame) -> None:
-        table = self._qualified(name)
-        if self._is_registered(name):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(path)}")
-            self.spark.catalog.refreshTable(table)
-        else:
-            self.create_namespace()
-            self.spark.catalog.createTable(table, path, "parquet", rows.schema)
+        star = Star(*(self.spark.table(self._qualified(name)) for name in PRIMARY_KEYS))
+        return star._replace(fact=star.fact.select(*FACT.columns))
+
+    def _write(self, name: str, rows: DataFrame, slot: str) -> Staged:
+        table, path = self._qualified(name), files.join(self._root, name, slot)
+        if self._is_registered(name) and dict(self.spark.table(table).dtypes) != dict(rows.dtypes):
+            raise ValidationError(f"{table} exists with other columns; drop it first")
+        writer = rows.write
+        if layout := _PARTITION_AND_ORDER.get(name):
+            ordered = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
+            writer = ordered.write.partitionBy(layout[0])
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        return Staged(slot, self.spark.read.schema(rows.schema).parquet(path).select(rows.columns))
+
+    def _manifest(self, root: str) -> tuple[int, dict[str, dict]]:
+        """The latest whole generation under ``root``, with each table's slot and schema."""
+        found = [(0, {})]
+        for slot in _SLOTS:
+            text = files.read_marker(self.spark, files.join(root, f"_manifest_{slot}.json"))
+            with suppress(json.JSONDecodeError):
+                found.append(tuple(json.loads(text or "")))
+        return max(found, key=lambda manifest: manifest[0])
+
+    def _follow_manifest(self, root: str) -> None:
+        for name, entry in self._manifest(root)[1].items():
+            table, path = self._qualified(name), files.join(root, name, entry["slot"])
+            location = self._location(name)
+            if location is None and files.exists(self.spark, path):
+                self._create(name, path, StructType.fromJson(entry["schema"]))
+            elif location not in (None, path):
+                self._move(table, path)
+
+    def _create(self, name: str, path: str, schema: StructType) -> None:
+        self.create_namespace()
+        session, partitioning = self.spark, ""
+        if layout := _PARTITION_AND_ORDER.get(name):
+            # Partitions that are found by listing, not kept in the catalog, move with their table.
+            session, partitioning = self.spark.newSession(), f"PARTITIONED BY ({layout[0]})"
+            session.conf.set("spark.sql.hive.manageFilesourcePartitions", False)
+        session.sql(
+            f"CREATE TABLE {self._qualified(name)} ({schema.toDDL()}) "
+            f"USING parquet {partitioning} LOCATION {literal(path)}"
+        )
+
+    def _move(self, table: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(path)}")
+        self.spark.catalog.refreshTable(table)
 
     def _is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
-    def _location(self, name: str) -> str:
+    def _is_readable(self, name: str) -> bool:
+        location = self._location(name)
+        return location is not None and files.exists(self.spark, location)
+
+    def _location(self, name: str) -> str | None:
+        if not self._is_registered(name):
+            return None
         description = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON")
         return json.loads(description.first()[0])["location"]
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"
-
-    def _snapshots(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, files.join(self.folder, self.namespace, name))
