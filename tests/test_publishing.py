@@ -1,5 +1,7 @@
 """The published star and the SQL views over it."""
 
+import re
+
 import pytest
 
 from tests.tables import assert_matches_sql
@@ -42,12 +44,12 @@ def test_views_have_the_types_of_their_dataframes(spark, mart, warehouse):
     images = mart.sources.product_images
     detail = product_detail(mart.product_week_yoy, mart.product_records, images)
     for view, layer in [
-        ("product_week_yoy_classified", mart.classified_weeks),
-        ("product_detail", detail),
-        ("supplier_ranking", mart.supplier_ranking),
-        ("forecast_product", mart.forecast_products),
+        ("test_views.product_week_yoy_classified", mart.classified_weeks),
+        ("test_views.product_detail", detail),
+        ("test_views.supplier_ranking", mart.supplier_ranking),
+        ("test_star.forecast_product", mart.forecast_products),
     ]:
-        assert spark.table(f"test_views.{view}").dtypes == layer.dtypes
+        assert spark.table(view).dtypes == layer.dtypes
 
 
 @pytest.mark.parametrize("view", ["sales_base", "product_week_yoy_classified", "product_detail"])
@@ -61,6 +63,57 @@ def test_a_filter_on_one_product_reaches_every_scan_of_the_fact(
     assert scans and all("EqualTo(product_id,RETURNS)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    ("query", "years"),
+    [
+        ("forecast_detail", {"2025", "2026"}),
+        ("supplier_detail WHERE provider_id = 'PRV_001'", {"2024", "2025"}),
+        ("product_detail WHERE year_label = 2025", {"2024", "2025"}),
+    ],
+)
+def test_each_scan_of_the_fact_opens_only_one_years_partitions(
+    spark, spark_setting, warehouse, query, years
+):
+    with spark_setting("spark.sql.adaptive.enabled", False):
+        plan = spark.sql(f"SELECT * FROM test_views.{query}")._jdf.queryExecution().executedPlan()
+    leaves = (plan.collectLeaves().apply(number) for number in range(plan.collectLeaves().size()))
+    scans = [leaf for leaf in leaves if "fact_ventas" in leaf.nodeName()]
+    opened = []
+    for scan in scans:
+        partitions = scan.selectedPartitions().filePartitionIterator().mkString(" ")
+        (year,) = set(re.findall(r"\b(\d{4})_W\d\d", partitions))
+        opened.append(year)
+        assert ("PRV_001" in query) == ("PRV_001" in scan.dataFilters().toString())
+    assert sorted(opened) == sorted(years)
+
+
+@pytest.mark.parametrize("view", views.VIEWS)
+def test_no_view_shuffles_rows_on_a_supplier_or_the_calendar(
+    spark, spark_setting, warehouse, view, capsys
+):
+    with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        spark.table(f"test_views.{view}").explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    # Categories are shuffled only once their products have been summed.
+    key = r"\b(category_)?id#" if view == "category_week_yoy" else "product_id#"
+    assert all(re.search(key, keys) for keys in shuffles)
+
+
+def test_a_stop_between_two_tables_never_gives_a_mixed_star(star, warehouse, monkeypatch):
+    tables = star.conformed(DEFAULTS.campaigns).by_name()
+    fewer = {name: table.limit(1) for name, table in tables.items()}
+    staged, move = warehouse.stage(fewer), warehouse._move
+
+    def stop_at_the_fact(table, path):
+        move(table, path) if "fact" not in table else 1 / 0
+
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(warehouse, "_move", stop_at_the_fact)
+        warehouse.publish(staged)
+    assert [table.count() for table in warehouse.star()] == [1] * 5
+    warehouse.publish(warehouse.stage(tables))
+
+
 def test_views_follow_the_star_when_it_is_published_again(spark, star, warehouse, tmp_path):
     def products_in_view():
         return spark.sql("SELECT DISTINCT product_id FROM test_views.product_ranking").count()
@@ -87,7 +140,7 @@ def test_a_stop_while_publishing_never_exposes_a_table_being_written(
 ):
     staged = warehouse.stage({"dim_categoria": star.categories})
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(warehouse, "_register", lambda *_: 1 / 0)
+        stopped.setattr(warehouse, "_move", lambda *_: 1 / 0)
         warehouse.publish(staged)
     warehouse.stage({"dim_categoria": star.categories.limit(1)})
     spark.catalog.refreshTable("test_star.dim_categoria")

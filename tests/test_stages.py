@@ -28,9 +28,11 @@ from tillmart.errors import (
     ValidationError,
 )
 from tillmart.functions.sql import derive
+from tillmart.operators import fact
 from tillmart.plans import stages
 from tillmart.plans.runner import STAGES
 from tillmart.quality.summaries import fact_summary
+from tillmart.queries.star import dim_calendar
 from tillmart.settings import DEFAULTS
 from tillmart.streaming.actuals import WeeklyActuals
 
@@ -217,3 +219,12 @@ def test_ingesting_checking_and_loading_from_the_command_line(spark, tmp_path):
     mart = Mart.read(spark, folder)
     actuals = WeeklyActuals(str(tmp_path / "weekly-actuals"), mart.catalog, mart.period)
     assert actuals.read().first().actual_value == 10
+
+
+def test_a_week_taken_out_of_the_fact_leaves_the_calendar(spark, awkward_folder, monkeypatch):
+    whole_fact = fact.weekly_fact
+    weeks = {row.year_week_key for row in dim_calendar(spark, awkward_folder).collect()}
+    other_weeks = "year_week_key != '2025_W10'"
+    monkeypatch.setattr(fact, "weekly_fact", lambda rows: whole_fact(rows).where(other_weeks))
+    left = {row.year_week_key for row in dim_calendar(spark, awkward_folder).collect()}
+    assert weeks - left == {"2025_W10"}

@@ -1,18 +1,31 @@
-"""Sales during a user's own campaigns, whose periods may overlap, repeat and cross years."""
+"""Sales during campaigns: the standard ones, and a user's own, which may overlap and repeat."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.arithmetic import or_zero, sum_money, sum_product_units, sum_units
-from tillmart.functions.sql import derive, literal, summarize
+from tillmart.analysis.comparisons import year_before
+from tillmart.analysis.scenarios import YEAR_SCENARIO
+from tillmart.functions.arithmetic import (
+    money_growth,
+    or_zero,
+    ratio,
+    sum_money,
+    sum_product_units,
+    sum_units,
+)
+from tillmart.functions.sql import derive, literal, record, summarize
 from tillmart.functions.weeks import week_start
 from tillmart.operators.lookups import is_small
-from tillmart.settings import Period
+from tillmart.operators.ordering import task_count
+from tillmart.settings import Campaign, Period
 from tillmart.sources.scratch import checkpoint
 
 _CAMPAIGN = ["campaign_name", "campaign_year"]
+# Each of some 160 weeks is spread over a share of the tasks, so that all get a few parts.
+_TASKS_PER_SALT = 32
 
 
 def weeks_of_campaigns(periods: DataFrame, period: Period) -> DataFrame:
@@ -49,9 +62,8 @@ def campaign_sales(
     # A year's weeks fit in the bits of one integer, so counting distinct weeks needs no shuffle.
     years = range(period.last_year, period.next_year + 1)
     week_sets = {f"weeks_of_{year}": year for year in years}
-    touched = checkpoint(weeks_of_campaigns(periods, period))
     products = summarize(
-        weeks.join(F.broadcast(touched) if is_small(touched) else touched, "week_start"),
+        _join_on_week(weeks, checkpoint(weeks_of_campaigns(periods, period))),
         ["product_id", *_CAMPAIGN, "scenario"],
         **{
             name: f"bit_or(if(year_label = {year}, shiftleft(1L, week_number), 0))"
@@ -70,3 +82,75 @@ def campaign_sales(
         sales_value=sum_money("sales_value"),
         primary_value=or_zero(sum_money("primary_value")),
     )
+
+
+def campaign_lift(
+    weeks: DataFrame, calendar: DataFrame, campaigns: Sequence[Campaign]
+) -> DataFrame:
+    """Per product, year, scenario and standard campaign: daily demand against ordinary weeks.
+
+    A week counts whole for every campaign that touches it, and days are counted over all weeks of
+    ``calendar``, also those in which the product has no row. A lift of 1 means no effect. The value
+    is compared with the same campaign's actuals a year earlier, whichever weeks it fell in.
+    """
+    flags = [campaign.flag for campaign in campaigns]
+    calendar = checkpoint(calendar.select("year_week_key", "year_label", "n_days", *flags))
+    ordinary = f"NOT ({' OR '.join(flags)})"
+
+    def per_campaign(**figures: Callable[[str], str]) -> str:
+        entries = (
+            record(
+                campaign_name=literal(campaign.name),
+                **{name: figure(campaign.flag) for name, figure in figures.items()},
+            )
+            for campaign in campaigns
+        )
+        return f"array({', '.join(entries)})"
+
+    def days(test: str) -> str:
+        return f"int(sum(if({test}, n_days, 0)))"
+
+    def units(test: str) -> str:
+        return or_zero(sum_product_units("units", test))
+
+    def value(test: str) -> str:
+        return or_zero(sum_money("sales_value", test))
+
+    lengths = per_campaign(campaign_days=days)
+    years = summarize(calendar, ["year_label"], ordinary_days=days(ordinary), each=lengths)
+    held = years.selectExpr("* EXCEPT (each)", "inline(each)").where("campaign_days > 0")
+    products = summarize(
+        weeks.join(F.broadcast(calendar.drop("year_label")), "year_week_key"),
+        ["product_id", *YEAR_SCENARIO],
+        ordinary_units=units(ordinary),
+        each=per_campaign(campaign_units=units, campaign_value=value),
+    )
+    figures = products.selectExpr("* EXCEPT (each)", "inline(each)")
+    compared = derive(
+        figures.join(F.broadcast(held), ["year_label", "campaign_name"]),
+        prior=f"max(campaign_value) OVER ({year_before(['product_id', 'campaign_name'])})",
+    )
+    daily = (ratio(f"{kind}_units", f"{kind}_days") for kind in ("campaign", "ordinary"))
+    return compared.selectExpr(
+        *YEAR_SCENARIO,
+        "product_id",
+        "campaign_name",
+        "campaign_days",
+        "ordinary_days",
+        "campaign_units",
+        "ordinary_units",
+        f"{ratio(*daily)} AS lift",
+        "campaign_value",
+        "prior AS campaign_value_prior",
+        f"{money_growth('campaign_value', 'prior')} AS campaign_value_growth",
+    )
+
+
+def _join_on_week(weeks: DataFrame, touched: DataFrame) -> DataFrame:
+    """Join on ``week_start``, whose few values would leave most tasks idle unless they are salted."""
+    if is_small(touched):
+        return weeks.join(F.broadcast(touched), "week_start")
+    last_salt = task_count(weeks.sparkSession) // _TASKS_PER_SALT + 1
+    spread = derive(weeks, salt=f"pmod(hash(product_id), {last_salt + 1})")
+    copies = derive(touched, salt=f"explode(sequence(0, {last_salt}))")
+    return spread.join(copies, ["week_start", "salt"])

@@ -44,6 +44,12 @@ _COMPARISON_COLUMNS = [
 CATEGORY_DETAILS = ("category", "category_family", "category_format")
 
 
+def year_before(keys: Sequence[str]) -> str:
+    """The window of the rows with the same ``keys`` exactly one year earlier."""
+    frame = "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    return f"PARTITION BY {', '.join(keys)} ORDER BY year_label {frame}"
+
+
 def with_prior_year(
     frame: DataFrame, keys: Sequence[str], columns: Iterable[str], period: Period
 ) -> DataFrame:
@@ -52,11 +58,7 @@ def with_prior_year(
     An earlier year has one row per key, its actuals, which all three forecasts share. A window
     over the keys finds it without a second scan.
     """
-    year_before = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY year_label "
-        "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    )
-    priors = {f"{column}_prior": f"max({column}) OVER ({year_before})" for column in columns}
+    priors = {f"{column}_prior": f"max({column}) OVER ({year_before(keys)})" for column in columns}
     return derive(frame, **priors).where(f"year_label >= {period.this_year}")
 
 
@@ -132,10 +134,10 @@ def with_week_details(
     compared: DataFrame, reporting_weeks: DataFrame, own: Sequence[str], prior: Sequence[str]
 ) -> DataFrame:
     """Add calendar columns of each row's ``own`` week, and of the ``prior`` one if it has one."""
-    year_before = "OVER (PARTITION BY week_number ORDER BY year_label)"
+    by_year = "OVER (PARTITION BY week_number ORDER BY year_label)"
     week = ["year_label", "week_number"]
     details = reporting_weeks.selectExpr(
-        *week, *own, *(f"lag({column}) {year_before} AS {column}_prior" for column in prior)
+        *week, *own, *(f"lag({column}) {by_year} AS {column}_prior" for column in prior)
     )
     joined = compared.drop(*own).join(F.broadcast(details), week, "left")
     return derive(joined, **{f"{c}_prior": _if_compared(f"{c}_prior") for c in prior})

@@ -64,10 +64,17 @@ def supplier_detail(
     period: Period,
 ) -> DataFrame:
     """This year's compared weeks with the product's annual record and its supplier's risk."""
+    products = with_supplier_figures(records, assessed_suppliers, concentration)
+    return _extended(week_yoy.where(this_year(period)), products, "product_id")
+
+
+def with_supplier_figures(
+    products: DataFrame, assessed_suppliers: DataFrame, concentration: DataFrame
+) -> DataFrame:
+    """Add the risk and concentration of each product's supplier, which may have most products."""
     figures = assessed_suppliers.selectExpr(*_SUPPLIER_FIGURES)
     suppliers = checkpoint(_extended(figures, concentration.drop("supplier"), "provider_id"))
-    products = look_up(records, suppliers, "provider_id")
-    return _extended(week_yoy.where(this_year(period)), products, "product_id")
+    return look_up(products, suppliers, "provider_id")
 
 
 def forecast_detail(

@@ -57,8 +57,13 @@ def forecast_product(ranks: DataFrame, period: Period, rules: ClassRules) -> Dat
 
 
 def top_forecast_products(products: DataFrame, product_labels: DataFrame, k: int = 10) -> DataFrame:
-    """The rows of ``forecast_product`` ranked ``k`` or better; a tie at the cut stays whole."""
-    best = products.where(f"rank_ny <= {k}").join(product_labels, "product_id")
+    """The rows of an ``outlook`` whose value ranks ``k`` or better; a tie at the cut stays whole.
+
+    Each task drops all but its own best before the shuffle, so the catalog is never ranked.
+    """
+    rank = "rank() OVER (PARTITION BY scenario ORDER BY value_ny DESC)"
+    leading = derive(products, place=rank).where(f"place <= {k}")
+    best = derive(leading, rank_ny="bigint(place)").join(product_labels, "product_id")
     return best.select(
         "scenario",
         "product_id",
@@ -118,6 +123,24 @@ def forecast_kpis(
     )
 
 
+def product_forecast_kpis(
+    matched: DataFrame, keyed_products: DataFrame, period: Period, rules: ClassRules
+) -> DataFrame:
+    """``forecast_kpis`` per scenario and product. High potential still rests on all of this year."""
+    names = keyed_products.select("product_id", "product_name", "provider_id")
+    products = outlook(matched, period, rules).join(names, "product_id")
+    return products.selectExpr(
+        "scenario",
+        *names.columns,
+        "value_ny",
+        "units_ny",
+        "matched_value AS matched_value_ty",
+        f"{money_growth('value_ny', 'matched_value')} AS matched_value_growth",
+        "value_per_unit_ny",
+        "high_potential",
+    )
+
+
 def forecast_trend(compared: DataFrame, period: Period) -> DataFrame:
     """Each scenario's curve by week and by month; a week counts for the month it starts in."""
     weeks = summarize(

@@ -1,14 +1,5 @@
--- The rows of "weeks" for this and next year, against the same week number a year earlier.
-WITH compared AS (
-    SELECT *, max(year_week_key) OVER earlier AS year_week_key_prior,
-           max(units) OVER earlier AS units_prior,
-           max(sales_value) OVER earlier AS sales_value_prior,
-           max(units_adjusted) OVER earlier AS units_adjusted_prior,
-           max(sales_value_adjusted) OVER earlier AS sales_value_adjusted_prior
-    FROM weeks
-    WINDOW earlier AS (PARTITION BY id, week_number ORDER BY year_label
-                       RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)
-), changed AS (
+-- The rows of "compared" for this and next year, with their changes and their weeks' details.
+WITH changed AS (
     SELECT *, floor((units - units_prior) * 1e4 + 0.5) / 1e4 AS units_change,
            CAST(sales_value - sales_value_prior AS DECIMAL(28, 4)) AS sales_value_change,
            floor((units_adjusted - units_adjusted_prior) * 6e5 + 0.5) / 6e5
@@ -18,7 +9,8 @@ WITH compared AS (
     FROM compared
     WHERE year_label >= $this_year
 )
-SELECT w.*, c.week_label, c.week_start, c.week_end, c.is_partial_week,
+SELECT /*+ BROADCAST(c, p) */
+       w.*, c.week_label, c.week_start, c.week_end, c.is_partial_week,
        c.is_campaign_week, c.campaign_name, c.campaign_group, p.week_label AS week_label_prior,
        CASE WHEN p.year_label IS NOT NULL
             THEN concat(p.year_label, ' Real vs ', w.year_label, ' ', scenario) END AS period_label,

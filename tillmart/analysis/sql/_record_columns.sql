@@ -1,5 +1,6 @@
 -- The columns of a product's record that its weekly rows do not have already.
-category_id, provider_id, cluster_final, profile, unit_price, category_family, category_format,
+w.category_id, w.provider_id,
+cluster_final, profile, unit_price, category_family, category_format,
 country, region_name, supplier_type, lead_time_days_sim, min_order_sim,
 units_ly, value_ly, units_adjusted_ly, value_adjusted_ly,
 units_ty, value_ty, units_adjusted_ty, value_adjusted_ty,

@@ -1,21 +1,3 @@
-WITH weeks AS (
-    SELECT product_id AS id, year_label, week_number, scenario, year_week_key,
-           units, sales_value, units_adjusted, sales_value_adjusted
-    FROM $long_fact
-), comparison AS (
-    $_compared
-)
-SELECT product_id, product_name, brand, category, supplier, year_label, week_number, scenario,
-       year_week_key, week_label, week_start, week_end, is_partial_week, is_campaign_week,
-       campaign_name, campaign_group, year_week_key_prior, week_label_prior, period_label,
-       units, units_prior, units_change, units_growth,
-       CAST(sales_value AS DECIMAL(18, 4)) AS sales_value,
-       CAST(sales_value_prior AS DECIMAL(18, 4)) AS sales_value_prior,
-       CAST(sales_value_change AS DECIMAL(18, 4)) AS sales_value_change,
-       sales_value_growth,
-       units_adjusted, units_adjusted_prior, units_adjusted_change, units_adjusted_growth,
-       CAST(sales_value_adjusted AS DECIMAL(18, 4)) AS sales_value_adjusted,
-       CAST(sales_value_adjusted_prior AS DECIMAL(18, 4)) AS sales_value_adjusted_prior,
-       CAST(sales_value_adjusted_change AS DECIMAL(18, 4)) AS sales_value_adjusted_change,
-       sales_value_adjusted_growth
-FROM comparison JOIN $product_attributes ON product_id = id
+SELECT
+$_week_columns
+FROM $compared_product_weeks AS w

@@ -1,4 +1,5 @@
-SELECT p.*, year_label, week_number, f.year_week_key, week_label, week_start, week_end,
+SELECT /*+ BROADCAST(c) */
+       p.*, year_label, week_number, f.year_week_key, week_label, week_start, week_end,
        is_partial_week, is_campaign_week, campaign_name, campaign_group,
        month_start_name, quarter_start_label,
        actual_units, base_units, optimistic_units, pessimistic_units,

@@ -12,6 +12,7 @@ from tillmart import queries
 from tillmart.errors import MartError
 from tillmart.functions.cleaning import clean_id
 from tillmart.plans import publishing
+from tillmart.plans.dashboard import write_dashboard
 from tillmart.plans.mart import Mart
 from tillmart.plans.runner import STAGES, MartRun
 from tillmart.plans.views import VIEW_NAMESPACE, publish_views
@@ -88,6 +89,13 @@ def _publish_views(spark: SparkSession, arguments: Arguments, settings: Settings
         spark.sql(arguments.show).show(truncate=False)
 
 
+def _dashboard(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Write the dashboard's reports to <output>/dashboard, from the published star alone."""
+    workspace = Workspace(spark, arguments.output)
+    star = publishing.star_warehouse(workspace, arguments.namespace).star()
+    write_dashboard(star, workspace, settings)
+
+
 def _validate_star(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Report on the published star's keys, prices and periods."""
     warehouse = publishing.star_warehouse(Workspace(spark, arguments.output), arguments.namespace)
@@ -180,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     views = command("publish_views", _publish_views, sources, output, namespace)
     views.add_argument("--view-namespace", default=VIEW_NAMESPACE)
     views.add_argument("--show", metavar="SQL", help="a query over the views to run afterwards")
+    command("dashboard", _dashboard, output, namespace)
     command("validate_star", _validate_star, output, namespace, enforce)
     command("check_sources", _check_sources, sources, output, enforce)
 

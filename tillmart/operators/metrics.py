@@ -42,28 +42,40 @@ METRIC_COLUMNS = """
     base_units_ny optimistic_units_ny pessimistic_units_ny forecast_growth
     has_sales_ly has_sales_ty has_forecast_ny
 """.split()
+_WEEKLY_TOTALS = {
+    "units": or_zero(sum_product_units("units")),
+    "price_steps": f"sum({to_steps('price')})",
+    "n_prices": "count(price)",
+}
 
 
-def sales_metrics(history: DataFrame, period: Period, rules: ProfileRules) -> DataFrame:
+def sales_metrics(
+    history: DataFrame, period: Period, rules: ProfileRules, with_cluster: bool = False
+) -> DataFrame:
     """Annual totals, growth and this year's weekly volatility of every product with history.
 
     Both years are valued at this year's unweighted mean price. Volatility is measured on plain
     seven-day weeks, over the weeks that have a report; it is null without one this year.
+
+    ``with_cluster`` adds ``sales_cluster``, the cluster that the history usually reports. Each year
+    votes for its most frequent one. Ties go to the smallest label, so the smaller vote wins.
     """
-    # One shuffle by product serves both the weekly and the annual aggregate.
-    weeks = summarize(
-        history.repartition("product_id"),
-        [
-            "product_id",
-            "year(sale_date) AS year_label",
-            f"{latest_weekday('sale_date', rules.week_starts_on)} AS week",
-        ],
-        units=or_zero(sum_product_units("units")),
-        price_steps=f"sum({to_steps('price')})",
-        n_prices="count(price)",
-    )
     this_year = f"year_label = {period.this_year}"
     only_this_year = f"FILTER (WHERE {this_year})"
+    # One shuffle by product serves the weekly and annual aggregates and the vote.
+    days = history.repartition("product_id")
+    week = [
+        "product_id",
+        "year(sale_date) AS year_label",
+        f"{latest_weekday('sale_date', rules.week_starts_on)} AS week",
+    ]
+    if with_cluster:
+        weeks = _weeks_with_votes(days, week)
+        years = (period.last_year, period.this_year)
+        votes = (f"min(if(year_label = {year}, vote, NULL)).cluster_id" for year in years)
+        voted = {"sales_cluster": f"least({', '.join(votes)})"}
+    else:
+        weeks, voted = summarize(days, week, **_WEEKLY_TOTALS), {}
     totals = summarize(
         weeks,
         ["product_id"],
@@ -76,6 +88,7 @@ def sales_metrics(history: DataFrame, period: Period, rules: ProfileRules) -> Da
         active_weeks=f"sum(if(units > 0, 1, 0)) {only_this_year}",
         weekly_std=f"coalesce(stddev_samp(units) {only_this_year}, 0)",
         weekly_max=f"max(units) {only_this_year}",
+        **voted,
     )
     valued = derive(
         totals,
@@ -94,26 +107,6 @@ def sales_metrics(history: DataFrame, period: Period, rules: ProfileRules) -> Da
     )
 
 
-def with_sales_cluster(metrics: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``sales_cluster``, the cluster that the history usually reports for the product.
-
-    Each of the two years votes for its most frequent cluster. Ties go to the smallest label, so
-    the smaller of the two votes wins.
-    """
-    days = summarize(
-        history,
-        ["product_id", "year(sale_date) AS year_label", "cluster_id"],
-        n_days="count(cluster_id)",
-    ).where("n_days > 0")
-    votes = summarize(
-        days.repartition("product_id"),
-        ["product_id", "year_label"],
-        vote="min(struct(-n_days, cluster_id)).cluster_id",
-    )
-    usual = summarize(votes, ["product_id"], sales_cluster="min(vote)")
-    return metrics.join(usual, "product_id", "left")
-
-
 def with_forecast_uplift(metrics: DataFrame, forecast: DataFrame) -> DataFrame:
     """Add each scenario's total units, and how far the base scenario is above this year's."""
     totals = summarize(
@@ -177,7 +170,7 @@ def with_profile(metrics: DataFrame, rules: ProfileRules) -> DataFrame:
 
 def described_products(history: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
     """Sales metrics with catalog attributes. The catalog's cluster goes before the history's."""
-    sales = with_sales_cluster(sales_metrics(history, settings.period, settings.profile), history)
+    sales = sales_metrics(history, settings.period, settings.profile, with_cluster=True)
     return derive(
         with_catalog_attributes(sales, catalog),
         cluster_final=f"coalesce(catalog_cluster, sales_cluster, {literal(labels.NO_CLUSTER)})",
@@ -195,3 +188,20 @@ def product_traits(described: DataFrame, rules: ProfileRules) -> DataFrame:
     inputs = [column for column in PROFILE_COLUMNS if column != "profile"]
     profiled = with_profile(described.selectExpr(*inputs, "cluster_final"), rules)
     return profiled.select("product_id", "cluster_final", "profile")
+
+
+def _weeks_with_votes(history: DataFrame, week: list[str]) -> DataFrame:
+    """Weekly totals with a ``vote``: the cluster reported that week that has most days in the year.
+
+    The smallest vote of a year is therefore its most frequent cluster, the smallest on a tie.
+    """
+    parts = summarize(history, [*week, "cluster_id"], **_WEEKLY_TOTALS, n_days="count(cluster_id)")
+    days_in_year = "sum(n_days) OVER (PARTITION BY product_id, year_label, cluster_id)"
+    return summarize(
+        derive(parts, days_in_year=days_in_year),
+        ["product_id", "year_label", "week"],
+        units=sum_product_units("units"),
+        price_steps="sum(price_steps)",
+        n_prices="sum(n_prices)",
+        vote="min(struct(-days_in_year, cluster_id)) FILTER (WHERE n_days > 0)",
+    )

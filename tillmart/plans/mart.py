@@ -1,23 +1,14 @@
 """The mart as layers of DataFrames over the raw sources."""
 
 from enum import Enum, Flag, auto
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.analysis import (
-    comparisons,
-    details,
-    forecasts,
-    products,
-    rankings,
-    scenarios,
-    suppliers,
-)
-from tillmart.concurrency import shared_property, together
+from tillmart.concurrency import shared_property
 from tillmart.functions.weeks import in_years
 from tillmart.operators import calendar, dimensions, fact, metrics, preparation
 from tillmart.operators.lookups import look_up
+from tillmart.plans.analysis import Analysis
 from tillmart.settings import DEFAULTS, Settings
 from tillmart.sources.raw import Sources
 from tillmart.sources.schemas import Star
@@ -42,7 +33,7 @@ class Keep(Flag):
     BOTH = DAYS | WEEKS
 
 
-class Mart:
+class Mart(Analysis):
     """Every layer that more than one result builds on, each derived when first asked for.
 
     Most layers are lazy plans. Those that rank, number or take percentiles run their input once and
@@ -57,10 +48,8 @@ class Mart:
         years: Years = Years.ALL,
         keep: Keep = Keep.NOTHING,
     ) -> None:
-        self.spark = sources.spark
+        super().__init__(sources.spark, settings)
         self.sources = sources
-        self.settings = settings
-        self.period = settings.period
         self._years = years
         self._keep = keep
 
@@ -76,10 +65,6 @@ class Mart:
         """The mart over the source tables in ``folder``."""
         return cls(Sources.in_folder(spark, folder), settings, years, keep)
 
-    def layers(self, *wanted: shared_property) -> list[DataFrame]:
-        """Several layers, given as in ``Mart.fact``, derived side by side."""
-        return together(self.spark, *(partial(getattr, self, layer.attrname) for layer in wanted))
-
     def in_catalog(self, frame: DataFrame) -> DataFrame:
         """The rows of ``frame`` that belong to a catalog product."""
         return preparation.in_catalog(frame, self.catalog)
@@ -88,8 +73,9 @@ class Mart:
 
     @shared_property
     def catalog(self) -> DataFrame:
-        """One cleaned row per valid product."""
-        return preparation.catalog_universe(self.sources.catalog)
+        """One cleaned row per valid product. A mart that keeps any layer keeps this one too."""
+        products = preparation.catalog_universe(self.sources.catalog)
+        return stash(products) if self._keep else products
 
     @shared_property
     def history(self) -> DataFrame:
@@ -144,8 +130,8 @@ class Mart:
     @shared_property
     def annual_metrics(self) -> DataFrame:
         """``sales_metrics`` with the cluster that the history usually reports."""
-        sales = metrics.sales_metrics(self.history_days, self.period, self.settings.profile)
-        return self.in_catalog(metrics.with_sales_cluster(sales, self.history_days))
+        days, rules = self.history_days, self.settings.profile
+        return self.in_catalog(metrics.sales_metrics(days, self.period, rules, with_cluster=True))
 
     @shared_property
     def forecast_uplift(self) -> DataFrame:
@@ -190,11 +176,6 @@ class Mart:
         days = preparation.reported_days(reports, self.forecast_reports, self.catalog)
         return calendar.business_weeks(days)
 
-    @shared_property
-    def reporting_weeks(self) -> DataFrame:
-        """All weeks of the three reported years with their campaigns."""
-        return calendar.reporting_weeks(self.spark, self.settings)
-
     @shared_property
     def product_labels(self) -> DataFrame:
         """Name, brand, category and supplier per product."""
@@ -270,120 +251,6 @@ class Mart:
         )
         return Star(*described, fact.final_fact(self.fact, self.keyed_products))
 
-    # Analysis
-
-    @shared_property
-    def scenario_weeks(self) -> DataFrame:
-        """One row per product, week and scenario."""
-        return scenarios.scenario_weeks(self.fact, self.period)
-
-    @shared_property
-    def compared_weeks(self) -> DataFrame:
-        """``scenario_weeks`` of this and next year, beside the actuals a year earlier."""
-        return comparisons.compared_weeks(self.fact, self.period)
-
-    @shared_property
-    def annual_totals(self) -> DataFrame:
-        """One row per product, year and scenario."""
-        return scenarios.annual_totals(self.scenario_weeks)
-
-    @shared_property
-    def matched_totals(self) -> DataFrame:
-        """``annual_totals`` of this and next year, with the earlier year's matching weeks."""
-        return comparisons.matched_totals(self.compared_weeks)
-
-    @shared_property
-    def product_ranks(self) -> DataFrame:
-        """``annual_totals`` with ranks and shares."""
-        return rankings.rank_by_value(self._stored_totals, "product_id")
-
-    @shared_property
-    def product_ranking(self) -> DataFrame:
-        """The product ranking with names."""
-        return rankings.product_ranking(self.product_ranks, self.product_labels)
-
-    @shared_property
-    def supplier_ranks(self) -> DataFrame:
-        """One ranked row per supplier, year and scenario."""
-        inputs = self.layers(Mart._stored_totals, Mart.product_labels, Mart.dim_supplier)
-        return rankings.supplier_ranks(*inputs)
-
-    @shared_property
-    def supplier_ranking(self) -> DataFrame:
-        """The supplier ranking as it is published."""
-        return rankings.supplier_ranking(self.supplier_ranks)
-
-    @shared_property
-    def forecast_products(self) -> DataFrame:
-        """Next year's ranked totals per product and scenario against this year's."""
-        return forecasts.forecast_product(self.product_ranks, self.period, self.settings.classes)
-
-    @shared_property
-    def product_standings(self) -> DataFrame:
-        """One row per product with its totals, ranks and class."""
-        return products.product_standings(self.product_ranks, self.period, self.settings.classes)
-
-    @shared_property
-    def product_classification(self) -> DataFrame:
-        """The products sold this year with their strategic class."""
-        return products.product_classification(self.product_standings)
-
-    @shared_property
-    def product_attributes(self) -> DataFrame:
-        """Each product with its price and the attributes of its category and supplier."""
-        inputs = self.layers(Mart.priced_products, Mart.dim_category, Mart.dim_supplier)
-        return products.product_attributes(*inputs)
-
-    @shared_property
-    def top_campaigns(self) -> DataFrame:
-        """Each product's best campaign this year."""
-        return products.top_campaign(*self.layers(Mart.fact, Mart.reporting_weeks), self.settings)
-
-    @shared_property
-    def product_records(self) -> DataFrame:
-        """The annual record of every product in the fact."""
-        inputs = self.layers(Mart.product_attributes, Mart.product_standings, Mart.top_campaigns)
-        return products.product_records(*inputs)
-
-    @shared_property
-    def product_week_yoy(self) -> DataFrame:
-        """The weekly product comparison with names, campaigns and changes."""
-        inputs = self.layers(Mart.compared_weeks, Mart.product_labels, Mart.reporting_weeks)
-        return comparisons.product_week_yoy(*inputs)
-
-    @shared_property
-    def classified_weeks(self) -> DataFrame:
-        """``product_week_yoy`` with each product's class."""
-        inputs = self.layers(Mart.product_week_yoy, Mart.product_classification)
-        return details.classified_weeks(*inputs)
-
-    @shared_property
-    def supplier_exposure(self) -> DataFrame:
-        """Products and value at risk per supplier."""
-        inputs = self.layers(Mart.product_standings, Mart.product_labels, Mart.supplier_keys)
-        return suppliers.supplier_exposure(*inputs)
-
-    @shared_property
-    def supplier_concentration(self) -> DataFrame:
-        """The best product per supplier and its share."""
-        inputs = self.layers(Mart.annual_totals, Mart.product_labels, Mart.supplier_keys)
-        return suppliers.supplier_concentration(*inputs, self.period)
-
-    @shared_property
-    def graded_suppliers(self) -> DataFrame:
-        """This year's suppliers with their dependency."""
-        return suppliers.with_dependency(self.supplier_ranks, self.period, self.settings.risk)
-
-    @shared_property
-    def assessed_suppliers(self) -> DataFrame:
-        """``graded_suppliers`` with their exposure and review priority."""
-        inputs = self.layers(Mart.graded_suppliers, Mart.supplier_exposure)
-        return suppliers.with_priority(*inputs, self.settings.risk)
-
-    @shared_property
-    def _stored_totals(self) -> DataFrame:
-        return checkpoint(self.annual_totals)
-
     @property
     def _raw_history(self) -> DataFrame:
         return self._within_years(self.sources.history, "sale_date")

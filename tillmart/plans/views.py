@@ -1,18 +1,20 @@
 """The dashboard's SQL views over the published star."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillmart.analysis import products
-from tillmart.analysis.rankings import rank_by_value, supplier_ranks
-from tillmart.analysis.scenarios import annual_totals, scenario_weeks
+from tillmart.analysis.details import with_supplier_figures
+from tillmart.analysis.forecasts import scenario_summary
+from tillmart.analysis.products import category_benchmark
+from tillmart.analysis.rankings import rank_movement
 from tillmart.concurrency import together
 from tillmart.errors import ConfigurationError
 from tillmart.functions.arithmetic import sum_money
 from tillmart.functions.sql import literal, union_all
 from tillmart.plans import definitions
+from tillmart.plans.analysis import Analysis
 from tillmart.settings import Settings
 from tillmart.sources.schemas import PRIMARY_KEYS, PRODUCT_IMAGES, Star
 from tillmart.sources.scratch import checkpoint
@@ -36,39 +38,34 @@ VIEWS = {
     "scenario_summary": "total_value_ny",
 }
 
-SUMMARY_TABLES = (
-    "product_attributes",
-    "product_ranks",
-    "product_records",
-    "supplier_ranks",
-    "category_benchmark",
-)
+# The annual figures that views read as stored tables, so that their rules run in one place only.
+SUMMARY_TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
+    "product_attributes": lambda star: star.product_attributes,
+    "product_ranks": lambda star: star.product_ranks,
+    "product_records": lambda star: star.product_records,
+    "product_movement": lambda star: rank_movement(star.product_ranking, "product_id", star.period),
+    "product_supplier_figures": lambda star: with_supplier_figures(
+        star.product_suppliers, star.assessed_suppliers, star.supplier_concentration
+    ),
+    "supplier_ranks": lambda star: star.supplier_ranks,
+    "supplier_movement": lambda star: rank_movement(
+        star.supplier_ranking, "provider_id", star.period
+    ),
+    "category_benchmark": lambda star: category_benchmark(
+        star.fact, star.keyed_products, star.period
+    ),
+    "forecast_product": lambda star: star.forecast_products,
+    "scenario_totals": lambda star: scenario_summary(star.forecast_products),
+}
 
 
 def summary_tables(star: Star, settings: Settings) -> dict[str, DataFrame]:
-    """The annual figures that views read as stored tables. They are replaced whenever the star is.
+    """The rows of the ``SUMMARY_TABLES``, which are replaced whenever the star is.
 
     With them no dashboard query ranks the catalog, and one on a single product reads only its rows.
     """
-    spark, period = star.fact.sparkSession, settings.period
-    weeks = star.calendar.select("year_week_key", "year_label", "week_number", "week_start")
-    fact = star.fact.join(F.broadcast(weeks), "year_week_key")
-    totals, attributes = together(
-        spark,
-        lambda: checkpoint(annual_totals(scenario_weeks(fact, period))),
-        lambda: products.product_attributes(star.products, star.categories, star.suppliers),
-    )
-    ranks, suppliers, benchmark = together(
-        spark,
-        lambda: rank_by_value(totals, "product_id"),
-        lambda: supplier_ranks(totals, attributes, star.suppliers),
-        lambda: products.category_benchmark(fact, star.products, period),
-    )
-    campaigns = products.top_campaign(fact, star.calendar, settings)
-    records = products.product_records(
-        attributes, products.product_standings(ranks, period, settings.classes), campaigns
-    )
-    tables = (attributes, ranks, records, suppliers, benchmark)
+    layers = Analysis.of(star, settings)
+    tables = together(layers.spark, *(partial(build, layers) for build in SUMMARY_TABLES.values()))
     return dict(zip(SUMMARY_TABLES, tables, strict=True))
 
 

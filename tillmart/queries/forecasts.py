@@ -17,15 +17,14 @@ def top_forecast_products(
 ) -> DataFrame:
     """The products with the greatest forecast value in each scenario."""
     mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)
-    inputs = mart.layers(Mart.forecast_products, Mart.product_labels)
+    inputs = mart.layers(Mart.outlook, Mart.product_labels)
     return forecasts.top_forecast_products(*inputs, settings.top_k)
 
 
 def scenario_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three scenarios' totals, growth, value per unit and high-potential products."""
     mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)
-    products = forecasts.outlook(mart.annual_totals, mart.period, settings.classes)
-    return forecasts.scenario_summary(products)
+    return forecasts.scenario_summary(mart.outlook)
 
 
 def forecast_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,6 +34,15 @@ def forecast_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return forecasts.forecast_kpis(*inputs, mart.period, settings.classes)
 
 
+def product_forecast_kpis(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The headline figures for every choice of scenario and product."""
+    mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)
+    inputs = mart.layers(Mart.matched_totals, Mart.keyed_products)
+    return forecasts.product_forecast_kpis(*inputs, mart.period, settings.classes)
+
+
 def forecast_trend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each scenario's curve against this year's actuals, by week and by month."""
     mart = Mart.read(spark, folder, settings, Years.THIS_AND_NEXT)

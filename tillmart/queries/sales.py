@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.analysis import campaigns, comparisons, details, rankings, reports, scenarios
+from tillmart.analysis import (
+    campaigns,
+    comparisons,
+    details,
+    progress,
+    rankings,
+    reports,
+    scenarios,
+)
 from tillmart.plans.mart import Keep, Mart, Years
 from tillmart.settings import DEFAULTS, Settings
 
@@ -80,6 +88,24 @@ def custom_campaign_sales(
     return campaigns.campaign_sales(mart.scenario_weeks, mart.product_labels, periods, mart.period)
 
 
+def campaign_lift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each standard campaign moves each product's demand, and its value against last time."""
+    mart = Mart.read(spark, folder, settings, keep=Keep.WEEKS)
+    return campaigns.campaign_lift(mart.scenario_weeks, mart.dim_calendar, settings.campaigns)
+
+
+def year_to_date(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's running totals at every week, against its actuals a year earlier."""
+    mart = Mart.read(spark, folder, settings, keep=Keep.WEEKS)
+    return progress.year_to_date(mart.scenario_weeks, mart.dim_calendar, mart.period)
+
+
+def reconcile_yoy(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per category, the new and lost products and weeks between matched and annual growth."""
+    mart = Mart.read(spark, folder, settings)
+    return progress.growth_bridge(mart.fact, mart.product_labels, mart.period)
+
+
 def executive_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's value, units and growth, with the top category and the top product."""
     mart = Mart.read(spark, folder, settings, Years.LAST_AND_THIS)

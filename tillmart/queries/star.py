@@ -6,7 +6,7 @@ Each query that publishes has a ``scratch_`` namespace of its own, and never rep
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators import calendar, fact
-from tillmart.plans import publishing, stages, views
+from tillmart.plans import dashboard, publishing, stages, views
 from tillmart.plans.mart import Keep, Mart
 from tillmart.plans.runner import MartRun
 from tillmart.settings import DEFAULTS, Settings
@@ -62,8 +62,7 @@ def weekly_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 
 def dim_calendar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 4 for the whole catalog and return the calendar dimension."""
-    # The reported days have exactly the fact's weeks, and take far less work than building it.
-    weeks = Mart.read(spark, folder, settings).business_weeks
+    weeks = Mart.read(spark, folder, settings).fact
     return stages.dim_calendar(weeks, Workspace.scratch(spark), settings)
 
 
@@ -123,3 +122,14 @@ def run_portfolio_mart(
     run = MartRun(sources, Workspace.scratch(spark), settings, "scratch_portfolio")
     run.run()
     return run.published_star().fact
+
+
+def portfolio_dashboard(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the portfolio's star, write the dashboard from it and return its headline rows."""
+    sources = Sources.in_folder(spark, folder)
+    run = MartRun(sources, Workspace.scratch(spark), settings, "scratch_dashboard")
+    run.run()
+    written = dashboard.write_dashboard(run.published_star(), run.workspace, settings)
+    return dashboard.headline_rows(written)
