@@ -4,8 +4,10 @@ from fractions import Fraction
 
 import pytest
 
-from tests.tables import evaluate, frame
+from tests.tables import evaluate, frame, listing, sale, write_sources
 from tillmart.functions import arithmetic
+from tillmart.queries.audits import fact_summary, reconcile_layers
+from tillmart.queries.sales import executive_kpis
 
 
 def to_money(fraction):
@@ -58,3 +60,27 @@ def test_a_value_too_large_stops_the_job(spark, spark_setting, ansi):
 
 def test_share_of_a_count_is_rounded_up_exactly(spark):
     assert evaluate(spark, arithmetic.share_of_count(0.07, "n"), "n bigint", [100, 101]) == [7, 8]
+
+
+@pytest.mark.parametrize("partitions", [3, 11])
+def test_catalog_totals_stay_exact_beyond_a_trillion_units(
+    spark, spark_setting, tmp_path, partitions
+):
+    rng = random.Random(2)
+    days = [f"2024-{month:02}-{day:02}" for month in range(1, 13) for day in (3, 4, 17)]
+    steps = {(product, day): rng.randrange(5 * 10**13) for product in range(80) for day in days}
+    folder = write_sources(
+        tmp_path,
+        daily_history=[sale(str(p), day, count / 1e4, 0.01) for (p, day), count in steps.items()],
+        product_catalog=[listing(product, str(product)) for product in range(80)],
+    )
+    true_total = float(Fraction(sum(steps.values()), 10_000))
+    assert true_total > 1e12
+    with (
+        spark_setting("spark.sql.shuffle.partitions", partitions),
+        spark_setting("spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        (layers,) = reconcile_layers(spark, folder).collect()
+        assert layers.consistent and layers.daily_units == true_total
+        assert fact_summary(spark, folder).first().actual_units == true_total
+        assert executive_kpis(spark, folder).first().units_ty == true_total

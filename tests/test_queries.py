@@ -1,7 +1,9 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import re
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,7 @@ from tillmart.operators.ordering import ROWS_PER_WINDOW_SETTING
 from tillmart.plans import definitions
 
 QUERIES = queries.by_name()
+COLUMN_TYPES = tomllib.loads(Path(__file__).with_name("column_types.toml").read_text())
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -30,7 +33,7 @@ def running(request, spark, awkward_folder):
         return result, rows_of(result)
 
     tests = (item for item in request.session.items if "running" in item.fixturenames)
-    names = [test.callspec.params["name"] for test in tests]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -45,11 +48,20 @@ def test_query_matches_its_sql(running, awkward_db, name, capsys):
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_has_rows_of_the_promised_types(running, name):
+    result, rows = running[name].result()
+    assert rows
+    if name in COLUMN_TYPES:
+        assert result.dtypes == re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", COLUMN_TYPES[name])
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "candidate_pools",
         "category_benchmark",
+        "custom_campaign_sales",
         "dim_category",
         "filtered_ranking",
         "stream_intake_audit",
@@ -76,6 +88,7 @@ def test_query_matches_when_planned_for_large_tables(
         "executive_kpis",
         "fact_summary",
         "metric_quantiles",
+        "reconcile_yoy",
         "stream_weekly_sales",
         "upsert_weekly_actuals",
         "validate_star",
@@ -112,3 +125,8 @@ def test_large_daily_tables_are_shuffled_twice_on_their_way_to_annual_totals(
     assert plan.count("FileScan") == 5
     # Only the catalog is filtered on its clean id; no daily row has its id cleaned twice.
     assert len(re.findall(r"- Filter .*RLIKE", plan)) == 1
+
+
+def test_top_forecast_products_are_cut_before_the_shuffle(spark, awkward_folder, capsys):
+    QUERIES["top_forecast_products"](spark, awkward_folder).explain()
+    assert re.search(r"WindowGroupLimit .* Partial", capsys.readouterr().out)
