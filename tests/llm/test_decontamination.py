@@ -55,8 +55,8 @@ def test_edited_copies_reach_the_target_recall_and_none_is_false(spark, block_by
 
 
 def test_case_and_punctuation_hide_nothing_and_odd_rows_are_handled(spark):
-    long = prose(50, 300)
-    benchmark = [None, "", "word", "Wie groß ist die Straße, über die wir gehen?", long, prose(7, 30)]
+    question, long = "Wie groß ist die Straße, über die wir gehen?", prose(50, 300)
+    benchmark = [None, "", "word", question, long, prose(7, 30)]
     rows = [
         *odd_rows(),
         (20, "Frage 1: WIE GROSS IST DIE “STRASSE” – ÜBER DIE WIR GEHEN!! Wie groß ist die"),
@@ -81,5 +81,11 @@ def test_empty_tables(spark):
 def test_the_query_finds_every_verbatim_item(spark, corpus_folder, documents):
     benchmark = spark.read.parquet(f"{corpus_folder}/benchmark.parquet").collect()
     texts = {row.doc_id: row.text.upper() for row in documents.collect()}
-    expected = {(d, i) for d, text in texts.items() for i, item in benchmark if item.upper() in text}
-    assert expected and {row[:2] for row in benchmark_leaks(spark, corpus_folder).collect()} == expected
+    expected = {
+        (doc_id, item.item_id)
+        for doc_id, text in texts.items()
+        for item in benchmark
+        if item.text.upper() in text
+    }
+    found = {row[:2] for row in benchmark_leaks(spark, corpus_folder).collect()}
+    assert expected and found == expected

@@ -26,11 +26,11 @@ def site_page(seed, wrapper):
     """A made-up page whose teaser and replies carry no telling names, and its article's text."""
     title, first, second = (" ".join(prose(seed + n, n).split()) for n in (4, 30, 25))
     html = (
-        f"<body><div class=k1>{MENU}</div><div class=k2><p>{prose(-seed, 80)}</div>"
+        f"<body><div class=top>{MENU}</div><div class=teaser><p>{prose(-seed, 80)}</div>"
         f"<{wrapper} class=story><h1>{title}</h1><p>{first}<div class='ad-slot'>Buy now</div>"
-        f"<p>{second}</{wrapper}><div class=k3><p>{prose(-seed - 99, 90)}</div>"
+        f"<p>{second}</{wrapper}><div class=talk><p>{prose(-seed - 99, 90)}</div>"
     )
-    return html.replace("class=k2", "class=teaser").replace("k3", "talk"), f"{title} {first} {second}"
+    return html, f"{title} {first} {second}"
 
 
 @pytest.fixture(scope="module")

@@ -56,7 +56,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = identify_languages(table(spark, rows), model).collect()
     assert model.languages == ["aa", "bb", "cc"] and len(found) == len(rows)
     assert {row.doc_id for row in found if row.lang_pred == "und"} == {1, 2, 3, None, 20}
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(row.score == 0 if row.lang_pred == "und" else 0 < row.score <= 1 for row in found)
 
 
 def test_languages_that_tie_go_by_name_and_a_small_model_has_fewer_slots(spark):

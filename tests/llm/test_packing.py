@@ -70,11 +70,11 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, byte_vocabulary):
 
 def test_a_dominant_length_is_placed_alike_under_any_partitioning(spark, spark_setting):
     pieces = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 40, id % 97 + 1) AS length")
-    layouts = []
+    clashing, layouts = pieces.selectExpr("*", "'x' AS offset", "'y' AS rank"), []
     for partitions in (2, 23):
         with spark_setting("spark.sql.shuffle.partitions", partitions):
-            clashing = pieces.repartition(partitions).selectExpr("*", "'x' AS offset", "'y' AS rank")
-            layouts.append(sorted(place_pieces(clashing, PackingRules(128)).collect()))
+            placed = place_pieces(clashing.repartition(partitions), PackingRules(128))
+            layouts.append(sorted(placed.collect()))
     assert layouts[0] == layouts[1]
     assert len(assert_gapless(layouts[0], 128)) < 1.02 * sum(p.length for p in layouts[0]) / 128
 

@@ -5,7 +5,12 @@ import pytest
 
 from tests.llm.brute_force import statistics
 from tests.llm.corpora import in_any_order, numbered, odd_rows, prose, table
-from tillmart.llm.covariance import chi_square_quantile, regularized, robust_moments, tightest_subset
+from tillmart.llm.covariance import (
+    chi_square_quantile,
+    regularized,
+    robust_moments,
+    tightest_subset,
+)
 from tillmart.llm.quality import QualityRules, assess_quality, drop_low_quality
 from tillmart.llm.queries import quality_outliers
 

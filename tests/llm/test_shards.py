@@ -9,7 +9,13 @@ from tillmart.errors import ConfigurationError, MissingInputError, ValidationErr
 from tillmart.llm import packing
 from tillmart.llm.feistel import Permutation
 from tillmart.llm.queries import training_shards
-from tillmart.llm.shards import Sequences, ShardLayout, ShardSet, concatenate_documents, write_shards
+from tillmart.llm.shards import (
+    Sequences,
+    ShardLayout,
+    ShardSet,
+    concatenate_documents,
+    write_shards,
+)
 
 LAYOUT = ShardLayout(sequence_length=128, sequences_per_shard=300, key=5)
 # An id beyond the vocabulary, so that the ends of documents can be found again.
@@ -85,4 +91,5 @@ def test_the_query_has_a_slot_for_every_sequence(spark, corpus_folder, documents
     n_tokens = sum(len(encode(row.text)) + 1 for row in documents.collect())
     rows = training_shards(spark, corpus_folder).collect()
     assert 0 <= len(rows) - n_tokens / 1024 < documents.rdd.getNumPartitions()
-    assert sorted(r.slot for r in rows) == sorted(r.sequence_id for r in rows) == [*range(len(rows))]
+    for column in ("slot", "sequence_id"):
+        assert sorted(row[column] for row in rows) == list(range(len(rows)))

@@ -77,6 +77,7 @@ def test_vocabularies_that_cannot_be_used_are_refused(word_vocabulary, tmp_path)
 
 
 def test_the_query_counts_every_document(spark, corpus_folder, documents, word_vocabulary):
-    counts = {row.doc_id: len(library_ids(word_vocabulary, row.text)) for row in documents.collect()}
+    texts = documents.select("doc_id", "text").collect()
+    counts = {doc_id: len(library_ids(word_vocabulary, text)) for doc_id, text in texts}
     found = document_tokens(spark, corpus_folder).select("doc_id", "n_tokens", "over_limit")
     assert sorted(found.collect()) == sorted((key, n, n > 2048) for key, n in counts.items())

@@ -37,7 +37,8 @@ def digest(html):
 def test_a_cut_record_is_quarantined_exactly_and_all_others_survive(gzip_level, victim, data):
     records = [record(payload, gzip_level) for payload in PAYLOADS]
     kept = data.draw(st.integers(1, len(records[victim]) - 5))
-    records[victim] = records[victim][:kept] + data.draw(st.sampled_from([b"", b"\x1f\x8b\x08?" * 3]))
+    false_starts = b"\x1f\x8b\x08?" * data.draw(st.sampled_from([0, 3]))
+    records[victim] = records[victim][:kept] + false_starts
     payloads, gaps = salvaged(b"".join(records))
     start = len(b"".join(records[:victim]))
     assert payloads == PAYLOADS[:victim] + PAYLOADS[victim + 1 :]
@@ -87,7 +88,8 @@ def test_odd_pages_come_back_with_each_payload_stored_once(spark, tmp_path, gzip
     assert len(written) > 3 and sum(archive.n_records for archive in written) == len(rows)
 
     entries = warc.read_archives(warc.find_archives(spark, tmp_path)).collect()
-    found = ((e.page_id, e.payload_bytes, e.payload_digest, e.record_type, e.refers_to) for e in entries)
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    found = ([entry[column] for column in columns] for entry in entries)
     expected = ((i, len((html or "").encode()), digest(html), *rest) for i, html, *rest in rows)
     assert in_any_order(found) == in_any_order(expected)
     payloads = {entry.record_id: entry.payload for entry in entries}

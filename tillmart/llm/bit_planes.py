@@ -73,7 +73,7 @@ def _within(
     counters[[digit for digit in range(width) if initial >> digit & 1]] = _ALL
     survivors = np.arange(len(queries))
     for plane in range(0, BITS, 2):
-        one, other = (planes[bit, blocks] ^ (queries >> bit & 1) * _ALL for bit in (plane, plane + 1))
+        one, other = (planes[p, blocks] ^ (queries >> p & 1) * _ALL for p in (plane, plane + 1))
         # A carry-save adder takes in two planes and passes a single carry upwards.
         either = one ^ other
         carry = (one & other) | (either & counters[0])

@@ -139,10 +139,11 @@ class ItemIndex:
             low = low[window, table]
             partners = np.searchsorted(self._keys, keys[window, table], "right") - low
             probes = self._probes[ragged.ranges(low, partners)].astype(np.int64)
-            found.append(np.unique(probes * len(hashes) + np.repeat(starts[part][window], partners)))
+            positions = np.repeat(starts[part][window], partners)
+            found.append(np.unique(probes * len(hashes) + positions))
         collisions = np.concatenate(found)
         sizes = self._lengths[collisions // len(hashes)]
-        low, high = ragged.merged_intervals(collisions - sizes // 2, collisions + sizes + sizes // 2)
+        low, high = ragged.merged_intervals(collisions - sizes // 2, collisions + 3 * sizes // 2)
         probes, starts = np.divmod(low, len(hashes))
         return zip(probes.tolist(), starts.tolist(), (starts + high - low).tolist(), strict=True)
 
@@ -220,6 +221,6 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
 def _search(index: Broadcast, batches: Batches) -> Batches:
     for batch in sliced(batches, "text"):
         if matches := index.value.search(batch["text"]):
-            texts, *columns = (pa.array(column, pa.int64()) for column in zip(*matches, strict=True))
+            texts, *columns = (pa.array(each, pa.int64()) for each in zip(*matches, strict=True))
             documents = batch["document"].take(texts)
             yield pa.record_batch([documents, *columns], ["document", *_MATCH_COLUMNS])

@@ -26,7 +26,7 @@ class WalkHasher:
     def __init__(self, walks: range, seed: int) -> None:
         sources = [np.random.default_rng([seed, walk]) for walk in walks]
         steps, samples = MAX_WORDS * _STEPS_PER_WORD, (_TABLES_PER_WALK, _SAMPLES_PER_TABLE)
-        self._coins = np.array([each.integers(2**64, size=steps, dtype="u8") for each in sources]) | 1
+        self._coins = np.array([each.integers(0, 2**64, steps, np.uint64) for each in sources]) | 1
         self._sampled = np.array([each.random(samples) for each in sources])
 
     def keys(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -77,7 +77,7 @@ def _edited(words: list[int], edits: int, random: np.random.Generator) -> list[i
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int, int]:
-    """The fewest edits that turn some span of ``text`` into ``pattern``, and the first such span."""
+    """The fewest edits that turn some span of ``text`` into ``pattern``, and that span."""
     edits, end = _best_end(pattern, text)
     _, length = _best_end(pattern[::-1], text[:end][::-1])
     return edits, end - length, end

@@ -87,7 +87,7 @@ def _main_texts(weights: TokenWeights, pages: pa.Array) -> pa.Array:
     texts = []
     for html in pages.to_pylist():
         tokens = scan(html or "")
-        start, end = best_region(weight(token.element, token.tag) * _size(token) for token in tokens)
+        start, end = best_region(weight(each.element, each.tag) * _size(each) for each in tokens)
         texts.append(" ".join("".join(map(_shown, tokens[start:end])).split()))
     return pa.array(texts, pa.string())
 
@@ -115,7 +115,8 @@ def _prior(element: Element, tag: str) -> float:
 def _slots(element: Element, tag: str) -> tuple[int, int]:
     """Where a token is counted: with its kind, and more narrowly with its kind and styling."""
     kind = f"{tag}|{'' if tag else element.block}|{element.in_link}|{element.in_furniture}"
-    broad, narrow = (xxhash.xxh64_intdigest(key.encode()) for key in (kind, f"{kind}|{element.styling}"))
+    broad = xxhash.xxh64_intdigest(kind.encode())
+    narrow = xxhash.xxh64_intdigest(element.styling.encode(), seed=broad)
     return broad % (_SLOTS // 2), _SLOTS // 2 + narrow % (_SLOTS // 2)
 
 

@@ -121,7 +121,7 @@ class FMIndex:
     def matching_statistics(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_count: int = 1
     ) -> np.ndarray:
-        """The length of the longest suffix of each ``symbols[start:end]`` found ``min_count`` times.
+        """How long a suffix of each ``symbols[start:end]`` occurs ``min_count`` times or more.
 
         All spans are searched backwards together, and each drops out where its match ends.
         """

@@ -1,4 +1,4 @@
-"""Keys that stay usable with nulls, repeated rows and values that hold a large share of the rows."""
+"""Keys that stay usable with nulls, repeated rows and values that hold most of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -24,6 +24,7 @@ from tillmart.llm.words import eight_bytes
 UNDETERMINED = "und"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MARGIN = 8
+_FEWEST_SLOTS = 16
 _ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 _VERDICT_TYPE = """struct<
     lang_pred: string, score: double, mixture: array<struct<lang: string, share: double>>
@@ -65,11 +66,12 @@ def learn_languages(labelled: DataFrame, rules: LanguageRules = LanguageRules())
     Each task adds up its own counts first, so a dominant language is no hot key.
     """
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
-    affordable = rules.model_bytes // (4 * len(rules.orders) * max(len(languages), 1))
-    slot_bits = min(rules.slot_bits, affordable.bit_length() - 1)
-    if slot_bits < 8:
-        raise ConfigurationError(f"{len(languages)} languages need a larger model_bytes")
+    affordable_slots = rules.model_bytes // (np.float32().nbytes * len(rules.orders))
+    most = affordable_slots // _FEWEST_SLOTS
+    languages = sorted(row.lang for row in examples.select("lang").distinct().take(most + 1))
+    if len(languages) > most:
+        raise ConfigurationError(f"More than {most} languages need a larger model_bytes")
+    slot_bits = min(rules.slot_bits, (affordable_slots // max(len(languages), 1)).bit_length() - 1)
     counts = np.zeros((len(languages), len(rules.orders), 2**slot_bits))
 
     tally = partial(_count_grams, languages, counts.shape, rules)
@@ -103,8 +105,8 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     ASCII other than letters reads as a space, and so does whatever lies around a text.
     """
-    framed = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast("string")), " " * _MARGIN, "")
-    data, offsets = ragged.from_bytes(framed)
+    lower = pc.utf8_lower(texts.cast(pa.string()))
+    data, offsets = ragged.from_bytes(pc.binary_join_element_wise(" ", lower, " " * _MARGIN, ""))
     data = np.frombuffer(data.tobytes().translate(_ONLY_LETTERS), np.uint8)
     # Of several spaces only the last begins n-grams, which also leaves out the margins.
     begins = data != 0x20

@@ -16,7 +16,9 @@ _UNSEEN = frozenset("iframe noembed noframes noscript script style template text
 _CLOSED_BY_A_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE_ELEMENTS = frozenset(
+    "aside button dialog footer form header menu nav select svg".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "

@@ -22,7 +22,7 @@ from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for
 from tillmart.sources.scratch import stash
 
 ID_TYPE = np.dtype("<u4")
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 @dataclass(frozen=True)

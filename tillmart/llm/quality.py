@@ -8,6 +8,7 @@ vectors thus take part, and no task holds a whole source.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ FEATURES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Below ``min_words``, or above ``max_repeat_percent`` repeated words, a document fails outright.
+    """A text under ``min_words``, or with over ``max_repeat_percent`` repeated, fails outright.
 
     A fit rests on the tightest ``support`` share of a group, and would keep a share ``coverage`` of
     normal vectors. ``features`` pairs SQL over the text statistics with resolutions. A task fits
@@ -134,14 +135,14 @@ def _precisions(size: int, moments: pa.Array) -> pa.Array:
 
 
 def _judged(measured: DataFrame, envelopes: DataFrame, rules: QualityRules) -> DataFrame:
-    axes = range(len(rules.features))
     offsets = {
         f"offset_{axis}": coordinate - F.col("center")[axis]
         for axis, coordinate in enumerate(_coordinates(rules))
     }
-    terms = (f"offset_{i} * offset_{j} * precision[{i * len(axes) + j}]" for i in axes for j in axes)
+    pairs = enumerate(product(offsets, repeat=2))
+    terms = (f"{one} * {other} * precision[{cell}]" for cell, (one, other) in pairs)
     distance = F.expr(f"if(base_failed, NULL, sqrt(abs({' + '.join(terms)})))")
-    limit = chi_square_quantile(rules.coverage, len(axes)) ** 0.5
+    limit = chi_square_quantile(rules.coverage, len(offsets)) ** 0.5
     placed = look_up(measured, envelopes, "cohort").withColumns(offsets)
     placed = placed.withColumn("distance", distance)
     return placed.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))

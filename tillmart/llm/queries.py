@@ -89,7 +89,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of each web page, with weights learned from the pages that mark their article."""
+    """Each web page's main text, with weights learned from the pages that mark their article."""
     pages = read(spark, folder, "pages")
     texts = extraction.extract_main_text(pages, extraction.learn_weights(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

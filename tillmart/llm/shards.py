@@ -29,7 +29,7 @@ _MANIFEST = "manifest.json"
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """Sequences of ``sequence_length`` ids of ``id_bytes`` each, in the order that ``key`` picks."""
+    """Sequences of ``sequence_length`` ids of ``id_bytes`` each, in an order set by ``key``."""
 
     sequence_length: int = 1024
     id_bytes: int = 2

@@ -35,7 +35,7 @@ def over_texts(
     *columns: Column | str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column that ``function`` computes from slices of ``columns``, of which the first is text."""
+    """A column that ``function`` computes from slices of ``columns``; the first is text."""
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
         parts = slices(arrays[0], slice_bytes)

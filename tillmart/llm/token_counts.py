@@ -21,7 +21,7 @@ from tillmart.llm.tokenizing import (
 
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGE_SLICE_BYTES = 256 * 1024
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 _PROBE = "It's a  test,\n\n of 12 wörds .\n \tEnd.\nOf it "
 
 
@@ -82,7 +82,7 @@ class PairMerger:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of the symbols of each text that survive all merges."""
-        parts = [self._encode(texts[part].to_pylist()) for part in slices(texts, _MERGE_SLICE_BYTES)]
+        parts = [self._encode(texts[part]) for part in slices(texts, _MERGE_SLICE_BYTES)]
         return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +124,8 @@ class PairMerger:
         is_pair = (following > at) & (owners[following] == owners[at]) & (self._keys[found] == keys)
         return np.where(is_pair, self._ranks[found], _NO_MERGE)
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        pre_tokens, text_offsets, added = self._pre_tokens(texts)
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        pre_tokens, text_offsets, added = self._pre_tokens(texts.to_pylist())
         offsets = ragged.offsets_of(np.fromiter(map(len, pre_tokens), np.int64))
         letters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
         is_last = np.zeros(len(letters), np.uint8)
@@ -138,7 +138,8 @@ class PairMerger:
 
     def _pre_tokens(self, texts: list[str]) -> tuple[list[str], list[int], dict[int, int]]:
         """All pre-tokens, each text's offset among them, and the ids of those that are added."""
-        normalizer, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        normalizer = self._tokenizer.normalizer
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         normalize = normalizer.normalize_str if normalizer is not None else str
         pre_tokens, offsets, added = [], [0], {}
         for text in texts:

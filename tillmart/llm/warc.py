@@ -23,7 +23,9 @@ from tillmart.sources.scratch import stash
 
 GAP = "gap"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _ENTRY_BYTES = 256
 _ENTRY = pa.schema(
     {
@@ -110,8 +112,9 @@ def _write(folder: str, rules: ArchiveRules, batches: Batches) -> Batches:
     rows = (row for batch in sliced(batches, "payload") for row in batch.to_pylist())
     records = (encode_record(*_record(date, **row), rules.gzip_level) for row in rows)
     suffix = "warc" if rules.gzip_level is None else "warc.gz"
+    partition = TaskContext.get().partitionId()
     for number, first in enumerate(records):
-        path = files.join(folder, f"pages-{TaskContext.get().partitionId():06d}-{number:04d}.{suffix}")
+        path = files.join(folder, f"pages-{partition:06d}-{number:04d}.{suffix}")
         n_records = size = 0
         with stores.complete_output(path) as stream:
             for record in chain([first], records):
@@ -177,7 +180,8 @@ def _entries(max_record_bytes: int, batches: Batches) -> Iterator[dict]:
 
 def _columns(found: Record | Gap) -> dict:
     if isinstance(found, Gap):
-        return {"record_type": GAP, "gap_bytes": found.end - found.offset, "gap_reason": found.reason}
+        size = found.end - found.offset
+        return {"record_type": GAP, "gap_bytes": size, "gap_reason": found.reason}
     fields = found.fields
     common = {
         "record_type": fields["warc-type"],

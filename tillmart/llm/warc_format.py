@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """The bytes from ``offset`` to ``end`` hold no sound record; the first try failed by ``reason``."""
+    """Damaged bytes from ``offset`` to ``end``, and the ``reason`` of the first failed check."""
 
     offset: int
     end: int
@@ -67,7 +67,7 @@ def salvage(archive: pa.NativeFile, max_record_bytes: int) -> Iterator[Record |
     position, gap = 0, None
     while position < source.size:
         is_member = source.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        read: Callable = _read_member if is_member else _read_record
+        read = _read_member if is_member else _read_record
         try:
             found, end = read(source, position, max_record_bytes)
         except _Damaged as damage:
@@ -170,6 +170,7 @@ def _fields(header: bytes) -> dict[str, str]:
 def _verify(stated: str, content: bytes, complaint: str) -> None:
     """Check a digest in base 32 or 16. One by an unknown algorithm cannot be, and passes."""
     if parts := _DIGEST.fullmatch(stated):
-        digest, spelled = hashlib.new(parts[1].lower(), content).digest(), parts[2].upper()
-        if spelled != base64.b32encode(digest).decode().rstrip("=") and spelled != digest.hex().upper():
+        digest = hashlib.new(parts[1].lower(), content).digest()
+        spellings = base64.b32encode(digest).rstrip(b"="), base64.b16encode(digest)
+        if parts[2].upper().encode() not in spellings:
             raise _Damaged(complaint)
