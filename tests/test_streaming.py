@@ -172,7 +172,7 @@ DAYS = ("2024-02-14", "2024-06-12", "2024-10-16")
 
 @pytest.fixture(params=[WeeklySalesStream, CombinedForecastStream, WeeklyActuals])
 def small_table(request, spark, tmp_path):
-    """A table of forty products in four buckets, and a way to send it (product, day, units, load)."""
+    """A table of forty products, a way to send it (product, day, units, time), and its rows."""
     listed = [listing(number, str(number)) for number in range(40)]
     mart = Mart.read(spark, write_sources(tmp_path / "sources", product_catalog=listed))
     table = request.param(str(tmp_path / "table"), mart.catalog, mart.period, buckets=4)

@@ -19,6 +19,7 @@ from tillmart.plans import dashboard, publishing
 from tillmart.settings import DEFAULTS
 
 ACME, ZETA, BASE = "PRV_001", "PRV_002", "scenario = 'Forecast base'"
+REAL_OR_BASE = "scenario IN ('Real', 'Forecast base')"
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,10 @@ def folder(tmp_path_factory):
             prediction("A", "2025-03-12", 1.0),
             prediction("C", "2025-03-12", 0.0),
         ],
-        forecast_optimistic=[prediction("A", "2025-03-05", 25.0), prediction("B", "2025-03-05", 9.0)],
+        forecast_optimistic=[
+            prediction("A", "2025-03-05", 25.0),
+            prediction("B", "2025-03-05", 9.0),
+        ],
         forecast_pessimistic=[prediction("A", "2025-03-05", 22.0)],
         supplier_directory=[
             {"provider_name_norm": "ACME LTD", "pais": " Francia ", "ciudad": "Lyon"},
@@ -93,7 +97,7 @@ def test_the_weekly_trend_scales_a_short_week_and_leaves_a_missing_prior_null(re
 
 def test_a_category_is_compared_whichever_products_made_it_up(report):
     columns = "year_label category week_number sales_value sales_value_prior sales_value_growth"
-    assert report("category_week_yoy", f"scenario = 'Real' OR {BASE}", columns) == [
+    assert report("category_week_yoy", REAL_OR_BASE, columns) == [
         (2025, "Bars", 1, 10, None, None),
         (2025, "Bars", 10, 50, 10, 4.0),
         (2025, "Gels", 10, 10, 0, None),
@@ -155,7 +159,7 @@ def test_suppliers_take_the_first_matching_entry_and_rules_fill_the_rest(report)
     columns = "match_key matched country region_name city supplier_type"
     assert report("enrich_supplier", columns=columns) == [
         ("ACME LTD", True, "Francia", "No aplica", "Lyon", "Distribuidor internacional"),
-        ("ZETA MEDICAL", False, "España", "No disponible", "No disponible", "Especializado / medical"),
+        ("ZETA MEDICAL", False, "España", *["No disponible"] * 2, "Especializado / medical"),
     ]
 
 
@@ -190,7 +194,7 @@ def test_the_detail_views_repeat_annual_figures_on_weekly_rows(report):
 
 def test_running_totals_count_unmatched_prior_weeks_and_start_at_zero(report):
     columns = "product_id year_label week_number units_ytd units_ytd_prior value_ytd_growth"
-    assert report("year_to_date", f"product_id < 'C' AND (scenario = 'Real' OR {BASE})", columns) == [
+    assert report("year_to_date", f"product_id < 'C' AND {REAL_OR_BASE}", columns) == [
         ("A", 2025, 1, 5, 0, None),
         ("A", 2025, 10, 15, 5, 2.0),
         ("A", 2026, 10, 20, 15, 1 / 3),
@@ -201,7 +205,7 @@ def test_running_totals_count_unmatched_prior_weeks_and_start_at_zero(report):
 
 
 def test_new_and_lost_weeks_and_products_explain_the_two_growth_figures(report):
-    assert [row[2:] for row in report("reconcile_yoy", f"scenario = 'Real' OR {BASE}")] == [
+    assert [row[2:] for row in report("reconcile_yoy", REAL_OR_BASE)] == [
         ("Bars", 60, 20, 10, 30, 16, 10, 6, 0, 1, 0, 2.75, 5.0),
         ("Gels", 10, 10, 0, 0, 4, 0, 0, 4, 0, 1, 1.5, None),
         ("Bars", 42, 40, 2, 0, 60, 20, 10, 30, 0, 1, -0.3, 1.1),

@@ -147,7 +147,7 @@ def campaign_lift(
 
 
 def _join_on_week(weeks: DataFrame, touched: DataFrame) -> DataFrame:
-    """Join on ``week_start``, whose few values would leave most tasks idle unless they are salted."""
+    """Join on ``week_start``, whose few values would leave most tasks idle unless salted."""
     if is_small(touched):
         return weeks.join(F.broadcast(touched), "week_start")
     last_salt = task_count(weeks.sparkSession) // _TASKS_PER_SALT + 1

@@ -126,7 +126,7 @@ def forecast_kpis(
 def product_forecast_kpis(
     matched: DataFrame, keyed_products: DataFrame, period: Period, rules: ClassRules
 ) -> DataFrame:
-    """``forecast_kpis`` per scenario and product. High potential still rests on all of this year."""
+    """``forecast_kpis`` per scenario and product. High potential rests on the whole year."""
     names = keyed_products.select("product_id", "product_name", "provider_id")
     products = outlook(matched, period, rules).join(names, "product_id")
     return products.selectExpr(

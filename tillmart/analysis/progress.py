@@ -130,4 +130,5 @@ def _both_sides(fact: DataFrame, period: Period) -> DataFrame:
         for year, label, series in compared
     )
     weeks = summarize(fact, ["product_id", "week_number"], sides=f"array({', '.join(sides)})")
-    return weeks.selectExpr("product_id", "inline(sides)").dropna("all", subset=["current", "prior"])
+    spread = weeks.selectExpr("product_id", "inline(sides)")
+    return spread.dropna("all", subset=["current", "prior"])

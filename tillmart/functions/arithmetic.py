@@ -5,7 +5,7 @@ Ranks and thresholds magnify the last bit of a sum, so no total may depend on th
 Money is decimal. Units are doubles that lie on a grid: four decimals as delivered, and a sixtieth
 of that once a week of one to seven days is scaled to seven. They are added as whole numbers of grid
 steps. Across products those are summed as decimals, exactly at any total, and become a double last.
-Within one product, where nearly all rows are added, a double holds the steps exactly and is quicker.
+Within one product, where most rows are added, a double holds the steps exactly and is quicker.
 """
 
 from decimal import Decimal
@@ -38,7 +38,7 @@ def steps_as_units(total: str, steps: str = UNIT_STEPS) -> str:
 
 
 def sum_product_units(units: str, where: str | None = None, steps: str = UNIT_STEPS) -> str:
-    """``sum_units`` over rows of one product, whose total must stay below 2^53 steps to be exact."""
+    """``sum_units`` over the rows of one product; exact up to a total of 2^53 steps."""
     return f"(sum(rint({units} * {steps})){_only(where)} / {steps})"
 
 

@@ -21,7 +21,7 @@ _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
 
 
 class Merge(NamedTuple):
-    """A batch's own winners, the partitions they fall in, and all that those partitions now hold."""
+    """A batch's own winners, the partitions they fall in, and all that those now hold."""
 
     arrived: DataFrame
     partitions: list[Row]
