@@ -81,7 +81,7 @@ def test_odd_pages_come_back_with_each_payload_stored_once(spark, tmp_path, gzip
         (6, long, "response", None),
         (None, "alone", "response", None),
     ]
-    urls = ["http://example.com/a b\r\nWARC-Type: x", *[None] * 7]
+    urls = ["http://example.com/a b\r\nWARC-Type: x", "http://example.com/WARC/1.1", *[None] * 6]
     rules = warc.ArchiveRules(archive_bytes=700, gzip_level=gzip_level)
     pages = table(spark, rows, "page_id", "html", url=urls)
     written = warc.write_archives(pages, str(tmp_path / "a b"), rules).collect()

@@ -15,6 +15,7 @@ _GZIP_FORMAT = 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _DIGEST = re.compile(r"(md5|sha1|sha256|sha512):(\w+)=*", re.IGNORECASE)
+_MANDATORY = ["content-length", "warc-date", "warc-record-id", "warc-type"]
 _LONGEST_START = 10
 _SMALL_READ, _LARGE_READ, _LONGEST_HEADER = 4096, 1024**2, 1024**2
 
@@ -135,11 +136,11 @@ def _read_record(source: _Source, start: int, limit: int) -> tuple[list[Record],
     if _BLANK_LINE not in head:
         head = source.read(start, _LONGEST_HEADER)
     header, ended, _ = head.partition(_BLANK_LINE)
-    if not ended or _VERSION_LINE.search(header + b"\r\n", 1):
+    if not ended:
         raise _Damaged("unfinished header")
     fields = _fields(header)
 
-    stated = fields.get("content-length", "")
+    stated = fields["content-length"]
     if not re.fullmatch("[0-9]{1,18}", stated) or int(stated) > limit:
         raise _Damaged("impossible length")
     block_start, length = start + len(header) + len(_BLANK_LINE), int(stated)
@@ -158,12 +159,13 @@ def _read_record(source: _Source, start: int, limit: int) -> tuple[list[Record],
 def _fields(header: bytes) -> dict[str, str]:
     try:
         lines = re.sub(r"\r\n[ \t]+", " ", header.decode()).split("\r\n")[1:]
-        pairs = (line.split(":", 1) for line in lines)
+        pairs = [line.split(":", 1) for line in lines]
         fields = {name.lower(): value.strip(" \t") for name, value in pairs}
     except ValueError:
         raise _Damaged("malformed header") from None
-    if not fields.keys() >= {"warc-type", "warc-record-id", "warc-date"}:
-        raise _Damaged("mandatory field missing")
+    # A header that was cut short runs into the next one, and so has some fields twice.
+    if sorted(name.lower() for name, _ in pairs if name.lower() in _MANDATORY) != _MANDATORY:
+        raise _Damaged("mandatory field missing or repeated")
     return fields
 
 
