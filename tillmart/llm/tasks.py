@@ -3,10 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
@@ -22,10 +22,13 @@ SLICE_BYTES = 1024**2
 
 type Batches = Iterable[pa.RecordBatch]
 
+_shipping = Lock()
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    ship_package(frame.sparkSession.sparkContext)
+    ship_package(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -52,7 +55,7 @@ def over_arrays(
     def compute(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
-    ship_package(SparkSession.active().sparkContext)
+    ship_package(SparkSession.active())
     # The mark keeps Spark from computing the column a second time for a filter on it.
     return F.arrow_udf(compute, result_type).asNondeterministic()(*columns)
 
@@ -84,9 +87,15 @@ def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
     yield from rest
 
 
-@cache
-def ship_package(context: SparkContext) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Make the library importable on every executor, including those that join later."""
+    with _shipping:
+        if spark.sparkContext not in _supplied:
+            _ship_modules(spark)
+            _supplied.add(spark.sparkContext)
+
+
+def _ship_modules(spark: SparkSession) -> None:
     root = Path(__file__).parents[1]
     if not root.is_dir():
         return  # It runs from an archive, which spark-submit hands to the executors itself.
@@ -94,7 +103,6 @@ def ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as contents:
         for module in sorted(root.rglob("*.py")):
             contents.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
     path = files.join(scratch_folder(spark), f"{root.name}-modules.zip")
     files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)
