@@ -2,8 +2,9 @@
 
 In a file, ``$name`` stands for another definition, a source table or a parameter, and ``$_name``
 for the text of a shared fragment. The dashboard views, and all between them and the published
-tables, are plain SQL that both Spark and DuckDB accept. The other definitions are for DuckDB. The
-tests compare every one with the DataFrame code, so a change to a rule must be made in both.
+tables, are plain SQL that both Spark and DuckDB accept; of the business rules they hold only the
+weekly comparison. The other definitions never run in a job: the tests run them in DuckDB and
+compare each with the DataFrame code.
 """
 
 import re

@@ -4,6 +4,8 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``,
 executor never loses one or repeats the work behind it.
 """
 
+import atexit
+import shutil
 import tempfile
 from threading import Lock
 from urllib.parse import urlparse
@@ -53,5 +55,12 @@ def shared_folder(spark: SparkSession) -> str:
             return current
         if not configured and context.master.partition("[")[0] != "local":
             raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillmart-"))
+        context.setCheckpointDir(configured or _local_folder())
         return context.getCheckpointDir()
+
+
+def _local_folder() -> str:
+    """A new temporary folder on this machine, which is removed again when the process ends."""
+    folder = tempfile.mkdtemp(prefix="tillmart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
