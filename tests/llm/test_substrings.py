@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,8 +9,9 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import windows_of, words_of, words_outside_repeats
 from tests.llm.corpora import in_any_order, numbered, odd_rows, prose, table
+from tillmart.llm import substrings
 from tillmart.llm.fm_index import FMIndex, WaveletTree
-from tillmart.llm.queries import substring_dedup
+from tillmart.llm.queries import WORDS_OUTSIDE_REPEATS_SQL, substring_dedup
 from tillmart.llm.substrings import SubstringRules, find_repeats, remove_repeats
 
 
@@ -66,15 +68,29 @@ def test_only_whole_windows_count_and_odd_rows_are_handled(spark):
     assert_matches_brute_force(spark, [*odd_rows(), *enumerate(texts, 100)], SubstringRules())
 
 
-@pytest.mark.parametrize(("window", "anchor"), [(9, 2), (6, 6)])
-def test_crowded_anchors_and_many_indexes_change_nothing(spark, spark_setting, window, anchor):
+@pytest.mark.parametrize(("window", "anchor", "crowd"), [(9, 2, 20), (9, 3, 100), (6, 6, 20)])
+def test_crowded_anchors_and_many_indexes_change_nothing(
+    spark, spark_setting, window, anchor, crowd
+):
     rng = random.Random(window)
     texts = [" ".join(rng.choices("abc", k=rng.randrange(60))) for _ in range(window * 20)]
-    rules = SubstringRules(window, anchor, passages_per_anchor=20, passages_per_index=100)
+    rules = SubstringRules(window, anchor, passages_per_anchor=crowd, passages_per_index=100)
     with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
         assert_matches_brute_force(spark, list(enumerate(texts)), rules)
 
 
+def test_a_passage_in_every_document_crowds_no_index(spark, monkeypatch):
+    common, rules = prose(1, 60), SubstringRules(passages_per_anchor=50)
+    texts = [f"{prose(100 + n, 30)} {common} {prose(-1000 - n, 30)}" for n in range(400)]
+    choose, chosen = substrings._passages_to_index, []
+    monkeypatch.setattr(
+        substrings, "_passages_to_index", lambda rows: chosen.append(choose(rows)) or chosen[0]
+    )
+    assert_matches_brute_force(spark, list(enumerate(texts)), rules)
+    per_anchor = chosen[0].selectExpr("inline(wanted)").groupBy("anchor").count()
+    assert max(row["count"] for row in per_anchor.collect()) <= rules.passages_per_anchor
+
+
 def test_removal_keeps_other_columns_and_white_space(spark):
     shared, clean = prose(1, 50), f"  {prose(2, 100)}\n\n"
     docs = numbered(spark, [f"before\t{shared}\nafter\n", shared, clean, None, ""])
@@ -93,9 +109,12 @@ def test_an_empty_table_stays_empty(spark):
     assert find_repeats(table(spark, [])).collect() == []
 
 
-def test_the_query_digests_what_brute_force_keeps(spark, corpus_folder, documents):
+def test_the_query_matches_brute_force_and_its_sql(spark, corpus_folder, documents):
     ids, texts = zip(*documents.select("doc_id", "text").collect(), strict=True)
     kept = (" ".join(words).encode() for words in words_outside_repeats(texts, 35))
     expected = dict(zip(ids, (hashlib.sha256(text).hexdigest() for text in kept), strict=True))
-    found = substring_dedup(spark, corpus_folder).select("doc_id", "kept_sha256")
-    assert dict(found.collect()) == expected
+    found = substring_dedup(spark, corpus_folder).collect()
+    assert {row.doc_id: row.kept_sha256 for row in found} == expected
+
+    database = duckdb.connect().register("documents", documents.toArrow())
+    assert in_any_order(found) == in_any_order(database.sql(WORDS_OUTSIDE_REPEATS_SQL).fetchall())

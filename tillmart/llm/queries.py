@@ -30,6 +30,33 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT_ID = 50256
 TOKEN_LIMIT = 2048
 
+# What ``substring_dedup`` returns, stated for DuckDB.
+WORDS_OUTSIDE_REPEATS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), positions AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           unnest([
+               if(start + 34 <= len(words), array_to_string(words[start:start + 34], ' '), NULL)
+               FOR start IN range(1, len(words) + 1)
+           ]) AS run
+    FROM texts
+), repeated AS (
+    SELECT run FROM positions GROUP BY run HAVING count(run) > 1
+), marked AS (
+    SELECT doc_id, place, word,
+           count(repeated.run) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 0
+               AS removed
+    FROM positions LEFT JOIN repeated ON repeated.run = positions.run
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM (SELECT doc_id FROM texts) LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the corpus."""

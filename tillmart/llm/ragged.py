@@ -22,12 +22,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def cut(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut each list into parts of ``size`` and a rest: every part's list, start and length."""
+def cut(lengths: np.ndarray, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each list into parts of its ``size`` and a rest: every part's list, start and length."""
     parts = -(-lengths // size)
     owners = owners_of(parts)
-    starts = ranges(np.zeros_like(parts), parts) * size
-    return owners, starts, np.minimum(lengths[owners] - starts, size)
+    sizes = np.broadcast_to(size, lengths.shape)[owners]
+    starts = ranges(np.zeros_like(parts), parts) * sizes
+    return owners, starts, np.minimum(lengths[owners] - starts, sizes)
 
 
 def sums(values: np.ndarray, offsets: np.ndarray, dtype=np.int64) -> np.ndarray:

@@ -5,28 +5,34 @@ are made by content. A window's *anchor* is the smallest hash among the shorter
 it, and neighbouring windows with one anchor form a *passage*. Equal windows have equal anchors
 and so meet in one shard, whose FM-index finds the repeats. Passages travel as 128 bits of hashes
 until their anchor is known to occur twice, and then only one of each set of copies takes its text
-along.
+along. An anchor in boilerplate would gather countless different passages, so under such a crowded
+anchor every window is a passage of its own, anchored by its own hash.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError
 from tillmart.llm import ragged
 from tillmart.llm.fm_index import FMIndex
-from tillmart.llm.keys import DOCUMENT_TYPE, document_key, keyed_rows, per_key
+from tillmart.llm.keys import DOCUMENT_TYPE, document_key, keyed_rows
 from tillmart.llm.tasks import Batches, map_batches, over_texts, sliced, slices, whole_groups
 from tillmart.llm.words import Words, gram_hashes, mixed
-from tillmart.operators.lookups import look_up
 from tillmart.sources.scratch import stash
 
 _PASSAGE = ["anchor", "digest"]
+_PASSAGE_TYPE = f"""
+    document {DOCUMENT_TYPE}, first_word int, n_words int,
+    anchor long, digest long, uses int, crowded boolean
+"""
 _CUT_TYPE = """struct<
     text: string, n_words: long, n_removed: long,
     removed: array<struct<first_word: long, end_word: long>>
@@ -38,13 +44,14 @@ class SubstringRules:
     """``window_words`` is the shortest run that counts as a repeat. The rest only shape the plan.
 
     ``anchor_words`` is the length of the runs whose hashes serve as anchors. An anchor with more
-    than ``passages_per_anchor`` different passages is spread over several shards, and one index
-    holds about ``passages_per_index``.
+    than ``passages_per_anchor`` is crowded; that limit rises where more than ``crowded_anchors``
+    could exceed it, because they are broadcast. One index holds about ``passages_per_index``.
     """
 
     window_words: int = 35
     anchor_words: int = 12
     passages_per_anchor: int = 2048
+    crowded_anchors: int = 2**23
     passages_per_index: int = 8192
 
     def __post_init__(self) -> None:
@@ -76,23 +83,16 @@ def remove_repeats(docs: DataFrame, rules: SubstringRules = SubstringRules()) ->
 
 def _with_repeats(docs: DataFrame, rules: SubstringRules) -> DataFrame:
     """Every ``row`` with the ``spans`` of its words that repeat; these may overlap."""
-    passages = map_batches(
-        docs.select(document_key(), "text"),
-        partial(_passages, rules),
-        f"document {DOCUMENT_TYPE}, first_word int, n_words int, anchor long, digest long, uses int",
-    )
-    shared = per_key(passages, "anchor", all_uses=F.sum("uses")).where("all_uses > 1")
-    candidates = stash(passages.drop("uses").join(shared, "anchor", "left_semi"))
-
+    candidates = _candidates(docs, rules)
     # Both joins take the same columns of ``rows``, so its text is shuffled only once.
     rows = keyed_rows(docs)
-    routed = map_batches(
-        rows.join(_passages_to_index(candidates, rules), "document"),
-        partial(_route, rules),
-        "shard long, anchor long, digest long, has_copies boolean, passage string",
+    passages = map_batches(
+        rows.join(_passages_to_index(candidates), "document"),
+        _excerpts,
+        "anchor long, digest long, has_copies boolean, passage string",
     )
     intervals = map_batches(
-        routed.repartition("shard").sortWithinPartitions("shard"),
+        passages.repartition("anchor").sortWithinPartitions("anchor"),
         partial(_search, rules),
         "anchor long, digest long, start long, end long",
     )
@@ -101,22 +101,35 @@ def _with_repeats(docs: DataFrame, rules: SubstringRules) -> DataFrame:
     return rows.join(spans.agg(F.collect_set(span).alias("spans")), "document", "left")
 
 
-def _passages_to_index(candidates: DataFrame, rules: SubstringRules) -> DataFrame:
-    """Per document, the passages of which it holds the first copy, and their anchors' shards."""
-    distinct = stash(
-        candidates.groupBy(_PASSAGE).agg(
-            (F.count("*") > 1).alias("has_copies"),
-            F.min(F.struct("document", "first_word", "n_words")).alias("place"),
-        )
+def _candidates(docs: DataFrame, rules: SubstringRules) -> DataFrame:
+    """The places and hashes of the passages whose anchor occurs more than once."""
+
+    def passages(crowded: np.ndarray) -> DataFrame:
+        scan = partial(_passages, rules, docs.sparkSession.sparkContext.broadcast(np.sort(crowded)))
+        return map_batches(docs.select(document_key(), "text"), scan, _PASSAGE_TYPE)
+
+    anchors = passages(np.empty(0, np.uint64)).groupBy("anchor")
+    shared = stash(anchors.agg(F.sum("uses").alias("all_uses")).where("all_uses > 1"))
+    total = shared.agg(F.sum("all_uses")).first()[0] or 0
+    limit = max(rules.passages_per_anchor, total // rules.crowded_anchors)
+    crowded = shared.where(F.col("all_uses") > limit).select("anchor").toArrow()["anchor"]
+    found = passages(crowded.to_numpy().view(np.uint64)).join(shared, "anchor", "left")
+    return stash(found.where("crowded OR all_uses IS NOT NULL").drop("uses", "all_uses"))
+
+
+def _passages_to_index(candidates: DataFrame) -> DataFrame:
+    """Per document, the passages of which it holds the first copy."""
+    distinct = candidates.groupBy(*_PASSAGE, "crowded").agg(
+        (F.count("*") > 1).alias("has_copies"),
+        F.min(F.struct("document", "first_word", "n_words")).alias("place"),
     )
-    shards = F.ceil(F.count("*") / rules.passages_per_anchor).alias("shards")
-    crowded = stash(distinct.groupBy("anchor").agg(shards).where("shards > 1"))
-    wanted = F.struct(*_PASSAGE, "has_copies", "place.first_word", "place.n_words", "shards")
-    spread = look_up(distinct, crowded, "anchor").fillna(1, "shards")
-    return spread.groupBy("place.document").agg(F.collect_list(wanted).alias("wanted"))
+    # A window that is its own anchor shares it with its copies only.
+    holders = distinct.where("has_copies OR NOT crowded").groupBy("place.document")
+    wanted = F.struct(*_PASSAGE, "has_copies", "place.first_word", "place.n_words")
+    return holders.agg(F.collect_list(wanted).alias("wanted"))
 
 
-def _passages(rules: SubstringRules, batches: Batches) -> Batches:
+def _passages(rules: SubstringRules, crowded_anchors: Broadcast, batches: Batches) -> Batches:
     reach = rules.window_words - rules.anchor_words + 1
     for batch in sliced(batches, "text"):
         words = Words.of(batch["text"])
@@ -124,8 +137,9 @@ def _passages(rules: SubstringRules, batches: Batches) -> Batches:
         windows, texts = words.window_starts(rules.window_words)
         anchors = _sliding_minimum(grams, reach)[windows]
         runs = ragged.run_offsets(anchors, texts)
+        crowded = _is_among(anchors[runs[:-1]], crowded_anchors.value)
         # Only periodic text keeps one anchor for more than ``reach`` windows.
-        run, skipped, n_windows = ragged.cut(np.diff(runs), reach)
+        run, skipped, n_windows = ragged.cut(np.diff(runs), np.where(crowded, 1, reach))
         heads = runs[run] + skipped
         first, n_words = windows[heads], n_windows + rules.window_words - 1
         digests = n_words.astype(np.uint64)
@@ -139,13 +153,18 @@ def _passages(rules: SubstringRules, batches: Batches) -> Batches:
                 "document": batch["document"].take(texts[heads]),
                 "first_word": (first - words.offsets[texts[heads]]).astype(np.int32),
                 "n_words": n_words.astype(np.int32),
-                "anchor": anchors[heads].view(np.int64),
+                "anchor": np.where(crowded[run], digests, anchors[heads]).view(np.int64),
                 "digest": digests.view(np.int64),
                 "uses": ragged.sums(recurs, ragged.offsets_of(n_windows), np.int32),
+                "crowded": crowded[run],
             }
         )
 
 
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, values, "right") > np.searchsorted(ordered, values)
+
+
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     covered = 1
     while covered < size:
@@ -155,42 +174,25 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _route(rules: SubstringRules, batches: Batches) -> Batches:
-    """Give each wanted passage its text, once for every shard that one of its windows is in."""
+def _excerpts(batches: Batches) -> Batches:
+    """Give each wanted passage its text."""
+    served = None
     for batch in batches:
-        # Repeated rows want the same passages, and one of them is enough.
-        hashes = batch["document"].field("text_hash").to_numpy()
-        batch = batch.take(np.unique(hashes, return_index=True)[1])
-        texts = batch["row"].field("text")
+        # Repeated rows follow one another and want the same passages, so the first is enough.
+        hashes = batch["document"].field("text_hash").to_pylist()
+        batch = batch.filter([own != before for before, own in pairwise([served, *hashes])])
+        texts, served = batch["row"].field("text"), hashes[-1]
         for part in slices(texts):
             words, lists = Words.of(texts[part]), batch["wanted"][part]
             wanted = pa.RecordBatch.from_struct_array(lists.flatten())
-            n_words = wanted["n_words"].to_numpy()
             first = np.repeat(words.offsets[:-1], lists.value_lengths().to_numpy())
             first += wanted["first_word"].to_numpy()
-            passage, branch = _branches(words, first, n_words, wanted["shards"].to_numpy(), rules)
-            routed = wanted.select([*_PASSAGE, "has_copies"])
-            routed = routed.append_column("passage", words.excerpts(first, n_words)).take(passage)
-            yield routed.add_column(0, "shard", pa.array(routed["anchor"].to_numpy() ^ branch))
-
-
-def _branches(
-    words: Words, first: np.ndarray, n_words: np.ndarray, shards: np.ndarray, rules: SubstringRules
-) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a passage and a shard of its anchor that one of its windows picks."""
-    n_windows = np.where(shards > 1, n_words - rules.window_words + 1, 1)
-    passage = ragged.owners_of(n_windows)
-    hashes = gram_hashes(words.hashes(), rules.window_words)[ragged.ranges(first, n_windows)]
-    branch = mixed(hashes).view(np.int64) % shards[passage]
-    return np.divmod(np.unique(passage * shards.max() + branch), shards.max())
+            excerpts = words.excerpts(first, wanted["n_words"].to_numpy())
+            yield wanted.select([*_PASSAGE, "has_copies"]).append_column("passage", excerpts)
 
 
 def _search(rules: SubstringRules, batches: Batches) -> Batches:
-    for batch in whole_groups(batches, "shard", rules.passages_per_index):
-        # Two shards of a crowded anchor may share an index, where a passage must count once.
-        anchors, digests = (batch[name].to_numpy() for name in _PASSAGE)
-        order = np.lexsort((digests, anchors))
-        batch = batch.take(order[ragged.run_offsets(anchors[order], digests[order])[:-1]])
+    for batch in whole_groups(batches, "anchor", rules.passages_per_index):
         words = Words.of(batch["passage"])
         has_copies = batch["has_copies"].to_numpy(zero_copy_only=False)
         passage, start, end = _repeated_intervals(words, has_copies, rules.window_words)
