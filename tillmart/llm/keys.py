@@ -1,6 +1,6 @@
 """Keys that stay usable with nulls, repeated rows and values that hold most of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DOCUMENT_TYPE = "struct<doc_id: long, text_hash: long>"
@@ -26,3 +26,23 @@ def per_key(frame: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     columns = (column.alias(name) for name, column in aggregates.items())
     grouped = frame.groupBy(F.col(key).alias("grouping_key"))
     return grouped.agg(F.first(key).alias(key), *columns).drop("grouping_key")
+
+
+def with_total_before(rows: DataFrame, group: str, amount: Column, n_slices: Column) -> DataFrame:
+    """Add ``total_before``: the ``amount`` of the rows of the same ``group`` with a lower ``draw``.
+
+    ``draw`` is a 64-bit hash, so cutting its range into ``n_slices`` spreads a group evenly over
+    tasks without sampling, and the result does not depend on that number. The slices' totals are
+    broadcast, so keep them few. ``rows`` is read twice.
+    """
+
+    def before(value: Column, order: str, *keys: str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(so_far) - value
+
+    rows = rows.withColumn("slice", F.shiftright(F.shiftright("draw", 32) * n_slices, 32))
+    totals = rows.groupBy(group, "slice").agg(F.sum(amount).alias("total"))
+    earlier = totals.select(group, "slice", before(F.col("total"), "slice", group).alias("earlier"))
+    total = F.col("earlier") + before(amount, "draw", group, "slice")
+    placed = rows.join(F.broadcast(earlier), [group, "slice"]).withColumn("total_before", total)
+    return placed.drop("slice", "earlier")

@@ -11,31 +11,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError, ValidationError
 from tillmart.llm import ragged
 from tillmart.llm.bin_slack import plan_patterns
+from tillmart.llm.keys import with_total_before
 from tillmart.llm.tasks import Batches, map_batches, sliced
 from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for
+from tillmart.operators.ordering import task_count
 from tillmart.sources.scratch import stash
 
 ID_TYPE = np.dtype("<u4")
+_SLICES_PER_TASK = 4
 _SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 @dataclass(frozen=True)
 class PackingRules:
-    """Sequences hold ``capacity`` ids. ``end_id`` closes a document and ``pad_id`` fills up.
-
-    Pieces of one length are ranked in groups of about ``pieces_per_group``, one task at most each.
-    """
+    """Sequences hold ``capacity`` ids. ``end_id`` closes a document and ``pad_id`` fills up."""
 
     capacity: int = 1024
     end_id: int = 0
     pad_id: int = 0
-    pieces_per_group: int = 50_000
 
     def __post_init__(self) -> None:
         if self.capacity < 1:
@@ -70,7 +69,7 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
         raise ValidationError(f"{histogram[None]} pieces lack a length from 1 to {rules.capacity}")
 
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, rules.capacity)))
-    placed = _ranked(rows, histogram, rules).join(slots, "length")
+    placed = _ranked(rows, histogram, rules.capacity).join(slots, "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
@@ -109,16 +108,14 @@ def _pieces(vocabulary: str, rules: PackingRules, batches: Batches) -> Batches:
         )
 
 
-def _ranked(rows: DataFrame, histogram: dict[int, int], rules: PackingRules) -> DataFrame:
-    """Number the pieces of each length from 0, without one task taking a whole length."""
-    sizes = np.array([histogram.get(length, 0) for length in range(rules.capacity + 1)])
-    groups = F.lit(sizes // rules.pieces_per_group + 1)[F.col("length").cast("int")]
-    rows = rows.withColumn("draw", F.xxhash64("piece")).withColumn("salt", F.pmod("draw", groups))
-    up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    earlier = rows.groupBy("length", "salt").count()
-    earlier = earlier.select("length", "salt", (up_to_here - F.col("count")).alias("earlier"))
-    number = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw"))
-    return rows.join(earlier, ["length", "salt"]).withColumn("rank", F.col("earlier") + number - 1)
+def _ranked(rows: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:
+    """Number the pieces of each length from 0. A length gets tasks in proportion to its pieces."""
+    sizes = np.array([histogram.get(length, 0) for length in range(capacity + 1)])
+    slices = sizes / max(sizes.sum(), 1) * _SLICES_PER_TASK * task_count(rows.sparkSession)
+    n_slices = F.lit(slices.astype(np.int32))[F.col("length").cast("int")]
+    drawn = rows.withColumn("draw", F.xxhash64("piece"))
+    ranked = with_total_before(drawn, "length", F.lit(1), n_slices)
+    return ranked.withColumnRenamed("total_before", "rank")
 
 
 def _slots(histogram: dict[int, int], capacity: int) -> pa.Table:
