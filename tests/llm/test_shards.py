@@ -4,7 +4,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import odd_rows, table
+from tests.llm.corpora import in_any_order, odd_rows, table
 from tillmart.errors import ConfigurationError, MissingInputError, ValidationError
 from tillmart.llm import packing
 from tillmart.llm.feistel import Permutation
@@ -40,7 +40,8 @@ def test_each_key_gives_an_unrelated_order_even_for_a_huge_size(spark):
 
 
 def test_odd_rows_come_back_from_the_files_and_reading_resumes(spark, byte_vocabulary, tmp_path):
-    sequences = concatenate_documents(table(spark, odd_rows()), byte_vocabulary, END, LAYOUT)
+    docs = table(spark, odd_rows())
+    sequences, positions = concatenate_documents(docs, byte_vocabulary, END, LAYOUT)
     write_shards(sequences, str(tmp_path), LAYOUT)
     shards = ShardSet.open(str(tmp_path))
     rows = sorted(shards.read(spark).collect())
@@ -50,9 +51,12 @@ def test_odd_rows_come_back_from_the_files_and_reading_resumes(spark, byte_vocab
 
     in_source_order = sorted(rows, key=lambda row: row.sequence_id)
     stream = np.frombuffer(b"".join(row.ids for row in in_source_order), "<u2")
-    found = [ids[:-1].tolist() for ids in np.split(stream, np.flatnonzero(stream == END) + 1)]
+    found = [(doc_id, stream[first:][:n].tolist()) for doc_id, first, n in positions.collect()]
     encode = Tokenizer.from_str(byte_vocabulary).encode
-    assert sorted(filter(None, found)) == sorted(encode(t).ids for _, t in odd_rows() if t)
+    expected = [(doc_id, [*encode(text or "").ids, END]) for doc_id, text in odd_rows()]
+    assert in_any_order(found) == in_any_order(expected)
+    n_tokens = sum(len(ids) for _, ids in expected)
+    assert stream[n_tokens:].tolist() == [END] * (-n_tokens % 128)
 
     assert [ids.tobytes() for ids in shards.sequences(450)] == [row.ids for row in rows[450:]]
     assert sorted(shards.read(spark, 450).collect()) == rows[450:]
@@ -63,6 +67,19 @@ def test_odd_rows_come_back_from_the_files_and_reading_resumes(spark, byte_vocab
         list(shards.sequences())
 
 
+def test_the_files_are_the_same_under_any_partitioning(
+    spark, spark_setting, byte_vocabulary, tmp_path
+):
+    def files_from(partitions):
+        docs, folder = table(spark, odd_rows()).repartition(partitions), tmp_path / str(partitions)
+        with spark_setting("spark.sql.shuffle.partitions", partitions):
+            sequences, _ = concatenate_documents(docs, byte_vocabulary, END, LAYOUT)
+            write_shards(sequences, str(folder), LAYOUT)
+        return {path.name: path.read_bytes() for path in folder.iterdir()}
+
+    assert files_from(1) == files_from(17)
+
+
 def test_packed_sequences_can_be_written_too(spark, byte_vocabulary, tmp_path):
     pieces = packing.cut_pieces(table(spark, odd_rows()), byte_vocabulary)
     packed = packing.assemble_sequences(packing.place_pieces(pieces)).select("sequence_id", "ids")
@@ -81,7 +98,7 @@ def test_bad_sequences_leave_no_manifest(spark, tmp_path, numbers, size):
 
 
 def test_no_documents_give_no_shards(spark, byte_vocabulary, tmp_path):
-    sequences = concatenate_documents(table(spark, []), byte_vocabulary, END)
+    sequences, _ = concatenate_documents(table(spark, []), byte_vocabulary, END)
     shards = write_shards(sequences, str(tmp_path))
     assert shards.read(spark).collect() == list(shards.sequences()) == []
 
@@ -90,6 +107,6 @@ def test_the_query_has_a_slot_for_every_sequence(spark, corpus_folder, documents
     encode = Tokenizer.from_str(byte_vocabulary).encode
     n_tokens = sum(len(encode(row.text)) + 1 for row in documents.collect())
     rows = training_shards(spark, corpus_folder).collect()
-    assert 0 <= len(rows) - n_tokens / 1024 < documents.rdd.getNumPartitions()
+    assert len(rows) == -(-n_tokens // 1024)
     for column in ("slot", "sequence_id"):
         assert sorted(row[column] for row in rows) == list(range(len(rows)))

@@ -66,7 +66,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The documents as binary token shards in training order, read back: a row per slot."""
     docs, vocabulary = read(spark, folder, "documents"), read_vocabulary(TRAINING_TOKENIZER)
-    sequences = shards.concatenate_documents(docs, vocabulary, END_OF_TEXT_ID)
+    sequences, _ = shards.concatenate_documents(docs, vocabulary, END_OF_TEXT_ID)
     stored = shards.write_shards(sequences, scratch_folder(spark)).read(spark)
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

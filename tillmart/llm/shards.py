@@ -6,6 +6,7 @@ file ``manifest.json`` is written last and marks the folder as complete.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 from tillmart.errors import ConfigurationError, MissingInputError, ValidationError
 from tillmart.llm import ragged, stores
 from tillmart.llm.feistel import Permutation
+from tillmart.llm.keys import with_total_before
 from tillmart.llm.tasks import SLICE_BYTES, Batches, map_batches, sliced
 from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for, plain_tokenizer
+from tillmart.operators.ordering import task_count
 from tillmart.sources import files
+from tillmart.sources.scratch import scratch_folder, stash
 
 _MANIFEST = "manifest.json"
 
@@ -52,7 +56,10 @@ class ShardLayout:
 
 
 class Sequences(NamedTuple):
-    """``count`` rows of a ``sequence_id``, numbered from 0 without gaps, and binary ``ids``."""
+    """``rows`` of a ``sequence_id``, from 0 up to ``count`` without gaps, and binary ``ids``.
+
+    With a column ``offset``, a sequence may come in several pieces that start there.
+    """
 
     rows: DataFrame
     count: int
@@ -129,26 +136,36 @@ class ShardSet:
 
 def concatenate_documents(
     docs: DataFrame, vocabulary: str, end_id: int, layout: ShardLayout = ShardLayout()
-) -> Sequences:
-    """Join each partition's documents, each followed by ``end_id``, and cut them into sequences.
+) -> tuple[Sequences, DataFrame]:
+    """Join all documents, each followed by ``end_id``, into one stream and cut it into sequences.
+
+    Also returns each document's doc_id, first_token in the stream and n_tokens. Their order is a
+    keyed hash of id and text, so the same corpus gives the same bytes under any partitioning. The
+    last sequence is filled up with ``end_id``. A null or empty text is that id alone; null ids and
+    repeated rows all count.
 
-    A partition's last sequence is filled up with ``end_id``. A null or empty text is that id alone,
-    and repeated rows all count. The same partitions give the same sequences whatever their row
-    order. Texts are tokenized twice, to count and to cut, so that the corpus is not stored a third
-    time beside its shuffle and its shards; ``docs`` must therefore read the same each time.
+    Texts are tokenized twice, to count and to cut, and each partition fetches its own documents'
+    positions. So the text is neither shuffled nor stored, but ``docs`` must read the same twice.
     """
     if max(end_id, *plain_tokenizer(vocabulary).get_vocab().values()) >= 256**layout.id_bytes:
         raise ConfigurationError(f"The ids of this vocabulary do not fit {layout.id_bytes} bytes")
-    texts = docs.select("text")
-    sizes = map_batches(texts, partial(_partition_size, vocabulary), "partition long, tokens long")
-    tokens = np.array([size.tokens for size in sorted(sizes.collect())], np.int64)
-    first_ids = ragged.offsets_of(-(-tokens // layout.sequence_length))
-    rows = map_batches(
-        texts.sortWithinPartitions(F.xxhash64("text")),
-        partial(_cut_partition, vocabulary, end_id, layout, tokens, first_ids),
-        "sequence_id long, ids binary",
-    )
-    return Sequences(rows, int(first_ids[-1]))
+    spark, draw = docs.sparkSession, F.xxhash64(F.lit(layout.key), "doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), "text")
+    sized = "doc_id long, draw long, n_tokens long, partition long"
+    sizes = stash(map_batches(texts, partial(_sizes, vocabulary), sized))
+    total = sizes.agg(F.sum("n_tokens")).first()[0] or 0
+
+    stream = sizes.withColumn("stream", F.lit(0))
+    placed = with_total_before(stream, "stream", F.col("n_tokens"), F.lit(4 * task_count(spark)))
+    placed = stash(placed.withColumnRenamed("total_before", "first_token"))
+    positions = files.join(scratch_folder(spark), "positions")
+    by_partition = placed.select("draw", "first_token", "partition").hint("rebalance", "partition")
+    by_partition.write.partitionBy("partition").parquet(positions)
+
+    cut = partial(_pieces, vocabulary, end_id, layout, positions, total)
+    pieces = map_batches(texts, cut, "sequence_id long, offset long, ids binary")
+    sequences = Sequences(pieces, -(-total // layout.sequence_length))
+    return sequences, placed.select("doc_id", "first_token", "n_tokens")
 
 
 def write_shards(
@@ -165,9 +182,11 @@ def write_shards(
         slot = Permutation(sequences.count, layout.key).forward(F.col("sequence_id"))
         # Slots have no gaps, so the ranges are known without sampling and are all equally full.
         shard = F.expr(f"int(slot div {layout.sequences_per_shard})")
-        slotted = sequences.rows.select(slot.alias("slot"), "ids")
-        ranges = slotted.repartitionById(shards.n_shards, shard).sortWithinPartitions("slot")
-        written = map_batches(ranges, partial(_write_shard, shards), "shard long").count()
+        offset = F.col("offset") if "offset" in sequences.rows.columns else F.lit(0)
+        slotted = sequences.rows.select(slot.alias("slot"), offset.alias("offset"), "ids")
+        ranges = slotted.repartitionById(shards.n_shards, shard)
+        in_order = ranges.sortWithinPartitions("slot", "offset")
+        written = map_batches(in_order, partial(_write_shard, shards), "shard long").count()
         if written != shards.n_shards:
             raise ValidationError(f"{written} of {shards.n_shards} shards were written")
     manifest = json.dumps({"n_sequences": sequences.count, **asdict(layout)}, indent=2)
@@ -180,53 +199,63 @@ def _rows_as_bytes(block: np.ndarray) -> pa.Array:
     return ragged.to_bytes(block.ravel(), np.arange(len(block) + 1) * block.shape[1])
 
 
-def _partition_size(vocabulary: str, batches: Batches) -> Batches:
-    tokens = sum(
-        int(encoder_for(vocabulary).count(batch["text"]).sum()) + len(batch)
-        for batch in sliced(batches, "text", TOKEN_SLICE_BYTES)
-    )
-    yield pa.record_batch({"partition": [TaskContext.get().partitionId()], "tokens": [tokens]})
+def _sizes(vocabulary: str, batches: Batches) -> Batches:
+    for batch in sliced(batches, "text", TOKEN_SLICE_BYTES):
+        n_tokens = encoder_for(vocabulary).count(batch["text"]) + 1
+        partition = np.full(len(batch), TaskContext.get().partitionId())
+        sizes = batch.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
+        yield sizes.append_column("partition", pa.array(partition))
+
+
+def _with_first_tokens(positions: str, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Slices of this partition's texts, with the place of each in the stream."""
+    changed = ValidationError("The documents changed between counting and cutting")
+    waiting = defaultdict(list)
+    for number, batch in enumerate(sliced(batches, "text", TOKEN_SLICE_BYTES)):
+        if number == 0:
+            own = files.join(positions, f"partition={TaskContext.get().partitionId()}")
+            for document in stores.read_parquet(own).to_pylist():
+                waiting[document["draw"]].append(document["first_token"])
+        try:
+            first_tokens = [waiting[draw].pop() for draw in batch["draw"].to_pylist()]
+        except IndexError:
+            raise changed from None
+        yield batch["text"], np.array(first_tokens)
+    if any(waiting.values()):
+        raise changed
 
 
-def _cut_partition(
-    vocabulary: str,
-    end_id: int,
-    layout: ShardLayout,
-    tokens: np.ndarray,
-    first_ids: np.ndarray,
-    batches: Batches,
+def _pieces(
+    vocabulary: str, end_id: int, layout: ShardLayout, positions: str, total: int, batches: Batches
 ) -> Batches:
-    partition, length = TaskContext.get().partitionId(), layout.sequence_length
-    done, rest = 0, np.empty(0, layout.id_type)
-
-    def numbered(ids: np.ndarray) -> pa.RecordBatch:
-        rows = _rows_as_bytes(ids.reshape(-1, length))
-        numbers = first_ids[partition] + done // length + np.arange(len(rows))
-        return pa.record_batch({"sequence_id": numbers, "ids": rows})
-
-    for batch in sliced(batches, "text", TOKEN_SLICE_BYTES):
-        ids, _ = encoder_for(vocabulary).encode(batch["text"], end_id)
-        ids = np.concatenate([rest, ids.astype(layout.id_type)])
-        whole, rest = np.split(ids, [len(ids) - len(ids) % length])
-        yield numbered(whole)
-        done += len(whole)
-    if done + len(rest) != tokens[partition]:
-        raise ValidationError("The documents changed between counting and cutting")
-    yield numbered(np.pad(rest, (0, -len(rest) % length), constant_values=end_id))
+    """The documents' ids, cut wherever the stream passes from one sequence to the next."""
+    length = layout.sequence_length
+    for texts, first in _with_first_tokens(positions, batches):
+        ids, counts = encoder_for(vocabulary).encode(texts, end_id)
+        filler = np.where(first + counts == total, -total % length, 0)
+        ids = np.insert(ids.astype(layout.id_type), np.repeat(np.cumsum(counts), filler), end_id)
+        end = first + counts + filler
+        n_pieces = (end - 1) // length - first // length + 1
+        owners, sequences = ragged.owners_of(n_pieces), ragged.ranges(first // length, n_pieces)
+        starts = np.maximum(first[owners] - sequences * length, 0)
+        ends = np.minimum(end[owners] - sequences * length, length)
+        pieces = ragged.to_bytes(ids, ragged.offsets_of(ends - starts))
+        yield pa.record_batch({"sequence_id": sequences, "offset": starts, "ids": pieces})
 
 
 def _write_shard(shards: ShardSet, batches: Batches) -> Batches:
-    shard = TaskContext.get().partitionId()
-    due = np.array(shards.slots(shard))
+    shard, layout = TaskContext.get().partitionId(), shards.layout
+    slots, written = shards.slots(shard), 0
+    broken = ValidationError(f"Each sequence of shard {shard} must come once and be whole")
     with stores.complete_output(shards.path(shard)) as stream:
         for batch in batches:
-            content, offsets = ragged.from_bytes(batch["ids"])
-            if not np.array_equal(batch["slot"].to_numpy(), due[: len(batch)]):
-                raise ValidationError("Sequence ids must run from 0 without gaps or repeats")
-            if (np.diff(offsets) != shards.layout.stride).any():
-                raise ValidationError(f"Every sequence must take {shards.layout.stride} bytes")
-            stream.write(content)
-            due = due[len(batch) :]
-        if len(due):
-            raise ValidationError(f"Shard {shard} lacks {len(due)} sequences")
+            content, bounds = ragged.from_bytes(batch["ids"])
+            offsets = batch["offset"].to_numpy() * layout.id_bytes
+            due_at = (batch["slot"].to_numpy() - slots.start) * layout.stride + offsets
+            overrun = offsets + np.diff(bounds) > layout.stride
+            if overrun.any() or (due_at != written + bounds[:-1]).any():
+                raise broken
+            written += stream.write(content)
+        if written != len(slots) * layout.stride:
+            raise broken
     yield pa.record_batch({"shard": [shard]})
