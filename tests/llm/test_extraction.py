@@ -75,6 +75,12 @@ def test_furniture_goes_and_text_is_decoded_and_spaced(spark, first_guesses):
     assert extracted(spark, first_guesses, html) == [expected]
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='sidebar-left'", "div class=comments-open"])
+def test_a_wrapper_around_the_whole_page_is_no_furniture(spark, first_guesses, wrapper):
+    html = f"<{wrapper}><h1>A title</h1><p>The text.</p><div class=sidebar>{prose(1, 50)}</div>"
+    assert extracted(spark, first_guesses, html) == ["A title The text."]
+
+
 def test_odd_pages(spark, first_guesses):
     long = " ".join(prose(1, 100_000).split())
     rows = [

@@ -26,7 +26,9 @@ _FURNITURE_WORDS = frozenset(
     "subscribe".split()
 )
 # A class such as "has-sidebar" describes the page, not the element that bears it.
-_DESCRIPTIONS = ("category-", "has-", "no-", "tag-", "with-", "without-")
+_DESCRIPTION = re.compile(r"^(category|has|no|tag|with|without)-|-(open|closed|enabled|disabled)$")
+# Some sites also put these on a wrapper around the whole page, which then holds the main heading.
+_ALSO_ON_WRAPPERS = frozenset(["form", "sidebar"])
 
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -44,6 +46,7 @@ class Element(NamedTuple):
 
     ``names`` are its own name, classes, id and role. ``block`` is the nearest block's name, and
     ``styling`` the classes, id and role of the nearest element that has any, without digits.
+    ``marks`` are the signs of furniture on it and around it.
     """
 
     name: str
@@ -51,7 +54,12 @@ class Element(NamedTuple):
     block: str
     styling: str
     in_link: bool
-    in_furniture: bool
+    marks: frozenset[str]
+
+    @property
+    def in_furniture(self) -> bool:
+        """Whether it is, or lies in, a menu, advert, form or the like."""
+        return bool(self.marks)
 
 
 class Token(NamedTuple):
@@ -62,7 +70,7 @@ class Token(NamedTuple):
     text: str
 
 
-_ROOT = Element("", frozenset(), "body", "", False, False)
+_ROOT = Element("", frozenset(), "body", "", False, frozenset())
 
 
 def scan(html: str) -> list[Token]:
@@ -71,52 +79,60 @@ def scan(html: str) -> list[Token]:
     Comments, scripts and styles are passed over, as are tags within furniture. An end tag closes
     whatever was left open inside its element, and is ignored if that is not open.
     """
-    page, position = _Page(), 0
-    while found := _TAG.search(html, position):
-        page.add_text(html[position : found.start()])
-        position = found.end()
-        slash, name, attributes = found.groups("")
-        name = name.lower()
-        if slash:
-            page.close(name)
-        elif name in _UNSEEN and not attributes.endswith("/"):
-            position = _END_OF[name].search(html, position).end()
-        elif name:
-            page.open(name, attributes)
-    page.add_text(html[position:])
-    return page.tokens
+    page = _Page(html, wrappers=set())
+    return (_Page(html, page.wrappers) if page.wrappers else page).tokens
 
 
 class _Page:
-    def __init__(self) -> None:
+    """One pass over a page. ``wrappers`` are elements found to be no furniture after all."""
+
+    def __init__(self, html: str, wrappers: set[frozenset[str]]) -> None:
         self.tokens: list[Token] = []
+        self.wrappers = wrappers
         self._stack = [_ROOT]
-        self._open: Counter[str] = Counter()
-
-    def add_text(self, text: str) -> None:
+        self._depths: Counter[str] = Counter()
+        position = 0
+        while found := _TAG.search(html, position):
+            self._add_text(html[position : found.start()])
+            position = found.end()
+            slash, name, attributes = found.groups("")
+            name = name.lower()
+            if slash:
+                self._close(name)
+            elif name in _UNSEEN and not attributes.endswith("/"):
+                position = _END_OF[name].search(html, position).end()
+            elif name:
+                self._open(name, attributes)
+        self._add_text(html[position:])
+
+    def _add_text(self, text: str) -> None:
         if text:
             self.tokens.append(Token(self._stack[-1], "", _decoded(text)))
 
-    def open(self, name: str, attributes: str) -> None:
+    def _open(self, name: str, attributes: str) -> None:
         block = self._stack[-1].block
         ends_paragraph = block == "p" and name not in INLINE and name not in _VOID
         if ends_paragraph or (block == name and name in _CLOSED_BY_A_SIBLING):
-            self.close(block)
+            self._close(block)
         parent = self._stack[-1]
-        element = _child(parent, name, _naming(attributes), self._open["article"] > 0)
+        element = _child(parent, name, _naming(attributes), self._depths["article"] > 0)
+        if element.names in self.wrappers:
+            element = element._replace(marks=parent.marks)
+        if name == "h1" and parent.marks and parent.marks <= _ALSO_ON_WRAPPERS:
+            self.wrappers.add(next(each.names for each in self._stack if each.marks))
         if not (parent.in_furniture and element.in_furniture):
             self.tokens.append(Token(element, name, ""))
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self._stack.append(element)
-            self._open[name] += 1
+            self._depths[name] += 1
 
-    def close(self, name: str) -> None:
-        if not self._open[name] and name in ("br", "p"):
-            self.open("br", "")
-        remaining = self._open[name] - 1
-        while self._open[name] > max(remaining, 0):
+    def _close(self, name: str) -> None:
+        if not self._depths[name] and name in ("br", "p"):
+            self._open("br", "")
+        remaining = self._depths[name] - 1
+        while self._depths[name] > max(remaining, 0):
             element = self._stack.pop()
-            self._open[element.name] -= 1
+            self._depths[element.name] -= 1
             if not (self._stack[-1].in_furniture and element.in_furniture):
                 self.tokens.append(Token(element, f"/{element.name}", ""))
 
@@ -141,7 +157,7 @@ def _naming(attributes: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _child(parent: Element, name: str, naming: str, in_article: bool) -> Element:
-    labels = [label for label in naming.split() if not label.startswith(_DESCRIPTIONS)]
+    labels = [label for label in naming.split() if not _DESCRIPTION.search(label)]
     marks = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", " ".join(labels)))
     marks |= (_FURNITURE_ELEMENTS & {name}) | ({"hidden"} & {*labels})
     if in_article:
@@ -152,5 +168,5 @@ def _child(parent: Element, name: str, naming: str, in_article: bool) -> Element
         block=parent.block if name in INLINE else name,
         styling=re.sub(r"\d+", "", " ".join(labels)) or parent.styling,
         in_link=parent.in_link or name == "a",
-        in_furniture=name not in ("html", "body", "main") and (parent.in_furniture or bool(marks)),
+        marks=frozenset() if name in ("html", "body", "main") else parent.marks | marks,
     )
