@@ -10,13 +10,16 @@ Units in business weeks 1, 10 and 11. Week 1 of 2025 has five days; 2026 is the
 """
 
 from datetime import date
+from functools import cache, partial
 
 import pytest
 
 from tests.tables import assert_same_rows, listing, prediction, rows_of, sale, write_sources
 from tillmart import Keep, Mart, Workspace, cli, queries
+from tillmart.concurrency import together
 from tillmart.plans import dashboard, publishing
 from tillmart.settings import DEFAULTS
+from tillmart.sources.scratch import checkpoint
 
 ACME, ZETA, BASE = "PRV_001", "PRV_002", "scenario = 'Forecast base'"
 REAL_OR_BASE = "scenario IN ('Real', 'Forecast base')"
@@ -71,11 +74,17 @@ def folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def report(spark, folder):
+def result(spark, folder):
+    """A query's result, computed once."""
+    return cache(lambda name: checkpoint(queries.by_name()[name](spark, folder)))
+
+
+@pytest.fixture(scope="module")
+def report(result):
     """The sorted rows of a query as tuples, optionally of some rows and columns only."""
 
     def rows(name, where="true", columns="*"):
-        found = queries.by_name()[name](spark, folder).where(where).select(columns.split())
+        found = result(name).where(where).select(columns.split())
         return sorted(map(tuple, found.collect()))
 
     return rows
@@ -223,7 +232,7 @@ def test_campaign_lift_compares_units_per_day(report):
     ]
 
 
-def test_the_dashboard_needs_only_the_published_star(spark, folder, tmp_path, capsys):
+def test_the_dashboard_needs_only_the_published_star(spark, folder, result, tmp_path, capsys):
     command = ["dashboard", "--output", str(tmp_path), "--namespace", "worked_star"]
     assert cli.main(command) == 1
     assert "dim_producto, dim_calendario, fact_ventas" in capsys.readouterr().err
@@ -234,8 +243,9 @@ def test_the_dashboard_needs_only_the_published_star(spark, folder, tmp_path, ca
     names = [path.name for path in (tmp_path / "dashboard").iterdir() if path.is_dir()]
     written = dict(zip(names, workspace.read(*(f"dashboard/{n}" for n in names)), strict=True))
     assert len(written) == 14
-    for name, rows in written.items():
-        assert_same_rows(rows_of(rows), rows_of(queries.by_name()[name](spark, folder)))
+    from_sources = together(spark, *(partial(result, name) for name in written))
+    for rows, expected in zip(written.values(), from_sources, strict=True):
+        assert_same_rows(rows_of(rows), rows_of(expected))
 
     headlines = {row[:2]: row for row in dashboard.headline_rows(written).collect()}
     assert headlines["executive_kpis", "ALL"].value_ty == 70

@@ -19,7 +19,7 @@ from tillmart.functions.arithmetic import (
 from tillmart.functions.sql import derive, first_match, literal, summarize
 from tillmart.functions.weeks import latest_weekday
 from tillmart.operators.dimensions import PRODUCT_LABELS, with_known_labels
-from tillmart.operators.quantiles import Percentiles, thresholds
+from tillmart.operators.quantiles import Percentiles, Thresholds, thresholds
 from tillmart.settings import Period, ProfileRules, Settings
 from tillmart.sources.scratch import checkpoint
 
@@ -144,14 +144,23 @@ def profile_percentiles(rules: ProfileRules) -> Percentiles:
     return {"cv": {rules.steady_pct, rules.volatile_pct}, "peak_share": {rules.volatile_pct}}
 
 
+def rule_percentiles(settings: Settings) -> Percentiles:
+    """The percentiles that the profiles and all selection strategies use."""
+    strategies = (settings.selection, settings.quota_only_selection, settings.pareto_selection)
+    value_pcts = set().union(*(rules.value_pcts for rules in strategies))
+    return {"value_ty": value_pcts, **profile_percentiles(settings.profile)}
+
+
 def with_profile(metrics: DataFrame, rules: ProfileRules) -> DataFrame:
     """Add ``profile``: seasonal, stable, growing or mixed, the first that applies.
 
     Volatility is compared with percentiles over all products, so this computes ``metrics`` now.
     """
     metrics = checkpoint(metrics)
-    limits = thresholds(metrics, profile_percentiles(rules))
+    return _profiled(metrics, thresholds(metrics, profile_percentiles(rules)), rules)
+
 
+def _profiled(metrics: DataFrame, limits: Thresholds, rules: ProfileRules) -> DataFrame:
     def compared(metric: str, operator: str, pct: int) -> str:
         return f"{comparable(metric)} {operator} {comparable(limits[metric, pct])}"
 
@@ -183,6 +192,15 @@ def product_metrics(described: DataFrame, forecast: DataFrame, rules: ProfileRul
     return with_profile(measured, rules).selectExpr(*METRIC_COLUMNS)
 
 
+def metrics_and_thresholds(
+    described: DataFrame, forecast: DataFrame, settings: Settings
+) -> tuple[DataFrame, Thresholds]:
+    """``product_metrics`` with all ``rule_percentiles``, which are found in one job."""
+    measured = checkpoint(with_forecast_uplift(described, forecast))
+    limits = thresholds(measured, rule_percentiles(settings))
+    return _profiled(measured, limits, settings.profile).selectExpr(*METRIC_COLUMNS), limits
+
+
 def product_traits(described: DataFrame, rules: ProfileRules) -> DataFrame:
     """Only the two metrics that describe a product in the star, which need no forecast."""
     inputs = [column for column in PROFILE_COLUMNS if column != "profile"]

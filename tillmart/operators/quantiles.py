@@ -8,6 +8,7 @@ from tillmart.functions.sql import constant_rows, derive, literal, record, rows_
 from tillmart.operators.ordering import with_standing
 
 Percentiles = Mapping[str, Collection[int]]
+Thresholds = dict[tuple[str, int], str]
 
 
 def exact_quantiles(metrics: DataFrame, wanted: Percentiles) -> DataFrame:
@@ -58,7 +59,7 @@ def approximate_quantiles(
     return metrics.selectExpr(rows_of(estimates))
 
 
-def thresholds(metrics: DataFrame, wanted: Percentiles) -> dict[tuple[str, int], str]:
+def thresholds(metrics: DataFrame, wanted: Percentiles) -> Thresholds:
     """The exact percentiles as SQL literals by (metric, pct), for use in rules."""
     rows = exact_quantiles(metrics, wanted).collect()
     return {(row.metric, row.pct): f"double({literal(row.threshold)})" for row in rows}

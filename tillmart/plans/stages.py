@@ -90,8 +90,8 @@ def select_portfolio(
     attributes = ["product_id", *dimensions.PRODUCT_LABELS, "catalog_cluster", "catalog_price"]
     require_columns(catalog, attributes, "The catalog")
     described = metrics.described_products(history, catalog, settings)
-    measured = metrics.product_metrics(described, forecast, settings.profile)
-    selection = strategy(measured, settings)
+    measured, limits = metrics.metrics_and_thresholds(described, forecast, settings)
+    selection = strategy(measured, settings, limits)
     summary = selection_summary(selection.selected, measured, selection.rules.target_size)
     with workspace.stage("select_portfolio") as out:
         out.write_all(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators import metrics
-from tillmart.operators.quantiles import Percentiles, approximate_quantiles, exact_quantiles
+from tillmart.operators.quantiles import approximate_quantiles, exact_quantiles
 from tillmart.plans.mart import Mart, Years
 from tillmart.settings import DEFAULTS, Settings
 from tillmart.sources.scratch import checkpoint
@@ -39,7 +39,7 @@ def product_metrics(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def metric_quantiles(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The exact percentiles that serve as thresholds for profiles and selection."""
     measured = checkpoint(_threshold_metrics(spark, folder, settings))
-    return exact_quantiles(measured, _percentiles(settings))
+    return exact_quantiles(measured, metrics.rule_percentiles(settings))
 
 
 def approx_metric_quantiles(
@@ -47,16 +47,10 @@ def approx_metric_quantiles(
 ) -> DataFrame:
     """The same thresholds estimated in a single pass, without sorting."""
     measured = _threshold_metrics(spark, folder, settings)
-    return approximate_quantiles(measured, _percentiles(settings))
-
-
-def _percentiles(settings: Settings) -> Percentiles:
-    strategies = (settings.selection, settings.quota_only_selection, settings.pareto_selection)
-    value_pcts = set().union(*(rules.value_pcts for rules in strategies))
-    return {"value_ty": value_pcts, **metrics.profile_percentiles(settings.profile)}
+    return approximate_quantiles(measured, metrics.rule_percentiles(settings))
 
 
 def _threshold_metrics(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
     mart = Mart.read(spark, folder, settings)
     valued = metrics.with_catalog_attributes(mart.sales_metrics, mart.catalog)
-    return valued.select("product_id", *_percentiles(settings))
+    return valued.select("product_id", *metrics.rule_percentiles(settings))

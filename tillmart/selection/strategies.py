@@ -11,7 +11,7 @@ from tillmart.functions.sql import derive, literal, record, rows_of, summarize,
 from tillmart.labels import PARETO_ENTRY_REASONS
 from tillmart.operators.lookups import look_up
 from tillmart.operators.ordering import first_overall, first_rows, with_standing
-from tillmart.operators.quantiles import thresholds
+from tillmart.operators.quantiles import Thresholds, thresholds
 from tillmart.selection import admission, steps
 from tillmart.selection.groups import cluster_quotas, top_groups
 from tillmart.selection.steps import Step
@@ -31,12 +31,18 @@ _VALUE_ORDER = [steps.sort_key(steps.BY_VALUE), "product_id"]
 
 
 class Selection(ABC):
-    """A portfolio drawn from ``metrics``, which is read several times and so should be stored."""
+    """A portfolio drawn from ``metrics``, which is read several times and so should be stored.
 
-    def __init__(self, metrics: DataFrame, settings: Settings) -> None:
+    ``limits`` may hold the percentiles of ``value_ty``, where they are already known.
+    """
+
+    def __init__(
+        self, metrics: DataFrame, settings: Settings, limits: Thresholds | None = None
+    ) -> None:
         self.spark = metrics.sparkSession
         self.metrics = metrics
         self.settings = settings
+        self._limits = limits
 
     @property
     @abstractmethod
@@ -80,7 +86,7 @@ class Selection(ABC):
 
     @shared_property
     def _shortlists(self) -> list[Step]:
-        limits = thresholds(self.metrics, {"value_ty": self.rules.value_pcts})
+        limits = self._limits or thresholds(self.metrics, {"value_ty": self.rules.value_pcts})
         value_at = {pct: threshold for (_, pct), threshold in limits.items()}
         return steps.shortlists(self.settings, self.rules, value_at)
 
