@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +56,15 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     layout = corpus_pipeline.run(spark, str(tmp_path))
     assert layout.collect() == [] and {"sequence_id", "offset"} < set(layout.columns)
+
+
+@pytest.mark.parametrize("stage", ["simhash_near_dedup", "substring_dedup"])
+def test_deduplication_shuffles_the_texts_once(spark, spark_setting, results, stage, capsys):
+    with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        kept = dict(corpus_pipeline.STAGES)[stage](spark, results[1], "")
+        kept.collect()
+    kept.explain("formatted")
+    plan = capsys.readouterr().out
+    stages = set(re.findall(r"[ -]Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0]))
+    with_rows = re.findall(r"\((\d+)\) Exchange\nInput .*\brow#", plan)
+    assert len(stages.intersection(with_rows)) == 1

@@ -9,7 +9,8 @@ DOCUMENT_TYPE = "struct<doc_id: long, text_hash: long>"
 def document_key() -> Column:
     """Identifies a document even where ids are null or repeat: its id and a hash of its text."""
     parts = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*parts).alias("document")
+    # With the type that a stored key has, a join needs no cast, which would hide its partitioning.
+    return F.struct(*parts).cast(DOCUMENT_TYPE).alias("document")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

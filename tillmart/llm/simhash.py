@@ -79,7 +79,8 @@ def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
     precedence = F.struct(F.isnull("document.doc_id"), "document")
     groups = _members(docs, rules).groupBy("root")
     keepers = stash(groups.agg(F.min(precedence)["document"].alias("document")))
-    kept = keyed_rows(docs).join(keepers, "document", "left_semi")
+    # Unlike a semi-join, this one leaves its partitioning by document for the next step to reuse.
+    kept = keyed_rows(docs).join(keepers, "document")
     return kept.dropDuplicates(["document"]).select("row.*")
 
 
