@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import words_of
-from tillmart.llm import ragged
+from tillmart.llm import ragged, worker_memory
 from tillmart.llm.tasks import slices, whole_groups
 from tillmart.llm.words import Words
 
@@ -47,3 +47,12 @@ def test_merged_intervals_cover_the_same_points_and_do_not_touch(intervals):
     first, end = ragged.merged_intervals(starts, starts + lengths)
     assert ragged.ranges(first, end - first).tolist() == sorted({*ragged.ranges(starts, lengths)})
     assert (first[1:] > end[:-1]).all()
+
+
+def test_a_worker_keeps_an_object_only_while_its_tasks_ask_for_it():
+    first = worker_memory.kept(list, "abc")
+    worker_memory.release()
+    assert worker_memory.kept(list, "abc") is first
+    worker_memory.release()
+    worker_memory.release()
+    assert worker_memory.kept(list, "abc") is not first

@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.llm import ragged
+from tillmart.llm import ragged, worker_memory
 from tillmart.sources import files
 from tillmart.sources.scratch import scratch_folder
 
@@ -28,8 +28,18 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
+
+    def run(batches: Batches) -> Batches:
+        has_output = False
+        for batch in function(batches):
+            has_output = True
+            yield batch
+        # An empty partition says nothing about what the next task will need.
+        if has_output:
+            worker_memory.release()
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def over_texts(
@@ -53,7 +63,9 @@ def over_arrays(
     """A column that ``function`` computes from whole Arrow batches of ``columns``."""
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        result = function(*arrays)
+        worker_memory.release()
+        return result
 
     ship_package(SparkSession.active())
     # The mark keeps Spark from computing the column a second time for a filter on it.

@@ -2,7 +2,7 @@
 
 import json
 import re
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError
-from tillmart.llm import ragged
+from tillmart.llm import ragged, worker_memory
 from tillmart.llm.tasks import over_texts, slices
 from tillmart.llm.tokenizing import (
     TOKEN_SLICE_BYTES,
@@ -153,10 +153,9 @@ class PairMerger:
         return pre_tokens, offsets, added
 
 
-@lru_cache(maxsize=1)
-def _cache_for(vocabulary: str) -> ChunkCache:
+def _merging_cache(vocabulary: str) -> ChunkCache:
     return ChunkCache(PairMerger(vocabulary).encode)
 
 
 def _counts(vocabulary: str, texts: pa.Array) -> pa.Array:
-    return pa.array(_cache_for(vocabulary).split(texts).token_counts())
+    return pa.array(worker_memory.kept(_merging_cache, vocabulary).split(texts).token_counts())

@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,12 +12,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillmart.errors import ConfigurationError, MissingInputError
-from tillmart.llm import ragged
+from tillmart.llm import ragged, worker_memory
 from tillmart.llm.words import is_space
 
 # A larger slice repeats more of its words, and each slice scans the cache once.
-TOKEN_SLICE_BYTES = 8 * 1024**2
-_CACHE_BYTES = 48 * 1024**2
+TOKEN_SLICE_BYTES = 4 * 1024**2
+_CACHE_BYTES = 32 * 1024**2
 _CHUNKS_PER_CALL = 256
 
 
@@ -169,7 +168,6 @@ class Encoder:
         return ragged.to_lists(ids, np.searchsorted(token_offsets, offsets))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> Encoder:
     """This process's encoder, whose cache serves one task after another."""
-    return Encoder(vocabulary)
+    return worker_memory.kept(Encoder, vocabulary)
