@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, verbatim or with some words changed, added or dropped.
 
-Every item-sized window of a document is a possible copy. Those that share too few word pairs with
+Every item-sized window of a document is a possible copy. Those that share too few short runs with
 the items of their size cannot be one and are skipped, which loses nothing. The others are hashed
 by CGK walks and looked up among the items, and each collision is verified by exact edit distance.
 The benchmark is broadcast in blocks of bounded size, and the documents are never shuffled.
@@ -26,6 +26,7 @@ from tillmart.llm.words import Words, gram_hashes
 from tillmart.sources.scratch import stash
 
 _WINDOWS_AT_ONCE = 512
+_RUN_WORDS = (2, 3, 4)
 _GAP, _GAP_WORDS = np.uint64(0x5851F42D4C957F2D), 3 * MAX_WORDS
 _MATCH_COLUMNS = ("item_id", "edits", "first_word", "end_word", "item_words")
 _WITHOUT_PUNCTUATION = bytes(
@@ -96,12 +97,7 @@ class ItemIndex:
         owners, self._starts, self._lengths = _probes(words, rules.min_item_words)
         self._item_ids = [items[owner].item_id for owner in owners]
         self._sizes = np.unique(self._lengths).tolist()
-
-        # Bit ``size - 1`` of a word pair's slot says that a probe of that size has the pair.
-        self._pair_sizes = np.zeros(2 ** max(len(self._hashes).bit_length() + 2, 18), np.uint64)
-        slots = self._pair_slots(self._hashes)[ragged.ranges(self._starts, self._lengths - 1)]
-        size_bits = np.uint64(1) << (self._lengths - 1).astype(np.uint64)
-        np.bitwise_or.at(self._pair_sizes, slots, np.repeat(size_bits, self._lengths - 1))
+        self._run_sizes = {run: self._sizes_by_run(run) for run in _RUN_WORDS}
 
         hardest = MAX_WORDS, -(-MAX_WORDS * rules.max_edit_percent // 100)
         walks = walks_for_recall(*hardest, rules.recall, rules.seed)
@@ -148,27 +144,41 @@ class ItemIndex:
         return zip(probes.tolist(), starts.tolist(), (starts + high - low).tolist(), strict=True)
 
     def _windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and sizes of the windows with enough word pairs from probes of their size.
-
-        An edit costs the window over a copy at most two of the item's pairs.
-        """
-        sizes_of_pair = self._pair_sizes[self._pair_slots(hashes)]
-        shared = np.flatnonzero((sizes_of_pair != 0) & (hashes[:-1] != _GAP) & (hashes[1:] != _GAP))
-        sizes_of_pair = sizes_of_pair[shared]
-        starts, lengths = [shared[:0]], [shared[:0]]
-        for size in self._sizes:
-            needed = size - 1 - 2 * self._rules.edits_allowed(size)
-            pairs = shared[sizes_of_pair & np.uint64(1 << (size - 1)) != 0]
-            earliest = pairs[needed - 1 :] - (size - 2)
-            latest = pairs[: len(earliest)]
-            fits = earliest <= latest
-            first, end = ragged.merged_intervals(earliest[fits], latest[fits] + 1)
-            starts.append(ragged.ranges(first, end - first))
-            lengths.append(np.full(len(starts[-1]), size))
-        return np.concatenate(starts), np.concatenate(lengths)
-
-    def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:
-        return gram_hashes(hashes, 2).view(np.int64) & (len(self._pair_sizes) - 1)
+        """The starts and sizes of the windows with enough short runs from probes of their size."""
+        # A longer run can be known only where a shorter one is.
+        known, places = {}, np.flatnonzero(hashes != _GAP)
+        for run, table in self._run_sizes.items():
+            sizes = table[_slots(hashes, places, run, len(table))]
+            places = places[sizes != 0]
+            known[run] = places, sizes[sizes != 0]
+        starts = [self._starts_of(size, known) for size in self._sizes]
+        lengths = np.repeat(np.array(self._sizes, np.int64), [len(each) for each in starts])
+        return np.concatenate([places[:0], *starts]), lengths
+
+    def _starts_of(self, size: int, known: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """An edit costs the window over a copy at most ``n`` of the item's runs of ``n`` words."""
+        starts = None
+        for run, (places, sizes) in known.items():
+            needed = size - run + 1 - run * self._rules.edits_allowed(size)
+            hits = places[sizes & np.uint64(1 << (size - 1)) != 0]
+            if starts is None:
+                earliest = hits[needed - 1 :] - (size - run)
+                latest = hits[: len(earliest)]
+                fits = earliest <= latest
+                first, end = ragged.merged_intervals(earliest[fits], latest[fits] + 1)
+                starts = ragged.ranges(first, end - first)
+            before, up_to_last = np.searchsorted(hits, [starts, starts + size - run + 1])
+            starts = starts[up_to_last - before >= needed]
+        return starts
+
+    def _sizes_by_run(self, run: int) -> np.ndarray:
+        """A hash table in which bit ``size - 1`` says that a probe of that size has a word run."""
+        table = np.zeros(2 ** max(len(self._hashes).bit_length() + 1, 17), np.uint64)
+        n_runs = np.maximum(self._lengths - run + 1, 0)
+        slots = _slots(self._hashes, ragged.ranges(self._starts, n_runs), run, len(table))
+        size_bits = np.uint64(1) << (self._lengths - 1).astype(np.uint64)
+        np.bitwise_or.at(table, slots, np.repeat(size_bits, n_runs))
+        return table
 
     def _keys_of(
         self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -178,6 +188,10 @@ class ItemIndex:
             yield part, self._hasher.keys(hashes, starts[part], lengths[part])
 
 
+def _slots(hashes: np.ndarray, places: np.ndarray, run: int, n_slots: int) -> np.ndarray:
+    return gram_hashes(hashes, run)[places].view(np.int64) & (n_slots - 1)
+
+
 def _probes(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The item, first word and size of every probe. Parts of a long item overlap by half."""
     sizes, stride = np.minimum(words.counts, MAX_WORDS), MAX_WORDS // 2
