@@ -53,6 +53,6 @@ def test_a_worker_keeps_an_object_only_while_its_tasks_ask_for_it():
     first = worker_memory.kept(list, "abc")
     worker_memory.release()
     assert worker_memory.kept(list, "abc") is first
-    worker_memory.release()
-    worker_memory.release()
+    for _ in range(worker_memory.IDLE_TASKS + 1):
+        worker_memory.release()
     assert worker_memory.kept(list, "abc") is not first

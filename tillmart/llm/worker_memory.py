@@ -6,24 +6,31 @@ from collections.abc import Callable
 
 import pyarrow as pa
 
+# A job's other stages may run a few tasks on a worker before the next one that needs the object.
+IDLE_TASKS = 16
+
 _kept: dict[tuple, object] = {}
-_used: set[tuple] = set()
+_idle: dict[tuple, int] = {}
 
 
 def kept[T](build: Callable[[str], T], argument: str) -> T:
-    """``build(argument)``, made once for as long as one task after another asks for it."""
+    """``build(argument)``, made once for as long as this worker's tasks keep asking for it."""
     key = build, argument
     if key not in _kept:
         _kept[key] = build(argument)
-    _used.add(key)
+    _idle[key] = 0
     return _kept[key]
 
 
 def release() -> None:
-    """Forget what was not asked for since the last call, and hand freed memory to the system."""
-    for key in _kept.keys() - _used:
-        del _kept[key]
-    _used.clear()
+    """After a task: forget what has long been idle, and hand freed memory to the system."""
+    for key in list(_kept):
+        _idle[key] += 1
+        if _idle[key] > IDLE_TASKS:
+            del _kept[key], _idle[key]
+    # More tasks of the same kind are to come, and would only fault the same pages in again.
+    if _kept:
+        return
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
