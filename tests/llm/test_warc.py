@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -63,9 +64,34 @@ def test_long_garbage_nested_archives_and_members_of_several_records():
     assert salvaged(b"") == ([], [])
 
 
-def test_a_member_that_inflates_beyond_the_limit_is_a_gap():
+def test_a_record_that_inflates_beyond_the_limit_is_a_gap():
     payloads, (gap,) = salvaged(record(bytes(50_000), 6) + record(b"small", 6), limit=10_000)
-    assert (payloads, gap.reason) == ([b"small"], "gzip member too large")
+    assert (payloads, gap.reason) == ([b"small"], "impossible length")
+
+
+def test_an_archive_compressed_whole_is_streamed_in_little_memory():
+    records = b"".join(record(b"%d " % number * 10_000, None) for number in range(600))
+    archive = gzip.compress(records + bytes(30_000_000) + records, 1)
+    tracemalloc.start()
+    try:
+        kinds = [type(entry) for entry in salvage(pa.BufferReader(archive), 100_000)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == [Record] * 1200 + [Gap]
+    assert peak < 12_000_000 < len(records)
+
+
+@pytest.mark.parametrize("gzip_level", [0, 6])
+@pytest.mark.parametrize("later", [[], [b"later"]])
+def test_a_cut_archive_compressed_whole_gives_its_earlier_records_once(gzip_level, later):
+    texts = [prose(seed, 100).encode() for seed in range(200)]
+    whole = gzip.compress(b"".join(record(text, None) for text in texts), gzip_level)
+    cut = whole[: len(whole) // 2]
+    payloads, gaps = salvaged(cut + b"".join(record(text, 6) for text in later))
+    saved = len(payloads) - len(later)
+    assert saved >= 85 and payloads == texts[:saved] + later
+    assert [gap[:2] for gap in gaps] == [(0, len(cut))]
 
 
 @pytest.mark.parametrize("gzip_level", [None, 3])

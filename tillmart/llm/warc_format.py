@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_MEMBER_START = re.compile(re.escape(_GZIP_MAGIC))
+_POSSIBLE_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION_LINE.pattern)
 _DIGEST = re.compile(r"(md5|sha1|sha256|sha512):(\w+)=*", re.IGNORECASE)
 _MANDATORY = ["content-length", "warc-date", "warc-record-id", "warc-type"]
 _LONGEST_START = 10
@@ -61,29 +63,51 @@ def salvage(archive: pa.NativeFile, max_record_bytes: int) -> Iterator[Record |
     """The sound records of an archive and the gaps between them, in order.
 
     Where a check fails, reading goes on at the next gzip member or version line that passes all of
-    them. A record or member of more than ``max_record_bytes`` counts as damaged, since that is what
-    a corrupt length looks like.
+    them. A record of more than ``max_record_bytes`` counts as damaged, since that is what a corrupt
+    length looks like. A member may be of any size, as in an archive that was compressed whole; its
+    damage is logged for the whole member, after the records that could be saved from it.
     """
-    source = _Source(archive)
+    source = _File(archive)
     position, gap = 0, None
     while position < source.size:
-        is_member = source.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        read = _read_member if is_member else _read_record
-        try:
-            found, end = read(source, position, max_record_bytes)
-        except _Damaged as damage:
-            gap = gap or Gap(position, source.size, str(damage))
-            position = source.next_start(position + 1)
-            continue
-        if gap:
-            yield gap._replace(end=position)
-        yield from found
-        position, gap = end, None
+        found, end, reason = _read_at(source, position, max_record_bytes)
+        starts = _POSSIBLE_START
+        for entry in found:
+            if gap:
+                yield gap._replace(end=position)
+            yield entry
+            # Gzip may store records as they are, and those just saved must not be found again.
+            gap, starts = None, _MEMBER_START
+        if reason:
+            gap = gap or Gap(position, source.size, reason)
+            end = source.next_start(position + 1, starts)
+        position = end
     if gap:
         yield gap
 
 
-class _Source:
+class _Source(ABC):
+    """``size`` bytes that records are read from."""
+
+    size: int
+
+    @abstractmethod
+    def read(self, start: int, length: int) -> bytes:
+        """Up to ``length`` bytes from ``start``."""
+
+    def pass_over(self, position: int) -> None:
+        """Say that nothing before ``position`` will be read again."""
+
+    def next_start(self, position: int, pattern: re.Pattern) -> int:
+        """Where ``pattern`` next occurs, or the size if it does not."""
+        for start in range(position, self.size, _SMALL_READ):
+            self.pass_over(start)
+            if found := pattern.search(self.read(start, _SMALL_READ + _LONGEST_START)):
+                return start + found.start()
+        return self.size
+
+
+class _File(_Source):
     """Reads at any position of a file, through one buffer."""
 
     def __init__(self, file: pa.NativeFile) -> None:
@@ -97,39 +121,83 @@ class _Source:
             self._start, self._buffer = start, self._file.read_at(length, start)
         return self._buffer[start - self._start : end - self._start]
 
-    def next_start(self, position: int) -> int:
-        for start in range(position, self.size, _SMALL_READ):
-            if found := _POSSIBLE_START.search(self.read(start, _SMALL_READ + _LONGEST_START)):
-                return start + found.start()
-        return self.size
 
+class _Member(_Source):
+    """The content of the gzip member from ``offset`` to ``end``, or as far as its ``damage``.
 
-def _read_member(source: _Source, start: int, limit: int) -> tuple[list[Record | Gap], int]:
-    """What one gzip member holds. Damage inside a sound member is logged for the whole member."""
-    inflater, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
+    It is checked first. A large one is then inflated a second time, as far as it is being read.
+    """
+
+    def __init__(self, file: _File, offset: int) -> None:
+        self.offset, self.end, self.size, self.damage = offset, offset, 0, None
+        self._start, self._buffer = 0, bytearray()
+        try:
+            for part, end in _inflate(file, offset):
+                self.size, self.end = self.size + len(part), end
+                self._buffer += part
+                if self.size > _LARGE_READ:
+                    self._buffer.clear()
+        except _Damaged as damage:
+            self.damage = str(damage)
+        self._parts = (part for part, _ in _inflate(file, offset))
+
+    def read(self, start: int, length: int) -> bytes:
+        end = min(start + length, self.size)
+        while self._start + len(self._buffer) < end:
+            self._buffer += next(self._parts)
+        return bytes(memoryview(self._buffer)[start - self._start : end - self._start])
+
+    def pass_over(self, position: int) -> None:
+        del self._buffer[: position - self._start]
+        self._start = position
+
+
+def _inflate(file: _File, position: int) -> Iterator[tuple[bytes, int]]:
+    """A member's content part by part, each with the position that it leaves the file at."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
     while not inflater.eof:
-        if not (compressed := source.read(end, _SMALL_READ)):
+        if not (compressed := file.read(position, _SMALL_READ)):
             raise _Damaged("truncated gzip member")
         try:
-            content += inflater.decompress(compressed)
+            part = inflater.decompress(compressed)
         except zlib.error:
             raise _Damaged("corrupt gzip member") from None
-        if len(content) > limit:
-            raise _Damaged("gzip member too large")
-        end += len(compressed) - len(inflater.unused_data)
+        position += len(compressed) - len(inflater.unused_data)
+        yield part, position
 
-    inner, found, position = _Source(pa.BufferReader(content)), [], 0
-    reason = None
-    while position < inner.size:
+
+def _read_at(file: _File, start: int, limit: int) -> tuple[Iterable[Record | Gap], int, str | None]:
+    """What the member or record at ``start`` holds, its end, and the check it fails, if any."""
+    if file.read(start, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+        member = _Member(file, start)
+        return _read_member(member, limit), member.end, member.damage
+    try:
+        record, end = _read_record(file, start, limit)
+    except _Damaged as damage:
+        return [], start, str(damage)
+    return [record], end, None
+
+
+def _read_member(member: _Member, limit: int) -> Iterator[Record | Gap]:
+    """A member's records. A damaged one gives those that have a digest and a record after them."""
+    position, reason = 0, None
+    while position < member.size:
+        member.pass_over(position)
         try:
-            (record,), position = _read_record(inner, position, limit)
-            found.append(record._replace(offset=start))
+            record, position = _read_record(member, position, limit)
         except _Damaged as damage:
-            reason, position = reason or str(damage), inner.next_start(position + 1)
-    return [*found, Gap(start, end, reason)] if reason else found, end
+            reason, position = reason or str(damage), member.next_start(position + 1, _VERSION_LINE)
+            continue
+        if not member.damage or (
+            _DIGEST.fullmatch(record.fields.get("warc-block-digest", ""))
+            and _VERSION_LINE.match(member.read(position, _LONGEST_START))
+        ):
+            yield record._replace(offset=member.offset)
+    if reason and not member.damage:
+        yield Gap(member.offset, member.end, reason)
 
 
-def _read_record(source: _Source, start: int, limit: int) -> tuple[list[Record], int]:
+def _read_record(source: _Source, start: int, limit: int) -> tuple[Record, int]:
     head = source.read(start, _SMALL_READ)
     if not _VERSION_LINE.match(head):
         raise _Damaged("no version line")
@@ -153,7 +221,7 @@ def _read_record(source: _Source, start: int, limit: int) -> tuple[list[Record],
         payload = block.partition(_BLANK_LINE)[2]
     if fields["warc-type"] != "revisit" and "warc-block-digest" not in fields:
         _verify(fields.get("warc-payload-digest", ""), payload, "wrong payload digest")
-    return [Record(start, fields, payload)], block_start + len(rest)
+    return Record(start, fields, payload), block_start + len(rest)
 
 
 def _fields(header: bytes) -> dict[str, str]:
