@@ -2,7 +2,9 @@
 
 import json
 import re
-from functools import partial
+from collections import defaultdict
+from functools import cache, cached_property, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from tillmart.llm.tokenizing import (
 
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGE_SLICE_BYTES = 256 * 1024
+# More rounds than any ordinary word takes.
+_ROUNDS_BEFORE_CUTTING = 64
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 _PROBE = "It's a  test,\n\n of 12 wörds .\n \tEnd.\nOf it "
 
@@ -68,6 +72,7 @@ class PairMerger:
         for letter in letters:
             self._letter_ids[:, ord(letter)] = ids[letter], ids.get(letter + suffix, -1)
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._merges = np.array([(ids[left], ids[right]) for left, right in pairs], np.int32)
         self._merged = np.array([ids[left + right] for left, right in pairs], np.int32)
         keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
         self._ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
@@ -85,16 +90,21 @@ class PairMerger:
         parts = [self._encode(texts[part]) for part in slices(texts, _MERGE_SLICE_BYTES)]
         return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()
 
-    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def merge(
+        self, symbols: np.ndarray, lengths: np.ndarray, rounds: int = _ROUNDS_BEFORE_CUTTING
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Merge sequences of the given lengths: the surviving symbols and the sequence of each.
 
         In every round each sequence merges all occurrences of its own lowest-ranked pair. A
-        sequence without a pair to merge leaves the arrays.
+        sequence without a pair to merge leaves the arrays. One that outlasts ``rounds`` is cut
+        wherever no merge can cross any more, and its parts go on as sequences of their own.
         """
         owners = ragged.owners_of(lengths).astype(np.int32)
         ranks = self._pair_ranks(symbols, owners, np.arange(len(symbols)))
         done_symbols, done_owners = [symbols[:0]], [owners[:0]]
-        while len(symbols):
+        for _ in range(rounds):
+            if not len(symbols):
+                break
             offsets = ragged.run_offsets(owners)
             lowest = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), np.diff(offsets))
             stays = lowest != _NO_MERGE
@@ -113,10 +123,36 @@ class PairMerger:
             symbols[made] = merged
             changed = np.flatnonzero(made | np.roll(made, -1))
             ranks[changed] = self._pair_ranks(symbols, owners, changed)
+        if len(symbols):
+            offsets = self._independent_parts(symbols, owners)
+            symbols, parts = self.merge(symbols, np.diff(offsets), rounds + rounds // 4 + 1)
+            done_symbols.append(symbols)
+            done_owners.append(owners[offsets[parts]])
         owners = np.concatenate(done_owners)
         order = np.argsort(owners, kind="stable")
         return np.concatenate(done_symbols)[order], owners[order]
 
+    def _independent_parts(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The offsets of the stretches of each sequence that merge without regard to the others."""
+        neighbours = np.roll(symbols, 1).astype(np.int64) << 32 | symbols
+        nearest = self._seams.take(np.searchsorted(self._seams, neighbours), mode="clip")
+        return ragged.run_offsets(owners, np.cumsum(nearest != neighbours))
+
+    @cached_property
+    def _seams(self) -> np.ndarray:
+        """The keys of all neighbours that a merge can join, be it after each has grown outwards."""
+        halves = defaultdict(list)
+        for token, pair in zip(self._merged.tolist(), self._merges.tolist(), strict=True):
+            halves[token].append(pair)
+
+        @cache
+        def at_edge(token: int, side: int) -> set[int]:
+            return {token}.union(*(at_edge(pair[side], side) for pair in halves[token]))
+
+        merges = self._merges.tolist()
+        facing = (product(at_edge(left, 1), at_edge(right, 0)) for left, right in merges)
+        return np.unique(np.fromiter((a << 32 | b for pairs in facing for a, b in pairs), np.int64))
+
     def _pair_ranks(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
         following = np.minimum(at + 1, len(symbols) - 1)
         keys = symbols[at].astype(np.int64) << 32 | symbols[following]
