@@ -94,6 +94,32 @@ def test_a_cut_archive_compressed_whole_gives_its_earlier_records_once(gzip_leve
     assert [gap[:2] for gap in gaps] == [(0, len(cut))]
 
 
+def crawled(body, digested, *more_fields):
+    """A chunked response as a crawler might store it, with a digest of the payload only."""
+    block = f"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n{body}"
+    fields = [
+        "WARC-Type: response",
+        "WARC-Record-ID: <urn:x>",
+        "WARC-Date: 2020-01-01",
+        "Content-Type: application/http; msgtype=response",
+        f"WARC-Payload-Digest: sha1:{digest(digested)}",
+        f"Content-Length: {len(block)}",
+    ]
+    return "\r\n".join(["WARC/1.0", *fields, *more_fields, "", block, "", ""]).encode()
+
+
+def test_chunked_responses_are_joined_under_either_digest():
+    chunks = "3\r\n<p>\r\nA;note=1\r\nsome\r\ntext\r\n0\r\n\r\n"
+    page = "<p>some\r\ntext"
+    archive = crawled(chunks, page) + crawled(chunks, chunks) + crawled(page, page)
+    assert salvaged(archive) == ([page.encode()] * 3, [])
+    assert [gap.reason for gap in salvaged(crawled(chunks, "other"))[1]] == ["wrong payload digest"]
+
+
+def test_a_response_that_the_crawler_cut_short_is_not_damaged():
+    assert salvaged(crawled("<p>so", "<p>some", "WARC-Truncated: length")) == ([b"<p>so"], [])
+
+
 @pytest.mark.parametrize("gzip_level", [None, 3])
 def test_odd_pages_come_back_with_each_payload_stored_once(spark, tmp_path, gzip_level):
     tricky, long = "é\r\n\r\nWARC/1.1\r\n\x00", prose(1, 50_000)

@@ -17,6 +17,10 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_START = re.compile(re.escape(_GZIP_MAGIC))
 _POSSIBLE_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION_LINE.pattern)
 _DIGEST = re.compile(r"(md5|sha1|sha256|sha512):(\w+)=*", re.IGNORECASE)
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+# With these fields a record holds only a part of the payload that its digest stands for.
+_PARTIAL = {"warc-segment-number", "warc-truncated"}
 _MANDATORY = ["content-length", "warc-date", "warc-record-id", "warc-type"]
 _LONGEST_START = 10
 _SMALL_READ, _LARGE_READ, _LONGEST_HEADER = 4096, 1024**2, 1024**2
@@ -212,16 +216,44 @@ def _read_record(source: _Source, start: int, limit: int) -> tuple[Record, int]:
     if not re.fullmatch("[0-9]{1,18}", stated) or int(stated) > limit:
         raise _Damaged("impossible length")
     block_start, length = start + len(header) + len(_BLANK_LINE), int(stated)
-    rest = source.read(block_start, length + len(_BLANK_LINE))
-    block = payload = rest[:length]
-    if rest[length:] != _BLANK_LINE:
+    end = block_start + length + len(_BLANK_LINE)
+    # Looking at the last part first keeps a corrupt length from filling memory.
+    tail = min(end - block_start, _LARGE_READ)
+    if end > source.size or not source.read(end - tail, tail).endswith(_BLANK_LINE):
         raise _Damaged("wrong length")
-    _verify(fields.get("warc-block-digest", ""), block, "wrong block digest")
+    block = source.read(block_start, length)
+    if not _has_digest(block, fields.get("warc-block-digest", "")):
+        raise _Damaged("wrong block digest")
+    return Record(start, fields, _checked_payload(fields, block)), end
+
+
+def _checked_payload(fields: dict[str, str], block: bytes) -> bytes:
+    """The block without its HTTP head and chunk framing, verified unless the block has been."""
+    as_sent = payload = block
     if fields.get("content-type", "").startswith("application/http"):
-        payload = block.partition(_BLANK_LINE)[2]
-    if fields["warc-type"] != "revisit" and "warc-block-digest" not in fields:
-        _verify(fields.get("warc-payload-digest", ""), payload, "wrong payload digest")
-    return Record(start, fields, payload), block_start + len(rest)
+        head, _, as_sent = block.partition(_BLANK_LINE)
+        payload = _without_chunking(as_sent) if _CHUNKED.search(head) else as_sent
+    is_whole = fields["warc-type"] != "revisit" and _PARTIAL.isdisjoint(fields)
+    if is_whole and "warc-block-digest" not in fields:
+        # Crawlers differ on whether the digest covers the framing.
+        stated = fields.get("warc-payload-digest", "")
+        if not (_has_digest(payload, stated) or _has_digest(as_sent, stated)):
+            raise _Damaged("wrong payload digest")
+    return payload
+
+
+def _without_chunking(body: bytes) -> bytes:
+    """The joined chunks of an HTTP body, or the body as it is if it does not consist of chunks."""
+    chunks, position = [], 0
+    while found := _CHUNK_SIZE.match(body, position):
+        end = found.end() + int(found[1], 16)
+        if end == found.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[found.end() : end])
+        position = end + 2
+    return body
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -237,10 +269,10 @@ def _fields(header: bytes) -> dict[str, str]:
     return fields
 
 
-def _verify(stated: str, content: bytes, complaint: str) -> None:
+def _has_digest(content: bytes, stated: str) -> bool:
     """Check a digest in base 32 or 16. One by an unknown algorithm cannot be, and passes."""
-    if parts := _DIGEST.fullmatch(stated):
-        digest = hashlib.new(parts[1].lower(), content).digest()
-        spellings = base64.b32encode(digest).rstrip(b"="), base64.b16encode(digest)
-        if parts[2].upper().encode() not in spellings:
-            raise _Damaged(complaint)
+    if not (parts := _DIGEST.fullmatch(stated)):
+        return True
+    digest = hashlib.new(parts[1].lower(), content).digest()
+    spellings = base64.b32encode(digest).rstrip(b"="), base64.b16encode(digest)
+    return parts[2].upper().encode() in spellings
