@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from tillmart.errors import ConfigurationError
 from tillmart.llm import ragged
 from tillmart.llm.mixtures import select_mixtures
-from tillmart.llm.tasks import Batches, map_batches, over_texts, sliced
+from tillmart.llm.tasks import SLICE_BYTES, Batches, map_batches, over_texts, sliced
 from tillmart.llm.words import eight_bytes
 
 UNDETERMINED = "und"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MARGIN = 8
 _FEWEST_SLOTS = 16
+# A slice's evidence has a row per language, so beyond this many languages the slices shrink.
+_LANGUAGES_PER_FULL_SLICE = 32
 _ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 _VERDICT_TYPE = """struct<
     lang_pred: string, score: double, mixture: array<struct<lang: string, share: double>>
@@ -96,7 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under a model that learned no language, gets "und", 0 and an empty mixture.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    verdict = over_texts(partial(_identify, shared), _VERDICT_TYPE, "text")
+    size = SLICE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_SLICE)
+    verdict = over_texts(partial(_identify, shared), _VERDICT_TYPE, "text", slice_bytes=size)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
