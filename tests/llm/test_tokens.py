@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import in_any_order, odd_rows, table
 from tillmart.errors import ConfigurationError, MissingInputError
+from tillmart.llm.byte_ranks import rank_encoding
 from tillmart.llm.queries import document_tokens
 from tillmart.llm.token_counts import PairMerger, count_tokens
 from tillmart.llm.tokenizing import ChunkCache, Encoder, encoder_for, read_vocabulary
@@ -52,6 +53,28 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(byte_vocabulary, tex
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_every_character_that_goes_by_ranks_is_split_as_the_library_splits_it(byte_vocabulary):
+    assert rank_encoding(library(byte_vocabulary), json.loads(byte_vocabulary)["model"])
+    texts = [f"{c}a{c}s 1{c}2 !{c}! {c}{c}  {c}'s{c}\n" for c in map(chr, range(0x900))]
+    ids, _ = Encoder(byte_vocabulary).encode(pa.array(texts), end_id=0)
+    assert ids.tolist() == [i for text in texts for i in (*library_ids(byte_vocabulary, text), 0)]
+
+
+@pytest.mark.parametrize(
+    ("tokens", "merges"),
+    [(["bc", "ab", "abc"], ["b c", "a b", "ab c"]), (["ab", "bc"], ["b c", "a b"])],
+    ids=["a token that its text never reaches", "ids out of merging order"],
+)
+def test_a_vocabulary_that_ranks_would_misread_keeps_its_ids(byte_vocabulary, tokens, merges):
+    altered = json.loads(byte_vocabulary) | {"added_tokens": []}
+    letters = [token for token in altered["model"]["vocab"] if len(token) == 1]
+    altered["model"] |= {"vocab": {t: i for i, t in enumerate(letters + tokens)}, "merges": merges}
+    vocabulary = json.dumps(altered)
+    assert rank_encoding(library(vocabulary), altered["model"]) is None
+    ids, _ = Encoder(vocabulary).encode(pa.array(["abc abc"]), end_id=0)
+    assert ids.tolist() == [*library_ids(vocabulary, "abc abc"), 0]
+
+
 def test_other_tokenizers_are_given_whole_texts(word_vocabulary):
     ids, _ = Encoder(word_vocabulary).encode(pa.array(["It's  Over", None]), end_id=0)
     assert ids.tolist() == [*library_ids(word_vocabulary, "It's  Over"), 0, 0]

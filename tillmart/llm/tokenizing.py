@@ -13,12 +13,17 @@ from tokenizers import Tokenizer
 
 from tillmart.errors import ConfigurationError, MissingInputError
 from tillmart.llm import ragged, worker_memory
+from tillmart.llm.byte_ranks import are_ordinary, rank_encoding
 from tillmart.llm.words import is_space
 
 # A larger slice repeats more of its words, and each slice scans the cache once.
 TOKEN_SLICE_BYTES = 8 * 1024**2
 _CACHE_BYTES = 48 * 1024**2
+# Merging a rare word by ranks costs less than scanning past it in every slice.
+_CACHE_BYTES_WITH_RANKS = 16 * 1024**2
 _CHUNKS_PER_CALL = 256
+# Merging by ranks takes time quadratic in the length of a word.
+_LONGEST_BY_RANKS = 256
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -53,8 +58,11 @@ class ChunkCache:
     full cache simply stops growing.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], full_bytes: int = _CACHE_BYTES
+    ) -> None:
         self._encode = encode
+        self._full_bytes = full_bytes
         self._chunks = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -72,7 +80,7 @@ class ChunkCache:
         new_chunks = coded.dictionary.take(new)
         new_ids = self._encode(new_chunks)
         ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
-        if self._chunks.nbytes + self._ids.nbytes < _CACHE_BYTES:
+        if self._chunks.nbytes + self._ids.nbytes < self._full_bytes:
             self._chunks = pa.concat_arrays([self._chunks, new_chunks])
             self._ids = pa.concat_arrays([self._ids, new_ids])
 
@@ -128,7 +136,10 @@ class Encoder:
             and not settings["model"].get("continuing_subword_prefix")
             and has_plain_added_tokens(settings)
         )
-        self._cache = ChunkCache(self._encode_chunks) if by_word else None
+        self._ranks = rank_encoding(self._tokenizer, settings["model"]) if by_word else None
+        cache_bytes = _CACHE_BYTES_WITH_RANKS if self._ranks else _CACHE_BYTES
+        self._cache = ChunkCache(self._encode_chunks, cache_bytes) if by_word else None
+        self._added = [token["content"] for token in settings["added_tokens"]]
         tokens = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
@@ -149,12 +160,14 @@ class Encoder:
         if self._cache:
             return self._cache.split(texts)
         offsets = np.arange(len(texts) + 1)
-        return Chunks(self._encode_each(texts.fill_null("")), offsets[:-1], offsets)
+        ids = [self._ids(text.as_py() or "", by_ranks=False) for text in texts]
+        return Chunks(pa.array(ids, pa.list_(pa.uint32())), offsets[:-1], offsets)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = (encode([text.as_py()], add_special_tokens=False)[0].ids for text in texts)
-        return pa.array([np.array(row, np.uint32) for row in ids], pa.list_(pa.uint32()))
+    def _ids(self, text: str, by_ranks: bool) -> np.ndarray:
+        if by_ranks:
+            return self._ranks.encode_to_numpy(text, disallowed_special=())
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Encode chunks many to a call, and tell them apart again by their tokens' sizes."""
@@ -163,8 +176,13 @@ class Encoder:
         calls = ~_word_cuts(data)[offsets]
         calls[:-1] |= np.diff(offsets) == 1
         calls[::_CHUNKS_PER_CALL] = True
-        ids = self._encode_each(ragged.to_bytes(data, offsets[calls], pa.string())).flatten()
-        token_offsets = ragged.offsets_of(self._token_bytes[ids.to_numpy()])
+        by_ranks = are_ordinary(chunks, self._added) & (np.diff(offsets) <= _LONGEST_BY_RANKS)
+        by_ranks &= self._ranks is not None
+        calls[ragged.run_offsets(by_ranks)] = True
+        joined = ragged.to_bytes(data, offsets[calls], pa.string()).to_pylist()
+        parts = map(self._ids, joined, by_ranks[calls[:-1]])
+        ids = np.concatenate([np.empty(0, np.uint32), *parts])
+        token_offsets = ragged.offsets_of(self._token_bytes[ids])
         return ragged.to_lists(ids, np.searchsorted(token_offsets, offsets))
 
 
