@@ -1,13 +1,18 @@
 """A keyed permutation of the numbers below any size, as a Spark expression and without a table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ROUNDS = 8
-# Over half of the domain is in range, so a longer walk has a chance below 2 ** -128.
-_LONGEST_WALK = 128
+# A walk has up to this many legs of this many steps, and skips those left once it has arrived.
+# Over half of the domain is in range, so a longer walk has a chance below 2 ** -144.
+_LEGS = 12
+
+type _Move = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -38,12 +43,18 @@ class Permutation:
             noise = F.xxhash64(F.lit(self.key).cast("long"), turn, value.bitwiseAND(kept))
             return value.bitwiseXOR(noise.bitwiseAND(whole - kept))
 
-        def one_step(value: Column, step: Column) -> Column:
-            arrived = (step > 0) & (value < self.size)
-            return F.when(arrived, value).otherwise(F.aggregate(F.lit(rounds), value, one_round))
+        def one_step(value: Column) -> Column:
+            return F.aggregate(F.lit(rounds), value, one_round)
+
+        one_leg = partial(self._until_in_range, one_step)
+        start = one_step(self._checked(number.cast("long")))
+        return self._until_in_range(one_leg, start, finish=self._checked)
+
+    def _until_in_range(self, move: _Move, start: Column, finish: _Move | None = None) -> Column:
+        def unless_arrived(value: Column, _: Column) -> Column:
+            return F.when(value < self.size, value).otherwise(move(value))
 
-        steps = F.sequence(F.lit(0), F.lit(_LONGEST_WALK))
-        return F.aggregate(steps, self._checked(number.cast("long")), one_step, self._checked)
+        return F.aggregate(F.array_repeat(F.lit(0), _LEGS), start, unless_arrived, finish)
 
     def _checked(self, value: Column) -> Column:
         refusal = F.raise_error(f"Only the numbers from 0 to {self.size - 1} can be permuted")
