@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmart.llm import ragged, worker_memory
 from tillmart.sources import files
@@ -26,7 +27,9 @@ _shipping = Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
 
     def run(batches: Batches) -> Batches:
@@ -86,6 +89,19 @@ def sliced(batches: Batches, column: str, slice_bytes: int = SLICE_BYTES) -> Bat
             yield batch[part]
 
 
+def gathered(batches: Batches, column: str, n_bytes: int) -> Batches:
+    """``sliced``, but small batches are also joined until they hold ``n_bytes``."""
+    held, size = [], 0
+    for batch in sliced(batches, column, min(n_bytes, SLICE_BYTES)):
+        held.append(batch)
+        size += batch[column].nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
     """Regroup rows that are sorted by ``key`` into batches of about ``rows``, splitting no key."""
     rest = []

@@ -94,12 +94,14 @@ class Words:
             hashes[word] = xxhash.xxh64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def as_array(self) -> pa.Array:
+        """All words as a column of strings."""
+        offsets = ragged.offsets_of(self.ends - self.starts)
+        return ragged.to_bytes(self.data[~is_space(self.data)], offsets, pa.string())
+
     def symbols(self) -> np.ndarray:
         """A small number for each word, equal exactly where the words are."""
-        words = ragged.to_bytes(
-            self.data[~is_space(self.data)], ragged.offsets_of(self.ends - self.starts)
-        )
-        return words.dictionary_encode().indices.to_numpy()
+        return self.as_array().dictionary_encode().indices.to_numpy()
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all words, each followed by one space, and the offsets of the words."""
