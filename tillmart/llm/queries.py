@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import ValidationError
 from tillmart.llm import (
+    best_fit,
+    collocations,
     decontamination,
     extraction,
     languages,
@@ -142,3 +144,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"))
     digits = F.format_string("%016x", "fingerprint").alias("fingerprint")
     return groups.select("doc_id", digits, "component_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most firmly."""
+    return collocations.top_collocations(read(spark, folder, "documents"))
+
+
+def best_fit_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in few sequences of at most 2,048 tokens."""
+    docs, vocabulary = read(spark, folder, "documents"), read_vocabulary(TRAINING_TOKENIZER)
+    pieces = best_fit.split_documents(docs, vocabulary)
+    return best_fit.pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
