@@ -77,3 +77,15 @@ def edit_distance(pattern, text, anywhere=False):
         for end, other in enumerate(text):
             row.append(min(row[-1] + 1, above[end + 1] + 1, above[end] + (word != other)))
     return min(row) if anywhere else row[-1]
+
+
+def closest_span(pattern, text, allowed):
+    """The edits and first end of the closest span, from the whole table; None beyond ``allowed``."""
+    ends = np.arange(len(text) + 1)
+    row = np.zeros_like(ends)
+    for word in pattern:
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (text != word)))
+        row = np.minimum.accumulate(row - ends) + ends
+        if row.min() > allowed:
+            return None
+    return int(row.min()), int(row.argmin())

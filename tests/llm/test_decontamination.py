@@ -1,19 +1,58 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.brute_force import edit_distance
+from tests.llm.brute_force import closest_span, edit_distance
 from tests.llm.corpora import in_any_order, numbered, odd_rows, prose, table
-from tillmart.llm.decontamination import LeakRules, drop_leaks, find_leaks
-from tillmart.llm.edit_distance import best_match
+from tillmart.llm import ragged
+from tillmart.llm.decontamination import drop_leaks, find_leaks, find_seeds, find_suspects
+from tillmart.llm.edit_distance import best_match, matches_within
+from tillmart.llm.item_index import LeakRules, index_items, rarest_runs
 from tillmart.llm.queries import benchmark_leaks
+from tillmart.llm.tasks import SLICE_BYTES
+
+SEQUENCES = st.lists(st.integers(2, 4), min_size=1, max_size=70)
+
+
+def as_ragged(lists):
+    values = np.array([value for each in lists for value in each], np.uint64)
+    return values, ragged.offsets_of([len(each) for each in lists])
+
+
+def quick_prose(rng, n_words):
+    """Made-up words with Zipf-like frequencies, for large tables."""
+    return " ".join(f"w{int(5000 ** rng.random())}" for _ in range(n_words))
+
+
+def all_leaks(texts, benchmark):
+    """Every document against every item: the edits and end of each copy within a fifth."""
+    codes = {}
+    coded = [
+        [np.array([codes.setdefault(w, len(codes)) for w in plain(text)]) for text in side]
+        for side in (texts, benchmark)
+    ]
+    return {
+        (doc_id, item_id): (*match, len(item))
+        for doc_id, text in enumerate(coded[0])
+        for item_id, item in enumerate(coded[1])
+        if (match := closest_span(item, text, len(item) // 5))
+    }
+
+
+def leaks_found(spark, texts, benchmark, rules=LeakRules()):
+    leaks = find_leaks(numbered(spark, texts), items(spark, benchmark), rules).collect()
+    found = {leak[:2]: (leak.edits, leak.end_word, leak.item_words) for leak in leaks}
+    assert len(found) == len(leaks)
+    return found
 
 
 def plain(text):
-    return re.findall(r"[a-z]+", text)
+    return re.findall(r"[a-z0-9]+", text)
 
 
 def items(spark, texts):
@@ -36,8 +75,28 @@ def test_the_exact_search_finds_the_closest_span(pattern, text):
     assert edits == edit_distance(pattern, text[start:end])
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 10_000])
-def test_edited_copies_reach_the_target_recall_and_none_is_false(spark, block_bytes):
+@given(st.lists(st.tuples(SEQUENCES, st.lists(st.integers(2, 4)), st.integers(0, 70)), min_size=1))
+@settings(deadline=None)
+def test_searching_many_pairs_in_step_equals_searching_each(cases):
+    cases = [*cases, ([2, 3] * 32, [4, *[2, 3] * 40], 0), ([2, 3] * 33, [2, 3, 4] * 30, 40)]
+    patterns, texts, allowed = zip(*cases, strict=True)
+    singly = [(pair, *best_match(*case[:2])) for pair, case in enumerate(cases)]
+    found = matches_within(as_ragged(patterns), as_ragged(texts), np.array(allowed))
+    assert list(map(tuple, found.T)) == [each for each in singly if each[1] <= allowed[each[0]]]
+
+
+@given(st.lists(SEQUENCES, min_size=1), st.integers(0, 99))
+def test_each_item_gets_as_many_disjoint_witnesses_as_it_needs(patterns, percent):
+    hashes, offsets = as_ragged(patterns)
+    needed = np.diff(offsets) * percent // 100 + 1
+    starts, sizes = rarest_runs(hashes, offsets, needed)
+    assert (starts[1:] >= (starts + sizes)[:-1]).all()
+    for edges in (starts, starts + sizes - 1):
+        assert (np.diff(np.searchsorted(edges, offsets)) == needed).all()
+
+
+@pytest.mark.parametrize("bucket_limit", [8, 0])
+def test_edited_copies_reach_the_target_recall_and_none_is_false(spark, bucket_limit):
     benchmark = [prose(1000 + number, 10 + number % 55) for number in range(110)]
     texts, expected = [], {}
     for number in range(660):
@@ -47,13 +106,97 @@ def test_edited_copies_reach_the_target_recall_and_none_is_false(spark, block_by
         texts.append(f"{prose(-number, number % 7 * 10)} {copy} {prose(5000 + number, number % 5)}")
         if (edits := edit_distance(plain(item), plain(texts[-1]), anywhere=True)) <= allowed:
             expected[number, number % 110] = edits
-    rules = LeakRules(block_bytes=block_bytes)
+    rules = LeakRules(bucket_limit=bucket_limit)
     leaks = find_leaks(numbered(spark, texts), items(spark, benchmark), rules).collect()
     found = {(leak.doc_id, leak.item_id): leak.edits for leak in leaks}
     assert 450 < len(expected) < 660 and len(found) == len(leaks)
     assert found.items() <= expected.items() and len(found) >= 0.99 * len(expected)
 
 
+def test_recall_against_all_pairs_at_every_length_from_1_to_500_words(spark):
+    lengths = [1, 2, 3, 4, 5, 7, 10, 20, 40, 64, 65, 100, 129, 300, 500]
+    benchmark = [prose(2000 + length, length) for length in lengths]
+    texts = []
+    for number in range(20 * len(lengths)):
+        item = benchmark[number % len(lengths)]
+        copy = edited(item, len(plain(item)) // 5, number)
+        texts.append(f"{prose(-number, number % 7 * 10)} {copy} {prose(5000 + number, number % 4)}")
+    expected, found = all_leaks(texts, benchmark), leaks_found(spark, texts, benchmark)
+    assert found.items() <= expected.items()
+    for length in lengths:
+        due = [pair in found for pair, match in expected.items() if match[2] == length]
+        assert len(due) >= 20 and np.mean(due) >= 0.95
+
+
+def test_a_long_item_is_verified_whole(spark):
+    item = plain(prose(1, 300))
+    changed = ["changed" if at % 7 == 3 and at < 280 else word for at, word in enumerate(item)]
+    texts = ["before " + " ".join(words) for words in (changed, item[100:152], item[:239], item[60:])]
+    leaks = find_leaks(numbered(spark, texts), items(spark, [" ".join(item)])).collect()
+    assert in_any_order(leaks) == [(0, 0, 40, 1, 301, 300), (3, 0, 60, 1, 241, 300)]
+
+
+def test_short_questions_and_unspaced_scripts(spark):
+    benchmark = ["Who wrote the Iliad?", "中国的首都是哪个城市？", "กรุงเทพคือเมืองหลวง"]
+    texts = ["Q: who wrote the iliad", "请问中国的首都是哪座城市呢", "ว่ากรุงเทพคือเมืองหลวงไหม", "中国的城市"]
+    expected = {(0, 0): (0, 5, 4), (1, 1): (1, 12, 10), (2, 2): (0, 22, 19)}
+    assert leaks_found(spark, texts, benchmark) == expected
+
+
+def test_copies_across_the_seams_of_a_long_text_are_found_in_their_place(spark):
+    benchmark = [" ".join(plain(prose(seed, n))) for seed, n in ((1, 30), (2, 400))]
+    fill = SLICE_BYTES // 4
+    text = f"{'the ' * (fill - 20)}{benchmark[0]} {'--- ' * (fill - 300)}{benchmark[1]}"
+    expected = {(0, 0): (0, fill + 10, 30), (0, 1): (0, fill + 410, 400)}
+    assert leaks_found(spark, [text], benchmark) == expected
+
+
+def templated(shared, own, n_items):
+    """Ten texts that hold only the items' template, ten that hold an edited item, and the items."""
+    rng = random.Random(1)
+    template = quick_prose(rng, shared)
+    benchmark = [f"{template} {quick_prose(rng, own)}" for _ in range(n_items)]
+    texts = [f"{quick_prose(rng, 50)} {template} {quick_prose(rng, 50)}" for _ in range(10)]
+    for item in benchmark[:10]:
+        # Every edit allowed falls on the words that tell the item from the others.
+        words = item.split()
+        for at in rng.sample(range(shared, len(words)), min(len(words) // 5, own)):
+            words[at] = "changed"
+        texts.append(" ".join(words))
+    return texts, benchmark
+
+
+@pytest.mark.parametrize("shape", [(30, 15, 300), (150, 60, 40), (40, 5, 40)])
+def test_a_shared_template_hides_no_copy(spark, shape):
+    texts, benchmark = templated(*shape)
+    expected = all_leaks(texts, benchmark)
+    assert len(expected) >= 10 and leaks_found(spark, texts, benchmark) == expected
+
+
+def test_a_template_that_is_half_of_each_item_does_not_pair_everything(spark):
+    texts, benchmark = templated(30, 30, 2000)
+    index = index_items(items(spark, benchmark))
+    seeds = find_seeds(find_suspects(numbered(spark, texts), index), index, LeakRules())
+    assert 10 <= seeds.count() < len(texts) * len(benchmark) / 10
+
+
+def test_a_large_benchmark_takes_one_pass_over_the_documents(spark, spark_setting):
+    rng, rows_read = random.Random(2), spark.sparkContext.accumulator(0)
+    benchmark = [quick_prose(rng, 20 + number % 40) for number in range(12_000)]
+    texts = [f"{quick_prose(rng, 100)} {benchmark[number * 120]}" for number in range(100)]
+
+    @F.udf("string")
+    def counted(text):
+        rows_read.add(1)
+        return text
+
+    docs = numbered(spark, texts).withColumn("text", counted.asNondeterministic()("text"))
+    with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        leaks = find_leaks(docs, items(spark, benchmark)).select("doc_id", "item_id").collect()
+    assert sorted(leaks) == [(number, number * 120) for number in range(100)]
+    assert rows_read.value == len(texts)
+
+
 def test_case_and_punctuation_hide_nothing_and_odd_rows_are_handled(spark):
     question, long = "Wie groß ist die Straße, über die wir gehen?", prose(50, 300)
     benchmark = [None, "", "word", question, long, prose(7, 30)]
@@ -61,15 +204,15 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_handled(spark):
         *odd_rows(),
         (20, "Frage 1: WIE GROSS IST DIE “STRASSE” – ÜBER DIE WIR GEHEN!! Wie groß ist die"),
         (21, "Straße über die wir gehen"),
-        (None, " ".join(plain(long)[100:200])),
+        (22, " ".join(plain(long)[100:200])),
+        (None, " ".join(plain(long)[20:])),
     ]
     docs, known = table(spark, rows), items(spark, benchmark)
     leaks = find_leaks(docs, known.union(known)).collect()
-    assert in_any_order(leaks) == in_any_order(
-        [(20, 3, 0, 2, 11, 9), (None, 4, 0, 28, 92, 64), *[(7, 5, 0, 0, 30, 30)] * 2]
-    )
+    expected = [(4, 2, 0, 0, 1, 1), (20, 3, 0, 2, 11, 9), (None, 4, 20, 0, 280, 300)]
+    assert in_any_order(leaks) == in_any_order([*expected, *[(7, 5, 0, 0, 30, 30)] * 2])
     kept = drop_leaks(docs, known)
-    assert kept.dtypes == docs.dtypes and kept.count() == len(rows) - 4
+    assert kept.dtypes == docs.dtypes and kept.count() == len(rows) - 5
 
 
 def test_empty_tables(spark):

@@ -1,240 +1,139 @@
 """Finding benchmark items in documents, verbatim or with some words changed, added or dropped.
 
-Every item-sized window of a document is a possible copy. Those that share too few short runs with
-the items of their size cannot be one and are skipped, which loses nothing. The others are hashed
-by CGK walks and looked up among the items, and each collision is verified by exact edit distance.
-The benchmark is broadcast in blocks of bounded size, and the documents are never shuffled.
+The documents are read once, whatever the size of the benchmark. Every item-sized window is a
+possible copy; those that share too few short runs with the items cannot be one and are skipped. The
+others are hashed by CGK walks, and their keys are joined to those of the items. Each collision is a
+seed, around which the whole item is verified by exact edit distance. Only the *stretches* of text
+that have a key to look up are stored and shuffled.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.errors import ConfigurationError
+from tillmart.functions.sql import derive, summarize
 from tillmart.llm import ragged
-from tillmart.llm.edit_distance import MAX_WORDS, WalkHasher, best_match, walks_for_recall
-from tillmart.llm.keys import DOCUMENT_TYPE, document_key, keyed_rows
-from tillmart.llm.tasks import Batches, map_batches, sliced
-from tillmart.llm.words import Words, gram_hashes
+from tillmart.llm.edit_distance import MAX_WORDS, matches_within
+from tillmart.llm.item_index import CELL_WORDS, ItemIndex, LeakRules, index_items, plain_words
+from tillmart.llm.keys import DOCUMENT_TYPE, document_key, keyed_rows, per_key
+from tillmart.llm.segments import segments
+from tillmart.llm.tasks import Batches, map_batches
 from tillmart.sources.scratch import stash
 
-_WINDOWS_AT_ONCE = 512
-_RUN_WORDS = (2, 3, 4)
-_GAP, _GAP_WORDS = np.uint64(0x5851F42D4C957F2D), 3 * MAX_WORDS
-_MATCH_COLUMNS = ("item_id", "edits", "first_word", "end_word", "item_words")
-_WITHOUT_PUNCTUATION = bytes(
-    byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)
-)
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """A copy may differ from its item by word edits up to ``max_edit_percent`` of the item's words.
-
-    Hash tables are added until ``recall`` of the copies with that many random edits are found; a
-    verbatim copy always is. Items under ``min_item_words`` occur by chance and are not looked for.
-    One pass over the documents looks for ``block_bytes`` of items.
-    """
-
-    max_edit_percent: int = 20
-    recall: float = 0.99
-    min_item_words: int = 5
-    block_bytes: int = 2 * 1024**2
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 <= self.max_edit_percent <= 30 and 0 < self.recall < 1 < self.min_item_words):
-            raise ConfigurationError(
-                "Use 0 to 30 percent of edits, a recall below 1 and items of two words or more"
-            )
-
-    def edits_allowed(self, words: int) -> int:
-        """The edit distance up to which a span is a copy of an item of so many words."""
-        return words * self.max_edit_percent // 100
+_STRETCH = ["document", "first_word"]
+_SUSPECT_TYPE = f"""
+    document {DOCUMENT_TYPE}, first_word long, words array<long>,
+    hits array<struct<key: long, cell: long>>
+"""
+_MATCH_TYPE = f"""
+    document {DOCUMENT_TYPE}, n_rows long, item long,
+    edits long, first_word long, end_word long, item_words long
+"""
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The closest copy of each ``benchmark`` item (item_id, text) in each document that has one.
 
-    Returns doc_id, item_id, edits, the copy's first_word and end_word, and item_words; the earliest
-    copy wins a tie. Words are runs of letters and digits, compared without case. An item of over 64
-    words is looked for in overlapping parts of that size, any of which counts. Null and empty texts
-    match nothing, null ids are reported as null, and a repeated document row is reported again.
+    Returns doc_id, item_id, edits, the copy's first_word and end_word, and item_words; of copies
+    that tie, the one that ends first. Words are runs of letters and digits, compared without case,
+    or single characters in unspaced scripts. Items and texts of any length are searched whole. A
+    very short item also occurs by chance, so filter on ``item_words`` where that is no leak.
+
+    Null and wordless texts match nothing, null ids are reported as null, and a repeated document
+    row is reported again. No other column is read, and an empty table gives no rows.
     """
-    return _matches(docs, benchmark, rules).select("document.doc_id", *_MATCH_COLUMNS)
+    closest = summarize(
+        _matches(docs, index_items(benchmark, rules), rules),
+        ["document", "n_rows", "item_id"],
+        best="min(struct(edits, end_word, first_word, item_words))",
+    )
+    columns = (f"best.{name}" for name in ("edits", "first_word", "end_word", "item_words"))
+    repeated = derive(closest, row="explode(sequence(1, n_rows))")
+    return repeated.select("document.doc_id", "item_id", *columns)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns."""
-    leaked = stash(_matches(docs, benchmark, rules).select("document"))
+    """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all columns of any name."""
+    matches = _matches(docs, index_items(benchmark, rules), rules)
+    leaked = stash(matches.select("document").distinct())
     return keyed_rows(docs).join(leaked, "document", "left_anti").select("row.*")
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters, marks and digits in each text."""
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
-    # These two letters do not come back from upper case as themselves.
-    texts = pc.replace_substring(pc.replace_substring(texts, "ß", "ss"), "ς", "σ")
-    data, offsets = ragged.from_bytes(texts)
-    plain = data.tobytes().translate(_WITHOUT_PUNCTUATION)
-    return Words.of_bytes(np.frombuffer(plain, np.uint8), offsets)
-
-
-class ItemIndex:
-    """The hash tables of one block of benchmark items. A *probe* is an item or a part of one."""
-
-    def __init__(self, items: list[Row], rules: LeakRules) -> None:
-        self._rules = rules
-        words = plain_words(pa.array([item.text for item in items], pa.string()))
-        self._hashes = words.hashes()
-        owners, self._starts, self._lengths = _probes(words, rules.min_item_words)
-        self._item_ids = [items[owner].item_id for owner in owners]
-        self._sizes = np.unique(self._lengths).tolist()
-        self._run_sizes = {run: self._sizes_by_run(run) for run in _RUN_WORDS}
-
-        hardest = MAX_WORDS, -(-MAX_WORDS * rules.max_edit_percent // 100)
-        walks = walks_for_recall(*hardest, rules.recall, rules.seed)
-        self._hasher = WalkHasher(range(walks), rules.seed)
-        batches = self._keys_of(self._hashes, self._starts, self._lengths)
-        keys = np.concatenate([self._hashes[:0], *(keys.ravel() for _, keys in batches)])
-        order = np.argsort(keys)
-        self._keys = keys[order]
-        self._probes = (order * len(owners) // max(len(keys), 1)).astype(np.int32)
-
-    def search(self, texts: pa.Array) -> list[tuple]:
-        """For each text and item found in it, the text's position and the match's columns."""
-        words = plain_words(texts)
-        hashes, origins = _spread(words.hashes(), words.offsets)
-        best = {}
-        for probe, start, end in self._regions(hashes):
-            text = int(np.searchsorted(origins, end, "right")) - 1
-            origin, size = int(origins[text]), int(self._lengths[probe])
-            start, end = max(start, origin), min(end, int(origins[text + 1]) - _GAP_WORDS)
-            pattern = self._hashes[self._starts[probe] :][:size].tolist()
-            edits, first, last = best_match(pattern, hashes[start:end].tolist())
-            if edits <= self._rules.edits_allowed(size):
-                pair = text, self._item_ids[probe]
-                match = edits, start - origin + first, start - origin + last, size
-                best[pair] = min(match, best.get(pair, match))
-        return [(*pair, *match) for pair, match in best.items()]
-
-    def _regions(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The probe, start and end of every stretch of words around colliding windows."""
-        starts, lengths = self._windows(hashes)
-        found = [np.empty(0, np.int64)]
-        for part, keys in self._keys_of(hashes, starts, lengths):
-            low = np.searchsorted(self._keys, keys)
-            window, table = np.nonzero(self._keys.take(low, mode="clip") == keys)
-            low = low[window, table]
-            partners = np.searchsorted(self._keys, keys[window, table], "right") - low
-            probes = self._probes[ragged.ranges(low, partners)].astype(np.int64)
-            positions = np.repeat(starts[part][window], partners)
-            found.append(np.unique(probes * len(hashes) + positions))
-        collisions = np.concatenate(found)
-        sizes = self._lengths[collisions // len(hashes)]
-        low, high = ragged.merged_intervals(collisions - sizes // 2, collisions + 3 * sizes // 2)
-        probes, starts = np.divmod(low, len(hashes))
-        return zip(probes.tolist(), starts.tolist(), (starts + high - low).tolist(), strict=True)
-
-    def _windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and sizes of the windows with enough short runs from probes of their size."""
-        # A longer run can be known only where a shorter one is.
-        known, places = {}, np.flatnonzero(hashes != _GAP)
-        for run, table in self._run_sizes.items():
-            sizes = table[_slots(hashes, places, run, len(table))]
-            places = places[sizes != 0]
-            known[run] = places, sizes[sizes != 0]
-        starts = [self._starts_of(size, known) for size in self._sizes]
-        lengths = np.repeat(np.array(self._sizes, np.int64), [len(each) for each in starts])
-        return np.concatenate([places[:0], *starts]), lengths
-
-    def _starts_of(self, size: int, known: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """An edit costs the window over a copy at most ``n`` of the item's runs of ``n`` words."""
-        starts = None
-        for run, (places, sizes) in known.items():
-            needed = size - run + 1 - run * self._rules.edits_allowed(size)
-            hits = places[sizes & np.uint64(1 << (size - 1)) != 0]
-            if starts is None:
-                earliest = hits[needed - 1 :] - (size - run)
-                latest = hits[: len(earliest)]
-                fits = earliest <= latest
-                first, end = ragged.merged_intervals(earliest[fits], latest[fits] + 1)
-                starts = ragged.ranges(first, end - first)
-            before, up_to_last = np.searchsorted(hits, [starts, starts + size - run + 1])
-            starts = starts[up_to_last - before >= needed]
-        return starts
-
-    def _sizes_by_run(self, run: int) -> np.ndarray:
-        """A hash table in which bit ``size - 1`` says that a probe of that size has a word run."""
-        table = np.zeros(2 ** max(len(self._hashes).bit_length() + 1, 17), np.uint64)
-        n_runs = np.maximum(self._lengths - run + 1, 0)
-        slots = _slots(self._hashes, ragged.ranges(self._starts, n_runs), run, len(table))
-        size_bits = np.uint64(1) << (self._lengths - 1).astype(np.uint64)
-        np.bitwise_or.at(table, slots, np.repeat(size_bits, n_runs))
-        return table
-
-    def _keys_of(
-        self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            yield part, self._hasher.keys(hashes, starts[part], lengths[part])
-
-
-def _slots(hashes: np.ndarray, places: np.ndarray, run: int, n_slots: int) -> np.ndarray:
-    return gram_hashes(hashes, run)[places].view(np.int64) & (n_slots - 1)
-
-
-def _probes(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The item, first word and size of every probe. Parts of a long item overlap by half."""
-    sizes, stride = np.minimum(words.counts, MAX_WORDS), MAX_WORDS // 2
-    excess = words.counts - sizes
-    owners, skipped, _ = ragged.cut(np.where(sizes >= min_words, excess + stride, 0), stride)
-    return owners, words.offsets[owners] + np.minimum(skipped, excess[owners]), sizes[owners]
-
-
-def _spread(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put so much filler around each text that no window or region reaches into another."""
-    origins = offsets + _GAP_WORDS * np.arange(1, len(offsets) + 1)
-    spread = np.full(origins[-1], _GAP)
-    spread[ragged.ranges(origins[:-1], np.diff(offsets))] = hashes
-    return spread, origins
-
-
-def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    texts = docs.select(document_key(), "text")
-    schema = f"document {DOCUMENT_TYPE}, " + ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    passes = (
-        map_batches(texts, partial(_search, broadcast(ItemIndex(block, rules))), schema)
-        for block in _blocks(benchmark, rules.block_bytes)
+def find_suspects(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    """The stretches that have ``hits`` to look up, with the hashes of their ``words``.
+
+    A stretch is a whole text, or a megabyte of a longer one that overlaps the stretch before it by
+    the longest possible copy.
+    """
+    scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(index.screen))
+    return map_batches(docs.select(document_key(), "text"), scan, _SUSPECT_TYPE)
+
+
+def find_seeds(suspects: DataFrame, index: ItemIndex, rules: LeakRules) -> DataFrame:
+    """Where in a stretch to verify an ``item``: the ``n_words`` from ``start`` on."""
+    collisions = suspects.select(*_STRETCH, F.inline("hits")).join(index.keys, "key")
+    nearby = f"(cell - offset) div greatest(item_words, {MAX_WORDS}) AS nearby"
+    seeds = summarize(
+        collisions,
+        [*_STRETCH, "item", "item_words", nearby],
+        low="min(cell - offset)",
+        high=f"max(cell - offset) + {CELL_WORDS}",
+    )
+    # Edits shift a copy's ends, and a window may collide although it is partly beside the copy.
+    slack = f"item_words * {rules.max_edit_percent} div 100 + least(item_words, {MAX_WORDS}) div 2"
+    placed = derive(seeds, start=f"greatest(low - ({slack}), 0)")
+    n_words = f"greatest(high + item_words + {slack} - start, 0) AS n_words"
+    return placed.selectExpr(*_STRETCH, "item", "start", n_words)
+
+
+def _matches(docs: DataFrame, index: ItemIndex, rules: LeakRules) -> DataFrame:
+    suspects = stash(find_suspects(docs, index))
+    stretches = summarize(suspects, _STRETCH, words="first(words)", n_rows="count(*)")
+    patterns = per_key(index.items, "item", pattern=F.first("pattern"))
+    seeds = find_seeds(suspects, index, rules).join(patterns, "item")
+    candidates = seeds.join(stretches, _STRETCH).selectExpr(
+        "document",
+        "n_rows",
+        "item",
+        "pattern",
+        "first_word + start AS first_word",
+        "slice(words, int(start) + 1, int(n_words)) AS words",
     )
-    return reduce(DataFrame.union, passes)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The different items, in at least one block; a block exceeds its size by less than an item."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    block, size = [], 0
-    for item in items.toLocalIterator(prefetchPartitions=True):
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text.encode()) + 1
-    yield block
-
-
-def _search(index: Broadcast, batches: Batches) -> Batches:
-    for batch in sliced(batches, "text"):
-        if matches := index.value.search(batch["text"]):
-            texts, *columns = (pa.array(each, pa.int64()) for each in zip(*matches, strict=True))
-            documents = batch["document"].take(texts)
-            yield pa.record_batch([documents, *columns], ["document", *_MATCH_COLUMNS])
+    matches = map_batches(candidates, partial(_verify, rules), _MATCH_TYPE)
+    return matches.join(index.items.select("item", "item_id"), "item")
+
+
+def _scan(shared: Broadcast, batches: Batches) -> Batches:
+    screen, hashes, first_word = shared.value, np.empty(0, np.uint64), 0
+    for batch in batches:
+        for segment in segments(batch["text"]):
+            words = plain_words(segment.texts)
+            if segment.first_word:
+                passed = max(len(hashes) - screen.longest_copy, 0)
+                hashes, first_word = np.append(hashes[passed:], words.hashes()), first_word + passed
+                offsets = np.array([0, len(hashes)])
+            else:
+                hashes, first_word, offsets = words.hashes(), 0, words.offsets
+            hits = screen.hits(hashes, offsets)
+            stretches = {
+                "document": batch["document"][segment.rows],
+                "first_word": np.full(len(hits), first_word),
+                "words": ragged.to_lists(hashes.view(np.int64), offsets),
+                "hits": hits,
+            }
+            yield pa.record_batch(stretches).filter(hits.value_lengths().cast(pa.bool_()))
+
+
+def _verify(rules: LeakRules, batches: Batches) -> Batches:
+    for batch in batches:
+        patterns = ragged.from_lists(batch["pattern"], np.uint64)
+        texts, sizes = ragged.from_lists(batch["words"], np.uint64), np.diff(patterns[1])
+        found, edits, start, end = matches_within(patterns, texts, rules.edits_allowed(sizes))
+        origin = batch["first_word"].to_numpy()[found]
+        carried = {name: batch[name].take(found) for name in ("document", "n_rows", "item")}
+        span = {"first_word": origin + start, "end_word": origin + end}
+        yield pa.record_batch({**carried, "edits": edits, **span, "item_words": sizes[found]})

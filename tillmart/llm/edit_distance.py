@@ -1,11 +1,11 @@
 """Edit distance between word sequences: a locality-sensitive hash for it, and the exact search."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 
-from tillmart.llm.words import mixed
+from tillmart.llm.words import gram_hashes, mixed
 
 MAX_WORDS = 64
 _STEPS_PER_WORD = 2
@@ -13,6 +13,9 @@ _TABLES_PER_WALK = 8
 _SAMPLES_PER_TABLE = 3
 _WALKS_ADDED = 4
 _TRIALS = 1000
+_PAIRS_AT_ONCE = 1024
+
+type Ragged = tuple[np.ndarray, np.ndarray]
 
 
 class WalkHasher:
@@ -76,28 +79,85 @@ def _edited(words: list[int], edits: int, random: np.random.Generator) -> list[i
     return (words + fresh)[:length]
 
 
+def matches_within(patterns: Ragged, texts: Ragged, allowed: np.ndarray) -> np.ndarray:
+    """``best_match`` for many pairs of word hashes and their offsets, where it is ``allowed``.
+
+    Returns four rows: the numbers of the pairs that match, their edits, starts and ends. Patterns
+    that fit a machine word are searched many in step, and longer ones singly.
+    """
+    sizes = np.diff(patterns[1])
+    found = np.stack([np.arange(len(sizes)), allowed + 1, sizes, sizes])
+    short = np.flatnonzero(sizes <= MAX_WORDS)
+    for first in range(0, len(short), _PAIRS_AT_ONCE):
+        pairs = short[first : first + _PAIRS_AT_ONCE]
+        found[1:, pairs] = _short_matches(patterns, texts, pairs)
+    for pair in np.flatnonzero(sizes > MAX_WORDS):
+        pattern, text = (values[at[pair] : at[pair + 1]] for values, at in (patterns, texts))
+        # An edit spoils at most two of the pattern's pairs of neighbouring words.
+        lost = np.isin(gram_hashes(pattern, 2), gram_hashes(text, 2), invert=True).sum()
+        if lost <= 2 * allowed[pair]:
+            found[1:, pair] = best_match(pattern.tolist(), text.tolist())
+    return found.compress(found[1] <= allowed, axis=1)
+
+
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int, int]:
-    """The fewest edits that turn some span of ``text`` into ``pattern``, and that span."""
+    """The fewest edits that turn some span of ``text`` into ``pattern``, and that span.
+
+    Of spans that tie it is the one that ends first, and then the shortest.
+    """
     edits, end = _best_end(pattern, text)
-    _, length = _best_end(pattern[::-1], text[:end][::-1])
+    _, length = _best_end(pattern[::-1], text[:end][::-1][: len(pattern) + edits])
     return edits, end - length, end
 
 
 def _best_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
-    """Myers's bit-parallel search: a column of the edit table is held as its rises and falls."""
     places: dict[int, int] = {}
     for place, word in enumerate(pattern):
         places[word] = places.get(word, 0) | 1 << place
-    last = len(pattern) - 1
+    distances = _distances(len(pattern), (places.get(word, 0) for word in text))
+    return min((edits, end) for end, edits in enumerate(distances))
+
+
+def _short_matches(patterns: Ragged, texts: Ragged, pairs: np.ndarray) -> list[np.ndarray]:
+    (words, bounds), (others, edges) = patterns, texts
+    first, sizes = bounds[pairs], bounds[pairs + 1] - bounds[pairs]
+    origin, lengths = edges[pairs], edges[pairs + 1] - edges[pairs]
+
+    def best_ends(own: np.ndarray, other: np.ndarray, reach: np.ndarray, step: int) -> Ragged:
+        # The two paddings differ, so they never match.
+        rows = _padded(words, own, sizes, step * np.arange(MAX_WORDS), 0)
+        columns = _padded(others, other, reach, step * np.arange(reach.max()), 1).T
+        masks = (np.packbits(rows == each[:, None], bitorder="little") for each in columns)
+        table = _distances(sizes.astype(np.uint64), (mask.view("<u8") for mask in masks))
+        distances = np.array(list(table), np.int64)
+        return distances.min(axis=0), distances.argmin(axis=0)
+
+    edits, ends = best_ends(first, origin, lengths, 1)
+    _, spans = best_ends(first + sizes - 1, origin + ends - 1, np.minimum(ends, sizes + edits), -1)
+    return [edits, ends - spans, ends]
+
+
+def _padded(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: np.ndarray, padding: int
+) -> np.ndarray:
+    taken = values.take(starts[:, None] + steps, mode="clip")
+    return np.where(np.abs(steps) < lengths[:, None], taken, np.uint64(padding))
+
+
+def _distances[T: (int, np.ndarray)](size: T, matches: Iterable[T]) -> Iterator[T]:
+    """Myers's bit-parallel search: the distance to the best span that ends at each place of a text.
+
+    ``matches`` has a mask per text word of its places in a pattern of ``size`` words. A column of
+    the edit table is held as its rises and falls, in Python integers or in arrays of 64 bits.
+    """
+    last = size - 1
     rises = column = (2 << last) - 1
-    falls, edits = 0, len(pattern)
-    best = edits, 0
-    for end, word in enumerate(text, 1):
-        equal = places.get(word, 0) | falls
+    falls, edits = 0, size
+    yield edits
+    for match in matches:
+        equal = match | falls
         level = (((equal & rises) + rises) ^ rises) | equal
         gains, losses = (falls | ~(level | rises)) & column, rises & level
-        edits += (gains >> last) - (losses >> last)
+        edits = edits + (gains >> last) - (losses >> last)
         rises, falls = (losses << 1 | ~(level | gains << 1)) & column, gains << 1 & level & column
-        if edits < best[0]:
-            best = edits, end
-    return best
+        yield edits

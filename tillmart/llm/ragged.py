@@ -65,6 +65,12 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def from_lists(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of an Arrow column of lists, seen as ``dtype``, and their offsets."""
+    lengths = column.value_lengths().fill_null(0).to_numpy()
+    return column.flatten().to_numpy().view(dtype), offsets_of(lengths)
+
+
 def to_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """A ragged array as an Arrow column of its raw bytes; ``kind`` may make them strings."""
     bounds = pa.array(offsets * data.itemsize, pa.int32()).buffers()[1]
