@@ -6,10 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import in_any_order, prose, table
+from tillmart.llm.clues import marked_element, token_clues
 from tillmart.llm.extraction import best_region, extract_main_text, learn_weights
 from tillmart.llm.markup import scan
 from tillmart.llm.queries import page_texts
 
+TAGS = "<p </p> <script> <nav> <!-- <article> </article> <h1> <br>".split()
 MENU = "<ul>" + "<li><a href='/'>Home page</a>" * 6 + "</ul>"
 
 
@@ -22,6 +24,10 @@ def extracted(spark, weights, *htmls):
     return [row.text for row in sorted(found)]
 
 
+def spaced(text):
+    return " ".join(text.split())
+
+
 def site_page(seed, wrapper):
     """A made-up page whose teaser and replies carry no telling names, and its article's text."""
     title, first, second = (" ".join(prose(seed + n, n).split()) for n in (4, 30, 25))
@@ -45,10 +51,12 @@ def test_no_region_scores_higher(scores):
     assert sum(scores[start:end]) == max(sum(scores[a:b]) for a in ends for b in ends)
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'!-& a", "<p", "</p>", "<script>", "<nav>", "<!--"])))
-@settings(deadline=None)
+@given(st.lists(st.sampled_from([*"<>/=\"'!-& a", *TAGS])))
+@settings(deadline=None, max_examples=500)
 def test_any_markup_can_be_scanned(parts):
-    assert all(token.tag or token.text for token in scan("".join(parts)))
+    page = scan("".join(parts))
+    assert all(token.tag or token.text for token in page.tokens)
+    assert len(list(token_clues(page, marked_element(page, ["article"])))) == len(page.tokens)
 
 
 def test_weights_learned_from_labelled_pages_carry_over_to_unlabelled_ones(spark, first_guesses):
@@ -56,7 +64,76 @@ def test_weights_learned_from_labelled_pages_carry_over_to_unlabelled_ones(spark
     htmls, expected = zip(*(site_page(seed, "div") for seed in range(500, 520)), strict=True)
     assert extracted(spark, weights, *htmls) == list(expected)
     assert extracted(spark, first_guesses, *htmls) != list(expected)
-    assert all((weights.of(t.element, t.tag) < 0) == bool(t.tag) for t in scan(htmls[0]))
+    page = scan(htmls[0])
+    for token, clues in zip(page.tokens, token_clues(page, None), strict=True):
+        score = weights.score(*clues, is_tag=bool(token.tag))
+        assert score is None or (score < 0) == bool(token.tag)
+
+
+@pytest.mark.parametrize("title", ["", "A title"])
+def test_no_class_word_costs_an_article_and_nothing_around_it_gets_in(
+    spark, corpus_folder, first_guesses, title
+):
+    first, second, other = (spaced(prose(seed, 100)) for seed in (1, 2, 3))
+    body = f"{title and f'<h1>{title}</h1>'}<p>{first}</p><p>{second}</p>"
+    sections = f"<section id=related-work><h2 id=market-share>{second}</h2></section>"
+    layouts = [
+        f'<article id="best-cookie-recipe">{body}</article>',
+        f'<article class="post comments-allowed">{body}</article>',
+        f'<div class="page fixed-header"><article>{body}</article></div>',
+        f'<div class="ad-free"><article>{body}</article></div>',
+        f"<div class=sidebar><form><article class=ad>{body}</article></form></div>",
+        f"<article>{body.replace(f'<p>{second}</p>', sections)}</article>",
+        f"<article>{body.replace('</p><p>', '</p><p class=market-share>')}</article>",
+        f"<article>{body.replace('<p>', '<div class=sponsored><p>', 1)}</article>",
+        f'<article>{body}</article><div class="replies"><p>{other}</p></div>',
+        f'<article>{body}</article><div class="meinungen"><p>{other}</p></div>',
+        f"<div class=cookieBanner>{other}</div><article>{body}</article>"
+        f"<ol class=commentlist><li>{other}</ol><div class=siteFooter>{other}</div>",
+    ]
+    # Where names tell, the article needs no mark.
+    unmarked = [layouts[at].replace("article", "div") for at in (1, 3, 5, 8, 10)]
+    htmls = [f"<nav>{MENU}</nav>{each}<footer>Imprint</footer>" for each in layouts + unmarked]
+    learned = learn_weights(spark.read.parquet(f"{corpus_folder}/pages.parquet"))
+    for weights in (learned, first_guesses):
+        texts = extracted(spark, weights, *htmls)
+        assert texts == [f"{title} {first} {second}".strip()] * len(htmls)
+
+
+def boxed_page(seed, layout):
+    """A made-up page in one of five layouts, and its text. Its "notice" is part of the article."""
+    title, first, note, last = (spaced(prose(seed + n, n)) for n in (4, 30, 12, 25))
+    story = f"<h1>{title}</h1><p>{first}<div class=notice>{note}</div><p>{last} <a>Home page</a></p>"
+    a, b = f"<p>{prose(-seed, 70)}</p>", f"<p>{prose(-seed - 99, 90)}</p>"
+    html = [
+        f"<div class=teaser>{a}</div><div class=story>{story}</div><div id=talk>{b}</div>",
+        f"<div class=wrap><div class=text>{story}</div><div class=talk-list>{a}{b}</div></div>",
+        f"<table><td class=teaserBox>{a}<td>{story}<div class=offers>{b}</div></table>",
+        f"<section id=Talk7>{b}</section><section class=unseen>{story}</section>",
+        f"<ul class='wide teaser'><li>{a}</ul>{story.replace('<div', f'<div id=offers>{b}</div><div')}",
+    ][layout]
+    return f"<nav>{MENU}</nav>{html}", f"{title} {first} {note} {last} Home page"
+
+
+def test_labels_teach_class_words_that_carry_over_to_unseen_layouts(spark, first_guesses):
+    known = [(seed, *boxed_page(seed, seed % 3)) for seed in range(60)]
+    labels = table(spark, [(0, None), (None, "x"), *(row[::2] for row in known)], "page_id")
+    weights = learn_weights(pages(spark, known), labels=labels)
+    unseen = [boxed_page(seed, 3 + seed % 2) for seed in range(500, 520)]
+    htmls, expected = zip(*unseen, strict=True)
+    assert extracted(spark, weights, *htmls) == list(expected)
+    assert not set(extracted(spark, first_guesses, *htmls)) & set(expected)
+    assert weights.log_odds(frozenset(["name=talk"])) < -4
+
+
+def test_a_marked_teaser_or_comment_is_not_taken_for_the_article(spark, first_guesses):
+    text = spaced(prose(1, 60))
+    story = f"<div><h1>A title</h1><p>{text}</div>"
+    htmls = [
+        f"{story}<section id=comments><article>{prose(2, 200)}</article></section>",
+        f"<aside><article>{prose(3, 20)}</article></aside><main>{story}</main>",
+    ]
+    assert extracted(spark, first_guesses, *htmls) == [f"A title {text}"] * 2
 
 
 def test_furniture_goes_and_text_is_decoded_and_spaced(spark, first_guesses):

@@ -1,11 +1,14 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
-Labelled pages show how often each kind of token is part of the content. A word scores that
-probability, and a tag its logarithm: words gain, tags cost, and a tag seldom seen within content
-costs most. One linear scan then finds the stretch of the page with the best total.
+Every token has clues, such as the words in the classes around it, and labelled pages give each clue
+a weight. Their sum is the log-odds that the token is content. A word scores that probability, and a
+tag its logarithm: words gain, tags cost, and a tag seldom seen within content costs most. One linear
+scan then finds the stretch of the page with the best total.
 """
 
 import math
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -16,55 +19,75 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.markup import INLINE, Element, Token, scan
+from tillmart.llm import ragged
+from tillmart.llm.clues import Clues, first_guess, marked_element, token_clues
+from tillmart.llm.markup import INLINE, Element, Page, Token, scan
 from tillmart.llm.tasks import Batches, map_batches, over_texts
 
-_SLOTS = 2**16
+_SLOTS = 2**17
 # However rare a tag is within content, a few words make up for it.
 _LEAST_TAG_PROBABILITY = 0.02
-# Elements that divide a page into regions, as against those that structure a text.
-_LAYOUT = frozenset("article body div head html main section".split())
+# Weights are corrected until the labelled tokens have these log-odds of what they are.
+_MARGIN = 4.0
+_STEPS = 300
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """``counts[slot]`` holds how often a kind of token was outside and inside content."""
+    """The learned ``corrections`` to the first guesses, by the hash of the clue."""
 
-    counts: np.ndarray
+    corrections: np.ndarray
+    markers: tuple[str, ...]
 
-    def of(self, element: Element, tag: str) -> float:
-        """The score of a tag of ``element``, or without ``tag``, of a word in it."""
-        probability = _prior(element, tag)
-        for slot in _slots(element, tag):
-            outside, inside = self.counts[slot].tolist()
-            probability = (inside + probability) / (inside + outside + 1)
-        return math.log(max(probability, _LEAST_TAG_PROBABILITY)) if tag else probability
+    def log_odds(self, clues: Clues) -> float:
+        """The total weight of ``clues``, such as "name=sidebar" or "tag=div"."""
+        return first_guess(clues) + float(self.corrections[_slots(clues)].sum())
+
+    def score(self, setting: Clues, form: Clues, is_tag: bool) -> float | None:
+        """A tag's or a word's score; None in a setting whose weights say that it is no content."""
+        if (log_odds := self.log_odds(setting)) < 0:
+            return None
+        probability = 1 / (1 + math.exp(-max(log_odds + self.log_odds(form), -30)))
+        return math.log(max(probability, _LEAST_TAG_PROBABILITY)) if is_tag else probability
 
 
 def learn_weights(
-    pages: DataFrame, markers: tuple[str, ...] = ("article", "main"), sample_pages: int = 10_000
+    pages: DataFrame,
+    markers: tuple[str, ...] = ("article", "main"),
+    sample_pages: int = 10_000,
+    labels: DataFrame | None = None,
 ) -> TokenWeights:
-    """Learn from pages whose ``html`` labels its content by an element, class or id in ``markers``.
+    """Learn from about ``sample_pages`` labelled pages, picked by a hash of their ``html``.
 
-    The first marker that a page has counts, and pages with none teach nothing. About
-    ``sample_pages`` pages are read, picked by a hash. Without labelled pages the weights are fixed
-    first guesses.
+    ``labels`` (page_id, text) gives pages their true main text, and can overturn any first guess.
+    Without it, a page labels itself by an element, class or id in ``markers``: nothing outside that
+    is content, and all inside is, but for boxes that look like furniture, which stay unlabelled.
+    Pages with a null label or html teach nothing. Without labelled pages the first guesses stand.
     """
-    draw = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1)))
-    sample = pages.select("html").where(draw < sample_pages).dropna().distinct()
-    tallies = map_batches(sample, partial(_tally, markers), "cell long, count long")
-    totals = tallies.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((_SLOTS, 2), np.float32)
-    counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return TokenWeights(counts)
+    if labels is None:
+        labelled = pages.select("html", F.lit(None).cast("string").alias("text"))
+    else:
+        known = labels.select("page_id", "text").dropna().distinct()
+        labelled = pages.select("page_id", "html").join(known, "page_id").drop("page_id")
+    draw = F.pmod(F.xxhash64("html"), F.lit(max(labelled.count(), 1)))
+    sample = labelled.where(draw < sample_pages).dropna(subset="html").distinct()
+    examples = map_batches(
+        sample,
+        partial(_examples, markers),
+        "slots array<int>, guess double, is_content boolean, weight long",
+    )
+    merged = examples.groupBy("slots", "guess", "is_content").agg(F.sum("weight").alias("weight"))
+    in_order = merged.withColumn("draw", F.xxhash64("*")).toArrow().sort_by("draw")
+    return TokenWeights(_fit(in_order), markers)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """A row per row of ``pages``: page_id, url and the ``text`` of its best region.
 
-    Adverts, forms and other furniture within the region are left out. White space becomes single
-    spaces, and one space joins blocks. The text is empty for a null or empty page and for one with
-    nothing but furniture; of regions that tie, the first wins.
+    Boxes within the region that the weights take for adverts, forms or the like are left out. White
+    space becomes single spaces, and one space joins blocks. The text is empty for a null or empty
+    page and for one with nothing but furniture; of regions that tie, the first wins. A page of any
+    length is read whole. No other column is read, and no pages give no rows.
     """
     text = over_texts(partial(_main_texts, weights), "string", "html")
     return pages.select("page_id", "url", text.alias("text"))
@@ -82,69 +105,109 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _main_texts(weights: TokenWeights, pages: pa.Array) -> pa.Array:
-    weight = lru_cache(maxsize=None)(weights.of)
-    texts = []
-    for html in pages.to_pylist():
-        tokens = scan(html or "")
-        start, end = best_region(weight(each.element, each.tag) * _size(each) for each in tokens)
+def _main_texts(weights: TokenWeights, htmls: pa.Array) -> pa.Array:
+    score_of, texts = lru_cache(maxsize=None)(weights.score), []
+    for html in htmls.to_pylist():
+        page, tokens, scores = scan(html or ""), [], []
+        clues = token_clues(page, marked_element(page, weights.markers))
+        for token, (setting, form) in zip(page.tokens, clues, strict=True):
+            if (score := score_of(setting, form, bool(token.tag))) is not None:
+                tokens.append(token)
+                scores.append(score if token.tag else score * token.n_words)
+        start, end = best_region(scores)
         texts.append(" ".join("".join(map(_shown, tokens[start:end])).split()))
     return pa.array(texts, pa.string())
 
 
-def _size(token: Token) -> int:
-    return 1 if token.tag else len(token.text.split())
-
-
 def _shown(token: Token) -> str:
-    if token.tag:
-        return "" if token.element.name in INLINE else " "
-    return "" if token.element.in_furniture else token.text
-
-
-def _prior(element: Element, tag: str) -> float:
-    """A first guess at the probability that a token is part of the content."""
-    if not tag:
-        return 1e-6 if element.in_furniture else 0.3 if element.in_link else 0.9
-    if element.in_furniture or element.name in _LAYOUT:
-        return 0.3
-    return 0.7 if element.name in ("a", "li") else 0.95
+    return " " if token.tag and token.element.name not in INLINE else token.text
 
 
 @lru_cache(maxsize=4096)
-def _slots(element: Element, tag: str) -> tuple[int, int]:
-    """Where a token is counted: with its kind, and more narrowly with its kind and styling."""
-    kind = f"{tag}|{'' if tag else element.block}|{element.in_link}|{element.in_furniture}"
-    broad = xxhash.xxh64_intdigest(kind.encode())
-    narrow = xxhash.xxh64_intdigest(element.styling.encode(), seed=broad)
-    return broad % (_SLOTS // 2), _SLOTS // 2 + narrow % (_SLOTS // 2)
-
-
-def _tally(markers: tuple[str, ...], batches: Batches) -> Batches:
-    counts = np.zeros((_SLOTS, 2), np.int64)
-    for html in (html.as_py() for batch in batches for html in batch["html"]):
-        for token, is_content in _labelled(scan(html), markers):
-            for slot in _slots(token.element, token.tag):
-                counts[slot, int(is_content)] += _size(token)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
-
-
-def _labelled(tokens: list[Token], markers: tuple[str, ...]) -> Iterator[tuple[Token, bool]]:
-    """Words are content within a marked element, and tags between its first and last words."""
-    for marker in markers:
-        if content := _words_within(tokens, marker):
-            first, last = min(content), max(content)
-            for place, token in enumerate(tokens):
-                yield token, first < place < last if token.tag else place in content
-            return
-
-
-def _words_within(tokens: list[Token], marker: str) -> set[int]:
-    depth, places = 0, set()
-    for place, (element, tag, text) in enumerate(tokens):
-        if tag and marker in element.names:
-            depth += -1 if tag.startswith("/") else 1
-        elif depth > 0 and text.strip() and not element.in_furniture:
-            places.add(place)
-    return places
+def _slots(clues: Clues) -> list[int]:
+    return sorted(xxhash.xxh64_intdigest(clue.encode()) % _SLOTS for clue in clues)
+
+
+def _examples(markers: tuple[str, ...], batches: Batches) -> Batches:
+    for batch in batches:
+        weights = Counter()
+        for html, text in zip(batch["html"], batch["text"], strict=True):
+            seen = Counter(_page_examples(scan(html.as_py()), text.as_py(), markers))
+            # What one page repeats counts by its logarithm, so that a long page cannot rule.
+            weights.update({example: count.bit_length() for example, count in seen.items()})
+        if weights:
+            clues, labels = zip(*weights, strict=True)
+            yield pa.record_batch(
+                {
+                    "slots": pa.array(map(_slots, clues), pa.list_(pa.int32())),
+                    "guess": list(map(first_guess, clues)),
+                    "is_content": labels,
+                    "weight": list(weights.values()),
+                }
+            )
+
+
+def _page_examples(
+    page: Page, text: str | None, markers: tuple[str, ...]
+) -> Iterator[tuple[Clues, bool]]:
+    """Each labelled token's clues, and whether it is content."""
+    marked = marked_element(page, markers)
+    labels = _labels_by_mark(page, marked) if text is None else _labels_by_text(page, text)
+    labels |= _tag_labels(page, sorted(place for place in labels if labels[place]))
+    # The mark alone would explain the labels, so the page is also shown as if it had none.
+    for mark in {marked, None} if marked or text is not None else ():
+        for place, (setting, form) in enumerate(token_clues(page, mark)):
+            if place in labels:
+                yield setting | form, labels[place]
+            if labels.get(place):
+                yield setting, True
+
+
+def _tag_labels(page: Page, content: list[int]) -> dict[int, bool]:
+    """A tag is content next to the ``content`` words and between them, unless it is boxed off."""
+    labels, worded = {}, {page.tokens[place].element for place in content}
+    for place, (element, tag, *_) in enumerate(page.tokens):
+        if not tag:
+            continue
+        if not 0 < bisect(content, place) < len(content):
+            labels[place] = element in worded or element.parent in worded
+        elif bisect(content, element.parent.first - 1) < bisect(content, element.parent.end - 1):
+            labels[place] = True
+    return labels
+
+
+def _labels_by_mark(page: Page, marked: Element | None) -> dict[int, bool]:
+    labels = {}
+    for place, (setting, _) in enumerate(token_clues(page, marked) if marked else ()):
+        is_inside = marked.first <= place < marked.end
+        if page.tokens[place].n_words and not (is_inside and first_guess(setting) < 0):
+            labels[place] = is_inside
+    return labels
+
+
+def _labels_by_text(page: Page, text: str) -> dict[int, bool]:
+    """Runs of words claim their stretch of the true text, the longest and those near it first."""
+    runs = {at: "".join(token.text.split()) for at, token in enumerate(page.tokens) if token.n_words}
+    unclaimed, labels = "".join(text.split()), {}
+    longest = max(runs, key=lambda place: len(runs[place]) * (runs[place] in unclaimed), default=0)
+    for place in sorted(runs, key=lambda place: (-len(runs[place]), abs(place - longest))):
+        labels[place] = runs[place] in unclaimed
+        unclaimed = unclaimed.replace(runs[place], " ", 1)
+    return labels
+
+
+def _fit(examples: pa.Table) -> np.ndarray:
+    """The corrections of least squared hinge loss plus squared size, by scaled gradient descent."""
+    slots, offsets = ragged.from_lists(examples["slots"].combine_chunks(), np.int32)
+    used, slots = np.unique(slots, return_inverse=True)
+    guesses, weights = examples["guess"].to_numpy(), examples["weight"].to_numpy()
+    signs = np.where(examples["is_content"].to_numpy(), 1.0, -1.0)
+    owners, found = ragged.owners_of(np.diff(offsets)), np.zeros(len(used))
+    curvature = 1 + np.bincount(slots, (weights * np.diff(offsets))[owners])
+    for _ in range(_STEPS):
+        log_odds = guesses + ragged.sums(found[slots], offsets, np.float64)
+        pull = weights * signs * np.maximum(_MARGIN - signs * log_odds, 0)
+        found += (np.bincount(slots, pull[owners]) - found) / curvature
+    corrections = np.zeros(_SLOTS, np.float32)
+    corrections[used] = found
+    return corrections

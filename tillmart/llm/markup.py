@@ -1,10 +1,10 @@
-"""A forgiving scan of HTML into tags and runs of text, each with the context it stands in."""
+"""A forgiving scan of HTML into tags and runs of text, each with the element it belongs to."""
 
 import re
 from collections import Counter
-from functools import lru_cache
+from dataclasses import dataclass, field
 from html import unescape
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 # Element names of HTML, by how they lay out or hide their contents.
 INLINE = frozenset(
@@ -15,51 +15,32 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("iframe noembed noframes noscript script style template textarea title".split())
 _CLOSED_BY_A_SIBLING = frozenset("dd dt li option td th tr".split())
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_ELEMENTS = frozenset(
-    "aside button dialog footer form header menu nav select svg".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar sponsor sponsored "
-    "subscribe".split()
-)
-# A class such as "has-sidebar" describes the page, not the element that bears it.
-_DESCRIPTION = re.compile(r"^(category|has|no|tag|with|without)-|-(open|closed|enabled|disabled)$")
-# Some sites also put these on a wrapper around the whole page, which then holds the main heading.
-_ALSO_ON_WRAPPERS = frozenset(["form", "sidebar"])
-
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""")
+_NAMING = re.compile(r"""(?<![\w-])(?i:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 _END_OF = {name: re.compile(rf"</{name}(?![\w-])[^>]*>?|\Z", re.IGNORECASE) for name in _UNSEEN}
 
 
-class Element(NamedTuple):
-    """An open element, and what it inherits from those around it.
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element, whose tags and contents are the tokens from ``first`` up to ``end``.
 
-    ``names`` are its own name, classes, id and role. ``block`` is the nearest block's name, and
-    ``styling`` the classes, id and role of the nearest element that has any, without digits.
-    ``marks`` are the signs of furniture on it and around it.
+    ``labels`` are its classes, id and role, and "hidden" if it is. ``block`` is the name of the
+    nearest block at or around it.
     """
 
     name: str
-    names: frozenset[str]
+    labels: tuple[str, ...]
+    parent: Self | None = field(repr=False)
     block: str
-    styling: str
     in_link: bool
-    marks: frozenset[str]
-
-    @property
-    def in_furniture(self) -> bool:
-        """Whether it is, or lies in, a menu, advert, form or the like."""
-        return bool(self.marks)
+    first: int
+    end: int
 
 
 class Token(NamedTuple):
@@ -67,74 +48,81 @@ class Token(NamedTuple):
 
     element: Element
     tag: str
-    text: str
+    text: str = ""
+    n_words: int = 0
 
 
-_ROOT = Element("", frozenset(), "body", "", False, frozenset())
+class Page(NamedTuple):
+    """The ``tokens`` of a page, and its ``elements`` as they open, all within a nameless ``root``."""
 
+    root: Element
+    elements: list[Element]
+    tokens: list[Token]
 
-def scan(html: str) -> list[Token]:
-    """The visible text and the tags of a page, in order, with character references decoded.
 
-    Comments, scripts and styles are passed over, as are tags within furniture. An end tag closes
-    whatever was left open inside its element, and is ignored if that is not open.
-    """
-    page = _Page(html, wrappers=set())
-    return (_Page(html, page.wrappers) if page.wrappers else page).tokens
+def scan(html: str) -> Page:
+    """The text and the tags of a page, in order, with character references decoded.
 
+    Comments, scripts and styles are passed over. An end tag closes whatever was left open inside its
+    element, and is ignored if that is not open.
+    """
+    scanner, position = _Scanner(), 0
+    while found := _TAG.search(html, position):
+        scanner.add_text(html[position : found.start()])
+        position = found.end()
+        slash, name, attributes = found.groups("")
+        name = name.lower()
+        if slash:
+            scanner.close(name)
+        elif name in _UNSEEN and not attributes.endswith("/"):
+            position = _END_OF[name].search(html, position).end()
+        elif name:
+            scanner.open(name, attributes)
+    scanner.add_text(html[position:])
+    return scanner.finish()
+
+
+class _Scanner:
+    """The page so far, and the elements that are still open."""
+
+    def __init__(self) -> None:
+        self._tokens: list[Token] = []
+        self._elements: list[Element] = []
+        self._stack = [Element("", (), None, "body", False, 0, 0)]
+        self._depths: Counter[str] = Counter()
 
-class _Page:
-    """One pass over a page. ``wrappers`` are elements found to be no furniture after all."""
+    def add_text(self, text: str) -> None:
+        if text := _decoded(text):
+            self._tokens.append(Token(self._stack[-1], "", text, len(text.split())))
 
-    def __init__(self, html: str, wrappers: set[frozenset[str]]) -> None:
-        self.tokens: list[Token] = []
-        self.wrappers = wrappers
-        self._stack = [_ROOT]
-        self._depths: Counter[str] = Counter()
-        position = 0
-        while found := _TAG.search(html, position):
-            self._add_text(html[position : found.start()])
-            position = found.end()
-            slash, name, attributes = found.groups("")
-            name = name.lower()
-            if slash:
-                self._close(name)
-            elif name in _UNSEEN and not attributes.endswith("/"):
-                position = _END_OF[name].search(html, position).end()
-            elif name:
-                self._open(name, attributes)
-        self._add_text(html[position:])
-
-    def _add_text(self, text: str) -> None:
-        if text:
-            self.tokens.append(Token(self._stack[-1], "", _decoded(text)))
-
-    def _open(self, name: str, attributes: str) -> None:
+    def open(self, name: str, attributes: str) -> None:
         block = self._stack[-1].block
         ends_paragraph = block == "p" and name not in INLINE and name not in _VOID
         if ends_paragraph or (block == name and name in _CLOSED_BY_A_SIBLING):
-            self._close(block)
-        parent = self._stack[-1]
-        element = _child(parent, name, _naming(attributes), self._depths["article"] > 0)
-        if element.names in self.wrappers:
-            element = element._replace(marks=parent.marks)
-        if name == "h1" and parent.marks and parent.marks <= _ALSO_ON_WRAPPERS:
-            self.wrappers.add(next(each.names for each in self._stack if each.marks))
-        if not (parent.in_furniture and element.in_furniture):
-            self.tokens.append(Token(element, name, ""))
+            self.close(block)
+        parent, place = self._stack[-1], len(self._tokens)
+        block, in_link = parent.block if name in INLINE else name, parent.in_link or name == "a"
+        element = Element(name, _labels(attributes), parent, block, in_link, place, place + 1)
+        self._elements.append(element)
+        self._tokens.append(Token(element, name))
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self._stack.append(element)
             self._depths[name] += 1
 
-    def _close(self, name: str) -> None:
+    def close(self, name: str) -> None:
         if not self._depths[name] and name in ("br", "p"):
-            self._open("br", "")
+            self.open("br", "")
         remaining = self._depths[name] - 1
         while self._depths[name] > max(remaining, 0):
             element = self._stack.pop()
             self._depths[element.name] -= 1
-            if not (self._stack[-1].in_furniture and element.in_furniture):
-                self.tokens.append(Token(element, f"/{element.name}", ""))
+            self._tokens.append(Token(element, f"/{element.name}"))
+            element.end = len(self._tokens)
+
+    def finish(self) -> Page:
+        for element in self._stack:
+            element.end = len(self._tokens)
+        return Page(self._stack[0], self._elements, self._tokens)
 
 
 def _decoded(text: str) -> str:
@@ -145,28 +133,10 @@ def _decoded(text: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
-def _naming(attributes: str) -> str:
-    """An element's classes, id and role, and "hidden" if it is."""
+def _labels(attributes: str) -> tuple[str, ...]:
     if not attributes:
-        return ""
+        return ()
+    labels = " ".join(value.strip("\"'") for value in _NAMING.findall(attributes)).split()
     attributes = attributes.lower()
-    values = [value.strip("\"'") for value in _NAMING.findall(attributes)]
     maybe_hidden = "hidden" in attributes or "none" in attributes
-    return " ".join(values + ["hidden"] if maybe_hidden and _HIDDEN.search(attributes) else values)
-
-
-@lru_cache(maxsize=4096)
-def _child(parent: Element, name: str, naming: str, in_article: bool) -> Element:
-    labels = [label for label in naming.split() if not _DESCRIPTION.search(label)]
-    marks = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", " ".join(labels)))
-    marks |= (_FURNITURE_ELEMENTS & {name}) | ({"hidden"} & {*labels})
-    if in_article:
-        marks -= {"header"}  # An article's own header holds its title.
-    return Element(
-        name=name,
-        names=frozenset([name, *labels]),
-        block=parent.block if name in INLINE else name,
-        styling=re.sub(r"\d+", "", " ".join(labels)) or parent.styling,
-        in_link=parent.in_link or name == "a",
-        marks=frozenset() if name in ("html", "body", "main") else parent.marks | marks,
-    )
+    return (*labels, "hidden") if maybe_hidden and _HIDDEN.search(attributes) else tuple(labels)
