@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import numpy as np
@@ -70,7 +71,60 @@ def test_each_source_has_its_own_norm_which_copies_cannot_set(spark, block_rows)
     docs = numbered(spark, texts, lang=["xx"] * len(texts), source=sources)
     kept = drop_low_quality(docs, QualityRules(block_rows=block_rows))
     assert kept.dtypes == docs.dtypes
-    assert sorted(row.text for row in kept.collect()) == sorted([*plain, *loud, shouted(0)])
+    assert sorted(row.text for row in kept.collect()) == sorted([*plain, *loud])
+
+
+def test_a_small_source_or_language_is_held_to_the_norm_around_it(spark):
+    sources = [f"of {size}" for size in (1, 3, 6) for _ in range(size)]
+    rows = [
+        *((prose(seed, 200 + seed), "xx", "books", True) for seed in range(200)),
+        *((prose(-1 - n, 200), "xx", f"good {source}", True) for n, source in enumerate(sources)),
+        *((shouted(n), "xx", f"junk {source}", False) for n, source in enumerate(sources)),
+        (prose(300, 200).replace(" ", " # "), "xx", None, False),
+        (prose(301, 200).replace(" ", " # "), "alone", "books", False),
+        (prose(302, 200), None, "books", True),
+    ]
+    texts, langs, sources, expected = zip(*rows, strict=True)
+    assessed = assess_quality(numbered(spark, texts, lang=langs, source=sources))
+    assert tuple(row.kept for row in sorted(assessed.collect())) == expected
+
+
+def sentences(seed, n_capitals, n_stops):
+    """400 made-up words, of which so many have a capital and so many a full stop."""
+    words = re.findall("[a-z]+", prose(seed, 400))
+    words[:n_capitals] = map(str.title, words[:n_capitals])
+    return " ".join(word + "." * int(place < n_stops) for place, word in enumerate(words))
+
+
+def test_a_document_that_only_breaks_a_correlation_is_rejected(spark):
+    texts = [sentences(seed, 20 + seed % 60, 20 + seed % 60 + seed % 7) for seed in range(300)]
+    texts += [sentences(1, 35, 65), sentences(2, 65, 35)]
+    docs = numbered(spark, texts, lang=["xx"] * 302, source=["books"] * 302)
+    assert sorted(row.doc_id for row in assess_quality(docs).where("NOT kept").collect()) == [300, 301]
+
+
+@pytest.mark.parametrize(("block_rows", "tolerance"), [(1000, 1e-4), (200, 0.15)])
+def test_distances_are_those_from_one_plain_fit_of_the_whole_group(spark, block_rows, tolerance):
+    rng = np.random.default_rng(4)
+    counts = rng.multivariate_normal([100, 120], [[400, 360], [360, 400]], 600).astype(int)
+    texts = [sentences(seed, *pair) for seed, pair in enumerate(np.unique(counts, axis=0))]
+    features = ("n_capital_words", 0), ("n_marked_words", 0)
+    nothing = [None] * len(texts)
+    docs = numbered(spark, texts, lang=nothing, source=nothing)
+    rules = QualityRules(features=features, block_rows=block_rows, trusted_rows=0)
+    found = assess_quality(docs, rules).toPandas()
+    vectors = found[["n_capital_words", "n_marked_words"]].to_numpy() * 1e4
+    _, center, scatter = robust_moments(vectors, 0.75)
+    squares = np.einsum("ij,jk,ik->i", vectors - center, np.linalg.inv(scatter), vectors - center)
+    assert found.distance.to_numpy() == pytest.approx(squares**0.5, rel=tolerance, abs=tolerance)
+
+
+def test_a_text_of_several_megabytes_is_counted_as_a_whole(spark):
+    passage = prose(1, 30_000)
+    texts = ["\n".join(passage.replace("a", mark) for mark in "abcdé#EFGHIJK"), "y" * 3_000_000]
+    found = assess_quality(numbered(spark, texts, lang=["xx"] * 2, source=["books"] * 2))
+    counts = found.orderBy("doc_id").select(*statistics("")).collect()
+    assert [row.asDict() for row in counts] == list(map(statistics, texts))
 
 
 @pytest.mark.parametrize("texts", [[], ["too short"]])

@@ -1,9 +1,10 @@
 """Quality filtering: documents whose statistics are far from those of their language and source.
 
 Each language and source gets a minimum covariance determinant estimate, which junk cannot pull
-towards itself as it would a plain mean and covariance. A group's vectors are dealt at random into
-blocks of bounded size, every block is fitted in a task, and the blocks' moments are pooled. All
-vectors thus take part, and no task holds a whole source.
+towards itself as it would a plain mean and covariance. So does each language, and the corpus. A
+*cohort's* vectors are dealt at random into blocks of bounded size, every block is fitted in a task,
+and the blocks' moments are pooled. All vectors thus take part, and no task holds a whole source.
+Every fit is then pulled towards that of the cohort around it, the more so the smaller it is.
 """
 
 from dataclasses import dataclass
@@ -23,15 +24,22 @@ from tillmart.llm.text_statistics import STATISTICS, text_statistics
 from tillmart.operators.lookups import look_up
 from tillmart.sources.scratch import stash
 
-# Logarithms and square roots make the ratios roughly normal. Beside each stands its resolution,
-# the least spread that a fit assumes: in most sources nearly every document has no symbol at all.
+_LEAST_RELATIVE_SPREAD = 1e-6
+
+
+def _rate(count: str, size: str, least_count: int = 1) -> tuple[str, str]:
+    """A rate and its resolution. A count of none says only that the rate is below that of one."""
+    return f"sqrt({count} / ({size} + 1))", f"if({count} = 0, sqrt({least_count} / ({size} + 1)), 0)"
+
+
+# Logarithms and square roots make the ratios roughly normal.
 FEATURES = (
-    ("ln((word_chars + 1) / (n_words + 1))", 0.05),
-    ("sqrt(n_symbols / (word_chars + 1))", 0.04),
-    ("sqrt(n_non_letters / (word_chars + 1))", 0.05),
-    ("sqrt(n_capitals / (word_chars + 1))", 0.04),
-    ("sqrt(n_dup_lines / (n_lines + 1))", 0.13),
-    ("sqrt(n_repeat_words / (n_words + 1))", 0.12),
+    ("ln((word_chars + 1) / (n_words + 1))", "0"),
+    _rate("n_symbols", "word_chars"),
+    _rate("n_marked_words", "n_words"),
+    _rate("n_capital_words", "n_words"),
+    _rate("n_dup_lines", "n_lines"),
+    _rate("n_repeat_words", "n_words", least_count=6),
 )
 
 
@@ -39,17 +47,24 @@ FEATURES = (
 class QualityRules:
     """A text under ``min_words``, or with over ``max_repeat_percent`` repeated, fails outright.
 
-    A fit rests on the tightest ``support`` share of a group, and would keep a share ``coverage`` of
-    normal vectors. ``features`` pairs SQL over the text statistics with resolutions. A task fits
-    about ``block_rows`` vectors at a time.
+    A fit rests on the tightest ``support`` share of a cohort, and would keep a share ``coverage`` of
+    normal vectors. Rates over fewer than ``steady_words`` are noisier, and may lie further out.
+    ``features`` pairs SQL over the text statistics with SQL for its resolution, which is the spread
+    that a fit adds: without it, one symbol would be an outlier where most documents have none.
+
+    A cohort of ``trusted_rows`` different vectors is centred halfway to the one around it; one of
+    half that size follows that, and one of twice the size stands alone. A task fits about
+    ``block_rows`` vectors at a time.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
     coverage: float = 0.9999
-    features: tuple[tuple[str, float], ...] = FEATURES
+    features: tuple[tuple[str, str | float], ...] = FEATURES
     block_rows: int = 1000
+    steady_words: int = 150
+    trusted_rows: int = 16
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.support < 1 and 0 < self.coverage < 1):
@@ -60,8 +75,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """A row per row of ``docs``: doc_id, its statistics, base_failed, kept and ``distance``.
 
     The distance is Mahalanobis's, and null where the document failed outright, as null and empty
-    texts do. A null ``lang`` or ``source`` is a value like any other. Equal vectors count once in a
-    fit, so copies cannot make themselves the norm; a group too small to have a norm keeps all.
+    texts do; one exactly at the limit is kept. Texts of any length are counted whole. A null ``lang``
+    or ``source`` is a value like any other, and no further column is read. Equal vectors count once
+    in a fit, so copies cannot make themselves the norm. No documents give no rows.
     """
     measured = stash(_measured(docs, F.col("doc_id"), rules))
     judged = _judged(measured, _envelopes(measured, rules), rules)
@@ -69,7 +85,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns.
+    """The rows of ``docs`` that ``assess_quality`` keeps, with all columns of any name.
 
     The texts are measured twice, to fit and to judge, which saves shuffling them.
     """
@@ -80,7 +96,8 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     cohort = F.xxhash64(F.to_json(F.struct("lang", "source"))).alias("cohort")
-    counted = docs.select(carried, cohort, text_statistics("text").alias("counts"))
+    language = F.xxhash64(F.isnull("lang"), "lang").alias("language")
+    counted = docs.select(carried, cohort, language, text_statistics("text").alias("counts"))
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = counted.select("*", "counts.*").drop("counts")
@@ -88,18 +105,46 @@ def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFram
 
 
 def _coordinates(rules: QualityRules) -> list[Column]:
-    return [F.expr(feature).cast("double") / resolution for feature, resolution in rules.features]
+    return [F.expr(feature).cast("double") for feature, _ in rules.features]
 
 
 def _envelopes(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per cohort, the ``center`` and the flattened inverse covariance, its ``precision``."""
-    vector = F.array(*_coordinates(rules)).alias("vector")
-    vectors = stash(measured.where("NOT base_failed").select("cohort", vector).distinct())
-    sizes = vectors.groupBy("cohort").agg(F.ceil(F.count("*") / rules.block_rows).alias("blocks"))
-    block = F.xxhash64("cohort", F.pmod(F.xxhash64("vector"), "blocks")).alias("block")
-    dealt = look_up(vectors, sizes, "cohort").select(block, "cohort", "vector")
-    fits = map_batches(
-        dealt.repartition("block").sortWithinPartitions("block", "vector"),
+    """Per language and source, the ``center`` and the flat inverse covariance, its ``precision``."""
+    fits = stash(_fits(measured, rules))
+
+    def around(inner: DataFrame, level: str) -> DataFrame:
+        outer = fits.where(F.col("level") == level).selectExpr(
+            "cohort AS parent", "parent AS next_parent", f"fit AS {level}_fit"
+        )
+        joined = look_up(inner, outer, "parent").drop("parent")
+        return joined.withColumnRenamed("next_parent", "parent")
+
+    nested = around(around(fits.where("level = 'source'"), "language"), "corpus")
+    envelope = over_arrays(
+        partial(_pulled_envelopes, rules),
+        "center array<double>, precision array<double>",
+        "corpus_fit",
+        "language_fit",
+        "fit",
+    )
+    return stash(nested.select("cohort", envelope.alias("envelope")).select("cohort", "envelope.*"))
+
+
+def _fits(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per cohort of each level, its ``fit``: its size, mean and mean outer product, in one array."""
+    resolutions = (F.expr(f"double({resolution})") for _, resolution in rules.features)
+    vector = F.array(*_coordinates(rules), *resolutions).alias("vector")
+    cohorts = F.expr(
+        "stack(3, 'source', cohort, language, 'language', language, 0L, 'corpus', 0L, 0L)"
+    ).alias("level", "cohort", "parent")
+    vectors = stash(measured.where("NOT base_failed").select(cohorts, vector).distinct())
+    sizes = stash(vectors.groupBy("level", "cohort", "parent").count())
+    n_blocks = F.ceil(F.col("count") / rules.block_rows)
+    block = F.xxhash64("cohort", F.pmod(F.xxhash64("vector"), n_blocks)).alias("block")
+    dealt = look_up(vectors.select("cohort", "vector"), sizes.select("cohort", "count"), "cohort")
+    blocks = dealt.select(block, "cohort", "vector").repartition("block")
+    fitted = map_batches(
+        blocks.sortWithinPartitions("block", "vector"),
         partial(_fit_blocks, rules),
         "cohort long, inliers long, moments array<double>",
     )
@@ -107,31 +152,55 @@ def _envelopes(measured: DataFrame, rules: QualityRules) -> DataFrame:
     size = len(rules.features)
     weighted = (F.col("moments")[at] * F.col("inliers") for at in range(size + size * size))
     moments = F.array(*(F.sum(term) / F.sum("inliers") for term in weighted))
-    pooled = fits.groupBy("cohort").agg(moments.alias("moments"))
-    center = F.slice("moments", 1, size).alias("center")
-    precision = over_arrays(partial(_precisions, size), "array<double>", "moments")
-    return stash(pooled.select("cohort", center, precision.alias("precision")))
+    pooled = fitted.groupBy("cohort").agg(moments.alias("moments")).join(sizes, "cohort")
+    fit = F.array_prepend("moments", F.col("count").cast("double")).alias("fit")
+    return pooled.select("level", "cohort", "parent", fit)
 
 
 def _fit_blocks(rules: QualityRules, batches: Batches) -> Batches:
     """Per block, its inliers' mean followed by their mean outer product."""
     for batch in whole_groups(batches, "block", rules.block_rows):
-        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), 2, -1)
         starts = ragged.run_offsets(batch["block"].to_numpy())[:-1]
         inliers, moments = [], []
         for block in np.split(vectors, starts[1:]):
-            count, center, scatter = robust_moments(block, rules.support)
+            values, resolutions = block[:, 0], block[:, 1]
+            least = _LEAST_RELATIVE_SPREAD * np.maximum(np.abs(np.median(values, axis=0)), 1)
+            unit = np.sqrt((resolutions**2).mean(axis=0) + least**2)
+            count, center, scatter = robust_moments(values / unit, rules.support)
+            center, scatter = center * unit, regularized(scatter) * np.outer(unit, unit)
             inliers.append(count)
             moments.append(np.append(center, scatter + np.outer(center, center)))
         cohorts = batch["cohort"].take(starts)
         yield pa.record_batch({"cohort": cohorts, "inliers": inliers, "moments": moments})
 
 
-def _precisions(size: int, moments: pa.Array) -> pa.Array:
-    rows = moments.flatten().to_numpy().reshape(-1, size + 1, size)
-    centers, products = rows[:, :1], rows[:, 1:]
-    inverses = np.linalg.inv(regularized(products - centers.mT @ centers))
-    return ragged.to_lists(inverses.ravel(), np.arange(len(rows) + 1) * size * size)
+def _pulled_envelopes(rules: QualityRules, *nested_fits: pa.Array) -> pa.Array:
+    """Pull each fit towards the one before it, from the corpus inwards."""
+    size = len(rules.features)
+
+    def unpacked(fits: pa.Array) -> tuple[np.ndarray, ...]:
+        flat = fits.flatten().to_numpy().reshape(len(fits), -1)
+        n_rows = flat[:, :1, None]
+        centers, products = np.split(flat[:, 1:].reshape(-1, size + 1, size), [1], axis=1)
+        trust = 1 / (1 + (rules.trusted_rows / n_rows) ** 6)
+        # A covariance has several times as many unknowns as a centre, and is trusted later.
+        weight = trust * n_rows / (n_rows + rules.trusted_rows * (size + 1) / 2)
+        return trust, weight, centers, products - centers.mT @ centers
+
+    (_, weight, center, scatter), *inner = map(unpacked, nested_fits)
+    # Nothing lies around the corpus, so doubt about its fit widens that along every feature.
+    scatter = scatter + (1 / weight - 1) * scatter * np.eye(size)
+    for trust, weight, own_center, own_scatter in inner:
+        shift = own_center - center
+        center = center + trust * shift
+        # While it is open which centre holds, the envelope takes in both.
+        scatter += weight * (own_scatter - scatter) + trust * (1 - trust) * (shift.mT @ shift)
+    rows = np.arange(len(center) + 1)
+    return ragged.to_struct(
+        center=ragged.to_lists(center.ravel(), rows * size),
+        precision=ragged.to_lists(np.linalg.inv(scatter).ravel(), rows * size * size),
+    )
 
 
 def _judged(measured: DataFrame, envelopes: DataFrame, rules: QualityRules) -> DataFrame:
@@ -142,7 +211,8 @@ def _judged(measured: DataFrame, envelopes: DataFrame, rules: QualityRules) -> D
     pairs = enumerate(product(offsets, repeat=2))
     terms = (f"{one} * {other} * precision[{cell}]" for cell, (one, other) in pairs)
     distance = F.expr(f"if(base_failed, NULL, sqrt(abs({' + '.join(terms)})))")
-    limit = chi_square_quantile(rules.coverage, len(offsets)) ** 0.5
+    noise = F.expr(f"greatest({rules.steady_words} / greatest(n_words, 1), 1)")
+    limit = F.sqrt(chi_square_quantile(rules.coverage, len(offsets)) * noise)
     placed = look_up(measured, envelopes, "cohort").withColumns(offsets)
     placed = placed.withColumn("distance", distance)
     return placed.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))

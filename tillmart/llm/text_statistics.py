@@ -6,7 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tillmart.llm import ragged
-from tillmart.llm.tasks import over_texts
+from tillmart.llm.segments import parts, row_groups
+from tillmart.llm.tasks import over_arrays
 from tillmart.llm.words import Words, gram_hashes, mixed
 
 STATISTICS = (
@@ -16,12 +17,14 @@ STATISTICS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
-    "n_capitals",
-    "n_non_letters",
+    "n_capital_words",
+    "n_marked_words",
 )
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 
+type _Counts = dict[str, np.ndarray]
+
 
 def text_statistics(text: Column | str) -> Column:
     """A struct of these counts, all of which are 0 for a null or empty text:
@@ -30,49 +33,85 @@ def text_statistics(text: Column | str) -> Column:
     - ``n_symbols``, the characters among ``#*$%&|<>``;
     - ``n_lines`` with a word, and ``n_dup_lines``, those equal to an earlier line;
     - ``n_repeat_words``, the words in three-word windows that the text has twice or more;
-    - ``n_capitals`` from A to Z, and ``n_non_letters``, the ASCII digits and punctuation.
+    - ``n_capital_words``, with one of A to Z, and ``n_marked_words``, with other ASCII than letters.
+
+    A long text is counted in parts, and only its lines and a hash per word are held at once.
     """
-    return over_texts(_statistics, ", ".join(f"{name} long" for name in STATISTICS), text)
+    return over_arrays(_statistics, ", ".join(f"{name} long" for name in STATISTICS), text)
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
+    totals = {name: np.zeros(len(texts), np.int64) for name in STATISTICS}
+    for rows, is_long in row_groups(texts):
+        counts = _of_long_text(texts[rows]) if is_long else _of_short_texts(texts[rows])
+        for name, values in (counts | _line_counts(texts[rows])).items():
+            totals[name][rows] = values
+    return ragged.to_struct(**totals)
+
+
+def _of_short_texts(texts: pa.Array) -> _Counts:
     words = Words.of(texts)
+    first, owners = words.window_starts(_REPEAT_WINDOW)
+    keys = gram_hashes(words.hashes(), _REPEAT_WINDOW)[first] + mixed(owners.astype(np.uint64))
+    order = np.argsort(keys)
+    twins = np.flatnonzero(np.diff(keys[order]) == 0)
+    repeats = np.zeros(len(words.starts), bool)
+    repeats[first[order[np.concatenate([twins, twins + 1])]]] = True
+    return _word_counts(words) | {"n_repeat_words": ragged.counts(_covered(repeats), words.offsets)}
+
+
+def _of_long_text(text: pa.Array) -> _Counts:
+    def windows_of(part: pa.Array) -> np.ndarray:
+        return gram_hashes(Words.of(part).hashes(), _REPEAT_WINDOW)
+
+    by_part = [_word_counts(Words.of(part)) for part, _ in parts(text)]
+    counts = {name: sum(each[name] for each in by_part) for name in by_part[0]}
+    overlapping = list(parts(text, overlap=_REPEAT_WINDOW - 1))
+    windows = np.empty(max(counts["n_words"][0] - _REPEAT_WINDOW + 1, 0), np.uint64)
+    for part, first in overlapping:
+        own = windows_of(part)
+        windows[first : first + len(own)] = own
+    windows.sort()
+    repeats = np.empty(len(windows), bool)
+    for part, first in overlapping:
+        own, places = np.unique(windows_of(part), return_inverse=True)
+        twice = np.searchsorted(windows, own, "right") - np.searchsorted(windows, own) > 1
+        repeats[first : first + len(places)] = twice[places]
+    return counts | {"n_repeat_words": _covered(repeats).sum(keepdims=True)}
+
+
+def _covered(window_starts: np.ndarray) -> np.ndarray:
+    covered = np.zeros(len(window_starts) + _REPEAT_WINDOW, bool)
+    for step in range(_REPEAT_WINDOW):
+        covered[step : step + len(window_starts)] |= window_starts
+    return covered
+
+
+def _word_counts(words: Words) -> _Counts:
     data, bounds = words.data, words.byte_offsets
+
+    def words_with(flags: np.ndarray) -> np.ndarray:
+        holders = np.zeros(len(words.starts), bool)
+        holders[np.searchsorted(words.ends, np.flatnonzero(flags), "right")] = True
+        return ragged.counts(holders, words.offsets)
+
     word_bytes = ragged.sums(words.ends - words.starts, words.offsets)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    n_lines, n_different_lines = _line_counts(texts, words)
-    return ragged.to_struct(
-        n_words=words.counts,
-        word_chars=word_bytes - ragged.counts(data & 0xC0 == 0x80, bounds),
-        n_symbols=ragged.counts(np.logical_or.reduce([data == mark for mark in _SYMBOLS]), bounds),
-        n_dup_lines=n_lines - n_different_lines,
-        n_repeat_words=_repeated_words(words),
-        n_lines=n_lines,
-        n_capitals=ragged.counts(data - np.uint8(ord("A")) < 26, bounds),
-        n_non_letters=ragged.counts((data > 0x20) & (data < 0x7F) & ~is_letter, bounds),
-    )
-
-
-def _line_counts(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its lines with a word, and how many different ones there are."""
+    is_symbol = np.logical_or.reduce([data == mark for mark in _SYMBOLS])
+    return {
+        "n_words": words.counts,
+        "word_chars": word_bytes - ragged.counts(data & 0xC0 == 0x80, bounds),
+        "n_symbols": ragged.counts(is_symbol, bounds),
+        "n_capital_words": words_with(data - np.uint8(ord("A")) < 26),
+        "n_marked_words": words_with((data > 0x20) & (data < 0x7F) & ~is_letter),
+    }
+
+
+def _line_counts(texts: pa.Array) -> _Counts:
     split = pc.split_pattern(texts.fill_null(""), "\n")
     lines, owners = split.flatten(), ragged.owners_of(split.value_lengths().to_numpy())
-    lengths = pc.binary_length(lines).to_numpy()
-    starts = ragged.offsets_of(lengths + 1)[:-1] - owners
-    worded = np.searchsorted(words.starts, starts + lengths) > np.searchsorted(words.starts, starts)
+    worded = pc.match_substring_regex(lines, r"[^\x20\x09-\x0D]").to_numpy(zero_copy_only=False)
     different = np.unique((owners << 32 | lines.dictionary_encode().indices.to_numpy())[worded])
-    return (
-        np.bincount(owners[worded], minlength=len(texts)),
-        np.bincount(different >> 32, minlength=len(texts)),
-    )
-
-
-def _repeated_words(words: Words) -> np.ndarray:
-    first, owners = words.window_starts(_REPEAT_WINDOW)
-    keys = gram_hashes(words.hashes(), _REPEAT_WINDOW)[first] + mixed(owners.astype(np.uint64))
-    order = np.argsort(keys)
-    twins = np.flatnonzero(np.diff(keys[order]) == 0)
-    repeated = first[order[np.concatenate([twins, twins + 1])]]
-    covered = np.zeros(len(words.starts), bool)
-    covered[repeated[:, None] + np.arange(_REPEAT_WINDOW)] = True
-    return ragged.counts(covered, words.offsets)
+    n_lines = np.bincount(owners[worded], minlength=len(texts))
+    n_different = np.bincount(different >> 32, minlength=len(texts))
+    return {"n_lines": n_lines, "n_dup_lines": n_lines - n_different}
