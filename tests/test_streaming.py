@@ -1,7 +1,7 @@
 """Stored tables end up equal to a rebuild, whatever the batches, their order, and any stops."""
 
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,11 @@ from tests.tables import (
     write_sources,
 )
 from tillmart import Mart, cli
-from tillmart.errors import ConfigurationError, MissingColumnsError, MissingInputError
+from tillmart.errors import MissingColumnsError, MissingInputError
 from tillmart.labels import BASE
-from tillmart.operators.preparation import forecast_reports, sales_reports
 from tillmart.settings import DEFAULTS
 from tillmart.sources.schemas import FORECASTS, HISTORY
-from tillmart.sources.stored import PartitionedTable
+from tillmart.sources.stored import ChangingTable, SnapshotTable
 from tillmart.streaming.actuals import WeeklyActuals, loads_between
 from tillmart.streaming.intake import IntakeAuditStream
 from tillmart.streaming.scenarios import CombinedForecastStream
@@ -148,10 +147,11 @@ def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
     ]
 
     second = [sale("01", "2024-06-03", 3.0, 2.0), sale("1", "2024-12-02", 1.0, 4.0)]
-    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
+    before = sorted(table.read().collect())
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="by zero"):
+        stopped.setattr(WeeklyActuals, "_repriced", lambda *_: 1 / 0)
         after(2, *second)
-    assert table.read().count() == 3
+    assert sorted(table.read().collect()) == before
     with pytest.raises(MissingInputError, match="Load 2 was interrupted"):
         after(3)
 
@@ -167,29 +167,34 @@ def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
     assert after(4, *second) == merged
 
 
-DAYS = ("2024-02-14", "2024-06-12", "2024-10-16")
+PRODUCTS = [str(number) for number in range(200)]
+# One day in each of fifty weeks, so that every report is a row of its own in each of the tables.
+DAYS = [str(date(2024, 1, 3) + timedelta(weeks=week)) for week in range(50)]
+BACKFILL = [(product, day, 1.0, "2024-12-12") for product in PRODUCTS for day in DAYS]
 
 
 @pytest.fixture(params=[WeeklySalesStream, CombinedForecastStream, WeeklyActuals])
-def small_table(request, spark, tmp_path):
-    """A table of forty products, a way to send it (product, day, units, time), and its rows."""
-    listed = [listing(number, str(number)) for number in range(40)]
+def small_table(request, spark, spark_setting, tmp_path):
+    """A table that holds the backfill, and a way to send it (product, day, units, time) rows."""
+    listed = [listing(int(product), product) for product in PRODUCTS]
     mart = Mart.read(spark, write_sources(tmp_path / "sources", product_catalog=listed))
-    table = request.param(str(tmp_path / "table"), mart.catalog, mart.period, buckets=4)
+    table = request.param(str(tmp_path / "table"), mart.catalog, mart.period)
+    is_forecast = request.param is CombinedForecastStream
+    source, report = (FORECASTS[BASE], prediction) if is_forecast else (HISTORY, sale)
+    for each in (HISTORY, *FORECASTS.values()):
+        (tmp_path / f"{each.name}.parquet").mkdir()
 
     def send(batch, reports):
-        sales = frame(spark, HISTORY.ddl, [sale(*row, loaded=at) for *row, at in reports])
+        rows = arrow_table(source.ddl, [report(*row, loaded=at) for *row, at in reports])
         if request.param is WeeklyActuals:
-            table.apply_load(sales, batch)
-        elif request.param is WeeklySalesStream:
-            table.apply_batch(sales_reports(sales, mart.period), batch)
+            table.apply_load(spark.createDataFrame(rows), batch)
         else:
-            base = frame(spark, FORECASTS[BASE].ddl, [prediction(*row) for row in reports])
-            table.apply_batch(forecast_reports({BASE: base}, mart.period), batch)
+            pq.write_table(rows, tmp_path / f"{source.name}.parquet" / f"{batch}.parquet")
+            table.start(str(tmp_path)).awaitTermination()
 
-    everything = [(str(number), day, 1.0, "2024-11-01") for number in range(40) for day in DAYS]
-    send(1, everything)
-    return table, send, everything
+    with spark_setting("spark.sql.shuffle.partitions", 2):
+        send(1, BACKFILL)
+        yield table, send
 
 
 def total_units(table):
@@ -198,43 +203,67 @@ def total_units(table):
     return rows.groupBy().sum(units).first()[0]
 
 
-def stored_files(folder):
-    return set(folder.glob("table/**/bucket=*/*.parquet"))
+def stored_files(folder, pattern="*.parquet"):
+    return set(folder.glob(f"table/**/{pattern}"))
 
 
-def test_a_late_correction_rewrites_one_partition_and_repeats_add_nothing(small_table, tmp_path):
-    table, send, everything = small_table
-    before = stored_files(tmp_path)
-    send(2, [("7", DAYS[0], 5.0, "2024-12-01")])
-    changed = {file.parent for file in before ^ stored_files(tmp_path)}
-    # One partition of the winning reports, and one of the table itself.
-    assert len(changed) == 2 and len({folder.name for folder in changed}) == 1
-    assert len({file.parent.name for file in before}) == 4
+def test_a_night_for_every_product_writes_what_it_holds_and_not_the_table(small_table, tmp_path):
+    table, send = small_table
+    rows_before, state_before = stored_files(tmp_path), stored_files(tmp_path, "*.changelog")
+    late = [(PRODUCTS[7 * n], DAYS[11 * n], 5.0, "2024-12-19") for n in range(4)]
+    night = [*((product, "2024-12-18", 2.0, "2024-12-19") for product in PRODUCTS), *late]
+    send(2, night)
 
-    send(3, everything * 3)
-    winners = (file for file in stored_files(tmp_path) if "winners" in file.parts)
-    assert sum(pq.read_metadata(file).num_rows for file in winners) == len(everything)
-    assert total_units(table) == len(everything) + 4
+    assert total_units(table) == len(BACKFILL) + 2 * len(PRODUCTS) + 4 * len(late)
+    assert rows_before < stored_files(tmp_path)
+    written = sum(pq.read_metadata(file).num_rows for file in stored_files(tmp_path) - rows_before)
+    assert len(night) <= written <= 3 * len(night)
+    saved = stored_files(tmp_path, "*.changelog") - state_before
+    sizes = [sum(file.stat().st_size for file in state) for state in (saved, state_before)]
+    assert 0 < 10 * sizes[0] < sizes[1]
 
 
-def test_a_stop_with_partitions_half_replaced_loses_nothing(small_table, monkeypatch):
-    table, send, everything = small_table
-    replace_partitions = PartitionedTable.replace_partitions
+def test_a_stop_in_the_middle_of_a_write_shows_nothing_and_loses_nothing(small_table, monkeypatch):
+    table, send = small_table
 
-    def lose_rows_and_stop(self, rows):
-        replace_partitions(self, rows.limit(1))
+    def write_a_part_and_stop(rows, path):
+        rows.limit(1).write.parquet(path)
         raise RuntimeError("stopped")
 
-    correction = [("7", DAYS[0], 5.0, "2024-12-01")]
-    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped"):
-        stopped.setattr(PartitionedTable, "replace_partitions", lose_rows_and_stop)
-        send(2, correction)
-    send(2, correction)
-    assert total_units(table) == len(everything) + 4
-
-
-def test_a_table_keeps_its_number_of_buckets(spark, catalog, tmp_path):
-    nothing = frame(spark, HISTORY.ddl, [])
-    WeeklyActuals(str(tmp_path), catalog, DEFAULTS.period, buckets=3).apply_load(nothing, 1)
-    with pytest.raises(ConfigurationError, match="3 buckets"):
-        WeeklyActuals(str(tmp_path), catalog, DEFAULTS.period, buckets=5).apply_load(nothing, 2)
+    corrections = [*BACKFILL, *((product, DAYS[0], 5.0, "2024-12-19") for product in PRODUCTS)]
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="stopped"):
+        stopped.setattr("tillmart.sources.stored.write_table", write_a_part_and_stop)
+        send(2, corrections)
+    assert total_units(table) == len(BACKFILL)
+    send(2, corrections)
+    assert total_units(table) == len(BACKFILL) + 4 * len(PRODUCTS)
+    assert table.read().count() == len(BACKFILL)
+
+
+def test_changes_are_folded_into_a_snapshot_once_they_outweigh_it(spark, tmp_path, monkeypatch):
+    table, expected = ChangingTable(spark, str(tmp_path), "id long, version int", ["id"]), {}
+    assert table.read().collect() == [] and table.latest_batch() == -1
+
+    def apply(batch, first, end):
+        expected.update(dict.fromkeys(range(first, end), batch))
+        table.append(spark.range(first, end, 1, 1).selectExpr("id", f"{batch} AS version"), batch)
+        table.compact_if_due()
+        assert dict(table.read().collect()) == expected and table.latest_batch() == batch
+        return {Path(file).parent.parent.name for file in table.read().inputFiles()}
+
+    assert apply(0, 0, 5000) == apply(1, 3000, 6000) == {"changes"}
+    assert table.read(through=0).count() == 5000
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(SnapshotTable, "commit", lambda *_: 1 / 0)
+        apply(2, 4000, 7000)
+    assert dict(table.read().collect()) == expected
+    assert apply(2, 4000, 7000) == apply(2, 4000, 7000) == {"snapshot"}
+    assert apply(3, 0, 10) == {"snapshot", "changes"}
+
+
+def test_a_stream_leaves_the_settings_of_the_session_alone(spark, catalog, deliver, tmp_path):
+    table = WeeklySalesStream(str(tmp_path / "table"), catalog, DEFAULTS.period)
+    query = table.start(deliver("daily_history", 0))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -1,17 +1,18 @@
 """Parquet tables that are kept up to date and survive a stop in the middle of a write."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.errors import MissingInputError
+from tillmart.functions.sql import derive, summarize
 from tillmart.sources import files
 from tillmart.sources.formats import read_table, write_table
 
 _SLOTS = ("a", "b")
 _GENERATION = "_generation"
+_COMPLETE = "_complete"
 
 
 class Draft(NamedTuple):
@@ -32,6 +33,10 @@ class SnapshotTable:
         self._spark = spark
         self._folder = folder
 
+    def generation(self) -> int:
+        """The number of the latest committed snapshot, or 0 if there is none."""
+        return max(self._slots())[0]
+
     def current_path(self) -> str | None:
         """The folder of the latest committed snapshot, if there is one."""
         generation, path = max(self._slots())
@@ -59,64 +64,69 @@ class SnapshotTable:
         return [(int(marker or 0), path) for marker, path in zip(markers, paths, strict=True)]
 
 
-class PartitionedTable:
-    """A table whose partitions are replaced whole, so that repeating a write changes nothing."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str]
-    ) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._partition_by = partition_by
-        self._staged = f"{folder}-staged"
-        self._staged_is_due = files.join(self._staged, "_due")
+class ChangingTable:
+    """A row per ``key``, stored as a snapshot and the rows that each later batch has changed.
 
-    def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
-        """The rows of all partitions, or of the given ones, each as the values of its columns.
+    A batch writes only its own rows, to ``changes/<batch>``, and counts once its marker is there.
+    Folders that a snapshot has taken in are never read again; they stay as a record of the changes.
+    """
 
-        Only the wanted folders are listed, which a filter on the whole table would not ensure.
-        """
-        wanted = [self._folder] if partitions is None else self._patterns(partitions)
-        folders = [folder for pattern in wanted for folder in files.matching(self._spark, pattern)]
-        reader = self._spark.read.schema(self._schema)
-        if folders:
-            reader = reader.option("basePath", self._folder)
-        return reader.parquet(*folders)
-
-    def replace_partitions(self, frame: DataFrame) -> None:
-        """Replace the partitions that ``frame`` has rows for and leave the others."""
-        # Rebalancing gives well-filled files, and splits a partition that is large.
-        writer = frame.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder)
-
-    def update(
-        self, partitions: Iterable[Sequence], change: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Replace ``partitions`` by what ``change`` makes of their rows, and return the new rows.
-
-        Replacing a folder is not atomic, and these rows cannot be made again once the old ones are
-        gone. So they are staged first, and the next update completes one that a stop cut short.
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
+        self._spark = spark
+        self._schema = f"{schema}, batch bigint"
+        self._key = list(key)
+        self._changes = files.join(folder, "changes")
+        self._snapshot = SnapshotTable(spark, files.join(folder, "snapshot"))
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the new and changed rows of a batch, and return them. A replay replaces them."""
+        path = files.join(self._changes, str(batch))
+        write_table(derive(rows, batch=f"bigint({batch})"), path)
+        files.write_marker(self._spark, files.join(path, _COMPLETE), "")
+        return self._rows([path]).drop("batch")
+
+    def latest_batch(self) -> int:
+        """The last batch that the table holds whole, or -1."""
+        return max([self._snapshot.generation() - 1, *self._batches()])
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """Each key's latest row. Changes after batch ``through`` count only once compacted.
+
+        Only the changes are aggregated; the rest of the table just passes an anti-join with them.
         """
-        if files.read_marker(self._spark, self._staged_is_due):
-            self._apply_staged()
-        write_table(change(self.read(partitions)), self._staged)
-        files.write_marker(self._spark, self._staged_is_due, "due")
-        return self._apply_staged()
-
-    def _apply_staged(self) -> DataFrame:
-        staged = self._spark.read.schema(self._schema).parquet(self._staged)
-        self.replace_partitions(staged)
-        files.write_marker(self._spark, self._staged_is_due, "")
-        return staged
-
-    def _patterns(self, partitions: Iterable[Sequence]) -> list[str]:
-        """One glob pattern for each folder that holds some of the partitions."""
-        *outer, inner = self._partition_by
-        siblings = defaultdict(set)
-        for *parent, value in partitions:
-            siblings[tuple(map("{}={}".format, outer, parent))].add(str(value))
-        return [
-            files.join(self._folder, *parent, f"{inner}={{{','.join(values)}}}")
-            for parent, values in siblings.items()
-        ]
+        paths = self._paths(through)
+        base = self._rows(paths[:1]).drop("batch")
+        if len(paths) < 2:
+            return base
+        contents = ", ".join(column for column in base.columns if column not in self._key)
+        latest = f"max_by(struct({contents}), batch)"
+        changed = summarize(self._rows(paths[1:]), self._key, latest=latest)
+        unchanged = base.join(changed, self._key, "left_anti")
+        return unchanged.unionByName(changed.select(*self._key, "latest.*")).select(base.columns)
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, so that reading is a plain scan again."""
+        if len(self._paths()) > 1:
+            batch = self.latest_batch()
+            draft = self._snapshot.draft(self.read(batch))
+            self._snapshot.commit(draft._replace(generation=batch + 1))
+
+    def compact_if_due(self) -> None:
+        """Compact once several batches outweigh the rest, at up to twice what they cost to write."""
+        sizes = [files.total_bytes(self._spark, path) for path in self._paths()]
+        if len(sizes) > 2 and sum(sizes[1:]) > sizes[0]:
+            self.compact()
+
+    def _batches(self) -> list[int]:
+        markers = files.matching(self._spark, files.join(self._changes, "*", _COMPLETE))
+        return sorted(int(marker.split("/")[-2]) for marker in markers)
+
+    def _paths(self, through: int | None = None) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        first = self._snapshot.generation()
+        later = (n for n in self._batches() if n >= first and (through is None or n <= through))
+        snapshot = filter(None, [self._snapshot.current_path()])
+        return [*snapshot, *(files.join(self._changes, str(batch)) for batch in later)]
+
+    def _rows(self, paths: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)

@@ -1,6 +1,7 @@
 """Keeping stored tables current while reports, repeats and late corrections keep arriving.
 
-A correction may be months late and must still replace its day's report, so no watermark could ever
-release a product-day from streaming state. That state is kept in Parquet instead, where it can be
-as large as the history. Every write is repeatable, so replaying a batch after a stop is harmless.
+The winning reports live in Spark's state store, under a built-in aggregate in update mode, so a
+batch looks up and writes only the keys that it has reports for. A correction may be months late and
+must still replace its day's report. There is thus no watermark, and the state is kept in RocksDB,
+where it may outgrow memory. Every write is repeatable, so replaying a batch is harmless.
 """

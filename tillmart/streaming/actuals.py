@@ -2,28 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillmart.errors import MissingInputError
-from tillmart.functions.arithmetic import or_zero, sum_product_units, to_steps, value_of
+from tillmart.functions.arithmetic import mean_price, value_of
 from tillmart.functions.sql import derive, summarize
-from tillmart.functions.weeks import week_start, year_week_key
-from tillmart.operators.fact import with_unit_price
-from tillmart.operators.preparation import HISTORY_KEY, sales_reports
+from tillmart.operators.preparation import sales_reports
 from tillmart.settings import Period
 from tillmart.sources import files
-from tillmart.sources.stored import PartitionedTable
-from tillmart.streaming.weekly_sales import SALES_REPORT
-from tillmart.streaming.winners import Merge, WinningReports
-
-_WEEK = ["product_id", "week_start"]
-# Each week keeps its part of the mean price, so repricing never goes back to the daily reports.
-_ROW = """
-    product_id string, year_week_key string, actual_units double, unit_price decimal(18,4),
-    actual_value decimal(18,4), last_load int, week_start date, price_steps bigint, n_prices bigint,
-    bucket int
+from tillmart.sources.stored import ChangingTable
+from tillmart.streaming.batches import arriving_files, follow
+from tillmart.streaming.weekly_sales import WEEK_KEY, settled_weeks, total_steps
+
+_WEEK = """
+    product_id string, week_start date, year_week_key string, actual_units double, last_load int,
+    price_steps bigint, n_prices bigint
+"""
+# A price keeps each week's part of its mean, so repricing reads neither reports nor other weeks.
+_PRICE = """
+    product_id string, unit_price decimal(18,4),
+    parts array<struct<week_start: date, price_steps: bigint, n_prices: bigint>>
 """
 _COLUMNS = "product_id year_week_key actual_units unit_price actual_value last_load".split()
 
@@ -43,59 +42,70 @@ def loads_between(raw_history: DataFrame, cut_offs: Sequence[date]) -> list[Data
 class WeeklyActuals:
     """Weekly actuals in ``folder`` that always equal a rebuild from all loads applied so far.
 
-    They are stored in ``buckets`` of products, and a load rewrites only those of its own products.
+    A product's price is stored apart from its weeks. A load thus writes the weeks that it has
+    reports for and one price for each of its products, however many weeks that price revalues.
     """
 
-    def __init__(
-        self, folder: str, catalog: DataFrame, period: Period, buckets: int | None = None
-    ) -> None:
-        self._spark = catalog.sparkSession
+    def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
+        self._spark = spark = catalog.sparkSession
+        self._folder = folder
         self._catalog = catalog
         self._period = period
-        report = f"{SALES_REPORT}, seniority bigint"
-        self._days = WinningReports(folder, report, HISTORY_KEY, catalog, buckets)
-        self._weeks = PartitionedTable(self._spark, files.join(folder, "weeks"), _ROW, ["bucket"])
+        self._weeks = ChangingTable(spark, files.join(folder, "weeks"), _WEEK, WEEK_KEY)
+        self._prices = ChangingTable(spark, files.join(folder, "prices"), _PRICE, ["product_id"])
+        self._journal = files.join(folder, "reports")
         self._unfinished = files.join(folder, "_unfinished_load")
 
     def apply_load(self, raw_history: DataFrame, load: int) -> None:
         """Merge in the raw rows of load number ``load``; after a stop, apply that load again.
 
-        The weeks that it touches are summed afresh from their winning reports, so a correction
-        replaces its day's report. Its products' prices then follow from their weekly totals, which
-        revalues both years of one whose mean price has moved. Other products are not computed.
+        Its reports are added to a journal, from which a stream takes them to the winners so far.
+        A correction thus replaces its day's report, and rows that are sent again change nothing.
         """
         unfinished = files.read_marker(self._spark, self._unfinished)
         if unfinished and unfinished != str(load):
             raise MissingInputError(f"Load {unfinished} was interrupted; apply it again first")
         files.write_marker(self._spark, self._unfinished, str(load))
-        # Of identical reports the first to arrive wins, so sending rows again changes nothing.
+        # Of identical reports the first to arrive wins.
         reports = derive(sales_reports(raw_history, self._period), seniority=f"bigint({-load})")
-        merge = self._days.merge(reports)
-        buckets = {(partition.bucket,) for partition in merge.partitions}
-        self._weeks.update(buckets, partial(self._merged, merge))
+        reports.write.mode("append").parquet(self._journal)
+        arrived = arriving_files(self._spark, self._journal, reports.schema.toDDL())
+        weeks = settled_weeks(arrived).selectExpr(
+            *WEEK_KEY,
+            "year_week_key",
+            "actual_units",
+            "int(-array_min(days.seniority)) AS last_load",
+            f"{total_steps('days.price')} AS price_steps",
+            "bigint(size(array_compact(days.price))) AS n_prices",
+        )
+        follow(weeks, self._apply_batch, self._folder).awaitTermination()
         files.write_marker(self._spark, self._unfinished, "")
 
     def read(self) -> DataFrame:
-        """The stored table. ``last_load`` is the latest load among a week's winning reports."""
-        return self._weeks.read().selectExpr(*_COLUMNS)
-
-    def _merged(self, merge: Merge, stored: DataFrame) -> DataFrame:
-        start = week_start("sale_date")
-        touched = derive(merge.arrived, week_start=start).select(_WEEK)
-        fresh = summarize(
-            derive(merge.settled, week_start=start).join(touched, _WEEK, "left_semi"),
-            [*_WEEK, "bucket"],
-            actual_units=or_zero(sum_product_units("units")),
-            price_steps=f"sum({to_steps('price')})",
-            n_prices="count(price)",
-            last_load="int(max(-seniority))",
-        )
-        kept = stored.join(touched, "product_id", "left_semi").join(touched, _WEEK, "left_anti")
-        weeks = fresh.unionByName(kept.select(fresh.columns))
-        repriced = derive(
-            with_unit_price(weeks, self._catalog, self._period),
-            year_week_key=year_week_key("week_start"),
-            actual_value=value_of("actual_units", "unit_price"),
-        )
-        others = stored.join(touched, "product_id", "left_anti")
-        return others.unionByName(repriced.select(stored.columns))
+        """The table after its last whole load. ``last_load`` is the latest of a week's winners."""
+        batch = self._prices.latest_batch()
+        priced = self._weeks.read(batch).join(self._prices.read(batch), "product_id")
+        return derive(priced, actual_value=value_of("actual_units", "unit_price")).select(_COLUMNS)
+
+    def _apply_batch(self, weeks: DataFrame, batch: int) -> None:
+        changed = self._weeks.append(weeks, batch)
+        self._prices.append(self._repriced(changed, self._prices.read(batch - 1)), batch)
+        self._weeks.compact_if_due()
+        self._prices.compact_if_due()
+
+    def _repriced(self, weeks: DataFrame, prices: DataFrame) -> DataFrame:
+        """The price of each listed product of ``weeks``: this year's mean, the catalog's, or 0."""
+        this_year = f"FILTER (WHERE year(week_start) = {self._period.this_year})"
+        fresh = f"collect_list(struct(week_start, price_steps, n_prices)) {this_year}"
+        products = summarize(weeks, ["product_id"], fresh=fresh)
+        known = products.join(prices.select("product_id", "parts"), "product_id", "left")
+        kept = "filter(parts, part -> NOT array_contains(fresh.week_start, part.week_start))"
+        merged = derive(known, parts=f"concat(coalesce({kept}, array()), fresh)")
+        totals = {
+            name: f"aggregate(parts.{name}, 0L, (total, part) -> total + part)"
+            for name in ("price_steps", "n_prices")
+        }
+        listed = merged.join(self._catalog.select("product_id", "catalog_price"), "product_id")
+        mean = mean_price("price_steps", "n_prices")
+        price = f"if(n_prices > 0, {mean}, coalesce(catalog_price, 0))"
+        return derive(listed, **totals).selectExpr("product_id", f"{price} AS unit_price", "parts")

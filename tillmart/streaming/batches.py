@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,15 @@ from tillmart.sources.formats import read_table
 from tillmart.sources.schemas import Table, require_columns
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+# State on disk rather than on the heap, of which a batch saves only what it has changed.
+_STATE_UNLESS_SET = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
 
 
 class StreamedTable(ABC):
@@ -32,15 +42,12 @@ class StreamedTable(ABC):
 
         The query ends when it has caught up, unless it is to look again at an ``interval``.
         """
-        open_stream = partial(_read_stream, self.spark, sources, files_per_batch)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.arrivals(open_stream).writeStream.foreachBatch(self.apply_batch)
-        offsets = files.join(self.folder, "offsets")
-        return writer.trigger(**trigger).option("checkpointLocation", offsets).start()
+        open_stream = partial(_open_source, self.spark, sources, files_per_batch)
+        return follow(self.arrivals(open_stream), self.apply_batch, self.folder, interval)
 
     @abstractmethod
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
-        """The rows that batches are made of, derived row by row from the sources."""
+        """The rows that batches are made of. Of an aggregate, a batch has the groups it touched."""
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -51,10 +58,46 @@ class StreamedTable(ABC):
         """The table as it stands."""
 
 
-def _read_stream(
+def follow(
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    folder: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand a stream's new and changed ``rows`` to ``apply_batch``, keeping its state in ``folder``.
+
+    The state is spread over as many partitions as the session shuffles into at the first start.
+    """
+    conf = rows.sparkSession.conf
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+    # A query copies the session's settings as it starts, so the session itself can stay as it was.
+    with _starting:
+        unset = [name for name in _STATE_UNLESS_SET if conf.get(name, None) is None]
+        try:
+            for name in unset:
+                conf.set(name, _STATE_UNLESS_SET[name])
+            return writer.option("checkpointLocation", files.join(folder, "offsets")).start()
+        finally:
+            for name in unset:
+                conf.unset(name)
+
+
+def arriving_files(
+    spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files in a folder, or under a glob pattern, as they arrive."""
+    # By default Spark skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
+
+
+def _open_source(
     spark: SparkSession, sources: str, files_per_batch: int | None, table: Table
 ) -> DataFrame:
-    """A source's Parquet files as they arrive, with the declared schema."""
+    """A source as a stream with its declared schema."""
     name = f"{table.name}.parquet"
     # Under a declared schema a missing column would only read as null, so look at what is there.
     try:
@@ -62,9 +105,5 @@ def _read_stream(
     except AnalysisException as problem:
         if problem.getCondition() != _NO_FILES_YET:
             raise
-    # By default Spark skips a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream needs a folder or a pattern. This pattern also matches a single file.
-    return reader.parquet(files.join(sources, f"{{{name}}}"))
+    return arriving_files(spark, files.join(sources, f"{{{name}}}"), table.ddl, files_per_batch)

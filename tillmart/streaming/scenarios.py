@@ -5,48 +5,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillmart.operators import preparation
+from tillmart.operators.preparation import FORECAST_KEY
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import FORECASTS, Table
-from tillmart.sources.stored import PartitionedTable
+from tillmart.sources.stored import ChangingTable
 from tillmart.streaming.batches import StreamedTable
-from tillmart.streaming.winners import PARTITION, PARTITION_TYPES, WinningReports
 
-_REPORT = """
-    product_id string, forecast_date date, scenario string,
-    loaded_at timestamp_ntz, units double, cluster_id string
-"""
-_DAY = f"""
+_DAY = """
     product_id string, forecast_date date, cluster_id string,
-    base_units double, optimistic_units double, pessimistic_units double, {PARTITION_TYPES}
+    base_units double, optimistic_units double, pessimistic_units double
 """
 
 
 class CombinedForecastStream(StreamedTable):
-    """One row per product and day of the base scenario, stored by month and bucket of products.
+    """One row per product and day of the base scenario. A batch writes only the days it reports.
 
-    A batch rebuilds only the partitions that it has reports for. A scenario that arrives before the
-    base one waits among the winning reports, and shows once base has its day.
+    A scenario that arrives before the base one waits in the state, and shows once base has its day.
     """
 
-    def __init__(
-        self, folder: str, catalog: DataFrame, period: Period, buckets: int | None = None
-    ) -> None:
+    def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
         super().__init__(folder, catalog, period)
-        key = [*preparation.FORECAST_KEY, "scenario"]
-        self._reports = WinningReports(folder, _REPORT, key, catalog, buckets)
-        self._days = PartitionedTable(self.spark, files.join(folder, "forecast"), _DAY, PARTITION)
+        self._days = ChangingTable(self.spark, files.join(folder, "forecast"), _DAY, FORECAST_KEY)
 
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
         raw = {scenario: open_source(table) for scenario, table in FORECASTS.items()}
-        return preparation.forecast_reports(raw, self.period)
+        reports = preparation.forecast_reports(raw, self.period)
+        return preparation.combine_scenarios(preparation.settle_scenarios(reports))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        winners = self._reports.merge(rows).settled
-        days = preparation.combine_scenarios(
-            preparation.settle_scenarios(winners), details=["cluster_id", *PARTITION]
-        )
-        self._days.replace_partitions(preparation.in_catalog(days, self.catalog))
+        self._days.append(rows, batch)
+        self._days.compact_if_due()
 
     def read(self) -> DataFrame:
-        return self._days.read().drop(*PARTITION)
+        return preparation.in_catalog(self._days.read(), self.catalog)

@@ -4,53 +4,74 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillmart.functions.arithmetic import full_week_units
-from tillmart.operators.fact import weekly_totals
+from tillmart.functions.arithmetic import UNIT_STEPS, full_week_units, or_zero, to_steps
+from tillmart.functions.sql import derive, summarize
+from tillmart.functions.weeks import week_length, week_start, year_week_key
 from tillmart.operators.preparation import HISTORY_KEY, in_catalog, sales_reports
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import HISTORY, Table
-from tillmart.sources.stored import PartitionedTable
+from tillmart.sources.stored import ChangingTable
 from tillmart.streaming.batches import StreamedTable
-from tillmart.streaming.winners import PARTITION, PARTITION_TYPES, WinningReports
 
-SALES_REPORT = """
-    product_id string, sale_date date, loaded_at timestamp_ntz, units double, price double
-"""
-_WEEK = f"""
+WEEK_KEY = ("product_id", "week_start")
+_WEEK = """
     product_id string, year_week_key string, week_start date, n_days_reported bigint,
-    actual_units double, actual_units_adjusted double, {PARTITION_TYPES}
+    actual_units double, actual_units_adjusted double
 """
 
 
+def settled_weeks(reports: DataFrame) -> DataFrame:
+    """Per product and business week, its ``days``' winning reports and their ``actual_units``.
+
+    One aggregate keeps a winner for each weekday. On a stream, a single report thus brings out its
+    whole week from the state, and no stored table is read.
+    """
+    contents = ", ".join(column for column in reports.columns if column not in HISTORY_KEY)
+    placed = reports.selectExpr(
+        "product_id",
+        f"{week_start('sale_date')} AS week_start",
+        "weekday(sale_date) AS weekday",
+        f"struct({contents}) AS report",
+    )
+    winners = ", ".join(f"max(report) FILTER (WHERE weekday = {day})" for day in range(7))
+    return derive(
+        summarize(placed, WEEK_KEY, days=f"array_compact(array({winners}))"),
+        year_week_key=year_week_key("week_start"),
+        actual_units=f"{total_steps('days.units')} / {UNIT_STEPS}",
+    )
+
+
+def total_steps(numbers: str) -> str:
+    """The sum of an array of four-decimal numbers in ten-thousandths, nulls as 0."""
+    return f"aggregate({numbers}, 0L, (total, number) -> total + {or_zero(to_steps('number'))})"
+
+
 class WeeklySalesStream(StreamedTable):
-    """One row per product and business week, stored by month and by one of ``buckets`` of products.
+    """One row per product and business week. A batch writes only the weeks it has reports for.
 
-    A batch rebuilds only the partitions that it has reports for.
+    Unlisted products are stored too, so one that joins the catalog later shows all its weeks.
     """
 
-    def __init__(
-        self, folder: str, catalog: DataFrame, period: Period, buckets: int | None = None
-    ) -> None:
+    def __init__(self, folder: str, catalog: DataFrame, period: Period) -> None:
         super().__init__(folder, catalog, period)
-        self._days = WinningReports(folder, SALES_REPORT, HISTORY_KEY, catalog, buckets)
-        self._weeks = PartitionedTable(self.spark, files.join(folder, "weeks"), _WEEK, PARTITION)
+        self._weeks = ChangingTable(self.spark, files.join(folder, "weeks"), _WEEK, WEEK_KEY)
 
     def arrivals(self, open_source: Callable[[Table], DataFrame]) -> DataFrame:
-        return sales_reports(open_source(HISTORY), self.period)
-
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        totals = weekly_totals(self._days.merge(rows).settled, "sale_date", ["units"], PARTITION)
-        weeks = in_catalog(totals, self.catalog).selectExpr(
+        adjusted = full_week_units("actual_units", week_length("week_start"))
+        reports = sales_reports(open_source(HISTORY), self.period).drop("price")
+        return settled_weeks(reports).selectExpr(
             "product_id",
             "year_week_key",
             "week_start",
-            "n_days_reported",
-            "units AS actual_units",
-            f"{full_week_units('units', 'n_days')} AS actual_units_adjusted",
-            *PARTITION,
+            "bigint(size(days)) AS n_days_reported",
+            "actual_units",
+            f"{adjusted} AS actual_units_adjusted",
         )
-        self._weeks.replace_partitions(weeks)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        self._weeks.append(rows, batch)
+        self._weeks.compact_if_due()
 
     def read(self) -> DataFrame:
-        return self._weeks.read().drop(*PARTITION)
+        return in_catalog(self._weeks.read(), self.catalog)
