@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -60,13 +62,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that lasts until the application ends or the returned call is made."""
     file_system, hadoop_path = _resolve(spark, path)
     if file_system.exists(hadoop_path):
         raise FileExistsError(path)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    return lambda: file_system.delete(hadoop_path, True)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -7,6 +7,8 @@ executor never loses one or repeats the work behind it.
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from threading import Lock
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -18,6 +20,33 @@ from tillmart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = Lock()
+# For each scratch folder that the running step of a ``Relay`` has made, the call that removes it.
+_made_in_step: ContextVar[list[Callable[[], object]]] = ContextVar("made_in_step")
+
+
+class Relay:
+    """A chain of scratch tables, each computed from the one before, of which only the last is kept.
+
+    It removes nothing but folders that its own steps have made, so never the first ``table``.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table
+        self._current: list[Callable[[], object]] = []
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stash ``step(table)`` as the new table; free the old one and the step's own scratch."""
+        made = []
+        outer = _made_in_step.set(made)
+        try:
+            self.table = stash(step(self.table))
+        finally:
+            _made_in_step.reset(outer)
+        spent, self._current = [*self._current, *made[:-1]], made[-1:]
+        _made_in_step.get([]).extend(self._current)
+        for remove in spent:
+            remove()
+        return self.table
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -38,10 +67,15 @@ def stash(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that every executor can reach. It lasts until the application ends."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the application ends or, unless ``lasting``, the step of a ``Relay`` that made it.
+    """
     path = files.join(shared_folder(spark), f"scratch-{uuid4().hex}")
-    files.make_temporary_folder(spark, path)
+    remove = files.make_temporary_folder(spark, path)
+    if not lasting:
+        _made_in_step.get([]).append(remove)
     return path
 
 
