@@ -86,8 +86,10 @@ def test_query_matches_when_planned_for_large_tables(
         "check_required_columns",
         "dimension_summary",
         "executive_kpis",
+        "fact_restatements",
         "fact_summary",
         "metric_quantiles",
+        "price_volume_bridge",
         "reconcile_yoy",
         "stream_weekly_sales",
         "upsert_weekly_actuals",

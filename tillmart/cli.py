@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 from tillmart import queries
 from tillmart.errors import MartError
 from tillmart.functions.cleaning import clean_id
-from tillmart.plans import publishing
+from tillmart.plans import publishing, restatement
 from tillmart.plans.dashboard import write_dashboard
 from tillmart.plans.mart import Mart
 from tillmart.plans.runner import STAGES, MartRun
@@ -103,6 +104,19 @@ def _validate_star(spark: SparkSession, arguments: Arguments, settings: Settings
     report.orderBy("table_name", "check_name").show(truncate=False)
 
 
+def _restate_fact(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Write the weekly fact as known at a cut-off and now, and what changed between the two."""
+    sources = Sources.in_folder(spark, arguments.sources)
+    workspace = Workspace(spark, arguments.output)
+    restatement.restate_fact(sources, workspace, settings, arguments.cut_off)
+
+
+def _compare_facts(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Write what changed between two stored weekly facts to <output>/fact_restatements."""
+    facts = (read_table(spark, path) for path in (arguments.before, arguments.after))
+    restatement.compare_facts(*facts, Workspace(spark, arguments.output), settings)
+
+
 def _check_sources(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Write reports on the raw sources' columns, repeated keys, lookups and foreign keys."""
     mart = Mart.read(spark, arguments.sources, settings)
@@ -192,6 +206,13 @@ def _parser() -> argparse.ArgumentParser:
     command("validate_star", _validate_star, output, namespace, enforce)
     command("check_sources", _check_sources, sources, output, enforce)
 
+    command("restate_fact", _restate_fact, sources, output).add_argument(
+        "--cut-off", type=datetime.fromisoformat, help="a load time; by default the history's end"
+    )
+    compare = command("compare_facts", _compare_facts, output)
+    compare.add_argument("before", help="Parquet folder of the earlier weekly fact")
+    compare.add_argument("after", help="Parquet folder of the later one")
+
     ingest = command("ingest_catalog", _ingest_catalog, output)
     ingest.add_argument("delivery", help="CSV file, or folder of them")
 

@@ -123,5 +123,16 @@ def mean_price(total_steps: str, n_prices: str) -> str:
     return f"CAST(CAST({steps} AS DECIMAL(19, 0)) * 0.0001 AS {MONEY})"
 
 
+def rounded_quotient(dividend: str, divisor: str) -> str:
+    """The quotient of two whole decimals as a whole decimal, halves away from zero.
+
+    Spark's own division of wide decimals rounds to six places first, which can tip a near half.
+    """
+    rest = f"({dividend} % {divisor})"
+    away_from_zero = f"if(({dividend} < 0) = ({divisor} < 0), 1, -1)"
+    carry = f"if(2 * abs({rest}) >= abs({divisor}), {away_from_zero}, 0)"
+    return f"CAST(({dividend} - {rest}) / {divisor} + {carry} AS DECIMAL(28, 0))"
+
+
 def _only(where: str | None) -> str:
     return f" FILTER (WHERE {where})" if where else ""

@@ -9,6 +9,7 @@ from tillmart.analysis import (
     progress,
     rankings,
     reports,
+    revenue,
     scenarios,
 )
 from tillmart.plans.mart import Keep, Mart, Years
@@ -106,6 +107,14 @@ def reconcile_yoy(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return progress.growth_bridge(mart.fact, mart.product_labels, mart.period)
 
 
+def price_volume_bridge(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each product's revenue at the prices charged, and its growth split into volume and price."""
+    mart = Mart.read(spark, folder, settings)
+    return revenue.price_volume_bridge(mart.sales_days, mart.catalog, mart.period)
+
+
 def executive_kpis(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This year's value, units and growth, with the top category and the top product."""
     mart = Mart.read(spark, folder, settings, Years.LAST_AND_THIS)

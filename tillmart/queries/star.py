@@ -6,7 +6,7 @@ Each query that publishes has a ``scratch_`` namespace of its own, and never rep
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators import calendar, fact
-from tillmart.plans import dashboard, publishing, stages, views
+from tillmart.plans import dashboard, publishing, restatement, stages, views
 from tillmart.plans.mart import Keep, Mart
 from tillmart.plans.runner import MartRun
 from tillmart.settings import DEFAULTS, Settings
@@ -98,6 +98,12 @@ def final_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     return stages.final_fact(mart.fact, *dimensions, Workspace.scratch(spark))
 
 
+def fact_restatements(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every weekly figure that changed after the history's last year, split by units and price."""
+    sources = Sources.in_folder(spark, folder)
+    return restatement.restate_fact(sources, Workspace.scratch(spark), settings)
+
+
 def publish_star(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run stage 9 for the whole catalog and return what each published table holds."""
     star = Mart.read(spark, folder, settings, keep=Keep.BOTH).star

@@ -1,6 +1,7 @@
 """The raw inputs of the mart, conformed to their declared schemas."""
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,18 @@ class Sources:
 
         return cls(spark, open_table)
 
+    def known_before(self, cut_off: datetime) -> "Sources":
+        """These sources with only the daily rows whose ``loaded_at`` precedes ``cut_off``."""
+        daily = {table.name: table for table in schemas.DAILY_SOURCES}
+        is_known = f"loaded_at < TIMESTAMP_NTZ '{cut_off.isoformat()}'"
+
+        def open_table(name: str) -> DataFrame:
+            if name in daily:
+                return self.read(daily[name]).where(is_known)
+            return self._open_table(name)
+
+        return Sources(self.spark, open_table)
+
     def read(self, table: Table) -> DataFrame:
         """One source with its declared columns and types."""
         if table.name not in self._opened:
