@@ -7,7 +7,8 @@ executor never loses one or repeats the work behind it.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from urllib.parse import urlparse
@@ -20,8 +21,21 @@ from tillmart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = Lock()
-# For each scratch folder that the running step of a ``Relay`` has made, the call that removes it.
-_made_in_step: ContextVar[list[Callable[[], object]]] = ContextVar("made_in_step")
+# For each scratch folder of the innermost ``passing_scratch`` block, the call that removes it.
+_removals: ContextVar[list[Callable[[], object]]] = ContextVar("removals")
+
+
+@contextmanager
+def passing_scratch() -> Iterator[list[Callable[[], object]]]:
+    """At the end of the block, free the scratch folders that this thread has made within it."""
+    removals = []
+    outer = _removals.set(removals)
+    try:
+        yield removals
+    finally:
+        _removals.reset(outer)
+        for remove in removals:
+            remove()
 
 
 class Relay:
@@ -32,20 +46,14 @@ class Relay:
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
-        self._current: list[Callable[[], object]] = []
+        self._remove_table = lambda: None
 
     def advance(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Stash ``step(table)`` as the new table; free the old one and the step's own scratch."""
-        made = []
-        outer = _made_in_step.set(made)
-        try:
+        with passing_scratch() as removals:
             self.table = stash(step(self.table))
-        finally:
-            _made_in_step.reset(outer)
-        spent, self._current = [*self._current, *made[:-1]], made[-1:]
-        _made_in_step.get([]).extend(self._current)
-        for remove in spent:
-            remove()
+            removals[-1], self._remove_table = self._remove_table, removals[-1]
+        _removals.get([]).append(self._remove_table)
         return self.table
 
 
@@ -70,12 +78,12 @@ def stash(frame: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
     """A new, empty folder that every executor can reach.
 
-    It lasts until the application ends or, unless ``lasting``, the step of a ``Relay`` that made it.
+    It lasts until the application ends or, unless ``lasting``, a ``passing_scratch`` block around it.
     """
     path = files.join(shared_folder(spark), f"scratch-{uuid4().hex}")
     remove = files.make_temporary_folder(spark, path)
     if not lasting:
-        _made_in_step.get([]).append(remove)
+        _removals.get([]).append(remove)
     return path
 
 
