@@ -89,3 +89,17 @@ def closest_span(pattern, text, allowed):
         if row.min() > allowed:
             return None
     return int(row.min()), int(row.argmin())
+
+
+def feistel_slot(number, size, key):
+    """Eight rounds on the two halves of the bits, repeated until the result is below ``size``."""
+    bits = (size - 1).bit_length()
+    halves = [2 ** (bits // 2) - 1, 2**bits - 2 ** (bits // 2)]
+    while True:
+        for turn in range(8):
+            noise = 42
+            for value, n_bytes in ((key, 8), (turn, 4), (number & halves[turn % 2], 8)):
+                noise = xxhash.xxh64_intdigest(value.to_bytes(n_bytes, "little"), noise)
+            number ^= noise & halves[1 - turn % 2]
+        if number < size:
+            return number

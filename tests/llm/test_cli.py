@@ -14,6 +14,9 @@ from tillmart.llm import cli
         ("decontaminate --benchmark {}/benchmark.parquet", "documents", "", "source"),
         ("count_tokens", "documents", "", "n_tokens"),
         ("pack", "documents", "", "ids"),
+        ("pack_best_fit", "documents", "", "ids"),
+        ("mine_collocations", "documents", "", "phrase"),
+        ("build_trie", "conversations", "", "saved_tokens"),
         ("write_shards --key 3", "documents", "index", "first_token"),
     ],
 )

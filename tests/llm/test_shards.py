@@ -1,9 +1,12 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.llm.brute_force import feistel_slot
 from tests.llm.corpora import in_any_order, odd_rows, table
 from tillmart.errors import ConfigurationError, MissingInputError, ValidationError
 from tillmart.llm import packing
@@ -29,6 +32,7 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(spark, size):
     rows = slots.withColumn("back", order.backward(F.col("slot"))).collect()
     assert sorted(row.slot for row in rows) == list(range(size))
     assert all(row.back == row.id for row in rows)
+    assert all(row.slot == feistel_slot(row.id, size, key=1) for row in rows)
 
 
 def test_each_key_gives_an_unrelated_order_even_for_a_huge_size(spark):
@@ -80,6 +84,29 @@ def test_the_files_are_the_same_under_any_partitioning(
     assert files_from(1) == files_from(17)
 
 
+def test_the_files_are_the_same_if_the_splits_change_between_counting_and_cutting(
+    spark, spark_setting, byte_vocabulary, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillmart.llm.shards._BLOCK_ROWS", 64)
+    monkeypatch.setattr("tillmart.llm.shards._BUCKET_ROWS", 200)
+    ids, texts = zip(*odd_rows(), *((n % 400, f"text {n % 400}") for n in range(900)), strict=True)
+    path = tmp_path / "documents.parquet"
+    pq.write_table(pa.table({"doc_id": ids, "text": texts, "_metadata": ids}), path, 50)
+
+    def files_from(*split_bytes):
+        docs, folder = spark.read.parquet(str(path)), tmp_path / f"{split_bytes[0]}"
+        counting, cutting = (
+            spark_setting("spark.sql.files.maxPartitionBytes", size) for size in split_bytes
+        )
+        with counting:
+            sequences, _ = concatenate_documents(docs, byte_vocabulary, END, LAYOUT, is_stored=True)
+        with cutting:
+            write_shards(sequences, str(folder), LAYOUT)
+        return {path.name: path.read_bytes() for path in folder.iterdir()}
+
+    assert files_from(20_000, 10**8) == files_from(10**8, 20_000)
+
+
 def test_packed_sequences_can_be_written_too(spark, byte_vocabulary, tmp_path):
     pieces = packing.cut_pieces(table(spark, odd_rows()), byte_vocabulary)
     packed = packing.assemble_sequences(packing.place_pieces(pieces)).select("sequence_id", "ids")

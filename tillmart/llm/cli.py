@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillmart.errors import MartError
 from tillmart.llm import (
+    best_fit,
+    burst_trie,
+    collocations,
     decontamination,
     extraction,
     languages,
@@ -99,11 +102,28 @@ def _pack(arguments: Arguments) -> DataFrame:
     return packing.assemble_sequences(packing.place_pieces(pieces))
 
 
+def _pack_best_fit(arguments: Arguments) -> DataFrame:
+    """Pack documents into few padded sequences of 2,048 ids, cutting only those that are longer."""
+    rules, vocabulary = best_fit.BestFitRules(), read_vocabulary(arguments.tokenizer)
+    placed = best_fit.pack_best_fit(best_fit.split_documents(_input(arguments), vocabulary))
+    return packing.assemble_sequences(placed, packing.PackingRules(capacity=rules.capacity))
+
+
+def _mine_collocations(arguments: Arguments) -> DataFrame:
+    """List each language's phrases that hold together most firmly."""
+    return collocations.top_collocations(_input(arguments))
+
+
+def _build_trie(arguments: Arguments) -> DataFrame:
+    """List the distinct openings of conversations, with the tokens that sharing them would save."""
+    return burst_trie.build_trie(_input(arguments)).nodes
+
+
 def _write_shards(arguments: Arguments) -> DataFrame:
     """Write documents as token shards in training order, with their places in <output>/index."""
     layout, vocabulary = shards.ShardLayout(key=arguments.key), read_vocabulary(arguments.tokenizer)
     sequences, places = shards.concatenate_documents(
-        _input(arguments), vocabulary, arguments.end_id, layout
+        _input(arguments), vocabulary, arguments.end_id, layout, is_stored=True
     )
     shards.write_shards(sequences, arguments.output, layout)
     return places
@@ -128,10 +148,13 @@ def _parser() -> argparse.ArgumentParser:
         _filter_quality,
         _drop_near_duplicates,
         _remove_repeats,
+        _mine_collocations,
+        _build_trie,
     ):
         command(run)
     command(_decontaminate).add_argument("--benchmark", required=True, help="table of items")
-    tokenizing = command(_count_tokens), command(_pack), command(_write_shards, "index")
+    tokenizing = [command(run) for run in (_count_tokens, _pack, _pack_best_fit)]
+    tokenizing.append(command(_write_shards, "index"))
     for each in tokenizing:
         each.add_argument(
             "--tokenizer", default=queries.TRAINING_TOKENIZER, help="a file in TOKENIZER_DIR"

@@ -24,6 +24,7 @@ from tillmart.operators.ordering import task_count
 from tillmart.sources.scratch import stash
 
 ID_TYPE = np.dtype("<u4")
+_PIECE_KEY = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 _SLICES_PER_TASK = 4
 _SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
@@ -45,7 +46,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, rules: PackingRules = PackingRu
     """Tokenize documents and cut each into full sequences and a rest.
 
     Returns doc_id, start, length, doc_tokens and ``ids`` as little-endian unsigned 32-bit numbers.
-    A null or empty text is the end id alone. Null ids are kept, and so is each repeated row.
+    A null or empty text is the end id alone, and a long one loses nothing. Null ids are kept, and
+    so is each repeated row. No other column is read, and no documents give no pieces.
     """
     return map_batches(
         docs.select(F.col("doc_id").cast("long"), "text"),
@@ -77,6 +79,30 @@ def place_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Dat
     )
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``. Placing them without their ids is far less to shuffle."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*_PIECE_KEY, "ids")
+
+
+def fill_layout(
+    layout: DataFrame, docs: DataFrame, vocabulary: str, rules: PackingRules = PackingRules()
+) -> DataFrame:
+    """The contents of a ``layout`` that was placed from checksums: sequence_id, offset and ids.
+
+    There is a row for each piece of ``docs``, and one for the padding of each sequence that has any.
+    A piece that ``docs`` no longer has gets no row, and so leaves a gap that a writer will refuse.
+    """
+    key = F.struct(*_PIECE_KEY).alias("piece")
+    pieces = with_checksums(cut_pieces(docs, vocabulary, rules)).select(key, "ids")
+    # Repeated rows give the same pieces; one shuffle serves both to drop those and to join.
+    different = pieces.repartition("piece").distinct()
+    filled = layout.select(key, "sequence_id", "offset").join(different, "piece").drop("piece")
+    ends = layout.groupBy("sequence_id").agg(F.sum("length").alias("offset"))
+    n_bytes = ((rules.capacity - F.col("offset")) * ID_TYPE.itemsize).cast("int")
+    padding = F.rpad(F.lit(b""), n_bytes, F.lit(np.array(rules.pad_id, ID_TYPE).tobytes()))
+    return filled.unionByName(ends.where(n_bytes > 0).withColumn("ids", padding))
+
+
 def assemble_sequences(placed: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     """A row per sequence: sequence_id, n_tokens, its padded ``ids`` and its ``documents``."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")

@@ -68,7 +68,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The documents as binary token shards in training order, read back: a row per slot."""
     docs, vocabulary = read(spark, folder, "documents"), read_vocabulary(TRAINING_TOKENIZER)
-    sequences, _ = shards.concatenate_documents(docs, vocabulary, END_OF_TEXT_ID)
+    sequences, _ = shards.concatenate_documents(docs, vocabulary, END_OF_TEXT_ID, is_stored=True)
     stored = shards.write_shards(sequences, scratch_folder(spark)).read(spark)
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -106,8 +106,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The placed pieces of ``docs``, with a checksum in place of their ids."""
     pieces = packing.cut_pieces(docs, read_vocabulary(TRAINING_TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.place_pieces(packing.with_checksums(pieces).drop("ids"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,15 @@ file ``manifest.json`` is written last and marks the folder as complete.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from tillmart.sources import files
 from tillmart.sources.scratch import scratch_folder, stash
 
 _MANIFEST = "manifest.json"
+# Positions are fetched for a block of a file's rows at a time, from buckets of several blocks.
+_BLOCK_ROWS, _BUCKET_ROWS = 32_768, 500_000
+_ORIGIN = ["block", "row", "draw"]
 
 
 @dataclass(frozen=True)
@@ -83,6 +87,11 @@ class ShardSet:
             raise MissingInputError(f"{folder} holds no complete set of shards") from None
         return cls(str(folder), manifest.pop("n_sequences"), ShardLayout(**manifest))
 
+    @staticmethod
+    def is_complete(spark: SparkSession, folder: str) -> bool:
+        """Whether a folder has its manifest."""
+        return files.exists(spark, files.join(folder, _MANIFEST))
+
     @property
     def n_shards(self) -> int:
         """The number of files; all but the last are full."""
@@ -135,32 +144,43 @@ class ShardSet:
 
 
 def concatenate_documents(
-    docs: DataFrame, vocabulary: str, end_id: int, layout: ShardLayout = ShardLayout()
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    layout: ShardLayout = ShardLayout(),
+    is_stored: bool = False,
 ) -> tuple[Sequences, DataFrame]:
     """Join all documents, each followed by ``end_id``, into one stream and cut it into sequences.
 
     Also returns each document's doc_id, first_token in the stream and n_tokens. Their order is a
     keyed hash of id and text, so the same corpus gives the same bytes under any partitioning. The
-    last sequence is filled up with ``end_id``. A null or empty text is that id alone; null ids and
-    repeated rows all count.
+    last sequence is filled up with ``end_id``. A null or empty text is that id alone, and a long one
+    loses nothing. Null ids and repeated rows all count, no other column is read, and no documents
+    give no sequences.
 
-    Texts are tokenized twice, to count and to cut, and each partition fetches its own documents'
-    positions. So the text is neither shuffled nor stored, but ``docs`` must read the same twice.
+    Texts are tokenized twice, to count and to cut, and never shuffled. A document's position is kept
+    under its file and row there, so the two passes may split the files in any way. ``is_stored``
+    says that ``docs`` is a plain or filtered read of Parquet files; otherwise it is stored first.
     """
-    if max(end_id, *plain_tokenizer(vocabulary).get_vocab().values()) >= 256**layout.id_bytes:
-        raise ConfigurationError(f"The ids of this vocabulary do not fit {layout.id_bytes} bytes")
-    spark, draw = docs.sparkSession, F.xxhash64(F.lit(layout.key), "doc_id", "text")
-    texts = docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), "text")
-    sized = "doc_id long, draw long, n_tokens long, partition long"
+    require_fitting_ids(vocabulary, layout, end_id)
+    spark = docs.sparkSession
+    stored = docs if is_stored else stash(docs.select("doc_id", "text"))
+    origin = stored.metadataColumn("_metadata")
+    texts = stored.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / _BLOCK_ROWS)).alias("block"),
+        origin["row_index"].alias("row"),
+        F.xxhash64(F.lit(layout.key), "doc_id", "text").alias("draw"),
+        "text",
+    )
+    sized = "doc_id long, block long, row long, draw long, n_tokens long"
     sizes = stash(map_batches(texts, partial(_sizes, vocabulary), sized))
-    total = sizes.agg(F.sum("n_tokens")).first()[0] or 0
+    n_documents, total = sizes.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
 
     stream = sizes.withColumn("stream", F.lit(0))
     placed = with_total_before(stream, "stream", F.col("n_tokens"), F.lit(4 * task_count(spark)))
     placed = stash(placed.withColumnRenamed("total_before", "first_token"))
-    positions = files.join(scratch_folder(spark), "positions")
-    by_partition = placed.select("draw", "first_token", "partition").hint("rebalance", "partition")
-    by_partition.write.partitionBy("partition").parquet(positions)
+    positions = _Positions.write(placed, n_documents)
 
     cut = partial(_pieces, vocabulary, end_id, layout, positions, total)
     pieces = map_batches(texts, cut, "sequence_id long, offset long, ids binary")
@@ -168,16 +188,25 @@ def concatenate_documents(
     return sequences, placed.select("doc_id", "first_token", "n_tokens")
 
 
+def require_fitting_ids(vocabulary: str, layout: ShardLayout, *more_ids: int) -> None:
+    """Stop unless the layout has room for every id of the vocabulary, and for ``more_ids``."""
+    if max(*more_ids, *plain_tokenizer(vocabulary).get_vocab().values()) >= 256**layout.id_bytes:
+        raise ConfigurationError(f"The ids of this vocabulary do not fit {layout.id_bytes} bytes")
+
+
 def write_shards(
-    sequences: Sequences, folder: str, layout: ShardLayout = ShardLayout()
+    sequences: Sequences, folder: str, layout: ShardLayout = ShardLayout(), resume: bool = False
 ) -> ShardSet:
     """Write ``sequences`` to a new ``folder`` in the order of their slots, with one shuffle.
 
     No sequences give a manifest without shards. A missing, repeated or null sequence_id, or ids of
-    another size than the stride, stop the job before the manifest is written.
+    another size than the stride, stop the job before the manifest is written. With ``resume``, the
+    folder may hold the shards of a write of the same sequences that stopped before that point.
     """
     spark = sequences.rows.sparkSession
-    shards = ShardSet(stores.new_folder(spark, folder), sequences.count, layout)
+    goes_on = resume and not ShardSet.is_complete(spark, folder)
+    address = files.absolute(spark, folder) if goes_on else stores.new_folder(spark, folder)
+    shards = ShardSet(address, sequences.count, layout)
     if sequences.count:
         slot = Permutation(sequences.count, layout.key).forward(F.col("sequence_id"))
         # Slots have no gaps, so the ranges are known without sampling and are all equally full.
@@ -199,38 +228,56 @@ def _rows_as_bytes(block: np.ndarray) -> pa.Array:
     return ragged.to_bytes(block.ravel(), np.arange(len(block) + 1) * block.shape[1])
 
 
+@dataclass(frozen=True)
+class _Positions:
+    """Each document's first token, stored so that a task can fetch those of any rows it reads."""
+
+    folder: str
+    n_buckets: int
+
+    @classmethod
+    def write(cls, placed: DataFrame, n_documents: int) -> Self:
+        folder = files.join(scratch_folder(placed.sparkSession), "positions")
+        n_buckets = n_documents // _BUCKET_ROWS + 1
+        rows = placed.select(*_ORIGIN, "first_token", F.pmod("block", n_buckets).alias("bucket"))
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        return cls(folder, n_buckets)
+
+    def attach(self, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """The texts of each batch, with the place of each in the stream."""
+        fetch = lru_cache(maxsize=1)(self._block)
+        for batch in batches:
+            blocks, found = batch["block"].to_numpy(), []
+            for start, end in pairwise(ragged.run_offsets(blocks).tolist()):
+                known = fetch(int(blocks[start]))
+                found.append(known.take(pc.index_in(batch["row"][start:end], known["row"])))
+            counted = pa.concat_tables(found)
+            if counted["draw"].combine_chunks() != batch["draw"]:
+                raise ValidationError("The documents changed between counting and cutting")
+            yield batch["text"], counted["first_token"].to_numpy()
+
+    def _block(self, block: int) -> pa.Table:
+        bucket = files.join(self.folder, f"bucket={block % self.n_buckets}")
+        return stores.read_parquet(bucket, pc.field("block") == block)
+
+
 def _sizes(vocabulary: str, batches: Batches) -> Batches:
     for batch in sliced(batches, "text", TOKEN_SLICE_BYTES):
         n_tokens = encoder_for(vocabulary).count(batch["text"]) + 1
-        partition = np.full(len(batch), TaskContext.get().partitionId())
-        sizes = batch.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
-        yield sizes.append_column("partition", pa.array(partition))
-
-
-def _with_first_tokens(positions: str, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Slices of this partition's texts, with the place of each in the stream."""
-    changed = ValidationError("The documents changed between counting and cutting")
-    waiting = defaultdict(list)
-    for number, batch in enumerate(sliced(batches, "text", TOKEN_SLICE_BYTES)):
-        if number == 0:
-            own = files.join(positions, f"partition={TaskContext.get().partitionId()}")
-            for document in stores.read_parquet(own).to_pylist():
-                waiting[document["draw"]].append(document["first_token"])
-        try:
-            first_tokens = [waiting[draw].pop() for draw in batch["draw"].to_pylist()]
-        except IndexError:
-            raise changed from None
-        yield batch["text"], np.array(first_tokens)
-    if any(waiting.values()):
-        raise changed
+        yield batch.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
 
 
 def _pieces(
-    vocabulary: str, end_id: int, layout: ShardLayout, positions: str, total: int, batches: Batches
+    vocabulary: str,
+    end_id: int,
+    layout: ShardLayout,
+    positions: _Positions,
+    total: int,
+    batches: Batches,
 ) -> Batches:
     """The documents' ids, cut wherever the stream passes from one sequence to the next."""
     length = layout.sequence_length
-    for texts, first in _with_first_tokens(positions, batches):
+    for texts, first in positions.attach(sliced(batches, "text", TOKEN_SLICE_BYTES)):
         ids, counts = encoder_for(vocabulary).encode(texts, end_id)
         filler = np.where(first + counts == total, -total % length, 0)
         ids = np.insert(ids.astype(layout.id_type), np.repeat(np.cumsum(counts), filler), end_id)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -31,10 +32,12 @@ def open_input(address: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
-def read_parquet(address: str) -> pa.Table:
-    """A small Parquet file or folder, read within a task."""
+def read_parquet(address: str, wanted: pc.Expression) -> pa.Table:
+    """The ``wanted`` rows of a small Parquet file or folder, read within a task."""
     store, path = _resolve(address)
-    return pq.read_table(path, filesystem=store, partitioning=None, use_threads=False)
+    return pq.read_table(
+        path, filesystem=store, filters=wanted, partitioning=None, use_threads=False
+    )
 
 
 @contextmanager
