@@ -158,6 +158,30 @@ def test_payloads_below_the_threshold_are_all_responses(spark, tmp_path):
     assert dict(found.collect()) == {1: None, 2: None, 3: 4, 4: None}
 
 
+@pytest.mark.parametrize("gzip_level", [None, 6])
+def test_a_header_may_be_as_long_as_a_record(gzip_level):
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2020-01-01"}
+    url = "http://example.com/" + "a" * 2_000_000
+    content = encode_record({**fields, "WARC-Target-URI": url}, b"long", gzip_level)
+    (found,) = salvage(pa.BufferReader(content), 2**22)
+    assert found.fields["warc-target-uri"] == url
+    payloads, (gap,) = salvaged(content + record(b"next", gzip_level), limit=2**20)
+    assert payloads == [b"next"] and gap == (0, len(content), "unfinished header")
+
+
+def test_the_query_finds_the_revisits_that_a_dictionary_of_payloads_does(spark, tmp_path):
+    payloads = [None, "", "é"] * 3 + [prose(n % 70, 5) for n in range(90)]
+    rows = [(n * 7919 % 1000, html) for n, html in enumerate(payloads)]
+    urls = ["http://example.com/" + "a" * (2_000_000 * (n == 20)) for n in range(len(rows))]
+    table(spark, rows, "page_id", "html", url=urls).write.parquet(str(tmp_path / "pages.parquet"))
+    largest, expected = {html or "": page_id for page_id, html in sorted(rows)}, []
+    for page_id, html in rows:
+        response = largest[html or ""]
+        kind = ("response", None) if response == page_id else ("revisit", response)
+        expected.append((page_id, len((html or "").encode()), digest(html), *kind))
+    assert in_any_order(archived_pages(spark, str(tmp_path)).collect()) == in_any_order(expected)
+
+
 def test_gaps_are_logged_with_their_archive(spark, tmp_path):
     sound = record(b"sound", 6)
     (tmp_path / "damaged.warc.gz").write_bytes(sound + sound[:30] + sound)

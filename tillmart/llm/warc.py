@@ -66,6 +66,7 @@ def write_archives(pages: DataFrame, folder: str, rules: ArchiveRules | None = N
     Of pages with equal html, that with the largest page_id is a response and the others revisit
     it. A null id is the smallest, and rows that tie for the largest are all responses. Null html is
     an empty payload and a null url is "about:blank"; white space in a url is percent-encoded.
+    Long pages and urls are written whole, no other column is read, and no pages give no files.
     """
     rules = rules or ArchiveRules()
     folder = stores.new_folder(pages.sparkSession, folder)

@@ -16,6 +16,7 @@ _GZIP_FORMAT = 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_START = re.compile(re.escape(_GZIP_MAGIC))
 _POSSIBLE_START = re.compile(_MEMBER_START.pattern + b"|" + _VERSION_LINE.pattern)
+_LINE_WITHOUT_FIELD = re.compile(rb"\r\n[^:\s][^:\r]*+\r\n")
 _DIGEST = re.compile(r"(md5|sha1|sha256|sha512):(\w+)=*", re.IGNORECASE)
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -23,7 +24,7 @@ _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _PARTIAL = {"warc-segment-number", "warc-truncated"}
 _MANDATORY = ["content-length", "warc-date", "warc-record-id", "warc-type"]
 _LONGEST_START = 10
-_SMALL_READ, _LARGE_READ, _LONGEST_HEADER = 4096, 1024**2, 1024**2
+_SMALL_READ, _LARGE_READ = 4096, 1024**2
 
 
 class Record(NamedTuple):
@@ -67,9 +68,9 @@ def salvage(archive: pa.NativeFile, max_record_bytes: int) -> Iterator[Record |
     """The sound records of an archive and the gaps between them, in order.
 
     Where a check fails, reading goes on at the next gzip member or version line that passes all of
-    them. A record of more than ``max_record_bytes`` counts as damaged, since that is what a corrupt
-    length looks like. A member may be of any size, as in an archive that was compressed whole; its
-    damage is logged for the whole member, after the records that could be saved from it.
+    them. A header or block of more than ``max_record_bytes`` counts as damaged, since that is what a
+    corrupt length looks like. A member may be of any size, as in an archive that was compressed
+    whole; its damage is logged for the whole member, after the records that were saved from it.
     """
     source = _File(archive)
     position, gap = 0, None
@@ -202,14 +203,7 @@ def _read_member(member: _Member, limit: int) -> Iterator[Record | Gap]:
 
 
 def _read_record(source: _Source, start: int, limit: int) -> tuple[Record, int]:
-    head = source.read(start, _SMALL_READ)
-    if not _VERSION_LINE.match(head):
-        raise _Damaged("no version line")
-    if _BLANK_LINE not in head:
-        head = source.read(start, _LONGEST_HEADER)
-    header, ended, _ = head.partition(_BLANK_LINE)
-    if not ended:
-        raise _Damaged("unfinished header")
+    header = _read_header(source, start, limit)
     fields = _fields(header)
 
     stated = fields["content-length"]
@@ -227,6 +221,18 @@ def _read_record(source: _Source, start: int, limit: int) -> tuple[Record, int]:
     return Record(start, fields, _checked_payload(fields, block)), end
 
 
+def _read_header(source: _Source, start: int, limit: int) -> bytes:
+    """Read on to the blank line, for as long as what has been read can still be a header."""
+    head = source.read(start, _SMALL_READ)
+    if not _VERSION_LINE.match(head):
+        raise _Damaged("no version line")
+    while (end := head.find(_BLANK_LINE)) < 0:
+        if len(head) >= min(limit, source.size - start) or _LINE_WITHOUT_FIELD.search(head):
+            raise _Damaged("unfinished header")
+        head = source.read(start, min(2 * len(head), limit))
+    return head[:end]
+
+
 def _checked_payload(fields: dict[str, str], block: bytes) -> bytes:
     """The block without its HTTP head and chunk framing, verified unless the block has been."""
     as_sent = payload = block
