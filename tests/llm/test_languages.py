@@ -1,12 +1,15 @@
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import numbered, odd_rows, table
-from tillmart.llm.languages import LanguageRules, identify_languages, learn_languages
-from tillmart.llm.mixtures import fit_mixtures, select_mixtures
+from tillmart.errors import ConfigurationError
+from tillmart.llm.languages import LanguageRules, identify_languages, learn_languages, span_grades
+from tillmart.llm.mixtures import LIKELIHOODS, fit_mixtures, graded, select_mixtures
 from tillmart.llm.queries import language_mixtures
 
 # Three made-up languages.
@@ -25,10 +28,10 @@ def model(spark):
 
 
 def test_the_fitted_shares_are_the_best_on_a_fine_grid():
-    likelihoods = np.random.default_rng(0).random((2, 50)) ** 4
-    shares, fit = fit_mixtures(likelihoods, np.array([20, 30]), np.ones((2, 2), bool))
+    grades = graded(4 * np.log(np.random.default_rng(0).random((2, 50))))
+    shares, fit = fit_mixtures(grades, np.array([20, 30]), np.ones((2, 2), bool))
     grid = np.linspace(0, 1, 1001)[:, None]
-    for document, spans in enumerate(np.split(likelihoods, [20], axis=1)):
+    for document, spans in enumerate(np.split(LIKELIHOODS[grades], [20], axis=1)):
         fits = np.log(grid * spans[0] + (1 - grid) * spans[1]).sum(axis=1)
         assert shares[0, document] == pytest.approx(grid[fits.argmax(), 0], abs=0.005)
         assert fit[document] == pytest.approx(fits.max(), abs=0.001)
@@ -37,7 +40,7 @@ def test_the_fitted_shares_are_the_best_on_a_fine_grid():
 @pytest.mark.parametrize(("lead", "n_languages"), [(8.0, 1), (25.0, 2)])
 def test_a_second_language_must_pay_its_penalty(lead, n_languages):
     evidence = np.array([[0.0] * 9 + [-lead], [-20.0] * 9 + [0.0], [-20.0] * 10])
-    assert np.count_nonzero(select_mixtures(evidence, np.array([10]), 10.0)) == n_languages
+    assert np.count_nonzero(select_mixtures(graded(evidence), np.array([10]), 10.0)) == n_languages
 
 
 def test_mixed_documents_get_their_languages_and_shares(spark, model):
@@ -59,11 +62,59 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert all(row.score == 0 if row.lang_pred == "und" else 0 < row.score <= 1 for row in found)
 
 
-def test_languages_that_tie_go_by_name_and_a_small_model_has_fewer_slots(spark):
+def best_of_all_sets(likelihoods, penalty):
+    """Each language's share in the set, of all there are, with the best penalised likelihood."""
+    cost, fits, everything = penalty + np.log(likelihoods.shape[1]) / 2, [], range(len(likelihoods))
+    for members in (some for size in everything for some in combinations(everything, size + 1)):
+        own, shares = likelihoods[list(members)], np.full(len(members), 1 / len(members))
+        for _ in range(300):
+            shares = shares * (own / (shares @ own)).mean(axis=1)
+        fits.append((np.log(shares @ own).sum() - cost * len(members), members, shares))
+    return dict(zip(*max(fits)[1:], strict=True))
+
+
+def test_the_chosen_languages_are_those_that_a_search_of_all_sets_finds(spark, model):
+    rng, lengths = random.Random(1), [0, 0, 2, 5, 8, 12, 20, 100]
+    texts = [
+        " ".join(["ka", *(text_in(name, rng.choice(lengths), seed) for name in SYLLABLES)])
+        for seed in range(80)
+    ]
+    found = sorted(identify_languages(numbered(spark, texts), model).collect())
+    assert {len(row.mixture) for row in found} == {1, 2, 3}
+    for text, row in zip(texts, found, strict=True):
+        grades, _ = span_grades(model, pa.array([text]))
+        best = best_of_all_sets(LIKELIHOODS[grades], model.rules.penalty)
+        expected = {model.languages[number]: share for number, share in best.items()}
+        assert dict(row.mixture) == pytest.approx(expected, abs=0.002)
+
+
+@pytest.mark.parametrize("size", [1, 5, 64, 1000])
+def test_a_text_read_in_parts_has_the_grades_of_the_whole(model, size):
+    text = f"  {text_in('cc', 30).upper()} 12 ,,  İ🙂{' ' * 40}{text_in('bb', 30)}"
+    together, (n_spans, _) = span_grades(model, pa.array([text, "another"]))
+    assert np.array_equal(span_grades(model, pa.array([text]), size)[0], together[:, :n_spans])
+
+
+def test_languages_that_tie_go_by_name_and_a_model_is_never_shrunk_to_fit(spark):
     docs = numbered(spark, ["the same words"] * 2, lang=["zz", "yy"])
-    twins = learn_languages(docs, LanguageRules(model_bytes=30_000))
-    assert twins.log_probabilities.nbytes <= 30_000
+    twins = learn_languages(docs)
     assert {row.lang_pred for row in identify_languages(docs, twins).collect()} == {"yy"}
+    for room in (30_000, twins.nbytes - 1):
+        with pytest.raises(ConfigurationError, match="model_bytes"):
+            learn_languages(docs, LanguageRules(model_bytes=room))
+
+
+def test_two_hundred_languages_keep_all_slots_and_are_told_apart(spark):
+    def invented(language, n_words, seed):
+        own, rng = random.Random(language), random.Random(seed)
+        syllables = ["".join(own.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        return " ".join("".join(rng.choices(syllables, k=2)) for _ in range(n_words))
+
+    names = [f"l{number:03d}" for number in range(200)]
+    many = learn_languages(numbered(spark, [invented(name, 300, 0) for name in names], lang=names))
+    assert len(next(many.tables())) == 3 * 2**17 and many.nbytes < 12 * 1024**2
+    found = identify_languages(numbered(spark, [invented(name, 20, 1) for name in names]), many)
+    assert [row.lang_pred for row in sorted(found.collect())] == names
 
 
 def test_empty_tables(spark, model):

@@ -7,6 +7,7 @@ to be in one language, and its shares of the languages are inferred from the spa
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,19 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError
 from tillmart.llm import ragged
-from tillmart.llm.mixtures import select_mixtures
-from tillmart.llm.tasks import SLICE_BYTES, Batches, map_batches, over_texts, sliced
+from tillmart.llm.mixtures import graded, select_mixtures
+from tillmart.llm.segments import character_parts, row_groups
+from tillmart.llm.tasks import SLICE_BYTES, Batches, map_batches, over_arrays
 from tillmart.llm.words import eight_bytes
+from tillmart.sources.scratch import stash
 
 UNDETERMINED = "und"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MARGIN = 8
-_FEWEST_SLOTS = 16
 # A slice's evidence has a row per language, so beyond this many languages the slices shrink.
 _LANGUAGES_PER_FULL_SLICE = 32
+_LANGUAGES_PER_TASK, _LANGUAGES_PER_FETCH = 48, 16
+_GAIN_TYPE = np.dtype(np.float16)
 _ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 _VERDICT_TYPE = """struct<
     lang_pred: string, score: double, mixture: array<struct<lang: string, share: double>>
@@ -35,15 +39,15 @@ _VERDICT_TYPE = """struct<
 
 @dataclass(frozen=True)
 class LanguageRules:
-    """N-grams of each of ``orders`` bytes are hashed into up to ``2 ** slot_bits`` slots.
+    """N-grams of each of ``orders`` bytes are hashed into ``2 ** slot_bits`` slots, always.
 
-    With very many languages there are fewer slots, so that the model stays within ``model_bytes``.
-    Languages may change every ``span_bytes``, and a further one must gain ``penalty`` nats.
+    Learning stops if the model, which is broadcast, would take more than ``model_bytes``. Languages
+    may change every ``span_bytes``, and a further one must gain ``penalty`` nats.
     """
 
     orders: tuple[int, ...] = (1, 3, 5)
     slot_bits: int = 17
-    model_bytes: int = 64 * 1024**2
+    model_bytes: int = 256 * 1024**2
     smoothing: float = 0.01
     span_bytes: int = 32
     penalty: float = 10.0
@@ -52,42 +56,67 @@ class LanguageRules:
         if not self.orders or not all(1 <= order <= _MARGIN for order in self.orders):
             raise ConfigurationError(f"N-grams must have 1 to {_MARGIN} bytes")
 
+    @property
+    def n_cells(self) -> int:
+        """The number of *cells*: the slots of all orders, one order after another."""
+        return len(self.orders) << self.slot_bits
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities[language, order, slot]`` for the ``languages`` in alphabetical order."""
+    """For the ``languages`` in alphabetical order, the cells each has ``seen``, as packed bits.
+
+    ``gains`` has a number for each of those: the logarithm of how much likelier the cell is in that
+    language than in one that has not seen it.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    seen: list[np.ndarray]
+    gains: list[np.ndarray]
     rules: LanguageRules
 
+    @property
+    def nbytes(self) -> int:
+        """The size of the model."""
+        return sum(part.nbytes for part in (*self.seen, *self.gains))
+
+    def tables(self) -> Iterator[np.ndarray]:
+        """One language after another, the gain of every cell."""
+        for seen, gains in zip(self.seen, self.gains, strict=True):
+            table = np.zeros(self.rules.n_cells, np.float32)
+            table[_set_bits(seen)] = gains
+            yield table
+
 
 def learn_languages(labelled: DataFrame, rules: LanguageRules = LanguageRules()) -> LanguageModel:
     """Count the n-grams of every whole ``text`` that has a ``lang``; no other column is read.
 
-    Each task adds up its own counts first, so a dominant language is no hot key.
+    Each task adds up its own counts first, so a dominant language is no hot key. Repeated rows count
+    again, and no rows give a model without languages.
     """
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    affordable_slots = rules.model_bytes // (np.float32().nbytes * len(rules.orders))
-    most = affordable_slots // _FEWEST_SLOTS
-    languages = sorted(row.lang for row in examples.select("lang").distinct().take(most + 1))
-    if len(languages) > most:
-        raise ConfigurationError(f"More than {most} languages need a larger model_bytes")
-    slot_bits = min(rules.slot_bits, (affordable_slots // max(len(languages), 1)).bit_length() - 1)
-    counts = np.zeros((len(languages), len(rules.orders), 2**slot_bits))
-
-    tally = partial(_count_grams, languages, counts.shape, rules)
-    partial_counts = map_batches(examples, tally, "cell long, count long")
-    totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-
+    bitmap_bytes = -(-rules.n_cells // 8)
+    names = examples.select("lang").distinct().take(rules.model_bytes // bitmap_bytes + 1)
+    languages = sorted(row.lang for row in names)
+    _require_room(len(languages) * bitmap_bytes, rules)
+
+    tally = partial(_count_grams, languages, rules)
+    partial_counts = map_batches(examples, tally, "language int, cell int, count long")
+    counts = stash(partial_counts.groupBy("language", "cell").agg(F.sum("count").alias("count")))
+    _require_room(len(languages) * bitmap_bytes + counts.count() * _GAIN_TYPE.itemsize, rules)
+
+    seen, gains, average = [], [], np.zeros(rules.n_cells)
+    for frequencies in _frequencies(counts, len(languages), rules):
+        seen.append(np.packbits(frequencies > 0))
+        gains.append(frequencies[frequencies > 0].astype(np.float32))
+        average += frequencies / len(languages)
     # Each language borrows a little from the average of all, and that from the uniform, so an
     # n-gram that none has seen favours none, however much text each was learned from.
-    frequencies = counts / np.maximum(counts.sum(axis=2, keepdims=True), 1)
-    average = frequencies.sum(axis=0) / max(len(languages), 1)
-    background = (average + 2.0**-slot_bits) / 2
-    smoothed = (1 - rules.smoothing) * frequencies + rules.smoothing * background
-    return LanguageModel(languages, np.log(smoothed, dtype=np.float32), rules)
+    borrowed = rules.smoothing * (average + 2.0**-rules.slot_bits) / 2
+    for language, bits in enumerate(seen):
+        own = (1 - rules.smoothing) * gains[language]
+        gains[language] = np.log1p(own / borrowed[_set_bits(bits)]).astype(_GAIN_TYPE)
+    return LanguageModel(languages, seen, gains, rules)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -95,57 +124,126 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The mixture lists the selected languages by falling share, alphabetically on a tie; lang_pred
     and score are its first language and share. A text that is null or has no letter, and any text
-    under a model that learned no language, gets "und", 0 and an empty mixture.
+    under a model that learned no language, gets "und", 0 and an empty mixture. A long text is read
+    whole, in parts, keeping a byte per span and language. No documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    size = SLICE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_SLICE)
-    verdict = over_texts(partial(_identify, shared), _VERDICT_TYPE, "text", slice_bytes=size)
+    verdict = over_arrays(partial(_identify, shared), _VERDICT_TYPE, "text")
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def _require_room(n_bytes: int, rules: LanguageRules) -> None:
+    if n_bytes > rules.model_bytes:
+        raise ConfigurationError(f"These languages need model_bytes of {n_bytes} or more")
+
+
+def _set_bits(packed: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(packed).view(bool))
+
+
+def _frequencies(counts: DataFrame, n_languages: int, rules: LanguageRules) -> Iterator[np.ndarray]:
+    """One language after another, each cell's share of the n-grams of its order."""
+    for some in batched(range(n_languages), _LANGUAGES_PER_FETCH):
+        fetched = counts.where(F.col("language").between(some[0], some[-1])).toArrow()
+        for language in some:
+            own = fetched.filter(pc.field("language") == language)
+            table = np.zeros((len(rules.orders), 2**rules.slot_bits))
+            table.ravel()[own["cell"].to_numpy()] = own["count"].to_numpy()
+            yield (table / np.maximum(table.sum(axis=1, keepdims=True), 1)).ravel()
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each position of the lower-cased texts its next eight bytes, and the texts' lengths.
 
     ASCII other than letters reads as a space, and so does whatever lies around a text.
     """
-    lower = pc.utf8_lower(texts.cast(pa.string()))
-    data, offsets = ragged.from_bytes(pc.binary_join_element_wise(" ", lower, " " * _MARGIN, ""))
-    data = np.frombuffer(data.tobytes().translate(_ONLY_LETTERS), np.uint8)
-    # Of several spaces only the last begins n-grams, which also leaves out the margins.
+    padded = pc.binary_join_element_wise(" ", texts.cast(pa.string()), " " * _MARGIN, "")
+    data, offsets = _folded(padded)
+    begins = _begin_grams(data)
+    return eight_bytes(data)[begins], np.diff(offsets) - ragged.counts(~begins, offsets)
+
+
+def _letters_in_parts(text: pa.Array, size: int, multiple: int = 1) -> Iterator[np.ndarray]:
+    """``_letters`` of one long text in parts, all but the last a ``multiple`` in length."""
+    unread, waiting = np.full(1, 0x20, np.uint8), np.empty(0, np.uint64)
+    for part in (*character_parts(text, size), pa.array([" " * 2 * _MARGIN])):
+        data = np.append(unread, _folded(part)[0])
+        # The last positions must wait for the bytes that follow them.
+        ready = max(len(data) - _MARGIN, 0)
+        eights = np.append(waiting, eight_bytes(data)[:ready][_begin_grams(data)[:ready]])
+        whole = len(eights) - len(eights) % multiple
+        unread, waiting = data[ready:], eights[whole:]
+        yield eights[:whole]
+    yield waiting
+
+
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = ragged.from_bytes(pc.utf8_lower(texts))
+    return np.frombuffer(data.tobytes().translate(_ONLY_LETTERS), np.uint8), offsets
+
+
+def _begin_grams(data: np.ndarray) -> np.ndarray:
+    """Of several spaces only the last begins n-grams, which also leaves out the margins."""
     begins = data != 0x20
     begins[:-1] |= begins[1:]
-    return eight_bytes(data)[begins], np.diff(offsets) - ragged.counts(~begins, offsets)
+    return begins
 
 
-def _slots(eights: np.ndarray, orders: tuple[int, ...], n_slots: int) -> Iterator[np.ndarray]:
-    for order in orders:
+def _cells(eights: np.ndarray, rules: LanguageRules) -> Iterator[np.ndarray]:
+    for number, order in enumerate(rules.orders):
         hashes = (eights & np.uint64(256**order - 1)) * _MULTIPLIER
-        hashes >>= np.uint64(65 - n_slots.bit_length())
+        hashes >>= np.uint64(64 - rules.slot_bits)
+        hashes += np.uint64(number << rules.slot_bits)
         yield hashes.view(np.int64)
 
 
-def _count_grams(
-    languages: list[str], shape: tuple[int, ...], rules: LanguageRules, batches: Batches
-) -> Batches:
-    counts, n_slots = np.zeros(shape, np.int64), shape[-1]
-    for batch in sliced((batch.sort_by("lang") for batch in batches), "text"):
+def _count_grams(languages: list[str], rules: LanguageRules, batches: Batches) -> Batches:
+    held: dict[int, np.ndarray] = {}
+    sizes = np.zeros(len(languages), np.int64)
+
+    def hand_on(language: int) -> pa.RecordBatch:
+        counts, sizes[language] = held.pop(language), 0
+        cells = np.flatnonzero(counts).astype(np.int32)
+        labels = np.full_like(cells, language)
+        return pa.record_batch({"language": labels, "cell": cells, "count": counts[cells]})
+
+    for language, eights in _labelled_letters(languages, batches):
+        if language not in held:
+            if len(held) == _LANGUAGES_PER_TASK:
+                yield hand_on(min(held, key=sizes.item))
+            held[language] = np.zeros(rules.n_cells, np.int64)
+        sizes[language] += len(eights)
+        for cells in _cells(eights, rules):
+            np.add.at(held[language], cells, 1)
+    yield from map(hand_on, list(held))
+
+
+def _labelled_letters(languages: list[str], batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in (batch.sort_by("lang") for batch in batches):
         labels = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
-        bounds = ragged.run_offsets(labels).tolist()
-        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-            eights, _ = _letters(batch["text"][start:end])
-            for order, slots in enumerate(_slots(eights, rules.orders, n_slots)):
-                counts[labels[start], order] += np.bincount(slots, minlength=n_slots)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
+        for start, end in pairwise(ragged.run_offsets(labels).tolist()):
+            language, texts = int(labels[start]), batch["text"][start:end]
+            for rows, is_long in row_groups(texts):
+                if is_long:
+                    for eights in _letters_in_parts(texts[rows], SLICE_BYTES):
+                        yield language, eights
+                else:
+                    yield language, _letters(texts[rows])[0]
 
 
 def _identify(shared: Broadcast, texts: pa.Array) -> pa.Array:
     model = shared.value
+    size = SLICE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_SLICE)
+    groups = (texts[rows] for rows, _ in row_groups(texts, size))
+    return pa.concat_arrays([_verdicts(model, some, size) for some in groups])
+
+
+def _verdicts(model: LanguageModel, texts: pa.Array, size: int) -> pa.Array:
     readable = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     shares = np.zeros((len(texts), 1 + len(model.languages)))
     if model.languages and readable.true_count:
-        evidence, sizes = _evidence(model, texts.filter(readable))
-        found = select_mixtures(evidence, sizes, model.rules.penalty)
+        lettered = texts.filter(readable) if readable.false_count else texts
+        found = select_mixtures(*span_grades(model, lettered, size), model.rules.penalty)
         shares[readable.to_numpy(zero_copy_only=False), 1:] = np.minimum(found.T, 1)
 
     names = pa.array([UNDETERMINED, *model.languages])
@@ -160,15 +258,30 @@ def _identify(shared: Broadcast, texts: pa.Array) -> pa.Array:
     )
 
 
-def _evidence(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The log-likelihood of every span under every language, and the spans per text."""
-    rules, tables = model.rules, model.log_probabilities
-    eights, lengths = _letters(texts)
+def span_grades(
+    model: LanguageModel, texts: pa.Array, size: int = SLICE_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """The grade of every span in every language, and the spans per text.
+
+    A single text is read ``size`` bytes at a time, which changes no grade.
+    """
+    if len(texts) > 1:
+        return _graded_spans(model, *_letters(texts))
+    by_span = bytearray()
+    for eights in _letters_in_parts(texts, size, model.rules.span_bytes):
+        if len(eights):
+            by_span += _graded_spans(model, eights, np.array([len(eights)]))[0].T.tobytes()
+    grades = np.frombuffer(by_span, np.uint8).reshape(-1, len(model.languages)).T
+    return grades, np.array([grades.shape[1]])
+
+
+def _graded_spans(
+    model: LanguageModel, eights: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    rules = model.rules
     owners, _, span_lengths = ragged.cut(lengths, rules.span_bytes)
-    starts = ragged.offsets_of(span_lengths)[:-1]
-    evidence = np.zeros((len(tables), len(starts)))
-    for order, slots in enumerate(_slots(eights, rules.orders, tables.shape[-1])):
-        for language, table in enumerate(tables[:, order]):
-            evidence[language] += np.add.reduceat(table.take(slots), starts)
+    starts, by_order = ragged.offsets_of(span_lengths)[:-1], list(_cells(eights, rules))
+    evidence = [np.add.reduceat(sum(map(table.take, by_order)), starts) for table in model.tables()]
     # Overlapping n-grams count each byte this many times.
-    return evidence / sum(rules.orders), np.bincount(owners, minlength=len(texts))
+    grades = graded(np.array(evidence) / sum(rules.orders))
+    return grades, np.bincount(owners, minlength=len(lengths))

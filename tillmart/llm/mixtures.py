@@ -1,7 +1,8 @@
 """Mixture proportions for many documents at once, by expectation-maximisation.
 
-``evidence[language, span]`` is the log-likelihood of a span of text, and ``sizes`` holds the number
-of consecutive spans, at least one, that make up each document.
+``grades[language, span]`` says in one byte how much less likely a span of text is in a language than
+in its likeliest one. ``sizes`` holds the number of consecutive spans, at least one, that make up
+each document. Likelihoods are worked out for a bounded block of spans at a time.
 """
 
 import numpy as np
@@ -9,30 +10,37 @@ import numpy as np
 from tillmart.llm import ragged
 
 _TOLERANCE = 1e-4
+_GRADES_PER_NAT = 8
 # A span far likelier in one language still is not impossible in another: it may be a name.
-_LEAST_LOG_RATIO = -30.0
+_WORST_GRADE = 30 * _GRADES_PER_NAT
+_CELLS_AT_ONCE = 2**18
+LIKELIHOODS = np.exp(-np.arange(_WORST_GRADE + 1) / _GRADES_PER_NAT)
 
 
-def select_mixtures(evidence: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+def graded(evidence: np.ndarray) -> np.ndarray:
+    """The grades of the log-likelihoods ``evidence[language, span]``. Only the best get 0."""
+    shortfall = np.ceil((evidence.max(axis=0) - evidence) * _GRADES_PER_NAT)
+    return np.minimum(shortfall, _WORST_GRADE).astype(np.uint8)
+
+
+def select_mixtures(grades: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
     """``shares[language, document]`` for the language set of the best penalised likelihood.
 
     Languages are tried in the order of their shares in a mixture of all. Each after the first must
     raise the log-likelihood by ``penalty`` plus half the logarithm of the number of spans.
     """
-    likelihoods = np.exp(np.maximum(evidence - evidence.max(axis=0), _LEAST_LOG_RATIO))
-    everything = np.ones((len(evidence), len(sizes)), bool)
-    free_shares, ceiling = fit_mixtures(likelihoods, sizes, everything)
+    everything = np.ones((len(grades), len(sizes)), bool)
+    free_shares, ceiling = fit_mixtures(grades, sizes, everything)
     ranks = np.argsort(np.argsort(-free_shares, axis=0, kind="stable"), axis=0)
 
     cost = penalty + np.log(sizes) / 2
     shares, best = np.zeros_like(free_shares), np.full(len(sizes), -np.inf)
-    for extra in range(len(evidence)):
+    for extra in range(len(grades)):
         # No set fits better than all languages together, which soon rules out larger sets.
         hopeful = ceiling - extra * cost > best
         if not hopeful.any():
             break
-        spans = likelihoods[:, np.repeat(hopeful, sizes)]
-        fitted, fit = fit_mixtures(spans, sizes[hopeful], ranks[:, hopeful] <= extra)
+        fitted, fit = fit_mixtures(*_only(hopeful, grades, sizes), ranks[:, hopeful] <= extra)
         fit -= extra * cost[hopeful]
         better = fit > best[hopeful]
         winners = np.flatnonzero(hopeful)[better]
@@ -41,7 +49,7 @@ def select_mixtures(evidence: np.ndarray, sizes: np.ndarray, penalty: float) ->
 
 
 def fit_mixtures(
-    likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
+    grades: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest shares of each document's ``allowed`` languages, and their log-likelihood.
 
@@ -50,12 +58,34 @@ def fit_mixtures(
     shares, fit = allowed / allowed.sum(axis=0), np.zeros(len(sizes))
     moving = np.arange(len(sizes))
     while len(moving):
-        starts = ragged.offsets_of(sizes)[:-1]
-        joint = likelihoods * np.repeat(shares[:, moving], sizes, axis=1)
-        total = joint.sum(axis=0)
-        updated = np.add.reduceat(joint / total, starts, axis=1) / sizes
+        updated, fit[moving] = _one_step(grades, sizes, shares[:, moving])
         unsteady = np.abs(updated - shares[:, moving]).max(axis=0) > _TOLERANCE
-        shares[:, moving], fit[moving] = updated, np.add.reduceat(np.log(total), starts)
-        likelihoods = likelihoods[:, np.repeat(unsteady, sizes)]
-        moving, sizes = moving[unsteady], sizes[unsteady]
+        shares[:, moving] = updated
+        moving, (grades, sizes) = moving[unsteady], _only(unsteady, grades, sizes)
     return shares, fit
+
+
+def _one_step(
+    grades: np.ndarray, sizes: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shares of the spans that each language is expected to have, and the present fit."""
+    expected, fit = np.zeros_like(shares), np.zeros(len(sizes))
+    offsets, at_once = ragged.offsets_of(sizes), _CELLS_AT_ONCE // len(grades) + 1
+    for start in range(0, offsets[-1], at_once):
+        bounds = np.clip(offsets - start, 0, at_once)
+        lengths = np.diff(bounds)
+        here = np.flatnonzero(lengths)
+        joint = LIKELIHOODS.take(grades[:, start : start + at_once])
+        joint *= np.repeat(shares[:, here], lengths[here], axis=1)
+        total = joint.sum(axis=0)
+        expected[:, here] += np.add.reduceat(joint / total, bounds[here], axis=1)
+        fit[here] += np.add.reduceat(np.log(total), bounds[here])
+    return expected / sizes, fit
+
+
+def _only(
+    documents: np.ndarray, grades: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    if documents.all():
+        return grades, sizes
+    return grades.compress(np.repeat(documents, sizes), axis=1), sizes[documents]

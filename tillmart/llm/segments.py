@@ -63,5 +63,16 @@ def parts(
     yield _as_text(data), first_word
 
 
+def character_parts(text: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Parts of about ``size`` bytes of the one text in ``text``, cut between any two characters."""
+    data = ragged.from_bytes(text)[0]
+    while len(data):
+        end = size
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        yield _as_text(data[:end])
+        data = data[end:]
+
+
 def _as_text(data: np.ndarray) -> pa.Array:
     return ragged.to_bytes(data, np.array([0, len(data)]), pa.string())
