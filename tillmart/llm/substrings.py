@@ -6,9 +6,10 @@ it, and neighbouring windows with one anchor form a *passage*. Equal windows hav
 and so meet in one shard, whose FM-index finds the repeats. Passages travel as 128 bits of hashes
 until their anchor is known to occur twice, and then only one of each set of copies takes its text
 along. An anchor in boilerplate would gather countless different passages, so under such a crowded
-anchor every window is a passage of its own, anchored by its own hash.
+anchor every window is a passage of its own, anchored by a second hash of itself.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,10 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError
+from tillmart.functions.sql import summarize
 from tillmart.llm import ragged
+from tillmart.llm.bit_tables import KeyFilter
 from tillmart.llm.fm_index import FMIndex
 from tillmart.llm.keys import DOCUMENT_TYPE, document_key, keyed_rows
-from tillmart.llm.tasks import Batches, map_batches, over_texts, sliced, slices, whole_groups
+from tillmart.llm.segments import Segment, segments
+from tillmart.llm.tasks import Batches, map_batches, over_texts, whole_groups
 from tillmart.llm.words import Words, gram_hashes, mixed
 from tillmart.sources.scratch import stash
 
@@ -44,14 +48,13 @@ class SubstringRules:
     """``window_words`` is the shortest run that counts as a repeat. The rest only shape the plan.
 
     ``anchor_words`` is the length of the runs whose hashes serve as anchors. An anchor with more
-    than ``passages_per_anchor`` is crowded; that limit rises where more than ``crowded_anchors``
-    could exceed it, because they are broadcast. One index holds about ``passages_per_index``.
+    than ``passages_per_anchor`` different ones is crowded, at any size of corpus. One index holds
+    about ``passages_per_index``.
     """
 
     window_words: int = 35
     anchor_words: int = 12
-    passages_per_anchor: int = 2048
-    crowded_anchors: int = 2**23
+    passages_per_anchor: int = 128
     passages_per_index: int = 8192
 
     def __post_init__(self) -> None:
@@ -64,7 +67,8 @@ def find_repeats(docs: DataFrame, rules: SubstringRules = SubstringRules()) -> D
 
     Returns a row per row of ``docs``: doc_id, the ``text`` that is left, n_words, n_removed and
     the ``removed`` word spans. Windows are judged on the input, so no copy survives, and repeated
-    rows are copies of each other. A null text stays null and has no words; a null id is kept.
+    rows are copies of each other. A null text stays null and has no words; a null id is kept. A long
+    text is read whole, in parts. No other column is read, and no documents give no rows.
     """
     marked = _with_repeats(docs.select("doc_id", "text"), rules)
     return marked.select("row.doc_id", _cut().alias("cut")).select("doc_id", "cut.*")
@@ -88,7 +92,7 @@ def _with_repeats(docs: DataFrame, rules: SubstringRules) -> DataFrame:
     rows = keyed_rows(docs)
     passages = map_batches(
         rows.join(_passages_to_index(candidates), "document"),
-        _excerpts,
+        partial(_excerpts, rules),
         "anchor long, digest long, has_copies boolean, passage string",
     )
     intervals = map_batches(
@@ -96,25 +100,33 @@ def _with_repeats(docs: DataFrame, rules: SubstringRules) -> DataFrame:
         partial(_search, rules),
         "anchor long, digest long, start long, end long",
     )
-    span = F.struct(*((F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    spans = candidates.join(intervals, _PASSAGE).groupBy("document")
-    return rows.join(spans.agg(F.collect_set(span).alias("spans")), "document", "left")
+    # Spans that start within a window of each other overlap, so a text needs few of them.
+    merged = summarize(
+        candidates.join(intervals, _PASSAGE),
+        ["document", f"(first_word + start) div {rules.window_words} AS nearby"],
+        start="min(first_word + start)",
+        end="max(first_word + end)",
+    )
+    spans = summarize(merged, ["document"], spans="collect_list(struct(start, end))")
+    return rows.join(spans, "document", "left")
 
 
 def _candidates(docs: DataFrame, rules: SubstringRules) -> DataFrame:
     """The places and hashes of the passages whose anchor occurs more than once."""
 
-    def passages(crowded: np.ndarray) -> DataFrame:
-        scan = partial(_passages, rules, docs.sparkSession.sparkContext.broadcast(np.sort(crowded)))
+    def passages(crowded: KeyFilter | None) -> DataFrame:
+        scan = partial(_passages, rules, docs.sparkSession.sparkContext.broadcast(crowded))
         return map_batches(docs.select(document_key(), "text"), scan, _PASSAGE_TYPE)
 
-    anchors = passages(np.empty(0, np.uint64)).groupBy("anchor")
-    shared = stash(anchors.agg(F.sum("uses").alias("all_uses")).where("all_uses > 1"))
-    total = shared.agg(F.sum("all_uses")).first()[0] or 0
-    limit = max(rules.passages_per_anchor, total // rules.crowded_anchors)
-    crowded = shared.where(F.col("all_uses") > limit).select("anchor").toArrow()["anchor"]
-    found = passages(crowded.to_numpy().view(np.uint64)).join(shared, "anchor", "left")
-    return stash(found.where("crowded OR all_uses IS NOT NULL").drop("uses", "all_uses"))
+    # Copies are indexed once, so however many there are, they crowd no anchor.
+    different = summarize(passages(None), _PASSAGE, uses="sum(uses)")
+    anchors = summarize(different, ["anchor"], all_uses="sum(uses)", n_passages="count(*)")
+    shared = stash(anchors.where("all_uses > 1").drop("all_uses"))
+    crowded = shared.where(F.col("n_passages") > rules.passages_per_anchor)
+    # The filter has a bounded size. An anchor that it takes for crowded by mistake only adds rows.
+    found = passages(KeyFilter.build(crowded.selectExpr("anchor AS key")))
+    repeated = found.join(shared, "anchor", "left").where("crowded OR n_passages IS NOT NULL")
+    return stash(repeated.drop("uses", "n_passages"))
 
 
 def _passages_to_index(candidates: DataFrame) -> DataFrame:
@@ -129,40 +141,57 @@ def _passages_to_index(candidates: DataFrame) -> DataFrame:
     return holders.agg(F.collect_list(wanted).alias("wanted"))
 
 
+def _windowed(texts: pa.Array, rules: SubstringRules) -> Iterator[tuple[Segment, Words]]:
+    """The words of ``texts`` in segments, of which exactly one holds any given window."""
+    for segment in segments(texts, overlap=rules.window_words - 1):
+        yield segment, Words.of(segment.texts)
+
+
 def _passages(rules: SubstringRules, crowded_anchors: Broadcast, batches: Batches) -> Batches:
-    reach = rules.window_words - rules.anchor_words + 1
-    for batch in sliced(batches, "text"):
-        words = Words.of(batch["text"])
-        grams = mixed(gram_hashes(words.hashes(), rules.anchor_words))
-        windows, texts = words.window_starts(rules.window_words)
-        anchors = _sliding_minimum(grams, reach)[windows]
-        runs = ragged.run_offsets(anchors, texts)
-        crowded = _is_among(anchors[runs[:-1]], crowded_anchors.value)
-        # Only periodic text keeps one anchor for more than ``reach`` windows.
-        run, skipped, n_windows = ragged.cut(np.diff(runs), np.where(crowded, 1, reach))
-        heads = runs[run] + skipped
-        first, n_words = windows[heads], n_windows + rules.window_words - 1
-        digests = n_words.astype(np.uint64)
-        for step in range(0, reach + rules.window_words, rules.anchor_words):
-            digests = mixed(digests + grams[first + np.minimum(step, n_words - rules.anchor_words)])
-        # A passage that holds a window twice is periodic, so its first window's ending recurs.
-        endings = grams[windows + reach - 1]
-        recurs = endings == np.repeat(endings[heads], n_windows)
-        yield pa.record_batch(
-            {
-                "document": batch["document"].take(texts[heads]),
-                "first_word": (first - words.offsets[texts[heads]]).astype(np.int32),
-                "n_words": n_words.astype(np.int32),
-                "anchor": np.where(crowded[run], digests, anchors[heads]).view(np.int64),
-                "digest": digests.view(np.int64),
-                "uses": ragged.sums(recurs, ragged.offsets_of(n_windows), np.int32),
-                "crowded": crowded[run],
+    for batch in batches:
+        for segment, words in _windowed(batch["text"], rules):
+            texts, first_words, described = _cut_passages(words, crowded_anchors.value, rules)
+            places = {
+                "document": batch["document"][segment.rows].take(texts),
+                "first_word": (segment.first_word + first_words).astype(np.int32),
             }
-        )
+            yield pa.record_batch(places | described)
 
 
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return np.searchsorted(ordered, values, "right") > np.searchsorted(ordered, values)
+def _cut_passages(
+    words: Words, crowded_anchors: KeyFilter | None, rules: SubstringRules
+) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Every passage's text, its first word there, and the columns that describe its content."""
+    reach = rules.window_words - rules.anchor_words + 1
+    grams = mixed(gram_hashes(words.hashes(), rules.anchor_words))
+    windows, texts = words.window_starts(rules.window_words)
+    anchors = _sliding_minimum(grams, reach)[windows]
+    runs = ragged.run_offsets(anchors, texts)
+    anchors = anchors[runs[:-1]]
+    crowded = crowded_anchors.may_hold(anchors) if crowded_anchors else np.zeros(len(anchors), bool)
+    # Only periodic text keeps one anchor for more than ``reach`` windows.
+    run, skipped, n_windows = ragged.cut(np.diff(runs), np.where(crowded, 1, reach))
+    heads, anchors, crowded = runs[run] + skipped, anchors[run], crowded[run]
+    first, n_words = windows[heads], n_windows + rules.window_words - 1
+
+    def hashed(seeds: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
+        starts, last = first[chosen], n_words[chosen] - rules.anchor_words
+        for step in range(0, reach + rules.window_words, rules.anchor_words):
+            seeds = mixed(seeds + grams[starts + np.minimum(step, last)])
+        return seeds
+
+    anchors[crowded] = hashed(anchors[crowded], crowded)
+    # A passage that holds a window twice is periodic, so its first window's ending recurs.
+    endings = grams[windows + reach - 1]
+    recurs = endings == np.repeat(endings[heads], n_windows)
+    described = {
+        "n_words": n_words.astype(np.int32),
+        "anchor": anchors.view(np.int64),
+        "digest": hashed(n_words.astype(np.uint64), slice(None)).view(np.int64),
+        "uses": ragged.sums(recurs, ragged.offsets_of(n_windows), np.int32),
+        "crowded": crowded,
+    }
+    return texts[heads], first - words.offsets[texts[heads]], described
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -174,7 +203,7 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _excerpts(batches: Batches) -> Batches:
+def _excerpts(rules: SubstringRules, batches: Batches) -> Batches:
     """Give each wanted passage its text."""
     served = None
     for batch in batches:
@@ -182,13 +211,16 @@ def _excerpts(batches: Batches) -> Batches:
         hashes = batch["document"].field("text_hash").to_pylist()
         batch = batch.filter([own != before for before, own in pairwise([served, *hashes])])
         texts, served = batch["row"].field("text"), hashes[-1]
-        for part in slices(texts):
-            words, lists = Words.of(texts[part]), batch["wanted"][part]
+        for segment, words in _windowed(texts, rules):
+            lists = batch["wanted"][segment.rows]
             wanted = pa.RecordBatch.from_struct_array(lists.flatten())
             first = np.repeat(words.offsets[:-1], lists.value_lengths().to_numpy())
-            first += wanted["first_word"].to_numpy()
-            excerpts = words.excerpts(first, wanted["n_words"].to_numpy())
-            yield wanted.select([*_PASSAGE, "has_copies"]).append_column("passage", excerpts)
+            first += wanted["first_word"].to_numpy() - segment.first_word
+            n_words = wanted["n_words"].to_numpy()
+            here = (first >= 0) & (first + n_words <= words.offsets[-1])
+            excerpts = words.excerpts(first[here], n_words[here])
+            found = wanted.select([*_PASSAGE, "has_copies"]).filter(here)
+            yield found.append_column("passage", excerpts)
 
 
 def _search(rules: SubstringRules, batches: Batches) -> Batches:
@@ -216,17 +248,16 @@ def _repeated_intervals(
     long = lengths >= threshold
     passage = np.concatenate([np.arange(len(ends)), owners])[long]
     end = np.concatenate([ends, earlier_ends])[long] - starts[passage]
-    return _merged_spans(words, passage, end - lengths[long], end)
+    return _merged_spans(passage, end - lengths[long], end)
 
 
 def _merged_spans(
-    words: Words, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The union of word spans within each text, as texts, starts and ends in order."""
-    origins = words.offsets + np.arange(len(words.offsets))
-    starts, ends = ragged.merged_intervals(origins[texts] + starts, origins[texts] + ends)
-    texts = np.searchsorted(origins, starts, "right") - 1
-    return texts, starts - origins[texts], ends - origins[texts]
+    stride = int(ends.max(initial=0)) + 1
+    starts, ends = ragged.merged_intervals(texts * stride + starts, texts * stride + ends)
+    return starts // stride, starts % stride, ends % stride
 
 
 def _cut() -> Column:
@@ -234,23 +265,41 @@ def _cut() -> Column:
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    words, flat = Words.of(texts), spans.flatten()
+    edges = (spans.flatten().field(edge).to_numpy() for edge in ("start", "end"))
     owners = ragged.owners_of(spans.value_lengths().fill_null(0).to_numpy())
-    owners, starts, ends = _merged_spans(
-        words, owners, flat.field("start").to_numpy(), flat.field("end").to_numpy()
-    )
+    owners, starts, ends = _merged_spans(owners, *edges)
     span_offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
 
-    word_starts = np.append(words.starts, len(words.data))
-    first_byte = word_starts[words.offsets[owners] + starts]
-    end_byte = np.minimum(word_starts[words.offsets[owners] + ends], words.byte_offsets[owners + 1])
-    edges = np.concatenate([[0], np.column_stack([first_byte, end_byte]).ravel(), word_starts[-1:]])
-    kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    offsets = words.byte_offsets - ragged.offsets_of(end_byte - first_byte)[span_offsets]
-    left = ragged.to_bytes(words.data[kept], offsets, pa.string())
+    (n_words, n_bytes), kept = np.zeros((2, len(texts)), np.int64), bytearray()
+    for rows, part, first_word in segments(texts):
+        words, own = Words.of(part), slice(span_offsets[rows.start], span_offsets[rows.stop])
+        within = owners[own] - rows.start, starts[own] - first_word, ends[own] - first_word
+        data, lengths = _bytes_outside(words, *within)
+        kept += data.data
+        n_words[rows] += words.counts
+        n_bytes[rows] += lengths
+    left = ragged.to_bytes(np.frombuffer(kept, np.uint8), ragged.offsets_of(n_bytes), pa.string())
     return ragged.to_struct(
-        text=pc.if_else(texts.is_valid(), left, None),
-        n_words=words.counts,
+        text=pc.if_else(texts.is_valid(), left, None) if texts.null_count else left,
+        n_words=n_words,
         n_removed=ragged.sums(ends - starts, span_offsets),
         removed=ragged.to_lists(ragged.to_struct(first_word=starts, end_word=ends), span_offsets),
     )
+
+
+def _bytes_outside(
+    words: Words, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the word spans leave, and how many of each text. A span may reach beyond."""
+    word_starts = np.append(words.starts, len(words.data))
+
+    def byte_at(numbers: np.ndarray) -> np.ndarray:
+        word = words.offsets[texts] + np.clip(numbers, 0, words.counts[texts])
+        return np.minimum(word_starts[word], words.byte_offsets[texts + 1])
+
+    first_byte, end_byte = byte_at(starts), byte_at(ends)
+    edges = np.concatenate([[0], np.column_stack([first_byte, end_byte]).ravel(), word_starts[-1:]])
+    kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+    per_text = np.searchsorted(texts, np.arange(len(words.offsets)))
+    removed = ragged.sums(end_byte - first_byte, per_text)
+    return words.data[kept], np.diff(words.byte_offsets) - removed
