@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tillmart.errors import ConfigurationError
 from tillmart.llm import ragged
 from tillmart.llm.bit_planes import BITS, linked_roots
 from tillmart.llm.components import connected_components
 from tillmart.llm.keys import document_key, keyed_rows, per_key
+from tillmart.llm.segments import segments
+from tillmart.llm.span_hashes import xxh64_spans
 from tillmart.llm.tasks import Batches, map_batches, over_texts, whole_groups
 from tillmart.llm.words import Words
 from tillmart.sources.scratch import stash
@@ -62,7 +63,8 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
     """A row per row of ``docs``: doc_id, fingerprint, component_id and n_members.
 
     The component is named by the least id that links lead to, and is null only if all its ids are.
-    Null and empty texts have fingerprint 0 and link like any other. Repeated rows each count.
+    Null and empty texts have fingerprint 0 and link like any other, and a long text is counted
+    whole, in parts. Repeated rows each count, no other column is read, and no documents give no rows.
     """
     members = _members(docs, rules)
     groups = per_key(members, "root", component_id=F.min("document.doc_id"), n_members=F.count("*"))
@@ -74,7 +76,8 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
 def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Exactly one row of ``docs`` for each group: that with the least id, and nulls last.
 
-    Rows that tie on the id are told apart by their text's hash, and then by nothing.
+    Rows that tie on the id are told apart by their text's hash, and then by nothing. All columns of
+    any name are kept.
     """
     precedence = F.struct(F.isnull("document.doc_id"), "document")
     groups = _members(docs, rules).groupBy("root")
@@ -135,18 +138,23 @@ def _spanning_links(radius: int, batches: Batches) -> Batches:
 
 
 def _fingerprints(rules: SimHashRules, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
+    leads = np.zeros((len(texts), BITS), np.int64)
+    for segment in segments(texts, overlap=rules.shingle_words - 1):
+        leads[segment.rows] += _bit_leads(rules, Words.of(segment.texts))
+    return pa.array(np.packbits(leads > 0, bitorder="little").view("<i8"))
+
+
+def _bit_leads(rules: SimHashRules, words: Words) -> np.ndarray:
+    """For each text and bit, how many more of its shingles' hashes have that bit set than clear."""
     data, offsets = words.spaced()
     data[data - np.uint8(ord("A")) < 26] += ord("a") - ord("A")
     size = np.minimum(words.counts, rules.shingle_words)
     n_shingles = np.where(size > 0, words.counts - size + 1, 0)
     first, owners = ragged.ranges(words.offsets[:-1], n_shingles), ragged.owners_of(n_shingles)
-    spans = zip(offsets[first].data, (offsets[first + size[owners]] - 1).data, strict=True)
-    text, seed = data.tobytes(), rules.seed
-    hashes = np.fromiter((xxh64_intdigest(text[a:b], seed) for a, b in spans), "<u8", len(first))
-
-    majority = np.empty((len(texts), 8, 8), bool)
-    for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        tally = np.bincount(owners * 256 + values, minlength=len(texts) * 256).reshape(-1, 256)
-        majority[:, place] = 2 * (tally @ _BITS_OF_BYTE) > n_shingles[:, None]
-    return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
+    hashes = xxh64_spans(data, offsets[first], offsets[first + size[owners]] - 1, rules.seed)
+
+    set_bits = [
+        np.bincount(owners * 256 + byte, minlength=len(size) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    return 2 * np.hstack(set_bits) - n_shingles[:, None]
