@@ -1,34 +1,51 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
+leaves every stage's table, a report and the token shards in OUTPUT, and goes on after a stop.
+
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that the stage before it kept. Each but the last returns the columns it was given. Null
-and empty texts go in the first stage, and repeated rows in the second; an empty table stays empty.
+works on all that the stage before it kept. Each reads texts of any length whole and gives no rows
+for an empty table. Each but the last returns the columns it was given, whatever their names.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.errors import MartError
 from tillmart.llm import decontamination, quality, queries, simhash, substrings
+from tillmart.llm.shards import ShardSet
+from tillmart.llm.tokenizing import read_vocabulary
+from tillmart.llm.training_set import build_training_set
 from tillmart.session import build_session
-from tillmart.sources.scratch import stash
+from tillmart.sources.scratch import Relay
+from tillmart.sources.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or unlike their language and source."""
+    """Drop documents that are short, repetitive, or unlike their language and source.
+
+    Null and empty texts go, repeated rows share their verdict, and one exactly at the limit stays.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked SimHash fingerprints."""
+    """Keep the document with the least id of each group of linked SimHash fingerprints.
+
+    Null ids come last, one of repeated or tying rows stays, and wordless texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of 35 words or more that occur twice, and drop documents left without a word."""
+    """Cut out runs of 35 words or more that occur twice, and drop documents left without a word.
+
+    Repeated rows are copies of each other. Null and empty texts pass unchanged.
+    """
     cut = substrings.remove_repeats(docs)
     if length_type := dict(docs.dtypes).get("n_chars"):
         return cut.withColumn("n_chars", F.length("text").cast(length_type))
@@ -36,12 +53,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``, verbatim or lightly edited."""
+    """Drop documents that hold an item of the table ``benchmark``, verbatim or lightly edited.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_leaks(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1,024; a row per piece."""
+    """Place every document's tokens in sequences of 1,024; a row per piece.
+
+    A null or empty text is its end id alone, and repeated rows each get a place.
+    """
     return queries.packing_layout(docs)
 
 
@@ -55,14 +78,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, writing each result as Parquet for the next."""
-    docs = queries.read(spark, sf_dir, "documents")
+    """Apply the stages to the table ``documents``, writing each result as Parquet for the next.
+
+    These are scratch tables, and each is freed once the next is written.
+    """
+    relay = Relay(queries.read(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+        relay.advance(partial(stage, spark, sf_dir=sf_dir))
+    return relay.table
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> ShardSet:
+    """Like ``run``, but keep every stage's result in ``output`` and write the shards to train on."""
+    vocabulary = read_vocabulary(queries.TRAINING_TOKENIZER)
+    return build_training_set(STAGES, sf_dir, Workspace(spark, output), vocabulary)
 
 
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    try:
+        build(build_session(), *sys.argv[1:])
+    except MartError as stop:
+        sys.exit(f"corpus_pipeline: {stop}")

@@ -1,11 +1,17 @@
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import odd_rows, prose, table
-from tillmart.sources.scratch import stash
+from tests.llm.corpora import in_any_order, odd_rows, prose, table
+from tillmart.errors import ConfigurationError
+from tillmart.llm.training_set import build_training_set
+from tillmart.sources import files
+from tillmart.sources.scratch import shared_folder, stash
+from tillmart.sources.workspace import Workspace
 
 ITEM, PASSAGE, LONG = prose(900, 25), prose(901, 60), prose(902, 4000)
 
@@ -52,10 +58,52 @@ def test_columns_stay_and_cut_texts_are_measured_again(results):
     assert cut.text == f"{prose(204, 80)} one two" and cut.n_chars == len(cut.text)
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_only_the_last_scratch_table_stays(spark, tmp_path):
+    def scratch_tables():
+        return len(files.matching(spark, files.join(shared_folder(spark), "scratch-*", "table")))
+
     write_tables(spark, tmp_path, [])
+    before = scratch_tables()
     layout = corpus_pipeline.run(spark, str(tmp_path))
     assert layout.collect() == [] and {"sequence_id", "offset"} < set(layout.columns)
+    assert scratch_tables() == before + 1
+
+
+def test_a_stopped_build_goes_on_and_its_shards_decode_to_the_cleaned_texts(
+    spark, byte_vocabulary, tmp_path
+):
+    def cut(*arguments):
+        calls.append("cut")
+        return corpus_pipeline.remove_repeated_passages(*arguments)
+
+    def build(pack=corpus_pipeline.pack, name="packed"):
+        stages = [("cut", cut), (name, pack)]
+        return build_training_set(stages, str(tmp_path), workspace, byte_vocabulary)
+
+    texts = [f"{prose(n, 30 * n)} one{n} {PASSAGE} two{n}" for n in range(1, 30)]
+    write_tables(spark, tmp_path, [*enumerate([*texts, None, "Größe 🙂"]), *[(None, "twice")] * 2])
+    calls, workspace = [], Workspace(spark, tmp_path / "output")
+    with pytest.raises(ZeroDivisionError):
+        build(pack=lambda *_: 1 / 0)
+    shards = build()
+    assert build() == shards and calls == ["cut"]
+    with pytest.raises(ConfigurationError, match="other stages"):
+        build(name="renamed")
+
+    cleaned, layout, report = workspace.read("cut/table", "packed/table", "report/stages")
+    sequences = {row.sequence_id: row.ids for row in shards.read(spark).collect()}
+    decode, decoded, ids = Tokenizer.from_str(byte_vocabulary).decode, [], []
+    for piece in layout.orderBy("doc_id", "start").collect():
+        stored = np.frombuffer(sequences[piece.sequence_id], shards.layout.id_type)
+        ids.extend(stored[piece.offset :][: piece.length].tolist())
+        if len(ids) == piece.doc_tokens:
+            decoded.append((piece.doc_id, decode(ids[:-1])))
+            ids.clear()
+    expected = [(row.doc_id, row.text or "") for row in cleaned.collect()]
+    assert in_any_order(decoded) == in_any_order(expected) and len(expected) == 33
+    assert not any(PASSAGE in text for _, text in decoded)
+    given, kept, _ = sorted(report.collect())
+    assert given.text_bytes - kept.text_bytes == len(texts) * len(f"{PASSAGE} ")
 
 
 @pytest.mark.parametrize("stage", ["simhash_near_dedup", "substring_dedup"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.keys import per_key
-from tillmart.sources.scratch import stash
+from tillmart.sources.scratch import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,10 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     That least node has no row itself. A step never adds links, and the number of steps grows with
     the logarithm of a component's size.
     """
-    links = stash(links.distinct())
-    while not _is_forest_of_stars(links):
-        links = stash(_small_star(_large_star(links)))
-    return links
+    steps = Relay(links)
+    steps.advance(lambda given: given.distinct())
+    while not _is_forest_of_stars(steps.table):
+        steps.advance(lambda earlier: _small_star(_large_star(earlier)))
+    return steps.table
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -131,6 +131,6 @@ def _ship_modules(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as contents:
         for module in sorted(root.rglob("*.py")):
             contents.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = files.join(scratch_folder(spark), f"{root.name}-modules.zip")
+    path = files.join(scratch_folder(spark, lasting=True), f"{root.name}-modules.zip")
     files.write_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(path)

@@ -30,7 +30,11 @@ _PROBE = "It's a  test,\n\n of 12 wörds .\n \tEnd.\nOf it "
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """A row per row of ``docs``: doc_id, n_bytes of UTF-8 and n_tokens. Null counts as empty."""
+    """A row per row of ``docs``, repeated ones too: doc_id, n_bytes of UTF-8 and n_tokens.
+
+    A null text counts as empty, and a long one is counted whole. Of pairs that tie on their rank,
+    the leftmost merges first. No other column is read, and no documents give no rows.
+    """
     return docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
