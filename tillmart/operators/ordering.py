@@ -20,7 +20,11 @@ _SLICES_PER_TASK = 4
 
 
 def with_standing(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], amount: str = "0"
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    amount: str = "0",
+    rows_per_window: int = _ROWS_PER_WINDOW,
 ) -> DataFrame:
     """Add each row's standing in its group, by rising ``order`` expressions.
 
@@ -29,10 +33,11 @@ def with_standing(
     and ``group_total`` cover the whole group.
 
     ``order`` should end in a unique key, which lets even a huge tie be spread over many tasks.
-    ``frame`` is read more than once, so pass something stored or checkpointed.
+    ``frame`` is read more than once, so pass something stored or checkpointed. It is sliced beyond
+    ``rows_per_window``, unless the session sets another size.
     """
     spark = frame.sparkSession
-    if frame.count() <= int(spark.conf.get(ROWS_PER_WINDOW_SETTING, str(_ROWS_PER_WINDOW))):
+    if frame.count() <= int(spark.conf.get(ROWS_PER_WINDOW_SETTING, str(rows_per_window))):
         return _window_standing(frame, groups, order, amount)
 
     n_slices = _SLICES_PER_TASK * task_count(spark)
