@@ -63,6 +63,14 @@ def test_every_occurrence_counts_once_wherever_the_chunks_are_cut(spark, max_wor
     assert len(counted) == len(expected)
 
 
+def test_the_many_buckets_of_a_huge_corpus_change_no_count(spark):
+    texts, langs = [prose(seed, 2000, vocabulary=50) for seed in range(6)], ["xx", "yy"] * 3
+    rules = PhraseRules(min_count=3, bucket_bytes=40)
+    counted = count_phrases(numbered(spark, texts, lang=langs), rules).collect()
+    expected = [(*key, n) for key, n in plain_counts(texts, langs, 3).items() if n >= 3]
+    assert in_any_order(counted) == in_any_order(expected)
+
+
 def test_a_recurring_passage_gives_the_same_chunks_whatever_precedes_it(spark):
     passage = " ".join(f"w{number}" for number in range(600))
     texts = [f"{'x ' * number}{passage} {number}" for number in range(1, 21)]
@@ -76,7 +84,8 @@ def test_a_recurring_passage_gives_the_same_chunks_whatever_precedes_it(spark):
 
 @pytest.mark.parametrize(("max_words", "top"), [(3, 2000), (4, 25)])
 def test_scores_cuts_and_ranks_are_those_of_a_plain_count(spark, max_words, top):
-    texts = [babble(3, 3000), "new york city. " * 12 + "new york, " * 12, "p q. r s. ü t. " * 10, None]
+    nested, tying = "new york city. " * 12 + "new york, " * 12, "p q. r s. ü t. " * 10
+    texts = [babble(3, 3000), nested, tying, None]
     langs = ["xx", "xx", None, "yy"]
     rules = CollocationRules(PhraseRules(max_words), top=top)
     found = top_collocations(numbered(spark, texts, lang=langs), rules).collect()

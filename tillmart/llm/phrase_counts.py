@@ -7,10 +7,11 @@ alone: wherever a passage recurs it gives the same chunks, and these are counted
 by their frequency. A phrase that lies within an overlap belongs to the earlier chunk.
 
 Most different phrases are rare, and a row for each would cost more than the phrase itself. So tasks
-add up their own counts and hand them to the shuffle as compressed lists, one per hash bucket.
+add up their own counts and hand them to the shuffle as lists, one per hash bucket. Long lists are
+compressed. A huge corpus has many buckets and so short lists, which are only handled in bulk.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Buffer, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -35,6 +36,8 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _LOWER_CASE_WITH_BREAKS = bytes(0x0A if byte in _BREAKS else byte for byte in range(256)).lower()
 _BYTES_AT_ONCE = 4 * SLICE_BYTES
 _BYTES_BEFORE_ADDING = 32 * SLICE_BYTES
+_LONG_LIST_BYTES = 512
+_LIST = ["bucket", "phrases", "counts"]
 
 
 @dataclass(frozen=True)
@@ -77,10 +80,10 @@ def count_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     lists = map_batches(
         parse_dictionary(docs, rules),
         partial(_list_phrases, rules, n_bytes // rules.bucket_bytes + 1),
-        "lang string, bucket long, phrases binary, counts binary",
+        "bucket long, phrases binary, counts binary, is_compressed boolean, lang string",
     )
     return map_batches(
-        lists.repartition("lang", "bucket").sortWithinPartitions("bucket", "lang"),
+        lists.repartition("lang", "bucket").sortWithinPartitions("bucket", "lang", "is_compressed"),
         partial(_frequent_phrases, rules.min_count),
         "lang string, phrase string, count long",
     )
@@ -123,20 +126,27 @@ def _chunks(words: Words, width: int, modulus: int) -> tuple[np.ndarray, np.ndar
 
 
 def _list_phrases(rules: PhraseRules, n_buckets: int, batches: Batches) -> Batches:
-    compress = ZstdCompressor(level=1).compress
     for batch in gathered(batches, "chunk", _BYTES_AT_ONCE):
         langs = batch["lang"].dictionary_encode().indices.to_numpy()
         by_lang = np.argsort(langs, kind="stable")
         for rows in np.split(by_lang, ragged.run_offsets(langs[by_lang])[1:-1]):
-            lists = _bucket_lists(batch.take(rows), rules.max_words, n_buckets)
-            packed = [(bucket, compress(text), compress(counts)) for bucket, text, counts in lists]
-            columns = [pa.repeat(batch["lang"][rows[0]], len(packed)), *zip(*packed, strict=True)]
-            yield pa.record_batch(columns, ["lang", "bucket", "phrases", "counts"])
+            lang = batch["lang"][rows[0]]
+            for lists in _compressed(_bucket_lists(batch.take(rows), rules.max_words, n_buckets)):
+                yield lists.append_column("lang", pa.repeat(lang, len(lists)))
+
+
+def _compressed(batches: Batches) -> Batches:
+    """The same lists, with the long ones compressed and marked so."""
+    compress = ZstdCompressor(level=1).compress
+    for lists in batches:
+        is_long = pc.binary_length(lists["phrases"]).to_numpy() >= _LONG_LIST_BYTES
+        buckets, *contents = lists.filter(is_long).columns
+        packed = (pa.array(map(compress, column.to_pylist()), pa.binary()) for column in contents)
+        both = [lists.filter(~is_long), pa.record_batch([buckets, *packed], _LIST)]
+        yield pa.concat_batches(both).append_column("is_compressed", pa.array(np.sort(is_long)))
 
 
-def _bucket_lists(
-    chunks: pa.RecordBatch, max_words: int, n_buckets: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _bucket_lists(chunks: pa.RecordBatch, max_words: int, n_buckets: int) -> Batches:
     """For each bucket, the different phrases of ``chunks`` as lines of text, and their counts."""
     words = Words.of(chunks["chunk"])
     coded = words.as_array().dictionary_encode()
@@ -144,7 +154,7 @@ def _bucket_lists(
     place = ragged.ranges(np.zeros(len(chunks), np.int64), words.counts)
     is_own = place >= np.repeat(chunks["overlap"].to_numpy(), words.counts)
     weights = np.repeat(chunks["frequency"].to_numpy(), words.counts) * is_own
-    yield 0, np.frombuffer(b"\n", np.uint8), weights.sum(keepdims=True)
+    yield pa.record_batch([[0], [b"\n"], [weights.sum().tobytes()]], _LIST)
 
     hashes = Words.of(vocabulary).hashes()
     spellings = pa.concat_arrays([pc.binary_join_element_wise(vocabulary, "", c) for c in " \n"])
@@ -158,8 +168,9 @@ def _bucket_lists(
         phrases[:, -1] += len(vocabulary)
         text, offsets = ragged.from_bytes(spellings.take(phrases.ravel()))
         lines = offsets[:: phrases.shape[1]]
-        for start, end in pairwise(ragged.run_offsets(buckets).tolist()):
-            yield int(buckets[start]), text[lines[start] : lines[end]], counts[start:end]
+        bounds = ragged.run_offsets(buckets)
+        contents = ragged.to_bytes(text, lines[bounds]), ragged.to_bytes(counts, bounds)
+        yield pa.record_batch([buckets[bounds[:-1]].astype(np.int64), *contents], _LIST)
 
 
 def _weighted_phrases(
@@ -186,22 +197,37 @@ def _totals(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _frequent_phrases(min_count: int, batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (lang, _), lists in groupby(rows, itemgetter("lang", "bucket")):
-        lines, counts = _bucket_totals(lists)
+    for (lang, _), parts in groupby(_plain_parts(batches), itemgetter(0)):
+        lines, counts = _bucket_totals(contents for _, contents in parts)
         frequent = counts >= min_count
         phrases = pc.ascii_rtrim(lines.filter(frequent), "\n")
         langs = pa.repeat(lang, len(phrases))
         yield pa.record_batch({"lang": langs, "phrase": phrases, "count": counts[frequent]})
 
 
-def _bucket_totals(lists: Iterable[dict]) -> tuple[pa.Array, np.ndarray]:
-    """A bucket's different lines and their counts. Memory follows those, not the lists' number."""
+def _plain_parts(batches: Batches) -> Iterator[tuple[tuple[str, int], list[Buffer]]]:
+    """A language and bucket, with the lines and counts of a long list or of a run of short ones."""
     decompress = ZstdDecompressor().decompress
+    for batch in batches:
+        langs = batch["lang"].dictionary_encode().indices.to_numpy()
+        buckets = batch["bucket"].to_numpy()
+        is_compressed = batch["is_compressed"].to_numpy(zero_copy_only=False)
+        for start, end in pairwise(ragged.run_offsets(langs, buckets, is_compressed).tolist()):
+            key = batch["lang"][start].as_py(), int(buckets[start])
+            columns = batch["phrases"][start:end], batch["counts"][start:end]
+            if is_compressed[start]:
+                for contents in zip(*(column.to_pylist() for column in columns), strict=True):
+                    yield key, list(map(decompress, contents))
+            else:
+                yield key, [ragged.from_bytes(column)[0].data for column in columns]
+
+
+def _bucket_totals(parts: Iterable[list[Buffer]]) -> tuple[pa.Array, np.ndarray]:
+    """A bucket's different lines and their counts. Memory follows those, not the lists' number."""
     text, counts, limit = bytearray(), bytearray(), _BYTES_BEFORE_ADDING
-    for row in lists:
-        text += decompress(row["phrases"])
-        counts += decompress(row["counts"])
+    for more_text, more_counts in parts:
+        text += more_text
+        counts += more_counts
         if len(text) > limit:
             lines, totals = _added_up(text, counts)
             text, counts = bytearray(ragged.from_bytes(lines)[0].data), bytearray(totals.data)
