@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.sql import derive, summarize
 from tillmart.llm.phrase_counts import PhraseRules, count_phrases
-from tillmart.operators.ordering import first_rows
+from tillmart.operators.lookups import look_up
+from tillmart.operators.ordering import with_standing
 from tillmart.sources.scratch import stash
 
 _PHRASE = ["lang", "phrase"]
 _PART = ["lang", "part"]
+# Scores fall in some two hundred bands, each about 6% wide.
+_SCORE_BAND = "floor(16 * ln(score + 1))"
 # At most this many phrases, of at most this many bytes with their language, are broadcast.
 _COMMON_PHRASES, _COMMON_PHRASE_BYTES = 50_000, 200
 
@@ -78,13 +81,26 @@ def top_collocations(docs: DataFrame, rules: CollocationRules = CollocationRules
     """
     counts = stash(count_phrases(docs, rules.phrases))
     scored = score_collocations(counts, rules.enclosed_percent)
-    best = first_rows(scored, ["lang"], ["-score", "-a", "phrase"], rules.top)
     totals = counts.where("phrase = ''").selectExpr("lang", "count AS n")
-    return best.join(totals, "lang").selectExpr(
-        "lang", "bigint(position) AS rank", "phrase", "a", "l", "r", "n", "score"
+    contenders, order = _contenders(scored, totals, rules.top), ["-score", "-a", "phrase"]
+    ranked = with_standing(contenders, ["lang"], order, rows_per_window=rules.top)
+    return ranked.where(F.col("position") <= rules.top).selectExpr(
+        "lang", "position AS rank", "phrase", "a", "l", "r", "n", "score"
     )
 
 
+def _contenders(scored: DataFrame, totals: DataFrame, top: int) -> DataFrame:
+    """With its language's total, each phrase that fewer than ``top`` beat by a band of scores."""
+    banded = stash(derive(scored, band=_SCORE_BAND))
+    bands = derive(
+        summarize(banded, ["lang", "band"], n_phrases="count(*)"),
+        n_above="sum(n_phrases) OVER (PARTITION BY lang ORDER BY band DESC) - n_phrases",
+    )
+    floors = summarize(bands.where(F.col("n_above") < top), ["lang"], lowest_band="min(band)")
+    languages = stash(floors.join(totals, "lang"))
+    return stash(look_up(banded, languages, "lang").where("band >= lowest_band"))
+
+
 def score_collocations(counts: DataFrame, enclosed_percent: int = 50) -> DataFrame:
     """The phrases of two words or more in stored ``counts``, less those that give way to longer.
 
