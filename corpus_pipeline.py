@@ -89,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build(spark: SparkSession, sf_dir: str, output: str) -> ShardSet:
-    """Like ``run``, but keep every stage's result in ``output`` and write the shards to train on."""
+    """Like ``run``, but keep every stage's result in ``output``, with the shards to train on."""
     vocabulary = read_vocabulary(queries.TRAINING_TOKENIZER)
     return build_training_set(STAGES, sf_dir, Workspace(spark, output), vocabulary)
 

@@ -80,7 +80,7 @@ def edit_distance(pattern, text, anywhere=False):
 
 
 def closest_span(pattern, text, allowed):
-    """The edits and first end of the closest span, from the whole table; None beyond ``allowed``."""
+    """The edits and first end of the closest span, by the whole table; None beyond ``allowed``."""
     ends = np.arange(len(text) + 1)
     row = np.zeros_like(ends)
     for word in pattern:

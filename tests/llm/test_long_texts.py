@@ -35,7 +35,7 @@ def test_span_hashes_are_those_of_the_library_at_every_length(seed):
 def test_a_long_text_has_the_fingerprint_of_the_whole(spark):
     texts = [" ".join(long_words(0, 60_000)), " ".join(c * 700_000 for c in "aBcDeFgH"), "a b"]
     found = numbered(spark, texts).select("doc_id", simhash.fingerprint("text")).collect()
-    assert [value % 2**64 for _, value in sorted(found)] == list(map(brute_force.fingerprint, texts))
+    assert [bits % 2**64 for _, bits in sorted(found)] == list(map(brute_force.fingerprint, texts))
 
 
 def test_repeats_are_found_across_the_parts_of_a_long_text(spark):

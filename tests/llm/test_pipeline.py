@@ -81,7 +81,8 @@ def test_a_stopped_build_goes_on_and_its_shards_decode_to_the_cleaned_texts(
         return build_training_set(stages, str(tmp_path), workspace, byte_vocabulary)
 
     texts = [f"{prose(n, 30 * n)} one{n} {PASSAGE} two{n}" for n in range(1, 30)]
-    write_tables(spark, tmp_path, [*enumerate([*texts, None, "Größe 🙂"]), *[(None, "twice")] * 2])
+    repeated = [(None, "twice")] * 2
+    write_tables(spark, tmp_path, [*enumerate([*texts, None, "Größe 🙂"]), *repeated])
     calls, workspace = [], Workspace(spark, tmp_path / "output")
     with pytest.raises(ZeroDivisionError):
         build(pack=lambda *_: 1 / 0)

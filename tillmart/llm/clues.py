@@ -1,9 +1,9 @@
 """What speaks for or against each token of a page being part of its article.
 
 A token's *setting* is where it stands: inside or outside the element that the page marks as its
-article, and within boxes of which names. Its *form* is what it is: which tag, or words in which kind
-of block. Each such clue has a first guess of its weight here, which labelled pages then correct.
-The names of an element that holds the article describe the page, and are no clues at all.
+article, and within boxes of which names. Its *form* is what it is: which tag, or words in which
+kind of block. Each such clue has a first guess of its weight here, which labelled pages then
+correct. The names of an element that holds the article describe the page, and are no clues at all.
 """
 
 import re

@@ -104,8 +104,9 @@ def _contenders(scored: DataFrame, totals: DataFrame, top: int) -> DataFrame:
 def score_collocations(counts: DataFrame, enclosed_percent: int = 50) -> DataFrame:
     """The phrases of two words or more in stored ``counts``, less those that give way to longer.
 
-    ``a`` is a phrase's count, and ``l`` and ``r`` are those of its two parts at its weakest cut, the
-    first of equally weak ones. The ``score`` is a * a / (l * r) in millionths, rounded down exactly.
+    ``a`` is a phrase's count, and ``l`` and ``r`` are those of its two parts at its weakest cut,
+    the first of equally weak ones. The ``score`` is a * a / (l * r) in millionths, rounded down
+    exactly.
     """
     candidates = counts.where("contains(phrase, ' ')").selectExpr(
         *_PHRASE, "count AS a", "split(phrase, ' ') AS words"

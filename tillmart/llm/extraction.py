@@ -2,8 +2,8 @@
 
 Every token has clues, such as the words in the classes around it, and labelled pages give each clue
 a weight. Their sum is the log-odds that the token is content. A word scores that probability, and a
-tag its logarithm: words gain, tags cost, and a tag seldom seen within content costs most. One linear
-scan then finds the stretch of the page with the best total.
+tag its logarithm: words gain, tags cost, and a tag seldom seen within content costs most. One
+linear scan then finds the stretch of the page with the best total.
 """
 
 import math

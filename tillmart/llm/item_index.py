@@ -5,10 +5,10 @@ copy must hold one with no more than its share of the edits. A probe's keys are
 walks; one too short for any edit has a single key, the hash of all its words.
 
 Items that share a prompt template would all collide with every text that holds the template. Such
-*crowded* keys are left out of the table, and their items are entered under *witnesses* too: one more
-disjoint run of their rarest words than edits are allowed, so that every copy keeps one whole. A text
-that meets a crowded key is then looked up by the witnesses around that place. This saves the less,
-the nearer the edits allowed come to all the words that an item has beside its template.
+*crowded* keys are left out of the table, and their items are entered under *witnesses* too: one
+more disjoint run of their rarest words than edits are allowed, so that every copy keeps one whole.
+A text that meets a crowded key is then looked up by the witnesses around that place. This saves the
+less, the nearer the edits allowed come to all the words that an item has beside its template.
 """
 
 from collections.abc import Iterator
@@ -146,7 +146,8 @@ class Screen:
         starts = ragged.ranges(first, end - first)
         starts = starts[hashes[starts] != _FILLER]
         for size in (1, 2):
-            yield self._known(_run_keys(hashes, starts, np.full_like(starts, size)), starts, origins)
+            keys = _run_keys(hashes, starts, np.full_like(starts, size))
+            yield self._known(keys, starts, origins)
 
     def _windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and sizes of the windows with enough short runs from probes of their size."""
@@ -181,7 +182,7 @@ class Screen:
 
 
 class ItemIndex(NamedTuple):
-    """``items`` gives each ``item_id`` its word hashes as a ``pattern``, and their hash as ``item``.
+    """``items`` gives each ``item_id`` its word hashes as ``pattern``, and their hash as ``item``.
 
     A row of ``keys`` says that a ``key`` comes from the words at an ``offset`` in an ``item`` of
     ``item_words``. Items with the same words are entered once.

@@ -91,8 +91,8 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, rules: LanguageRules = LanguageRules()) -> LanguageModel:
     """Count the n-grams of every whole ``text`` that has a ``lang``; no other column is read.
 
-    Each task adds up its own counts first, so a dominant language is no hot key. Repeated rows count
-    again, and no rows give a model without languages.
+    Each task adds up its own counts first, so a dominant language is no hot key. Repeated rows
+    count again, and no rows give a model without languages.
     """
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
     bitmap_bytes = -(-rules.n_cells // 8)

@@ -63,8 +63,8 @@ class Page(NamedTuple):
 def scan(html: str) -> Page:
     """The text and the tags of a page, in order, with character references decoded.
 
-    Comments, scripts and styles are passed over. An end tag closes whatever was left open inside its
-    element, and is ignored if that is not open.
+    Comments, scripts and styles are passed over. An end tag closes whatever was left open inside
+    its element, and is ignored if that is not open.
     """
     scanner, position = _Scanner(), 0
     while found := _TAG.search(html, position):

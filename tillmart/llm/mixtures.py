@@ -1,8 +1,8 @@
 """Mixture proportions for many documents at once, by expectation-maximisation.
 
-``grades[language, span]`` says in one byte how much less likely a span of text is in a language than
-in its likeliest one. ``sizes`` holds the number of consecutive spans, at least one, that make up
-each document. Likelihoods are worked out for a bounded block of spans at a time.
+``grades[language, span]`` says in one byte how much less likely a span of text is in a language
+than in its likeliest one. ``sizes`` holds the number of consecutive spans, at least one, that make
+up each document. Likelihoods are worked out for a bounded block of spans at a time.
 """
 
 import numpy as np

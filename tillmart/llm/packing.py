@@ -89,8 +89,9 @@ def fill_layout(
 ) -> DataFrame:
     """The contents of a ``layout`` that was placed from checksums: sequence_id, offset and ids.
 
-    There is a row for each piece of ``docs``, and one for the padding of each sequence that has any.
-    A piece that ``docs`` no longer has gets no row, and so leaves a gap that a writer will refuse.
+    There is a row for each piece of ``docs``, and one for the padding of each sequence that has
+    any. A piece that ``docs`` no longer has gets no row, and so leaves a gap that a writer will
+    refuse.
     """
     key = F.struct(*_PIECE_KEY).alias("piece")
     pieces = with_checksums(cut_pieces(docs, vocabulary, rules)).select(key, "ids")

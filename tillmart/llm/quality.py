@@ -29,7 +29,8 @@ _LEAST_RELATIVE_SPREAD = 1e-6
 
 def _rate(count: str, size: str, least_count: int = 1) -> tuple[str, str]:
     """A rate and its resolution. A count of none says only that the rate is below that of one."""
-    return f"sqrt({count} / ({size} + 1))", f"if({count} = 0, sqrt({least_count} / ({size} + 1)), 0)"
+    resolution = f"if({count} = 0, sqrt({least_count} / ({size} + 1)), 0)"
+    return f"sqrt({count} / ({size} + 1))", resolution
 
 
 # Logarithms and square roots make the ratios roughly normal.
@@ -47,8 +48,8 @@ FEATURES = (
 class QualityRules:
     """A text under ``min_words``, or with over ``max_repeat_percent`` repeated, fails outright.
 
-    A fit rests on the tightest ``support`` share of a cohort, and would keep a share ``coverage`` of
-    normal vectors. Rates over fewer than ``steady_words`` are noisier, and may lie further out.
+    A fit rests on the tightest ``support`` share of a cohort, and would keep a share ``coverage``
+    of normal vectors. Rates over fewer than ``steady_words`` are noisier, and may lie further out.
     ``features`` pairs SQL over the text statistics with SQL for its resolution, which is the spread
     that a fit adds: without it, one symbol would be an outlier where most documents have none.
 
@@ -75,9 +76,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """A row per row of ``docs``: doc_id, its statistics, base_failed, kept and ``distance``.
 
     The distance is Mahalanobis's, and null where the document failed outright, as null and empty
-    texts do; one exactly at the limit is kept. Texts of any length are counted whole. A null ``lang``
-    or ``source`` is a value like any other, and no further column is read. Equal vectors count once
-    in a fit, so copies cannot make themselves the norm. No documents give no rows.
+    texts do; one exactly at the limit is kept. Texts of any length are counted whole. A null
+    ``lang`` or ``source`` is a value like any other, and no further column is read. Equal vectors
+    count once in a fit, so copies cannot make themselves the norm. No documents give no rows.
     """
     measured = stash(_measured(docs, F.col("doc_id"), rules))
     judged = _judged(measured, _envelopes(measured, rules), rules)
@@ -109,7 +110,7 @@ def _coordinates(rules: QualityRules) -> list[Column]:
 
 
 def _envelopes(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language and source, the ``center`` and the flat inverse covariance, its ``precision``."""
+    """Per language and source, the ``center`` and the flat inverse covariance or ``precision``."""
     fits = stash(_fits(measured, rules))
 
     def around(inner: DataFrame, level: str) -> DataFrame:
@@ -131,7 +132,7 @@ def _envelopes(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _fits(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per cohort of each level, its ``fit``: its size, mean and mean outer product, in one array."""
+    """Per cohort of each level, its ``fit``: an array of size, mean and mean outer product."""
     resolutions = (F.expr(f"double({resolution})") for _, resolution in rules.features)
     vector = F.array(*_coordinates(rules), *resolutions).alias("vector")
     cohorts = F.expr(

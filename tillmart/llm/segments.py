@@ -18,7 +18,7 @@ from tillmart.llm.words import Words
 
 
 class Segment(NamedTuple):
-    """The whole ``texts`` of some ``rows``, or the part of one row's text from ``first_word`` on."""
+    """The whole ``texts`` of some ``rows``, or a part of one row's text from ``first_word`` on."""
 
     rows: slice
     texts: pa.Array

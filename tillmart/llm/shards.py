@@ -154,13 +154,14 @@ def concatenate_documents(
 
     Also returns each document's doc_id, first_token in the stream and n_tokens. Their order is a
     keyed hash of id and text, so the same corpus gives the same bytes under any partitioning. The
-    last sequence is filled up with ``end_id``. A null or empty text is that id alone, and a long one
-    loses nothing. Null ids and repeated rows all count, no other column is read, and no documents
-    give no sequences.
-
-    Texts are tokenized twice, to count and to cut, and never shuffled. A document's position is kept
-    under its file and row there, so the two passes may split the files in any way. ``is_stored``
-    says that ``docs`` is a plain or filtered read of Parquet files; otherwise it is stored first.
+    last sequence is filled up with ``end_id``. A null or empty text is that id alone, and a long
+    one loses nothing. Null ids and repeated rows all count, no other column is read, and no
+    documents give no sequences.
+
+    Texts are tokenized twice, to count and to cut, and never shuffled. A document's position is
+    kept under its file and row there, so the two passes may split the files in any way.
+    ``is_stored`` says that ``docs`` is a plain or filtered read of Parquet files; otherwise it is
+    stored first.
     """
     require_fitting_ids(vocabulary, layout, end_id)
     spark = docs.sparkSession

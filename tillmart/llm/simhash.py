@@ -64,7 +64,8 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
 
     The component is named by the least id that links lead to, and is null only if all its ids are.
     Null and empty texts have fingerprint 0 and link like any other, and a long text is counted
-    whole, in parts. Repeated rows each count, no other column is read, and no documents give no rows.
+    whole, in parts. Repeated rows each count, no other column is read, and no documents give no
+    rows.
     """
     members = _members(docs, rules)
     groups = per_key(members, "root", component_id=F.min("document.doc_id"), n_members=F.count("*"))

@@ -65,9 +65,9 @@ class SubstringRules:
 def find_repeats(docs: DataFrame, rules: SubstringRules = SubstringRules()) -> DataFrame:
     """Cut out each word under a window whose words also start anywhere else, own text included.
 
-    Returns a row per row of ``docs``: doc_id, the ``text`` that is left, n_words, n_removed and
-    the ``removed`` word spans. Windows are judged on the input, so no copy survives, and repeated
-    rows are copies of each other. A null text stays null and has no words; a null id is kept. A long
+    Returns a row per row of ``docs``: doc_id, the ``text`` that is left, n_words, n_removed and the
+    ``removed`` word spans. Windows are judged on the input, so no copy survives, and repeated rows
+    are copies of each other. A null text stays null and has no words; a null id is kept. A long
     text is read whole, in parts. No other column is read, and no documents give no rows.
     """
     marked = _with_repeats(docs.select("doc_id", "text"), rules)

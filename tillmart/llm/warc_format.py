@@ -68,8 +68,8 @@ def salvage(archive: pa.NativeFile, max_record_bytes: int) -> Iterator[Record |
     """The sound records of an archive and the gaps between them, in order.
 
     Where a check fails, reading goes on at the next gzip member or version line that passes all of
-    them. A header or block of more than ``max_record_bytes`` counts as damaged, since that is what a
-    corrupt length looks like. A member may be of any size, as in an archive that was compressed
+    them. A header or block of more than ``max_record_bytes`` counts as damaged, since that is what
+    a corrupt length looks like. A member may be of any size, as in an archive that was compressed
     whole; its damage is logged for the whole member, after the records that were saved from it.
     """
     source = _File(archive)
