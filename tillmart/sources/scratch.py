@@ -78,7 +78,8 @@ def stash(frame: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
     """A new, empty folder that every executor can reach.
 
-    It lasts until the application ends or, unless ``lasting``, a ``passing_scratch`` block around it.
+    It lasts until the application ends or, unless ``lasting``, a ``passing_scratch`` block around
+    it.
     """
     path = files.join(shared_folder(spark), f"scratch-{uuid4().hex}")
     remove = files.make_temporary_folder(spark, path)

@@ -112,7 +112,7 @@ class ChangingTable:
             self._snapshot.commit(draft._replace(generation=batch + 1))
 
     def compact_if_due(self) -> None:
-        """Compact once several batches outweigh the rest, at up to twice what they cost to write."""
+        """Compact once several batches outweigh the rest, which writes at most twice their size."""
         sizes = [files.total_bytes(self._spark, path) for path in self._paths()]
         if len(sizes) > 2 and sum(sizes[1:]) > sizes[0]:
             self.compact()
