@@ -1,5 +1,6 @@
 import json
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -53,6 +54,14 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(byte_vocabulary, tex
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_a_texts_ids_do_not_depend_on_the_row_after_it(byte_vocabulary):
+    short = ["".join(text) for size in range(4) for text in product("a \n\xa0", repeat=size)]
+    expected = {text: [*library_ids(byte_vocabulary, text), 0] for text in short}
+    texts = [text for neighbours in product(short, repeat=2) for text in neighbours]
+    ids, _ = Encoder(byte_vocabulary).encode(pa.array(texts), end_id=0)
+    assert ids.tolist() == [token for text in texts for token in expected[text]]
+
+
 def test_every_character_that_goes_by_ranks_is_split_as_the_library_splits_it(byte_vocabulary):
     assert rank_encoding(library(byte_vocabulary), json.loads(byte_vocabulary)["model"])
     texts = [f"{c}a{c}s 1{c}2 !{c}! {c}{c}  {c}'s{c}\n" for c in map(chr, range(0x900))]

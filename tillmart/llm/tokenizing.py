@@ -70,6 +70,8 @@ class ChunkCache:
         """The chunks of ``texts`` with their ids. A null text has none."""
         data, bounds = ragged.from_bytes(texts)
         cuts = _word_cuts(data)
+        # White space at the end of a text does not lead the next text's first word.
+        cuts[bounds - 1] = False
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         coded = ragged.to_bytes(data, edges, pa.string()).dictionary_encode()
