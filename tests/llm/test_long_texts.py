@@ -14,6 +14,7 @@ from tests.llm.corpora import numbered
 from tillmart.llm import languages, simhash, substrings
 from tillmart.llm.span_hashes import xxh64_spans
 from tillmart.llm.tasks import SLICE_BYTES
+from tillmart.llm.tokenizing import Encoder
 
 
 def long_words(seed, n_words):
@@ -52,7 +53,8 @@ def test_repeats_are_found_across_the_parts_of_a_long_text(spark):
     assert [row.n_words - row.n_removed for row in found] == list(map(len, expected))
 
 
-def test_working_memory_does_not_grow_with_the_text(spark):
+def test_working_memory_does_not_grow_with_the_text(spark, byte_vocabulary):
+    encoder = Encoder(byte_vocabulary, SLICE_BYTES)
     model = languages.learn_languages(numbered(spark, ["one two", "eins zwei"], lang=["a", "b"]))
     spans = pa.array([[{"start": 5, "end": 50}]])
 
@@ -74,6 +76,8 @@ def test_working_memory_does_not_grow_with_the_text(spark):
         (lambda texts: simhash._fingerprints(simhash.SimHashRules(), texts), 0.1),
         (lambda texts: languages._identify(SimpleNamespace(value=model), texts), 0.2),
         (passages, 0.1),
+        (encoder.count, 0.1),
+        (lambda texts: encoder.encode(texts, end_id=0), 1.3),
         (lambda texts: substrings._without_spans(texts, spans), 1.3),
     ]:
         assert peak(work, 12) - peak(work, 4) < growth * 8 * SLICE_BYTES

@@ -13,7 +13,7 @@ from tillmart.errors import ConfigurationError, MissingInputError
 from tillmart.llm.byte_ranks import rank_encoding
 from tillmart.llm.queries import document_tokens
 from tillmart.llm.token_counts import PairMerger, count_tokens
-from tillmart.llm.tokenizing import ChunkCache, Encoder, encoder_for, read_vocabulary
+from tillmart.llm.tokenizing import ChunkCache, Encoder, encoder_for, portions, read_vocabulary
 
 AWKWARD = [
     *" \t\n\r\x0b\x0c\x00\x1c\x7f\x85\xa0 ᠎  ​　﻿́",
@@ -25,6 +25,7 @@ TEXTS = st.lists(
     min_size=1,
 )
 library = cache(Tokenizer.from_str)
+portioned_encoder = cache(Encoder)
 
 
 def library_ids(vocabulary, text):
@@ -54,6 +55,28 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(byte_vocabulary, tex
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@given(TEXTS, st.sampled_from([1, 9]))
+@settings(deadline=None, max_examples=200)
+def test_texts_taken_in_portions_have_the_ids_of_the_whole(
+    byte_vocabulary, word_vocabulary, texts, size
+):
+    column, encoder = pa.array(texts, pa.string()), portioned_encoder(byte_vocabulary, size)
+    expected = [[*library_ids(byte_vocabulary, text), 7] for text in texts]
+    ids, counts = encoder.encode(column, end_id=7)
+    assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+    assert (encoder.count(column) + 1).tolist() == counts.tolist()
+    merged = merging_cache(word_vocabulary).count(column, size)
+    assert merged.tolist() == [len(library_ids(word_vocabulary, text)) for text in texts]
+
+
+def test_a_word_longer_than_a_portion_stays_whole(byte_vocabulary):
+    text = f"one {'ab' * 70_000} two three"
+    found = [(part.texts[0].as_py(), part.ends) for part in portions(pa.array([text]), 10)]
+    assert found == [(text.removesuffix(" two three"), False), (" two three", True)]
+    ids, counts = encoder_for(byte_vocabulary).encode(pa.array([], pa.string()), end_id=0)
+    assert len(ids) == len(counts) == 0
+
+
 def test_a_texts_ids_do_not_depend_on_the_row_after_it(byte_vocabulary):
     short = ["".join(text) for size in range(4) for text in product("a \n\xa0", repeat=size)]
     expected = {text: [*library_ids(byte_vocabulary, text), 0] for text in short}

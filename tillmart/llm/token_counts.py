@@ -32,8 +32,9 @@ _PROBE = "It's a  test,\n\n of 12 wörds .\n \tEnd.\nOf it "
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """A row per row of ``docs``, repeated ones too: doc_id, n_bytes of UTF-8 and n_tokens.
 
-    A null text counts as empty, and a long one is counted whole. Of pairs that tie on their rank,
-    the leftmost merges first. No other column is read, and no documents give no rows.
+    A null text counts as empty, and a long one is counted whole, in parts that end between words.
+    Of pairs that tie on their rank, the leftmost merges first. No other column is read, and no
+    documents give no rows.
     """
     return docs.select(
         "doc_id",
@@ -198,4 +199,4 @@ def _merging_cache(vocabulary: str) -> ChunkCache:
 
 
 def _counts(vocabulary: str, texts: pa.Array) -> pa.Array:
-    return pa.array(worker_memory.kept(_merging_cache, vocabulary).split(texts).token_counts())
+    return pa.array(worker_memory.kept(_merging_cache, vocabulary).count(texts))

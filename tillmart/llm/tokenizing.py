@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tillmart.errors import ConfigurationError, MissingInputError
 from tillmart.llm import ragged, worker_memory
 from tillmart.llm.byte_ranks import are_ordinary, rank_encoding
+from tillmart.llm.segments import row_groups
 from tillmart.llm.words import is_space
 
 # A larger slice repeats more of its words, and each slice scans the cache once.
@@ -22,6 +23,7 @@ _CACHE_BYTES = 48 * 1024**2
 # Merging a rare word by ranks costs less than scanning past it in every slice.
 _CACHE_BYTES_WITH_RANKS = 16 * 1024**2
 _CHUNKS_PER_CALL = 256
+_BYTES_SEARCHED_AT_ONCE = 64 * 1024
 # Merging by ranks takes time quadratic in the length of a word.
 _LONGEST_BY_RANKS = 256
 
@@ -90,6 +92,13 @@ class ChunkCache:
         rows[np.concatenate([known, new])] = np.arange(len(ids))
         return Chunks(ids, rows[coded.indices.to_numpy()], np.searchsorted(edges, bounds))
 
+    def count(self, texts: pa.Array, portion_bytes: int = TOKEN_SLICE_BYTES) -> np.ndarray:
+        """The number of tokens in each text, in memory that does not grow with a text's length."""
+        counts = np.zeros(len(texts), np.int64)
+        for portion in portions(texts, portion_bytes):
+            counts[portion.rows] += self.split(portion.texts).token_counts()
+        return counts
+
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """For each position and the end, whether the last white space before a word stands there."""
@@ -101,6 +110,39 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+class Portion(NamedTuple):
+    """The whole ``texts`` of some ``rows``, or a part of one row's text, which ``ends`` or not."""
+
+    rows: slice
+    texts: pa.Array
+    ends: bool
+
+
+def portions(texts: pa.Array, size: int = TOKEN_SLICE_BYTES) -> Iterator[Portion]:
+    """All ``texts``, in order, in portions of about ``size`` bytes.
+
+    A longer text is cut only where a ``ChunkCache`` cuts too, so its parts have the ids of the
+    whole. A single word is therefore never cut, however long it is.
+    """
+    for rows, is_long in row_groups(texts, size):
+        if not is_long:
+            yield Portion(rows, texts[rows], ends=True)
+            continue
+        rest = ragged.from_bytes(texts[rows])[0]
+        while len(rest):
+            part, rest = np.split(rest, [_next_word_cut(rest, size)])
+            text = ragged.to_bytes(part, np.array([0, len(part)]), pa.string())
+            yield Portion(rows, text, ends=not len(rest))
+
+
+def _next_word_cut(data: np.ndarray, position: int) -> int:
+    for start in range(position, len(data), _BYTES_SEARCHED_AT_ONCE):
+        cuts = _word_cuts(data[start : start + _BYTES_SEARCHED_AT_ONCE + 1])
+        if cuts.any():
+            return start + int(cuts.argmax())
+    return len(data)
+
+
 def plain_tokenizer(vocabulary: str) -> Tokenizer:
     """A tokenizer that neither truncates nor pads, and leaves the other cores to other tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -122,10 +164,12 @@ def has_plain_added_tokens(settings: dict) -> bool:
 class Encoder:
     """Gives the ids that ``tokenizers`` gives whole texts, without added special tokens.
 
-    Plain byte-level BPE never merges across words, so it goes through a ``ChunkCache``.
+    Plain byte-level BPE never merges across words, so it goes through a ``ChunkCache``, and a long
+    text is taken ``portion_bytes`` at a time. Any other tokenizer is given each text whole.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, portion_bytes: int = TOKEN_SLICE_BYTES) -> None:
+        self._portion_bytes = portion_bytes
         self._tokenizer = plain_tokenizer(vocabulary)
         settings = json.loads(vocabulary)
         splitter = settings["pre_tokenizer"] or {}
@@ -150,14 +194,26 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text then has."""
-        chunks = self._split(texts)
-        ids, counts = chunks.ids.take(chunks.order).flatten().to_numpy(), chunks.token_counts()
-        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        all_ids, all_counts = bytearray(), np.ones(len(texts), np.int64)
+        for portion in self._portions(texts):
+            chunks = self._split(portion.texts)
+            ids, counts = chunks.ids.take(chunks.order).flatten().to_numpy(), chunks.token_counts()
+            all_ids += (np.insert(ids, np.cumsum(counts), end_id) if portion.ends else ids).data
+            all_counts[portion.rows] += counts
+        return np.frombuffer(all_ids, np.uint32), all_counts
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
+        if self._cache:
+            return self._cache.count(texts, self._portion_bytes)
         return self._split(texts).token_counts()
 
+    def _portions(self, texts: pa.Array) -> Iterator[Portion]:
+        if self._cache:
+            yield from portions(texts, self._portion_bytes)
+        else:
+            yield Portion(slice(None), texts, ends=True)
+
     def _split(self, texts: pa.Array) -> Chunks:
         if self._cache:
             return self._cache.split(texts)
