@@ -9,6 +9,8 @@ import pytest
 from tests.llm.corpora import in_any_order
 from tillmart.llm.burst_trie import NODE_COLUMNS, TrieRules, build_trie
 from tillmart.llm.digests import id_digests
+from tillmart.llm.legs import cut_legs
+from tillmart.operators.ordering import ROWS_PER_WINDOW_SETTING
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -50,8 +52,8 @@ def assert_trie_of(trie, conversations):
     assert spelled == conversations
 
 
-@pytest.mark.parametrize("limit", [1, 7, 1000])
-def test_the_nodes_are_those_of_a_plain_trie_however_much_bursts(spark, limit):
+@pytest.mark.parametrize(("limit", "leg_turns"), [(1, 256), (7, 256), (1000, 256), (1, 1), (3, 4)])
+def test_the_nodes_are_those_of_a_plain_trie_however_much_bursts(spark, limit, leg_turns):
     rng, said = random.Random(5), [("user", "hi"), ("user", "größer"), ("assistant", "hi")]
     shared = [("system", f"rule {number}") for number in range(11)]
     conversations = {
@@ -60,8 +62,37 @@ def test_the_nodes_are_those_of_a_plain_trie_however_much_bursts(spark, limit):
     }
     conversations |= {number: shared[:8] for number in range(1000, 1100)}
     rows = [(c, at, *turn) for c, turns in conversations.items() for at, turn in enumerate(turns)]
-    trie = build_trie(turn_table(spark, rows), rules=TrieRules(container_limit=limit))
-    assert_trie_of(trie, conversations)
+    rules = TrieRules(container_limit=limit, leg_turns=leg_turns)
+    assert_trie_of(build_trie(turn_table(spark, rows), rules=rules), conversations)
+
+
+def test_conversations_that_hold_most_rows_are_numbered_in_slices(spark, spark_setting):
+    # Conversation 2 leaves 3 after 5,000 equal turns, and 1 ends exactly between two legs.
+    lengths, fork = {1: 2560, 2: 5001, 3: 20_000}, 5000
+    rows = [(c, None, "user", "again") for c, n in lengths.items() for _ in range(n - (c == 2))]
+    turns = turn_table(spark, [*rows, (2, 0, "user", "enough")])
+    with spark_setting(ROWS_PER_WINDOW_SETTING, 10):
+        trie = build_trie(turns, conversations=turns)
+    nodes = {node.node_id: node for node in trie.nodes.collect()}
+
+    def along_the_longest(depth):
+        n_convs = 1 + (depth <= fork) + (depth <= lengths[1])
+        parent = 3 - (depth - 1 <= fork) - (depth - 1 <= lengths[1]) if depth else None
+        n_children = (depth < lengths[3]) + (depth == fork)
+        saved = 5 * sum(max(end - max(depth, 1) + 1, 0) for end in (fork, lengths[1]))
+        return 4 - n_convs, depth, parent, n_convs, n_children, 1 + (depth <= fork), saved
+
+    expected = [*map(along_the_longest, range(lengths[3] + 1)), (2, fork + 1, 2, 1, 0, 1, 0)]
+    assert in_any_order(node[:7] for node in nodes.values()) == in_any_order(expected)
+    assert all(nodes[n.parent_id].depth == n.depth - 1 for n in nodes.values() if n.depth)
+    assert {c: nodes[node_id].depth for c, node_id in trie.endings.collect()} == lengths
+
+
+def test_no_row_holds_more_than_a_leg(spark):
+    steps = spark.range(1000).selectExpr("7L AS conv_id", "id AS turn", "1L AS size")
+    legs = cut_legs(steps.selectExpr("*", "unhex(md5(string(turn))) AS id"), None, leg_turns=300)
+    found = legs.selectExpr("leg", "size(path) - 1").collect()
+    assert sorted(found) == [(0, 300), (1, 300), (2, 300), (3, 100)]
 
 
 def test_odd_rows_without_any_broadcast(spark, spark_setting):

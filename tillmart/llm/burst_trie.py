@@ -4,23 +4,22 @@ A conversation becomes a *path* of 128-bit ids, one for each turn and all that p
 text is never shuffled. Equal paths are merged and counted. All start in one container under the
 root. An oversized container bursts: its head becomes a node of the trie, and its suffixes move to
 containers under their next turn. The remaining containers are dealt to tasks, sorted, and swept
-into nodes. Last, their totals are added to the burst heads above them.
+into nodes. Last, their totals are added to the burst heads above them. A long conversation takes
+part as several ``legs`` of bounded length.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
-from itertools import accumulate, batched, groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillmart.errors import ConfigurationError
 from tillmart.functions.sql import derive, summarize, union_all
-from tillmart.llm.tasks import Batches, map_batches, over_arrays
+from tillmart.llm import ragged
+from tillmart.llm.legs import cut_legs, join_legs, last_nodes
+from tillmart.llm.tasks import Batches, map_batches, whole_groups
 from tillmart.operators.lookups import look_up
 from tillmart.sources.scratch import stash
 
@@ -36,13 +35,13 @@ NODE_COLUMNS = (
     "node_id",
     "parent_id",
 )
-_ROOT = bytes(16)
 _FIRST_LEVELS = 4
-_NODES_AT_ONCE = 8192
+_SUFFIXES_AT_ONCE = 1024
 _SWEPT = pa.schema(
     [
         *((name, pa.int64()) for name in NODE_COLUMNS[:-2]),
         *((name, pa.binary()) for name in NODE_COLUMNS[-2:]),
+        ("leg", pa.int64()),
         ("heads_above", pa.list_(pa.binary())),
     ]
 )
@@ -52,15 +51,17 @@ _SWEPT = pa.schema(
 class TrieRules:
     """``turn_tokens`` is SQL for the size of a turn, by default the UTF-8 bytes of its text.
 
-    A container bursts beyond ``container_limit`` suffixes, which changes the plan but no result.
+    A container bursts beyond ``container_limit`` suffixes, and a row holds up to ``leg_turns``
+    turns. These two change the plan, and the second the ids of deep nodes, but no other result.
     """
 
     turn_tokens: str = "octet_length(text)"
     container_limit: int = 256
+    leg_turns: int = 256
 
     def __post_init__(self) -> None:
-        if self.container_limit < 1:
-            raise ConfigurationError("A container must hold at least one suffix")
+        if min(self.container_limit, self.leg_turns) < 1:
+            raise ConfigurationError("A container must hold a suffix, and a leg a turn")
 
 
 @dataclass(frozen=True)
@@ -88,45 +89,31 @@ def build_trie(
     ``conversations`` may list further conv_ids, which have no turns and end at the root. Turns are
     ordered by ``turn``, nulls first and ties by a hash of role and text; a repeated row is another
     turn. A null role or text is empty, and rows without a conv_id belong to no conversation. Texts
-    of any length count whole. No conversations give no nodes, not even a root.
+    and conversations of any length count whole. No conversations give no nodes, not even a root.
     """
-    members = stash(_paths(turns, conversations, rules))
-    merged = {"path": "first(path)", "sizes": "first(sizes)"}
-    paths = summarize(members, ["ending"], conv_id="min(conv_id)", n_convs="count(*)", **merged)
-    paths = stash(paths)
+    legs = stash(cut_legs(stash(_steps(turns, rules)), conversations, rules.leg_turns))
+    merged = {name: f"first({name})" for name in ("leg", "path", "sizes")}
+    paths = stash(summarize(legs, ["ending"], conv_id="min(conv_id)", n_convs="count(*)", **merged))
     heads, suffixes = _burst(paths, rules.container_limit)
-    shards = derive(suffixes, head="path[head_depth]").repartition("head")
-    in_order = shards.sortWithinPartitions("head", "path")
+    shards = derive(suffixes, container="xxhash64(path[head_depth])").repartition("container")
+    in_order = shards.sortWithinPartitions("container", "path")
     swept = stash(map_batches(in_order, _sweep_containers, from_arrow_schema(_SWEPT)))
-    inner = swept.where("heads_above IS NULL")
+    inner = swept.where("heads_above IS NULL").drop("heads_above")
     upper = _upper_nodes(heads, swept.where("heads_above IS NOT NULL"), paths)
-    nodes = inner.select(*NODE_COLUMNS).union(upper.select(*NODE_COLUMNS))
-    return Trie(nodes, members.selectExpr("conv_id", "ending AS node_id"))
+    nodes = join_legs(inner.unionByName(upper), legs, rules.leg_turns)
+    return Trie(nodes.select(*NODE_COLUMNS), last_nodes(legs, rules.leg_turns))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, rules: TrieRules) -> DataFrame:
-    """Per conversation, the ``path`` and ``sizes`` of its nodes by depth, and its last node."""
+def _steps(turns: DataFrame, rules: TrieRules) -> DataFrame:
+    """Each turn with an ``id`` and a ``size`` in place of its role and text."""
     # The role's digest has a fixed length, so no role and text can pass for another pair.
     content = "concat(sha2(coalesce(role, ''), 256), coalesce(text, ''))"
-    size = f"bigint(coalesce({rules.turn_tokens}, 0))"
-    step = f"struct(turn, unhex(left(sha2({content}, 256), 32)) AS id, {size} AS size) AS step"
-    steps = turns.selectExpr("bigint(conv_id) AS conv_id", step)
-    if conversations is not None:
-        steps = union_all([steps, conversations.selectExpr("bigint(conv_id) AS conv_id")])
-    listed = summarize(
-        steps.where("conv_id IS NOT NULL"), ["conv_id"], steps="sort_array(collect_list(step))"
-    )
-    path = over_arrays(_chained, "array<binary>", "steps.id").alias("path")
-    paths = listed.select("conv_id", path, F.expr("array_prepend(steps.size, 0L) AS sizes"))
-    return derive(paths, ending="element_at(path, -1)")
-
-
-def _chained(turn_ids: pa.Array) -> pa.Array:
-    def child(node: bytes, turn: bytes) -> bytes:
-        return blake2b(node + turn, digest_size=len(_ROOT)).digest()
-
-    paths = [list(accumulate(turns, child, initial=_ROOT)) for turns in turn_ids.to_pylist()]
-    return pa.array(paths, pa.list_(pa.binary()))
+    return turns.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        "turn",
+        f"unhex(left(sha2({content}, 256), 32)) AS id",
+        f"bigint(coalesce({rules.turn_tokens}, 0)) AS size",
+    ).dropna(subset="conv_id")
 
 
 def _burst(paths: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
@@ -142,6 +129,7 @@ def _burst(paths: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
             "ending",
             "conv_id",
             "n_convs",
+            "leg",
             "depth",
             "path[depth] AS node_id",
             "get(path, int(depth) - 1) AS parent_id",
@@ -149,7 +137,7 @@ def _burst(paths: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
         )
         containers = summarize(
             steps,
-            ["node_id", "parent_id", "depth", "turn_tokens"],
+            ["node_id", "parent_id", "leg", "depth", "turn_tokens"],
             conv_id="min(conv_id)",
             n_convs="sum(n_convs)",
             n_suffixes="count(*)",
@@ -168,7 +156,7 @@ def _burst(paths: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
 
 def _upper_nodes(heads: DataFrame, tops: DataFrame, paths: DataFrame) -> DataFrame:
     """The burst ``heads`` with their totals, and the containers' ``tops``, with their parents."""
-    own = heads.join(paths.select("conv_id", "path"), "conv_id").selectExpr(
+    own = heads.join(paths.select("conv_id", "leg", "path"), ["conv_id", "leg"]).selectExpr(
         "slice(path, 1, int(depth) + 1) AS heads_above",
         "parent_id",
         "0L AS n_leaves",
@@ -187,61 +175,55 @@ def _upper_nodes(heads: DataFrame, tops: DataFrame, paths: DataFrame) -> DataFra
 
 
 def _sweep_containers(batches: Batches) -> Batches:
-    suffixes = (suffix for batch in batches for suffix in batch.to_pylist())
-    containers = (container for _, container in groupby(suffixes, itemgetter("head")))
-    nodes = (node for container in containers for node in _sweep(container))
-    for some in batched(nodes, _NODES_AT_ONCE):
-        yield pa.RecordBatch.from_pylist(list(some), _SWEPT)
-
-
-def _sweep(container: Iterable[dict]) -> Iterator[dict]:
-    """The nodes of one container's sorted suffixes. A node is complete once a suffix leaves it."""
-    branch: list[dict] = []
-    for suffix in container:
-        path, top = suffix["path"], suffix["head_depth"]
-        while branch and not _lies_on(branch[-1], path):
-            yield from _close_last(branch)
-        branch.extend(_new_node(suffix, depth) for depth in range(top + len(branch), len(path)))
-        branch[-1]["n_convs"] += suffix["n_convs"]
-    head = branch[0]
-    while branch:
-        yield from _close_last(branch)
-    yield head
-
-
-def _lies_on(node: dict, path: list[bytes]) -> bool:
-    return node["depth"] < len(path) and path[node["depth"]] == node["node_id"]
-
-
-def _new_node(suffix: dict, depth: int) -> dict:
-    path = suffix["path"]
-    return {
-        "node_id": path[depth],
-        "parent_id": path[depth - 1] if depth else None,
-        "heads_above": path[:depth] if depth == suffix["head_depth"] else None,
-        "depth": depth,
-        "turn_tokens": suffix["sizes"][depth],
-        "conv_id": suffix["conv_id"],
-        "n_convs": 0,
-        "n_leaves": 0,
-        "saved_tokens": 0,
-        "children": [],
-    }
+    return map(_sweep, whole_groups(batches, "container", _SUFFIXES_AT_ONCE))
+
 
+def _sweep(suffixes: pa.RecordBatch) -> pa.RecordBatch:
+    """The nodes of whole containers of sorted ``suffixes``.
 
-def _close_last(branch: list[dict]) -> list[dict]:
-    """Add the deepest open node to its parent. Returns its children, which now know its conv_id."""
-    node = branch.pop()
-    children = node.pop("children")
-    node["n_children"] = len(children)
-    node["n_leaves"] += not children
-    node["saved_tokens"] += (node["n_convs"] - 1) * node["turn_tokens"]
-    for child in children:
-        child["parent_conv_id"] = node["conv_id"]
-    if branch:
-        parent = branch[-1]
-        parent["children"].append(node)
-        parent["conv_id"] = min(parent["conv_id"], node["conv_id"])
-        for total in ("n_convs", "n_leaves", "saved_tokens"):
-            parent[total] += node[total]
-    return children
+    A *cell* is one step of one path. At each depth, the cells of a node lie in neighbouring
+    suffixes, and its subtree is the nodes that open between its first cell and its last path's end.
+    """
+    tops, conv_ids, counts = (suffixes[c].to_numpy() for c in ("head_depth", "conv_id", "n_convs"))
+    sizes, offsets = ragged.from_lists(suffixes["sizes"], np.int64)
+    ids, lengths = suffixes["path"].flatten(), np.diff(offsets) - tops
+    depths = ragged.ranges(tops, lengths)
+    by_depth = np.argsort(depths, kind="stable")
+    owners = ragged.owners_of(lengths)[by_depth]
+    cells = offsets[owners] + depths[by_depth]
+    halves = ragged.from_bytes(ids)[0].view(np.uint64).reshape(len(ids), -1)
+    runs = ragged.run_offsets(*halves[cells].T)
+
+    opener, opened, closed = owners[runs[:-1]], cells[runs[:-1]], offsets[owners[runs[1:] - 1] + 1]
+    depth = opened - offsets[opener]
+    is_top = depth == tops[opener]
+    node_of_cell = np.zeros(len(ids), np.int64)
+    node_of_cell[cells] = ragged.owners_of(np.diff(runs))
+    parent = node_of_cell[opened - 1]
+    conv_id = np.minimum.reduceat(conv_ids[owners], runs[:-1])
+    n_convs = ragged.sums(counts[owners], runs)
+    n_children = np.bincount(parent[~is_top], minlength=len(parent))
+
+    def over_subtree(values: np.ndarray) -> np.ndarray:
+        placed = np.zeros(len(ids), np.int64)
+        placed[opened] = values
+        running = ragged.offsets_of(placed)
+        return running[closed] - running[opened]
+
+    above = ids.take(ragged.ranges(offsets[opener[is_top]], depth[is_top]))
+    heads_above = ragged.to_lists(above, ragged.offsets_of(depth[is_top]))
+    nodes = {
+        "conv_id": conv_id,
+        "depth": depth,
+        "parent_conv_id": pa.array(conv_id[parent], mask=is_top),
+        "n_convs": n_convs,
+        "n_children": n_children,
+        "n_leaves": over_subtree(n_children == 0),
+        "saved_tokens": over_subtree((n_convs - 1) * sizes[opened]),
+        "turn_tokens": sizes[opened],
+        "node_id": ids.take(opened),
+        "parent_id": ids.take(pa.array(opened - 1, mask=depth == 0)),
+        "leg": suffixes["leg"].take(opener),
+        "heads_above": heads_above.take(pa.array(np.cumsum(is_top) - 1, mask=~is_top)),
+    }
+    return pa.record_batch(nodes, _SWEPT)
