@@ -232,3 +232,15 @@ def test_the_query_finds_every_verbatim_item(spark, corpus_folder, documents):
     }
     found = {row[:2] for row in benchmark_leaks(spark, corpus_folder).collect()}
     assert expected and found == expected
+
+
+def test_spellings_that_read_alike_are_verbatim_copies(spark):
+    item = "Define caf\u00e9 number 12"
+    copies = [
+        "De\ufb01ne cafe\u0301 number \uff11\uff12",
+        "De\u00adfine caf\u00e9 num\u200dber 12",
+        "Define cafe number 12",
+    ]
+    docs = spark.createDataFrame(enumerate(copies), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(found.select("doc_id", "edits", "item_words").collect()) == [(0, 0, 4), (1, 0, 4)]

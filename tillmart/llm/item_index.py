@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ _KEY_TYPE = "key long, item long, item_words long, offset long"
 _WITHOUT_PUNCTUATION = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)
 )
+# The soft hyphen, the joiners and the byte-order mark, which do not show within a word.
+_INVISIBLE = r"[\x{AD}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
 # Scripts that are written without spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
@@ -67,7 +70,13 @@ class LeakRules:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Lower-cased runs of letters, marks and digits. In unspaced scripts, each character is one."""
+    """Lower-cased runs of letters, marks and digits. In unspaced scripts, each character is one.
+
+    Spellings that read alike are made equal: split accents, ligatures, full-width forms and
+    invisible characters, which is how a copy often comes out of a PDF or a web page.
+    """
+    composed = [normalize("NFKC", text or "") for text in texts.to_pylist()]
+    texts = pc.replace_substring_regex(pa.array(composed, pa.string()), _INVISIBLE, "")
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     # These two letters do not come back from upper case as themselves.
     texts = pc.replace_substring(pc.replace_substring(texts, "ß", "ss"), "ς", "σ")
