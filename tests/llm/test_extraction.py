@@ -100,6 +100,45 @@ def test_no_class_word_costs_an_article_and_nothing_around_it_gets_in(
         assert texts == [f"{title} {first} {second}".strip()] * len(htmls)
 
 
+# Made-up markup between two paragraphs of an article, and the text that it adds.
+WITHIN_AN_ARTICLE = {
+    "<p>A <span class=cookie>cookie</span> jar</p>": "A cookie jar",
+    "<p>A <span class=ad>Buy now</span> <b hidden>unseen</b> jar</p>": "A jar",
+    "<pre><code>x = 1 <span class='token comment'>// why</span></code></pre>": "x = 1 // why",
+    "<h2 id=cookies>Cookies</h2>": "Cookies",
+    "<h2><span id=Navigation>Navigation</span></h2>": "Navigation",
+    "<h2 class=section-header>Part two</h2>": "Part two",
+    "<section id=cookies><h2>Cookies</h2><p>Bake them.</p></section>": "Cookies Bake them.",
+    "<section id=cookies><h2>Your privacy</h2><p>Accept all</p></section>": "",
+    "<section id=comments><h2>Comments</h2><p>First!</p></section>": "",
+    "<section><header><h2>Part two</h2></header><p>More</p></section>": "Part two More",
+    "<table><tr class=header><th>Share<tr><td class=share>5%<td hidden>0.05</table>": "Share 5%",
+    "<table><tr><td class=sidebar>Elsewhere<td>Here</table>": "Here",
+    "<p title='why display: none fails' data-id=ad>Shown</p>": "Shown",
+    "<p STYLE='color: red; DISPLAY: none'>Unseen</p>": "",
+    "<p><a href='/x?id=ad'>one</a> <a href=/p?role=menu>two</a></p>": "one two",
+    "<script src=https://example.com/>var x = 1;</script>": "",
+    "<p>A <a>link<svg><path d=''/><text>icon</text></svg></a>, then</p>": "A link, then",
+    "<div class=comment-thread><p>First!</div><div class=newsletter-signup>Sign up</div>": "",
+    "<div id=div-gpt-ad-123>Buy this</div><ins class=adsbygoogle>Buy that</ins>": "",
+}
+
+
+def test_a_name_counts_by_what_bears_it(spark, corpus_folder, first_guesses):
+    first, last, other = (spaced(prose(seed, 60)) for seed in (1, 2, 3))
+    expected = {
+        f"<article><h1>Title</h1><p>{first}</p>{markup}<p>{last}</p></article>": spaced(
+            f"Title {first} {text} {last}"
+        )
+        for markup, text in WITHIN_AN_ARTICLE.items()
+    }
+    expected[f"<div><h1>Title</h1><div><div><p>{first}</div></div></div>"] = f"Title {first}"
+    expected[f"<div itemprop=articleBody><p>{first}</div><div><p>{other}</div>"] = first
+    learned = learn_weights(spark.read.parquet(f"{corpus_folder}/pages.parquet"))
+    for weights in (learned, first_guesses):
+        assert dict(zip(expected, extracted(spark, weights, *expected), strict=True)) == expected
+
+
 def boxed_page(seed, layout):
     """A made-up page in one of five layouts, and its text. Its "notice" is part of the article."""
     title, first, note, last = (spaced(prose(seed + n, n)) for n in (4, 30, 12, 25))

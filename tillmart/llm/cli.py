@@ -61,7 +61,8 @@ def _read_warc(arguments: Arguments) -> DataFrame:
 def _extract_text(arguments: Arguments) -> DataFrame:
     """Extract the main text of pages."""
     pages = _input(arguments)
-    return extraction.extract_main_text(pages, extraction.learn_weights(pages))
+    labels = read_table(pages.sparkSession, arguments.labels) if arguments.labels else None
+    return extraction.extract_main_text(pages, extraction.learn_weights(pages, labels=labels))
 
 
 def _identify_languages(arguments: Arguments) -> DataFrame:
@@ -143,7 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_write_warc, "index")
     for run in (
         _read_warc,
-        _extract_text,
         _identify_languages,
         _filter_quality,
         _drop_near_duplicates,
@@ -152,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         _build_trie,
     ):
         command(run)
+    command(_extract_text).add_argument("--labels", help="table of some pages' true texts")
     command(_decontaminate).add_argument("--benchmark", required=True, help="table of items")
     tokenizing = [command(run) for run in (_count_tokens, _pack, _pack_best_fit)]
     tokenizing.append(command(_write_shards, "index"))

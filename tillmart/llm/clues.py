@@ -4,6 +4,9 @@ A token's *setting* is where it stands: inside or outside the element that the p
 article, and within boxes of which names. Its *form* is what it is: which tag, or words in which
 kind of block. Each such clue has a first guess of its weight here, which labelled pages then
 correct. The names of an element that holds the article describe the page, and are no clues at all.
+
+A class word is a different clue on a box, on a title and on a phrase within a sentence: a box named
+"cookies" is a banner, but a heading of that name starts a passage about them.
 """
 
 import re
@@ -11,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
 
-from tillmart.llm.markup import Element, Page, Token
+from tillmart.llm.markup import INLINE, Element, Page, Token
 
 type Clues = frozenset[str]
 
@@ -19,17 +22,23 @@ type Clues = frozenset[str]
 _FURNITURE_ELEMENTS = frozenset(
     "aside button dialog footer form header menu nav select svg".split()
 )
-_FURNITURE_WORDS = _FURNITURE_ELEMENTS.union(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies hidden masthead modal navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar sponsor "
-    "sponsored subscribe".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split()
+)
+# Even as a title, these announce furniture more often than a topic.
+_ANNOUNCING_WORDS = _ADVERT_WORDS.union(
+    "comment comments newsletter related replies reply share subscribe".split()
+)
+_FURNITURE_WORDS = (_FURNITURE_ELEMENTS | _ANNOUNCING_WORDS).union(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies hidden "
+    "masthead modal navbar navigation notice pagination popup sidebar".split()
 )
 # Words that say only where a box is or how it is built, and so leave its name's meaning alone.
 _LAYOUT_WORDS = frozenset(
-    "area article articles bar block body bottom box buttons container content entry inline inner "
-    "item items left links list main outer page panel post posts primary reader right section "
-    "secondary site slot social stories top unit user widget wrap wrapper".split()
+    "area article articles bar block body bottom box buttons card container content desktop div "
+    "embed entry gpt holder icons inline inner item items leaderboard left links list main mobile "
+    "module outer page panel post posts primary rail reader right section secondary signup site "
+    "slot social sticky stories thread tools top unit user widget wrap wrapper".split()
 )
 _KNOWN_WORDS = _FURNITURE_WORDS | _LAYOUT_WORDS
 _COMPOUND = re.compile("({0})({0})".format("|".join(sorted(_KNOWN_WORDS))))
@@ -39,6 +48,9 @@ _DESCRIPTION = re.compile(
     r"^(category|has|no|tag|with|without) | (allowed|closed|disabled|enabled|free|open)$"
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
+# A section opens with a heading if that begins within so many tokens.
+_OPENING_TOKENS = 12
 
 # As log-odds of being content. Any other clue starts at 0.
 _FIRST_GUESSES = {
@@ -46,6 +58,9 @@ _FIRST_GUESSES = {
     "zone=unmarked": 4.0,
     "zone=outside": -4.0,
     **{f"name={word}": -16.0 for word in _FURNITURE_WORDS},
+    **{f"title={word}": -16.0 for word in (*_ANNOUNCING_WORDS, "hidden")},
+    **{f"phrase={word}": -16.0 for word in (*_ADVERT_WORDS, "hidden")},
+    "data=hidden": -16.0,
     **{f"part={word}": -6.0 for word in _FURNITURE_WORDS},
     **{f"tag={name}": -5.0 for name in "article body div head html main section".split()},
     **{f"tag={name}": -3.0 for name in ("a", "li")},
@@ -95,18 +110,61 @@ def marked_element(page: Page, markers: Sequence[str]) -> Element | None:
 
 def token_clues(page: Page, marked: Element | None) -> Iterator[tuple[Clues, Clues]]:
     """The setting and the form of each token. A tag stands in the setting around its element."""
-    holds_article = _holder_test(page, marked)
+    holds_article, kinds = _holder_test(page, marked), _kinds(page)
     settings = {page.root: _OUTSIDE if marked else _UNMARKED}
     for element in page.elements:
-        setting, names = settings[element.parent], _names(element)
+        setting, names = settings[element.parent], _names(element, kinds.get(element, "name"))
         if element is marked:
             setting = _INSIDE
         elif not names <= setting and not holds_article(element):
             setting |= names
         settings[element] = setting
+    follows_title = False
     for token in page.tokens:
         setting = settings[token.element.parent if token.tag else token.element]
-        yield setting, _form(token, _INSIDE <= setting)
+        if token.n_words or token.tag.startswith("/"):
+            follows_title = token.element.block == "h1"
+        yield setting, _form(token, _INSIDE <= setting, follows_title)
+
+
+def _kinds(page: Page) -> dict[Element, str]:
+    """The labelled elements that are no boxes, but a "title", a "phrase" or "data"."""
+    tables = {_table_of(element) for element in page.elements if element.name == "th"}
+    kinds = {}
+    for element in page.elements:
+        if not element.labels:
+            continue
+        is_inline = element.name in INLINE
+        is_code = is_inline and (element.block == "pre" or element.parent.name == "code")
+        if is_code or (element.name in _TABLE_PARTS and _table_of(element) in tables):
+            kinds[element] = "data"
+        elif _is_title(page, element):
+            kinds[element] = "title"
+        elif is_inline and _stands_in_a_sentence(page, element):
+            kinds[element] = "phrase"
+    return kinds
+
+
+def _table_of(part: Element) -> Element:
+    for levels in (("td", "th"), ("tr",), ("tbody", "tfoot", "thead")):
+        part = part.parent if part.name in levels else part
+    return part
+
+
+def _is_title(page: Page, element: Element) -> bool:
+    """Whether this is a subheading, or a section that is named after the heading it opens with."""
+    if element.name != "section":
+        return element.block in _HEADINGS and element.block != "h1"
+    opening = page.tokens[element.first : min(element.first + _OPENING_TOKENS, element.end)]
+    first = next((token for token in opening if token.n_words), None)
+    if first is None or first.element.block not in _HEADINGS:
+        return False
+    return _WORD.findall(first.text.lower()) == _WORD.findall(" ".join(element.labels).lower())
+
+
+def _stands_in_a_sentence(page: Page, element: Element) -> bool:
+    places = (at for at in (element.first - 1, element.end) if 0 <= at < len(page.tokens))
+    return any(page.tokens[at].n_words for at in places)
 
 
 def _holder_test(page: Page, marked: Element | None) -> Callable[[Element], bool]:
@@ -121,6 +179,8 @@ def _holder_test(page: Page, marked: Element | None) -> Callable[[Element], bool
     def holds_article(element: Element) -> bool:
         if not marked.first <= element.first < marked.end:
             return element.first <= marked.first < element.end
+        if element.name == "header" and element.parent.name == "section":
+            return True
         has_heading = opens_with_heading and element.first <= opening < element.end
         return has_heading or title(element) > 0 or body(element) == body(marked)
 
@@ -134,10 +194,12 @@ def _counter(page: Page, counts: Callable[[Element], bool]) -> Callable[[Element
     return lambda element: before[element.end] - before[element.first]
 
 
-def _form(token: Token, is_marked: bool) -> Clues:
+def _form(token: Token, is_marked: bool, follows_title: bool) -> Clues:
     element = token.element
     if token.tag:
-        return _form_clues(f"tag={element.name}", False, is_marked)
+        # The boxes that open between a title and its text do not part the two.
+        kind = "tag after title" if follows_title else f"tag={element.name}"
+        return _form_clues(kind, False, is_marked)
     return _form_clues(f"block={element.block}", element.in_link, is_marked)
 
 
@@ -148,18 +210,18 @@ def _form_clues(kind: str, in_link: bool, is_marked: bool) -> Clues:
     return frozenset(f"marked {clue}" if is_marked else clue for clue in clues)
 
 
-def _names(element: Element) -> Clues:
-    return _name_clues(element.name, element.labels)
+def _names(element: Element, whole: str = "name") -> Clues:
+    return _name_clues(element.name, element.labels, whole)
 
 
 @lru_cache(maxsize=4096)
-def _name_clues(name: str, labels: tuple[str, ...]) -> Clues:
-    """A clue per word of a label: as its whole ``name``, a ``part`` of it, or a mere ``mention``."""
+def _name_clues(name: str, labels: tuple[str, ...], whole: str) -> Clues:
+    """A clue per word of a label: of the kind ``whole``, or as a "part" or a mere "mention"."""
     clues = {f"name={name}"} if name in _FURNITURE_ELEMENTS else set()
     for label in labels:
         words = [part for word in _WORD.findall(label) for part in _split(word.lower())]
         if len(words) == 1 or _KNOWN_WORDS.issuperset(words):
-            kind = "name"
+            kind = whole
         elif name == "section" or name in _HEADINGS or _DESCRIPTION.search(" ".join(words)):
             # Sections and headings are named after their titles.
             kind = "mention"

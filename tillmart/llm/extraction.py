@@ -53,7 +53,7 @@ class TokenWeights:
 
 def learn_weights(
     pages: DataFrame,
-    markers: tuple[str, ...] = ("article", "main"),
+    markers: tuple[str, ...] = ("article", "articleBody", "main"),
     sample_pages: int = 10_000,
     labels: DataFrame | None = None,
 ) -> TokenWeights:

@@ -8,12 +8,20 @@ from typing import NamedTuple, Self
 
 # Element names of HTML, by how they lay out or hide their contents.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
+    "picture q ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("iframe noembed noframes noscript script style template textarea title".split())
-_CLOSED_BY_A_SIBLING = frozenset("dd dt li option td th tr".split())
+# Elements that need no end tag, each with the start tags that end it.
+_ENDED_BY = {
+    "li": ("li",),
+    "option": ("option",),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th", "tr", "tbody", "tfoot")),
+    "tr": ("tr", "tbody", "tfoot"),
+    **dict.fromkeys(("thead", "tbody"), ("tbody", "tfoot")),
+}
 
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -21,8 +29,9 @@ _TAG = re.compile(
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?i:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""")
-_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NAMING_ATTRIBUTES = frozenset("class id itemprop role".split())
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _END_OF = {name: re.compile(rf"</{name}(?![\w-])[^>]*>?|\Z", re.IGNORECASE) for name in _UNSEEN}
 
 
@@ -30,8 +39,8 @@ _END_OF = {name: re.compile(rf"</{name}(?![\w-])[^>]*>?|\Z", re.IGNORECASE) for
 class Element:
     """An element, whose tags and contents are the tokens from ``first`` up to ``end``.
 
-    ``labels`` are its classes, id and role, and "hidden" if it is. ``block`` is the name of the
-    nearest block at or around it.
+    ``labels`` are its classes, id, role and item property, and "hidden" if it is. ``block`` is the
+    name of the nearest block at or around it.
     """
 
     name: str
@@ -74,7 +83,7 @@ def scan(html: str) -> Page:
         name = name.lower()
         if slash:
             scanner.close(name)
-        elif name in _UNSEEN and not attributes.endswith("/"):
+        elif name in _UNSEEN and not _closes_itself(attributes):
             position = _END_OF[name].search(html, position).end()
         elif name:
             scanner.open(name, attributes)
@@ -96,16 +105,14 @@ class _Scanner:
             self._tokens.append(Token(self._stack[-1], "", text, len(text.split())))
 
     def open(self, name: str, attributes: str) -> None:
-        block = self._stack[-1].block
-        ends_paragraph = block == "p" and name not in INLINE and name not in _VOID
-        if ends_paragraph or (block == name and name in _CLOSED_BY_A_SIBLING):
-            self.close(block)
+        while self._ends_open_block(name):
+            self.close(self._stack[-1].block)
         parent, place = self._stack[-1], len(self._tokens)
         block, in_link = parent.block if name in INLINE else name, parent.in_link or name == "a"
         element = Element(name, _labels(attributes), parent, block, in_link, place, place + 1)
         self._elements.append(element)
         self._tokens.append(Token(element, name))
-        if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
+        if name not in _VOID and not _closes_itself(attributes):
             self._stack.append(element)
             self._depths[name] += 1
 
@@ -124,6 +131,11 @@ class _Scanner:
             element.end = len(self._tokens)
         return Page(self._stack[0], self._elements, self._tokens)
 
+    def _ends_open_block(self, name: str) -> bool:
+        if (block := self._stack[-1].block) == "p":
+            return name not in INLINE and name not in _VOID and not self._depths["svg"]
+        return name in _ENDED_BY.get(block, ())
+
 
 def _decoded(text: str) -> str:
     try:
@@ -133,10 +145,19 @@ def _decoded(text: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value."""
+    return attributes == "/" or attributes.endswith((" /", "\n/", '"/', "'/"))
+
+
 def _labels(attributes: str) -> tuple[str, ...]:
     if not attributes:
         return ()
-    labels = " ".join(value.strip("\"'") for value in _NAMING.findall(attributes)).split()
-    attributes = attributes.lower()
-    maybe_hidden = "hidden" in attributes or "none" in attributes
-    return (*labels, "hidden") if maybe_hidden and _HIDDEN.search(attributes) else tuple(labels)
+    labels = []
+    for name, *spellings in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(spellings)
+        if name in _NAMING_ATTRIBUTES:
+            labels += value.split()
+        elif name == "hidden" or (name == "style" and _NO_DISPLAY.search(value)):
+            labels.append("hidden")
+    return tuple(labels)
