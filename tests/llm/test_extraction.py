@@ -6,12 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import in_any_order, prose, table
+from tests.llm.site_layouts import LAYOUTS, filled
 from tillmart.llm.clues import marked_element, token_clues
 from tillmart.llm.extraction import best_region, extract_main_text, learn_weights
 from tillmart.llm.markup import scan
 from tillmart.llm.queries import page_texts
 
-TAGS = "<p </p> <script> <nav> <!-- <article> </article> <h1> <br>".split()
+TAGS = "<p </p> <script> <nav> <!-- <article> </article> <h1> </h1> <br> <ul> <a> <x-ad>".split()
 MENU = "<ul>" + "<li><a href='/'>Home page</a>" * 6 + "</ul>"
 
 
@@ -139,6 +140,33 @@ def test_a_name_counts_by_what_bears_it(spark, corpus_folder, first_guesses):
         assert dict(zip(expected, extracted(spark, weights, *expected), strict=True)) == expected
 
 
+def test_pages_of_common_publishing_systems_give_their_article(spark, corpus_folder, first_guesses):
+    # "paywall" names an offer on some sites and the paid text on others, so it takes labels.
+    names = [name for name in LAYOUTS if name != "paywall and tags"]
+    htmls, articles = zip(*(filled(LAYOUTS[name]) for name in names), strict=True)
+    learned = learn_weights(spark.read.parquet(f"{corpus_folder}/pages.parquet"))
+    for weights in (learned, first_guesses):
+        results = zip(names, extracted(spark, weights, *htmls), articles, strict=True)
+        assert [name for name, text, article in results if text != article] == []
+
+
+def test_learning_from_many_sites_at_once_spoils_none_of_them(spark):
+    layouts = {name: layout for name, layout in LAYOUTS.items() if name != "paywall and tags"}
+    crawl = [filled(layout, seed)[0] for layout in layouts.values() for seed in range(1, 4)]
+    weights = learn_weights(pages(spark, list(enumerate(crawl))))
+    htmls, articles = zip(*map(filled, layouts.values()), strict=True)
+    results = zip(layouts, extracted(spark, weights, *htmls), articles, strict=True)
+    assert [name for name, text, article in results if text != article] == []
+
+
+@pytest.mark.parametrize("site", ["paywall and tags", "body in several chunks"])
+def test_labels_settle_a_word_that_sites_use_in_opposite_ways(spark, site):
+    known = [(seed, *filled(LAYOUTS[site], seed)) for seed in range(1, 9)]
+    labels = table(spark, [row[::2] for row in known], "page_id")
+    html, article = filled(LAYOUTS[site])
+    assert extracted(spark, learn_weights(pages(spark, known), labels=labels), html) == [article]
+
+
 def boxed_page(seed, layout):
     """A made-up page in one of five layouts, and its text. Its "notice" is part of the article."""
     title, first, note, last = (spaced(prose(seed + n, n)) for n in (4, 30, 12, 25))

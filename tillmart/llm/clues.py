@@ -1,72 +1,114 @@
 """What speaks for or against each token of a page being part of its article.
 
 A token's *setting* is where it stands: inside or outside the element that the page marks as its
-article, and within boxes of which names. Its *form* is what it is: which tag, or words in which
-kind of block. Each such clue has a first guess of its weight here, which labelled pages then
-correct. The names of an element that holds the article describe the page, and are no clues at all.
-
-A class word is a different clue on a box, on a title and on a phrase within a sentence: a box named
-"cookies" is a banner, but a heading of that name starts a passage about them.
+article, above or below its title, and within boxes of which ``names``. Its *form* is what it is:
+which tag, or words in which kind of block. Each such clue has a first guess of its weight, which
+labelled pages then correct. The names of an element that holds the article describe the page, and
+are no clues at all.
 """
 
-import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate
 
-from tillmart.llm.markup import INLINE, Element, Page, Token
-
-type Clues = frozenset[str]
-
-# Elements, and words in a class, id or role, that usually name what surrounds an article.
-_FURNITURE_ELEMENTS = frozenset(
-    "aside button dialog footer form header menu nav select svg".split()
-)
-_ADVERT_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split()
-)
-# Even as a title, these announce furniture more often than a topic.
-_ANNOUNCING_WORDS = _ADVERT_WORDS.union(
-    "comment comments newsletter related replies reply share subscribe".split()
-)
-_FURNITURE_WORDS = (_FURNITURE_ELEMENTS | _ANNOUNCING_WORDS).union(
-    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies hidden "
-    "masthead modal navbar navigation notice pagination popup sidebar".split()
-)
-# Words that say only where a box is or how it is built, and so leave its name's meaning alone.
-_LAYOUT_WORDS = frozenset(
-    "area article articles bar block body bottom box buttons card container content desktop div "
-    "embed entry gpt holder icons inline inner item items leaderboard left links list main mobile "
-    "module outer page panel post posts primary rail reader right section secondary signup site "
-    "slot social sticky stories thread tools top unit user widget wrap wrapper".split()
-)
-_KNOWN_WORDS = _FURNITURE_WORDS | _LAYOUT_WORDS
-_COMPOUND = re.compile("({0})({0})".format("|".join(sorted(_KNOWN_WORDS))))
-_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class such as "has-sidebar" describes the page, not the element that bears it.
-_DESCRIPTION = re.compile(
-    r"^(category|has|no|tag|with|without) | (allowed|closed|disabled|enabled|free|open)$"
+from tillmart.llm.markup import HEADINGS, INLINE, Element, Page, Token
+from tillmart.llm.names import (
+    NAME_GUESSES,
+    Clues,
+    is_doubtful,
+    is_section,
+    is_spelled_like,
+    name_clues,
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 _TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
+# What stands between the links of a menu bar or a trail.
+_SEPARATORS = frozenset("| / > · • » ›".split())
 # A section opens with a heading if that begins within so many tokens.
 _OPENING_TOKENS = 12
+# A summary and a byline between a title and the body have at most so many words.
+_LEAD_WORDS = 50
 
 # As log-odds of being content. Any other clue starts at 0.
 _FIRST_GUESSES = {
     "zone=inside": 8.0,
     "zone=unmarked": 4.0,
     "zone=outside": -4.0,
-    **{f"name={word}": -16.0 for word in _FURNITURE_WORDS},
-    **{f"title={word}": -16.0 for word in (*_ANNOUNCING_WORDS, "hidden")},
-    **{f"phrase={word}": -16.0 for word in (*_ADVERT_WORDS, "hidden")},
-    "data=hidden": -16.0,
-    **{f"part={word}": -6.0 for word in _FURNITURE_WORDS},
+    "above title": -12.0,
+    "list of links": -6.0,
+    **NAME_GUESSES,
     **{f"tag={name}": -5.0 for name in "article body div head html main section".split()},
     **{f"tag={name}": -3.0 for name in ("a", "li")},
     "link": -5.0,
 }
-_INSIDE, _OUTSIDE, _UNMARKED = (frozenset([f"zone={z}"]) for z in ("inside", "outside", "unmarked"))
+INSIDE, _OUTSIDE, _UNMARKED = (frozenset([f"zone={z}"]) for z in ("inside", "outside", "unmarked"))
+_ABOVE_TITLE, _LIST_OF_LINKS = frozenset(["above title"]), frozenset(["list of links"])
+
+
+class _WordCount:
+    """Counts the words of a page that stand directly in the elements which ``counts`` accepts."""
+
+    def __init__(self, page: Page, counts: Callable[[Element], bool]) -> None:
+        sizes = (token.n_words and counts(token.element) * token.n_words for token in page.tokens)
+        self._before = list(accumulate(sizes, initial=0))
+
+    def __call__(self, element: Element) -> int:
+        return self.between(element.first, element.end)
+
+    def between(self, first: int, end: int) -> int:
+        return self._before[end] - self._before[first]
+
+
+class _Outline:
+    """Where the words and titles of a page are, going by the first guesses of its names."""
+
+    def __init__(self, page: Page) -> None:
+        self._page = page
+        self.furniture: set[Element] = set()
+        for element in page.elements:
+            if element.parent in self.furniture or first_guess(_own_clues(element)) < 0:
+                self.furniture.add(element)
+        self.words = _WordCount(page, lambda _: True)
+        self.title_words = _WordCount(page, lambda element: element.block == "h1")
+        self.plain_words = _WordCount(page, lambda element: element not in self.furniture)
+        titles = (element for element in page.elements if element.name == "h1")
+        self.plain_titles = [e for e in titles if e not in self.furniture or "headline" in e.labels]
+
+    @cached_property
+    def body_words(self) -> _WordCount:
+        return _WordCount(self._page, lambda element: element.block not in HEADINGS)
+
+    @cached_property
+    def lead_words(self) -> _WordCount:
+        blocks = HEADINGS | {"figcaption"}
+        return _WordCount(self._page, lambda e: e.block not in blocks and e not in self.furniture)
+
+    @cached_property
+    def unlinked_words(self) -> _WordCount:
+        return _WordCount(self._page, lambda element: not element.in_link)
+
+    @cached_property
+    def title(self) -> Element | None:
+        """The only first-level heading that is no link, if most plain words come after it."""
+        titles = [element for element in self.plain_titles if self.unlinked_words(element)]
+        if len(titles) != 1:
+            return None
+        n_above = self.plain_words.between(0, titles[0].first)
+        return titles[0] if 2 * n_above < self.plain_words(self._page.root) else None
+
+    def title_above(self, element: Element) -> Element | None:
+        """The title, if the element follows it at once and opens with no heading of its own."""
+        if self.title_words(element) or not self.words(element) or not self.title:
+            return None
+        is_next = self.words.between(self.title.end, element.first) == 0
+        return self.title if is_next and self.opening_heading(element) is None else None
+
+    def opening_heading(self, element: Element) -> int | None:
+        """The place of the first words of an element that has some, if they are a heading."""
+        tokens = self._page.tokens
+        opening = next(at for at in range(element.first, element.end) if tokens[at].n_words)
+        return opening if tokens[opening].element.block in HEADINGS else None
 
 
 @lru_cache(maxsize=4096)
@@ -78,8 +120,9 @@ def first_guess(clues: Clues) -> float:
 def marked_element(page: Page, markers: Sequence[str]) -> Element | None:
     """The element that the page marks as its article by a name, class or id among ``markers``.
 
-    Teasers and comments bear such marks too. So the element must have the page's title, or else a
-    good share of its text. Among several, a title decides, then the earlier marker, then the size.
+    Teasers and comments bear such marks too. So the element must have or follow the page's title,
+    or else have a good share of its text. Among several, a title decides, then the earlier marker,
+    then the size.
     """
     marked = {
         element: rank
@@ -89,42 +132,86 @@ def marked_element(page: Page, markers: Sequence[str]) -> Element | None:
     }
     if not marked:
         return None
-    in_furniture = set()
-    for element in page.elements:
-        if element.parent in in_furniture or first_guess(_names(element)) < 0:
-            in_furniture.add(element)
-    words = _counter(page, lambda _: True)
-    title = _counter(page, lambda element: element.block == "h1")
-    plain = _counter(page, lambda element: element not in in_furniture)
-    has_plain_title = any(e.name == "h1" and e not in in_furniture for e in page.elements)
+    outline = _Outline(page)
 
     def stands_out(element: Element) -> bool:
-        rest = plain(page.root) - plain(element)
-        if element in in_furniture:
-            return words(element) > rest and not has_plain_title
-        return 2 * words(element) > rest
+        rest = outline.plain_words(page.root) - outline.plain_words(element)
+        if element in outline.furniture:
+            return outline.words(element) > rest and not outline.plain_titles
+        return 2 * outline.words(element) > rest
 
-    found = [element for element in marked if title(element) or stands_out(element)]
-    return min(found, key=lambda e: (not title(e), marked[e], -words(e), e.first), default=None)
+    def standing(element: Element) -> tuple[bool, int, int, int]:
+        has_title = outline.title_words(element) or outline.title_above(element)
+        return not has_title, marked[element], -outline.words(element), element.first
+
+    found = [element for element in marked if outline.title_words(element) or stands_out(element)]
+    return min(found, key=standing, default=None)
 
 
 def token_clues(page: Page, marked: Element | None) -> Iterator[tuple[Clues, Clues]]:
     """The setting and the form of each token. A tag stands in the setting around its element."""
-    holds_article, kinds = _holder_test(page, marked), _kinds(page)
+    outline = _Outline(page)
+    settings = _settings(page, outline, marked)
+    start = outline.title.first if not marked and outline.title else 0
+    follows_title = False
+    for place, token in enumerate(page.tokens):
+        setting = settings[token.element.parent if token.tag else token.element]
+        if place < start:
+            setting |= _ABOVE_TITLE
+        if token.n_words:
+            follows_title = token.element.block in HEADINGS
+        yield setting, _form(token, INSIDE <= setting, follows_title)
+
+
+def _settings(page: Page, outline: _Outline, marked: Element | None) -> dict[Element, Clues]:
+    """The zone of each element, and the names of the boxes at and around it."""
+    holds_article, kinds = _holder_test(page, outline, marked), _kinds(page)
+    article = (marked, outline.title_above(marked)) if marked else ()
+    body, link_lists = _body_boxes(page, outline, marked or page.root), _link_lists(page, outline)
     settings = {page.root: _OUTSIDE if marked else _UNMARKED}
     for element in page.elements:
-        setting, names = settings[element.parent], _names(element, kinds.get(element, "name"))
-        if element is marked:
-            setting = _INSIDE
+        setting, names = settings[element.parent], name_clues(element, kinds.get(element, "name"))
+        if element in link_lists:
+            names |= _LIST_OF_LINKS
+        if element in article:
+            setting = INSIDE
         elif not names <= setting and not holds_article(element):
-            setting |= names
+            setting |= {clue for clue in names if not (element in body and is_doubtful(clue))}
         settings[element] = setting
-    follows_title = False
-    for token in page.tokens:
-        setting = settings[token.element.parent if token.tag else token.element]
-        if token.n_words or token.tag.startswith("/"):
-            follows_title = token.element.block == "h1"
-        yield setting, _form(token, _INSIDE <= setting, follows_title)
+    return settings
+
+
+def _body_boxes(page: Page, outline: _Outline, whole: Element) -> set[Element]:
+    """Boxes that look like furniture, but without which ``whole`` would be little more than a lead.
+
+    They bear the same labels, begin right after that lead, and have most of the text between them.
+    """
+    alike = defaultdict(list)
+    for element in page.elements:
+        is_within = whole.first <= element.first < whole.end
+        if is_within and element in outline.furniture and first_guess(_own_clues(element)) < 0:
+            boxes = alike[element.labels]
+            if not boxes or boxes[-1].end <= element.first:
+                boxes.append(element)
+    least = max(outline.unlinked_words(whole) // 2, _LEAD_WORDS)
+    large = [boxes for boxes in alike.values() if sum(map(outline.unlinked_words, boxes)) > least]
+    return {
+        box
+        for boxes in large
+        if outline.lead_words.between(whole.first, boxes[0].first) <= _LEAD_WORDS
+        for box in boxes
+    }
+
+
+def _link_lists(page: Page, outline: _Outline) -> set[Element]:
+    """The lists and bars that hold links and, but for separators, nothing else."""
+    bars = Counter(token.element for token in page.tokens if token.text.strip() in _SEPARATORS)
+    lists = (element for element in page.elements if element.name in ("ol", "ul"))
+    return {e for e in (*bars, *lists) if outline.words(e) > outline.unlinked_words(e) == bars[e]}
+
+
+def _own_clues(element: Element) -> Clues:
+    return name_clues(element, "title" if element.block in HEADINGS else "name")
 
 
 def _kinds(page: Page) -> dict[Element, str]:
@@ -152,14 +239,14 @@ def _table_of(part: Element) -> Element:
 
 
 def _is_title(page: Page, element: Element) -> bool:
-    """Whether this is a subheading, or a section that is named after the heading it opens with."""
-    if element.name != "section":
-        return element.block in _HEADINGS and element.block != "h1"
+    """Whether this is a heading, or a section that is named after the heading it opens with."""
+    if not is_section(element):
+        return element.block in HEADINGS
     opening = page.tokens[element.first : min(element.first + _OPENING_TOKENS, element.end)]
     first = next((token for token in opening if token.n_words), None)
-    if first is None or first.element.block not in _HEADINGS:
+    if first is None or first.element.block not in HEADINGS:
         return False
-    return _WORD.findall(first.text.lower()) == _WORD.findall(" ".join(element.labels).lower())
+    return any(is_spelled_like(label, first.text) for label in element.labels)
 
 
 def _stands_in_a_sentence(page: Page, element: Element) -> bool:
@@ -167,37 +254,31 @@ def _stands_in_a_sentence(page: Page, element: Element) -> bool:
     return any(page.tokens[at].n_words for at in places)
 
 
-def _holder_test(page: Page, marked: Element | None) -> Callable[[Element], bool]:
-    words = _counter(page, lambda _: True)
-    title = _counter(page, lambda element: element.block == "h1")
+def _holder_test(
+    page: Page, outline: _Outline, marked: Element | None
+) -> Callable[[Element], bool]:
+    words, title = outline.words, outline.title_words
     if not marked:
+        if outline.title and outline.lead_words(page.root) > _LEAD_WORDS:
+            return lambda _: False  # The article stands clear of all furniture.
         return lambda element: title(element) > 0 and 2 * words(element) > words(page.root)
-    body = _counter(page, lambda element: element.block not in _HEADINGS)
-    opening = next(at for at in range(marked.first, marked.end) if page.tokens[at].n_words)
-    opens_with_heading = page.tokens[opening].element.block in _HEADINGS
+    body, opening = outline.body_words, outline.opening_heading(marked)
 
     def holds_article(element: Element) -> bool:
         if not marked.first <= element.first < marked.end:
             return element.first <= marked.first < element.end
         if element.name == "header" and element.parent.name == "section":
             return True
-        has_heading = opens_with_heading and element.first <= opening < element.end
+        has_heading = opening is not None and element.first <= opening < element.end
         return has_heading or title(element) > 0 or body(element) == body(marked)
 
     return holds_article
 
 
-def _counter(page: Page, counts: Callable[[Element], bool]) -> Callable[[Element], int]:
-    """Tells how many of an element's words stand directly in elements that ``counts`` accepts."""
-    sizes = (token.n_words and counts(token.element) * token.n_words for token in page.tokens)
-    before = list(accumulate(sizes, initial=0))
-    return lambda element: before[element.end] - before[element.first]
-
-
 def _form(token: Token, is_marked: bool, follows_title: bool) -> Clues:
     element = token.element
     if token.tag:
-        # The boxes that open between a title and its text do not part the two.
+        # The boxes between a title and its text do not part the two.
         kind = "tag after title" if follows_title else f"tag={element.name}"
         return _form_clues(kind, False, is_marked)
     return _form_clues(f"block={element.block}", element.in_link, is_marked)
@@ -208,29 +289,3 @@ def _form_clues(kind: str, in_link: bool, is_marked: bool) -> Clues:
     """A list or a link means one thing within an article and another around it."""
     clues = (kind, "link") if in_link else (kind,)
     return frozenset(f"marked {clue}" if is_marked else clue for clue in clues)
-
-
-def _names(element: Element, whole: str = "name") -> Clues:
-    return _name_clues(element.name, element.labels, whole)
-
-
-@lru_cache(maxsize=4096)
-def _name_clues(name: str, labels: tuple[str, ...], whole: str) -> Clues:
-    """A clue per word of a label: of the kind ``whole``, or as a "part" or a mere "mention"."""
-    clues = {f"name={name}"} if name in _FURNITURE_ELEMENTS else set()
-    for label in labels:
-        words = [part for word in _WORD.findall(label) for part in _split(word.lower())]
-        if len(words) == 1 or _KNOWN_WORDS.issuperset(words):
-            kind = whole
-        elif name == "section" or name in _HEADINGS or _DESCRIPTION.search(" ".join(words)):
-            # Sections and headings are named after their titles.
-            kind = "mention"
-        else:
-            kind = "part"
-        clues.update(f"{kind}={word}" for word in words)
-    return frozenset() if name in ("html", "body") else frozenset(clues)
-
-
-def _split(word: str) -> tuple[str, ...]:
-    compound = word not in _KNOWN_WORDS and _COMPOUND.fullmatch(word)
-    return compound.groups() if compound else (word,)

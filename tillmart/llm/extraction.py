@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm import ragged
-from tillmart.llm.clues import Clues, first_guess, marked_element, token_clues
+from tillmart.llm.clues import INSIDE, first_guess, marked_element, token_clues
 from tillmart.llm.markup import INLINE, Element, Page, Token, scan
+from tillmart.llm.names import Clues
 from tillmart.llm.tasks import Batches, map_batches, over_texts
 
 _SLOTS = 2**17
@@ -157,6 +158,9 @@ def _page_examples(
     # The mark alone would explain the labels, so the page is also shown as if it had none.
     for mark in {marked, None} if marked or text is not None else ():
         for place, (setting, form) in enumerate(token_clues(page, mark)):
+            # Without its mark, an article's own header would teach that all headers are content.
+            if text is None and labels.get(place) and first_guess(setting) < 0:
+                continue
             if place in labels:
                 yield setting | form, labels[place]
             if labels.get(place):
@@ -179,7 +183,7 @@ def _tag_labels(page: Page, content: list[int]) -> dict[int, bool]:
 def _labels_by_mark(page: Page, marked: Element | None) -> dict[int, bool]:
     labels = {}
     for place, (setting, _) in enumerate(token_clues(page, marked) if marked else ()):
-        is_inside = marked.first <= place < marked.end
+        is_inside = INSIDE <= setting
         if page.tokens[place].n_words and not (is_inside and first_guess(setting) < 0):
             labels[place] = is_inside
     return labels

@@ -11,6 +11,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
     "picture q ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("iframe noembed noframes noscript script style template textarea title".split())
 # Elements that need no end tag, each with the start tags that end it.
@@ -30,7 +31,9 @@ _TAG = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Attributes that list labels, and attributes whose value, or its last path segment, is one label.
 _NAMING_ATTRIBUTES = frozenset("class id itemprop role".split())
+_DESCRIBING_ATTRIBUTES = frozenset("aria-label data-component data-testid itemtype".split())
 _NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _END_OF = {name: re.compile(rf"</{name}(?![\w-])[^>]*>?|\Z", re.IGNORECASE) for name in _UNSEEN}
 
@@ -39,12 +42,13 @@ _END_OF = {name: re.compile(rf"</{name}(?![\w-])[^>]*>?|\Z", re.IGNORECASE) for
 class Element:
     """An element, whose tags and contents are the tokens from ``first`` up to ``end``.
 
-    ``labels`` are its classes, id, role and item property, and "hidden" if it is. ``block`` is the
-    name of the nearest block at or around it.
+    ``labels`` are its classes, id, role and the like, and "hidden" if it is. ``anchor`` is the id
+    alone, and ``block`` the name of the nearest block at or around it.
     """
 
     name: str
     labels: tuple[str, ...]
+    anchor: str
     parent: Self | None = field(repr=False)
     block: str
     in_link: bool
@@ -62,7 +66,7 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The ``tokens`` of a page, and its ``elements`` as they open, all within a nameless ``root``."""
+    """A page's ``tokens``, and its ``elements`` as they open, all within a nameless ``root``."""
 
     root: Element
     elements: list[Element]
@@ -97,7 +101,7 @@ class _Scanner:
     def __init__(self) -> None:
         self._tokens: list[Token] = []
         self._elements: list[Element] = []
-        self._stack = [Element("", (), None, "body", False, 0, 0)]
+        self._stack = [Element("", (), "", None, "body", False, 0, 0)]
         self._depths: Counter[str] = Counter()
 
     def add_text(self, text: str) -> None:
@@ -109,7 +113,7 @@ class _Scanner:
             self.close(self._stack[-1].block)
         parent, place = self._stack[-1], len(self._tokens)
         block, in_link = parent.block if name in INLINE else name, parent.in_link or name == "a"
-        element = Element(name, _labels(attributes), parent, block, in_link, place, place + 1)
+        element = Element(name, *_labels(attributes), parent, block, in_link, place, place + 1)
         self._elements.append(element)
         self._tokens.append(Token(element, name))
         if name not in _VOID and not _closes_itself(attributes):
@@ -150,14 +154,18 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", "\n/", '"/', "'/"))
 
 
-def _labels(attributes: str) -> tuple[str, ...]:
+def _labels(attributes: str) -> tuple[tuple[str, ...], str]:
+    """All labels, and the id."""
     if not attributes:
-        return ()
-    labels = []
+        return (), ""
+    labels, anchor = [], ""
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)
         if name in _NAMING_ATTRIBUTES:
             labels += value.split()
+            anchor = value if name == "id" else anchor
+        elif name in _DESCRIBING_ATTRIBUTES:
+            labels.append(value.rpartition("/")[2])
         elif name == "hidden" or (name == "style" and _NO_DISPLAY.search(value)):
             labels.append("hidden")
-    return tuple(labels)
+    return tuple(labels), anchor
