@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError, ValidationError
 from tillmart.llm import ragged
-from tillmart.llm.tasks import Batches, map_batches, sliced
+from tillmart.llm.tasks import Batches, decodable, map_batches, sliced
 from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for
 from tillmart.sources.scratch import stash
 
@@ -90,10 +90,11 @@ def split_documents(
 
     Returns doc_id, piece (from 0), start, length and ``ids`` as little-endian unsigned 32-bit
     numbers; no other column is read. A null or empty text is the end id alone, and a long one loses
-    nothing. Null ids are kept, and so is each repeated row. No documents give no pieces.
+    nothing. Null ids are kept, and so is each repeated row. No documents give no pieces. Bytes
+    that are no UTF-8 are read as U+FFFD.
     """
     return map_batches(
-        docs.select(F.col("doc_id").cast("long"), "text"),
+        docs.select(F.col("doc_id").cast("long"), decodable("text")),
         partial(_pieces, vocabulary, rules),
         "doc_id long, piece int, start long, length long, ids binary",
     )

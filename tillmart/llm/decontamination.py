@@ -21,7 +21,7 @@ from tillmart.llm.edit_distance import MAX_WORDS, matches_within
 from tillmart.llm.item_index import CELL_WORDS, ItemIndex, LeakRules, index_items, plain_words
 from tillmart.llm.keys import DOCUMENT_TYPE, document_key, keyed_rows, per_key
 from tillmart.llm.segments import segments
-from tillmart.llm.tasks import Batches, map_batches
+from tillmart.llm.tasks import Batches, decodable, map_batches
 from tillmart.sources.scratch import stash
 
 _STRETCH = ["document", "first_word"]
@@ -44,7 +44,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     very short item also occurs by chance, so filter on ``item_words`` where that is no leak.
 
     Null and wordless texts match nothing, null ids are reported as null, and a repeated document
-    row is reported again. No other column is read, and an empty table gives no rows.
+    row is reported again. No other column is read, and an empty table gives no rows. Bytes that
+    are no UTF-8 part words, as punctuation does.
     """
     closest = summarize(
         _matches(docs, index_items(benchmark, rules), rules),
@@ -70,7 +71,7 @@ def find_suspects(docs: DataFrame, index: ItemIndex) -> DataFrame:
     the longest possible copy.
     """
     scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(index.screen))
-    return map_batches(docs.select(document_key(), "text"), scan, _SUSPECT_TYPE)
+    return map_batches(docs.select(document_key(), decodable("text")), scan, _SUSPECT_TYPE)
 
 
 def find_seeds(suspects: DataFrame, index: ItemIndex, rules: LeakRules) -> DataFrame:

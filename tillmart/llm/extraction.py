@@ -23,7 +23,7 @@ from tillmart.llm import ragged
 from tillmart.llm.clues import INSIDE, first_guess, marked_element, token_clues
 from tillmart.llm.markup import INLINE, Element, Page, Token, scan
 from tillmart.llm.names import Clues
-from tillmart.llm.tasks import Batches, map_batches, over_texts
+from tillmart.llm.tasks import Batches, decodable, map_batches, over_texts
 
 _SLOTS = 2**17
 # However rare a tag is within content, a few words make up for it.
@@ -73,7 +73,7 @@ def learn_weights(
     draw = F.pmod(F.xxhash64("html"), F.lit(max(labelled.count(), 1)))
     sample = labelled.where(draw < sample_pages).dropna(subset="html").distinct()
     examples = map_batches(
-        sample,
+        sample.select(decodable("html"), decodable("text")),
         partial(_examples, markers),
         "slots array<int>, guess double, is_content boolean, weight long",
     )
@@ -88,9 +88,10 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     Boxes within the region that the weights take for adverts, forms or the like are left out. White
     space becomes single spaces, and one space joins blocks. The text is empty for a null or empty
     page and for one with nothing but furniture; of regions that tie, the first wins. A page of any
-    length is read whole. No other column is read, and no pages give no rows.
+    length is read whole, with U+FFFD for bytes that are no UTF-8. No other column is read, and no
+    pages give no rows.
     """
-    text = over_texts(partial(_main_texts, weights), "string", "html")
+    text = over_texts(partial(_main_texts, weights), "string", decodable("html"))
     return pages.select("page_id", "url", text.alias("text"))
 
 
@@ -191,7 +192,7 @@ def _labels_by_mark(page: Page, marked: Element | None) -> dict[int, bool]:
 
 def _labels_by_text(page: Page, text: str) -> dict[int, bool]:
     """Runs of words claim their stretch of the true text, the longest and those near it first."""
-    runs = {at: "".join(token.text.split()) for at, token in enumerate(page.tokens) if token.n_words}
+    runs = {at: "".join(run.text.split()) for at, run in enumerate(page.tokens) if run.n_words}
     unclaimed, labels = "".join(text.split()), {}
     longest = max(runs, key=lambda place: len(runs[place]) * (runs[place] in unclaimed), default=0)
     for place in sorted(runs, key=lambda place: (-len(runs[place]), abs(place - longest))):

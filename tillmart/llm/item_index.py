@@ -28,7 +28,7 @@ from tillmart.functions.sql import derive, summarize
 from tillmart.llm import ragged
 from tillmart.llm.bit_tables import BitTable, KeyFilter
 from tillmart.llm.edit_distance import MAX_WORDS, WalkHasher, walks_for_recall
-from tillmart.llm.tasks import Batches, map_batches, over_texts
+from tillmart.llm.tasks import Batches, decodable, map_batches, over_texts
 from tillmart.llm.words import Words, gram_hashes, mixed
 from tillmart.sources.scratch import stash
 
@@ -204,7 +204,7 @@ class ItemIndex(NamedTuple):
 
 def index_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> ItemIndex:
     """Index every item (item_id, text) that has a word. No item passes through the driver."""
-    pattern = over_texts(_word_hashes, "array<long>", "text").alias("pattern")
+    pattern = over_texts(_word_hashes, "array<long>", decodable("text")).alias("pattern")
     worded = benchmark.select(F.col("item_id").cast("long"), pattern).where("size(pattern) > 0")
     listed = stash(derive(worded.distinct(), item="xxhash64(pattern)"))
     items = listed.select("item", "pattern").dropDuplicates(["item"])

@@ -20,7 +20,7 @@ from tillmart.errors import ConfigurationError
 from tillmart.llm import ragged
 from tillmart.llm.mixtures import graded, select_mixtures
 from tillmart.llm.segments import character_parts, row_groups
-from tillmart.llm.tasks import SLICE_BYTES, Batches, map_batches, over_arrays
+from tillmart.llm.tasks import SLICE_BYTES, Batches, decodable, map_batches, over_arrays
 from tillmart.llm.words import eight_bytes
 from tillmart.sources.scratch import stash
 
@@ -94,7 +94,7 @@ def learn_languages(labelled: DataFrame, rules: LanguageRules = LanguageRules())
     Each task adds up its own counts first, so a dominant language is no hot key. Repeated rows
     count again, and no rows give a model without languages.
     """
-    examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
+    examples = labelled.select(F.col("lang").cast("string"), decodable("text")).dropna()
     bitmap_bytes = -(-rules.n_cells // 8)
     names = examples.select("lang").distinct().take(rules.model_bytes // bitmap_bytes + 1)
     languages = sorted(row.lang for row in names)
@@ -126,9 +126,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and score are its first language and share. A text that is null or has no letter, and any text
     under a model that learned no language, gets "und", 0 and an empty mixture. A long text is read
     whole, in parts, keeping a byte per span and language. No documents give no rows.
+    Bytes that are no UTF-8 are no letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    verdict = over_arrays(partial(_identify, shared), _VERDICT_TYPE, "text")
+    verdict = over_arrays(partial(_identify, shared), _VERDICT_TYPE, decodable("text"))
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 

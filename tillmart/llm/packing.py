@@ -18,7 +18,7 @@ from tillmart.errors import ConfigurationError, ValidationError
 from tillmart.llm import ragged
 from tillmart.llm.bin_slack import plan_patterns
 from tillmart.llm.keys import with_total_before
-from tillmart.llm.tasks import Batches, map_batches, sliced
+from tillmart.llm.tasks import Batches, decodable, map_batches, sliced
 from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for
 from tillmart.operators.ordering import task_count
 from tillmart.sources.scratch import stash
@@ -47,10 +47,11 @@ def cut_pieces(docs: DataFrame, vocabulary: str, rules: PackingRules = PackingRu
 
     Returns doc_id, start, length, doc_tokens and ``ids`` as little-endian unsigned 32-bit numbers.
     A null or empty text is the end id alone, and a long one loses nothing. Null ids are kept, and
-    so is each repeated row. No other column is read, and no documents give no pieces.
+    so is each repeated row. No other column is read, and no documents give no pieces. Bytes that
+    are no UTF-8 are read as U+FFFD.
     """
     return map_batches(
-        docs.select(F.col("doc_id").cast("long"), "text"),
+        docs.select(F.col("doc_id").cast("long"), decodable("text")),
         partial(_pieces, vocabulary, rules),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
     )

@@ -23,7 +23,7 @@ from tillmart.errors import ConfigurationError, MissingInputError, ValidationErr
 from tillmart.llm import ragged, stores
 from tillmart.llm.feistel import Permutation
 from tillmart.llm.keys import with_total_before
-from tillmart.llm.tasks import SLICE_BYTES, Batches, map_batches, sliced
+from tillmart.llm.tasks import SLICE_BYTES, Batches, decodable, map_batches, sliced
 from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for, plain_tokenizer
 from tillmart.operators.ordering import task_count
 from tillmart.sources import files
@@ -156,7 +156,7 @@ def concatenate_documents(
     keyed hash of id and text, so the same corpus gives the same bytes under any partitioning. The
     last sequence is filled up with ``end_id``. A null or empty text is that id alone, and a long
     one loses nothing. Null ids and repeated rows all count, no other column is read, and no
-    documents give no sequences.
+    documents give no sequences. Bytes that are no UTF-8 are read as U+FFFD.
 
     Texts are tokenized twice, to count and to cut, and never shuffled. A document's position is
     kept under its file and row there, so the two passes may split the files in any way.
@@ -172,7 +172,7 @@ def concatenate_documents(
         F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / _BLOCK_ROWS)).alias("block"),
         origin["row_index"].alias("row"),
         F.xxhash64(F.lit(layout.key), "doc_id", "text").alias("draw"),
-        "text",
+        decodable("text"),
     )
     sized = "doc_id long, block long, row long, draw long, n_tokens long"
     sizes = stash(map_batches(texts, partial(_sizes, vocabulary), sized))

@@ -27,6 +27,11 @@ _shipping = Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
+def decodable(column: str) -> Column:
+    """A text column with U+FFFD for bytes that are no UTF-8, which Spark strings may hold."""
+    return F.make_valid_utf8(column).alias(column)
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

@@ -47,9 +47,10 @@ def token_count(text: Column | str, vocabulary: str) -> Column:
     """The number of tokens that ``tokenizers`` gives a whole text, adding no special tokens.
 
     ``vocabulary`` is the JSON of a BPE tokenizer that splits at white space. The string of a
-    special token within a text counts as one token.
+    special token within a text counts as one token, and bytes that are no UTF-8 as U+FFFD.
     """
     PairMerger(vocabulary).require_agreement()
+    text = F.make_valid_utf8(text)
     return over_texts(partial(_counts, vocabulary), "long", text, slice_bytes=TOKEN_SLICE_BYTES)
 
 
