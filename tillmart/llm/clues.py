@@ -7,6 +7,8 @@ labelled pages then correct. The names of an element that holds the article desc
 are no clues at all.
 """
 
+from array import array
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
@@ -51,7 +53,7 @@ class _WordCount:
 
     def __init__(self, page: Page, counts: Callable[[Element], bool]) -> None:
         sizes = (token.n_words and counts(token.element) * token.n_words for token in page.tokens)
-        self._before = list(accumulate(sizes, initial=0))
+        self._before = array("q", accumulate(sizes, initial=0))
 
     def __call__(self, element: Element) -> int:
         return self.between(element.first, element.end)
@@ -59,6 +61,10 @@ class _WordCount:
     def between(self, first: int, end: int) -> int:
         return self._before[end] - self._before[first]
 
+    def opening(self, element: Element) -> int:
+        """The place of the first token with such words in an element that has some."""
+        return bisect(self._before, self._before[element.first]) - 1
+
 
 class _Outline:
     """Where the words and titles of a page are, going by the first guesses of its names."""
@@ -106,9 +112,8 @@ class _Outline:
 
     def opening_heading(self, element: Element) -> int | None:
         """The place of the first words of an element that has some, if they are a heading."""
-        tokens = self._page.tokens
-        opening = next(at for at in range(element.first, element.end) if tokens[at].n_words)
-        return opening if tokens[opening].element.block in HEADINGS else None
+        opening = self.words.opening(element)
+        return opening if self._page.tokens[opening].element.block in HEADINGS else None
 
 
 @lru_cache(maxsize=4096)
