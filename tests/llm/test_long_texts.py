@@ -7,14 +7,16 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from tests.llm import brute_force
 from tests.llm.corpora import numbered
-from tillmart.llm import languages, simhash, substrings
+from tillmart.llm import languages, shards, simhash, substrings
 from tillmart.llm.span_hashes import xxh64_spans
 from tillmart.llm.tasks import SLICE_BYTES
-from tillmart.llm.tokenizing import Encoder
+from tillmart.llm.token_pieces import token_pieces
+from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, Encoder
 
 
 def long_words(seed, n_words):
@@ -53,6 +55,22 @@ def test_repeats_are_found_across_the_parts_of_a_long_text(spark):
     assert [row.n_words - row.n_removed for row in found] == list(map(len, expected))
 
 
+def test_a_text_of_several_portions_lies_unbroken_in_the_token_stream(spark, byte_vocabulary):
+    phrase, end_id = " international understanding matters", 9
+    repeats = [3, TOKEN_SLICE_BYTES // len(phrase) + 1000, 5]
+    docs = numbered(spark, [phrase * times for times in repeats])
+    sequences, places = shards.concatenate_documents(docs, byte_vocabulary, end_id)
+    pieces = sorted(sequences.rows.select("sequence_id", "offset", "ids").collect())
+    layout, ids = shards.ShardLayout(), Tokenizer.from_str(byte_vocabulary).encode(phrase).ids
+    in_order = [row.doc_id for row in places.orderBy("first_token").collect()]
+    expected = [each for doc_id in in_order for each in (*ids * repeats[doc_id], end_id)]
+    expected += [end_id] * (-len(expected) % layout.sequence_length)
+    assert b"".join(piece.ids for piece in pieces) == np.array(expected, layout.id_type).tobytes()
+    starts = [piece.sequence_id * layout.sequence_length + piece.offset for piece in pieces]
+    lengths = [len(piece.ids) // layout.id_bytes for piece in pieces]
+    assert np.diff([*starts, len(expected)]).tolist() == lengths
+
+
 def test_working_memory_does_not_grow_with_the_text(spark, byte_vocabulary):
     encoder = Encoder(byte_vocabulary, SLICE_BYTES)
     model = languages.learn_languages(numbered(spark, ["one two", "eins zwei"], lang=["a", "b"]))
@@ -63,6 +81,10 @@ def test_working_memory_does_not_grow_with_the_text(spark, byte_vocabulary):
         found = substrings._passages(substrings.SubstringRules(), SimpleNamespace(value=None), rows)
         return sum(map(len, found))
 
+    def pieces(texts):
+        docs = pa.record_batch({"doc_id": [0], "text": texts})
+        return sum(map(len, token_pieces(encoder, docs, end_id=0, capacity=1024)))
+
     def peak(work, n_slices):
         texts = pa.array(["one two three 4 " * (n_slices * SLICE_BYTES // 16)])
         tracemalloc.start()
@@ -77,6 +99,7 @@ def test_working_memory_does_not_grow_with_the_text(spark, byte_vocabulary):
         (lambda texts: languages._identify(SimpleNamespace(value=model), texts), 0.2),
         (passages, 0.1),
         (encoder.count, 0.1),
+        (pieces, 0.1),
         (lambda texts: encoder.encode(texts, end_id=0), 1.3),
         (lambda texts: substrings._without_spans(texts, spans), 1.3),
     ]:

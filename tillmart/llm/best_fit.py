@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError, ValidationError
-from tillmart.llm import ragged
-from tillmart.llm.tasks import Batches, decodable, map_batches, sliced
-from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for
+from tillmart.llm.tasks import Batches, decodable, map_batches
+from tillmart.llm.token_pieces import token_pieces
+from tillmart.llm.tokenizing import encoder_for
 from tillmart.sources.scratch import stash
 
-_ID_TYPE = np.dtype("<u4")
 _SEQUENCES_PER_LANE = 2**36
 
 
@@ -156,18 +155,8 @@ def _pack_lanes(rules: BestFitRules, batches: Batches) -> Batches:
 
 
 def _pieces(vocabulary: str, rules: BestFitRules, batches: Batches) -> Batches:
-    for batch in sliced(batches, "text", TOKEN_SLICE_BYTES):
-        ids, counts = encoder_for(vocabulary).encode(batch["text"], rules.end_id)
-        owners, grid, _ = ragged.cut(counts, rules.capacity)
-        ends = grid + (counts[owners] - 1) % rules.capacity + 1
-        lengths = np.minimum(ends, rules.capacity)
-        stored = ids.astype(_ID_TYPE, copy=False)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "piece": (grid // rules.capacity).astype(np.int32),
-                "start": ends - lengths,
-                "length": lengths,
-                "ids": ragged.to_bytes(stored, ragged.offsets_of(lengths)),
-            }
-        )
+    for docs in batches:
+        encoder = encoder_for(vocabulary)
+        for pieces in token_pieces(encoder, docs, rules.end_id, rules.capacity, rest_first=True):
+            numbers = pa.array(-(-pieces["start"].to_numpy() // rules.capacity), pa.int32())
+            yield pieces.drop_columns("doc_tokens").add_column(1, "piece", numbers)

@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.errors import ConfigurationError, ValidationError
-from tillmart.llm import ragged
 from tillmart.llm.bin_slack import plan_patterns
 from tillmart.llm.keys import with_total_before
-from tillmart.llm.tasks import Batches, decodable, map_batches, sliced
-from tillmart.llm.tokenizing import TOKEN_SLICE_BYTES, encoder_for
+from tillmart.llm.tasks import Batches, decodable, map_batches
+from tillmart.llm.token_pieces import ID_TYPE, token_pieces
+from tillmart.llm.tokenizing import encoder_for
 from tillmart.operators.ordering import task_count
 from tillmart.sources.scratch import stash
 
-ID_TYPE = np.dtype("<u4")
 _PIECE_KEY = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 _SLICES_PER_TASK = 4
 _SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
@@ -122,18 +121,8 @@ def assemble_sequences(placed: DataFrame, rules: PackingRules = PackingRules())
 
 
 def _pieces(vocabulary: str, rules: PackingRules, batches: Batches) -> Batches:
-    for batch in sliced(batches, "text", TOKEN_SLICE_BYTES):
-        ids, counts = encoder_for(vocabulary).encode(batch["text"], rules.end_id)
-        owners, starts, lengths = ragged.cut(counts, rules.capacity)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": counts[owners],
-                "ids": ragged.to_bytes(ids.astype(ID_TYPE, copy=False), ragged.offsets_of(lengths)),
-            }
-        )
+    for docs in batches:
+        yield from token_pieces(encoder_for(vocabulary), docs, rules.end_id, rules.capacity)
 
 
 def _ranked(rows: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:

@@ -277,18 +277,27 @@ def _pieces(
     batches: Batches,
 ) -> Batches:
     """The documents' ids, cut wherever the stream passes from one sequence to the next."""
-    length = layout.sequence_length
     for texts, first in positions.attach(sliced(batches, "text", TOKEN_SLICE_BYTES)):
-        ids, counts = encoder_for(vocabulary).encode(texts, end_id)
-        filler = np.where(first + counts == total, -total % length, 0)
-        ids = np.insert(ids.astype(layout.id_type), np.repeat(np.cumsum(counts), filler), end_id)
-        end = first + counts + filler
-        n_pieces = (end - 1) // length - first // length + 1
-        owners, sequences = ragged.owners_of(n_pieces), ragged.ranges(first // length, n_pieces)
-        starts = np.maximum(first[owners] - sequences * length, 0)
-        ends = np.minimum(end[owners] - sequences * length, length)
-        pieces = ragged.to_bytes(ids, ragged.offsets_of(ends - starts))
-        yield pa.record_batch({"sequence_id": sequences, "offset": starts, "ids": pieces})
+        reached = first.copy()
+        for rows, ids, counts in encoder_for(vocabulary).encode_portions(texts, end_id):
+            filler = np.where(reached[rows] + counts == total, -total % layout.sequence_length, 0)
+            places = np.repeat(np.cumsum(counts), filler)
+            filled = np.insert(ids.astype(layout.id_type), places, end_id)
+            yield _cut_at_sequences(filled, reached[rows], counts + filler, layout.sequence_length)
+            reached[rows] += counts
+
+
+def _cut_at_sequences(
+    ids: np.ndarray, first: np.ndarray, counts: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """Runs of ``counts`` ids from their ``first`` places in the stream on, as pieces."""
+    end = first + counts
+    n_pieces = (end - 1) // length - first // length + 1
+    owners, sequences = ragged.owners_of(n_pieces), ragged.ranges(first // length, n_pieces)
+    starts = np.maximum(first[owners] - sequences * length, 0)
+    ends = np.minimum(end[owners] - sequences * length, length)
+    pieces = ragged.to_bytes(ids, ragged.offsets_of(ends - starts))
+    return pa.record_batch({"sequence_id": sequences, "offset": starts, "ids": pieces})
 
 
 def _write_shard(shards: ShardSet, batches: Batches) -> Batches:

@@ -161,6 +161,14 @@ def has_plain_added_tokens(settings: dict) -> bool:
     )
 
 
+class EncodedPortion(NamedTuple):
+    """The next ``ids`` of the texts of some ``rows``, and how many of them each text has."""
+
+    rows: slice
+    ids: np.ndarray
+    counts: np.ndarray
+
+
 class Encoder:
     """Gives the ids that ``tokenizers`` gives whole texts, without added special tokens.
 
@@ -169,7 +177,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str, portion_bytes: int = TOKEN_SLICE_BYTES) -> None:
-        self._portion_bytes = portion_bytes
+        self.portion_bytes = portion_bytes
         self._tokenizer = plain_tokenizer(vocabulary)
         settings = json.loads(vocabulary)
         splitter = settings["pre_tokenizer"] or {}
@@ -194,23 +202,30 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text then has."""
-        all_ids, all_counts = bytearray(), np.ones(len(texts), np.int64)
+        all_ids, all_counts = bytearray(), np.zeros(len(texts), np.int64)
+        for rows, ids, counts in self.encode_portions(texts, end_id):
+            all_ids += ids.data
+            all_counts[rows] += counts
+        return np.frombuffer(all_ids, np.uint32), all_counts
+
+    def encode_portions(self, texts: pa.Array, end_id: int) -> Iterator[EncodedPortion]:
+        """The same ids as ``encode`` gives, a portion at a time."""
         for portion in self._portions(texts):
             chunks = self._split(portion.texts)
             ids, counts = chunks.ids.take(chunks.order).flatten().to_numpy(), chunks.token_counts()
-            all_ids += (np.insert(ids, np.cumsum(counts), end_id) if portion.ends else ids).data
-            all_counts[portion.rows] += counts
-        return np.frombuffer(all_ids, np.uint32), all_counts
+            if portion.ends:
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            yield EncodedPortion(portion.rows, ids, counts)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         if self._cache:
-            return self._cache.count(texts, self._portion_bytes)
+            return self._cache.count(texts, self.portion_bytes)
         return self._split(texts).token_counts()
 
     def _portions(self, texts: pa.Array) -> Iterator[Portion]:
         if self._cache:
-            yield from portions(texts, self._portion_bytes)
+            yield from portions(texts, self.portion_bytes)
         else:
             yield Portion(slice(None), texts, ends=True)
 
