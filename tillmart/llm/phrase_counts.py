@@ -29,6 +29,7 @@ from tillmart.llm import ragged
 from tillmart.llm.segments import segments
 from tillmart.llm.tasks import SLICE_BYTES, Batches, gathered, map_batches
 from tillmart.llm.words import Words, gram_hashes, mixed
+from tillmart.operators.ordering import task_count
 
 UNDETERMINED = "und"
 # No phrase reaches across one of these.
@@ -37,6 +38,8 @@ _LOWER_CASE_WITH_BREAKS = bytes(0x0A if byte in _BREAKS else byte for byte in ra
 _BYTES_AT_ONCE = 4 * SLICE_BYTES
 _BYTES_BEFORE_ADDING = 32 * SLICE_BYTES
 _LONG_LIST_BYTES = 512
+# The phrases of less text are not worth a task.
+_LEAST_TASK_BYTES = SLICE_BYTES // 4
 _LIST = ["bucket", "phrases", "counts"]
 
 
@@ -44,7 +47,7 @@ _LIST = ["bucket", "phrases", "counts"]
 class PhraseRules:
     """Phrases have up to ``max_words`` words, and are frequent from ``min_count`` occurrences on.
 
-    One window in ``trigger_modulus`` is a trigger, and there is a bucket of phrases for every
+    One window in ``trigger_modulus`` is a trigger, and a bucket has the phrases of up to
     ``bucket_bytes`` of text. These two change the plan but no result.
     """
 
@@ -77,13 +80,17 @@ def count_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     column is read, and no documents give no rows.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = min(task_count(docs.sparkSession), n_bytes // _LEAST_TASK_BYTES + 1)
+    n_buckets = n_tasks * (n_bytes // (n_tasks * rules.bucket_bytes) + 1)
     lists = map_batches(
         parse_dictionary(docs, rules),
-        partial(_list_phrases, rules, n_bytes // rules.bucket_bytes + 1),
+        partial(_list_phrases, rules, n_buckets),
         "bucket long, phrases binary, counts binary, is_compressed boolean, lang string",
     )
+    # Buckets are few to a task and of one size, so they are dealt in turn; hashed, they pile up.
+    dealt = lists.repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
     return map_batches(
-        lists.repartition("lang", "bucket").sortWithinPartitions("bucket", "lang", "is_compressed"),
+        dealt.sortWithinPartitions("bucket", "lang", "is_compressed"),
         partial(_frequent_phrases, rules.min_count),
         "lang string, phrase string, count long",
     )
