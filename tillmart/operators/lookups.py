@@ -12,17 +12,17 @@ from tillmart.sources.scratch import checkpoint
 _BYTES_PER_FIELD = 8
 
 
-def look_up(frame: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(frame: DataFrame, table: DataFrame, key: str, stored: bool = False) -> DataFrame:
     """Left-join ``table``, which has one row per ``key``, without any task taking a whole key.
 
     A table that is measured as small is broadcast. Otherwise only its rows for the busiest keys
     are, as many as there are tasks; no other key can hold more than a task's share of the rows.
-    ``table`` is read more than once.
+    ``table`` is read more than once; so is ``frame``, from a checkpoint unless it is ``stored``.
     """
     columns = dict.fromkeys([*frame.columns, *table.columns])
     if is_small(table):
         return frame.join(F.broadcast(table), key, "left").selectExpr(*columns)
-    frame = checkpoint(frame)
+    frame = frame if stored else checkpoint(frame)
     counts = summarize(frame, [key], n_rows="count(*)").orderBy(F.desc("n_rows"))
     busiest = F.broadcast(checkpoint(counts.limit(task_count(frame.sparkSession)).select(key)))
     busy_entries = F.broadcast(table.join(busiest, key, "left_semi"))

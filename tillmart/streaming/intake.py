@@ -5,22 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.arithmetic import or_zero
 from tillmart.functions.cleaning import clean_id
 from tillmart.functions.sql import derive, first_match, literal, summarize
-from tillmart.operators.lookups import is_small
+from tillmart.operators.lookups import is_small, look_up
 from tillmart.operators.preparation import is_reported_day
 from tillmart.settings import Period
 from tillmart.sources import files
 from tillmart.sources.schemas import HISTORY, Table
+from tillmart.sources.scratch import passing_scratch, stash
 from tillmart.sources.stored import SnapshotTable
 from tillmart.streaming.batches import StreamedTable
 
 # A row is counted under the first outcome whose test it meets.
 _OUTCOMES = {
-    "n_no_key": "product_id IS NULL OR in_period IS NULL",
+    "n_no_key": "product_id IS NULL OR is_blank OR in_period IS NULL",
     "n_out_of_period": "NOT in_period",
-    "n_unknown_product": "listed IS NULL",
+    "n_unknown_product": "is_unlisted",
     "n_accepted": "true",
 }
 _COUNTS = ("n_rows", *_OUTCOMES, "n_late")
@@ -33,27 +33,37 @@ def intake_counts(raw_history: DataFrame, catalog: DataFrame, period: Period) ->
         "product_id",
         "date(loaded_at) AS load_date",
         f"{is_reported_day(period)} AS in_period",
-        "1 AS n",
-        "if(datediff(date(loaded_at), sale_date) > 1, 1, 0) AS late",
+        "datediff(date(loaded_at), sale_date) > 1 AS is_late",
     )
-    listed = catalog.selectExpr("product_id", "true AS listed")
-    if is_small(listed):
-        listed = F.broadcast(listed)
-    else:
-        # Counting per id and load date first keeps a busy product from skewing the join.
-        alike = ["product_id", "load_date", "in_period"]
-        rows = summarize(rows, alike, n="sum(n)", late="sum(late)")
-    looked_up = derive(rows, product_id=clean_id("product_id")).join(listed, "product_id", "left")
     outcome = first_match((test, literal(name)) for name, test in _OUTCOMES.items())
     return summarize(
-        derive(looked_up, outcome=outcome),
+        derive(_with_id_faults(rows, catalog), outcome=outcome),
         ["load_date"],
-        n_rows="sum(n)",
-        **{name: or_zero(f"sum(n) FILTER (WHERE outcome = '{name}')") for name in _OUTCOMES},
-        n_late=or_zero("sum(late) FILTER (WHERE outcome = 'n_accepted')"),
+        n_rows="count(*)",
+        **{name: f"count_if(outcome = {literal(name)})" for name in _OUTCOMES},
+        n_late="count_if(is_late AND outcome = 'n_accepted')",
     )
 
 
+def _with_id_faults(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``is_blank`` and ``is_unlisted``, which are false or null where the raw id is sound.
+
+    A large catalog meets each spelling of an id once, and the rows look up only the faulty ones.
+    A task thus holds spellings, not rows, however many days it reads.
+    """
+    listed = catalog.selectExpr("product_id AS clean_id", "true AS listed")
+
+    def judged(ids: DataFrame, listed: DataFrame) -> DataFrame:
+        found = derive(ids, clean_id=clean_id("product_id")).join(listed, "clean_id", "left")
+        faults = ("clean_id IS NULL AS is_blank", "listed IS NULL AS is_unlisted")
+        return found.selectExpr(*ids.columns, *faults)
+
+    if is_small(listed):
+        return judged(rows, F.broadcast(listed))
+    faulty = stash(judged(rows.select("product_id").distinct(), listed).where("is_unlisted"))
+    return look_up(rows, faulty, "product_id", stored=True)
+
+
 class IntakeAuditStream(StreamedTable):
     """One row per load date. The table notes its latest batch, so a replayed one adds nothing."""
 
@@ -65,9 +75,12 @@ class IntakeAuditStream(StreamedTable):
         return open_source(HISTORY).select("product_id", "sale_date", "loaded_at")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        counts = derive(intake_counts(rows, self.catalog, self.period), batch=f"bigint({batch})")
         stored = self._stored()
-        if stored.where(f"batch >= {batch}").isEmpty():
+        if not stored.where(f"batch >= {batch}").isEmpty():
+            return
+        with passing_scratch():
+            counts = intake_counts(rows, self.catalog, self.period)
+            counts = derive(counts, batch=f"bigint({batch})")
             totals = {name: f"sum({name})" for name in _COUNTS} | {"batch": "max(batch)"}
             both = summarize(stored.unionByName(counts), ["load_date"], **totals)
             self._counts.commit(self._counts.draft(both))
