@@ -15,6 +15,7 @@ from tillmart.functions.arithmetic import (
 from tillmart.functions.sql import derive, summarize
 from tillmart.functions.weeks import week_start
 from tillmart.operators.fact import with_unit_price
+from tillmart.operators.partitioning import by_product
 from tillmart.settings import Period
 
 _COLUMNS = """
@@ -62,7 +63,7 @@ def _valued_weeks(days: DataFrame, catalog: DataFrame, period: Period) -> DataFr
     One shuffle by product serves the weeks, the price and the yearly totals.
     """
     weeks = summarize(
-        days.repartition("product_id"),
+        by_product(days),
         ["product_id", f"{week_start('sale_date')} AS week_start"],
         units=or_zero(sum_product_units("units")),
         unpriced_units=or_zero(sum_product_units("units", "price IS NULL")),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillmart.functions.arithmetic import or_zero, sum_product_units
 from tillmart.functions.sql import derive, literal, summarize
+from tillmart.operators.partitioning import by_product
 from tillmart.settings import Period
 from tillmart.sources.scratch import checkpoint
 
@@ -32,7 +33,7 @@ def demand_weeks(history: DataFrame, period: Period, last_day: date) -> DataFram
     """
     index = f"int(datediff(sale_date, {literal(_first_monday(period))}) div 7) AS week"
     reported = summarize(
-        history.where(f"sale_date <= {literal(last_day)}").repartition("product_id"),
+        by_product(history.where(f"sale_date <= {literal(last_day)}")),
         ["product_id", index],
         units=f"greatest({or_zero(sum_product_units('units'))}, 0)",
     )

@@ -17,6 +17,7 @@ from tillmart.functions.arithmetic import (
 from tillmart.functions.sql import derive, summarize, union_all
 from tillmart.functions.weeks import week_columns, week_start
 from tillmart.labels import SCENARIOS
+from tillmart.operators.partitioning import by_product
 from tillmart.settings import Period
 from tillmart.sources.schemas import FACT, FACT_MEASURES, SERIES
 
@@ -56,7 +57,7 @@ def weekly_units(history: DataFrame, forecast: DataFrame) -> DataFrame:
         ]
     )
     return summarize(
-        days.repartition("product_id"),
+        by_product(days),
         ["product_id", f"{week_start('day')} AS week_start"],
         **{f"{series}_units": or_zero(sum_product_units(f"{series}_units")) for series in SERIES},
         price_steps=f"sum({to_steps('price')})",

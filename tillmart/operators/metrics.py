@@ -19,6 +19,7 @@ from tillmart.functions.arithmetic import (
 from tillmart.functions.sql import derive, first_match, literal, summarize
 from tillmart.functions.weeks import latest_weekday
 from tillmart.operators.dimensions import PRODUCT_LABELS, with_known_labels
+from tillmart.operators.partitioning import by_product
 from tillmart.operators.quantiles import Percentiles, Thresholds, thresholds
 from tillmart.settings import Period, ProfileRules, Settings
 from tillmart.sources.scratch import checkpoint
@@ -63,7 +64,7 @@ def sales_metrics(
     this_year = f"year_label = {period.this_year}"
     only_this_year = f"FILTER (WHERE {this_year})"
     # One shuffle by product serves the weekly and annual aggregates and the vote.
-    days = history.repartition("product_id")
+    days = by_product(history)
     week = [
         "product_id",
         "year(sale_date) AS year_label",

@@ -1,8 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections import defaultdict
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FILES_MEASURED_SINGLY = 16
 
 
 def join(folder: str, *names: str) -> str:
@@ -35,6 +39,19 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(found.getPath()).getLength() for found in matches)
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that ``frame`` reads. A folder with many of them is measured whole."""
+    folders = defaultdict(list)
+    for path in map(unquote, frame.inputFiles()):
+        folders[path.rpartition("/")[0]].append(path)
+    total = 0
+    for folder, paths in folders.items():
+        for path in paths if len(paths) <= _FILES_MEASURED_SINGLY else [f"{folder}/"]:
+            file_system, hadoop_path = _resolve(frame.sparkSession, path)
+            total += file_system.getContentSummary(hadoop_path).getLength()
+    return total
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None if there is none."""
     file_system, hadoop_path = _resolve(spark, path)
