@@ -1,16 +1,24 @@
 """Restated figures and the price-volume bridge, worked out by hand on made-up products."""
 
+import re
+from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
+from itertools import compress, product
 
 import pytest
 
 from tests.tables import evaluate, listing, prediction, sale, write_sources
-from tillmart import Workspace, cli
+from tillmart import Mart, Workspace, cli
+from tillmart.analysis.restatements import fact_changes
 from tillmart.errors import MissingColumnsError, ValidationError
 from tillmart.functions.arithmetic import rounded_quotient
-from tillmart.plans.restatement import compare_facts
+from tillmart.functions.sql import derive
+from tillmart.operators import preparation
+from tillmart.plans.restatement import compare_facts, restate_fact
 from tillmart.queries.sales import price_volume_bridge
+from tillmart.settings import DEFAULTS
+from tillmart.sources.raw import Sources
 
 CHANGES = "fact_restatements/changes"
 
@@ -69,6 +77,46 @@ def test_a_fact_with_a_repeated_week_or_a_missing_column_is_refused(restated, tm
     assert workspace.finished_at("fact_restatements") is None
 
 
+def test_one_pass_over_the_reports_gives_both_versions(spark, tmp_path, monkeypatch):
+    cut_off = datetime(2025, 1, 1)
+    times = [None, datetime(2024, 12, 31), cut_off]
+    mixes = [list(compress(times, chosen)) for chosen in product([0, 1], repeat=3)]
+    history, base, optimistic = [], [], []
+    for number, (first, second) in enumerate(product(mixes, repeat=2)):
+        name = str(number)
+        for n, at in enumerate(first):
+            history.append((*sale(name, "2024-06-03", 9.0 - n, 5.0 - n)[:-1], at))
+            base.append((*prediction(name, "2025-02-03", 9.0 - n)[:-1], at))
+        for n, at in enumerate(second):
+            history.append((*sale(name, "2024-06-04", 1.0 + n, None)[:-1], at))
+            optimistic.append((*prediction(name, "2025-02-03", 10.0 + n)[:-1], at))
+    folder = write_sources(
+        tmp_path / "sources",
+        product_catalog=[listing(number, str(number), precio_medio=1.5) for number in range(64)],
+        daily_history=history,
+        forecast_base=base,
+        forecast_optimistic=optimistic,
+    )
+    sources, workspace = Sources.in_folder(spark, folder), Workspace(spark, tmp_path)
+    passes, settle = [], preparation.settle_history
+    with monkeypatch.context() as spied:
+        spied.setattr(preparation, "settle_history", lambda *of: passes.append(of) or settle(*of))
+        restate_fact(sources, workspace, cut_off=cut_off)
+    assert len(passes) == 1
+    written = workspace.read("fact_versions/before", "fact_versions/after")
+    for fact, known in zip(written, (sources.known_before(cut_off), sources), strict=True):
+        assert sorted(fact.collect()) == sorted(Mart(known).fact.collect())
+
+
+def test_facts_are_compared_in_one_shuffle_and_keyless_rows_match_nothing(restated, capsys):
+    (fact,) = restated.read("fact_versions/after")
+    keyless = derive(fact, product_id="nullif(product_id, '1')")
+    changes = fact_changes(keyless, keyless, DEFAULTS.period)
+    changes.explain()
+    assert len(re.findall("Exchange", capsys.readouterr().out)) == 1
+    assert sorted(row.change_type for row in changes.collect()) == ["added"] * 3 + ["removed"] * 3
+
+
 def test_revenue_follows_the_daily_prices_and_its_growth_is_split(spark, tmp_path):
     sources = write_sources(
         tmp_path,

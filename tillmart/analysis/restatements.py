@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 
 from tillmart.analysis.scenarios import scenario_weeks
 from tillmart.functions.arithmetic import MONEY_TOTAL, or_zero, sum_money, value_of
-from tillmart.functions.sql import derive, first_match, literal, summarize
+from tillmart.functions.sql import derive, first_match, literal, summarize, union_all
+from tillmart.operators.fact import WEEKLY_COLUMNS
+from tillmart.operators.partitioning import by_product
+from tillmart.operators.preparation import VERSIONS
 from tillmart.settings import Period
 
 _KEY = ["product_id", "year_week_key", "scenario"]
 _FIGURES = ("units", "unit_price", "sales_value")
-_VERSIONS = ("before", "after")
 _EFFECTS = ("value_change", "price_effect", "units_effect")
 # A row has the first type whose test it meets; one that meets none has not changed.
 _CHANGE_TYPES = {
@@ -25,24 +27,32 @@ def fact_changes(before: DataFrame, after: DataFrame, period: Period) -> DataFra
 
     ``value_change`` counts an absent row as 0. Of it, ``price_effect`` is what the new price alone
     does to the old units, and 0 for a row that came or went; ``units_effect`` is the rest.
-    """
-
-    def version(fact: DataFrame, name: str) -> DataFrame:
-        figures = (f"{figure} AS {figure}_{name}" for figure in _FIGURES)
-        weeks = scenario_weeks(fact, period, keep=["unit_price"])
-        return weeks.selectExpr(*_KEY, *figures, f"true AS in_{name}")
 
-    earlier, later = map(version, (before, after), _VERSIONS)
+    Neither fact may repeat a product's week. They are stacked and shuffled by product before their
+    scenarios are spread out, which moves far fewer bytes than a join of the long forms.
+    """
+    facts = zip(VERSIONS, (before, after), strict=True)
+    stacked = union_all(
+        derive(fact.select(*WEEKLY_COLUMNS), version=literal(name)) for name, fact in facts
+    )
+    weeks = scenario_weeks(by_product(stacked), period, keep=["unit_price", "version"])
+    sides = {}
+    for name in VERSIONS:
+        own_row = f"FILTER (WHERE version = {literal(name)})"
+        sides |= {f"{figure}_{name}": f"max({figure}) {own_row}" for figure in _FIGURES}
+        sides[f"in_{name}"] = f"max(true) {own_row}"
+    # A row without a whole key has no counterpart.
+    alone = "if(product_id IS NULL OR year_week_key IS NULL, version, NULL) AS alone"
     change = f"{or_zero('sales_value_after')} - {or_zero('sales_value_before')}"
     repricing = f"{value_of('units_before', 'unit_price_after', MONEY_TOTAL)} - sales_value_before"
     compared = derive(
-        earlier.join(later, _KEY, "full"),
+        summarize(weeks, [*_KEY, alone], **sides),
         change_type=first_match((test, literal(name)) for name, test in _CHANGE_TYPES.items()),
         value_change=f"CAST({change} AS {MONEY_TOTAL})",
         price_effect=f"CAST(if(in_before AND in_after, {repricing}, 0) AS {MONEY_TOTAL})",
     )
     split = derive(compared, units_effect=f"CAST(value_change - price_effect AS {MONEY_TOTAL})")
-    figures = (f"{figure}_{name}" for figure in _FIGURES for name in _VERSIONS)
+    figures = (f"{figure}_{name}" for figure in _FIGURES for name in VERSIONS)
     return split.where("change_type IS NOT NULL").select(*_KEY, "change_type", *figures, *_EFFECTS)
 
 

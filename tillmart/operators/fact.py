@@ -14,7 +14,7 @@ from tillmart.functions.arithmetic import (
     to_money,
     to_steps,
 )
-from tillmart.functions.sql import derive, summarize, union_all
+from tillmart.functions.sql import derive, literal, summarize, union_all
 from tillmart.functions.weeks import week_columns, week_start
 from tillmart.labels import SCENARIOS
 from tillmart.operators.partitioning import by_product
@@ -43,34 +43,44 @@ def weekly_totals(
     return described.selectExpr("product_id", *WEEK_COLUMNS, "n_days_reported", *units, *keep)
 
 
-def weekly_units(history: DataFrame, forecast: DataFrame) -> DataFrame:
+def weekly_units(
+    history: DataFrame, forecast: DataFrame, versions: Sequence[str] = ()
+) -> DataFrame:
     """The units of every series per product and business week; absent series are 0.
 
     Actuals and forecasts are stacked and summed rather than joined. The result stays partitioned
     by product, so pricing, annual totals and prior-year lookups need no further shuffle.
     ``price_steps`` and ``n_prices`` carry the week's part of the product's mean price.
+
+    Several ``versions`` are summed apart. A day names its own as ``version``, or null for all.
     """
-    days = union_all(
-        [
-            history.selectExpr("product_id", "sale_date AS day", "units AS actual_units", "price"),
-            forecast.selectExpr("product_id", "forecast_date AS day", *FORECAST_UNITS),
-        ]
-    )
+    key = ["product_id", "version"] if versions else ["product_id"]
+    actuals = history.selectExpr(*key, "sale_date AS day", "units AS actual_units", "price")
+    forecasts = forecast.selectExpr(*key, "forecast_date AS day", *FORECAST_UNITS)
+    days = by_product(union_all([actuals, forecasts]))
+    if versions:
+        every = f"array({', '.join(map(literal, versions))})"
+        days = derive(days, version=f"explode(if(version IS NULL, {every}, array(version)))")
     return summarize(
-        by_product(days),
-        ["product_id", f"{week_start('day')} AS week_start"],
+        days,
+        [*key, f"{week_start('day')} AS week_start"],
         **{f"{series}_units": or_zero(sum_product_units(f"{series}_units")) for series in SERIES},
         price_steps=f"sum({to_steps('price')})",
         n_prices="count(price)",
     )
 
 
-def with_unit_price(weeks: DataFrame, catalog: DataFrame, period: Period) -> DataFrame:
-    """The weeks of catalog products with their one price: this year's mean, the catalog's, or 0."""
+def with_unit_price(
+    weeks: DataFrame, catalog: DataFrame, period: Period, per: Sequence[str] = ()
+) -> DataFrame:
+    """The weeks of catalog products with their one price: this year's mean, the catalog's, or 0.
+
+    ``per`` names columns for each value of which a product is priced apart.
+    """
 
     def this_years(column: str) -> str:
         own_year = f"if(year(week_start) = {period.this_year}, {column}, NULL)"
-        return f"sum({own_year}) OVER (PARTITION BY product_id)"
+        return f"sum({own_year}) OVER (PARTITION BY {', '.join(['product_id', *per])})"
 
     totals = derive(weeks, year_steps=this_years("price_steps"), year_prices=this_years("n_prices"))
     priced = derive(

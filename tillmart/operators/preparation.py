@@ -7,7 +7,7 @@ most one row per calendar day, and only then is anything joined or partitioned b
 
 from calendar import isleap
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,7 @@ from tillmart.functions.cleaning import (
     id_key,
     parse_number,
 )
-from tillmart.functions.sql import derive, literal, one_of, summarize, union_all
+from tillmart.functions.sql import derive, first_match, literal, one_of, summarize, union_all
 from tillmart.functions.weeks import in_years
 from tillmart.labels import BASE, SCENARIOS, Scenario
 from tillmart.settings import Period
@@ -29,6 +29,8 @@ Forecasts = Mapping[Scenario, DataFrame]
 
 HISTORY_KEY = ("product_id", "sale_date")
 FORECAST_KEY = ("product_id", "forecast_date")
+# The data as it was known at a cut-off, and as it is known now.
+VERSIONS = ("before", "after")
 
 _CATALOG_TEXTS = {
     "product_name": "nombre",
@@ -135,8 +137,14 @@ def latest_reports(reports: DataFrame, key: Sequence[str]) -> DataFrame:
     return settled.selectExpr(*key, "winner.*", "n_reports")
 
 
-def settle_history(reports: DataFrame) -> DataFrame:
-    """The winning history report of every product and day."""
+def settle_history(reports: DataFrame, cut_off: datetime | None = None) -> DataFrame:
+    """The winning history report of every product and day.
+
+    With a ``cut_off`` there are no counts, and each row has a ``version``: see ``settle_versions``.
+    """
+    if cut_off:
+        settled = settle_versions(reports, HISTORY_KEY, cut_off, winner="true")
+        return settled.selectExpr(*HISTORY_KEY, "version", "winner.*").drop("loaded_at")
     return latest_reports(reports, HISTORY_KEY).drop("loaded_at")
 
 
@@ -152,12 +160,16 @@ def prepared_forecasts(reports: DataFrame) -> DataFrame:
     return settled.select("scenario", *FORECAST_KEY, "cluster_id", "units")
 
 
-def settle_scenarios(reports: DataFrame) -> DataFrame:
+def settle_scenarios(reports: DataFrame, cut_off: datetime | None = None) -> DataFrame:
     """One row per product and day, with each scenario's winning report side by side.
 
     For each series S there is a struct ``S``, null if that scenario has no report, and a count
     ``S_reports``. One aggregate both picks the winners and aligns them, so nothing is joined.
+    With a ``cut_off`` there are no counts, and each row has a ``version``: see ``settle_versions``.
     """
+    if cut_off:
+        series = {each.series: f"scenario = {literal(each.label)}" for each in SCENARIOS}
+        return settle_versions(reports, FORECAST_KEY, cut_off, **series)
     contents = ", ".join(c for c in reports.columns if c not in (*FORECAST_KEY, "scenario"))
     columns = {}
     for scenario in SCENARIOS:
@@ -167,10 +179,46 @@ def settle_scenarios(reports: DataFrame) -> DataFrame:
     return summarize(reports, FORECAST_KEY, **columns)
 
 
-def combine_scenarios(settled: DataFrame, details: Sequence[str] = ("cluster_id",)) -> DataFrame:
+def settle_versions(
+    reports: DataFrame, key: Sequence[str], cut_off: datetime, **series: str
+) -> DataFrame:
+    """Per key, the winning report of each of the ``series`` in both ``VERSIONS``, in one pass.
+
+    A series is given by the test that its reports meet. A key whose reports were all loaded before
+    ``cut_off`` has one row for both versions, with a null ``version``.
+    """
+    contents = ", ".join(c for c in reports.columns if c not in (*key, "scenario"))
+    is_known = f"(loaded_at < TIMESTAMP_NTZ '{cut_off.isoformat()}')"
+    sides = {"early": is_known, "late": f"{is_known} IS NOT TRUE"}
+    winners = {
+        f"{name}_{side}": f"max(struct({contents})) FILTER (WHERE {own_rows} AND {on_side})"
+        for name, own_rows in series.items()
+        for side, on_side in sides.items()
+    }
+
+    def lacks(side: str) -> str:
+        return " AND ".join(f"{name}_{side} IS NULL" for name in series)
+
+    before, after = map(literal, VERSIONS)
+    versions = first_match(
+        [(lacks("late"), "array(string(NULL))"), (lacks("early"), f"array({after})")],
+        f"array({before}, {after})",
+    )
+    chosen = (
+        f"if(version = {after}, greatest({name}_early, {name}_late), {name}_early) AS {name}"
+        for name in series
+    )
+    settled = derive(summarize(reports, key, **winners), version=f"explode({versions})")
+    return settled.selectExpr(*key, "version", *chosen)
+
+
+def combine_scenarios(
+    settled: DataFrame, details: Sequence[str] = ("cluster_id",), keep: Sequence[str] = ()
+) -> DataFrame:
     """Each scenario's units on the days of the base scenario, with ``details`` of its report."""
     return settled.where(f"{BASE.series} IS NOT NULL").selectExpr(
         *FORECAST_KEY,
+        *keep,
         *(f"{BASE.series}.{detail} AS {detail}" for detail in details),
         *(f"{scenario.series}.units AS {scenario.series}_units" for scenario in SCENARIOS),
     )

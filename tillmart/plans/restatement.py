@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 from tillmart.analysis.restatements import change_summary, fact_changes
 from tillmart.concurrency import together
-from tillmart.operators.fact import WEEKLY_COLUMNS
-from tillmart.plans.mart import Mart
+from tillmart.functions.sql import literal
+from tillmart.operators import preparation
+from tillmart.operators.fact import WEEKLY_COLUMNS, weekly_fact, weekly_units, with_unit_price
 from tillmart.quality.keys import require_unique
-from tillmart.settings import DEFAULTS, Settings
+from tillmart.settings import DEFAULTS, Period, Settings
 from tillmart.sources.raw import Sources
 from tillmart.sources.schemas import CORE_SOURCES, require_columns
+from tillmart.sources.scratch import passing_scratch, stash
 from tillmart.sources.workspace import Workspace
 
 
@@ -30,11 +32,10 @@ def restate_fact(
     period = settings.period
     cut_off = cut_off or datetime(period.next_year - period.shift_years, 1, 1)
     sources.require(CORE_SOURCES)
-    with workspace.stage("fact_versions") as out:
-        out.write_all(
-            ("before", Mart(sources.known_before(cut_off), settings).fact, "parquet"),
-            ("after", Mart(sources, settings).fact, "parquet"),
-        )
+    with workspace.stage("fact_versions") as out, passing_scratch():
+        weeks = stash(_priced_versions(sources, period, cut_off))
+        facts = {name: weeks.where(f"version = {literal(name)}") for name in preparation.VERSIONS}
+        out.write_all(*((name, weekly_fact(own), "parquet") for name, own in facts.items()))
     return compare_facts(out["before"], out["after"], workspace, settings)
 
 
@@ -59,3 +60,18 @@ def compare_facts(
         changes = out.write("changes", fact_changes(before, after, settings.period))
         out.write("summary", change_summary(changes), "csv")
         return changes
+
+
+def _priced_versions(sources: Sources, period: Period, cut_off: datetime) -> DataFrame:
+    """The priced weeks of both versions. A day on which they agree is shuffled once for both."""
+    sales = preparation.sales_reports(sources.history, period)
+    forecasts = preparation.forecast_reports(sources.forecasts, period)
+    scenarios = preparation.settle_scenarios(forecasts, cut_off)
+    weeks = weekly_units(
+        preparation.settle_history(sales, cut_off),
+        preparation.combine_scenarios(scenarios, details=(), keep=["version"]),
+        preparation.VERSIONS,
+    )
+    catalog = preparation.catalog_universe(sources.catalog)
+    priced = with_unit_price(weeks, catalog, period, per=["version"])
+    return priced.drop("price_steps", "n_prices", "avg_price_ty", "catalog_price")
