@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import MONEY
 from tillmart.functions.cleaning import (
@@ -23,6 +24,7 @@ from tillmart.functions.cleaning import (
 from tillmart.functions.sql import derive, first_match, literal, one_of, summarize, union_all
 from tillmart.functions.weeks import in_years
 from tillmart.labels import BASE, SCENARIOS, Scenario
+from tillmart.operators.lookups import is_small
 from tillmart.settings import Period
 
 Forecasts = Mapping[Scenario, DataFrame]
@@ -266,6 +268,20 @@ def excluded_products(
     return products.where("excluded").drop("excluded")
 
 
+def without_excluded(
+    tables: Iterable[DataFrame], catalog: DataFrame, excluded: DataFrame
+) -> list[DataFrame]:
+    """``in_catalog`` for stored daily tables whose ``excluded_products`` are known.
+
+    Those are usually few enough to broadcast when the catalog is not, and then no day is shuffled.
+    """
+    unlisted = excluded.select("product_id")
+    if not is_small(unlisted):
+        return [in_catalog(days, catalog) for days in tables]
+    keyed = (days.where("product_id != ''") for days in tables)
+    return [days.join(F.broadcast(unlisted), "product_id", "left_anti") for days in keyed]
+
+
 def _delivered_history_years(period: Period) -> tuple[int, int]:
     return period.last_year - period.shift_years, period.this_year - period.shift_years
 

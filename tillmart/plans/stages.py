@@ -49,10 +49,11 @@ def prepare_sources(
     valid_ids = catalog.select("product_id")
     history = preparation.settle_history(preparation.history_reports(sources.history, period))
     forecast = preparation.settle_scenarios(preparation.forecast_reports(sources.forecasts, period))
-    history, forecast = together(
-        workspace.spark,
-        *(partial(stash, preparation.in_catalog(days, valid_ids)) for days in (history, forecast)),
+    excluded = preparation.excluded_products(sources.history, sources.forecasts, valid_ids, period)
+    *settled, excluded = together(
+        workspace.spark, *(partial(stash, table) for table in (history, forecast, excluded))
     )
+    history, forecast = preparation.without_excluded(settled, valid_ids, excluded)
 
     repeats = checkpoint(repeat_examples(_reports_per_key(history, forecast)))
     if finding := describe_repeats(repeats, "The daily input"):
@@ -60,7 +61,6 @@ def prepare_sources(
             raise ValidationError(finding)
         log.warning(finding)
 
-    excluded = preparation.excluded_products(sources.history, sources.forecasts, valid_ids, period)
     with workspace.stage("prepare_sources") as out:
         out.write_all(
             ("history", preparation.prepared_history(history), file_format),
