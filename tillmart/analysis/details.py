@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmart.analysis.comparisons import with_week_details
 from tillmart.analysis.products import ATTRIBUTE_COLUMNS, with_benchmark
 from tillmart.analysis.scenarios import next_year, this_year
-from tillmart.functions.sql import derive, literal
+from tillmart.functions.sql import derive, literal, summarize
 from tillmart.functions.weeks import month_short_name
 from tillmart.labels import SCENARIOS
 from tillmart.operators.lookups import look_up
@@ -108,7 +108,13 @@ def forecast_detail(
         },
     )
     products = _extended(forecast_products, attributes, "product_id")
-    detailed = _extended(weeks, products, "product_id", "scenario")
+    # With its scenarios in one row, a product meets its weeks where they are, without a shuffle.
+    added = ", ".join(column for column in products.columns if column not in weeks.columns)
+    by_scenario = f"map_from_entries(collect_list(struct(scenario, struct({added}))))"
+    outlooks = summarize(products, ["product_id"], outlooks=by_scenario)
+    detailed = derive(
+        weeks.join(outlooks, "product_id", "left"), outlook="try_element_at(outlooks, scenario)"
+    ).select(*weeks.columns, "outlook.*")
     return _extended(detailed, F.broadcast(scenario_totals), "scenario")
 
 

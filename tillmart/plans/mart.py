@@ -4,10 +4,12 @@ from enum import Enum, Flag, auto
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.analysis import comparisons
 from tillmart.concurrency import shared_property
 from tillmart.functions.weeks import in_years
 from tillmart.operators import calendar, dimensions, fact, metrics, preparation
 from tillmart.operators.lookups import look_up
+from tillmart.operators.partitioning import by_product
 from tillmart.plans.analysis import Analysis
 from tillmart.settings import DEFAULTS, Settings
 from tillmart.sources.raw import Sources
@@ -169,6 +171,12 @@ class Mart(Analysis):
         """The weekly fact with its week columns and sixteen measures."""
         return fact.weekly_fact(self.priced_weeks)
 
+    @shared_property
+    def compared_weeks(self) -> DataFrame:
+        """The weeks beside those a year earlier. Kept ones are shuffled before they are valued."""
+        weeks = by_product(self.priced_weeks) if Keep.WEEKS in self._keep else self.priced_weeks
+        return comparisons.compared_weeks(fact.weekly_fact(weeks), self.period)
+
     @shared_property
     def business_weeks(self) -> DataFrame:
         """Every reported day with its week."""
