@@ -167,6 +167,16 @@ def test_loads_correct_days_and_reprice_products(spark, tmp_path, monkeypatch):
     assert after(4, *second) == merged
 
 
+def test_a_large_load_is_journalled_in_files_of_bounded_rows(spark, tmp_path):
+    mart = Mart.read(spark, write_sources(tmp_path / "sources", product_catalog=[listing(1, "1")]))
+    report = frame(spark, HISTORY.ddl, [sale("1", "2024-06-03", 4.0)])
+    table = WeeklyActuals(str(tmp_path / "table"), mart.catalog, mart.period)
+    table.apply_load(spark.range(250_000, numPartitions=1).crossJoin(report), 1)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("table/reports/*.parquet")]
+    assert sum(sizes) == 250_000 and max(sizes) <= 100_000
+    assert list(map(tuple, table.read().collect())) == [("1", "2025_W23", 4, 2, 8, 1)]
+
+
 PRODUCTS = [str(number) for number in range(200)]
 # One day in each of fifty weeks, so that every report is a row of its own in each of the tables.
 DAYS = [str(date(2024, 1, 3) + timedelta(weeks=week)) for week in range(50)]

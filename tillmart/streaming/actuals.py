@@ -25,6 +25,9 @@ _PRICE = """
     parts array<struct<week_start: date, price_steps: bigint, n_prices: bigint>>
 """
 _COLUMNS = "product_id year_week_key actual_units unit_price actual_value last_load".split()
+# A task sorts all the reports it reads. Spark hands it a few dozen files at most, so this bounds
+# its memory, which a limit on the bytes of such tightly packed rows does not.
+_REPORTS_PER_FILE = 100_000
 
 
 def loads_between(raw_history: DataFrame, cut_offs: Sequence[date]) -> list[DataFrame]:
@@ -68,7 +71,8 @@ class WeeklyActuals:
         files.write_marker(self._spark, self._unfinished, str(load))
         # Of identical reports the first to arrive wins.
         reports = derive(sales_reports(raw_history, self._period), seniority=f"bigint({-load})")
-        reports.write.mode("append").parquet(self._journal)
+        journal = reports.write.option("maxRecordsPerFile", _REPORTS_PER_FILE)
+        journal.mode("append").parquet(self._journal)
         arrived = arriving_files(self._spark, self._journal, reports.schema.toDDL())
         weeks = settled_weeks(arrived).selectExpr(
             *WEEK_KEY,
