@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.analysis.comparisons import year_before
 from tillmart.analysis.scenarios import YEAR_SCENARIO
 from tillmart.functions.arithmetic import (
     MONEY_TOTAL,
@@ -14,8 +13,9 @@ from tillmart.functions.arithmetic import (
     to_steps,
     units_growth,
 )
-from tillmart.functions.sql import derive, literal, record, summarize
+from tillmart.functions.sql import derive, first_match, literal, record, rows_of, summarize
 from tillmart.labels import ACTUAL, SCENARIOS
+from tillmart.operators.partitioning import by_product
 from tillmart.settings import Period
 from tillmart.sources.scratch import checkpoint
 
@@ -27,35 +27,60 @@ def year_to_date(weeks: DataFrame, calendar: DataFrame, period: Period) -> DataF
 
     Beside them stand the product's actuals of the year before up to the same week number, matched
     or not; those are null only if it has no row in that whole year.
+
+    All years and scenarios run side by side through one window over the product's week numbers.
+    Only then are the gaps filled and the scenarios spread out.
     """
-    sales = record(steps=to_steps("units"), value="sales_value")
-    years = summarize(
-        weeks.repartition("product_id"),
-        ["product_id", *YEAR_SCENARIO],
-        own=f"map_from_entries(collect_list(struct(week_number, {sales})))",
+    series = [(period.last_year, ACTUAL), (period.this_year, ACTUAL)]
+    series += [(period.next_year, scenario.label) for scenario in SCENARIOS]
+    own_rows = [f"year_label = {year} AND scenario = {literal(label)}" for year, label in series]
+    numbered = weeks.selectExpr(
+        "product_id",
+        "week_number",
+        f"{first_match((rows, str(n)) for n, rows in enumerate(own_rows))} AS series",
+        f"{to_steps('units')} AS steps",
+        "sales_value AS value",
     )
-    paired = derive(years, prior=f"first(own) OVER ({year_before(['product_id'])})")
-    every_week = derive(
-        paired.where(f"year_label >= {period.this_year}"),
-        week_number=f"explode(sequence(1, {_MOST_WEEKS}))",
-    ).selectExpr(
-        "* EXCEPT (own, prior)",
-        "own[week_number] AS own",
-        "prior[week_number] AS prior",
-        "prior IS NOT NULL AS has_prior",
+    amounts = {
+        f"{amount}_{n}": f"max({amount}) FILTER (WHERE series = {n})"
+        for amount in ("steps", "value")
+        for n in range(len(series))
+    }
+    side_by_side = summarize(
+        by_product(numbered),
+        ["product_id", "week_number"],
+        present="bit_or(shiftleft(1, series))",
+        **amounts,
     )
+    in_order = "PARTITION BY product_id ORDER BY week_number"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    totals = side_by_side.selectExpr(
+        "product_id",
+        "week_number AS since",
+        f"lag(week_number) OVER ({in_order}) IS NULL AS is_first",
+        f"lead(week_number, 1, {_MOST_WEEKS + 1}) OVER ({in_order}) AS next_week",
+        f"bit_or(present) OVER ({in_order} {whole}) AS present",
+        *(f"sum({name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}" for name in amounts),
+    )
+    filled = derive(totals, week_number="explode(sequence(if(is_first, 1, since), next_week - 1))")
 
-    def so_far(amount: str) -> str:
-        series = f"PARTITION BY product_id, {', '.join(YEAR_SCENARIO)} ORDER BY week_number"
-        return or_zero(f"sum({amount}) OVER ({series} ROWS UNBOUNDED PRECEDING)")
+    def so_far(amount: str, year: int, label: str) -> str:
+        n = series.index((year, label))
+        total = or_zero(f"if(week_number >= since, {amount}_{n}, NULL)")
+        return f"if(bit_get(present, {n}) = 1, {total}, NULL)"
 
+    def each_row(amount: str, is_prior: bool) -> str:
+        sides = ((year - 1, ACTUAL) if is_prior else (year, label) for year, label in series[1:])
+        return first_match(zip(own_rows[1:], (so_far(amount, *side) for side in sides)))
+
+    reported = (record(year_label=year, scenario=literal(label)) for year, label in series[1:])
     running = derive(
-        every_week,
-        units_ytd=f"{so_far('own.steps')} / {UNIT_STEPS}",
-        units_ytd_prior=f"if(has_prior, {so_far('prior.steps')} / {UNIT_STEPS}, NULL)",
-        value_ytd=f"CAST({so_far('own.value')} AS {MONEY_TOTAL})",
-        value_ytd_prior=f"CAST(if(has_prior, {so_far('prior.value')}, NULL) AS {MONEY_TOTAL})",
-    )
+        filled.selectExpr("*", rows_of(reported)),
+        units_ytd=f"{each_row('steps', is_prior=False)} / {UNIT_STEPS}",
+        units_ytd_prior=f"{each_row('steps', is_prior=True)} / {UNIT_STEPS}",
+        value_ytd=f"CAST({each_row('value', is_prior=False)} AS {MONEY_TOTAL})",
+        value_ytd_prior=f"CAST({each_row('value', is_prior=True)} AS {MONEY_TOTAL})",
+    ).where("units_ytd IS NOT NULL")
     week_ends = F.broadcast(calendar.select("year_label", "week_number", "week_end"))
     return running.join(week_ends, ["year_label", "week_number"]).selectExpr(
         *YEAR_SCENARIO,
