@@ -11,6 +11,8 @@ from tillmart.functions.arithmetic import or_zero
 from tillmart.functions.sql import constant_rows, derive, literal, summarize, union_all
 
 N_EXAMPLES = 10
+_WEEK = "year_week_key"
+_FINAL_DIGITS = r"[0-5][0-9]\z"
 
 
 def key_counts(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,6 +20,30 @@ def key_counts(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(frame, keys, n_rows="count(*)")
 
 
+def key_census(table: DataFrame, key: Sequence[str], **sums: str) -> DataFrame:
+    """One row with the table's ``n_rows``, its distinct, complete keys as ``n_keys``, and ``sums``.
+
+    The two final digits of a week's key are counted as bits, so a product's year is one group
+    instead of fifty. A key without them has a bit of its own. ``sums`` must add up over groups.
+    """
+    groups, bit = list(key), "63"
+    if _WEEK in key:
+        is_numbered = f"{_WEEK} RLIKE {literal(_FINAL_DIGITS)}"
+        stem = f"if({is_numbered}, left({_WEEK}, length({_WEEK}) - 2), string({_WEEK}))"
+        groups[groups.index(_WEEK)] = f"{stem} AS {_WEEK}"
+        bit = f"if({is_numbered}, int(right({_WEEK}, 2)), {bit})"
+    seen = f"bit_or(shiftleft(1L, {bit}))"
+    parts = summarize(table, groups, n_rows="count(*)", seen=seen, **sums)
+    is_complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    return summarize(
+        parts,
+        [],
+        n_rows=or_zero("sum(n_rows)"),
+        n_keys=or_zero(f"sum(bit_count(seen)) FILTER (WHERE {is_complete})"),
+        **{name: f"sum({name})" for name in sums},
+    )
+
+
 def repeat_examples(counts: DataFrame) -> DataFrame:
     """The ten most repeated keys among ``key_counts``, each with the surplus rows over all keys."""
     repeated = counts.where("n_rows > 1")
@@ -43,6 +69,8 @@ def require_no_repeats(counts: DataFrame, table: str) -> None:
 
 def require_unique(frame: DataFrame, keys: Sequence[str], table: str) -> None:
     """Stop if ``keys`` do not identify the rows of ``frame``."""
+    if _WEEK in keys and key_census(frame, keys).where("n_rows > n_keys").isEmpty():
+        return
     require_no_repeats(key_counts(frame, keys), table)
 
 

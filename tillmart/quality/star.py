@@ -8,7 +8,7 @@ from tillmart.functions.arithmetic import or_zero, sum_money, sum_units
 from tillmart.functions.sql import derive, literal, one_of, record, rows_of, summarize, union_all
 from tillmart.labels import ACTUAL, SCENARIOS
 from tillmart.operators.fact import FORECAST_UNITS, fact_prices
-from tillmart.quality.keys import N_EXAMPLES, ForeignKey, key_counts, orphan_counts
+from tillmart.quality.keys import N_EXAMPLES, ForeignKey, key_census, key_counts, orphan_counts
 from tillmart.settings import Period
 from tillmart.sources.schemas import FACT, FOREIGN_KEYS, PRIMARY_KEYS, Star
 from tillmart.sources.scratch import checkpoint
@@ -55,11 +55,6 @@ def check_keys(star: Star) -> DataFrame:
     return _with_verdict(union_all([*primary, foreign]))
 
 
-def key_census(table: DataFrame, key: list[str]) -> DataFrame:
-    """One row with the table's ``n_rows`` and its distinct, complete keys as ``n_keys``."""
-    return table.selectExpr("count(*) AS n_rows", f"count(DISTINCT {', '.join(key)}) AS n_keys")
-
-
 def require_passed(report: DataFrame) -> None:
     """Stop and name the checks of a report that failed, other than the advisory ones."""
     failed = report.where(f"NOT passed AND NOT {one_of('check_name', _ADVISORY_CHECKS)}").collect()

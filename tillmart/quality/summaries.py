@@ -20,6 +20,7 @@ from tillmart.functions.sql import (
     summarize,
     union_all,
 )
+from tillmart.quality.keys import key_census
 from tillmart.settings import Campaign, Period
 from tillmart.sources.schemas import SERIES
 
@@ -161,16 +162,17 @@ def model_summary(
     fact: DataFrame, products: DataFrame, categories: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
     """One row on the closed star: sizes, repeated keys, null keys and null prices."""
+    gaps = {
+        "n_fact_rows_without_category": _nulls("category_id"),
+        "n_fact_rows_without_supplier": _nulls("provider_id"),
+        "n_fact_rows_without_week": _nulls("year_week_key"),
+        "n_fact_rows_without_price": _nulls("unit_price"),
+    }
     return _beside(
-        summarize(
-            fact,
-            [],
-            n_fact_rows="count(*)",
-            n_repeated_fact_keys="count(*) - count(DISTINCT product_id, year_week_key)",
-            n_fact_rows_without_category=_nulls("category_id"),
-            n_fact_rows_without_supplier=_nulls("provider_id"),
-            n_fact_rows_without_week=_nulls("year_week_key"),
-            n_fact_rows_without_price=_nulls("unit_price"),
+        key_census(fact, ["product_id", "year_week_key"], **gaps).selectExpr(
+            "n_rows AS n_fact_rows",
+            "n_rows - n_keys AS n_repeated_fact_keys",
+            *(f"{or_zero(name)} AS {name}" for name in gaps),
         ),
         dimension_key_summary(products, categories, suppliers),
         summarize(products, [], n_products_without_price=_nulls("unit_price")),
