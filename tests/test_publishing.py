@@ -161,6 +161,14 @@ def test_views_need_a_star_and_a_namespace_of_their_own(spark, mart, warehouse,
         views.publish_views(empty, images, DEFAULTS)
 
 
+def test_totals_count_the_facts_keys_without_a_group_for_each(star, capsys):
+    totals = publishing.table_totals(star._replace(fact=star.fact.union(star.fact)))
+    totals.explain()
+    assert "count(distinct" not in capsys.readouterr().out
+    counted = totals.where("load_order = 5").first()
+    assert counted.n_rows == 2 * counted.n_keys == 2 * star.fact.count()
+
+
 def test_validation_counts_each_kind_of_damage(star):
     def violations(tables):
         report = validate_star(tables, DEFAULTS.period).collect()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillmart.functions.arithmetic import MONEY_TOTAL, sum_money
 from tillmart.functions.sql import literal, union_all
 from tillmart.plans import views
+from tillmart.quality.keys import key_census
 from tillmart.quality.star import check_keys, require_passed
 from tillmart.settings import Settings
 from tillmart.sources import files
@@ -49,12 +50,12 @@ def table_totals(star: Star) -> DataFrame:
 
     def totals(load_order: int, name: str, table: DataFrame) -> DataFrame:
         value = sum_money("actual_value") if name == FACT.name else f"CAST(NULL AS {MONEY_TOTAL})"
-        return table.selectExpr(
+        return key_census(table, PRIMARY_KEYS[name], value=value).selectExpr(
             f"{literal(name)} AS table_name",
             f"{load_order} AS load_order",
-            "count(*) AS n_rows",
-            f"count(DISTINCT {', '.join(PRIMARY_KEYS[name])}) AS n_keys",
-            f"{value} AS actual_value",
+            "n_rows",
+            "n_keys",
+            f"CAST(value AS {MONEY_TOTAL}) AS actual_value",
         )
 
     numbered = enumerate(star.by_name().items(), start=1)
