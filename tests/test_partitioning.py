@@ -37,3 +37,25 @@ def test_the_days_of_a_large_input_are_not_merged_into_few_tasks(
     (found,) = re.findall(r"product_id#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert int(found) >= n_tasks
     assert_matches_sql(result, awkward_db, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "product_card",
+    ],
+)
+def test_every_shuffle_of_a_large_inputs_days_by_product_is_sized(
+    spark, awkward_folder, monkeypatch, name
+):
+    frame_type, n_tasks, asked = type(spark.range(0)), spark.sparkContext.defaultParallelism + 8, []
+    repartition = frame_type.repartition
+
+    def recorded(frame, *by):
+        asked.append(by)
+        return repartition(frame, *by)
+
+    monkeypatch.setattr(frame_type, "repartition", recorded)
+    monkeypatch.setattr(files, "input_bytes", lambda _: n_tasks * 8 * 1024**2)
+    queries.by_name()[name](spark, awkward_folder)
+    assert set(asked) == {(n_tasks, "product_id")}
