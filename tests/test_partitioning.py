@@ -47,6 +47,7 @@ def test_the_days_of_a_large_input_are_not_merged_into_few_tasks(
         "product_summary",
         "sales_base",
         "executive_kpis",
+        "annual_metrics",
     ],
 )
 def test_every_shuffle_of_a_large_inputs_days_by_product_is_sized(
