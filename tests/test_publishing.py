@@ -99,6 +99,16 @@ def test_no_view_shuffles_rows_on_a_supplier_or_the_calendar(
     assert all(re.search(key, keys) for keys in shuffles)
 
 
+@pytest.mark.parametrize("view", ["product_week_yoy_classified", "product_detail"])
+def test_compared_weeks_are_shuffled_by_product_alone(
+    spark, spark_setting, warehouse, view, capsys
+):
+    with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        spark.table(f"test_views.{view}").explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert set(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)) == {"product_id"}
+
+
 def test_a_stop_between_two_tables_never_gives_a_mixed_star(star, warehouse, monkeypatch):
     tables = star.conformed(DEFAULTS.campaigns).by_name()
     fewer = {name: table.limit(1) for name, table in tables.items()}

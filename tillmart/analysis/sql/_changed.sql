@@ -11,8 +11,9 @@ WITH changed AS (
 )
 SELECT /*+ BROADCAST(c, p) */
        w.*, c.week_label, c.week_start, c.week_end, c.is_partial_week,
-       c.is_campaign_week, c.campaign_name, c.campaign_group, p.week_label AS week_label_prior,
-       CASE WHEN p.year_label IS NOT NULL
+       c.is_campaign_week, c.campaign_name, c.campaign_group,
+       CASE WHEN year_week_key_prior IS NOT NULL THEN p.week_label END AS week_label_prior,
+       CASE WHEN year_week_key_prior IS NOT NULL
             THEN concat(p.year_label, ' Real vs ', w.year_label, ' ', scenario) END AS period_label,
        units_change / nullif(units_prior, 0) AS units_growth,
        CAST(sales_value_change AS DOUBLE) / nullif(sales_value_prior, 0) AS sales_value_growth,
@@ -21,4 +22,4 @@ SELECT /*+ BROADCAST(c, p) */
            AS sales_value_adjusted_growth
 FROM changed AS w
 JOIN $dim_calendario AS c ON c.year_week_key = w.year_week_key
-LEFT JOIN $dim_calendario AS p ON p.year_week_key = w.year_week_key_prior
+LEFT JOIN $dim_calendario AS p ON p.year_label = w.year_label - 1 AND p.week_number = w.week_number

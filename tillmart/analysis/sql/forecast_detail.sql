@@ -1,5 +1,6 @@
 SELECT /*+ BROADCAST(c, earlier, s) */
-       w.*, earlier.week_start AS week_start_prior, earlier.week_end AS week_end_prior,
+       w.*, if(year_week_key_prior IS NULL, NULL, earlier.week_start) AS week_start_prior,
+       if(year_week_key_prior IS NULL, NULL, earlier.week_end) AS week_end_prior,
        make_date(w.year_label, c.month_start_num, 1) AS month_start,
        c.month_start_num AS month_number, c.quarter_start_num AS quarter_number,
        left(CAST(w.week_start AS STRING), 7) AS year_month_key,
@@ -23,7 +24,8 @@ SELECT /*+ BROADCAST(c, earlier, s) */
        total_units_growth, total_value_growth, total_value_per_unit, n_high_potential
 FROM $product_week_yoy AS w
 JOIN $dim_calendario AS c ON c.year_week_key = w.year_week_key
-LEFT JOIN $dim_calendario AS earlier ON earlier.year_week_key = w.year_week_key_prior
+LEFT JOIN $dim_calendario AS earlier
+    ON earlier.year_label = w.year_label - 1 AND earlier.week_number = w.week_number
 LEFT JOIN $product_attributes AS p ON p.product_id = w.product_id
 LEFT JOIN $forecast_product AS f ON f.product_id = w.product_id AND f.scenario = w.scenario
 LEFT JOIN $scenario_totals AS s ON s.scenario = w.scenario
