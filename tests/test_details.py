@@ -4,6 +4,7 @@ import re
 
 from tests.tables import assert_matches_sql
 from tillmart.queries.forecasts import forecast_detail
+from tillmart.queries.products import product_detail
 
 
 def shuffled_columns(frame, capsys):
@@ -20,3 +21,14 @@ def test_forecast_weeks_meet_their_outlook_without_another_shuffle(
         shuffled = shuffled_columns(detail, capsys)
         assert "product_id" in shuffled and "units_prior" not in shuffled
         assert_matches_sql(detail, awkward_db, "forecast_detail")
+
+
+def sorted_columns(frame, capsys):
+    frame.explain("formatted")
+    inputs = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_product_weeks_are_sorted_before_they_are_valued(spark, awkward_folder, capsys):
+    columns = sorted_columns(product_detail(spark, awkward_folder), capsys)
+    assert "actual_units" in columns and "actual_value" not in columns

@@ -3,10 +3,11 @@
 from enum import Enum, Flag, auto
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.analysis import comparisons
 from tillmart.concurrency import shared_property
-from tillmart.functions.weeks import in_years
+from tillmart.functions.weeks import in_years, week_number
 from tillmart.operators import calendar, dimensions, fact, metrics, preparation
 from tillmart.operators.lookups import look_up
 from tillmart.operators.partitioning import by_product
@@ -173,9 +174,8 @@ class Mart(Analysis):
 
     @shared_property
     def compared_weeks(self) -> DataFrame:
-        """The weeks beside those a year earlier. Kept ones are shuffled before they are valued."""
-        weeks = by_product(self.priced_weeks) if Keep.WEEKS in self._keep else self.priced_weeks
-        return comparisons.compared_weeks(fact.weekly_fact(weeks), self.period)
+        """The weeks beside those a year earlier."""
+        return self._compared(self.priced_weeks)
 
     @shared_property
     def business_weeks(self) -> DataFrame:
@@ -259,6 +259,15 @@ class Mart(Analysis):
         )
         return Star(*described, fact.final_fact(self.fact, self.keyed_products))
 
+    def _compared(self, weeks: DataFrame) -> DataFrame:
+        valued = self._sorted_fact(weeks, week_number("week_start"), "year(week_start)")
+        return comparisons.compared_weeks(valued, self.period)
+
+    def _sorted_fact(self, weeks: DataFrame, *order: str) -> DataFrame:
+        """Priced weeks by product and ``order``, valued last so that only narrow rows are moved."""
+        gathered = by_product(weeks) if Keep.WEEKS in self._keep else weeks
+        return fact.weekly_fact(gathered.sortWithinPartitions("product_id", *map(F.expr, order)))
+
     @property
     def _raw_history(self) -> DataFrame:
         return self._within_years(self.sources.history, "sale_date")
