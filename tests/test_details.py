@@ -5,6 +5,7 @@ import re
 from tests.tables import assert_matches_sql
 from tillmart.queries.forecasts import forecast_detail
 from tillmart.queries.products import product_detail
+from tillmart.queries.suppliers import supplier_detail
 
 
 def shuffled_columns(frame, capsys):
@@ -32,3 +33,8 @@ def sorted_columns(frame, capsys):
 def test_product_weeks_are_sorted_before_they_are_valued(spark, awkward_folder, capsys):
     columns = sorted_columns(product_detail(spark, awkward_folder), capsys)
     assert "actual_units" in columns and "actual_value" not in columns
+
+
+def test_supplier_weeks_are_compared_without_reading_next_years(spark, awkward_folder, capsys):
+    supplier_detail(spark, awkward_folder).explain("formatted")
+    assert "LessThanOrEqual(week_start,2025-12-31)" in capsys.readouterr().out

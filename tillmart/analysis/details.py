@@ -65,7 +65,11 @@ def supplier_detail(
 ) -> DataFrame:
     """This year's compared weeks with the product's annual record and its supplier's risk."""
     products = with_supplier_figures(records, assessed_suppliers, concentration)
-    return _extended(week_yoy.where(this_year(period)), products, "product_id")
+    # Spark copies rows this wide field by field in the join, but a struct in one piece.
+    added = ", ".join(column for column in products.columns if column not in week_yoy.columns)
+    packed = products.selectExpr("product_id", f"struct({added}) AS product")
+    joined = week_yoy.where(this_year(period)).join(packed, "product_id", "left")
+    return joined.select(*week_yoy.columns, "product.*")
 
 
 def with_supplier_figures(

@@ -219,7 +219,7 @@ class Analysis:
     def supplier_concentration(self) -> DataFrame:
         """The best product per supplier and its share."""
         inputs = self.layers(
-            Analysis.annual_totals, Analysis.product_labels, Analysis.supplier_keys
+            Analysis._stored_totals, Analysis.product_labels, Analysis.supplier_keys
         )
         return suppliers.supplier_concentration(*inputs, self.period)
 

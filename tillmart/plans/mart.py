@@ -177,6 +177,13 @@ class Mart(Analysis):
         """The weeks beside those a year earlier."""
         return self._compared(self.priced_weeks)
 
+    @shared_property
+    def actual_week_yoy(self) -> DataFrame:
+        """This year's rows of ``product_week_yoy``, for which no later week is read."""
+        weeks, *details = self.layers(Mart.priced_weeks, Mart.product_labels, Mart.reporting_weeks)
+        actuals = weeks.where(in_years("week_start", self.period.last_year, self.period.this_year))
+        return comparisons.product_week_yoy(self._compared(actuals), *details)
+
     @shared_property
     def business_weeks(self) -> DataFrame:
         """Every reported day with its week."""

@@ -66,7 +66,7 @@ def supplier_detail(spark: SparkSession, folder: str, settings: Settings = DEFAU
     """This year's product weeks with the supplier's risk and the product's record on every row."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
     inputs = mart.layers(
-        Mart.product_week_yoy,
+        Mart.actual_week_yoy,
         Mart.product_records,
         Mart.assessed_suppliers,
         Mart.supplier_concentration,
