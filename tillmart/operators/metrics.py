@@ -17,7 +17,7 @@ from tillmart.functions.arithmetic import (
     value_of,
 )
 from tillmart.functions.sql import derive, first_match, literal, summarize
-from tillmart.functions.weeks import latest_weekday
+from tillmart.functions.weeks import in_years, latest_weekday
 from tillmart.operators.dimensions import PRODUCT_LABELS, with_known_labels
 from tillmart.operators.partitioning import by_product
 from tillmart.operators.quantiles import Percentiles, Thresholds, thresholds
@@ -65,32 +65,28 @@ def sales_metrics(
     only_this_year = f"FILTER (WHERE {this_year})"
     # One shuffle by product serves the weekly and annual aggregates and the vote.
     days = by_product(history)
+    # Of the other year only the total counts, so it is not split into weeks.
     week = [
         "product_id",
         "year(sale_date) AS year_label",
-        f"{latest_weekday('sale_date', rules.week_starts_on)} AS week",
+        f"if({in_years('sale_date', period.this_year, period.this_year)}, "
+        f"{latest_weekday('sale_date', rules.week_starts_on)}, NULL) AS week",
     ]
-    if with_cluster:
-        weeks = _weeks_with_votes(days, week)
-        years = (period.last_year, period.this_year)
-        votes = (f"min(if(year_label = {year}, vote, NULL)).cluster_id" for year in years)
-        voted = {"sales_cluster": f"least({', '.join(votes)})"}
-    else:
-        weeks, voted = summarize(days, week, **_WEEKLY_TOTALS), {}
-    totals = summarize(
-        weeks,
-        ["product_id"],
-        units_ly=or_zero(sum_product_units("units", f"year_label = {period.last_year}")),
-        units_ty=or_zero(sum_product_units("units", this_year)),
-        avg_price_ty=mean_price(
+    figures = {
+        "units_ly": or_zero(sum_product_units("units", f"year_label = {period.last_year}")),
+        "units_ty": or_zero(sum_product_units("units", this_year)),
+        "avg_price_ty": mean_price(
             f"sum(price_steps) {only_this_year}", f"sum(n_prices) {only_this_year}"
         ),
-        n_weeks=f"count(*) {only_this_year}",
-        active_weeks=f"sum(if(units > 0, 1, 0)) {only_this_year}",
-        weekly_std=f"coalesce(stddev_samp(units) {only_this_year}, 0)",
-        weekly_max=f"max(units) {only_this_year}",
-        **voted,
-    )
+        "n_weeks": f"count(*) {only_this_year}",
+        "active_weeks": f"sum(if(units > 0, 1, 0)) {only_this_year}",
+        "weekly_std": f"coalesce(stddev_samp(units) {only_this_year}, 0)",
+        "weekly_max": f"max(units) {only_this_year}",
+    }
+    if with_cluster:
+        totals = _figures_with_cluster(days, week, figures, period)
+    else:
+        totals = summarize(summarize(days, week, **_WEEKLY_TOTALS), ["product_id"], **figures)
     valued = derive(
         totals,
         value_ly=value_of("units_ly", "avg_price_ty", MONEY_TOTAL),
@@ -209,18 +205,38 @@ def product_traits(described: DataFrame, rules: ProfileRules) -> DataFrame:
     return profiled.select("product_id", "cluster_final", "profile")
 
 
-def _weeks_with_votes(history: DataFrame, week: list[str]) -> DataFrame:
-    """Weekly totals with a ``vote``: the cluster reported that week that has most days in the year.
+def _figures_with_cluster(
+    history: DataFrame, week: list[str], figures: dict[str, str], period: Period
+) -> DataFrame:
+    """Each product's ``figures`` over its weekly totals, and its ``sales_cluster``.
 
-    The smallest vote of a year is therefore its most frequent cluster, the smallest on a tie.
+    A cluster's part of a week counts once towards the week and once towards a ballot, the cluster's
+    days in that year. Both are plain sums, so only a product's few ballots are ever sorted.
     """
     parts = summarize(history, [*week, "cluster_id"], **_WEEKLY_TOTALS, n_days="count(cluster_id)")
-    days_in_year = "sum(n_days) OVER (PARTITION BY product_id, year_label, cluster_id)"
-    return summarize(
-        derive(parts, days_in_year=days_in_year),
-        ["product_id", "year_label", "week"],
+    weeks_and_ballots = summarize(
+        derive(parts, is_ballot="explode(array(false, true))"),
+        [
+            "product_id",
+            "if(is_ballot, NULL, year_label) AS year_label",
+            "if(is_ballot, NULL, week) AS week",
+            "if(is_ballot, year_label, NULL) AS ballot_year",
+            "if(is_ballot, cluster_id, NULL) AS cluster_id",
+        ],
         units=sum_product_units("units"),
         price_steps="sum(price_steps)",
         n_prices="sum(n_prices)",
-        vote="min(struct(-days_in_year, cluster_id)) FILTER (WHERE n_days > 0)",
+        n_days="sum(n_days)",
+    )
+    ballot = ["product_id", "ballot_year", "cluster_id"]
+    counted = summarize(weeks_and_ballots, ballot, **figures, n_days="sum(n_days)")
+    votes = (
+        f"min(if(ballot_year = {year} AND n_days > 0, struct(-n_days, cluster_id), NULL))"
+        for year in (period.last_year, period.this_year)
+    )
+    return summarize(
+        counted,
+        ["product_id"],
+        **{name: f"max({name}) FILTER (WHERE ballot_year IS NULL)" for name in figures},
+        sales_cluster=f"least({', '.join(f'{vote}.cluster_id' for vote in votes)})",
     )

@@ -55,7 +55,7 @@ def prepare_sources(
     )
     history, forecast = preparation.without_excluded(settled, valid_ids, excluded)
 
-    repeats = checkpoint(repeat_examples(_reports_per_key(history, forecast)))
+    repeats = checkpoint(repeat_examples(stash(_repeated_keys(history, forecast))))
     if finding := describe_repeats(repeats, "The daily input"):
         if strict:
             raise ValidationError(finding)
@@ -244,7 +244,7 @@ def _only(frame: DataFrame, products: DataFrame | None) -> DataFrame:
     return frame if products is None else frame.join(products, "product_id", "left_semi")
 
 
-def _reports_per_key(settled_history: DataFrame, settled_forecast: DataFrame) -> DataFrame:
+def _repeated_keys(settled_history: DataFrame, settled_forecast: DataFrame) -> DataFrame:
     scenarios = rows_of(
         record(scenario=literal(scenario.label), n_rows=f"{scenario.series}_reports")
         for scenario in SCENARIOS
@@ -255,4 +255,7 @@ def _reports_per_key(settled_history: DataFrame, settled_forecast: DataFrame) ->
         f"{literal(ACTUAL)} AS scenario",
         "n_reports AS n_rows",
     )
-    return actuals.union(settled_forecast.selectExpr(*FORECAST_KEY, scenarios))
+    # Few days have a repeat, and only those are spread over the scenarios.
+    has_repeat = " OR ".join(f"{scenario.series}_reports > 1" for scenario in SCENARIOS)
+    forecasts = settled_forecast.where(has_repeat).selectExpr(*FORECAST_KEY, scenarios)
+    return actuals.union(forecasts).where("n_rows > 1")
