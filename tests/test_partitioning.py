@@ -63,4 +63,4 @@ def test_every_shuffle_of_a_large_inputs_days_by_product_is_sized(
     monkeypatch.setattr(frame_type, "repartition", recorded)
     monkeypatch.setattr(files, "input_bytes", lambda _: n_tasks * 8 * 1024**2)
     queries.by_name()[name](spark, awkward_folder)
-    assert set(asked) == {(n_tasks, "product_id")}
+    assert set(asked) == {(n_tasks, "product_id", "week"), (n_tasks, "product_id")}

@@ -1,7 +1,10 @@
 """Bringing each product's daily or weekly rows together in tasks of a bounded size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tillmart.functions.sql import derive, summarize
 from tillmart.operators.ordering import task_count
 from tillmart.sources import files
 
@@ -10,6 +13,8 @@ BYTES_PER_TASK_SETTING = "spark.tillmart.fileBytesPerTask"
 _BYTES_PER_TASK = 8 * 1024**2
 # Beyond this, tracking the partitions costs more than letting them spill.
 _MAX_TASKS = 100_000
+# An ordinary week has a fiftieth of a year's reports.
+_CROWDED_WEEK_SHARE = 1 / 16
 
 
 def by_product(frame: DataFrame) -> DataFrame:
@@ -18,10 +23,41 @@ def by_product(frame: DataFrame) -> DataFrame:
     Left alone, Spark fills a task by compressed bytes. These rows take some twenty times that in
     the aggregates and sorts that follow, so it gets to choose only for a small input.
     """
+    return _partitioned(frame, _tasks_needed(frame), "product_id")
+
+
+def summarize_days(reports: DataFrame, key: Sequence[str], **measures: str) -> DataFrame:
+    """``summarize`` for measures that take a sort, by a ``key`` that starts with product and day.
+
+    Spark would sort each input split whole, however large, and the rows again after the shuffle,
+    though most days have one report. So a large input is shuffled first, by product and week, and
+    sorted once in tasks of a level size. If a week is crowded, one product might fill a task with
+    it, and the reports are combined before the shuffle after all.
+    """
+    product, day, *_ = key
+    week = f"trunc({day}, 'week')"
+    needed = 0 if reports.isStreaming else _tasks_needed(reports)
+    if not needed or _largest_share(reports, week) > _CROWDED_WEEK_SHARE:
+        return summarize(reports, key, **measures)
+    weeks = _partitioned(derive(reports, week=week), needed, product, "week")
+    # A sort looks at the rows themselves only where their first keys tie, and this one seldom does.
+    place = f"shiftleft(bigint(hash({product})), 32) ^ unix_date({day}) AS place"
+    return summarize(weeks, [place, "week", *key], **measures).drop("place", "week")
+
+
+def _tasks_needed(frame: DataFrame) -> int:
+    share = int(frame.sparkSession.conf.get(BYTES_PER_TASK_SETTING, str(_BYTES_PER_TASK)))
+    return min(files.input_bytes(frame) // share, _MAX_TASKS)
+
+
+def _partitioned(frame: DataFrame, needed: int, *columns: str) -> DataFrame:
     spark = frame.sparkSession
-    share = int(spark.conf.get(BYTES_PER_TASK_SETTING, str(_BYTES_PER_TASK)))
-    needed = min(files.input_bytes(frame) // share, _MAX_TASKS)
     if needed <= spark.sparkContext.defaultParallelism:
-        return frame.repartition("product_id")
+        return frame.repartition(*columns)
     # With fewer partitions than the session's, the next join would shuffle the rows again.
-    return frame.repartition(max(needed, task_count(spark)), "product_id")
+    return frame.repartition(max(needed, task_count(spark)), *columns)
+
+
+def _largest_share(frame: DataFrame, group: str) -> float:
+    counts = summarize(frame, [group], n_rows="count(*)")
+    return counts.selectExpr("coalesce(max(n_rows) / sum(n_rows), 0)").first()[0]

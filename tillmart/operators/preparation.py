@@ -1,7 +1,7 @@
 """Cleaning, re-dating and de-duplicating the catalog and the daily sources.
 
 A product, or one of its days, may hold any share of the raw rows. So reports are first reduced to
-one per product and day by an aggregate that combines on the map side. After that a product has at
+one per product and day, with a product's weeks spread over many tasks. After that a product has at
 most one row per calendar day, and only then is anything joined or partitioned by product.
 """
 
@@ -25,6 +25,7 @@ from tillmart.functions.sql import derive, first_match, literal, one_of, summari
 from tillmart.functions.weeks import in_years
 from tillmart.labels import BASE, SCENARIOS, Scenario
 from tillmart.operators.lookups import is_small
+from tillmart.operators.partitioning import summarize_days
 from tillmart.settings import Period
 
 Forecasts = Mapping[Scenario, DataFrame]
@@ -135,7 +136,7 @@ def latest_reports(reports: DataFrame, key: Sequence[str]) -> DataFrame:
     The greatest report wins whole, compared on the other columns in their order, nulls lowest.
     """
     contents = ", ".join(column for column in reports.columns if column not in key)
-    settled = summarize(reports, key, winner=f"max(struct({contents}))", n_reports="count(*)")
+    settled = summarize_days(reports, key, winner=f"max(struct({contents}))", n_reports="count(*)")
     return settled.selectExpr(*key, "winner.*", "n_reports")
 
 
@@ -178,7 +179,7 @@ def settle_scenarios(reports: DataFrame, cut_off: datetime | None = None) -> Dat
         own_rows = f"FILTER (WHERE scenario = {literal(scenario.label)})"
         columns[scenario.series] = f"max(struct({contents})) {own_rows}"
         columns[f"{scenario.series}_reports"] = f"count(*) {own_rows}"
-    return summarize(reports, FORECAST_KEY, **columns)
+    return summarize_days(reports, FORECAST_KEY, **columns)
 
 
 def settle_versions(
@@ -210,7 +211,7 @@ def settle_versions(
         f"if(version = {after}, greatest({name}_early, {name}_late), {name}_early) AS {name}"
         for name in series
     )
-    settled = derive(summarize(reports, key, **winners), version=f"explode({versions})")
+    settled = derive(summarize_days(reports, key, **winners), version=f"explode({versions})")
     return settled.selectExpr(*key, "version", *chosen)
 
 
