@@ -172,6 +172,11 @@ class Mart(Analysis):
         """The weekly fact with its week columns and sixteen measures."""
         return fact.weekly_fact(self.priced_weeks)
 
+    @shared_property
+    def fact_by_product(self) -> DataFrame:
+        """``fact`` for a join on the product: shuffled before its rows grow wide."""
+        return self._sorted_fact(self.priced_weeks)
+
     @shared_property
     def compared_weeks(self) -> DataFrame:
         """The weeks beside those a year earlier."""
@@ -264,7 +269,7 @@ class Mart(Analysis):
         described = self.layers(
             Mart.dim_category, Mart.dim_supplier, Mart.priced_products, Mart.dim_calendar
         )
-        return Star(*described, fact.final_fact(self.fact, self.keyed_products))
+        return Star(*described, fact.final_fact(self.fact_by_product, self.keyed_products))
 
     def _compared(self, weeks: DataFrame) -> DataFrame:
         valued = self._sorted_fact(weeks, week_number("week_start"), "year(week_start)")
