@@ -56,6 +56,7 @@ def test_a_day_with_most_reports_is_combined_before_the_shuffle(spark, spark_set
         "model_summary",
         "product_summary",
         "sales_base",
+        "executive_kpis",
     ],
 )
 def test_a_query_on_a_large_history_sorts_none_of_its_splits(
