@@ -57,6 +57,7 @@ def test_a_day_with_most_reports_is_combined_before_the_shuffle(spark, spark_set
         "product_summary",
         "sales_base",
         "executive_kpis",
+        "annual_metrics",
     ],
 )
 def test_a_query_on_a_large_history_sorts_none_of_its_splits(
