@@ -1,11 +1,14 @@
 """Large daily sources are settled in tasks of a level size, with the same winners."""
 
 import re
-from datetime import datetime
+import shutil
+from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.tables import assert_matches_sql
+from tests.tables import assert_matches_sql, duckdb_over
 from tillmart import queries
 from tillmart.operators import preparation
 from tillmart.operators.partitioning import BYTES_PER_TASK_SETTING, summarize_days
@@ -75,3 +78,34 @@ def test_a_query_on_a_large_history_sorts_none_of_its_splits(
     with spark_setting(BYTES_PER_TASK_SETTING, history // 10):
         assert_matches_sql(queries.by_name()[name](spark, awkward_folder), awkward_db, name)
     assert not sorted_splits[preparation.HISTORY_KEY]
+
+
+@pytest.fixture(scope="module")
+def busy_folder(awkward_folder, tmp_path_factory):
+    """The awkward tables with a made-up busy week, in which every fifth report comes again."""
+    folder = shutil.copytree(awkward_folder, tmp_path_factory.mktemp("busy"), dirs_exist_ok=True)
+    history = pq.read_table(folder / "daily_history.parquet")
+    again = history.take(list(range(0, len(history), 5)))
+    days = pa.array([date(2024, 11, 25 + row % 6) for row in range(len(again))])
+    again = again.set_column(again.column_names.index("sale_date"), "sale_date", days)
+    pq.write_table(pa.concat_tables([history, again]), folder / "daily_history.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["product_summary"])
+def test_a_week_that_is_busy_for_all_products_makes_no_query_sort_its_splits(
+    spark, spark_setting, busy_folder, monkeypatch, name
+):
+    sorted_splits = {}
+
+    def recorded(reports, key, **measures):
+        settled = summarize_days(reports, key, **measures)
+        sorted_splits[key] = sorts_input_splits(settled)
+        return settled
+
+    monkeypatch.setattr(preparation, "summarize_days", recorded)
+    history = files.total_bytes(spark, files.join(busy_folder, "daily_history.parquet"))
+    with spark_setting(BYTES_PER_TASK_SETTING, history // 10):
+        result = queries.by_name()[name](spark, busy_folder)
+    assert not sorted_splits[preparation.HISTORY_KEY]
+    assert_matches_sql(result, duckdb_over(busy_folder), name)

@@ -15,6 +15,8 @@ _BYTES_PER_TASK = 8 * 1024**2
 _MAX_TASKS = 100_000
 # An ordinary week has a fiftieth of a year's reports.
 _CROWDED_WEEK_SHARE = 1 / 16
+# Products are counted in so many hashed lots, which keeps the count small for any catalog.
+_PRODUCT_LOTS = 256
 
 
 def by_product(frame: DataFrame) -> DataFrame:
@@ -31,13 +33,13 @@ def summarize_days(reports: DataFrame, key: Sequence[str], **measures: str) -> D
 
     Spark would sort each input split whole, however large, and the rows again after the shuffle,
     though most days have one report. So a large input is shuffled first, by product and week, and
-    sorted once in tasks of a level size. If a week is crowded, one product might fill a task with
-    it, and the reports are combined before the shuffle after all.
+    sorted once in tasks of a level size. Only if one product crowds a week, and so would fill a
+    task with it, are the reports combined before the shuffle after all.
     """
     product, day, *_ = key
     week = f"trunc({day}, 'week')"
     needed = 0 if reports.isStreaming else _tasks_needed(reports)
-    if not needed or _largest_share(reports, week) > _CROWDED_WEEK_SHARE:
+    if not needed or _is_crowded(reports, product, week):
         return summarize(reports, key, **measures)
     weeks = _partitioned(derive(reports, week=week), needed, product, "week")
     # A sort looks at the rows themselves only where their first keys tie, and this one seldom does.
@@ -58,6 +60,12 @@ def _partitioned(frame: DataFrame, needed: int, *columns: str) -> DataFrame:
     return frame.repartition(max(needed, task_count(spark)), *columns)
 
 
-def _largest_share(frame: DataFrame, group: str) -> float:
-    counts = summarize(frame, [group], n_rows="count(*)")
+def _is_crowded(reports: DataFrame, product: str, week: str) -> bool:
+    """Whether one product's week may be too much for a task. Ids are read only if a week is."""
+    groupings = [week], [week, f"pmod(hash({product}), {_PRODUCT_LOTS})"]
+    return all(_largest_share(reports, keys) > _CROWDED_WEEK_SHARE for keys in groupings)
+
+
+def _largest_share(frame: DataFrame, keys: Sequence[str]) -> float:
+    counts = summarize(frame, keys, n_rows="count(*)")
     return counts.selectExpr("coalesce(max(n_rows) / sum(n_rows), 0)").first()[0]
