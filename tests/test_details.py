@@ -3,9 +3,13 @@
 import re
 
 from tests.tables import assert_matches_sql
+from tillmart.operators import fact
 from tillmart.queries.forecasts import forecast_detail
 from tillmart.queries.products import product_detail
+from tillmart.queries.sales import sales_base
+from tillmart.queries.star import final_fact
 from tillmart.queries.suppliers import supplier_detail
+from tillmart.sources import files
 
 
 def shuffled_columns(frame, capsys):
@@ -38,3 +42,32 @@ def test_product_weeks_are_sorted_before_they_are_valued(spark, awkward_folder,
 def test_supplier_weeks_are_compared_without_reading_next_years(spark, awkward_folder, capsys):
     supplier_detail(spark, awkward_folder).explain("formatted")
     assert "LessThanOrEqual(week_start,2025-12-31)" in capsys.readouterr().out
+
+
+def test_base_weeks_are_shuffled_narrow_and_into_tasks_sized_by_the_input(
+    spark, spark_setting, awkward_folder, awkward_db, monkeypatch, capsys
+):
+    n_tasks = spark.sparkContext.defaultParallelism + 8
+    monkeypatch.setattr(files, "input_bytes", lambda _: n_tasks * 8 * 1024**2)
+    base = sales_base(spark, awkward_folder)
+    with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        moved = shuffled_columns(base, capsys)
+        assert "actual_units" in moved and "actual_value" not in moved
+        assert base.rdd.getNumPartitions() == n_tasks
+        assert_matches_sql(base, awkward_db, "sales_base")
+
+
+def test_final_weeks_are_shuffled_before_they_are_valued(
+    spark, spark_setting, awkward_folder, monkeypatch, capsys
+):
+    moved, with_keys = set(), fact.final_fact
+
+    def recorded(weeks, products):
+        keyed = with_keys(weeks, products)
+        moved.update(shuffled_columns(keyed, capsys))
+        return keyed
+
+    monkeypatch.setattr(fact, "final_fact", recorded)
+    with spark_setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        final_fact(spark, awkward_folder)
+    assert "actual_units" in moved and "actual_value" not in moved

@@ -19,7 +19,8 @@ from tillmart.settings import DEFAULTS, Settings
 def sales_base(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly fact with its product, category, supplier and calendar attributes."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
-    return details.sales_base(*mart.layers(Mart.fact, Mart.product_attributes, Mart.dim_calendar))
+    inputs = mart.layers(Mart.fact_by_product, Mart.product_attributes, Mart.dim_calendar)
+    return details.sales_base(*inputs)
 
 
 def scenario_weeks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

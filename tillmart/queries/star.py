@@ -95,7 +95,7 @@ def final_fact(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     """Run stage 8 for the whole catalog and return the fact with its dimension keys."""
     mart = Mart.read(spark, folder, settings, keep=Keep.BOTH)
     dimensions = (checkpoint(mart.dim_product), mart.category_keys, mart.supplier_keys)
-    return stages.final_fact(mart.fact, *dimensions, Workspace.scratch(spark))
+    return stages.final_fact(mart.fact_by_product, *dimensions, Workspace.scratch(spark))
 
 
 def fact_restatements(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
