@@ -92,7 +92,7 @@ def busy_folder(awkward_folder, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["product_summary", "executive_kpis"])
+@pytest.mark.parametrize("name", ["product_summary", "executive_kpis", "annual_metrics"])
 def test_a_week_that_is_busy_for_all_products_makes_no_query_sort_its_splits(
     spark, spark_setting, busy_folder, monkeypatch, name
 ):
