@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from tests.tables import assert_matches_sql, duckdb_over
 from tillmart import queries
-from tillmart.operators import preparation
+from tillmart.operators import partitioning, preparation
 from tillmart.operators.partitioning import BYTES_PER_TASK_SETTING, summarize_days
 from tillmart.sources import files
 from tillmart.sources.scratch import stash
@@ -109,3 +110,73 @@ def test_a_week_that_is_busy_for_all_products_makes_no_query_sort_its_splits(
         result = queries.by_name()[name](spark, busy_folder)
     assert not sorted_splits[preparation.HISTORY_KEY]
     assert_matches_sql(result, duckdb_over(busy_folder), name)
+
+
+def first_steps(frame):
+    """What the rows of each scan meet first: a sort, or a shuffle into so many tasks."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    step = r"- (?:(Sort) |Exchange .*, (\d+)\), )"
+    return ["".join(re.findall(step, above)[-1]) for above in plan.split("FileScan")[:-1]]
+
+
+@pytest.mark.parametrize("cut_off", [None, datetime(2025, 1, 15)])
+@pytest.mark.parametrize(
+    ("day", "steps"),
+    [
+        pytest.param("if(id < 3000, -30, id % 400)", ["40", "30"], id="half of all reports"),
+        pytest.param("if(id < 3000, NULL, id % 400)", ["40", "30"], id="no date"),
+        pytest.param("if(id < 900, -30, id % 400)", ["40", "9"], id="a small share but many"),
+        pytest.param("if(id < 600, -30, id % 400)", ["40"], id="busy but not crowded"),
+        pytest.param("0", ["40", "60"], id="all reports"),
+    ],
+)
+def test_only_crowded_weeks_are_dealt_out_and_their_winners_stay_the_same(
+    spark, monkeypatch, cut_off, day, steps
+):
+    reports = stored_reports(spark, day)
+    small = preparation.settle_history(reports, cut_off)
+    monkeypatch.setattr(partitioning, "_CROWDED_WEEK_REPORTS", 250, raising=False)
+    monkeypatch.setattr(partitioning, "_REPORTS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(partitioning, "_partitioned", lambda f, _, *by: f.repartition(40, *by))
+    monkeypatch.setattr(files, "input_bytes", lambda _: 1024**3)
+    large = preparation.settle_history(reports, cut_off)
+    assert first_steps(large) == steps
+    assert large.dtypes == small.dtypes
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
+
+
+@pytest.fixture(scope="module")
+def crowded_folder(awkward_folder, tmp_path_factory):
+    """The awkward tables, with every fifth report sent again as the best seller's, in one week."""
+    folder = shutil.copytree(awkward_folder, tmp_path_factory.mktemp("crowd"), dirs_exist_ok=True)
+    history = pq.read_table(folder / "daily_history.parquet")
+    best_seller = Counter(history["product_id"].to_pylist()).most_common(1)[0][0]
+    again = history.take(list(range(0, len(history), 5)))
+    made_up = {
+        "product_id": [best_seller] * len(again),
+        "sale_date": [date(2024, 11, 25 + row % 6) for row in range(len(again))],
+    }
+    for column, values in made_up.items():
+        again = again.set_column(again.column_names.index(column), column, pa.array(values))
+    pq.write_table(pa.concat_tables([history, again]), folder / "daily_history.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["executive_kpis"])
+def test_a_week_that_one_product_crowds_makes_no_query_sort_its_splits(
+    spark, spark_setting, crowded_folder, monkeypatch, name
+):
+    settled = {}
+
+    def recorded(reports, key, **measures):
+        settled[key] = summarize_days(reports, key, **measures)
+        return settled[key]
+
+    monkeypatch.setattr(preparation, "summarize_days", recorded)
+    monkeypatch.setattr(partitioning, "_REPORTS_PER_TASK", 100, raising=False)
+    history = files.total_bytes(spark, files.join(crowded_folder, "daily_history.parquet"))
+    with spark_setting(BYTES_PER_TASK_SETTING, history // 10):
+        result = queries.by_name()[name](spark, crowded_folder)
+    steps = first_steps(settled[preparation.HISTORY_KEY])
+    assert [step.isdigit() for step in steps] == [True, True]
+    assert_matches_sql(result, duckdb_over(crowded_folder), name)

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillmart.functions.sql import derive, summarize
+from tillmart.functions.sql import derive, one_of, summarize
 from tillmart.operators.ordering import task_count
 from tillmart.sources import files
 
@@ -15,6 +16,9 @@ _BYTES_PER_TASK = 8 * 1024**2
 _MAX_TASKS = 100_000
 # An ordinary week has a fiftieth of a year's reports.
 _CROWDED_WEEK_SHARE = 1 / 16
+# So many reports take a gigabyte to sort, however small a share of the input they are.
+_CROWDED_WEEK_REPORTS = 8_000_000
+_REPORTS_PER_TASK = 1_000_000
 # Products are counted in so many hashed lots, which keeps the count small for any catalog.
 _PRODUCT_LOTS = 256
 
@@ -33,18 +37,24 @@ def summarize_days(reports: DataFrame, key: Sequence[str], **measures: str) -> D
 
     Spark would sort each input split whole, however large, and the rows again after the shuffle,
     though most days have one report. So a large input is shuffled first, by product and week, and
-    sorted once in tasks of a level size. Only if one product crowds a week, and so would fill a
-    task with it, are the reports combined before the shuffle after all.
+    sorted once in tasks of a level size. A week that one product crowds would overfill its task.
+    Those reports alone are set apart, and combined in many tasks before they meet.
     """
     product, day, *_ = key
     week = f"trunc({day}, 'week')"
     needed = 0 if reports.isStreaming else _tasks_needed(reports)
-    if not needed or _is_crowded(reports, product, week):
+    if not needed:
         return summarize(reports, key, **measures)
-    weeks = _partitioned(derive(reports, week=week), needed, product, "week")
+    is_crowded, n_crowded = _crowded_weeks(reports, product, week)
+    ordinary = reports.where(f"NOT ({is_crowded})")
+    weeks = _partitioned(derive(ordinary, week=week), needed, product, "week")
     # A sort looks at the rows themselves only where their first keys tie, and this one seldom does.
     place = f"shiftleft(bigint(hash({product})), 32) ^ unix_date({day}) AS place"
-    return summarize(weeks, [place, "week", *key], **measures).drop("place", "week")
+    settled = summarize(weeks, [place, "week", *key], **measures).drop("place", "week")
+    if not n_crowded:
+        return settled
+    crowded = _dealt_out(reports.where(is_crowded), n_crowded)
+    return settled.union(summarize(crowded, key, **measures))
 
 
 def _tasks_needed(frame: DataFrame) -> int:
@@ -60,12 +70,34 @@ def _partitioned(frame: DataFrame, needed: int, *columns: str) -> DataFrame:
     return frame.repartition(max(needed, task_count(spark)), *columns)
 
 
-def _is_crowded(reports: DataFrame, product: str, week: str) -> bool:
-    """Whether one product's week may be too much for a task. Ids are read only if a week is."""
-    groupings = [week], [week, f"pmod(hash({product}), {_PRODUCT_LOTS})"]
-    return all(_largest_share(reports, keys) > _CROWDED_WEEK_SHARE for keys in groupings)
+def _crowded_weeks(reports: DataFrame, product: str, week: str) -> tuple[str, int]:
+    """A test for the reports of weeks that one product may crowd, and how many reports meet it.
 
-
-def _largest_share(frame: DataFrame, keys: Sequence[str]) -> float:
-    counts = summarize(frame, keys, n_rows="count(*)")
-    return counts.selectExpr("coalesce(max(n_rows) / sum(n_rows), 0)").first()[0]
+    The test is never null, and the same for all reports of a product's day. Ids are read only in
+    the weeks that are too much for a task as a whole.
+    """
+    week_id = f"hash({week})"
+    lot_id = f"hash({week}, pmod(hash({product}), {_PRODUCT_LOTS}))"
+    weeks = dict(summarize(reports, [week_id], n_rows="count(*)").collect())
+    limit = min(int(sum(weeks.values()) * _CROWDED_WEEK_SHARE), _CROWDED_WEEK_REPORTS)
+    busy_weeks = [each for each, n_rows in weeks.items() if n_rows > limit]
+    if not busy_weeks:
+        return "false", 0
+    lots = summarize(
+        reports.where(one_of(week_id, busy_weeks)),
+        [f"{week_id} AS week_id", f"{lot_id} AS lot_id"],
+        n_rows="count(*)",
+    )
+    crowded = lots.where(f"n_rows > {limit}").collect()
+    in_week = one_of(week_id, sorted({lot.week_id for lot in crowded}))
+    in_lot = one_of(lot_id, sorted(lot.lot_id for lot in crowded))
+    return f"{in_week} AND {in_lot}", sum(lot.n_rows for lot in crowded)
+
+
+def _dealt_out(reports: DataFrame, n_reports: int) -> DataFrame:
+    """Reports in tasks of a level size whatever their keys, unless one task could take them all."""
+    n_tasks = min(n_reports // _REPORTS_PER_TASK, _MAX_TASKS)
+    if n_tasks < 2:
+        return reports
+    # Dealing in turn would sort each split first. The split's number parts exact copies.
+    return reports.repartition(n_tasks, F.xxhash64(F.spark_partition_id(), *reports.columns))
