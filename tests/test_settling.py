@@ -162,7 +162,7 @@ def crowded_folder(awkward_folder, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["executive_kpis"])
+@pytest.mark.parametrize("name", ["executive_kpis", "annual_metrics"])
 def test_a_week_that_one_product_crowds_makes_no_query_sort_its_splits(
     spark, spark_setting, crowded_folder, monkeypatch, name
 ):
